@@ -1,5 +1,7 @@
 """The results behind the epidemic dashboard. Tables are taken as they stand; nothing is merged here."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +44,22 @@ def outcome_rates(regions: DataFrame, min_cases: int = MIN_CASES_FOR_RATES, k: i
     return _with_rates(regions, min_cases, k).select("rank", "country_region", "recovery_rate", "death_rate")
 
 
+def results(regions: DataFrame, days: DataFrame) -> dict[str, DataFrame]:
+    """The whole dashboard by name."""
+    return {
+        "global_totals": global_totals(regions),
+        "daily_trend": daily_trend(days),
+        "top_countries": top_countries(regions),
+        "outcome_rates": outcome_rates(regions),
+    }
+
+
 def panels(regions: DataFrame, days: DataFrame) -> DataFrame:
     """All four results in one shape, told apart by ``panel`` and labelled by date or region."""
     figures = ("cases", "deaths", "recovered")
     totals = [F.col(f"total_{figure}").alias(figure) for figure in figures]
     region = F.col("country_region").alias("label")
-    results = {
+    by_panel = {
         "daily": daily_trend(days).toDF("label", *figures),
         "totals": global_totals(regions).select(*totals),
         "countries": top_countries(regions).select(region, *totals, F.col("cases_per_population").alias("cases_pct")),
@@ -55,10 +67,8 @@ def panels(regions: DataFrame, days: DataFrame) -> DataFrame:
             region, *totals, F.col("recovery_rate").alias("recovery_pct"), F.col("death_rate").alias("death_pct")
         ),
     }
-    first, *others = (result.select(F.lit(name).alias("panel"), "*") for name, result in results.items())
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
+    labelled = (result.select(F.lit(name).alias("panel"), "*") for name, result in by_panel.items())
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), labelled)
 
 
 def _most_cases(regions: DataFrame, k: int) -> DataFrame:

@@ -76,14 +76,6 @@ def refresh_dashboard(delivered_regions: DataFrame, delivered_days: DataFrame, l
         MERGED_REGIONS: current_rows(delivered_regions, REGION_TOTALS.key),
         MERGED_DAYS: current_rows(delivered_days, WORLD_DAYS.key),
     }
-    regions, days = for_each(lake.spark, lambda name: lake.stage(name, merged[name]), merged)
-    results = {
-        "global_totals": dashboard.global_totals(regions),
-        "daily_trend": dashboard.daily_trend(days),
-        "top_countries": dashboard.top_countries(regions),
-        "outcome_rates": dashboard.outcome_rates(regions),
-    }
-    for_each(lake.spark, lambda name: lake.stage(name, results[name]), results)
-    for name in (*merged, *results):
-        lake.publish(name)
+    for_each(lake.spark, lambda name: lake.stage(name, merged[name]), merged)
+    lake.replace_all(dashboard.results(*map(lake.read_staged, merged)), staged=list(merged))
     return dashboard.panels(lake.read(MERGED_REGIONS), lake.read(MERGED_DAYS))

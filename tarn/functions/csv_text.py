@@ -12,10 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Values that stand for a missing one, quoted or not: the defaults of pandas.read_csv.
-MISSING_VALUES = (
+MISSING_VALUES = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-)
+]
 
 # All repetition is possessive, so matching takes linear time and constant stack on text of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -37,7 +37,7 @@ def fields(record: Column) -> Column:
 
 def value(field: Column) -> Column:
     """A data field, or null if it spells a missing value."""
-    return F.when(~field.isin(*MISSING_VALUES), field)
+    return F.when(~field.isin(MISSING_VALUES), field)
 
 
 def ends_inside_quotes(text: Column, starts_inside: bool = False) -> Column:

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarn.functions.literals import text_array
 from tarn.functions.names import holds_table_name
 from tarn.sources.csv_files import parse_files
 from tarn.sources.dataset import VIDEO_FILE_COLUMNS
@@ -63,28 +64,30 @@ def is_source_file(feeds: Sequence[Feed] = FEEDS) -> Column:
 def inspect_deliveries(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Parse the source files as ``parse_files`` does, and judge each on its own.
 
-    Adds ``table_name`` and ``status``: ``bad_name``, the file's damage, ``bad_header`` for a repeated name or
-    a missing key column, or ``ok`` for a sound file.
+    Adds ``table_name``, the names of its ``key`` columns, and ``status``: ``bad_name``, the file's damage,
+    ``bad_header`` for a repeated name or a missing key column, or ``ok`` for a sound file.
     """
-    table, header = F.col("table_name"), F.col("header")
+    table = F.col("table_name")
     prefixes, keys = [], []
     for feed in feeds:
         in_feed = F.col("folder") == feed.folder
         prefixes.append(F.when(in_feed, feed.table_prefix))
-        keys += [F.when(in_feed & (table == name), F.lit(list(key))) for name, key in feed.keys.items()]
-        keys.append(F.when(in_feed, F.lit(list(feed.default_key))))
+        keys += [F.when(in_feed & (table == name), text_array(key)) for name, key in feed.keys.items()]
+        keys.append(F.when(in_feed, text_array(feed.default_key)))
 
     table_name = F.concat(F.coalesce(*prefixes), F.lower(F.replace("file_name", F.lit(_SUFFIX), F.lit(""))))
-    lacks_key = F.size(F.array_except(F.coalesce(*keys), header)) > 0
-    status = (
-        F.when(~holds_table_name(table), "bad_name")
-        .when(F.col("damage").isNotNull(), F.col("damage"))
-        .when(lacks_key | (F.size(F.array_distinct(header)) < F.size(header)), "bad_header")
-        .otherwise("ok")
+    bad_header = F.expr("size(array_except(key, header)) > 0 OR size(array_distinct(header)) < size(header)")
+    status = F.coalesce(
+        F.when(~holds_table_name(table), "bad_name"), "damage", F.when(bad_header, "bad_header"), F.lit("ok")
     )
     sources = deliveries.where(is_source_file(feeds)).withColumn("table_name", table_name)
     falls_back = F.col("folder").isin([feed.folder for feed in feeds if feed.latin1_fallback])
-    return parse_files(sources, falls_back).withColumn("status", status)
+    return parse_files(sources, falls_back).withColumn("key", F.coalesce(*keys)).withColumn("status", status)
+
+
+def positions_in_header(names: Column | str) -> Column:
+    """Where each of an array of names stands in ``header``, from 0; -1 if it is absent."""
+    return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
 
 
 def layout_of(header: Column) -> Column:

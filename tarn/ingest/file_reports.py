@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarn.functions.literals import text_array
 from tarn.functions.text_values import parse, type_name
 from tarn.ingest.feeds import (
     DELIVERY_ORDER,
@@ -14,11 +15,12 @@ from tarn.ingest.feeds import (
     inspect_deliveries,
     is_source_file,
     layout_of,
+    positions_in_header,
 )
 from tarn.operators.joins import broadcast_if_small
 from tarn.operators.ordered import with_previous
 from tarn.scratch import checkpoint
-from tarn.sources.csv_files import column_kinds, data_records, value_at
+from tarn.sources.csv_files import byte_count, column_profiles, data_records
 
 
 def validate_files(deliveries: DataFrame) -> DataFrame:
@@ -36,10 +38,9 @@ def validate_files(deliveries: DataFrame) -> DataFrame:
             *(F.when(is_ok, F.col(count)).alias(count) for count in ("record_count", "short_records")),
         )
     )
-    size = F.col("byte_count") if "byte_count" in deliveries.columns else F.octet_length("file_bytes")
     ignored = deliveries.where(~is_source_file()).select(
         "file_id",
-        size.cast("long").alias("byte_count"),
+        byte_count(deliveries).alias("byte_count"),
         F.is_valid_utf8(F.col("file_bytes").cast("string")).alias("is_utf8"),
         F.lit("ignored").alias("status"),
     )
@@ -51,10 +52,9 @@ def read_records(deliveries: DataFrame, feed: Feed, types: Mapping[str, str]) ->
 
     Columns are found by exact header name. One that a file lacks is null, as is a value of another type.
     """
-    positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in types))
-    parts = _sound_parts(deliveries, feed).withColumn("positions", positions)
+    parts = _sound_parts(deliveries, feed).withColumn("positions", positions_in_header(text_array(types)))
     values = [
-        parse(value_at(F.col("positions")[index]), data_type).alias(name)
+        parse(F.expr(f"get(fields, positions[{index}])"), data_type).alias(name)
         for index, (name, data_type) in enumerate(types.items())
     ]
     return data_records(parts, "file_id", "positions").select("file_id", "record_no", *values)
@@ -89,7 +89,7 @@ def widened_schemas(deliveries: DataFrame) -> DataFrame:
     """
     parts = _sound_parts(deliveries).withColumn("layout", layout_of(F.col("header")))
     profiles = (
-        column_kinds(parts, "table_name", "layout", *DELIVERY_ORDER)
+        parts.select("table_name", "layout", *DELIVERY_ORDER, F.inline(column_profiles()))
         .groupBy("table_name", "layout", "column_name")
         .agg(
             F.min(F.struct(*DELIVERY_ORDER, "column_no")).alias("first"),

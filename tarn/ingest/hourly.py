@@ -74,9 +74,9 @@ def exclusive_run(lake: Lake, lease: timedelta = LEASE) -> Iterator[None]:
 
     def keep_alive() -> None:
         while not finished.wait(lease.total_seconds() / 5):
-            claim.touch()
+            claim.write()
 
-    claim.touch()
+    claim.write()
     renewal = threading.Thread(target=keep_alive, daemon=True)
     renewal.start()
     try:

@@ -17,7 +17,6 @@ from tarn.functions.names import column, columns, distinct_column_names
 from tarn.functions.text_values import convert, parse, type_for
 from tarn.ingest.feeds import DELIVERY_ORDER, Feed
 from tarn.operators.profile import stack
-from tarn.sources.csv_files import value_at
 from tarn.sources.dataset import DELIVERY_COLUMNS
 from tarn.sources.lake import Lake
 
@@ -52,38 +51,39 @@ class TableShape:
         return replace(self, kinds={name: int(kinds | seen.get(name, 0)) for name, kinds in self.kinds.items()})
 
 
-def merge_records(stored: DataFrame | None, records: DataFrame, shape: TableShape, key: Sequence[str]) -> DataFrame:
-    """A table's next version: per key, the first record of the latest delivery that has it.
+def latest_records(candidates: DataFrame, keys: Sequence[Column | str], *tiebreak: str) -> DataFrame:
+    """Per key, the ``row`` and ``source`` of the first record in the latest delivery that has the key.
 
-    ``records`` hold their ``fields`` in the sorted order of the header names. All deliveries are merged in one
-    aggregation, whose map side already reduces a hot key to one row per task.
+    The aggregation's map side already reduces a hot key to one row per task.
     """
+    precedence = F.struct("source.arrived_at", "source.file_id", -F.col("source.record_no"), *tiebreak)
+    return (
+        candidates.groupBy(*keys)
+        .agg(F.max_by(F.struct("row", "source"), precedence).alias("winner"), F.min("source.first").alias("first"))
+        .select("winner.row", F.col("winner.source").withField("first", F.col("first")).alias("source"))
+    )
+
+
+def next_version(stored: DataFrame | None, records: DataFrame, shape: TableShape, key: Sequence[str]) -> DataFrame:
+    """A table after merging ``records``: one per key, with ``source`` and ``fields`` in sorted header order."""
     names = shape.column_names
     types = {name: type_for(kinds) for name, kinds in shape.kinds.items()}
-    position = {name: index for index, name in enumerate(sorted(shape.header))}
+    position = {name: index for index, name in enumerate(sorted(names))}
+    values = [parse(F.expr(f"fields[{position[name]}]"), types[name]) for name in names]
 
-    candidates = records.select(
-        F.struct(*(parse(value_at(position[name]), types[name]).alias(names[name]) for name in names)).alias("row"),
-        F.struct(*DELIVERY_ORDER, "record_no", F.struct(*DELIVERY_ORDER).alias("first")).alias("source"),
-        F.lit(True).alias("is_new"),
-    )
     if stored is not None:
-        values = _by_header(stored.schema, types)
-        row = F.struct(*(values[name].alias(names[name]) for name in names))
-        candidates = candidates.union(stored.select(row, SOURCE, F.lit(False)))
+        old = stored.select(F.struct(*_by_header(stored.schema, types).values()), SOURCE, F.lit(False))
+        new = records.select(F.struct(*values).alias("row"), "source", F.lit(True).alias("is_new"))
+        slots = {name: F.col(f"row.col{number}") for number, name in enumerate(names, start=1)}
+        records = latest_records(new.union(old), [slots[name] for name in key], "is_new")
+        values = slots.values()
 
-    precedence = F.struct("source.arrived_at", "source.file_id", -F.col("source.record_no"), "is_new")
-    merged = candidates.groupBy(*(F.col("row")[names[name]].alias(f"key_{n}") for n, name in enumerate(key))).agg(
-        F.max_by(F.struct("row", "source"), precedence).alias("winner"), F.min("source.first").alias("first")
-    )
-    return merged.select(
+    return records.select(
         *(
-            F.col("winner.row")[names[name]].alias(names[name], metadata={"header": name, "kinds": kinds})
-            for name, kinds in shape.kinds.items()
+            value.alias(names[name], metadata={"header": name, "kinds": kinds})
+            for value, (name, kinds) in zip(values, shape.kinds.items())
         ),
-        F.col("winner.source")
-        .withField("first", F.col("first"))
-        .alias(SOURCE, metadata={"folder": shape.folder, "created_by": shape.created_by}),
+        F.col("source").alias(SOURCE, metadata={"folder": shape.folder, "created_by": shape.created_by}),
     )
 
 

@@ -2,7 +2,7 @@
 
 However many files there are, a load parses them once and merges each table once:
 
-1. parse and judge all files, and stage the records of the sound ones, partitioned by table;
+1. parse and judge all files, deduplicate the records of the sound ones in one shuffle, and stage them;
 2. fix each table's columns from its stored version or its first sound file, and widen their types;
 3. merge the tables side by side, and publish them when all are complete.
 
@@ -12,12 +12,13 @@ Only headers and types, one row per table or column, ever leave the executors.
 import logging
 from collections import defaultdict
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.functions import csv_text
-from tarn.functions.text_values import KIND_OF_TYPE, Kind, kind_of
+from tarn.functions.literals import text_array
+from tarn.functions.text_values import KIND_OF_TYPE, Kind
 from tarn.ingest.feeds import (
     DELIVERY_ORDER,
     EPIDEMIC_FEED,
@@ -26,17 +27,19 @@ from tarn.ingest.feeds import (
     baselines,
     inspect_deliveries,
     layout_of,
+    positions_in_header,
 )
-from tarn.ingest.keyed_tables import SOURCE, TableShape, merge_records, read_feed
+from tarn.ingest.keyed_tables import SOURCE, TableShape, latest_records, next_version, read_feed
 from tarn.operators.ordered import running_totals
 from tarn.scratch import checkpoint, spill, working_folder
+from tarn.sources.csv_files import column_profiles
 from tarn.sources.lake import Lake
 from tarn.sources.landing import read_folder
 
 logger = logging.getLogger(__name__)
 
-# Staged rows are partitioned into one verdict per file and the records of each table.
-_VERDICTS = "verdicts"
+# Staged rows are partitioned into the summaries of all files and the records of each table.
+_SUMMARIES = "summaries"
 _RECORDS_OF = "records_of_"
 
 
@@ -65,22 +68,25 @@ def load_deliveries(deliveries: DataFrame, lake: Lake, feed: Feed, strict: bool
     ``record_count`` of a loaded file.
     """
     with working_folder(lake.spark, "load") as folder:
-        staged = spill(_verdicts_and_records(inspect_deliveries(deliveries, [feed])), folder, "holds")
-        verdicts = staged.where(F.col("holds") == _VERDICTS).select(*DELIVERY_ORDER, "table_name", "layout", "file.*")
-
-        shapes = _table_shapes(verdicts, lake, feed)
-        report = checkpoint(_report(verdicts, shapes, feed))
+        staged = spill(_summaries_and_records(inspect_deliveries(deliveries, [feed])), folder, "holds")
+        parts = staged.where(F.col("holds") == _SUMMARIES).select("layout", "summary.*")
+        files = parts.where("is_first_part")
+
+        shapes = _table_shapes(files, lake, feed)
+        fits = {table: F.col("layout") == layout_of(text_array(shape.header)) for table, shape in shapes.items()}
+        fits_table = _per_table(fits)
+        report = checkpoint(_report(files, shapes, fits_table, feed))
         if strict:
             _refuse_skipped_files(report)
+        _log_outcomes(report)
 
-        seen = _kinds_seen(staged.where(F.col("holds") != _VERDICTS), shapes, feed)
-        versions = {}
-        for table in _log_outcomes(report):
-            shape = shapes[table].widened(seen[table])
-            records = staged.where((F.col("holds") == _RECORDS_OF + table) & _fits({table: shape}))
+        def version(table: str) -> DataFrame:
+            records = staged.where((F.col("holds") == _RECORDS_OF + table) & fits[table])
             stored = lake.read(table) if lake.exists(table) else None
-            versions[table] = merge_records(stored, records, shape, feed.key_of(table))
-        lake.replace_all(versions)
+            return next_version(stored, records, shapes[table].widened(seen[table]), feed.key_of(table))
+
+        seen = _kinds_seen(parts.where((F.col("status") == "ok") & fits_table), feed)
+        lake.replace_all({table: partial(version, table) for table in seen})
     return report
 
 
@@ -98,38 +104,46 @@ def with_table_sizes(report: DataFrame, lake: Lake, feed: Feed) -> DataFrame:
     return sized.select(*report.columns, F.when(F.col("action") != "skipped", F.col("table_rows")).alias("table_rows"))
 
 
-def _verdicts_and_records(parts: DataFrame) -> DataFrame:
-    """One row per file and one per sound record, whose fields are put in the sorted order of their names."""
-    positions = F.transform(F.sort_array("header"), lambda name: F.array_position("header", name).cast("int") - 1)
-    records = F.transform("records", lambda record: F.transform("positions", lambda at: F.get(record, at)))
-    is_verdict = F.col("index") == 0
-    verdict = F.struct("file_name", "is_utf8", "status", "header", "record_count")
-    return (
-        parts.withColumns({"positions": positions, "layout": layout_of(F.col("header"))})
-        .select(
-            "*",
-            F.posexplode(
-                F.array_prepend(F.when(F.col("status") == "ok", records).otherwise(F.array()), F.col("header"))
-            ).alias("index", "fields"),
-        )
-        .where(~is_verdict | F.col("is_first_part"))
-        .select(
-            *DELIVERY_ORDER,
-            "table_name",
-            "layout",
-            "fields",
-            (F.col("records_before") + F.col("index")).alias("record_no"),
-            F.when(is_verdict, verdict).alias("file"),
-            F.when(is_verdict, _VERDICTS).otherwise(F.concat(F.lit(_RECORDS_OF), "table_name")).alias("holds"),
+def _summaries_and_records(parts: DataFrame) -> DataFrame:
+    """A summary of each part, and the winning record for each table, layout and key of the sound files.
+
+    Both come from one pass: a part's summary is generated ahead of its records and passes through the merge
+    under a key of its own. Fields are put in the sorted order of their names, which aligns reordered columns.
+    """
+    arranged = {
+        "layout": layout_of(F.col("header")),
+        "key_positions": positions_in_header("key"),
+        "sorted_positions": positions_in_header(F.sort_array("header")),
+        "part_key": F.expr("concat_ws(' ', file_id, records_before, is_first_part, size(records))"),
+        "profiles": F.when(F.col("status") == "ok", column_profiles()),
+    }
+    summary = (
+        "struct(file_id, arrived_at, file_name, table_name, is_utf8, status, header, record_count, is_first_part,"
+        " profiles)"
+    )
+    rows = (
+        parts.withColumns(arranged)
+        .selectExpr("*", "posexplode(array_prepend(if(status = 'ok', records, array()), NULL)) AS (index, record)")
+        .selectExpr(
+            "if(index = 0, part_key, to_json(transform(key_positions, position -> get(record, position)))) AS key",
+            f"""struct(
+                if(index = 0, '{_SUMMARIES}', '{_RECORDS_OF}' || table_name) AS holds,
+                layout,
+                if(index = 0, {summary}, NULL) AS summary,
+                transform(sorted_positions, position -> get(record, position)) AS fields
+            ) AS row""",
+            "struct(arrived_at, file_id, records_before + index AS record_no, struct(arrived_at, file_id) AS first)"
+            " AS source",
         )
     )
+    return latest_records(rows, ["key", "row.holds", "row.layout"]).select("row.*", "source")
 
 
-def _table_shapes(verdicts: DataFrame, lake: Lake, feed: Feed) -> dict[str, TableShape]:
-    """The shape of each table that has a sound file. A table that no feed created is left alone."""
-    sound = verdicts.where(F.col("status") == "ok")
+def _table_shapes(files: DataFrame, lake: Lake, feed: Feed) -> dict[str, TableShape]:
+    """The shape of each table that has a sound file. A table that the feed did not create is left alone."""
+    sound = files.where(F.col("status") == "ok")
     if feed.declared_types:
-        sound = sound.where(F.col("layout") == layout_of(F.lit(list(feed.declared_types))))
+        sound = sound.where(F.col("layout") == layout_of(text_array(feed.declared_types)))
     first_files = baselines(sound).collect()
     if first_files:
         lake.recover(*(row.table_name for row in first_files))
@@ -146,69 +160,48 @@ def _table_shapes(verdicts: DataFrame, lake: Lake, feed: Feed) -> dict[str, Tabl
     return shapes
 
 
-def _per_table(values: Mapping[str, Column], data_type: str) -> Column:
-    choices = [F.when(F.col("table_name") == table, value) for table, value in values.items()]
-    return F.coalesce(*choices, F.lit(None).cast(data_type))
-
+def _per_table(values: Mapping[str, Column | int]) -> Column:
+    """The value for the row's ``table_name``; null for other tables."""
+    entries = [F.lit(item) for entry in values.items() for item in entry]
+    return F.try_element_at(F.create_map(*entries), F.col("table_name")) if entries else F.lit(None)
 
-def _fits(shapes: Mapping[str, TableShape]) -> Column:
-    layouts = {table: layout_of(F.lit(shape.header)) for table, shape in shapes.items()}
-    return F.col("layout") == _per_table(layouts, "string")
 
-
-def _report(verdicts: DataFrame, shapes: Mapping[str, TableShape], feed: Feed) -> DataFrame:
-    reason = F.when(F.col("status") != "ok", F.col("status")).when(_fits(shapes), None).otherwise("other_columns")
-    creator = _per_table({table: F.lit(shape.created_by) for table, shape in shapes.items()}, "bigint")
-    loaded = F.col("reason").isNull()
-    return verdicts.withColumn("reason", reason).select(
-        "file_id",
-        "arrived_at",
-        "file_name",
-        "table_name",
-        F.when(F.col("is_utf8"), "utf-8").when(F.lit(feed.latin1_fallback), "latin1").alias("encoding"),
-        F.when(~loaded, "skipped").when(F.col("file_id") == creator, "created").otherwise("updated").alias("action"),
-        "reason",
-        F.when(loaded, F.col("record_count")).alias("record_count"),
+def _report(files: DataFrame, shapes: Mapping[str, TableShape], fits: Column, feed: Feed) -> DataFrame:
+    creator = _per_table({table: shape.created_by for table, shape in shapes.items()})
+    return (
+        files.withColumns({"fits": fits.cast("boolean"), "creator": creator})
+        .withColumn("reason", F.expr("CASE WHEN status != 'ok' THEN status WHEN fits IS NOT TRUE THEN 'other_columns' END"))
+        .selectExpr(
+            "file_id",
+            "arrived_at",
+            "file_name",
+            "table_name",
+            f"CASE WHEN is_utf8 THEN 'utf-8' WHEN {feed.latin1_fallback} THEN 'latin1' END AS encoding",
+            "CASE WHEN reason IS NOT NULL THEN 'skipped' WHEN file_id = creator THEN 'created' ELSE 'updated' END"
+            " AS action",
+            "reason",
+            "if(reason IS NULL, record_count, NULL) AS record_count",
+        )
     )
 
 
 def _refuse_skipped_files(report: DataFrame) -> None:
-    first = report.where(F.col("action") == "skipped").orderBy(*DELIVERY_ORDER).first()
+    first = report.dropna(subset="reason").orderBy(*DELIVERY_ORDER).first()
     if first is not None:
         raise BadFile(f"{first.file_name} (delivery {first.file_id}) cannot be loaded: {first.reason}")
 
 
-def _log_outcomes(report: DataFrame) -> list[str]:
-    """Log what happens to each table's files, and return the tables that get any."""
-    loaded = F.col("reason").isNull()
-    outcomes = report.groupBy(F.when(~F.col("reason").eqNullSafe("bad_name"), F.col("table_name"))).agg(
-        F.count_if(loaded),
-        F.count_if(loaded & (F.col("encoding") == "latin1")),
-        F.count("reason"),
-        F.sort_array(F.collect_set("reason")),
-    )
-    tables = []
-    for table, files, latin1, skipped, reasons in outcomes.collect():
-        level = logging.WARNING if latin1 or skipped else logging.INFO
-        message = "%s: loading %d files, %d of them as Latin-1; skipping %d %s"
-        logger.log(level, message, table or "(no table)", files, latin1, skipped, reasons)
-        if files:
-            tables.append(table)
-    return tables
-
-
-def _kinds_seen(records: DataFrame, shapes: Mapping[str, TableShape], feed: Feed) -> Mapping[str, dict[str, int]]:
-    """The kinds of value under each table's header names, in all records that will be merged."""
-    if feed.declared_types:
-        return defaultdict(lambda: {name: KIND_OF_TYPE[data_type] for name, data_type in feed.declared_types.items()})
-    kinds = (
-        records.where(_fits(shapes))
-        .select("table_name", F.posexplode("fields").alias("position", "field"))
-        .groupBy("table_name", "position")
-        .agg(F.bit_or(kind_of(csv_text.value(F.col("field")))))
-    )
-    names = {table: sorted(shape.header) for table, shape in shapes.items()}
+def _log_outcomes(report: DataFrame) -> None:
+    outcome = "coalesce('skipped as ' || reason, 'read as ' || encoding)"
+    for described, files in sorted(report.groupBy(F.expr(outcome)).count().collect()):
+        logger.log(logging.INFO if described == "read as utf-8" else logging.WARNING, "%d files %s", files, described)
+
+
+def _kinds_seen(parts: DataFrame, feed: Feed) -> dict[str, dict[str, int]]:
+    """For each table that gets files: the kinds of value under each header name, superseded records included."""
+    kinds = parts.select("table_name", F.inline("profiles")).groupBy("table_name", "column_name").agg(F.bit_or("kinds"))
+    declared = {name: KIND_OF_TYPE[data_type] for name, data_type in (feed.declared_types or {}).items()}
     seen = defaultdict(dict)
-    for table, position, found in kinds.collect():
-        seen[table][names[table][position]] = found
+    for table, name, found in kinds.collect():
+        seen[table][name] = declared.get(name, found)
     return seen

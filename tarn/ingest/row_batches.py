@@ -3,31 +3,24 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.joins import join_on_keys
-from tarn.operators.merge import INCOMING, align, upsert
+from tarn.operators.merge import INCOMING, Side, align, upsert
 from tarn.operators.ranking import current_rows
-from tarn.sources.lake import Lake
+from tarn.sources.lake import Lake, TableName
 
 
-def upsert_table(
-    lake: Lake,
-    table: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    prefer: Literal["incoming", "existing"] = "incoming",
-) -> DataFrame:
+def upsert_table(lake: Lake, table: str, batch: DataFrame, keys: Sequence[str], prefer: Side = "incoming") -> DataFrame:
     """Replace a table, or create it, with its ``upsert`` of a batch ordered by ``row_ord``, and return it."""
     lake.recover(table)
     stored = lake.read(table) if lake.exists(table) else batch.limit(0)
     return lake.replace(table, upsert(stored, batch, keys, "row_ord", prefer))
 
 
-def keep_current(lake: Lake, table: str, batch: DataFrame, keys: Sequence[str], partition_by: str) -> DataFrame:
+def keep_current(lake: Lake, table: TableName, batch: DataFrame, keys: Sequence[str], partition_by: str) -> DataFrame:
     """Merge a batch so that each key keeps the first row of its latest load; return the partitions it touched.
 
     The rule does not depend on the order of batches, and repeating a batch changes nothing. Only touched

@@ -10,7 +10,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.functions import csv_text
 from tarn.functions.names import distinct_column_names, holds_table_name
 from tarn.functions.numbers import or_zero
 from tarn.functions.text_values import parse, type_name
@@ -19,7 +18,7 @@ from tarn.operators.joins import broadcast_if_small
 from tarn.operators.ordered import running_totals, with_previous
 from tarn.operators.profile import PREVIEW_ROWS
 from tarn.scratch import checkpoint, spill, working_folder
-from tarn.sources.csv_files import column_kinds, data_records, parse_files, value_at
+from tarn.sources.csv_files import column_profiles, data_records, parse_files
 from tarn.sources.lake import Lake
 from tarn.sources.landing import read_folder
 
@@ -142,7 +141,7 @@ def _judge(requests: DataFrame) -> DataFrame:
     def if_accepted(value: Column) -> Column:
         return F.when(F.col("damage").isNull(), value)
 
-    values = F.size(F.filter(F.flatten("records"), lambda field: csv_text.value(field).isNotNull()))
+    values = F.size(F.array_compact(F.flatten("records")))
     return (
         parse_files(files)
         .groupBy(*request)
@@ -158,7 +157,7 @@ def _judge(requests: DataFrame) -> DataFrame:
 
 def _schemas(parts: DataFrame) -> DataFrame:
     return (
-        column_kinds(parts, "request_id", "record_count")
+        parts.select("request_id", "record_count", F.inline(column_profiles()))
         .groupBy("request_id", "column_no", "column_name")
         .agg(
             type_name(F.bit_or("kinds")).alias("data_type"),
@@ -174,7 +173,7 @@ def _typed_columns(parts: DataFrame) -> dict[int, list[Column]]:
         schemas[row.request_id].append(row)
     return {
         request: [
-            parse(value_at(row.column_no - 1), row.data_type).alias(name)
+            parse(F.get("fields", row.column_no - 1), row.data_type).alias(name)
             for row, name in zip(rows, distinct_column_names([row.column_name for row in rows]))
         ]
         for request, rows in schemas.items()

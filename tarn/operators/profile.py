@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarn.functions.literals import text_array
 from tarn.functions.names import column
 from tarn.functions.numbers import or_zero
 from tarn.functions.rows import is_missing
@@ -57,9 +58,11 @@ def value_profile(table: DataFrame) -> DataFrame:
         return F.coalesce(*(value[slot].cast("string") for slot in types))
 
     cells = table.select(F.inline(F.array(*(cell(name, data_type) for name, data_type in table.dtypes))))
+    even_if_empty = table.sparkSession.range(1, numPartitions=1).select(F.explode(text_array(table.columns)), F.lit(None))
     top = F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("count")).alias("rarity"), "value")))
     return (
-        cells.groupBy("column_name", "value")
+        cells.union(even_if_empty)
+        .groupBy("column_name", "value")
         .count()
         .groupBy("column_name")
         .agg(

@@ -17,13 +17,15 @@ WITH counts AS (
     UNION ALL
     SELECT 'covid_19_clean_complete', * FROM (
         UNPIVOT (SELECT count(COLUMNS(*)) FROM (
-            SELECT * REPLACE (nullif(lat, 'NaN') AS lat, nullif(lon, 'NaN') AS lon) FROM covid_19_clean_complete
+            SELECT * REPLACE (if(isnan(lat), NULL, lat) AS lat, if(isnan(lon), NULL, lon) AS lon)
+            FROM covid_19_clean_complete
         )) ON COLUMNS(*)
     )
     UNION ALL
     SELECT 'usa_county_wise', * FROM (
         UNPIVOT (SELECT count(COLUMNS(*)) FROM (
-            SELECT * REPLACE (nullif(lat, 'NaN') AS lat, nullif(lon, 'NaN') AS lon) FROM usa_county_wise
+            SELECT * REPLACE (if(isnan(lat), NULL, lat) AS lat, if(isnan(lon), NULL, lon) AS lon)
+            FROM usa_county_wise
         )) ON COLUMNS(*)
     )
 )

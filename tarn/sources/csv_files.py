@@ -1,13 +1,13 @@
 """Parsing any number of CSV files, each with its own header and encoding, in one Spark job."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.functions import csv_text
-from tarn.functions.numbers import or_zero
 from tarn.functions.text_values import Kind, kind_of
 from tarn.operators.joins import broadcast_if_small
-from tarn.operators.ordered import running_totals
 from tarn.scratch import spill
 from tarn.sources.csv_blocks import LATIN_1, cut_into_parts, without_byte_order_mark
 
@@ -21,21 +21,25 @@ def large_file_bytes(files: DataFrame) -> int:
     return int(files.sparkSession.conf.get(LARGE_FILE_SETTING, str(_LARGE_FILE_BYTES)))
 
 
+def byte_count(files: DataFrame) -> Column:
+    """A file's size, as its source states it or else measured."""
+    return F.expr("byte_count" if "byte_count" in files.columns else "coalesce(octet_length(file_bytes), 0L)")
+
+
 def parse_files(files: DataFrame, latin1_fallback: Column | bool = False) -> DataFrame:
     """Decode and split each row's ``file_bytes``; all other columns, which must identify the file, are kept.
 
     A file that is not valid UTF-8 is read whole as Latin-1 where ``latin1_fallback`` holds. The result has one
     row per part of a file, and only large files have several parts:
 
-    - ``records``: the part's data records as arrays of fields, and ``records_before`` them in earlier parts;
+    - ``records``: the part's data records as arrays of values, missing ones being null;
+    - ``records_before``: the number of data records in earlier parts;
     - ``is_first_part``: true on exactly one row per file;
     - for the whole file: ``byte_count``, ``is_utf8``, ``header``, ``record_count``, ``short_records`` and
       ``damage``, which is null or the first of ``bad_encoding``, ``no_header``, ``open_quote``, ``long_record``.
     """
-    if "byte_count" not in files.columns:
-        files = files.withColumn("byte_count", or_zero(F.octet_length("file_bytes")).cast("long"))
-    files = files.withColumn("_fallback", F.lit(latin1_fallback))
-    packed = files.select(F.struct(*files.drop("file_bytes").columns).alias("file"), "file_bytes")
+    files = files.withColumns({"byte_count": byte_count(files), "_fallback": F.lit(latin1_fallback)})
+    packed = files.select(F.struct("*").dropFields("file_bytes").alias("file"), "file_bytes")
 
     limit = large_file_bytes(files)
     is_large = F.col("file.byte_count") > limit
@@ -43,80 +47,80 @@ def parse_files(files: DataFrame, latin1_fallback: Column | bool = False) -> Dat
     if not packed.where(is_large).isEmpty():
         parts = parts.unionByName(_parse_in_parts(packed.where(is_large), max(1, limit // _BLOCKS_PER_LARGE_FILE)))
 
-    damage = (
-        F.when(~F.col("is_utf8") & ~F.col("file._fallback"), "bad_encoding")
-        .when(F.col("header").isNull(), "no_header")
-        .when(F.col("open_quote"), "open_quote")
-        .when(F.col("widest") > F.size("header"), "long_record")
+    damage = """CASE
+        WHEN NOT is_utf8 AND NOT file._fallback THEN 'bad_encoding'
+        WHEN header IS NULL THEN 'no_header'
+        WHEN open_quote THEN 'open_quote'
+        WHEN widest > size(header) THEN 'long_record'
+    END AS damage"""
+    return (
+        parts.withColumn("records", F.transform("records", lambda record: F.transform(record, csv_text.value)))
+        .selectExpr("file.*", "*", damage)
+        .drop("file", "_fallback", "open_quote", "widest")
     )
-    return parts.select("file.*", "*", damage.alias("damage")).drop("file", "_fallback", "open_quote", "widest")
 
 
 def data_records(parts: DataFrame, *keep: str) -> DataFrame:
     """One row per data record of parsed files: the columns ``keep``, ``record_no`` from 1, and ``fields``."""
-    return parts.select(*keep, "records_before", F.posexplode("records").alias("index", "fields")).select(
-        *keep, (F.col("records_before") + F.col("index") + 1).alias("record_no"), "fields"
-    )
+    numbered = parts.select(*keep, "records_before", F.posexplode("records").alias("index", "fields"))
+    return numbered.selectExpr(*keep, "records_before + index + 1 AS record_no", "fields")
 
 
-def value_at(position: Column | int) -> Column:
-    """The value at a position of ``fields``, from 0; null if it is missing or the record is too short."""
-    return csv_text.value(F.get("fields", position))
+def column_profiles() -> Column:
+    """For each header field of a part: its ``column_no``, ``column_name``, the ``kinds`` seen and ``value_count``.
 
-
-def column_kinds(parts: DataFrame, *keep: str) -> DataFrame:
-    """One row per part and header field: ``column_no``, ``column_name``, ``kinds`` seen and ``value_count``.
-
-    Each part is summed up where it was parsed, so cells are never exploded into rows or shuffled.
+    A part is summed up where it was parsed, so cells are never exploded into rows or shuffled.
     """
 
-    def summary(name: Column, position: Column) -> Column:
-        values = F.transform("records", lambda record: csv_text.value(F.get(record, position)))
-        return F.struct(
-            (position + 1).alias("column_no"), name.alias("column_name"), F.transform(values, kind_of).alias("seen")
+    def profile(name: Column, position: Column) -> Column:
+        seen = F.transform("records", lambda record: kind_of(F.get(record, position)))
+        return _let(
+            seen,
+            lambda kinds: F.struct(
+                (position + 1).alias("column_no"),
+                name.alias("column_name"),
+                F.aggregate(kinds, F.lit(Kind.NOTHING.value), lambda some, more: some.bitwiseOR(more)).alias("kinds"),
+                F.size(F.array_remove(kinds, Kind.MISSING.value)).alias("value_count"),
+            ),
         )
 
-    return parts.select(*keep, F.inline(F.transform("header", summary))).select(
-        *keep,
-        "column_no",
-        "column_name",
-        F.aggregate("seen", F.lit(Kind.NOTHING.value), lambda kinds, kind: kinds.bitwiseOR(kind)).alias("kinds"),
-        F.size(F.array_remove("seen", Kind.MISSING.value)).cast("long").alias("value_count"),
-    )
+    return F.transform("header", profile)
+
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-def _split(content: Column, is_utf8: Column) -> Column:
+
+def _split(content: Column) -> Column:
     """Generates one row of ``lines``, all records as arrays of fields, and ``open_quote``.
 
     A generator is used because Catalyst would copy a plain expression into every filter on its result.
     """
-    text = F.when(is_utf8, content.cast("string")).otherwise(F.decode(content, LATIN_1))
+    text = F.when(F.col("is_utf8"), content.cast("string")).otherwise(F.decode(content, LATIN_1))
 
     def split(records: Column) -> Column:
         open_quote = csv_text.ends_inside_quotes(F.try_element_at(records, F.lit(-1)))
         return F.struct(F.transform(records, csv_text.fields).alias("lines"), open_quote.alias("open_quote"))
 
-    return F.inline(F.transform(F.array(csv_text.records(F.coalesce(text, F.lit("")))), split))
+    return F.inline(F.array(_let(csv_text.records(F.coalesce(text, F.lit(""))), split)))
 
 
 def _parse_whole(files: DataFrame) -> DataFrame:
-    is_utf8 = F.coalesce(F.is_valid_utf8(F.col("file_bytes").cast("string")), F.lit(True))
-    header = F.get("lines", 0)
-    widths = F.transform("lines", lambda line: F.size(line))
     return (
-        files.withColumn("is_utf8", is_utf8)
-        .select("file", "is_utf8", _split(without_byte_order_mark(F.col("file_bytes")), F.col("is_utf8")))
-        .select(
+        files.selectExpr("*", "coalesce(is_valid_utf8(string(file_bytes)), true) AS is_utf8")
+        .select("file", "is_utf8", _split(without_byte_order_mark(F.col("file_bytes"))))
+        .selectExpr(
             "file",
             "is_utf8",
             "open_quote",
-            header.alias("header"),
-            F.array_max(widths).alias("widest"),
-            (F.size("lines") - 1).cast("long").alias("record_count"),
-            F.size(F.filter(widths, lambda width: width < F.size(header))).cast("long").alias("short_records"),
-            F.lit(True).alias("is_first_part"),
-            F.lit(0).cast("long").alias("records_before"),
-            F.slice("lines", 2, F.size("lines")).alias("records"),
+            "get(lines, 0) AS header",
+            "array_max(transform(lines, line -> size(line))) AS widest",
+            "size(lines) - 1L AS record_count",
+            "bigint(size(filter(lines, line -> size(line) < size(lines[0])))) AS short_records",
+            "true AS is_first_part",
+            "0L AS records_before",
+            "slice(lines, 2, size(lines)) AS records",
         )
     )
 
@@ -124,46 +128,42 @@ def _parse_whole(files: DataFrame) -> DataFrame:
 def _parse_in_parts(files: DataFrame, block_bytes: int) -> DataFrame:
     parts = spill(
         cut_into_parts(files, block_bytes)
-        .select("file", "part", "is_utf8", _split(F.col("content"), F.col("is_utf8")))
-        .select(
+        .select("file", "part", "is_utf8", _split(F.col("content")))
+        .selectExpr(
             "*",
-            F.get("lines", 0).alias("first_line"),
-            F.size("lines").alias("line_count"),
-            F.transform("lines", lambda line: F.size(line)).alias("widths"),
+            "get(lines, 0) AS first_line",
+            "size(lines) AS line_count",
+            "transform(array_distinct(transform(lines, line -> size(line))),"
+            " width -> struct(width, size(filter(lines, line -> size(line) = width)) AS lines)) AS widths",
         )
     )
 
+    # These windows see one narrow row per part, so about one per megabyte of a file.
+    whole_file = Window.partitionBy("file")
     # The first part is the one that holds the header; only a file without records has it in an empty part.
-    rank = F.struct((F.col("line_count") == 0).alias("is_empty"), "part")
-    summaries = parts.groupBy("file").agg(
-        F.min(rank)["part"].alias("first_part"),
-        F.min_by("first_line", rank).alias("header"),
-        F.bool_or("open_quote").alias("open_quote"),
-        (F.sum("line_count") - 1).alias("record_count"),
-    )
-    widths = parts.select("file", F.explode_outer("widths").alias("width")).groupBy("file", "width").count()
+    rank = F.expr("struct(line_count = 0 AS is_empty, part)")
+    short = F.expr("aggregate(widths, 0, (total, seen) -> total + if(seen.width < size(header), seen.lines, 0))")
     summaries = (
-        summaries.join(widths, "file")
-        .groupBy(*summaries.columns)
-        .agg(
-            F.max("width").alias("widest"),
-            F.sum(F.when(F.col("width") < F.size("header"), F.col("count")).otherwise(0)).alias("short_records"),
+        parts.withColumn("header", F.min_by("first_line", rank).over(whole_file))
+        .select(
+            "file",
+            "part",
+            "header",
+            F.bool_or("open_quote").over(whole_file).alias("open_quote"),
+            F.max(F.array_max("widths.width")).over(whole_file).alias("widest"),
+            (F.sum("line_count").over(whole_file) - 1).alias("record_count"),
+            F.sum(short).over(whole_file).alias("short_records"),
+            (rank == F.min(rank).over(whole_file)).alias("is_first_part"),
+            (F.sum("line_count").over(whole_file.orderBy("part")) - F.col("line_count")).alias("lines_before"),
         )
     )
-    offsets = running_totals(
-        parts.select("file", "part", "line_count"), ["file"], ["part"], {"lines_so_far": "line_count"}
-    )
-
-    is_first = F.col("part") == F.col("first_part")
     return (
         parts.select("file", "part", "is_utf8", "lines")
-        .join(broadcast_if_small(offsets.join(summaries, "file")), ["file", "part"])
-        .withColumns(
-            {
-                "is_first_part": is_first,
-                "records_before": F.greatest(F.col("lines_so_far") - F.col("line_count") - 1, F.lit(0)),
-                "records": F.when(is_first, F.slice("lines", 2, F.size("lines"))).otherwise(F.col("lines")),
-            }
+        .join(broadcast_if_small(summaries), ["file", "part"])
+        .selectExpr(
+            "*",
+            "greatest(lines_before - 1, 0) AS records_before",
+            "if(is_first_part, slice(lines, 2, size(lines)), lines) AS records",
         )
-        .drop("part", "first_part", "lines", "line_count", "lines_so_far")
+        .drop("part", "lines", "lines_before")
     )

@@ -17,8 +17,7 @@ class Location:
     """A file or folder, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        hadoop_path = self._new_path(str(path))
+        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(hadoop_path)
 
@@ -37,14 +36,24 @@ class Location:
             for status in self._system.listStatus(self._path)
         ]
 
-    def first_match(self, pattern: str) -> str | None:
-        """The name of the first entry of the folder that matches a glob pattern."""
-        matches = self._system.globStatus(self._new_path(f"{literal_path(self)}/{pattern}"))
-        return matches[0].getPath().getName() if matches else None
+    def depth(self) -> int:
+        """The number of segments in the path."""
+        return self._path.depth()
 
-    def touch(self) -> None:
-        """Write an empty file, which also renews its modification time."""
-        self._system.create(self._path, True).close()
+    def write(self, text: str = "") -> None:
+        """Create or overwrite a small file."""
+        stream = self._system.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
 
 class OwnedLocation(Location):
@@ -65,7 +74,7 @@ class OwnedLocation(Location):
         self._system.cancelDeleteOnExit(self._path)
 
 
-def literal_path(path: str | Location) -> str:
+def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets, braces and stars for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 

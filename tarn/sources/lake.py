@@ -8,7 +8,8 @@ Names of working tables start with a digit, which no user's table may, so they n
 """
 
 import hashlib
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarn.concurrency import for_each
+from tarn.functions.literals import sql_text
 from tarn.functions.names import columns, is_table_name, quoted
 from tarn.operators.profile import stack
 from tarn.scratch import new_folder, working_folder
 from tarn.sources.filesystem import Location, literal_path
 
 _MARKER = "_tarn.lake"
+# A partitioned table keeps its schema in this file, partition column last: it may have no data file to tell it.
+_PARTITIONED_SCHEMA = "_partitioned.json"
 
 _HIDDEN = "0"
 _STAGED = "1staged_"
@@ -33,9 +37,19 @@ class InvalidTableName(ValueError):
     """The name is not made of ASCII letters, digits and underscores, or starts with a digit."""
 
 
-class Hidden(str):
+class TableNotFound(LookupError):
+    """The lake has no such table."""
+
+
+@dataclass(frozen=True)
+class Hidden:
     """The name of a table that a job keeps for itself. It is not listed and clashes with no user's table."""
 
+    name: str
+
+
+TableName = str | Hidden
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -54,7 +68,7 @@ class Lake:
         lake = cls(spark, database or f"lake_{hashlib.sha256(str(folder).encode()).hexdigest()[:16]}", str(folder))
         entries = folder.entries()
         if not entries:
-            Location(spark, f"{folder}/{_MARKER}").touch()
+            Location(spark, f"{folder}/{_MARKER}").write()
         elif all(entry.name != _MARKER for entry in entries):
             raise ValueError(f"{path} is not a lake and is not empty")
         if not spark.catalog.databaseExists(lake.database):
@@ -69,29 +83,36 @@ class Lake:
     def tables(self) -> list[str]:
         return [name for name in self._catalog_names() if is_table_name(name)]
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: TableName) -> bool:
         return self._has(_checked(name))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: TableName) -> DataFrame:
         """The published table, or its last complete version if a swap was cut short."""
         name = _checked(name)
-        cut_short = not self._has(name) and self._has(_RETIRED + name)
-        return self._scan(_RETIRED + name if cut_short else name)
+        for version in (name, _RETIRED + name):
+            if self._has(version):
+                return self._scan(version)
+        raise TableNotFound(f"The lake has no table {name}")
 
     def overview(self) -> DataFrame:
         """``table_name`` and ``row_count`` of every table, counted in one query."""
         counts = {name: self._scan(name).agg(F.count("*").alias("row_count")) for name in self.tables()}
         return stack(counts) if counts else self.spark.createDataFrame([], "table_name string, row_count bigint")
 
-    def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write the next version of a table without showing it to readers, and return it as stored."""
+    def stage(self, name: TableName, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Write the next version of a table without showing it to readers."""
         staged = _STAGED + _checked(name)
         self._drop(staged)
         self._create(staged, rows.schema, partition_by)
+        if partition_by:
+            self._schema_file(staged).write(self._scan(staged).schema.json())
         self._insert(staged, rows)
-        return self._scan(staged)
 
-    def publish(self, name: str) -> None:
+    def read_staged(self, name: TableName) -> DataFrame:
+        """The version that ``stage`` wrote, readable until it is published."""
+        return self._scan(_STAGED + _checked(name))
+
+    def publish(self, name: TableName) -> None:
         """Swap the staged version in for the current one."""
         name = _checked(name)
         if not self._has(_STAGED + name):
@@ -102,36 +123,44 @@ class Lake:
         self._rename(_STAGED + name, name)
         self._drop(_RETIRED + name)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: TableName, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or overwrite a table with ``rows``, which may derive from it, and return it as stored."""
         self.stage(name, rows, partition_by)
         self.publish(name)
         return self.read(name)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write several tables side by side, and publish none of them unless all are complete."""
-        for_each(self.spark, lambda name: self.stage(name, tables[name]), tables)
-        for name in tables:
+    def replace_all(self, tables: Mapping[TableName, DataFrame | Callable[[], DataFrame]], staged: Sequence[TableName] = ()) -> None:
+        """Write several tables side by side and, only when all are complete, publish them and those in ``staged``.
+
+        A table may be given as a function, so that building its plan also runs alongside the others.
+        """
+
+        def write(name: str) -> None:
+            rows = tables[name]
+            self.stage(name, rows if isinstance(rows, DataFrame) else rows())
+
+        for_each(self.spark, write, tables)
+        for name in (*staged, *tables):
             self.publish(name)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
+    def replace_partitions(self, name: TableName, rows: DataFrame, partition_by: str) -> None:
         """Overwrite only the partitions that occur in ``rows``; the rest of the table is not rewritten."""
         self.stage(name, rows, partition_by)
         name = _checked(name)
         self._rename(_STAGED + name, _PATCH + name)
         self._apply_patch(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: TableName, rows: DataFrame) -> None:
         if self.exists(name):
             self._insert(_checked(name), rows)
         else:
             self.replace(name, rows)
 
-    def attach(self, name: str, path: str) -> None:
+    def attach(self, name: TableName, path: str) -> None:
         """List Parquet data that lies elsewhere as a table. It is not copied, and a drop leaves it alone."""
         self.spark.catalog.createTable(self._qualified(_checked(name)), path, "parquet")
 
-    def create_view(self, name: str, table: str, condition: str, without: str | None = None) -> None:
+    def create_view(self, name: str, table: TableName, condition: str, without: str | None = None) -> None:
         """Show the rows of ``table`` that satisfy a SQL ``condition`` as a table, ``without`` one column."""
         selection = f"* EXCEPT ({quoted(without)})" if without else "*"
         self.spark.sql(
@@ -139,26 +168,23 @@ class Lake:
             f"AS SELECT {selection} FROM {self._qualified(_checked(table))} WHERE {condition}"
         )
 
-    def drop(self, name: str, missing_ok: bool = False) -> None:
+    def drop(self, name: TableName, missing_ok: bool = False) -> None:
         """Drop a table; the catalog discards the data of a table that the lake stores."""
+        self.recover(name)
         if not missing_ok and not self.exists(name):
-            raise LookupError(f"The lake has no table {name}")
+            raise TableNotFound(f"The lake has no table {name}")
         self._drop(_checked(name))
 
-    def recover(self, *names: str) -> None:
+    def recover(self, *names: TableName) -> None:
         """After a writer stopped: make the named tables, or all, whole again and drop their working tables."""
         chosen = {_checked(name) for name in names}
         for leftover in self._catalog_names():
-            prefix = next((prefix for prefix in (_STAGED, _RETIRED, _PATCH) if leftover.startswith(prefix)), "")
-            table = leftover.removeprefix(prefix)
-            if not prefix or (chosen and table not in chosen):
+            role, separator, table = leftover.partition("_")
+            if role + separator not in (_STAGED, _RETIRED, _PATCH) or (chosen and table not in chosen):
                 continue
-            self._sync_partitions(leftover)
-            if self._has(table):
-                self._sync_partitions(table)
-            if prefix == _PATCH:
+            if leftover == _PATCH + table:
                 self._apply_patch(table)
-            elif prefix == _RETIRED and not self._has(table):
+            elif leftover == _RETIRED + table and not self._has(table):
                 self._rename(leftover, table)
             else:
                 self._drop(leftover)
@@ -202,12 +228,11 @@ class Lake:
 
     def _sync_partitions(self, name: str) -> None:
         """Spark's own catalog moves a renamed table's folder but keeps the old locations of its partitions."""
-        if self._partition_column(name):
+        if self._schema_file(name).exists():
             self.spark.sql(f"REPAIR TABLE {self._qualified(name)} SYNC PARTITIONS")
 
-    def _partition_column(self, name: str) -> str | None:
-        folder = Location(self.spark, f"{self.path}/{name}").first_match("*=*")
-        return folder and folder.partition("=")[0]
+    def _schema_file(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}/{_PARTITIONED_SCHEMA}")
 
     def _drop(self, name: str) -> None:
         if self._has(name):
@@ -227,27 +252,25 @@ class Lake:
             self.spark.sql(f"ALTER DATABASE {quoted(self.database)} SET LOCATION {sql_text(self.path)}")
 
     def _register(self, name: str) -> None:
-        folder = f"{self.path}/{name}"
+        folder, partition_by = f"{self.path}/{name}", None
         if name.startswith(_STAGED):
             # Possibly half-written and unreadable; it is registered only so that ``recover`` can drop it.
             schema = StructType().add("unfinished", "boolean")
+        elif self._schema_file(name).exists():
+            schema = StructType.fromJson(json.loads(self._schema_file(name).read()))
+            partition_by = schema.names[-1]
         else:
             schema = self.spark.read.parquet(literal_path(folder)).schema
-        partition_by = self._partition_column(name)
-        if partition_by:
-            schema = StructType([field for field in schema if field.name != partition_by]).add(partition_by, "string")
         self._create(name, schema, partition_by)
         self.spark.sql(f"ALTER TABLE {self._qualified(name)} SET LOCATION {sql_text(folder)}")
-        self._sync_partitions(name)
-
-
-def sql_text(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        if partition_by:
+            self._sync_partitions(name)
 
 
-def _checked(name: str) -> str:
+def _checked(name: TableName) -> str:
     """The catalog's name for a table. Case does not matter."""
+    if isinstance(name, Hidden):
+        return _HIDDEN + _checked(name.name)
     if not is_table_name(name):
         raise InvalidTableName(f"Not a valid table name: {name!r}")
-    return (_HIDDEN + name if isinstance(name, Hidden) else name).lower()
+    return name.lower()

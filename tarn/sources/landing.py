@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tarn.sources.csv_files import large_file_bytes
 from tarn.sources.dataset import MICRO_BATCH_BYTES
-from tarn.sources.filesystem import listed_files, literal_path
+from tarn.sources.filesystem import Location, listed_files, literal_path
 
 _STAMP_FORMAT = "yyyy-MM-dd'T'HHmmss.SSSSSSX"
 _STAMPED_NAME = r"(?s)\A(\d{4}-\d\d-\d\dT\d{6}\.\d{6}Z)~(-?\d+)~(.*)\z"
+# Otherwise a subfolder named like year=2020 would make Spark read the subfolders instead of the folder.
+_NO_PARTITION_DISCOVERY = {"recursiveFileLookup": True}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -25,21 +27,28 @@ def read_folder(spark: SparkSession, path: str, folder: str, skip: DataFrame | N
 
     Files older than the oldest wanted one are not even opened, so a run costs what is new.
     """
-    scan = spark.read.format("binaryFile").load(literal_path(path))
-    deliveries = _deliveries(_contents(scan), folder)
-    empty = _deliveries(_empty_files(scan), folder)
+    listing = spark.read.format("binaryFile").load(literal_path(path), **_NO_PARTITION_DISCOVERY)
+    scan = listing.where(_directly_in(spark, path, F.col("_metadata.file_path")))
+    empty = _empty_files(listed_files(listing).where(_directly_in(spark, path, F.col("uri"))), scan)
     if skip is None:
-        return deliveries.unionByName(empty)
+        return _deliveries(_contents(scan).unionByName(empty), folder)
 
-    oldest = deliveries.join(skip, "file_id", "left_anti").agg(F.unix_micros(F.min("modified_at"))).first()[0]
-    recent = scan.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("long")))
-    return _deliveries(_contents(recent), folder).unionByName(empty).join(skip, "file_id", "left_anti")
+    wanted = _deliveries(_contents(scan), folder).join(skip, "file_id", "left_anti")
+    oldest = F.timestamp_micros(F.lit(wanted.agg(F.unix_micros(F.min("modified_at"))).first()[0]).cast("long"))
+    recent = scan.where(F.col("_metadata.file_modification_time") >= oldest)
+    return _deliveries(_contents(recent).unionByName(empty), folder).join(skip, "file_id", "left_anti")
 
 
 def stream_folder(spark: SparkSession, path: str, folder: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """New files in ``path`` as a stream of deliveries. Spark skips empty files and paths that it has seen."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _deliveries(_contents(reader.option("maxBytesPerTrigger", batch_bytes).load(literal_path(path))), folder)
+    listing = reader.load(literal_path(path), maxBytesPerTrigger=batch_bytes, **_NO_PARTITION_DISCOVERY)
+    return _deliveries(_contents(listing.where(_directly_in(spark, path, F.col("_metadata.file_path")))), folder)
+
+
+def _directly_in(spark: SparkSession, path: str, uri: Column) -> Column:
+    segments = F.regexp_count(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""), F.lit("/"))
+    return segments <= Location(spark, path).depth() + 1
 
 
 def _contents(scan: DataFrame) -> DataFrame:
@@ -55,11 +64,10 @@ def _contents(scan: DataFrame) -> DataFrame:
     return small.unionByName(scan.where(is_large).select(*details), allowMissingColumns=True)
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
+def _empty_files(listed: DataFrame, scan: DataFrame) -> DataFrame:
     filled = scan.select(_last_segment(F.col("_metadata.file_path")).alias("segment"))
     return (
-        listed_files(scan)
-        .join(filled, _last_segment(F.col("uri")) == F.col("segment"), "left_anti")
+        listed.join(filled, _last_segment(F.col("uri")) == F.col("segment"), "left_anti")
         .select(
             _percent_decoded(F.col("uri")).alias("path"),
             "uri",

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarn.ingest.feeds import VIDEO_FEED, Feed
 from tarn.ingest.loader import load_deliveries
+from tarn.sources.csv_files import byte_count
 from tarn.sources.dataset import VIDEO_FILE_COLUMNS
 from tarn.sources.lake import Hidden, Lake
 from tarn.streaming.runner import start
@@ -47,7 +48,7 @@ def monitor_sessions(
     """
     name = ["folder", "file_name"]
     gap_micros = gap // timedelta(microseconds=1)
-    size = F.col("byte_count") if "byte_count" in deliveries.columns else F.octet_length("file_bytes")
+    size = byte_count(deliveries)
     slots = deliveries.groupBy(*name, F.window("arrived_at", f"{gap_micros} microseconds")).agg(
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),

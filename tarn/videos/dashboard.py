@@ -4,6 +4,9 @@ Rows are taken as they are: a video counts once per row. Categories are named af
 lookup meets a few rows per country rather than the whole table.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +101,20 @@ def robust_engagement(videos: DataFrame) -> DataFrame:
     )
 
 
+def results(videos: DataFrame, categories: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The whole dashboard by name. Results are given as functions, because exact quartiles start work at once."""
+    return {
+        "video_summary": partial(video_summary, videos, categories),
+        "category_stats": partial(category_stats, videos, categories),
+        "top_channels": partial(top_channels, videos),
+        "monthly_trend": partial(monthly_trend, videos),
+        "top_videos_by_views": partial(top_videos_by_views, videos),
+        "top_videos_by_engagement": partial(top_videos_by_engagement, videos),
+        "engagement_distribution": partial(engagement_distribution, videos),
+        "engagement_outliers": partial(engagement_outliers, videos),
+    }
+
+
 def panels(videos: DataFrame, categories: DataFrame) -> DataFrame:
     """The same four figures per country for ``all`` rows and for each ``category``, ``month`` and top ``channel``."""
     rows = _rated(videos)

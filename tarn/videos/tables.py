@@ -6,13 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.concurrency import for_each
+from tarn.functions.literals import sql_text
 from tarn.functions.names import holds_table_name
 from tarn.ingest.feeds import VIDEO_FEED
 from tarn.ingest.keyed_tables import read_as_rows
 from tarn.operators.ranking import current_rows
 from tarn.sources.dataset import VIDEO_FILE_COLUMNS, VIDEOS
-from tarn.sources.lake import Lake, sql_text
+from tarn.sources.lake import Lake, TableNotFound
 from tarn.videos import dashboard
 
 # The countries for which trending files are delivered.
@@ -46,7 +46,7 @@ def loaded_videos(lake: Lake, countries: Sequence[str] = COUNTRIES) -> DataFrame
         if lake.exists(country_table(country))
     ]
     if not tables:
-        raise LookupError(f"The lake has no video table for {', '.join(countries)}")
+        raise TableNotFound(f"The lake has no video table for {', '.join(countries)}")
     return reduce(DataFrame.unionByName, tables)
 
 
@@ -85,20 +85,8 @@ def refresh_dashboard(delivered: DataFrame, categories: DataFrame, lake: Lake) -
 
     Everything is staged first, so a failure leaves the earlier tables in place and consistent with one another.
     """
-    videos = lake.stage(MERGED_VIDEOS, with_country_table(current_rows(delivered, VIDEOS.key)), COUNTRY_TABLE)
-    results = {
-        "engagement_distribution": lambda: dashboard.engagement_distribution(videos),
-        "engagement_outliers": lambda: dashboard.engagement_outliers(videos),
-        "video_summary": lambda: dashboard.video_summary(videos, categories),
-        "category_stats": lambda: dashboard.category_stats(videos, categories),
-        "top_channels": lambda: dashboard.top_channels(videos),
-        "monthly_trend": lambda: dashboard.monthly_trend(videos),
-        "top_videos_by_views": lambda: dashboard.top_videos_by_views(videos),
-        "top_videos_by_engagement": lambda: dashboard.top_videos_by_engagement(videos),
-    }
-    for_each(lake.spark, lambda name: lake.stage(name, results[name]()), results)
-    for name in (MERGED_VIDEOS, *results):
-        lake.publish(name)
+    lake.stage(MERGED_VIDEOS, with_country_table(current_rows(delivered, VIDEOS.key)), COUNTRY_TABLE)
+    lake.replace_all(dashboard.results(lake.read_staged(MERGED_VIDEOS), categories), staged=[MERGED_VIDEOS])
     return dashboard.panels(lake.read(MERGED_VIDEOS), categories)
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tarn.sources.lake import Lake
+from tests.datasets import awkward_rows, write_dataset
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -37,3 +38,18 @@ def lake(spark, tmp_path):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})

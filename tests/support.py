@@ -1,7 +1,8 @@
 """Helpers for comparing results and for changing settings within a test."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -32,6 +33,12 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir) -> pa.Table:
     with duckdb.connect() as connection:
         for table in (*ROW_TABLES, CATEGORIES, DELIVERIES, REQUESTS):
