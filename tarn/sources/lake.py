@@ -9,6 +9,7 @@ Names of working tables start with a digit, which no user's table may, so they n
 
 import hashlib
 import json
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -31,6 +32,7 @@ _HIDDEN = "0"
 _STAGED = "1staged_"
 _RETIRED = "1retired_"
 _PATCH = "1patch_"
+_WORKING = re.compile(f"^({_STAGED}|{_RETIRED}|{_PATCH})")
 
 
 class InvalidTableName(ValueError):
@@ -102,7 +104,7 @@ class Lake:
     def stage(self, name: TableName, rows: DataFrame, partition_by: str | None = None) -> None:
         """Write the next version of a table without showing it to readers."""
         staged = _STAGED + _checked(name)
-        self._drop(staged)
+        self.recover(name)
         self._create(staged, rows.schema, partition_by)
         if partition_by:
             self._schema_file(staged).write(self._scan(staged).schema.json())
@@ -118,7 +120,6 @@ class Lake:
         if not self._has(_STAGED + name):
             raise ValueError(f"No version of {name} is staged")
         if self._has(name):
-            self._drop(_RETIRED + name)
             self._rename(name, _RETIRED + name)
         self._rename(_STAGED + name, name)
         self._drop(_RETIRED + name)
@@ -177,17 +178,17 @@ class Lake:
 
     def recover(self, *names: TableName) -> None:
         """After a writer stopped: make the named tables, or all, whole again and drop their working tables."""
-        chosen = {_checked(name) for name in names}
-        for leftover in self._catalog_names():
-            role, separator, table = leftover.partition("_")
-            if role + separator not in (_STAGED, _RETIRED, _PATCH) or (chosen and table not in chosen):
-                continue
-            if leftover == _PATCH + table:
+        tables = map(_checked, names) if names else {_WORKING.sub("", name) for name in self._catalog_names()}
+        for table in tables:
+            for version in (table, _RETIRED + table, _PATCH + table):
+                if self._has(version):
+                    self._sync_partitions(version)
+            if self._has(_RETIRED + table) and not self._has(table):
+                self._rename(_RETIRED + table, table)
+            if self._has(_PATCH + table):
                 self._apply_patch(table)
-            elif leftover == _RETIRED + table and not self._has(table):
-                self._rename(leftover, table)
-            else:
-                self._drop(leftover)
+            self._drop(_RETIRED + table)
+            self._drop(_STAGED + table)
 
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"
