@@ -18,39 +18,40 @@ MISSING_VALUES = [
 ]
 
 # All repetition is possessive, so matching takes linear time and constant stack on text of any length.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_PLAIN_TEXT = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+{_PLAIN_TEXT}'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+# A quoted field such as "a""b" is matched as a chain of quoted runs, the last of which may lack its end.
+_RUN = r'(?:"[^"]*+"?+)'
+_AT_FIELD_START = r"(?<![^,\n])"
+_PIECE_OF_RECORD = rf'(?:[^"\r\n]++|{_AT_FIELD_START}{_RUN}++|"|\r(?!\n))'
+_CLOSED_PIECE = rf'(?:[^"]++|{_AT_FIELD_START}(?:"[^"]*+")++(?!")|(?<=[^,\n])")'
 
 
 def records(text: Column) -> Column:
     """The records of a text, as an array of strings."""
-    return F.regexp_extract_all(text, F.lit(rf"(?!\r?\n|\z){_RECORD}"), 0)
+    return F.regexp_extract_all(text, F.lit(f"{_PIECE_OF_RECORD}++"), 0)
 
 
 def fields(record: Column) -> Column:
     """The fields of a record, with their quoting removed."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_RUN}*+[^,]*+)"), 1)
     return F.when(record.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(record, ","))
 
 
-def value(field: Column) -> Column:
-    """A data field, or null if it spells a missing value."""
-    return F.when(~field.isin(MISSING_VALUES), field)
+def values(record: Column) -> Column:
+    """The fields of a data record, with null for each that spells a missing value."""
+    return F.transform(fields(record), lambda field: F.when(~field.isin(MISSING_VALUES), field))
 
 
 def ends_inside_quotes(text: Column, starts_inside: bool = False) -> Column:
     """Whether the last field of a text lacks its closing quote."""
     whole = F.concat(F.lit('"'), text) if starts_inside else text
-    return whole.rlike(rf'\A(?:{_FIELD}(?:,|\r?\n))*+"{_QUOTED_TEXT}\z')
+    return whole.rlike(rf'\A{_CLOSED_PIECE}*+"')
 
 
 def rest_of_record(text: Column) -> Column:
     """Of a text that starts inside a quoted field: everything up to the end of that field's record."""
-    return F.regexp_extract(text, rf'\A{_QUOTED_TEXT}"?+{_PLAIN_TEXT}(?:,{_FIELD})*+', 0)
+    return F.regexp_extract(text, rf'\A[^"]*+"?+{_RUN}*+{_PIECE_OF_RECORD}*+', 0)
 
 
 def _unquoted(field: Column) -> Column:
-    # "a""b" is a chain of quoted runs; each gives its content, and one quote if another run follows directly.
+    # Each quoted run gives its content, and one quote if another run follows directly.
     return F.when(field.startswith('"'), F.regexp_replace(field, r'\G"([^"]*+)"(?=("?))', "$1$2")).otherwise(field)

@@ -19,8 +19,9 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def columns(names: Iterable[str]) -> list[Column]:
-    return [column(name) for name in names]
+def columns(names: Iterable[str]) -> list[str]:
+    """Exact column names in the form that ``select``, ``groupBy`` and the like accept."""
+    return [quoted(name) for name in names]
 
 
 def is_table_name(name: str) -> bool:

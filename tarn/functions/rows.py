@@ -4,35 +4,36 @@ from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField, StructType, TimestampType
+from pyspark.sql.types import BinaryType, DoubleType, FloatType, StringType, StructField, StructType, TimestampType
 
-from tarn.functions.names import column
+from tarn.functions.names import column, quoted
 
 
 def is_missing(field: StructField) -> Column:
     """Null, or NaN in a floating-point column."""
-    value = column(field.name)
-    return value.isNull() | F.isnan(value) if _is_floating(field) else value.isNull()
+    value = quoted(field.name)
+    return F.isnull(value) | F.isnan(value) if _is_floating(field) else F.isnull(value)
 
 
 def fingerprint(schema: StructType, ignore: Collection[str] = ()) -> Column:
     """A SHA-256 digest that is equal for flat rows with equal values, nulls and NaN being equal.
 
-    Comparing digests moves 32 bytes per row through a shuffle, however long the row's texts are. Each value
-    is prefixed with its length, so values cannot run into one another and null differs from any text.
+    Comparing digests moves 32 bytes per row through a shuffle, however long the row's texts are.
     """
-    texts = [_exact_text(field) for field in schema if field.name not in ignore]
-    framed = [F.concat_ws(":", F.octet_length(text), text) for text in texts]
-    return F.unhex(F.sha2(F.concat_ws(",", *framed), 256))
+    pieces = [piece for field in schema if field.name not in ignore for piece in _spelled_out(field)]
+    return F.unhex(F.sha2(F.concat_ws(",", *pieces), 256))
 
 
-def _exact_text(field: StructField) -> Column:
+def _spelled_out(field: StructField) -> list[Column]:
+    """A value as text that cannot run into its neighbours, and that tells null from anything else."""
     value = column(field.name)
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return [F.coalesce(F.octet_length(value), F.lit(-1)), value]
     if isinstance(field.dataType, TimestampType):
         value = F.unix_micros(value)
     elif _is_floating(field):
-        value = value + 0.0  # turns -0.0 into 0.0
-    return value.cast("string")
+        value = value + 0  # turns -0.0 into 0.0
+    return [F.concat_ws("", value)]
 
 
 def _is_floating(field: StructField) -> bool:

@@ -35,11 +35,16 @@ KIND_OF_TYPE = {"bigint": Kind.INTEGER, "double": Kind.NUMBER, "boolean": Kind.B
 
 def kind_of(text: Column) -> Column:
     """The ``Kind`` of one value. Nothing is trimmed, and an integer beyond 64 bits is only a number."""
-    numeric = F.when(parse(text, "bigint").isNotNull(), Kind.INTEGER.value).otherwise(Kind.NUMBER.value)
+    # The first character and the length rule out most text before it meets a regular expression.
+    numeric = (
+        F.when(parse(text, "bigint").isNotNull(), Kind.INTEGER.value)
+        .when(text.rlike(_NUMBER), Kind.NUMBER.value)
+        .otherwise(Kind.TEXT.value)
+    )
     return (
         F.when(text.isNull(), Kind.MISSING.value)
-        .when(text.rlike(_NUMBER), numeric)
-        .when(text.rlike(_BOOLEAN), Kind.BOOLEAN.value)
+        .when(F.ascii(text) <= ord("9"), numeric)
+        .when((F.octet_length(text) <= len("false")) & text.rlike(_BOOLEAN), Kind.BOOLEAN.value)
         .otherwise(Kind.TEXT.value)
     )
 

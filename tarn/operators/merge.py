@@ -50,19 +50,25 @@ def upsert(
 
 
 def upsert_outcomes(
-    existing: DataFrame, incoming: DataFrame, keys: Sequence[str], prefer: Side = "incoming"
+    existing: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: str, prefer: Side = "incoming"
 ) -> DataFrame:
-    """What ``upsert`` does to each key, worked out from the key columns alone.
+    """What ``upsert`` does to each key, worked out without reading the other columns.
 
-    ``outcome`` is ``inserted``, ``updated`` or ``kept``; ``ignored_rows`` counts the batch's rows not taken.
+    Gives the winning row's ``order_by``; the ``outcome``, which is ``inserted``, ``updated`` or ``kept``; and
+    ``ignored_rows``, the batch's rows for the key that are not taken.
     """
-    stored_rows, incoming_rows = F.count_if(~F.col(INCOMING)), F.count_if(INCOMING)
-    replaces = (incoming_rows > 0) & F.lit(prefer == "incoming")
-    outcome = F.when(stored_rows == 0, "inserted").when(replaces, "updated").otherwise("kept")
+    is_incoming = F.col(INCOMING)
+    stored_rows, incoming_rows = F.count_if(~is_incoming), F.count_if(is_incoming)
+    first_stored, first_incoming = (F.min(F.when(side, column(order_by))) for side in (~is_incoming, is_incoming))
+    batch_wins = incoming_rows > 0 if prefer == "incoming" else stored_rows == 0
     return (
-        align(existing.select(*columns(keys)), incoming.select(*columns(keys)))
+        align(existing, incoming)
         .groupBy(*columns(keys))
-        .agg(outcome.alias("outcome"), (incoming_rows - (outcome != "kept").cast("int")).alias("ignored_rows"))
+        .agg(
+            F.when(batch_wins, first_incoming).otherwise(first_stored).alias(order_by),
+            F.when(stored_rows == 0, "inserted").when(batch_wins, "updated").otherwise("kept").alias("outcome"),
+            (incoming_rows - batch_wins.cast("int")).alias("ignored_rows"),
+        )
     )
 
 

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.epidemic.dashboard import TOTALS
-from tarn.ingest.row_batches import BatchedLoad
+from tarn.ingest.row_batches import BatchedLoad, upsert_table
 from tarn.operators import history, merge
-from tarn.operators.joins import join_on_keys
 from tarn.scratch import checkpoint
 from tarn.sources.dataset import COUNTY_DAYS, PROVINCE_DAYS, REGION_DAYS, REGION_TOTALS, VIDEOS, Table
-from tarn.sources.lake import Lake
+from tarn.sources.lake import Hidden, Lake
 
 BATCH_FROM = datetime(2021, 4, 1, tzinfo=timezone.utc)
 BATCH_BOUNDARIES = (BATCH_FROM, datetime(2021, 5, 1, tzinfo=timezone.utc))
@@ -109,6 +108,11 @@ def _split(rows: DataFrame, batch_from: datetime) -> tuple[DataFrame, DataFrame]
 def _merge(
     table: Table, spark: SparkSession, data_dir: str, lake: Lake | None, batch_from: datetime, prefer: merge.Side
 ) -> DataFrame:
+    lake = lake or Lake.temporary(spark)
+    if not lake.exists(table.name):
+        # The table starts out as a view of the earlier rows, so they are written only once, already merged.
+        lake.attach(Hidden(table.name), table.path(data_dir))
+        lake.create_view(table.name, Hidden(table.name), f"loaded_at < TIMESTAMP '{batch_from.isoformat()}'")
     stored, batch = _split(table.read_as_stored(spark, data_dir), batch_from)
-    merged = (lake or Lake.temporary(spark)).replace(table.name, merge.upsert(stored, batch, table.key, "row_ord", prefer))
-    return join_on_keys(merged, merge.upsert_outcomes(stored, batch, table.key, prefer), table.key)
+    outcomes = merge.upsert_outcomes(stored, batch, table.key, "row_ord", prefer).drop(*table.key)
+    return upsert_table(lake, table.name, batch, table.key, prefer).join(outcomes, "row_ord")

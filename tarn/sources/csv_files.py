@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.functions import csv_text
+from tarn.functions.numbers import sum_or_zero
 from tarn.functions.text_values import Kind, kind_of
 from tarn.operators.joins import broadcast_if_small
 from tarn.scratch import spill
@@ -14,6 +15,8 @@ from tarn.sources.csv_blocks import LATIN_1, cut_into_parts, without_byte_order_
 LARGE_FILE_SETTING = "spark.tarn.csv.largeFileBytes"
 _LARGE_FILE_BYTES = 16 * 1024 * 1024
 _BLOCKS_PER_LARGE_FILE = 16
+_MIN_TASK_BYTES = 512 * 1024
+_FULL_TASK_BYTES = 64 * 1024 * 1024
 
 
 def large_file_bytes(files: DataFrame) -> int:
@@ -43,8 +46,13 @@ def parse_files(files: DataFrame, latin1_fallback: Column | bool = False) -> Dat
 
     limit = large_file_bytes(files)
     is_large = F.col("file.byte_count") > limit
-    parts = _parse_whole(packed.where(~is_large))
-    if not packed.where(is_large).isEmpty():
+    large_files, small_bytes, tasks = (
+        packed.withColumn("task", F.spark_partition_id())
+        .agg(F.count_if(is_large), sum_or_zero(F.when(~is_large, F.col("file.byte_count"))), F.approx_count_distinct("task"))
+        .first()
+    )
+    parts = _parse_whole(_evened_out(packed.where(~is_large), small_bytes, tasks))
+    if large_files:
         parts = parts.unionByName(_parse_in_parts(packed.where(is_large), max(1, limit // _BLOCKS_PER_LARGE_FILE)))
 
     damage = """CASE
@@ -53,11 +61,7 @@ def parse_files(files: DataFrame, latin1_fallback: Column | bool = False) -> Dat
         WHEN open_quote THEN 'open_quote'
         WHEN widest > size(header) THEN 'long_record'
     END AS damage"""
-    return (
-        parts.withColumn("records", F.transform("records", lambda record: F.transform(record, csv_text.value)))
-        .selectExpr("file.*", "*", damage)
-        .drop("file", "_fallback", "open_quote", "widest")
-    )
+    return parts.selectExpr("file.*", "*", damage).drop("file", "_fallback", "open_quote", "widest")
 
 
 def data_records(parts: DataFrame, *keep: str) -> DataFrame:
@@ -92,16 +96,28 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _evened_out(files: DataFrame, total_bytes: int, tasks: int) -> DataFrame:
+    """Parsing costs far more than a shuffle, so files are moved if their scan has too few or too tiny tasks."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    wanted = max(1, min(cores, total_bytes // _MIN_TASK_BYTES), total_bytes // _FULL_TASK_BYTES)
+    too_few = 2 * tasks <= min(cores, wanted)
+    too_tiny = tasks > max(cores, total_bytes // _MIN_TASK_BYTES)
+    return files.repartition(wanted, "file") if too_few or too_tiny else files
+
+
 def _split(content: Column) -> Column:
-    """Generates one row of ``lines``, all records as arrays of fields, and ``open_quote``.
+    """Generates one row: the values of all ``lines``, the ``first_line`` as written, and ``open_quote``.
 
     A generator is used because Catalyst would copy a plain expression into every filter on its result.
     """
     text = F.when(F.col("is_utf8"), content.cast("string")).otherwise(F.decode(content, LATIN_1))
 
     def split(records: Column) -> Column:
-        open_quote = csv_text.ends_inside_quotes(F.try_element_at(records, F.lit(-1)))
-        return F.struct(F.transform(records, csv_text.fields).alias("lines"), open_quote.alias("open_quote"))
+        return F.struct(
+            F.transform(records, csv_text.values).alias("lines"),
+            csv_text.fields(F.get(records, 0)).alias("first_line"),
+            csv_text.ends_inside_quotes(F.try_element_at(records, F.lit(-1))).alias("open_quote"),
+        )
 
     return F.inline(F.array(_let(csv_text.records(F.coalesce(text, F.lit(""))), split)))
 
@@ -114,7 +130,7 @@ def _parse_whole(files: DataFrame) -> DataFrame:
             "file",
             "is_utf8",
             "open_quote",
-            "get(lines, 0) AS header",
+            "first_line AS header",
             "array_max(transform(lines, line -> size(line))) AS widest",
             "size(lines) - 1L AS record_count",
             "bigint(size(filter(lines, line -> size(line) < size(lines[0])))) AS short_records",
@@ -131,7 +147,6 @@ def _parse_in_parts(files: DataFrame, block_bytes: int) -> DataFrame:
         .select("file", "part", "is_utf8", _split(F.col("content")))
         .selectExpr(
             "*",
-            "get(lines, 0) AS first_line",
             "size(lines) AS line_count",
             "transform(array_distinct(transform(lines, line -> size(line))),"
             " width -> struct(width, size(filter(lines, line -> size(line) = width)) AS lines)) AS widths",

@@ -200,6 +200,10 @@ class Lake:
     def _has(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(name))
 
+    def _kind(self, name: str) -> str:
+        is_stored = Location(self.spark, f"{self.path}/{name}").exists()
+        return "TABLE" if is_stored or name not in self._catalog_names("VIEWS") else "VIEW"
+
     def _scan(self, name: str) -> DataFrame:
         self.spark.catalog.refreshTable(self._qualified(name))
         return self.spark.table(self._qualified(name))
@@ -224,7 +228,7 @@ class Lake:
         self._drop(_PATCH + name)
 
     def _rename(self, name: str, new_name: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._qualified(name)} RENAME TO {self._qualified(new_name)}")
+        self.spark.sql(f"ALTER {self._kind(name)} {self._qualified(name)} RENAME TO {self._qualified(new_name)}")
         self._sync_partitions(new_name)
 
     def _sync_partitions(self, name: str) -> None:
@@ -237,8 +241,7 @@ class Lake:
 
     def _drop(self, name: str) -> None:
         if self._has(name):
-            kind = "VIEW" if name in self._catalog_names("VIEWS") else "TABLE"
-            self.spark.sql(f"DROP {kind} {self._qualified(name)}")
+            self.spark.sql(f"DROP {self._kind(name)} {self._qualified(name)}")
 
     def _create_database(self, folders: list[str]) -> None:
         create = f"CREATE DATABASE {quoted(self.database)} LOCATION "

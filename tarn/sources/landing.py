@@ -30,13 +30,13 @@ def read_folder(spark: SparkSession, path: str, folder: str, skip: DataFrame | N
     listing = spark.read.format("binaryFile").load(literal_path(path), **_NO_PARTITION_DISCOVERY)
     scan = listing.where(_directly_in(spark, path, F.col("_metadata.file_path")))
     empty = _empty_files(listed_files(listing).where(_directly_in(spark, path, F.col("uri"))), scan)
-    if skip is None:
-        return _deliveries(_contents(scan).unionByName(empty), folder)
+    if skip is not None:
+        wanted = _deliveries(_contents(scan), folder).join(skip, "file_id", "left_anti")
+        oldest = F.lit(wanted.agg(F.unix_micros(F.min("modified_at"))).first()[0]).cast("long")
+        scan = scan.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(oldest))
 
-    wanted = _deliveries(_contents(scan), folder).join(skip, "file_id", "left_anti")
-    oldest = F.timestamp_micros(F.lit(wanted.agg(F.unix_micros(F.min("modified_at"))).first()[0]).cast("long"))
-    recent = scan.where(F.col("_metadata.file_modification_time") >= oldest)
-    return _deliveries(_contents(recent).unionByName(empty), folder).join(skip, "file_id", "left_anti")
+    deliveries = _deliveries(_contents(scan).unionByName(empty), folder)
+    return deliveries if skip is None else deliveries.join(skip, "file_id", "left_anti")
 
 
 def stream_folder(spark: SparkSession, path: str, folder: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
