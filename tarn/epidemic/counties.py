@@ -68,5 +68,6 @@ def state_totals(county_days: DataFrame) -> DataFrame:
     return (
         spans.select("*", F.posexplode("indexes").alias("days_carried", "index"))
         .join(calendar, "index")
-        .select("state_name", "report_day", "confirmed", "counties", (F.col("counties") - fresh).alias("carried_counties"))
+        .withColumn("carried_counties", F.col("counties") - fresh)
+        .select("state_name", "report_day", "confirmed", "counties", "carried_counties")
     )

@@ -138,7 +138,8 @@ def _k_means(curves: DataFrame, k: int) -> DataFrame:
     vectors = curves.withColumn("features", array_to_vector("curve"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster_no").fit(vectors)
+        # The block solver fails when there are fewer distinct curves than clusters.
+        return KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, solver="row", predictionCol="cluster_no").fit(vectors)
 
     models = for_each(curves.sparkSession, fit, _SEEDS)
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")

@@ -23,7 +23,7 @@ def forecast_cases(region_days: DataFrame, first_day: date) -> DataFrame:
 
     One linear model is shared by all regions. It predicts a day's log cases, relative to the previous week's
     level, from the weekday and the recent weekly changes of that level, and is fitted on every earlier week of
-    every region. ``actual_cases`` and the plain mean ``baseline_cases`` are returned for judging it.
+    every region. ``actual_cases`` and the plain mean ``baseline_cases`` are returned for comparison.
     """
     offset = F.datediff("report_day", F.lit(first_day))
     weeks = (

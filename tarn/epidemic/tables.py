@@ -1,5 +1,7 @@
 """Epidemic rows in the lake: reading the tables loaded from CSV, and the stored dashboard."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,13 +60,13 @@ def loaded_records(lake: Lake) -> DataFrame:
 
 
 def loaded_regions(lake: Lake) -> DataFrame:
-    """The region totals that were loaded from CSV, as rows for any analysis."""
-    return read_as_rows(lake.read(REGION_TOTALS.name), _REGION_HEADERS)
+    """The region totals that have been loaded from CSV so far, as rows for any analysis."""
+    return _loaded(lake, REGION_TOTALS.name, _REGION_HEADERS)
 
 
 def loaded_days(lake: Lake) -> DataFrame:
-    """The worldwide daily figures that were loaded from CSV, as rows for any analysis."""
-    return read_as_rows(lake.read(WORLD_DAYS.name), _DAY_HEADERS)
+    """The worldwide daily figures that have been loaded from CSV so far, as rows for any analysis."""
+    return _loaded(lake, WORLD_DAYS.name, _DAY_HEADERS)
 
 
 def refresh_dashboard(delivered_regions: DataFrame, delivered_days: DataFrame, lake: Lake) -> DataFrame:
@@ -79,3 +81,7 @@ def refresh_dashboard(delivered_regions: DataFrame, delivered_days: DataFrame, l
     for_each(lake.spark, lambda name: lake.stage(name, merged[name]), merged)
     lake.replace_all(dashboard.results(*map(lake.read_staged, merged)), staged=list(merged))
     return dashboard.panels(lake.read(MERGED_REGIONS), lake.read(MERGED_DAYS))
+
+
+def _loaded(lake: Lake, table: str, headers: Mapping[str, tuple[str, str]]) -> DataFrame:
+    return read_as_rows(lake.read(table) if lake.exists(table) else lake.spark.range(0), headers)

@@ -20,6 +20,15 @@ def sum_or_zero(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
+def mean_parts(name: str) -> list[Column]:
+    """A column's sum and count, from which ``mean_of_parts`` gives its mean over any union of the groups."""
+    return [F.sum(F.col(name).cast("double")).alias(f"{name}_sum"), F.count(name).alias(f"{name}_count")]
+
+
+def mean_of_parts(name: str) -> Column:
+    return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
+
+
 def varies(value: Column | str) -> Column:
     """Whether a group holds at least two different values."""
     return F.min(value) < F.max(value)

@@ -17,7 +17,12 @@ _SUFFIX = ".csv"
 
 @dataclass(frozen=True)
 class Feed:
-    """A landing folder whose CSV files each feed the table named after them."""
+    """A landing folder whose CSV files each feed the table named after them.
+
+    A table keeps one record per key, given by header names; with an empty key it keeps every record. Key columns
+    and ``text_columns`` are stored as text even if they look numeric, because the id ``007`` is not ``7``. With
+    ``declared_types``, files must have exactly those columns and a value of another type is stored as null.
+    """
 
     folder: str
     default_key: tuple[str, ...]
@@ -25,9 +30,7 @@ class Feed:
     table_prefix: str = ""
     latin1_fallback: bool = False
     text_columns: frozenset[str] = frozenset()
-    """Stored as text even if they look numeric, as are all key columns: the id ``007`` is not ``7``."""
     declared_types: Mapping[str, str] | None = None
-    """If given, files must have exactly these columns, and values of another type are stored as null."""
 
     def key_of(self, table: str) -> tuple[str, ...]:
         return self.keys.get(table, self.default_key)
@@ -61,8 +64,8 @@ def is_source_file(feeds: Sequence[Feed] = FEEDS) -> Column:
     return F.col("folder").isin([feed.folder for feed in feeds]) & F.col("file_name").endswith(_SUFFIX)
 
 
-def inspect_deliveries(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Parse the source files as ``parse_files`` does, and judge each on its own.
+def inspect_deliveries(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS, folder: str | None = None) -> DataFrame:
+    """Parse the source files as ``parse_files`` does, and check each on its own.
 
     Adds ``table_name``, the names of its ``key`` columns, and ``status``: ``bad_name``, the file's damage,
     ``bad_header`` for a repeated name or a missing key column, or ``ok`` for a sound file.
@@ -82,7 +85,7 @@ def inspect_deliveries(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS) ->
     )
     sources = deliveries.where(is_source_file(feeds)).withColumn("table_name", table_name)
     falls_back = F.col("folder").isin([feed.folder for feed in feeds if feed.latin1_fallback])
-    return parse_files(sources, falls_back).withColumn("key", F.coalesce(*keys)).withColumn("status", status)
+    return parse_files(sources, falls_back, folder).withColumn("key", F.coalesce(*keys)).withColumn("status", status)
 
 
 def positions_in_header(names: Column | str) -> Column:

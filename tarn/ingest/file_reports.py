@@ -26,7 +26,7 @@ from tarn.sources.csv_files import byte_count, column_profiles, data_records
 def validate_files(deliveries: DataFrame) -> DataFrame:
     """Each delivery's ``status``: ``ignored``, why it would be refused, or ``ok`` with its record counts."""
     is_ok = F.col("status") == "ok"
-    judged = (
+    checked = (
         inspect_deliveries(deliveries)
         .where("is_first_part")
         .select(
@@ -44,7 +44,7 @@ def validate_files(deliveries: DataFrame) -> DataFrame:
         F.is_valid_utf8(F.col("file_bytes").cast("string")).alias("is_utf8"),
         F.lit("ignored").alias("status"),
     )
-    return judged.unionByName(ignored, allowMissingColumns=True)
+    return checked.unionByName(ignored, allowMissingColumns=True)
 
 
 def read_records(deliveries: DataFrame, feed: Feed, types: Mapping[str, str]) -> DataFrame:

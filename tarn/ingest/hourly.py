@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.ingest.feeds import FEEDS, Feed
-from tarn.ingest.loader import BadFile, load_deliveries, with_table_sizes
+from tarn.ingest.loader import load_deliveries, with_table_sizes
+from tarn.sources.csv_files import BadFile
 from tarn.sources.filesystem import Location, OwnedLocation
 from tarn.sources.lake import Hidden, Lake
 from tarn.sources.landing import read_folder

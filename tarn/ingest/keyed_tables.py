@@ -1,7 +1,7 @@
 """Keyed tables that are fed by CSV files.
 
 Besides one column per header name, such a table has ``_source``: the delivery and record that each row came
-from, and the first delivery that had its key. Rows are ranked by it, so the table does not depend on how the
+from, and the ``first`` delivery that had its key. Rows are ranked by it, so the winners do not depend on how the
 deliveries were spread over runs. What later runs must know about the columns is kept in the schema's metadata,
 and is thus published together with the rows.
 """
@@ -15,17 +15,21 @@ from pyspark.sql.types import StructType
 
 from tarn.functions.names import column, columns, distinct_column_names
 from tarn.functions.text_values import convert, parse, type_for
-from tarn.ingest.feeds import DELIVERY_ORDER, Feed
+from tarn.ingest.feeds import Feed
+from tarn.operators.joins import update_matching
 from tarn.operators.profile import stack
 from tarn.sources.dataset import DELIVERY_COLUMNS
 from tarn.sources.lake import Lake
 
 SOURCE = "_source"
+_IS_NEW = "_is_new"
+_DELIVERY_FIELDS = "arrived_at timestamp, file_id bigint"
+_SOURCE_TYPE = f"struct<{_DELIVERY_FIELDS}, record_no bigint, first struct<{_DELIVERY_FIELDS}>>"
 
 
 @dataclass(frozen=True)
 class TableShape:
-    """A keyed table's header, the kinds of value seen under each name, and where the table came from."""
+    """The kinds of value seen under each header name, in column order, and the delivery that began the table."""
 
     kinds: Mapping[str, int]
     folder: str
@@ -36,103 +40,102 @@ class TableShape:
         """The shape of a stored table; none if it was not loaded from a feed."""
         if SOURCE not in schema.names or "created_by" not in schema[SOURCE].metadata:
             return None
-        kinds = {field.metadata["header"]: field.metadata["kinds"] for field in schema if field.name != SOURCE}
-        return cls(kinds, schema[SOURCE].metadata["folder"], schema[SOURCE].metadata["created_by"])
+        noted = schema[SOURCE].metadata
+        return cls(dict(zip(noted["header"], noted["kinds"])), noted["folder"], noted["created_by"])
 
     @property
-    def header(self) -> list[str]:
-        return list(self.kinds)
+    def metadata(self) -> dict:
+        kinds = [int(kinds) for kinds in self.kinds.values()]
+        return {"header": list(self.kinds), "kinds": kinds, "folder": self.folder, "created_by": self.created_by}
+
+    @property
+    def types(self) -> dict[str, str]:
+        return {name: type_for(kinds) for name, kinds in self.kinds.items()}
 
     @property
     def column_names(self) -> dict[str, str]:
-        return dict(zip(self.header, distinct_column_names(self.header, reserved=[SOURCE])))
+        """The stored column for each header name. They differ only where Spark cannot use the header name."""
+        return dict(zip(self.kinds, distinct_column_names(list(self.kinds), reserved=[SOURCE, _IS_NEW])))
 
     def widened(self, seen: Mapping[str, int]) -> "TableShape":
-        return replace(self, kinds={name: int(kinds | seen.get(name, 0)) for name, kinds in self.kinds.items()})
+        return replace(self, kinds={name: kinds | seen[name] for name, kinds in self.kinds.items()})
 
 
-def latest_records(candidates: DataFrame, keys: Sequence[Column | str], *tiebreak: str) -> DataFrame:
-    """Per key, the ``row`` and ``source`` of the first record in the latest delivery that has the key.
+def latest_records(candidates: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Per key, the first record of the latest delivery that has the key, according to ``_source``.
 
     The aggregation's map side already reduces a hot key to one row per task.
     """
-    precedence = F.struct("source.arrived_at", "source.file_id", -F.col("source.record_no"), *tiebreak)
-    return (
-        candidates.groupBy(*keys)
-        .agg(F.max_by(F.struct("row", "source"), precedence).alias("winner"), F.min("source.first").alias("first"))
-        .select("winner.row", F.col("winner.source").withField("first", F.col("first")).alias("source"))
-    )
+    source = F.col(SOURCE)
+    precedence = F.struct(source["arrived_at"], source["file_id"], -source["record_no"], *tiebreak)
+    winner = F.max_by(F.struct(*columns(candidates.columns)), precedence)
+    with_first = winner.withField(f"{SOURCE}.first", F.min(source["first"]))
+    grouping = [column(key).alias(f"key_{position}") for position, key in enumerate(keys)]
+    return candidates.groupBy(*grouping).agg(with_first.alias("winner")).select("winner.*")
 
 
 def next_version(stored: DataFrame | None, records: DataFrame, shape: TableShape, key: Sequence[str]) -> DataFrame:
-    """A table after merging ``records``: one per key, with ``source`` and ``fields`` in sorted header order."""
-    names = shape.column_names
-    types = {name: type_for(kinds) for name, kinds in shape.kinds.items()}
+    """A table after merging ``records``: one per key, with ``_source`` and ``fields`` in sorted header order."""
+    names, types = shape.column_names, shape.types
     position = {name: index for index, name in enumerate(sorted(names))}
-    values = [parse(F.expr(f"fields[{position[name]}]"), types[name]) for name in names]
+    values = [parse(F.get("fields", position[name]), data_type) for name, data_type in types.items()]
+    rows = records.select(*values, SOURCE).toDF(*names.values(), SOURCE)
 
     if stored is not None:
-        old = stored.select(F.struct(*_by_header(stored.schema, types).values()), SOURCE, F.lit(False))
-        new = records.select(F.struct(*values).alias("row"), "source", F.lit(True).alias("is_new"))
-        slots = {name: F.col(f"row.col{number}") for number, name in enumerate(names, start=1)}
-        records = latest_records(new.union(old), [slots[name] for name in key], "is_new")
-        values = slots.values()
-
-    return records.select(
-        *(
-            value.alias(names[name], metadata={"header": name, "kinds": kinds})
-            for value, (name, kinds) in zip(values, shape.kinds.items())
-        ),
-        F.col("source").alias(SOURCE, metadata={"folder": shape.folder, "created_by": shape.created_by}),
-    )
+        # A record that is loaded again replaces its stored self, whose text a narrower type may have respelled.
+        old = read_columns(stored, types).toDF(*rows.columns).withColumn(_IS_NEW, F.lit(False))
+        keys = [names[name] for name in key] or [SOURCE]
+        rows = update_matching(
+            old, rows.withColumn(_IS_NEW, F.lit(True)), keys, lambda both: latest_records(both, keys, [_IS_NEW])
+        )
+    return rows.drop(_IS_NEW).withMetadata(SOURCE, shape.metadata)
 
 
 def read_columns(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Columns of a table that came from CSV, by exact header name and as the given types, plus any ``_source``.
+    """Columns of a table by exact header name and as the given types, followed by ``_source`` if it is keyed.
 
     A column that the table lacks is null, and so is a value that the type cannot hold.
     """
-    values = [value.alias(name) for name, value in _by_header(table.schema, types).items()]
-    return table.select(*values, *columns([SOURCE] if TableShape.of(table.schema) else []))
+    shape, stored_types = TableShape.of(table.schema), dict(table.dtypes)
+    stored = shape.column_names if shape else {name: name for name in table.columns}
+    values = [
+        convert(column(stored[name]), stored_types[stored[name]], data_type) if name in stored else _null(data_type)
+        for name, data_type in types.items()
+    ]
+    source = [SOURCE] if shape else []
+    return table.select(*values, *source).toDF(*types, *source)
+
+
+def read_feed(lake: Lake, feed: Feed, types: Mapping[str, str], tables: Sequence[str] | None = None) -> DataFrame:
+    """``read_columns`` over all tables that were loaded from ``feed``, or the given ones, under ``table_name``."""
+    found = {}
+    for name in lake.tables() if tables is None else tables:
+        table = lake.read(name)
+        shape = TableShape.of(table.schema)
+        if shape is not None and shape.folder == feed.folder:
+            found[name] = read_columns(table, types)
+    if found:
+        return stack(found)
+    schema = {"table_name": "string", **types, SOURCE: _SOURCE_TYPE}
+    return lake.spark.range(0).select(*map(_null, schema.values())).toDF(*schema)
 
 
 def read_as_rows(table: DataFrame, headers: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """A table in the shape that the analyses take; ``headers`` gives each column's header name and type.
+    """Any table in the shape that the analyses take; ``headers`` gives each column's header name and type.
 
-    ``row_ord``, which only breaks ties, is the order of delivery, or of the values in an uploaded table.
+    The analyses use ``row_ord`` only to break ties. Here it is a struct that follows the order of delivery or,
+    in an uploaded table, which has none, a hash of the values.
     """
-    stored = _by_header(table.schema, dict(headers.values()))
-    values = [stored[header].alias(name) for name, (header, _) in headers.items()]
     if TableShape.of(table.schema):
-        loaded_at, file_id, position = (F.col(SOURCE)[name] for name in (*DELIVERY_ORDER, "record_no"))
-    elif set(DELIVERY_COLUMNS) <= set(table.columns):
-        loaded_at, file_id, position = F.col("loaded_at"), F.lit(0), F.col("row_ord")
+        rows = read_columns(table, dict(headers.values())).toDF(*headers, SOURCE)
+        order = [F.col(f"{SOURCE}.{name}") for name in ("arrived_at", "file_id", "record_no")]
     else:
-        loaded_at, file_id, position = F.lit(None).cast("timestamp"), F.lit(0), F.xxhash64(*stored.values())
-    row_ord = F.struct(loaded_at.alias("arrived_at"), file_id.cast("long").alias("file_id"), position.alias("record_no"))
-    return table.select(row_ord.alias("row_ord"), loaded_at.alias("loaded_at"), *values)
+        delivery_types = dict(zip(DELIVERY_COLUMNS, ("bigint", "timestamp")))
+        rows = read_columns(table, dict(headers.values()) | delivery_types).toDF(*headers, *DELIVERY_COLUMNS)
+        order = [F.col("loaded_at"), F.lit(0), F.coalesce("row_ord", F.xxhash64(*headers))]
+    row_ord = F.struct(*order).cast(f"struct<{_DELIVERY_FIELDS}, record_no bigint>")
+    return rows.select(row_ord.alias("row_ord"), order[0].alias("loaded_at"), *headers)
 
 
-def read_feed(lake: Lake, feed: Feed, types: Mapping[str, str]) -> DataFrame:
-    """``read_columns`` over all of the lake's tables that were loaded from ``feed``, under ``table_name``."""
-    tables = {}
-    for name in lake.tables():
-        table = lake.read(name)
-        shape = TableShape.of(table.schema)
-        if shape is not None and shape.folder == feed.folder:
-            tables[name] = read_columns(table, types)
-    if tables:
-        return stack(tables)
-    delivery = "arrived_at timestamp, file_id bigint"
-    nothing = {"table_name": "string", **types, SOURCE: f"struct<{delivery}, record_no bigint, first struct<{delivery}>>"}
-    return lake.spark.range(0).select(*(F.lit(None).cast(data_type).alias(name) for name, data_type in nothing.items()))
-
-
-def _by_header(schema: StructType, types: Mapping[str, str]) -> dict[str, Column]:
-    fields = {field.metadata.get("header", field.name): field for field in schema if field.name != SOURCE}
-    return {
-        name: convert(column(fields[name].name), fields[name].dataType.simpleString(), data_type)
-        if name in fields
-        else F.lit(None).cast(data_type)
-        for name, data_type in types.items()
-    }
+def _null(data_type: str) -> Column:
+    return F.lit(None).cast(data_type)

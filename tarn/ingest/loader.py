@@ -2,7 +2,7 @@
 
 However many files there are, a load parses them once and merges each table once:
 
-1. parse and judge all files, deduplicate the records of the sound ones in one shuffle, and stage them;
+1. check all files, deduplicate the records of the sound ones in one shuffle, and stage them;
 2. fix each table's columns from its stored version or its first sound file, and widen their types;
 3. merge the tables side by side, and publish them when all are complete.
 
@@ -17,35 +17,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.functions.literals import text_array
 from tarn.functions.text_values import KIND_OF_TYPE, Kind
-from tarn.ingest.feeds import (
-    DELIVERY_ORDER,
-    EPIDEMIC_FEED,
-    VIDEO_FEED,
-    Feed,
-    baselines,
-    inspect_deliveries,
-    layout_of,
-    positions_in_header,
-)
-from tarn.ingest.keyed_tables import SOURCE, TableShape, latest_records, next_version, read_feed
+from tarn.ingest.feeds import DELIVERY_ORDER, EPIDEMIC_FEED, VIDEO_FEED, Feed, baselines
+from tarn.ingest.keyed_tables import SOURCE, TableShape, next_version, read_feed
+from tarn.ingest.staging import StagedFiles, has_header
 from tarn.operators.ordered import running_totals
-from tarn.scratch import checkpoint, spill, working_folder
-from tarn.sources.csv_files import column_profiles
+from tarn.scratch import checkpoint, working_folder
+from tarn.sources.csv_files import BadFile
 from tarn.sources.lake import Lake
 from tarn.sources.landing import read_folder
 
 logger = logging.getLogger(__name__)
 
-# Staged rows are partitioned into the summaries of all files and the records of each table.
-_SUMMARIES = "summaries"
-_RECORDS_OF = "records_of_"
-
-
-class BadFile(ValueError):
-    """A file cannot be loaded and skipping it was not allowed."""
-
 
 def ingest_covid(spark: SparkSession, folder: str, lake: Lake, strict: bool = False) -> DataFrame:
     """Load a folder of epidemic CSV files into the lake and report on each file."""
@@ -68,87 +51,50 @@ def load_deliveries(deliveries: DataFrame, lake: Lake, feed: Feed, strict: bool
     ``record_count`` of a loaded file.
     """
     with working_folder(lake.spark, "load") as folder:
-        staged = spill(_summaries_and_records(inspect_deliveries(deliveries, [feed])), folder, "holds")
-        parts = staged.where(F.col("holds") == _SUMMARIES).select("layout", "summary.*")
-        files = parts.where("is_first_part")
-
-        shapes = _table_shapes(files, lake, feed)
-        fits = {table: F.col("layout") == layout_of(text_array(shape.header)) for table, shape in shapes.items()}
-        fits_table = _per_table(fits)
-        report = checkpoint(_report(files, shapes, fits_table, feed))
+        staged = StagedFiles.write(deliveries, feed, folder)
+        shapes = _table_shapes(staged, lake, feed)
+        fits = _per_table({table: has_header(shape.kinds) for table, shape in shapes.items()}, "boolean")
+        loads = (F.col("status") == "ok") & fits
+
+        report = checkpoint(_report(staged.files, loads, shapes, feed))
         if strict:
             _refuse_skipped_files(report)
         _log_outcomes(report)
 
-        def version(table: str) -> DataFrame:
-            records = staged.where((F.col("holds") == _RECORDS_OF + table) & fits[table])
+        def merged(table: str, shape: TableShape) -> DataFrame:
             stored = lake.read(table) if lake.exists(table) else None
-            return next_version(stored, records, shapes[table].widened(seen[table]), feed.key_of(table))
+            return next_version(stored, staged.records(table, shape.kinds), shape, feed.key_of(table))
 
-        seen = _kinds_seen(parts.where((F.col("status") == "ok") & fits_table), feed)
-        lake.replace_all({table: partial(version, table) for table in seen})
+        seen = _kinds_seen(staged.parts.where(loads), feed)
+        lake.replace_all({table: partial(merged, table, shapes[table].widened(kinds)) for table, kinds in seen.items()})
     return report
 
 
 def with_table_sizes(report: DataFrame, lake: Lake, feed: Feed) -> DataFrame:
     """Add ``table_rows`` to a load's report: the keys in each loaded file and all deliveries before it."""
+    was_loaded = F.col("action") != "skipped"
+    tables = [row.table_name for row in report.where(was_loaded).select("table_name").distinct().collect()]
     new_keys = (
-        read_feed(lake, feed, {})
+        read_feed(lake, feed, {}, tables)
         .select("table_name", f"{SOURCE}.first.*")
         .groupBy("table_name", *DELIVERY_ORDER)
         .agg(F.count("*").alias("new_keys"))
     )
+    # A delivery's new keys sort just ahead of its row in the report.
     events = report.unionByName(new_keys, allowMissingColumns=True)
     order = [*DELIVERY_ORDER, F.asc_nulls_first("action")]
     sized = running_totals(events, ["table_name"], order, {"table_rows": "new_keys"}).dropna(subset="action")
-    return sized.select(*report.columns, F.when(F.col("action") != "skipped", F.col("table_rows")).alias("table_rows"))
+    return sized.select(*report.columns, F.when(was_loaded, F.col("table_rows")).alias("table_rows"))
 
 
-def _summaries_and_records(parts: DataFrame) -> DataFrame:
-    """A summary of each part, and the winning record for each table, layout and key of the sound files.
-
-    Both come from one pass: a part's summary is generated ahead of its records and passes through the merge
-    under a key of its own. Fields are put in the sorted order of their names, which aligns reordered columns.
-    """
-    arranged = {
-        "layout": layout_of(F.col("header")),
-        "key_positions": positions_in_header("key"),
-        "sorted_positions": positions_in_header(F.sort_array("header")),
-        "part_key": F.expr("concat_ws(' ', file_id, records_before, is_first_part, size(records))"),
-        "profiles": F.when(F.col("status") == "ok", column_profiles()),
-    }
-    summary = (
-        "struct(file_id, arrived_at, file_name, table_name, is_utf8, status, header, record_count, is_first_part,"
-        " profiles)"
-    )
-    rows = (
-        parts.withColumns(arranged)
-        .selectExpr("*", "posexplode(array_prepend(if(status = 'ok', records, array()), NULL)) AS (index, record)")
-        .selectExpr(
-            "if(index = 0, part_key, to_json(transform(key_positions, position -> get(record, position)))) AS key",
-            f"""struct(
-                if(index = 0, '{_SUMMARIES}', '{_RECORDS_OF}' || table_name) AS holds,
-                layout,
-                if(index = 0, {summary}, NULL) AS summary,
-                transform(sorted_positions, position -> get(record, position)) AS fields
-            ) AS row""",
-            "struct(arrived_at, file_id, records_before + index AS record_no, struct(arrived_at, file_id) AS first)"
-            " AS source",
-        )
-    )
-    return latest_records(rows, ["key", "row.holds", "row.layout"]).select("row.*", "source")
-
-
-def _table_shapes(files: DataFrame, lake: Lake, feed: Feed) -> dict[str, TableShape]:
+def _table_shapes(staged: StagedFiles, lake: Lake, feed: Feed) -> dict[str, TableShape]:
     """The shape of each table that has a sound file. A table that the feed did not create is left alone."""
-    sound = files.where(F.col("status") == "ok")
+    sound = staged.files.where(F.col("status") == "ok")
     if feed.declared_types:
-        sound = sound.where(F.col("layout") == layout_of(text_array(feed.declared_types)))
-    first_files = baselines(sound).collect()
-    if first_files:
-        lake.recover(*(row.table_name for row in first_files))
+        sound = sound.where(has_header(feed.declared_types))
     shapes = {}
-    for table, header, file_id in first_files:
+    for table, header, file_id in baselines(sound).collect():
+        lake.recover(table)
         if lake.exists(table):
             shape = TableShape.of(lake.read(table).schema)
         else:
@@ -160,28 +106,35 @@ def _table_shapes(files: DataFrame, lake: Lake, feed: Feed) -> dict[str, TableSh
     return shapes
 
 
-def _per_table(values: Mapping[str, Column | int]) -> Column:
+def _kinds_seen(parts: DataFrame, feed: Feed) -> dict[str, dict[str, int]]:
+    """For each table that gets files: the kinds of value under each header name, superseded records included."""
+    profiles = parts.select("table_name", F.inline("profiles"))
+    declared = {name: KIND_OF_TYPE[data_type] for name, data_type in (feed.declared_types or {}).items()}
+    seen = defaultdict(dict)
+    for table, name, kinds in profiles.groupBy("table_name", "column_name").agg(F.bit_or("kinds")).collect():
+        seen[table][name] = declared.get(name, kinds)
+    return seen
+
+
+def _per_table(values: Mapping[str, Column | int], data_type: str) -> Column:
     """The value for the row's ``table_name``; null for other tables."""
-    entries = [F.lit(item) for entry in values.items() for item in entry]
-    return F.try_element_at(F.create_map(*entries), F.col("table_name")) if entries else F.lit(None)
-
-
-def _report(files: DataFrame, shapes: Mapping[str, TableShape], fits: Column, feed: Feed) -> DataFrame:
-    creator = _per_table({table: shape.created_by for table, shape in shapes.items()})
-    return (
-        files.withColumns({"fits": fits.cast("boolean"), "creator": creator})
-        .withColumn("reason", F.expr("CASE WHEN status != 'ok' THEN status WHEN fits IS NOT TRUE THEN 'other_columns' END"))
-        .selectExpr(
-            "file_id",
-            "arrived_at",
-            "file_name",
-            "table_name",
-            f"CASE WHEN is_utf8 THEN 'utf-8' WHEN {feed.latin1_fallback} THEN 'latin1' END AS encoding",
-            "CASE WHEN reason IS NOT NULL THEN 'skipped' WHEN file_id = creator THEN 'created' ELSE 'updated' END"
-            " AS action",
-            "reason",
-            "if(reason IS NULL, record_count, NULL) AS record_count",
-        )
+    table_name = F.col("table_name")
+    choices = [F.when(table_name == table, value) for table, value in values.items()]
+    return F.coalesce(*choices, F.lit(None).cast(data_type))
+
+
+def _report(files: DataFrame, loads: Column, shapes: Mapping[str, TableShape], feed: Feed) -> DataFrame:
+    creates = F.col("file_id") == _per_table({table: shape.created_by for table, shape in shapes.items()}, "bigint")
+    skipped, status = F.col("skipped"), F.col("status")
+    return files.withColumn("skipped", ~loads.eqNullSafe(True)).select(
+        "file_id",
+        "arrived_at",
+        "file_name",
+        "table_name",
+        F.when(F.col("is_utf8"), "utf-8").when(F.lit(feed.latin1_fallback), "latin1").alias("encoding"),
+        F.when(skipped, "skipped").when(creates, "created").otherwise("updated").alias("action"),
+        F.when(status != "ok", status).when(skipped, "other_columns").alias("reason"),
+        F.when(~skipped, F.col("record_count")).alias("record_count"),
     )
 
 
@@ -192,16 +145,8 @@ def _refuse_skipped_files(report: DataFrame) -> None:
 
 
 def _log_outcomes(report: DataFrame) -> None:
-    outcome = "coalesce('skipped as ' || reason, 'read as ' || encoding)"
-    for described, files in sorted(report.groupBy(F.expr(outcome)).count().collect()):
-        logger.log(logging.INFO if described == "read as utf-8" else logging.WARNING, "%d files %s", files, described)
-
-
-def _kinds_seen(parts: DataFrame, feed: Feed) -> dict[str, dict[str, int]]:
-    """For each table that gets files: the kinds of value under each header name, superseded records included."""
-    kinds = parts.select("table_name", F.inline("profiles")).groupBy("table_name", "column_name").agg(F.bit_or("kinds"))
-    declared = {name: KIND_OF_TYPE[data_type] for name, data_type in (feed.declared_types or {}).items()}
-    seen = defaultdict(dict)
-    for table, name, found in kinds.collect():
-        seen[table][name] = declared.get(name, found)
-    return seen
+    for reason, encoding, files in report.groupBy("reason", "encoding").count().collect():
+        if reason:
+            logger.warning("Skipping %d files: %s", files, reason)
+        else:
+            logger.log(logging.INFO if encoding == "utf-8" else logging.WARNING, "Loading %d %s files", files, encoding)

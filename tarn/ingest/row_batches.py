@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.joins import join_on_keys
-from tarn.operators.merge import INCOMING, Side, align, upsert
+from tarn.operators.joins import join_on_keys, update_matching
+from tarn.operators.merge import Side, upsert
 from tarn.operators.ranking import current_rows
 from tarn.sources.lake import Lake, TableName
 
@@ -30,7 +30,8 @@ def keep_current(lake: Lake, table: TableName, batch: DataFrame, keys: Sequence[
     if not lake.exists(table):
         return lake.replace(table, current_rows(batch, keys), partition_by)
     touched = F.col(partition_by).isin([row[0] for row in batch.select(partition_by).distinct().collect()])
-    lake.replace_partitions(table, _latest(lake.read(table).where(touched), batch, keys), partition_by)
+    merged = update_matching(lake.read(table).where(touched), batch, keys, lambda rows: current_rows(rows, keys))
+    lake.replace_partitions(table, merged, partition_by)
     return lake.read(table).where(touched)
 
 
@@ -72,7 +73,7 @@ class BatchedLoad:
         if batch_no < len(self.boundaries):
             batch = batch.where(F.col("loaded_at") < self.boundaries[batch_no])
         stored = self.lake.read(self.table) if self.lake.exists(self.table) else batch.limit(0)
-        self.lake.stage(self.table, _latest(stored, batch, self.keys))
+        self.lake.stage(self.table, current_rows(stored.unionByName(batch), self.keys))
 
     def _next_batch(self) -> int:
         """The last batch has no end and may have grown, so it always counts as outstanding."""
@@ -82,7 +83,3 @@ class BatchedLoad:
         passed = sum(((latest >= boundary).cast("int") for boundary in self.boundaries), F.lit(0))
         done = self.lake.read(self.table).agg(F.when(latest.isNotNull(), passed + 1).otherwise(0)).first()[0]
         return min(done, len(self.boundaries))
-
-
-def _latest(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return current_rows(align(stored, batch).drop(INCOMING), keys)

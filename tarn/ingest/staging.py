@@ -1,0 +1,87 @@
+"""The first half of a load: all files parsed once, their records deduplicated, and the result written down."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tarn.functions.literals import text_array
+from tarn.ingest.feeds import DELIVERY_ORDER, Feed, inspect_deliveries, layout_of, positions_in_header
+from tarn.ingest.keyed_tables import SOURCE, latest_records
+from tarn.scratch import spill
+from tarn.sources.csv_files import column_profiles
+
+# Staged rows are partitioned by what they hold: the summaries of all files, or the records of one table.
+_SUMMARIES = "summaries"
+_RECORDS_OF = "records_of_"
+
+_SUMMARY = (*DELIVERY_ORDER, "file_name", "table_name", "is_utf8", "status", "header", "record_count", "is_first_part")
+
+
+def has_header(names: Iterable[str]) -> Column:
+    """Whether a staged row comes from a file with exactly these header names, in any order."""
+    return F.col("layout") == layout_of(text_array(names))
+
+
+@dataclass(frozen=True)
+class StagedFiles:
+    rows: DataFrame
+
+    @classmethod
+    def write(cls, deliveries: DataFrame, feed: Feed, folder: str) -> "StagedFiles":
+        """Stage a feed's source files in ``folder``.
+
+        It is not yet known which header each table will accept, so records compete only within one layout.
+        """
+        candidates = _summaries_and_records(inspect_deliveries(deliveries, [feed], folder))
+        return cls(spill(latest_records(candidates, ["key", "holds", "layout"]).drop("key"), folder, "holds"))
+
+    @property
+    def parts(self) -> DataFrame:
+        """One row per part of a file: what ``inspect_deliveries`` found, and the ``profiles`` of its columns."""
+        return self.rows.where(F.col("holds") == _SUMMARIES).select("layout", "summary.*")
+
+    @property
+    def files(self) -> DataFrame:
+        return self.parts.where("is_first_part")
+
+    def records(self, table: str, header: Iterable[str]) -> DataFrame:
+        """The winning record of each key in the table's sound files with that header: ``fields``, ``_source``."""
+        return self.rows.where((F.col("holds") == _RECORDS_OF + table) & has_header(header)).select("fields", SOURCE)
+
+
+def _summaries_and_records(parts: DataFrame) -> DataFrame:
+    """One row for each part's summary, under a key of its own, followed by one for each of its sound records."""
+    is_sound, is_summary = F.col("status") == "ok", F.col("index") == 0
+    per_part = {
+        "layout": layout_of(F.col("header")),
+        "key_positions": positions_in_header("key"),
+        # Sorting the fields by their names aligns files whose columns come in another order.
+        "sorted_positions": positions_in_header(F.sort_array("header")),
+        "part_key": F.concat_ws(" ", "file_id", "records_before", "is_first_part", F.size("records")),
+        "summary": F.struct(*_SUMMARY, F.when(is_sound, column_profiles()).alias("profiles")),
+    }
+    entries = F.array_prepend(F.when(is_sound, F.col("records")).otherwise(F.array()), F.lit(None))
+
+    def fields_at(positions: str) -> Column:
+        return F.transform(positions, lambda position: F.get("record", position))
+
+    record_no = (F.col("records_before") + F.col("index")).alias("record_no")
+    key = (
+        F.when(is_summary, F.col("part_key"))
+        .when(F.size("key_positions") > 0, F.to_json(fields_at("key_positions")))
+        .otherwise(F.concat_ws(" ", "file_id", record_no))
+    )
+    return (
+        parts.withColumns(per_part)
+        .select("*", F.posexplode(entries).alias("index", "record"))
+        .select(
+            key.alias("key"),
+            F.when(is_summary, _SUMMARIES).otherwise(F.concat(F.lit(_RECORDS_OF), "table_name")).alias("holds"),
+            "layout",
+            F.when(is_summary, F.col("summary")).alias("summary"),
+            fields_at("sorted_positions").alias("fields"),
+            F.struct(*DELIVERY_ORDER, record_no, F.struct(*DELIVERY_ORDER).alias("first")).alias(SOURCE),
+        )
+    )

@@ -1,6 +1,6 @@
 """Uploading any CSV file as a table, and dropping tables, one at a time or from a log of requests.
 
-An upload replaces its table whole and is never merged. A log of requests is judged in bulk; only what stands
+An upload replaces its table whole and is never merged. A log of requests is checked in bulk; only what stands
 at its end is written, once per table.
 """
 
@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from tarn.functions.names import distinct_column_names, holds_table_name
 from tarn.functions.numbers import or_zero
 from tarn.functions.text_values import parse, type_name
-from tarn.ingest.loader import BadFile
 from tarn.operators.joins import broadcast_if_small
 from tarn.operators.ordered import running_totals, with_previous
 from tarn.operators.profile import PREVIEW_ROWS
 from tarn.scratch import checkpoint, spill, working_folder
-from tarn.sources.csv_files import column_profiles, data_records, parse_files
+from tarn.sources.csv_files import BadFile, column_profiles, data_records, parse_files
 from tarn.sources.lake import Lake
 from tarn.sources.landing import read_folder
 
@@ -65,10 +64,10 @@ def import_uploads(requests: DataFrame, lake: Lake) -> DataFrame:
     size and missing values, and ``is_current`` marks the one that each table holds at the end.
     """
     uploads = requests.where(F.col("request_kind") == "upload")
-    judged = checkpoint(_judge(uploads))
+    checked = checkpoint(_check(uploads))
     order = F.struct(*REQUEST_ORDER)
     ends = broadcast_if_small(
-        judged.dropna(subset="row_count")
+        checked.dropna(subset="row_count")
         .groupBy("table_name")
         .agg(F.min_by("request_id", order).alias("first_id"), F.max_by("request_id", order).alias("last_id"))
     )
@@ -80,7 +79,7 @@ def import_uploads(requests: DataFrame, lake: Lake) -> DataFrame:
         .otherwise("replaced")
     )
     _store(uploads, dict(ends.select("table_name", "last_id").collect()), lake)
-    return judged.join(ends, "table_name", "left").select(
+    return checked.join(ends, "table_name", "left").select(
         "request_id",
         "table_name",
         status.alias("status"),
@@ -100,7 +99,7 @@ def apply_requests(requests: DataFrame, lake: Lake) -> DataFrame:
     """
     is_drop = (F.col("request_kind") == "drop") & F.col("table_name").isNotNull()
     target = F.when(is_drop | F.col("row_count").isNotNull(), F.col("table_name")).alias("target")
-    events = _judge(requests).select(*REQUEST_ORDER, "table_name", target, "row_count")
+    events = _check(requests).select(*REQUEST_ORDER, "table_name", target, "row_count")
     if lake.tables():
         # Tables that are there already count as uploads without a time, which sort before all requests.
         held = lake.overview().withColumnRenamed("table_name", "target")
@@ -111,8 +110,8 @@ def apply_requests(requests: DataFrame, lake: Lake) -> DataFrame:
         "lake_tables": after.isNotNull().cast("int") - before.isNotNull().cast("int"),
         "lake_rows": or_zero(after) - or_zero(before),
     }
-    history = running_totals(with_previous(events, ["target"], REQUEST_ORDER, ["row_count"]), [], REQUEST_ORDER, changes)
-    history = history.dropna(subset="request_id")
+    transitions = with_previous(events, ["target"], REQUEST_ORDER, ["row_count"])
+    history = running_totals(transitions, [], REQUEST_ORDER, changes).dropna(subset="request_id")
 
     last_upload = F.max_by(F.when(after.isNotNull(), F.col("request_id")), F.struct(*REQUEST_ORDER))
     final = dict(history.dropna(subset="target").groupBy("target").agg(last_upload).collect())
@@ -129,7 +128,7 @@ def apply_requests(requests: DataFrame, lake: Lake) -> DataFrame:
     return history.select("request_id", "table_name", outcome.alias("outcome"), *changes)
 
 
-def _judge(requests: DataFrame) -> DataFrame:
+def _check(requests: DataFrame) -> DataFrame:
     """Each request's valid ``table_name`` and, if it is an acceptable upload, the size of its table."""
     table_name = F.when(holds_table_name(F.col("target_name")), F.lower("target_name"))
     is_upload = (F.col("request_kind") == "upload") & F.col("table_name").isNotNull()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tarn.functions.names import column, columns
 from tarn.operators.joins import broadcast_if_small, join_on_keys
 from tarn.operators.ordered import running_totals
+from tarn.operators.sketching import with_few_tasks
 
 Number = TypeVar("Number", float, Column)
 
@@ -68,7 +69,7 @@ def _values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 def _sketch(values: DataFrame, by: Sequence[str], shares: list[float]) -> DataFrame:
     marks = F.percentile_approx("_value", shares, _SKETCH_ACCURACY)
-    return values.groupBy(*columns(by)).agg(marks.alias("_marks"), F.count("*").alias("_n"))
+    return with_few_tasks(values).groupBy(*columns(by)).agg(marks.alias("_marks"), F.count("*").alias("_n"))
 
 
 def _sketched_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,20 +1,21 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.names import column, columns
+from tarn.functions.numbers import sum_or_zero
 from tarn.scratch import checkpoint
 
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a table of narrow rows and count it. It is broadcast if small and shuffled if not."""
+    """Compute a table and measure it. A join then broadcasts it if it is small, and shuffles it if not."""
     pinned = checkpoint(rows)
-    return F.broadcast(pinned) if pinned.count() <= BROADCAST_ROWS else pinned
+    return F.broadcast(pinned) if _is_small(pinned) else pinned
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,11 +35,31 @@ def with_group_summary(
     """Add aggregates of each row's group to the row, keeping the groups that satisfy ``having``.
 
     A window would gather each group in one task. Here rows are salted by ``spread_by``, which should differ
-    within a group, and a group's summary is sent only to the salts that its rows use.
+    within a group, and a group's summary is sent only to the salts that its rows use. ``rows`` is read twice.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(column(spread_by)), F.lit(salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(column(spread_by)), F.lit(salts)).cast("int"))
     summary = salted.groupBy(*columns(keys)).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
     if having is not None:
         summary = summary.where(having)
     return join_on_keys(salted, summary.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+
+
+def update_matching(
+    table: DataFrame, batch: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``merge`` of a table with unique keys and a batch with the same columns; ``merge`` must work key by key.
+
+    If the batch's keys are few enough to broadcast, only the table's rows with those keys enter the merge and
+    its shuffle. All others pass straight through.
+    """
+    batch_keys = checkpoint(batch.select(*columns(keys)).distinct())
+    if not _is_small(batch_keys):
+        return merge(table.unionByName(batch))
+    matching, others = (join_on_keys(table, F.broadcast(batch_keys), keys, how) for how in ("semi", "anti"))
+    return merge(matching.unionByName(batch)).unionByName(others)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    as_text = F.to_json(F.struct("*"))
+    return rows.agg(sum_or_zero(F.octet_length(as_text))).first()[0] <= BROADCAST_BYTES

@@ -58,7 +58,7 @@ def value_profile(table: DataFrame) -> DataFrame:
         return F.coalesce(*(value[slot].cast("string") for slot in types))
 
     cells = table.select(F.inline(F.array(*(cell(name, data_type) for name, data_type in table.dtypes))))
-    even_if_empty = table.sparkSession.range(1, numPartitions=1).select(F.explode(text_array(table.columns)), F.lit(None))
+    even_if_empty = table.sparkSession.tvf.explode(text_array(table.columns)).withColumn("value", F.lit(None))
     top = F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("count")).alias("rarity"), "value")))
     return (
         cells.union(even_if_empty)

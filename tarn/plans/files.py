@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarn.epidemic.dashboard import panels
+from tarn.epidemic.tables import loaded_days, loaded_regions
 from tarn.ingest import file_reports, uploads
-from tarn.ingest.feeds import VIDEO_FEED
+from tarn.ingest.feeds import EPIDEMIC_FEED, VIDEO_FEED
 from tarn.ingest.keyed_tables import read_feed
 from tarn.ingest.loader import load_deliveries
 from tarn.sources.dataset import CATEGORIES, DELIVERIES, REQUESTS, VIDEO_FILE_COLUMNS
@@ -47,6 +49,13 @@ def files_to_video_summary(spark: SparkSession, data_dir: str, lake: Lake | None
     return video_summary(read_feed(lake, VIDEO_FEED, counts), CATEGORIES.read(spark, data_dir), by="table_name")
 
 
+def files_to_covid_dashboard(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Load all epidemic files into keyed tables and give the dashboard's panels from the stored tables."""
+    lake = lake or Lake.temporary(spark)
+    load_deliveries(DELIVERIES.read(spark, data_dir), lake, EPIDEMIC_FEED)
+    return panels(loaded_regions(lake), loaded_days(lake))
+
+
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types and missing values of every uploaded file."""
     return uploads.infer_schemas(REQUESTS.read(spark, data_dir))

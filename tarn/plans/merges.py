@@ -72,7 +72,8 @@ def resume_stopped_load(
     rows, table = REGION_DAYS.read_as_stored(spark, data_dir), "recovery_drill"
 
     def as_read(moment: str) -> DataFrame:
-        return lake.read(table).select(F.lit(moment).alias("moment"), *REGION_DAYS.key, "row_ord", "confirmed", "deaths")
+        found = lake.read(table)
+        return found.select(F.lit(moment).alias("moment"), *REGION_DAYS.key, "row_ord", "confirmed", "deaths")
 
     interrupted = BatchedLoad(lake, table, rows, REGION_DAYS.key, boundaries)
     interrupted.stage(0)

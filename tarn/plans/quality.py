@@ -40,7 +40,8 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of every row table, as JSON."""
     return profile.per_table(
-        _row_tables(spark, data_dir), lambda table: profile.as_json(profile.preview(table, order_by="row_ord"), "row_ord")
+        _row_tables(spark, data_dir),
+        lambda table: profile.as_json(profile.preview(table, order_by="row_ord"), "row_ord"),
     )
 
 

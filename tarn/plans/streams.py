@@ -15,7 +15,8 @@ def stream_ingest_videos(spark: SparkSession, data_dir: str, lake: Lake | None =
     """Merge arriving video files into the keyed tables; return each video with the record that it came from."""
     lake = lake or Lake.temporary(spark)
     deliveries.ingest_files(DELIVERIES.stream(spark, data_dir), lake).awaitTermination()
-    stored = read_feed(lake, deliveries.DECLARED_VIDEO_FEED, {"video_id": "string", "title": "string", "views": "bigint"})
+    shown = {"video_id": "string", "title": "string", "views": "bigint"}
+    stored = read_feed(lake, deliveries.DECLARED_VIDEO_FEED, shown)
     return stored.select("table_name", "video_id", f"{SOURCE}.file_id", f"{SOURCE}.record_no", "title", "views")
 
 
@@ -30,7 +31,8 @@ def stream_ingest_covid(spark: SparkSession, data_dir: str, lake: Lake | None =
     """Keep the county table current, accepting revisions of any age."""
     lake = lake or Lake.temporary(spark)
     epidemic.ingest_counties(COUNTY_DAYS.stream(spark, data_dir), lake).awaitTermination()
-    return lake.read(epidemic.CURRENT_COUNTY_DAYS).select(*COUNTY_DAYS.key, "row_ord", "loaded_at", "confirmed", "deaths")
+    stored = lake.read(epidemic.CURRENT_COUNTY_DAYS)
+    return stored.select(*COUNTY_DAYS.key, "row_ord", "loaded_at", "confirmed", "deaths")
 
 
 def stream_daily_trend(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -28,8 +28,8 @@ def late_arrivals(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Data
 def reconcile_provinces(province_days: DataFrame, region_days: DataFrame) -> DataFrame:
     """The regions and days on which the current province figures do not add up to the current region figure."""
     key = REGION_DAYS.key
-    provinces = current_rows(province_days, PROVINCE_DAYS.key).select(*key, "confirmed", F.lit(True).alias("is_province"))
-    regions = current_rows(region_days, key).select(*key, "confirmed", F.lit(False))
+    provinces = current_rows(province_days, PROVINCE_DAYS.key).withColumn("is_province", F.lit(True))
+    regions = current_rows(region_days, key).withColumn("is_province", F.lit(False))
 
     is_province, confirmed = F.col("is_province"), F.col("confirmed")
     summed, stated = F.col("province_confirmed"), F.col("region_confirmed")
@@ -39,7 +39,7 @@ def reconcile_provinces(province_days: DataFrame, region_days: DataFrame) -> Dat
         .when(~summed.eqNullSafe(stated), "mismatch")
     )
     return (
-        provinces.union(regions)
+        provinces.unionByName(regions, allowMissingColumns=True)
         .groupBy(*key)
         .agg(
             F.count_if(is_province).alias("provinces"),

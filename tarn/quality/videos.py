@@ -32,6 +32,6 @@ def with_reasons(videos: DataFrame, categories: DataFrame) -> DataFrame:
 def quarantine(videos: DataFrame, categories: DataFrame, lake: Lake) -> DataFrame:
     """Write failing rows whole, with their reasons, to one table and all others to another; return the failing."""
     checked = with_reasons(videos, categories)
-    is_clean = F.col("reasons") == ""
-    lake.replace_all({CLEAN_VIDEOS: checked.where(is_clean).drop("reasons"), QUARANTINED_VIDEOS: checked.where(~is_clean)})
+    clean, failing = checked.where(F.col("reasons") == ""), checked.where(F.col("reasons") != "")
+    lake.replace_all({CLEAN_VIDEOS: clean.drop("reasons"), QUARANTINED_VIDEOS: failing})
     return lake.read(QUARANTINED_VIDEOS)

@@ -54,8 +54,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spill(rows: DataFrame, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, for rows whose readers want only some columns or ranges."""
+    """Like ``checkpoint``, but as Parquet, for rows whose readers want only some columns or ranges.
+
+    The files go into ``folder``, or else into a new one that lasts until the application ends.
+    """
     spark = rows.sparkSession
-    path = f"{folder or new_folder(spark, 'spill')}/rows"
+    path = f"{folder or new_folder(spark, 'spill')}/rows-{uuid.uuid4().hex}"
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(literal_path(path))

@@ -27,7 +27,7 @@ def without_byte_order_mark(content: Column) -> Column:
     return F.when(marked, F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1))).otherwise(content)
 
 
-def cut_into_parts(files: DataFrame, block_bytes: int) -> DataFrame:
+def cut_into_parts(files: DataFrame, block_bytes: int, folder: str | None) -> DataFrame:
     """Turn ``file`` and ``file_bytes`` into ``file``, an ordered ``part``, its ``content`` and the file's ``is_utf8``.
 
     If the struct ``file`` has a ``path``, the bytes are read from there instead, by many tasks at once.
@@ -43,7 +43,8 @@ def cut_into_parts(files: DataFrame, block_bytes: int) -> DataFrame:
             csv_text.ends_inside_quotes(text, starts_inside=True).alias("stays_open"),
             F.length(csv_text.rest_of_record(text)).alias("lead"),
             F.octet_length("content").alias("size"),
-        )
+        ),
+        folder,
     )
 
     def piece(part: str, content: Column) -> Column:

@@ -19,6 +19,10 @@ _MIN_TASK_BYTES = 512 * 1024
 _FULL_TASK_BYTES = 64 * 1024 * 1024
 
 
+class BadFile(ValueError):
+    """A file cannot be loaded and skipping it is not allowed."""
+
+
 def large_file_bytes(files: DataFrame) -> int:
     """The size above which a file is parsed by several tasks."""
     return int(files.sparkSession.conf.get(LARGE_FILE_SETTING, str(_LARGE_FILE_BYTES)))
@@ -29,7 +33,7 @@ def byte_count(files: DataFrame) -> Column:
     return F.expr("byte_count" if "byte_count" in files.columns else "coalesce(octet_length(file_bytes), 0L)")
 
 
-def parse_files(files: DataFrame, latin1_fallback: Column | bool = False) -> DataFrame:
+def parse_files(files: DataFrame, latin1_fallback: Column | bool = False, folder: str | None = None) -> DataFrame:
     """Decode and split each row's ``file_bytes``; all other columns, which must identify the file, are kept.
 
     A file that is not valid UTF-8 is read whole as Latin-1 where ``latin1_fallback`` holds. The result has one
@@ -40,20 +44,23 @@ def parse_files(files: DataFrame, latin1_fallback: Column | bool = False) -> Dat
     - ``is_first_part``: true on exactly one row per file;
     - for the whole file: ``byte_count``, ``is_utf8``, ``header``, ``record_count``, ``short_records`` and
       ``damage``, which is null or the first of ``bad_encoding``, ``no_header``, ``open_quote``, ``long_record``.
+
+    The parts of large files are written to ``folder``, by default one that lasts until the application ends.
     """
     files = files.withColumns({"byte_count": byte_count(files), "_fallback": F.lit(latin1_fallback)})
     packed = files.select(F.struct("*").dropFields("file_bytes").alias("file"), "file_bytes")
 
-    limit = large_file_bytes(files)
-    is_large = F.col("file.byte_count") > limit
+    size, limit = F.col("file.byte_count"), large_file_bytes(files)
+    is_large = size > limit
     large_files, small_bytes, tasks = (
         packed.withColumn("task", F.spark_partition_id())
-        .agg(F.count_if(is_large), sum_or_zero(F.when(~is_large, F.col("file.byte_count"))), F.approx_count_distinct("task"))
+        .agg(F.count_if(is_large), sum_or_zero(F.when(~is_large, size)), F.approx_count_distinct("task"))
         .first()
     )
     parts = _parse_whole(_evened_out(packed.where(~is_large), small_bytes, tasks))
     if large_files:
-        parts = parts.unionByName(_parse_in_parts(packed.where(is_large), max(1, limit // _BLOCKS_PER_LARGE_FILE)))
+        block_bytes = max(1, limit // _BLOCKS_PER_LARGE_FILE)
+        parts = parts.unionByName(_parse_in_parts(packed.where(is_large), block_bytes, folder))
 
     damage = """CASE
         WHEN NOT is_utf8 AND NOT file._fallback THEN 'bad_encoding'
@@ -141,16 +148,17 @@ def _parse_whole(files: DataFrame) -> DataFrame:
     )
 
 
-def _parse_in_parts(files: DataFrame, block_bytes: int) -> DataFrame:
+def _parse_in_parts(files: DataFrame, block_bytes: int, folder: str | None) -> DataFrame:
     parts = spill(
-        cut_into_parts(files, block_bytes)
+        cut_into_parts(files, block_bytes, folder)
         .select("file", "part", "is_utf8", _split(F.col("content")))
         .selectExpr(
             "*",
             "size(lines) AS line_count",
             "transform(array_distinct(transform(lines, line -> size(line))),"
             " width -> struct(width, size(filter(lines, line -> size(line) = width)) AS lines)) AS widths",
-        )
+        ),
+        folder,
     )
 
     # These windows see one narrow row per part, so about one per megabyte of a file.

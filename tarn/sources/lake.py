@@ -130,7 +130,9 @@ class Lake:
         self.publish(name)
         return self.read(name)
 
-    def replace_all(self, tables: Mapping[TableName, DataFrame | Callable[[], DataFrame]], staged: Sequence[TableName] = ()) -> None:
+    def replace_all(
+        self, tables: Mapping[TableName, DataFrame | Callable[[], DataFrame]], staged: Sequence[TableName] = ()
+    ) -> None:
         """Write several tables side by side and, only when all are complete, publish them and those in ``staged``.
 
         A table may be given as a function, so that building its plan also runs alongside the others.

@@ -11,6 +11,7 @@ with a ``path`` instead of their bytes, and the parser reads them in splits.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.scratch import checkpoint
 from tarn.sources.csv_files import large_file_bytes
 from tarn.sources.dataset import MICRO_BATCH_BYTES
 from tarn.sources.filesystem import Location, listed_files, literal_path
@@ -25,7 +26,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 def read_folder(spark: SparkSession, path: str, folder: str, skip: DataFrame | None = None) -> DataFrame:
     """The files in ``path`` as deliveries to ``folder``, without those whose ``file_id`` is in ``skip``.
 
-    Files older than the oldest wanted one are not even opened, so a run costs what is new.
+    Files older than the oldest wanted one are not even opened, so a run costs what is new. Small files are
+    opened once, now, and packed together; what happens to them afterwards does not disturb the load.
     """
     listing = spark.read.format("binaryFile").load(literal_path(path), **_NO_PARTITION_DISCOVERY)
     scan = listing.where(_directly_in(spark, path, F.col("_metadata.file_path")))
@@ -36,7 +38,9 @@ def read_folder(spark: SparkSession, path: str, folder: str, skip: DataFrame | N
         scan = scan.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(oldest))
 
     deliveries = _deliveries(_contents(scan).unionByName(empty), folder)
-    return deliveries if skip is None else deliveries.join(skip, "file_id", "left_anti")
+    if skip is not None:
+        deliveries = deliveries.join(skip, "file_id", "left_anti")
+    return checkpoint(deliveries.hint("rebalance", "uri"))
 
 
 def stream_folder(spark: SparkSession, path: str, folder: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:

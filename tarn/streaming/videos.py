@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarn.functions.numbers import mean_of_parts, mean_parts
 from tarn.ingest.row_batches import keep_current, refresh_groups
+from tarn.operators.joins import update_matching
 from tarn.sources.dataset import VIDEOS
 from tarn.sources.lake import Hidden, Lake
 from tarn.streaming.runner import start
@@ -43,22 +45,25 @@ def register_videos(videos: DataFrame, lake: Lake, every: str | None = None) ->
     not repeatable; the table's schema therefore records the last batch it includes, and a replay is skipped.
     """
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        lake.recover(VIDEO_REGISTER)
-        if lake.exists(VIDEO_REGISTER):
-            register = lake.read(VIDEO_REGISTER)
-            if register.schema["sightings"].metadata["through_batch"] >= batch_id:
-                return
-            batch = batch.unionByName(register)
+    def combine(entries: DataFrame) -> DataFrame:
         first = F.min(F.struct("first_seen", "first_row_ord", "first_country", "first_views"))
-        merged = batch.groupBy("video_id").agg(
-            first.alias("first"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("sightings").alias("sightings", metadata={"through_batch": batch_id}),
+        return (
+            entries.groupBy("video_id")
+            .agg(first.alias("first"), F.max("last_seen").alias("last_seen"), F.sum("sightings").alias("sightings"))
+            .select("video_id", "first.*", "last_seen", "sightings")
         )
-        lake.replace(VIDEO_REGISTER, merged.select("video_id", "first.*", "last_seen", "sightings"))
 
-    entries = videos.where(has_real_id()).select(
+    def update(batch: DataFrame, batch_id: int) -> None:
+        lake.recover(VIDEO_REGISTER)
+        if not lake.exists(VIDEO_REGISTER):
+            merged = combine(batch)
+        elif lake.read(VIDEO_REGISTER).schema["sightings"].metadata["through_batch"] < batch_id:
+            merged = update_matching(lake.read(VIDEO_REGISTER), batch, ["video_id"], combine)
+        else:
+            return
+        lake.replace(VIDEO_REGISTER, merged.withMetadata("sightings", {"through_batch": batch_id}))
+
+    sightings = videos.where(has_real_id()).select(
         "video_id",
         F.col("loaded_at").alias("first_seen"),
         F.col("row_ord").alias("first_row_ord"),
@@ -67,7 +72,7 @@ def register_videos(videos: DataFrame, lake: Lake, every: str | None = None) ->
         F.col("loaded_at").alias("last_seen"),
         F.lit(1).alias("sightings"),
     )
-    return start(entries, lake, VIDEO_REGISTER, update, every)
+    return start(sightings, lake, VIDEO_REGISTER, update, every)
 
 
 def category_windows(
@@ -82,7 +87,7 @@ def category_windows(
         videos.withColumn("day", trending_day())
         .dropna(subset="day")
         .groupBy("day", "country", "category_id")
-        .agg(F.count("video_id").alias("ids"), F.sum("views").alias("views"), F.count("views").alias("view_counts"))
+        .agg(F.count("video_id").alias("video_count"), *mean_parts("views"))
     )
 
     def publish(all_days: DataFrame, _: int) -> None:
@@ -90,7 +95,7 @@ def category_windows(
             with_category_name(all_days, categories)
             .withColumn("window_start", F.explode(F.array(*(F.date_sub("day", back) for back in range(days)))))
             .groupBy("window_start", "country", "category_name")
-            .agg(F.sum("ids").alias("video_count"), F.try_divide(F.sum("views"), F.sum("view_counts")).alias("avg_views"))
+            .agg(F.sum("video_count").alias("video_count"), mean_of_parts("views").alias("avg_views"))
         )
         lake.replace(CATEGORY_WINDOWS, windows)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.numbers import sum_or_zero
 from tarn.operators.ranking import top_per_group
-from tarn.videos.columns import has_real_id, with_category_name
+from tarn.videos.columns import has_real_id, real_id, with_category_name
 
 TOP_TAGS = 10
 _NO_TAGS = "[none]"
@@ -18,7 +18,7 @@ def country_rollup(videos: DataFrame, categories: DataFrame) -> DataFrame:
 
     ``grain`` tells a subtotal from the null category. Rows are summed per video before the cube multiplies them.
     """
-    per_video = videos.groupBy("country", "category_id", F.when(has_real_id(), F.col("video_id")).alias("video_id")).agg(
+    per_video = videos.groupBy("country", "category_id", real_id().alias("video_id")).agg(
         F.count("*").alias("rows"), F.sum("views").alias("views"), F.count("views").alias("rows_with_views")
     )
     return (

@@ -9,7 +9,7 @@ from tarn.operators.joins import broadcast_if_small, with_group_summary
 from tarn.operators.ordered import running_totals
 from tarn.operators.ranking import first_per_key
 from tarn.scratch import checkpoint
-from tarn.videos.columns import has_real_id
+from tarn.videos.columns import has_real_id, real_id
 
 
 def view_share(videos: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def alias_groups(videos: DataFrame) -> DataFrame:
     """
     uses = checkpoint(
         videos.where(F.col("channel_title").isNotNull())
-        .groupBy("channel_title", F.when(has_real_id(), F.col("video_id")).alias("video_id"))
+        .groupBy("channel_title", real_id().alias("video_id"))
         .agg(F.sum("views").alias("views"))
     )
     links = with_group_summary(

@@ -59,7 +59,8 @@ def with_known_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
 
     No hint is given; Spark broadcasts the lookup after checking its size.
     """
-    return rows.join(categories.select("category_id", F.col("category_name").alias("known_category")), "category_id", "left")
+    names = categories.select("category_id", F.col("category_name").alias("known_category"))
+    return rows.join(names, "category_id", "left")
 
 
 def with_category_name(rows: DataFrame, categories: DataFrame) -> DataFrame:
@@ -90,6 +91,10 @@ def has_real_id() -> Column:
     return F.col("video_id") != MANGLED_ID
 
 
+def real_id() -> Column:
+    return F.when(has_real_id(), F.col("video_id"))
+
+
 def sightings(videos: DataFrame) -> DataFrame:
     """The rows that place an identifiable video on a valid ``trending_day``."""
     return videos.where(has_real_id()).withColumn("trending_day", trending_day()).dropna(subset="trending_day")

@@ -7,10 +7,10 @@ lookup meets a few rows per country rather than the whole table.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import sum_or_zero
+from tarn.functions.numbers import mean_of_parts, mean_parts, sum_or_zero
 from tarn.operators.box import box_statistics, outliers
 from tarn.operators.peeling import peel_outliers
 from tarn.operators.ranking import top_per_group
@@ -25,7 +25,7 @@ def video_summary(videos: DataFrame, categories: DataFrame, by: str = "country")
     per_id = (
         videos.withColumn("rate", engagement_rate())
         .groupBy(by, "category_id")
-        .agg(F.count("*").alias("rows"), F.sum("views").alias("views"), *_mean_parts("rate"))
+        .agg(F.count("*").alias("rows"), F.sum("views").alias("views"), *mean_parts("rate"))
     )
     per_name = (
         with_category_name(per_id, categories)
@@ -37,7 +37,7 @@ def video_summary(videos: DataFrame, categories: DataFrame, by: str = "country")
         F.sum("rows").alias("total_videos"),
         sum_or_zero("views").alias("total_views"),
         F.min(frequency)["category_name"].alias("top_category"),
-        _mean("rate").alias("avg_engagement_pct"),
+        mean_of_parts("rate").alias("avg_engagement_pct"),
     )
 
 
@@ -45,12 +45,15 @@ def category_stats(videos: DataFrame, categories: DataFrame) -> DataFrame:
     """Per country and category name: rows with an id and mean views, likes and comments; largest first."""
     means = {"avg_views": "views", "avg_likes": "likes", "avg_comments": "comment_count"}
     per_id = videos.groupBy("country", "category_id").agg(
-        F.count("video_id").alias("video_count"), *(part for count in means.values() for part in _mean_parts(count))
+        F.count("video_id").alias("video_count"), *(part for count in means.values() for part in mean_parts(count))
     )
     return (
         with_category_name(per_id, categories)
         .groupBy("country", "category_name")
-        .agg(F.sum("video_count").alias("video_count"), *(_mean(count).alias(name) for name, count in means.items()))
+        .agg(
+            F.sum("video_count").alias("video_count"),
+            *(mean_of_parts(count).alias(name) for name, count in means.items()),
+        )
         .orderBy("country", F.desc("video_count"), F.asc_nulls_last("category_name"))
     )
 
@@ -60,7 +63,8 @@ def top_channels(videos: DataFrame, k: int = TOP_CHANNELS) -> DataFrame:
     channels = videos.groupBy("country", "channel_title").agg(
         sum_or_zero("views").alias("total_views"), F.count("video_id").alias("video_count")
     )
-    return _most_viewed(channels, k).select("country", "rank", "channel_title", "total_views", "video_count")
+    top = _most_viewed(channels, "channel_title", k)
+    return top.select("country", "rank", "channel_title", "total_views", "video_count")
 
 
 def monthly_trend(videos: DataFrame) -> DataFrame:
@@ -74,7 +78,8 @@ def monthly_trend(videos: DataFrame) -> DataFrame:
 
 def top_videos_by_views(videos: DataFrame, k: int = TOP_VIDEOS) -> DataFrame:
     """Each country's ``k`` most viewed rows; the earlier row wins a tie."""
-    return _top_rows(videos, "views", k).select("country", "rank", "row_ord", "video_id", "title", "channel_title", "views")
+    top = _top_rows(videos, "views", k)
+    return top.select("country", "rank", "row_ord", "video_id", "title", "channel_title", "views")
 
 
 def top_videos_by_engagement(videos: DataFrame, k: int = TOP_VIDEOS) -> DataFrame:
@@ -117,26 +122,24 @@ def results(videos: DataFrame, categories: DataFrame) -> dict[str, Callable[[],
 
 def panels(videos: DataFrame, categories: DataFrame) -> DataFrame:
     """The same four figures per country for ``all`` rows and for each ``category``, ``month`` and top ``channel``."""
-    rows = _rated(videos)
+    labels = {
+        "all": F.lit(None).cast("string"),
+        "category": F.col("category_name"),
+        "month": publish_month(),
+    }
+    memberships = F.create_map(*(part for name, label in labels.items() for part in (F.lit(name), label)))
 
-    def figures(source: DataFrame, *labels: Column | str) -> DataFrame:
-        return source.groupBy("country", *labels).agg(
+    def figures(labelled: DataFrame) -> DataFrame:
+        return labelled.groupBy("country", "panel", "label").agg(
             F.count("*").alias("row_count"),
             F.count("video_id").alias("video_count"),
             sum_or_zero("views").alias("total_views"),
-            F.avg("engagement_rate").alias("avg_engagement_pct"),
+            F.avg(engagement_rate()).alias("avg_engagement_pct"),
         )
 
-    def panel(name: str, groups: DataFrame, label: Column) -> DataFrame:
-        measures = ["row_count", "video_count", "total_views", "avg_engagement_pct"]
-        return groups.select("country", F.lit(name).alias("panel"), label.alias("label"), *measures)
-
-    return (
-        panel("all", figures(rows), F.lit(None).cast("string"))
-        .union(panel("category", figures(with_category_name(rows, categories), "category_name"), F.col("category_name")))
-        .union(panel("month", figures(rows, publish_month().alias("month")), F.col("month")))
-        .union(panel("channel", _most_viewed(figures(rows, "channel_title"), TOP_CHANNELS), F.col("channel_title")))
-    )
+    whole = figures(with_category_name(videos, categories).select("*", F.explode(memberships).alias("panel", "label")))
+    channels = figures(videos.withColumns({"panel": F.lit("channel"), "label": F.col("channel_title")}))
+    return whole.union(_most_viewed(channels, "label", TOP_CHANNELS).drop("rank"))
 
 
 def _rated(videos: DataFrame) -> DataFrame:
@@ -147,14 +150,5 @@ def _top_rows(videos: DataFrame, measure: str, k: int) -> DataFrame:
     return top_per_group(videos.where(F.col(measure).isNotNull()), ["country"], [F.desc(measure), "row_ord"], k)
 
 
-def _most_viewed(channels: DataFrame, k: int) -> DataFrame:
-    named = channels.where(F.col("channel_title").isNotNull())
-    return top_per_group(named, ["country"], [F.desc("total_views"), "channel_title"], k)
-
-
-def _mean_parts(name: str) -> list[Column]:
-    return [F.sum(F.col(name).cast("double")).alias(f"{name}_sum"), F.count(name).alias(f"{name}_count")]
-
-
-def _mean(name: str) -> Column:
-    return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
+def _most_viewed(channels: DataFrame, title: str, k: int) -> DataFrame:
+    return top_per_group(channels.where(F.col(title).isNotNull()), ["country"], [F.desc("total_views"), title], k)

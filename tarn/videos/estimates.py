@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tarn.functions.dates import month_label
 from tarn.operators.box import box_statistics
-from tarn.videos.columns import engagement_rate, has_real_id, trending_day
+from tarn.operators.sketching import with_few_tasks
+from tarn.videos.columns import engagement_rate, real_id, trending_day
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -37,12 +38,13 @@ def distinct_videos(videos: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
     return (
-        videos.withColumn("day", trending_day())
+        with_few_tasks(videos)
+        .withColumn("day", trending_day())
         .dropna(subset="day")
         .groupBy("country", F.trunc("day", "month").alias("month"))
         .agg(
             F.count("*").alias("rows"),
-            sketch(F.when(has_real_id(), F.col("video_id"))).alias("videos"),
+            sketch(real_id()).alias("videos"),
             sketch(F.col("channel_title")).alias("channels"),
         )
         .withColumn("month", month_label(F.col("month")))
@@ -62,7 +64,7 @@ def frequent_channels(videos: DataFrame, min_share: float = 0.005) -> DataFrame:
     candidates, among them every such channel. Only these are counted, so the long tail is never shuffled.
     """
     titles = videos.select("channel_title").dropna()
-    candidates = titles.freqItems(["channel_title"], min_share / 2).first()[0]
+    candidates = with_few_tasks(titles).freqItems(["channel_title"], min_share / 2).first()[0]
     title = F.col("channel_title")
     counts = titles.groupBy(F.when(title.isin(candidates), title).alias("channel_title")).agg(
         F.count("*").alias("approx_rows")

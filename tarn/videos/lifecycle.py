@@ -133,7 +133,8 @@ def time_to_trend(videos: DataFrame, categories: DataFrame) -> DataFrame:
         with_category_name(waits, categories)
         .groupBy(*group, "wait")
         .count()
-        .withColumns({"so_far": F.sum("count").over(whole_group.orderBy("wait")), "all": F.sum("count").over(whole_group)})
+        .withColumn("so_far", F.sum("count").over(whole_group.orderBy("wait")))
+        .withColumn("all", F.sum("count").over(whole_group))
     )
 
     def percentile(percent: int) -> Column:

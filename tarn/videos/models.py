@@ -2,7 +2,6 @@
 
 from datetime import date, datetime
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import Column, DataFrame, Window
@@ -11,21 +10,23 @@ from pyspark.sql import functions as F
 from tarn.functions.numbers import clamp, or_zero
 from tarn.operators.ranking import current_rows, first_per_key
 from tarn.operators.regression import fit_linear
+from tarn.operators.sketching import with_few_tasks
 from tarn.scratch import checkpoint
 from tarn.videos.columns import has_real_id, publish_day, sightings, with_known_category
 from tarn.videos.lifecycle import VIDEO, VIDEO_DAY
 
 # Terms are hashed, so the model has a fixed size whatever the vocabulary.
 _TERM_BUCKETS = 2**16
-_SMOOTHING = 0.1
+_SMOOTHING = 0.3
 
 # Views that fall, or grow more than about fourfold in a day, are counting errors that should not steer the fit.
 _PLAUSIBLE_LOG_GROWTH = (0.0, 1.5)
 
 
 def predict_category(videos: DataFrame, categories: DataFrame, train_before: datetime) -> DataFrame:
-    """Predict categories from title, tags, description and channel, with multinomial naive Bayes.
+    """Predict categories from title, tags, description and channel.
 
+    The model is complement naive Bayes (Rennie et al., 2003), which copes with categories of very unequal size.
     Each video is represented by its first row. Those loaded before ``train_before`` whose category the lookup
     knows are the training set; all others are returned, with their ``known_category`` for comparison.
     """
@@ -42,9 +43,11 @@ def predict_category(videos: DataFrame, categories: DataFrame, train_before: dat
 
     labels = StringIndexer(inputCol="known_category", outputCol="label").fit(training)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_BUCKETS, binary=True)
-    model = Pipeline(stages=[hashing, NaiveBayes(smoothing=_SMOOTHING)]).fit(labels.transform(training))
+    learner = NaiveBayes(modelType="complement", smoothing=_SMOOTHING)
+    model = learner.fit(hashing.transform(labels.transform(with_few_tasks(training))))
     predicted = F.get(F.lit(list(labels.labels)), F.col("prediction").cast("int"))
-    return model.transform(others).select("video_id", "known_category", predicted.alias("predicted_category"))
+    scored = model.transform(hashing.transform(others))
+    return scored.select("video_id", "known_category", predicted.alias("predicted_category"))
 
 
 def predict_next_day_views(videos: DataFrame, train_before: date) -> DataFrame:
@@ -87,11 +90,7 @@ def predict_next_day_views(videos: DataFrame, train_before: date) -> DataFrame:
 
 
 def _terms() -> Column:
-    """The words of each text field, marked with their field, and the channel as a whole."""
-
-    def words(field: str) -> Column:
-        found = F.regexp_extract_all(F.lower(F.coalesce(field, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-        return F.transform(F.array_distinct(found), lambda word: F.concat(F.lit(f"{field}:"), word))
-
-    channel = F.array(F.concat_ws(":", F.lit("channel"), "channel_title"))
-    return F.concat(words("title"), words("tags"), words("description"), channel)
+    """The distinct words of title, tags and description, in any script, and the channel as a whole."""
+    text = F.lower(F.concat_ws(" ", "title", "tags", "description"))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    return F.array_append(words, F.concat_ws("", F.lit("channel:"), "channel_title"))

@@ -116,9 +116,9 @@ class Delivery:
     file: ParsedFile
 
 
-def judge(deliveries: list[dict]) -> list[Delivery]:
+def check(deliveries: list[dict]) -> list[Delivery]:
     """The deliveries in order of arrival, each with its status and whether it fits its table."""
-    first_header, judged = {}, []
+    first_header, checked = {}, []
     for row in sorted(deliveries, key=lambda row: (row["arrived_at"], row["file_id"])):
         feed = FEED_OF.get(row["folder"])
         file = parse(row["file_bytes"], feed is not None and feed.latin1_fallback)
@@ -129,14 +129,14 @@ def judge(deliveries: list[dict]) -> list[Delivery]:
             status = "bad_name" if not is_name(table) else file.damage or ("ok" if good_header else "bad_header")
         fits = status == "ok" and set(first_header.setdefault(table, file.header)) == set(file.header)
         size = len(row["file_bytes"])
-        judged.append(Delivery(row["file_id"], row["folder"], row["file_name"], size, table, status, fits, file))
-    return judged
+        checked.append(Delivery(row["file_id"], row["folder"], row["file_name"], size, table, status, fits, file))
+    return checked
 
 
-def load(judged: list[Delivery], folder: str, accept=lambda delivery: delivery.fits):
+def load(checked: list[Delivery], folder: str, accept=lambda delivery: delivery.fits):
     """Apply a folder's files one by one. Returns ``{table: {key: (file_id, record_no, row)}}`` and a report."""
     tables, report = {}, []
-    for delivery in judged:
+    for delivery in checked:
         if delivery.folder != folder or delivery.status == "ignored":
             continue
         fallback = "latin1" if FEED_OF[folder].latin1_fallback else None

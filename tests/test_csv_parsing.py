@@ -63,7 +63,7 @@ def reassembled(parts, identity="file_id"):
 
 def random_files(count, seed):
     rng = random.Random(seed)
-    pieces = [b",", b",", b"\n", b"\n", b"\r\n", b"\r", b'"', b'"', b'""', b',"', b"ab", b"NA", b" ", b"\\", b"\xc3\xa9"]
+    pieces = [b",", b"\n", b'"'] * 2 + [b"\r\n", b"\r", b'""', b',"', b"ab", b"NA", b" ", b"\\", b"\xc3\xa9"]
     files = []
     for _ in range(count):
         start = rng.choice([b"", BOM]) + rng.choice([b"", b"a,b,c,d,e,f,g,h,i\n", b'"a\n\nb",c,d,e,f,g,h,i,j\n'])
@@ -83,9 +83,8 @@ def test_damaged_files(spark):
 
 def test_huge_fields_and_records_need_no_deep_stack(spark):
     text = 'q""\n\r,' * 200_000
-    content = f'a\n"{text}"\n'.encode()
-    wide = b",".join([b'"x"'] * 50_000)
-    assert reassembled(parse_files(as_files(spark, [content, wide]))) == dict(enumerate(map(csv_model.parse, [content, wide])))
+    contents = [f'a\n"{text}"\n'.encode(), b",".join([b'"x"'] * 50_000)]
+    assert reassembled(parse_files(as_files(spark, contents))) == dict(enumerate(map(csv_model.parse, contents)))
 
 
 @pytest.mark.parametrize("large_file_bytes", ["1000000", "16", "64"])

@@ -4,6 +4,7 @@ import json
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,7 +60,8 @@ def test_distinct_counts_are_close_and_ignore_repeats(videos):
         .cube("country", "month")
         .agg(F.count("*"), F.count_distinct(F.nullif("video_id", F.lit("#NAME?"))), F.count_distinct("channel_title"))
     )
-    estimated, true = ({row[:2]: row[2:] for row in rows.collect()} for rows in (estimates.distinct_videos(videos), exact))
+    true = {row[:2]: row[2:] for row in exact.collect()}
+    estimated = {row[:2]: row[2:] for row in estimates.distinct_videos(videos).collect()}
     assert estimated.keys() == true.keys()
     for group, (rows, *distinct) in true.items():
         assert estimated[group][0] == rows
@@ -92,7 +94,7 @@ def test_a_sample_of_small_tables_is_exact(spark, awkward_dir):
     expected = []
     for table in ROW_TABLES:
         rows = read_rows(table, awkward_dir)
-        expected += [(table.name, name, len(rows), sum(is_missing(row[name]) for row in rows) / len(rows)) for name in rows[0]]
+        expected += [(table.name, name, len(rows), fmean(is_missing(row[name]) for row in rows)) for name in rows[0]]
     assert_same_rows(quality.approx_profile_from_sample(spark, awkward_dir), expected)
 
 

@@ -2,18 +2,18 @@
 
 import pytest
 
-from tarn.plans import files, streams
+from tarn.plans import equivalent_sql, files, streams
 from tarn.sources.csv_files import LARGE_FILE_SETTING
-from tarn.sources.dataset import CATEGORIES, DELIVERIES, REQUESTS, VIDEO_FILE_COLUMNS
+from tarn.sources.dataset import CATEGORIES, DELIVERIES, REGION_TOTALS, REQUESTS, VIDEO_FILE_COLUMNS, WORLD_DAYS
 from tests import csv_model
 from tests.csv_model import boolean, integer, whole_number
-from tests.datasets import read_rows
-from tests.support import SPREAD_OUT, assert_same_rows, settings
+from tests.datasets import read_rows, write_dataset
+from tests.support import SPREAD_OUT, assert_matches_sql, assert_same_rows, settings
 
 
 @pytest.fixture(scope="module")
-def judged(sample_dir):
-    return csv_model.judge(read_rows(DELIVERIES, sample_dir))
+def checked(sample_dir):
+    return csv_model.check(read_rows(DELIVERIES, sample_dir))
 
 
 @pytest.fixture(scope="module")
@@ -48,18 +48,18 @@ def assert_holds(lake, uploads):
         assert_same_rows(stored, [[readers[kind](value) for kind, value in zip(types, row)] for row in file.padded()])
 
 
-def test_validation(spark, sample_dir, judged):
+def test_validation(spark, sample_dir, checked):
     def counts(file):
         return len(file.records), sum(len(record) < len(file.header) for record in file.records)
 
     expected = [
         (d.file_id, d.table, d.size, d.file.is_utf8, d.status, *(counts(d.file) if d.status == "ok" else (None, None)))
-        for d in judged
+        for d in checked
     ]
     assert_same_rows(files.validate_landing_files(spark, sample_dir), expected)
 
 
-def test_video_records(spark, sample_dir, judged, either_way):
+def test_video_records(spark, sample_dir, checked, either_way):
     expected = [
         (
             d.file_id,
@@ -69,16 +69,16 @@ def test_video_records(spark, sample_dir, judged, either_way):
             integer(row.get("views")),
             boolean(row.get("comments_disabled")),
         )
-        for d in judged
+        for d in checked
         if d.folder == "youtube" and d.status == "ok"
         for record_no, row in enumerate(d.file.rows(), start=1)
     ]
     assert_same_rows(files.read_video_records(spark, sample_dir), expected)
 
 
-def test_schema_drift(spark, sample_dir, judged):
+def test_schema_drift(spark, sample_dir, checked):
     baselines, expected = {}, []
-    for d in (d for d in judged if d.status == "ok"):
+    for d in (d for d in checked if d.status == "ok"):
         now = {name: position for position, name in enumerate(d.file.header, start=1)}
         then = baselines.setdefault(d.table, now)
         for name in now | then:
@@ -88,9 +88,9 @@ def test_schema_drift(spark, sample_dir, judged):
     assert_same_rows(files.schema_drift_report(spark, sample_dir), expected)
 
 
-def test_widened_schemas(spark, sample_dir, judged):
+def test_widened_schemas(spark, sample_dir, checked):
     tables = {}
-    for d in (d for d in judged if d.fits):
+    for d in (d for d in checked if d.fits):
         for name, values in tables.setdefault(d.table, {name: [] for name in d.file.header}).items():
             values += [row[name] for row in d.file.rows()]
     expected = [
@@ -101,28 +101,47 @@ def test_widened_schemas(spark, sample_dir, judged):
     assert_same_rows(files.widened_table_schemas(spark, sample_dir), expected)
 
 
-def test_summary_of_loaded_videos(spark, sample_dir, judged):
+def test_summary_of_loaded_videos(spark, sample_dir, checked):
     names = {row["category_id"]: row["category_name"] for row in read_rows(CATEGORIES, sample_dir)}
     expected = []
-    for table, stored in csv_model.load(judged, "youtube")[0].items():
+    for table, stored in csv_model.load(checked, "youtube")[0].items():
         rows = [
             [whole_number(row.get(name)) for name in ("category_id", "views", "likes", "comment_count")]
             for _, _, row in stored.values()
         ]
         categories = sorted(names.get(category, str(category)) for category, *_ in rows if category is not None)
-        rates = [(likes + comments) / views * 100 for _, views, likes, comments in rows if views and None not in (likes, comments)]
+        rates = [sum(reactions) / views * 100 for _, views, *reactions in rows if views and None not in reactions]
         views = sum(row[1] or 0 for row in rows)
         expected.append((table, len(rows), views, max(categories, key=categories.count), sum(rates) / len(rates)))
     assert_same_rows(files.files_to_video_summary(spark, sample_dir), expected)
 
 
-def test_streamed_video_files(spark, sample_dir, judged):
+def test_dashboard_of_loaded_epidemic_files(spark, sample_dir, checked, tmp_path):
+    tables = csv_model.load(checked, "corona")[0]
+
+    def as_rows(table, label, counts):
+        return [
+            {table.key[0]: row[label], **{name: whole_number(row[header]) for name, header in counts.items()}}
+            for _, _, row in tables[table.name].values()
+        ]
+
+    figures = ("cases", "deaths", "recovered")
+    totals = {"population": "Population", **{f"total_{name}": f"Total{name.title()}" for name in figures}}
+    rows = {
+        REGION_TOTALS: as_rows(REGION_TOTALS, "Country/Region", totals),
+        WORLD_DAYS: as_rows(WORLD_DAYS, "Date", {f"new_{name}": f"New {name}" for name in figures}),
+    }
+    panels = files.files_to_covid_dashboard(spark, sample_dir)
+    assert_matches_sql(panels, equivalent_sql()["covid_dashboard_refresh"], write_dataset(tmp_path, rows))
+
+
+def test_streamed_video_files(spark, sample_dir, checked):
     def has_video_columns(delivery):
         return delivery.status == "ok" and set(delivery.file.header) == set(VIDEO_FILE_COLUMNS)
 
     expected = [
         (table, row["video_id"], file_id, record_no, row["title"], integer(row["views"]))
-        for table, stored in csv_model.load(judged, "youtube", has_video_columns)[0].items()
+        for table, stored in csv_model.load(checked, "youtube", has_video_columns)[0].items()
         for file_id, record_no, row in stored.values()
     ]
     assert_same_rows(streams.stream_ingest_videos(spark, sample_dir), expected)

@@ -1,17 +1,21 @@
 """Every job that SQL can state gives the same columns, types and rows as DuckDB."""
 
+import re
+
 import pytest
 
 from tarn.plans import equivalent_sql
 from tarn.plans.catalog import JOBS
-from tests.support import SPREAD_OUT, assert_matches_sql, settings
+from tests.support import SPREAD_OUT, assert_matches_sql, physical_plan, settings
 
 SQL = equivalent_sql()
 
 
 @pytest.mark.parametrize("job", SQL)
 def test_sample_data(spark, sample_dir, job):
-    assert_matches_sql(JOBS[job](spark, sample_dir), SQL[job], sample_dir)
+    result = JOBS[job](spark, sample_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, SQL[job], sample_dir)
 
 
 @pytest.mark.parametrize("job", SQL)

@@ -8,11 +8,12 @@ import pytest
 
 from tarn.epidemic.tables import loaded_records
 from tarn.ingest import hourly
-from tarn.ingest.feeds import VIDEO_FEED
+from tarn.ingest.feeds import VIDEO_FEED, Feed
 from tarn.ingest.hourly import INGESTION_LOG, RunInProgress, exclusive_run, run_ingestion
 from tarn.ingest.keyed_tables import SOURCE, read_feed
-from tarn.ingest.loader import BadFile, ingest_covid, ingest_videos
-from tarn.sources.csv_files import LARGE_FILE_SETTING
+from tarn.ingest.loader import ingest_covid, ingest_videos, load_deliveries
+from tarn.sources.csv_files import LARGE_FILE_SETTING, BadFile
+from tarn.sources.landing import read_folder
 from tests.support import SPREAD_OUT, assert_same_rows, settings
 from tests.test_lake import folders, in_new_session
 
@@ -107,6 +108,13 @@ def test_any_distinct_header_names_can_be_stored(spark, landing, lake):
     assert loaded_records(lake).first().report_date == "d1"
 
 
+def test_a_feed_without_a_key_keeps_every_record_once(spark, landing, lake):
+    deliver(landing, "notes.csv", b"n\n1\n1\n2\n")
+    for _ in range(2):
+        load_deliveries(read_folder(spark, str(landing), "raw"), lake, Feed("raw", default_key=()))
+        assert_same_rows(lake.read("notes").drop(SOURCE), [(1,), (1,), (2,)])
+
+
 def test_a_table_that_someone_uploaded_is_not_overwritten(spark, landing, lake):
     lake.replace("day_wise", spark.range(3))
     deliver(landing / "corona", "day_wise.csv", b"Date\nd1\n")

@@ -7,7 +7,6 @@ from statistics import fmean
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tarn.epidemic.curves import cluster_curves, detect_waves
 from tarn.epidemic.forecast import forecast_cases
@@ -106,8 +105,8 @@ def test_forecasts_beat_the_recent_mean(spark, large_dir, observed):
     assert all(0 <= row.forecast_cases < math.inf for row in forecasts)
 
     def error(estimate):
-        judged = [row for row in forecasts if row.actual_cases is not None]
-        return fmean(abs(math.log((1 + row[estimate]) / (1 + row.actual_cases))) for row in judged)
+        scored = [row for row in forecasts if row.actual_cases is not None]
+        return fmean(abs(math.log((1 + row[estimate]) / (1 + row.actual_cases))) for row in scored)
 
     assert error("forecast_cases") <= 0.75 * error("baseline_cases")
 
@@ -125,7 +124,7 @@ def test_forecasts_ignore_the_forecast_week_and_cover_regions_that_fell_silent(s
 def test_clusters_are_compact_and_settled(spark, large_dir, observed):
     weekly = {}
     for region, series in observed.items():
-        weeks = [((when - FIRST_DAY).days // 7, cases) for when, cases in series.items() if FIRST_DAY <= when < day(119)]
+        weeks = [(offset // 7, series[day(offset)]) for offset in range(119) if day(offset) in series]
         if len(weeks) >= 60 and any(cases for _, cases in weeks):
             weekly[region] = np.bincount(*zip(*weeks), minlength=17)
 
@@ -143,8 +142,8 @@ def test_clusters_are_compact_and_settled(spark, large_dir, observed):
 
 
 def test_curves_of_one_shape_share_a_cluster_whatever_their_size(spark):
-    series = {"small": [1] * 7 + [3] * 7, "large": [100] * 7 + [300] * 7, "falling": [9] * 7 + [0] * 7, "none": [0] * 14}
-    rows = {row.country_region: row for row in cluster_curves(region_days(spark, series), FIRST_DAY, 2, min_days=14).collect()}
+    series = {"small": range(119), "large": range(0, 11_900, 100), "falling": range(119, 0, -1), "none": [0] * 119}
+    rows = {row.country_region: row for row in cluster_curves(region_days(spark, series), FIRST_DAY, 17).collect()}
     assert rows.keys() == {"small", "large", "falling"}
     assert rows["small"].cluster_no == rows["large"].cluster_no != rows["falling"].cluster_no
     assert {row.distance for row in rows.values()} == {0}
@@ -158,7 +157,8 @@ def test_planted_waves_are_found_through_weekends_backlogs_and_gaps(spark):
         return cases
 
     planted = {"two": (30, 90), "one": (45,), "flat": (), "past its peak": (0,), "still rising": (121,)}
-    waves = sorted(detect_waves(region_days(spark, {name: series(*peaks) for name, peaks in planted.items()})).collect())
+    reports = region_days(spark, {name: series(*peaks) for name, peaks in planted.items()})
+    waves = sorted(detect_waves(reports).collect())
     for name, peaks in planted.items():
         found = [wave for wave in waves if wave.country_region == name]
         assert [(wave.peak_day - FIRST_DAY).days for wave in found] == pytest.approx(peaks, abs=3)

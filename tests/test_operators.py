@@ -1,7 +1,7 @@
 """The distributed operators agree with their single-task or plain Python counterparts."""
 
 import random
-import statistics
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarn.operators import joins
 from tarn.operators.box import box_statistics, outliers
 from tarn.operators.components import smallest_connected
-from tarn.operators.joins import broadcast_if_small, with_group_summary
+from tarn.operators.joins import broadcast_if_small, update_matching, with_group_summary
 from tarn.operators.ordered import rank_descending, running_totals, with_previous
 from tarn.operators.peeling import peel_outliers
 from tests.support import SPREAD_OUT, assert_same_rows, physical_plan, settings
@@ -65,7 +65,8 @@ def test_previous_row(skewed):
 
 def test_ties_that_span_slices_share_a_rank(skewed):
     result = rank_descending(skewed, ["key"], "score", spread_by="id")
-    assert_same_rows(result, skewed.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy(F.desc("score")))))
+    expected = F.rank().over(Window.partitionBy("key").orderBy(F.desc("score")))
+    assert_same_rows(result, skewed.withColumn("rank", expected))
     assert largest_share(result.where("key IS NULL")) < 0.6
 
 
@@ -76,9 +77,24 @@ def test_group_summary_spreads_a_hot_group(skewed):
 
 
 def test_only_small_tables_are_broadcast(spark, skewed, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     assert "Broadcast" in physical_plan(skewed.join(broadcast_if_small(spark.range(10)), "id"))
-    assert "Broadcast" not in physical_plan(skewed.join(broadcast_if_small(spark.range(11)), "id"))
+    few_but_wide = spark.range(2).withColumn("text", F.repeat(F.lit("x"), 600))
+    assert "Broadcast" not in physical_plan(skewed.join(broadcast_if_small(few_but_wide), "id"))
+
+
+@pytest.mark.parametrize(("limit", "merged_rows"), [(1000, 5), (10, 103)])
+def test_a_small_batch_is_merged_with_its_matching_rows_only(spark, monkeypatch, limit, merged_rows):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    table = spark.range(100).selectExpr("nullif(id, 0) AS key", "1L AS n")
+    batch = spark.sql("SELECT * FROM VALUES (NULL, 5L), (1L, 5L), (100L, 5L) AS batch(key, n)")
+
+    def add_up(rows):
+        assert rows.count() == merged_rows
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    expected = dict.fromkeys(range(2, 100), 1) | {None: 6, 1: 6, 100: 5}
+    assert_same_rows(update_matching(table, batch, ["key"], add_up), expected.items())
 
 
 def test_box_of_one_to_eight(spark):
@@ -116,7 +132,7 @@ def test_peeling_runs_until_nothing_is_removed(spark):
         kept, steps = values, 0
         while len(inside := box(kept)[-1]) < len(kept):
             kept, steps = inside, steps + 1
-        expected.append((group, steps, len(kept), len(values) - len(kept), min(kept), max(kept), statistics.fmean(kept)))
+        expected.append((group, steps, len(kept), len(values) - len(kept), min(kept), max(kept), fmean(kept)))
     assert_same_rows(peel_outliers(grouped(spark, values_of), "group", "value"), expected)
 
 

@@ -2,8 +2,8 @@
 
 import pytest
 
-from tarn.ingest.loader import BadFile
 from tarn.ingest.uploads import apply_requests, import_csv, preview_csv, read_csv
+from tarn.sources.csv_files import BadFile
 from tarn.sources.dataset import REQUESTS
 from tarn.sources.lake import InvalidTableName
 from tests.datasets import frame, hours
