@@ -138,4 +138,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _new_session() -> SparkSession:
-    return SparkSession.builder.appName("tarn").config("spark.ui.enabled", "false").getOrCreate()
+    return (
+        SparkSession.builder.appName("tarn")
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )

@@ -29,6 +29,8 @@ def test_empty_tables(spark, empty_dir, job):
     result = JOBS[job](spark, empty_dir)
     if job in SQL:
         assert_matches_sql(result, SQL[job], empty_dir)
+    elif job == "files_to_covid_dashboard":
+        assert_matches_sql(result, SQL["covid_dashboard_refresh"], empty_dir)
     elif job == "approx_profile_from_sample":
         assert {(row.sample_rows, row.null_share) for row in result.collect()} == {(0, None)}
     else:
