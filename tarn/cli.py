@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             else:
                 print(name)
                 result.show(options.rows, truncate=60)
-    except (BadFile, InvalidTableName, RunInProgress, TableNotFound) as refusal:
+    except (BadFile, FileNotFoundError, InvalidTableName, RunInProgress, TableNotFound) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

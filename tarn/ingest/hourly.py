@@ -56,8 +56,11 @@ def run_ingestion(
         report = with_table_sizes(load_deliveries(deliveries, lake, feed, strict), lake, feed)
         lake.append(INGESTION_LOG, report.withColumns({"folder": F.lit(feed.folder), **run}))
 
+    feeds = [feed for feed in FEEDS if Location(spark, f"{landing_root}/{feed.folder}").exists()]
+    if not feeds:
+        raise FileNotFoundError(f"{landing_root} has no folder {' or '.join(feed.folder for feed in FEEDS)}")
     with exclusive_run(lake):
-        for feed in FEEDS:
+        for feed in feeds:
             _with_retries(partial(load, feed), retries, retry_delay)
     return lake.read(INGESTION_LOG).where(F.col("run_id") == run["run_id"])
 

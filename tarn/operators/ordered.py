@@ -18,33 +18,31 @@ from tarn.functions.numbers import or_zero
 from tarn.operators.ranking import Order
 from tarn.scratch import checkpoint
 
-_PIECE = ["_group", "_slice"]
+# The part of one group that lies in one slice.
+_PIECE = ["_slice", "_group"]
 
 
 def running_totals(
     rows: DataFrame, by: Sequence[str], order_by: Order, totals: Mapping[str, Column | str]
 ) -> DataFrame:
     """Add each of ``totals``: the sum of a value over the group's rows up to this one, nulls counting as 0."""
-    so_far = Window.partitionBy(*_PIECE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    local = {name: or_zero(F.sum(value).over(so_far)) for name, value in totals.items()}
-    pieces = checkpoint(_sliced(rows, by, order_by).withColumns(local))
-
+    pieces = _sliced(rows, by, order_by)
     sums = pieces.groupBy(*_PIECE).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
     carry = F.struct(*(F.sum(name).over(_earlier_slices()).alias(name) for name in totals))
-    corrected = {name: F.col(name) + or_zero(F.col("_carry")[name]) for name in totals}
-    return _with_carry(pieces, sums, carry).withColumns(corrected).drop("_carry")
+
+    so_far = _within_piece().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        name: or_zero(F.col("_carry")[name]) + or_zero(F.sum(value).over(so_far)) for name, value in totals.items()
+    }
+    return _finish(pieces, sums, carry, running)
 
 
 def with_previous(rows: DataFrame, by: Sequence[str], order_by: Order, fields: Sequence[str]) -> DataFrame:
     """Add ``previous``: a struct of ``fields`` from the group's preceding row, null for its first row."""
-    value = F.struct(*columns(fields))
-    in_order = Window.partitionBy(*_PIECE).orderBy(*order_by)
-    local = {"previous": F.lag(value).over(in_order), "_place": F.row_number().over(in_order)}
-    pieces = checkpoint(_sliced(rows, by, order_by).withColumns(local))
-
-    ends = pieces.groupBy(*_PIECE).agg(F.max_by(value, "_place").alias("_last"))
-    carried = _with_carry(pieces, ends, F.last("_last").over(_earlier_slices()))
-    return carried.withColumn("previous", F.coalesce("previous", "_carry")).drop("_carry", "_place")
+    pieces, value = _sliced(rows, by, order_by), F.struct(*columns(fields))
+    ends = pieces.groupBy(*_PIECE).agg(F.max_by(value, "_place").alias("last"))
+    previous = F.coalesce(F.lag(value).over(_within_piece()), "_carry")
+    return _finish(pieces, ends, F.last("last").over(_earlier_slices()), {"previous": previous})
 
 
 def rank_descending(rows: DataFrame, by: Sequence[str], value: str, spread_by: str) -> DataFrame:
@@ -52,33 +50,50 @@ def rank_descending(rows: DataFrame, by: Sequence[str], value: str, spread_by: s
 
     Rows with equal values share a rank, but are still spread over slices by the column ``spread_by``.
     """
-    local_rank = F.rank().over(Window.partitionBy(*_PIECE).orderBy(F.desc(value)))
-    pieces = checkpoint(_sliced(rows, by, [F.desc(value), spread_by]).withColumn("rank", local_rank))
-
+    pieces = _sliced(rows, by, [F.desc(value), spread_by])
+    above_lowest = F.min(F.struct(value, "_place"))["_place"] - F.min("_place")
     ends = (
         pieces.groupBy(*_PIECE)
-        .agg(F.count("*").alias("size"), F.min(value).alias("lowest"), F.max("rank").alias("lowest_rank"))
+        .agg(F.count("*").alias("size"), F.min(value).alias("lowest"), above_lowest.alias("above_lowest"))
         .withColumn("offset", or_zero(F.sum("size").over(_earlier_slices())))
     )
     # A tie that runs over several slices keeps the rank that it got in the first of them.
-    tie = F.struct("lowest", (F.col("offset") + F.col("lowest_rank")).alias("rank"))
-    carried = _with_carry(pieces, ends, F.struct("offset", F.min(tie).over(_earlier_slices()).alias("tie")))
+    tie = F.struct("lowest", (F.col("offset") + F.col("above_lowest") + 1).alias("rank"))
+    carry = F.struct("offset", F.min(tie).over(_earlier_slices()).alias("tie"))
+
+    local_rank = F.rank().over(Window.partitionBy(*_PIECE).orderBy(F.desc(value)))
     continues_tie = F.col(value) == F.col("_carry.tie.lowest")
-    rank = F.when(continues_tie, F.col("_carry.tie.rank")).otherwise(F.col("rank") + or_zero("_carry.offset"))
-    return carried.withColumn("rank", rank).drop("_carry")
+    rank = F.when(continues_tie, F.col("_carry.tie.rank")).otherwise(or_zero("_carry.offset") + local_rank)
+    return _finish(pieces, ends, carry, {"rank": rank})
 
 
 def _sliced(rows: DataFrame, by: Sequence[str], order_by: Order) -> DataFrame:
-    group = F.struct(*columns(by)) if by else F.lit(0)
-    ranges = rows.repartitionByRange(*columns(by), *order_by)
-    return ranges.withColumns({"_group": group, "_slice": F.spark_partition_id()})
+    """Range boundaries come from sampling, so the slices are pinned down before anything reads them twice."""
+    order = [*columns(by), *order_by]
+    position = {
+        "_group": F.struct(*columns(by)) if by else F.lit(0),
+        "_slice": F.spark_partition_id(),
+        "_place": F.monotonically_increasing_id(),
+    }
+    return checkpoint(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(position))
+
+
+def _within_piece() -> WindowSpec:
+    return Window.partitionBy(*_PIECE).orderBy("_place")
 
 
 def _earlier_slices() -> WindowSpec:
     return Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_carry(pieces: DataFrame, summaries: DataFrame, carry: Column) -> DataFrame:
+def _finish(pieces: DataFrame, summaries: DataFrame, carry: Column, results: Mapping[str, Column]) -> DataFrame:
+    """Evaluate ``results`` with one task per slice. ``_carry`` is null in a group's first piece."""
     began_earlier = F.count("*").over(_earlier_slices()) > 0
     carries = summaries.select(*_PIECE, F.when(began_earlier, carry).alias("_carry")).dropna(subset="_carry")
-    return pieces.join(F.broadcast(carries), _PIECE, "left").drop(*_PIECE)
+    slices = pieces.rdd.getNumPartitions()
+    if slices > 1:
+        pieces = pieces.repartitionById(slices, F.col("_slice"))
+    else:
+        # Adaptive execution found that all rows fit one slice, so there is nothing to move or to carry.
+        pieces, carries = pieces.coalesce(1), carries.limit(0)
+    return pieces.join(F.broadcast(carries), _PIECE, "left").withColumns(results).drop(*_PIECE, "_place", "_carry")

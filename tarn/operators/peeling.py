@@ -2,7 +2,7 @@
 
 What remains of a group is always an unbroken span of its sorted values. The distinct values are therefore
 ranked once, across the cluster, and written in order; peeling only moves the two ends of each span. A step
-costs two lookups that skip all but a few Parquet row groups and return at most six numbers per group. That
+costs two lookups that skip all but a few Parquet pages and return at most six numbers per group. That
 suits a few very large groups, such as countries.
 """
 

@@ -81,7 +81,7 @@ def resume_stopped_load(
     interrupted.stage(1)
     stopped = checkpoint(as_read("stopped"))
 
-    BatchedLoad(lake, table, rows, REGION_DAYS.key, boundaries).run()
+    BatchedLoad(Lake.open(spark, lake.path, lake.database), table, rows, REGION_DAYS.key, boundaries).run()
     return stopped.union(as_read("finished"))
 
 

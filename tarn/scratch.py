@@ -11,8 +11,8 @@ from tarn.sources.filesystem import OwnedLocation, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Small row groups let filters on sorted columns skip most of a file, and bound a reader's memory on wide rows.
-_ROW_GROUP_BYTES = 16 * 1024 * 1024
+# Small row groups bound a reader's memory on wide rows; small pages let filters on sorted columns skip nearly all.
+_SPILL_OPTIONS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.row.count.limit": 2000}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,5 +60,5 @@ def spill(rows: DataFrame, folder: str | None = None, partition_by: str | None =
     """
     spark = rows.sparkSession
     path = f"{folder or new_folder(spark, 'spill')}/rows-{uuid.uuid4().hex}"
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
+    rows.write.options(**_SPILL_OPTIONS).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(literal_path(path))

@@ -12,7 +12,7 @@ from tarn.ingest.loader import load_deliveries
 from tarn.sources.csv_files import byte_count
 from tarn.sources.dataset import VIDEO_FILE_COLUMNS
 from tarn.sources.lake import Hidden, Lake
-from tarn.streaming.runner import start
+from tarn.streaming.runner import publish_aggregate, start
 
 DECLARED_VIDEO_FEED = replace(VIDEO_FEED, declared_types=VIDEO_FILE_COLUMNS)
 SKIPPED_FILES = Hidden("skipped_files")
@@ -57,10 +57,10 @@ def monitor_sessions(
         F.count_if(size == 0).alias("empty_files"),
     )
 
-    def publish(all_slots: DataFrame, _: int) -> None:
+    def sessions(all_slots: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(*name).orderBy("first_arrival")
         silence = F.unix_micros("first_arrival") - F.unix_micros(F.lag("last_arrival").over(in_order))
-        sessions = (
+        return (
             all_slots.withColumn("starts_session", silence > gap_micros)
             .withColumn("session", F.count_if("starts_session").over(in_order))
             .groupBy(*name, "session")
@@ -69,7 +69,7 @@ def monitor_sessions(
                 F.max("last_arrival").alias("last_arrival"),
                 *(F.sum(count).alias(count) for count in ("deliveries", "total_bytes", "empty_files")),
             )
+            .drop("session")
         )
-        lake.replace(DELIVERY_SESSIONS, sessions.drop("session"))
 
-    return start(slots, lake, DELIVERY_SESSIONS, publish, every, output_mode="complete")
+    return publish_aggregate(slots, lake, DELIVERY_SESSIONS, sessions, every)

@@ -7,6 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarn.sources.lake import Lake
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MAX_STATE_PARTITIONS = 16
+
 
 def start(
     rows: DataFrame,
@@ -30,3 +33,24 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def publish_aggregate(
+    aggregate: DataFrame, lake: Lake, table: str, finish: Callable[[DataFrame], DataFrame], every: str | None = None
+) -> StreamingQuery:
+    """After each batch, replace ``table`` with ``finish`` of a streaming aggregate whose state stays small.
+
+    Spark commits one state store per shuffle partition on every batch, which would be thousands in a session
+    sized for large tables. A stream copies the session's settings as it starts, so it is started with fewer.
+    """
+
+    def publish(state: DataFrame, _: int) -> None:
+        lake.replace(table, finish(state))
+
+    settings = aggregate.sparkSession.conf
+    partitions = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, min(int(partitions), _MAX_STATE_PARTITIONS))
+    try:
+        return start(aggregate, lake, table, publish, every, "complete")
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, partitions)

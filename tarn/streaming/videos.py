@@ -9,7 +9,7 @@ from tarn.ingest.row_batches import keep_current, refresh_groups
 from tarn.operators.joins import update_matching
 from tarn.sources.dataset import VIDEOS
 from tarn.sources.lake import Hidden, Lake
-from tarn.streaming.runner import start
+from tarn.streaming.runner import publish_aggregate, start
 from tarn.videos import dashboard
 from tarn.videos.columns import has_real_id, trending_day, with_category_name
 from tarn.videos.tables import COUNTRY_TABLE, with_country_table
@@ -90,13 +90,12 @@ def category_windows(
         .agg(F.count("video_id").alias("video_count"), *mean_parts("views"))
     )
 
-    def publish(all_days: DataFrame, _: int) -> None:
-        windows = (
+    def windows(all_days: DataFrame) -> DataFrame:
+        return (
             with_category_name(all_days, categories)
             .withColumn("window_start", F.explode(F.array(*(F.date_sub("day", back) for back in range(days)))))
             .groupBy("window_start", "country", "category_name")
             .agg(F.sum("video_count").alias("video_count"), mean_of_parts("views").alias("avg_views"))
         )
-        lake.replace(CATEGORY_WINDOWS, windows)
 
-    return start(daily, lake, CATEGORY_WINDOWS, publish, every, output_mode="complete")
+    return publish_aggregate(daily, lake, CATEGORY_WINDOWS, windows, every)

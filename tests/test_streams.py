@@ -30,15 +30,16 @@ STREAMED_TABLE = {
 
 def stop_before_saving_progress(monkeypatch):
     """The next batch is applied in full, but the stream dies before it can record that."""
+    really_start = runner.start
 
     def start(rows, lake, name, apply_batch, *others, **options):
         def apply_and_die(batch, batch_id):
             apply_batch(batch, batch_id)
             raise RuntimeError("stopped for the test")
 
-        return runner.start(rows, lake, name, apply_and_die, *others, **options)
+        return really_start(rows, lake, name, apply_and_die, *others, **options)
 
-    for module in (deliveries, epidemic, videos):
+    for module in (deliveries, epidemic, runner, videos):
         monkeypatch.setattr(module, "start", start)
 
 
