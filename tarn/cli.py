@@ -13,7 +13,7 @@ from tarn.epidemic.tables import loaded_days, loaded_regions
 from tarn.ingest import uploads
 from tarn.ingest.feeds import VIDEO_FEED
 from tarn.ingest.hourly import RunInProgress, run_ingestion
-from tarn.ingest.keyed_tables import SOURCE
+from tarn.ingest.keyed_tables import LINEAGE
 from tarn.operators.profile import preview, profile_table
 from tarn.plans.catalog import JOBS
 from tarn.sources.csv_files import BadFile
@@ -67,7 +67,7 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def _describe(spark: SparkSession, options: argparse.Namespace) -> Results:
     """show a table's first rows, column types and missing values"""
-    table = Lake.open(spark, options.lake).read(options.table).drop(SOURCE)
+    table = Lake.open(spark, options.lake).read(options.table).drop(*LINEAGE)
     yield "preview", preview(table)
     yield "columns", profile_table(table)
 

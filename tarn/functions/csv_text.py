@@ -1,57 +1,157 @@
-"""Splitting CSV text into records and values with Spark's regular expressions.
+"""Splitting CSV texts into records and values, one Arrow batch of texts at a time.
 
 Commas separate fields and LF or CRLF ends a record; empty lines are no records. A field that starts with a
 double quote runs to its closing quote and may hold commas, line breaks and doubled quotes. Other quotes and
 backslashes are plain characters, and nothing is trimmed.
 
 Spark's CSV reader is not used because it wants one schema per scan, cannot tell a file that was cut off inside
-quotes from a complete one, and reads a file with quoted line breaks in a single task.
+quotes from a complete one, and reads a file with quoted line breaks in a single task. Regular expressions in the
+JVM can do the job, but take several times as long as the array operations here.
 """
 
+import sys
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tarn.functions import text_values
+from tarn.functions.text_values import Kind, kinds_of
+
 # Values that stand for a missing one, quoted or not: the defaults of pandas.read_csv.
 MISSING_VALUES = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-# All repetition is possessive, so matching takes linear time and constant stack on text of any length.
-# A quoted field such as "a""b" is matched as a chain of quoted runs, the last of which may lack its end.
-_RUN = r'(?:"[^"]*+"?+)'
-_AT_FIELD_START = r"(?<![^,\n])"
-_PIECE_OF_RECORD = rf'(?:[^"\r\n]++|{_AT_FIELD_START}{_RUN}++|"|\r(?!\n))'
-_CLOSED_PIECE = rf'(?:[^"]++|{_AT_FIELD_START}(?:"[^"]*+")++(?!")|(?<=[^,\n])")'
-
-
-def records(text: Column) -> Column:
-    """The records of a text, as an array of strings."""
-    return F.regexp_extract_all(text, F.lit(f"{_PIECE_OF_RECORD}++"), 0)
-
-
-def fields(record: Column) -> Column:
-    """The fields of a record, with their quoting removed."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_RUN}*+[^,]*+)"), 1)
-    return F.when(record.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(record, ","))
-
-
-def values(record: Column) -> Column:
-    """The fields of a data record, with null for each that spells a missing value."""
-    return F.transform(fields(record), lambda field: F.when(~field.isin(MISSING_VALUES), field))
-
-
-def ends_inside_quotes(text: Column, starts_inside: bool = False) -> Column:
-    """Whether the last field of a text lacks its closing quote."""
-    whole = F.concat(F.lit('"'), text) if starts_inside else text
-    return whole.rlike(rf'\A{_CLOSED_PIECE}*+"')
-
-
-def rest_of_record(text: Column) -> Column:
-    """Of a text that starts inside a quoted field: everything up to the end of that field's record."""
-    return F.regexp_extract(text, rf'\A[^"]*+"?+{_RUN}*+{_PIECE_OF_RECORD}*+', 0)
-
-
-def _unquoted(field: Column) -> Column:
-    # Each quoted run gives its content, and one quote if another run follows directly.
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\G"([^"]*+)"(?=("?))', "$1$2")).otherwise(field)
+_QUOTE, _COMMA, _CR, _LF = b'",\r\n'
+# Follows each text as a line of its own, or else closes its open field, so no text runs into the next.
+_END_MARK = '\r\n."\n'
+# The working arrays are several times the size of the text, so a batch is taken in pieces of about this size.
+_PIECE_BYTES = 2 * 1024 * 1024
+
+# This code travels with the tasks, so executors need not have the package installed.
+for _module in (sys.modules[__name__], text_values):
+    cloudpickle.register_pickle_by_value(_module)
+
+
+def split_csv(text: Column, has_header: Column, records: bool, profile: bool) -> Column:
+    """A struct that describes a CSV text, which must not be null.
+
+    It has the ``header`` (null without one), ``open_quote`` if the text ends inside quotes, the ``record_count``,
+    the number of fields in the ``widest`` data record, and the number of ``widest_records``. On request it adds
+    the data ``records`` as arrays of values, and the ``kinds`` and ``value_counts`` found at each position.
+    """
+    schema = "header array<string>, open_quote boolean, record_count bigint, widest int, widest_records bigint"
+    if records:
+        schema += ", records array<array<string>>"
+    if profile:
+        schema += ", kinds array<int>, value_counts array<bigint>"
+
+    @F.arrow_udf(schema)
+    def split(texts: pa.Array, has_headers: pa.Array) -> pa.Array:
+        piece_no = np.cumsum(pc.binary_length(texts).to_numpy()) // _PIECE_BYTES
+        cuts = [*np.flatnonzero(np.diff(piece_no, prepend=-1)), len(texts)]
+        flags = has_headers.to_numpy(zero_copy_only=False)
+        return pa.concat_arrays([_describe(texts[a:b], flags[a:b], records, profile) for a, b in pairwise(cuts)])
+
+    # Otherwise Catalyst would split the text again for every filter on the result.
+    return split.asNondeterministic()(text, has_header)
+
+
+def _describe(texts: pa.Array, has_header: np.ndarray, with_records: bool, with_profile: bool) -> pa.StructArray:
+    lines, text_no, is_record, open_quote = _lines(texts)
+    line_no = np.flatnonzero(is_record)
+    text_no = text_no[line_no]
+    is_header = (np.diff(text_no, prepend=-1) > 0) & has_header[text_no]
+    header_no = np.full(len(texts), -1)
+    header_no[text_no[is_header]] = line_no[is_header]
+
+    line_no, text_no = line_no[~is_header], text_no[~is_header]
+    record_count = np.bincount(text_no, minlength=len(texts))
+    width = lines.value_lengths().to_numpy()[line_no]
+    widest = np.zeros(len(texts), np.int32)
+    np.maximum.at(widest, text_no, width)
+    found = {
+        "header": lines.take(pa.array(header_no, mask=header_no < 0)),
+        "open_quote": open_quote,
+        "record_count": record_count,
+        "widest": widest,
+        "widest_records": np.bincount(text_no[width == widest[text_no]], minlength=len(texts)),
+    }
+    if with_records or with_profile:
+        fields = lines.take(line_no).flatten()
+        values = pc.if_else(pc.is_in(fields, pa.array(MISSING_VALUES)), None, fields)
+    if with_records:
+        found["records"] = _nested(_nested(values, width), record_count)
+    if with_profile:
+        found |= _profile(kinds_of(values), width, text_no, widest)
+    return pa.StructArray.from_arrays(list(found.values()), list(found))
+
+
+def _lines(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray, np.ndarray]:
+    """For all lines: the fields, which text they are in and whether they form a record. Per text: ``open_quote``."""
+    marked = pc.binary_join_element_wise(texts.cast(pa.string()), _END_MARK, "")
+    text_end = np.cumsum(pc.binary_length(marked).to_numpy()) - 1
+    data = np.frombuffer(marked.buffers()[2], np.uint8, text_end[-1] + 1)
+    turns, quoting = _quotes(data)
+
+    separators = np.flatnonzero((data == _COMMA) | (data == _LF))
+    between_turns = np.diff(np.searchsorted(separators, turns), prepend=0, append=len(separators))
+    field_end = separators[np.repeat(np.arange(len(between_turns)) % 2 == 0, between_turns)]
+    last_field = np.flatnonzero(data[field_end] == _LF)
+    line_end = field_end[last_field]
+    has_cr = data[line_end - 1] == _CR
+
+    is_content = np.ones(len(data), bool)
+    for markup in (field_end, line_end[has_cr] - 1, quoting):
+        is_content[markup] = False
+    length = np.diff(field_end, prepend=-1) - 1
+    length[last_field] -= has_cr
+    np.subtract.at(length, np.searchsorted(field_end, quoting), 1)
+    fields = pa.StringArray.from_buffers(len(length), pa.py_buffer(_offsets(length)), pa.py_buffer(data[is_content]))
+
+    text_no = np.searchsorted(text_end, line_end)
+    is_record = (np.diff(line_end, prepend=-1) > 1 + has_cr) & (line_end != text_end[text_no])
+    open_quote = np.searchsorted(turns, text_end - 1) % 2 == 1
+    return _nested(fields, np.diff(last_field, prepend=-1)), text_no, is_record, open_quote
+
+
+def _quotes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where quoted stretches open and close, in turn, and the positions of the quotes that are not content.
+
+    Quotes are taken in runs. An even run changes nothing. An odd run after a separator opens a stretch or closes
+    one; any other odd run closes one or is plain text, so whatever came before it, no stretch is open after it.
+    """
+    quotes = np.flatnonzero(data == _QUOTE)
+    first = np.flatnonzero(data[quotes - 1] != _QUOTE)
+    start, size = quotes[first], np.diff(first, append=len(quotes))
+    after_separator = (data[start - 1] == _COMMA) | (data[start - 1] == _LF)
+    is_odd = size % 2 == 1
+    flips = np.cumsum(is_odd)
+    open_after = (flips - np.maximum.accumulate(flips * (is_odd & ~after_separator))) % 2 == 1
+    open_before = np.roll(open_after, 1)
+    content = np.select([open_before, after_separator], [size // 2, (size - 1) // 2], size)
+    return start[open_before != open_after], quotes[quotes >= np.repeat(start + content, size)]
+
+
+def _profile(kinds: np.ndarray, width: np.ndarray, text_no: np.ndarray, widest: np.ndarray) -> dict[str, pa.Array]:
+    """Sum up the kinds of all values by text and position in the record."""
+    slot = np.arange(len(kinds)) + np.repeat(_offsets(widest)[text_no] - _offsets(width)[:-1], width)
+    seen = np.zeros(widest.sum(), np.int32)
+    for kind in np.unique(kinds):
+        seen[slot[kinds == kind]] |= kind
+    counts = np.bincount(slot[kinds != Kind.MISSING.value], minlength=len(seen))
+    return {"kinds": _nested(seen, widest), "value_counts": _nested(counts, widest)}
+
+
+def _nested(items: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(_offsets(sizes), items)
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], sizes], dtype=np.int32).cumsum(dtype=np.int32)

@@ -1,40 +1,36 @@
-"""Expressions over whole rows of any schema."""
+"""Expressions over whole rows and keys of any schema."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, FloatType, StringType, StructField, StructType, TimestampType
 
-from tarn.functions.names import column, quoted
+from tarn.functions.names import columns
 
+DIGEST = ("_digest_high", "_digest_low")
+KEY_HASH = "_key_hash"
 
-def is_missing(field: StructField) -> Column:
-    """Null, or NaN in a floating-point column."""
-    value = quoted(field.name)
-    return F.isnull(value) | F.isnan(value) if _is_floating(field) else F.isnull(value)
 
+def with_digest(rows: DataFrame, ignore: Collection[str] = ()) -> DataFrame:
+    """Add the columns ``DIGEST``: 128 bits that are equal for flat rows with equal values, nulls and NaN included.
 
-def fingerprint(schema: StructType, ignore: Collection[str] = ()) -> Column:
-    """A SHA-256 digest that is equal for flat rows with equal values, nulls and NaN being equal.
-
-    Comparing digests moves 32 bytes per row through a shuffle, however long the row's texts are.
+    Comparing digests moves 16 bytes per row through a shuffle, however long the row's texts are. Among a trillion
+    different rows, the chance that any two share a digest is about 1e-15.
     """
-    pieces = [piece for field in schema if field.name not in ignore for piece in _spelled_out(field)]
-    return F.unhex(F.sha2(F.concat_ws(",", *pieces), 256))
+    values = columns(name for name in rows.columns if name not in ignore)
+    # The hash skips nulls, so it is also told where they are.
+    nulls = [F.isnull(value) for value in values]
+    return rows.withColumns({name: F.xxhash64(F.lit(name), *nulls, *values) for name in DIGEST})
+
 
+def key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*columns(keys)).alias(KEY_HASH)
 
-def _spelled_out(field: StructField) -> list[Column]:
-    """A value as text that cannot run into its neighbours, and that tells null from anything else."""
-    value = column(field.name)
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return [F.coalesce(F.octet_length(value), F.lit(-1)), value]
-    if isinstance(field.dataType, TimestampType):
-        value = F.unix_micros(value)
-    elif _is_floating(field):
-        value = value + 0  # turns -0.0 into 0.0
-    return [F.concat_ws("", value)]
 
+def hash_first(keys: Sequence[str]) -> list[Column | str]:
+    """``keys`` led by their ``KEY_HASH``, for groupings that Spark carries out by sorting.
 
-def _is_floating(field: StructField) -> bool:
-    return isinstance(field.dataType, (FloatType, DoubleType))
+    The groups are the same. But the sorter looks at whole rows only where the first eight bytes tie, which they
+    nearly always do for keys that start with a country or a date; with the hash in front it takes half the time.
+    """
+    return [key_hash(keys), *columns(keys)]

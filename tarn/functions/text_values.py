@@ -1,13 +1,20 @@
 """Reading numbers and truth values out of text, and choosing a column type that holds them all."""
 
+from decimal import Decimal
 from enum import IntFlag
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A[+-]?\d++\z"
-_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
-_BOOLEAN = r"\A(?i:true|false)\z"
+# Spark and Arrow read these patterns alike. Arrow's way of ignoring case would also accept non-ASCII letters.
+_INTEGER = r"\A[+-]?\d+\z"
+_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+_BOOLEAN = r"\A([Tt][Rr][Uu][Ee]|[Ff][Aa][Ll][Ss][Ee])\z"
+# So many digits always fit 64 bits.
+_SAFE_DIGITS = 18
 
 
 class Kind(IntFlag):
@@ -33,20 +40,28 @@ _TYPES = (
 KIND_OF_TYPE = {"bigint": Kind.INTEGER, "double": Kind.NUMBER, "boolean": Kind.BOOLEAN, "string": Kind.TEXT}
 
 
-def kind_of(text: Column) -> Column:
-    """The ``Kind`` of one value. Nothing is trimmed, and an integer beyond 64 bits is only a number."""
-    # The first character and the length rule out most text before it meets a regular expression.
-    numeric = (
-        F.when(parse(text, "bigint").isNotNull(), Kind.INTEGER.value)
-        .when(text.rlike(_NUMBER), Kind.NUMBER.value)
-        .otherwise(Kind.TEXT.value)
-    )
-    return (
-        F.when(text.isNull(), Kind.MISSING.value)
-        .when(F.ascii(text) <= ord("9"), numeric)
-        .when((F.octet_length(text) <= len("false")) & text.rlike(_BOOLEAN), Kind.BOOLEAN.value)
-        .otherwise(Kind.TEXT.value)
-    )
+def kinds_of(values: pa.StringArray) -> np.ndarray:
+    """The ``Kind`` of each value. Nothing is trimmed, and an integer beyond 64 bits is only a number."""
+
+    def matching(pattern: str, positions: np.ndarray) -> np.ndarray:
+        return positions[_is_true(pc.match_substring_regex(values.take(positions), pattern))]
+
+    # Plain digits, and text that starts with a letter, are settled before any value meets a regular expression.
+    length = pc.binary_length(values).fill_null(0).to_numpy()
+    is_integer = _is_true(pc.ascii_is_decimal(values))
+    may_be_number = _is_true(pc.less(values, "A"))
+    numbers = matching(_NUMBER, np.flatnonzero(may_be_number & ~is_integer))
+    is_integer[matching(_INTEGER, numbers)] = True
+    long_integers = np.flatnonzero(is_integer & (length > _SAFE_DIGITS))
+    too_large = [not -(2**63) <= Decimal(text) < 2**63 for text in values.take(long_integers).to_pylist()]
+
+    kinds = np.full(len(values), Kind.TEXT, np.int8)
+    kinds[_is_true(values.is_null())] = Kind.MISSING
+    kinds[matching(_BOOLEAN, np.flatnonzero(~may_be_number & (length <= len("false"))))] = Kind.BOOLEAN
+    kinds[numbers] = Kind.NUMBER
+    kinds[is_integer] = Kind.INTEGER
+    kinds[long_integers[too_large]] = Kind.NUMBER
+    return kinds
 
 
 def type_for(kinds: int) -> str:
@@ -54,6 +69,11 @@ def type_for(kinds: int) -> str:
     return next((name for name, holds in _TYPES if kinds | holds == holds), "string")
 
 
+def kinds_held(kinds: int) -> int:
+    """All that ``type_for(kinds)`` can hold. It changes only when a column has to be widened."""
+    return next((holds for _, holds in _TYPES if kinds | holds == holds), Kind.TEXT).value
+
+
 def type_name(kinds: Column) -> Column:
     """``type_for`` as an expression."""
     candidates = [F.when(kinds.bitwiseOR(holds.value) == holds.value, name) for name, holds in _TYPES]
@@ -76,9 +96,15 @@ def convert(value: Column, stored_type: str, wanted_type: str) -> Column:
     """
     if stored_type == wanted_type:
         return value
+    if (stored_type, wanted_type) == ("bigint", "double"):
+        return value.cast("double")
     text = value.cast("string")
     if wanted_type != "bigint":
         return parse(text, wanted_type)
     number = parse(text, "double")
     is_whole = (number % 1 == 0) & (F.abs(number) < 2.0**63)
     return F.coalesce(parse(text, "bigint"), F.when(is_whole, number.try_cast("bigint")))
+
+
+def _is_true(flags: pa.BooleanArray) -> np.ndarray:
+    return flags.fill_null(False).to_numpy(zero_copy_only=False)

@@ -1,6 +1,6 @@
 """The two families of delivered files, and the rules that turn a file into a keyed table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.literals import text_array
 from tarn.functions.names import holds_table_name
-from tarn.sources.csv_files import parse_files
+from tarn.sources.csv_files import CsvFiles
 from tarn.sources.dataset import VIDEO_FILE_COLUMNS
 
 DELIVERY_ORDER = ("arrived_at", "file_id")
@@ -64,28 +64,38 @@ def is_source_file(feeds: Sequence[Feed] = FEEDS) -> Column:
     return F.col("folder").isin([feed.folder for feed in feeds]) & F.col("file_name").endswith(_SUFFIX)
 
 
-def inspect_deliveries(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS, folder: str | None = None) -> DataFrame:
-    """Parse the source files as ``parse_files`` does, and check each on its own.
+def source_files(
+    deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS, profile: bool = False, folder: str | None = None
+) -> CsvFiles:
+    """The deliveries that feed a table, each with its ``table_name``."""
+    prefix = F.coalesce(*(F.when(F.col("folder") == feed.folder, feed.table_prefix) for feed in feeds))
+    table_name = F.concat(prefix, F.lower(F.replace("file_name", F.lit(_SUFFIX), F.lit(""))))
+    sources = deliveries.where(is_source_file(feeds)).withColumn("table_name", table_name)
+    falls_back = F.col("folder").isin([feed.folder for feed in feeds if feed.latin1_fallback])
+    return CsvFiles(sources, falls_back, profile, folder)
+
 
-    Adds ``table_name``, the names of its ``key`` columns, and ``status``: ``bad_name``, the file's damage,
-    ``bad_header`` for a repeated name or a missing key column, or ``ok`` for a sound file.
+def with_status(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Check the summaries or parts of ``source_files``, each file on its own.
+
+    Adds the names of the table's ``key`` columns, and ``status``: ``bad_name``, the file's damage, ``bad_header``
+    for a repeated name or a missing key column, or ``ok`` for a sound file.
     """
-    table = F.col("table_name")
-    prefixes, keys = [], []
+    table, keys = F.col("table_name"), []
     for feed in feeds:
         in_feed = F.col("folder") == feed.folder
-        prefixes.append(F.when(in_feed, feed.table_prefix))
         keys += [F.when(in_feed & (table == name), text_array(key)) for name, key in feed.keys.items()]
         keys.append(F.when(in_feed, text_array(feed.default_key)))
-
-    table_name = F.concat(F.coalesce(*prefixes), F.lower(F.replace("file_name", F.lit(_SUFFIX), F.lit(""))))
     bad_header = F.expr("size(array_except(key, header)) > 0 OR size(array_distinct(header)) < size(header)")
     status = F.coalesce(
         F.when(~holds_table_name(table), "bad_name"), "damage", F.when(bad_header, "bad_header"), F.lit("ok")
     )
-    sources = deliveries.where(is_source_file(feeds)).withColumn("table_name", table_name)
-    falls_back = F.col("folder").isin([feed.folder for feed in feeds if feed.latin1_fallback])
-    return parse_files(sources, falls_back, folder).withColumn("key", F.coalesce(*keys)).withColumn("status", status)
+    return files.withColumn("key", F.coalesce(*keys)).withColumn("status", status)
+
+
+def sound(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The rows of ``with_status`` that belong to sound files."""
+    return with_status(files, feeds).where(F.col("status") == "ok")
 
 
 def positions_in_header(names: Column | str) -> Column:
@@ -93,9 +103,9 @@ def positions_in_header(names: Column | str) -> Column:
     return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
 
 
-def layout_of(header: Column) -> Column:
-    """A text that is equal for headers with the same names in any order."""
-    return F.to_json(F.sort_array(header))
+def has_header(names: Iterable[str]) -> Column:
+    """Whether ``header`` holds exactly these names, in any order."""
+    return F.sort_array("header") == F.sort_array(text_array(names))
 
 
 def baselines(sound_files: DataFrame) -> DataFrame:

@@ -6,37 +6,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.functions.literals import text_array
+from tarn.functions.rows import hash_first
 from tarn.functions.text_values import parse, type_name
 from tarn.ingest.feeds import (
     DELIVERY_ORDER,
-    FEEDS,
     Feed,
     baselines,
-    inspect_deliveries,
     is_source_file,
-    layout_of,
     positions_in_header,
+    sound,
+    source_files,
+    with_status,
 )
 from tarn.operators.joins import broadcast_if_small
 from tarn.operators.ordered import with_previous
 from tarn.scratch import checkpoint
-from tarn.sources.csv_files import byte_count, column_profiles, data_records
+from tarn.sources.csv_files import byte_count, data_records
 
 
 def validate_files(deliveries: DataFrame) -> DataFrame:
     """Each delivery's ``status``: ``ignored``, why it would be refused, or ``ok`` with its record counts."""
     is_ok = F.col("status") == "ok"
-    checked = (
-        inspect_deliveries(deliveries)
-        .where("is_first_part")
-        .select(
-            "file_id",
-            "table_name",
-            "byte_count",
-            "is_utf8",
-            "status",
-            *(F.when(is_ok, F.col(count)).alias(count) for count in ("record_count", "short_records")),
-        )
+    checked = with_status(source_files(deliveries).summaries()).select(
+        "file_id",
+        "table_name",
+        "byte_count",
+        "is_utf8",
+        "status",
+        *(F.when(is_ok, F.col(count)).alias(count) for count in ("record_count", "short_records")),
     )
     ignored = deliveries.where(~is_source_file()).select(
         "file_id",
@@ -52,7 +49,8 @@ def read_records(deliveries: DataFrame, feed: Feed, types: Mapping[str, str]) ->
 
     Columns are found by exact header name. One that a file lacks is null, as is a value of another type.
     """
-    parts = _sound_parts(deliveries, feed).withColumn("positions", positions_in_header(text_array(types)))
+    parts = sound(source_files(deliveries, [feed]).parts(), [feed])
+    parts = parts.withColumn("positions", positions_in_header(text_array(types)))
     values = [
         parse(F.expr(f"get(fields, positions[{index}])"), data_type).alias(name)
         for index, (name, data_type) in enumerate(types.items())
@@ -62,9 +60,7 @@ def read_records(deliveries: DataFrame, feed: Feed, types: Mapping[str, str]) ->
 
 def schema_drift(deliveries: DataFrame) -> DataFrame:
     """Columns that a sound file has ``added``, is ``missing`` or has ``moved``, against its table's first file."""
-    headers = checkpoint(
-        _sound_parts(deliveries).where("is_first_part").select("table_name", *DELIVERY_ORDER, "header")
-    )
+    headers = checkpoint(sound(source_files(deliveries).summaries()).select("table_name", *DELIVERY_ORDER, "header"))
     then, now = F.col("baseline_position"), F.col("file_position")
     positions = {
         name: F.nullif(F.array_position(header, F.col("column_name")).cast("int"), F.lit(0))
@@ -87,10 +83,11 @@ def widened_schemas(deliveries: DataFrame) -> DataFrame:
 
     Every set of header names is profiled in one pass; the set of each table's first file is picked afterwards.
     """
-    parts = _sound_parts(deliveries).withColumn("layout", layout_of(F.col("header")))
+    files = sound(source_files(deliveries, profile=True).summaries())
     profiles = (
-        parts.select("table_name", "layout", *DELIVERY_ORDER, F.inline(column_profiles()))
-        .groupBy("table_name", "layout", "column_name")
+        files.withColumn("layout", F.sha2(F.to_json(F.sort_array("header")), 256))
+        .select("table_name", "layout", *DELIVERY_ORDER, F.inline("columns"))
+        .groupBy(*hash_first(["table_name", "layout", "column_name"]))
         .agg(
             F.min(F.struct(*DELIVERY_ORDER, "column_no")).alias("first"),
             F.bit_or("kinds").alias("kinds"),
@@ -114,12 +111,11 @@ def widened_schemas(deliveries: DataFrame) -> DataFrame:
 def redeliveries(deliveries: DataFrame) -> DataFrame:
     """Whether each source file is ``new``, ``unchanged`` or ``rewritten`` since the last delivery of its name.
 
-    Files are compared by SHA-256, so their bytes never enter a shuffle.
+    Files are compared by SHA-256, so their bytes are read once and never enter a shuffle.
     """
     name = ["folder", "file_name"]
-    digests = deliveries.where(is_source_file()).select(
-        *name, *DELIVERY_ORDER, F.unhex(F.sha2("file_bytes", 256)).alias("digest")
-    )
+    digest = F.unhex(F.sha2("file_bytes", 256)).alias("digest")
+    digests = checkpoint(deliveries.where(is_source_file()).select(*name, *DELIVERY_ORDER, digest))
     status = (
         F.when(F.col("previous").isNull(), "new")
         .when(F.col("previous.digest") == F.col("digest"), "unchanged")
@@ -128,7 +124,3 @@ def redeliveries(deliveries: DataFrame) -> DataFrame:
     return with_previous(digests, name, DELIVERY_ORDER, ["file_id", "digest"]).select(
         "file_id", *name, F.col("previous.file_id").alias("previous_file_id"), status.alias("status")
     )
-
-
-def _sound_parts(deliveries: DataFrame, *feeds: Feed) -> DataFrame:
-    return inspect_deliveries(deliveries, feeds or FEEDS).where(F.col("status") == "ok")

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.ingest.feeds import FEEDS, Feed
-from tarn.ingest.loader import load_deliveries, with_table_sizes
+from tarn.ingest.loader import load_folder, with_table_sizes
 from tarn.sources.csv_files import BadFile
 from tarn.sources.filesystem import Location, OwnedLocation
 from tarn.sources.lake import Hidden, Lake
-from tarn.sources.landing import read_folder
 
 logger = logging.getLogger(__name__)
 
@@ -48,20 +47,19 @@ def run_ingestion(
     """
     run = {"run_id": F.lit(uuid.uuid4().hex), "run_started_at": F.lit(datetime.now(timezone.utc))}
 
-    def load(feed: Feed) -> None:
-        known = None
-        if not reload and lake.exists(INGESTION_LOG):
-            known = lake.read(INGESTION_LOG).where(F.col("folder") == feed.folder).select("file_id")
-        deliveries = read_folder(spark, f"{landing_root}/{feed.folder}", feed.folder, skip=known)
-        report = with_table_sizes(load_deliveries(deliveries, lake, feed, strict), lake, feed)
+    def load(feed: Feed, only_new: bool) -> None:
+        known = lake.read(INGESTION_LOG).where(F.col("folder") == feed.folder).select("file_id") if only_new else None
+        report = load_folder(spark, f"{landing_root}/{feed.folder}", lake, feed, strict, skip=known)
+        report = with_table_sizes(report, lake, feed)
         lake.append(INGESTION_LOG, report.withColumns({"folder": F.lit(feed.folder), **run}))
 
     feeds = [feed for feed in FEEDS if Location(spark, f"{landing_root}/{feed.folder}").exists()]
     if not feeds:
         raise FileNotFoundError(f"{landing_root} has no folder {' or '.join(feed.folder for feed in FEEDS)}")
     with exclusive_run(lake):
+        only_new = not reload and lake.exists(INGESTION_LOG)
         for feed in feeds:
-            _with_retries(partial(load, feed), retries, retry_delay)
+            _with_retries(partial(load, feed, only_new), retries, retry_delay)
     return lake.read(INGESTION_LOG).where(F.col("run_id") == run["run_id"])
 
 

@@ -4,32 +4,44 @@ Besides one column per header name, such a table has ``_source``: the delivery a
 from, and the ``first`` delivery that had its key. Rows are ranked by it, so the winners do not depend on how the
 deliveries were spread over runs. What later runs must know about the columns is kept in the schema's metadata,
 and is thus published together with the rows.
+
+A table is partitioned by ``_first_month``, in which a key arrived. Deliveries mostly revise recent videos and days,
+so a load rewrites the last month or two however long the table's history is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarn.concurrency import for_each
+from tarn.functions.dates import month_label, utc_day
 from tarn.functions.names import column, columns, distinct_column_names
-from tarn.functions.text_values import convert, parse, type_for
+from tarn.functions.rows import KEY_HASH, hash_first
+from tarn.functions.text_values import convert, kinds_held, parse, type_for
 from tarn.ingest.feeds import Feed
+from tarn.ingest.partitions import is_touched
 from tarn.operators.joins import update_matching
 from tarn.operators.profile import stack
 from tarn.sources.dataset import DELIVERY_COLUMNS
 from tarn.sources.lake import Lake
 
 SOURCE = "_source"
+FIRST_MONTH = "_first_month"
+LINEAGE = (SOURCE, FIRST_MONTH)
+
 _IS_NEW = "_is_new"
+_WINNER = "_winner"
 _DELIVERY_FIELDS = "arrived_at timestamp, file_id bigint"
 _SOURCE_TYPE = f"struct<{_DELIVERY_FIELDS}, record_no bigint, first struct<{_DELIVERY_FIELDS}>>"
 
 
 @dataclass(frozen=True)
 class TableShape:
-    """The kinds of value seen under each header name, in column order, and the delivery that began the table."""
+    """The kinds of value held under each header name, in column order, and the delivery that began the table."""
 
     kinds: Mapping[str, int]
     folder: str
@@ -55,44 +67,52 @@ class TableShape:
     @property
     def column_names(self) -> dict[str, str]:
         """The stored column for each header name. They differ only where Spark cannot use the header name."""
-        return dict(zip(self.kinds, distinct_column_names(list(self.kinds), reserved=[SOURCE, _IS_NEW])))
+        reserved = [*LINEAGE, KEY_HASH, _IS_NEW, _WINNER]
+        return dict(zip(self.kinds, distinct_column_names(list(self.kinds), reserved)))
 
     def widened(self, seen: Mapping[str, int]) -> "TableShape":
-        return replace(self, kinds={name: kinds | seen[name] for name, kinds in self.kinds.items()})
+        return replace(self, kinds={name: kinds_held(kinds | seen[name]) for name, kinds in self.kinds.items()})
 
 
-def latest_records(candidates: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] = ()) -> DataFrame:
+def latest_records(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the first record of the latest delivery that has the key, according to ``_source``.
 
     The aggregation's map side already reduces a hot key to one row per task.
     """
-    source = F.col(SOURCE)
-    precedence = F.struct(source["arrived_at"], source["file_id"], -source["record_no"], *tiebreak)
-    winner = F.max_by(F.struct(*columns(candidates.columns)), precedence)
-    with_first = winner.withField(f"{SOURCE}.first", F.min(source["first"]))
-    grouping = [column(key).alias(f"key_{position}") for position, key in enumerate(keys)]
-    return candidates.groupBy(*grouping).agg(with_first.alias("winner")).select("winner.*")
+    return candidates.groupBy(*hash_first(keys)).agg(_winner(candidates).alias(_WINNER)).select(f"{_WINNER}.*")
 
 
-def next_version(stored: DataFrame | None, records: DataFrame, shape: TableShape, key: Sequence[str]) -> DataFrame:
-    """A table after merging ``records``: one per key, with ``_source`` and ``fields`` in sorted header order."""
-    names, types = shape.column_names, shape.types
-    position = {name: index for index, name in enumerate(sorted(names))}
-    values = [parse(F.get("fields", position[name]), data_type) for name, data_type in types.items()]
-    rows = records.select(*values, SOURCE).toDF(*names.values(), SOURCE)
+def stage_merge(lake: Lake, table: str, records: DataFrame, shape: TableShape, feed: Feed) -> Callable[[], None]:
+    """Stage a table's merge with ``records`` and return the step that publishes it.
 
-    if stored is not None:
+    There must be one record per key, with ``_source`` and with ``fields`` in sorted header order.
+    """
+    batch = _typed(records, shape, feed)
+    if not lake.exists(table):
+        lake.stage(table, batch.withMetadata(SOURCE, shape.metadata), FIRST_MONTH)
+        return partial(lake.publish, table)
+
+    stored = lake.read(table)
+    keys = [shape.column_names[name] for name in feed.key_of(table)] or [SOURCE]
+    widens = TableShape.of(stored.schema) != shape
+    if widens:
+        stored = read_columns(stored, shape.types, LINEAGE).toDF(*batch.columns)
+    else:
+        stored = stored.where(is_touched(stored, batch, keys, FIRST_MONTH, sticky=True))
+
+    def merge(rows: DataFrame) -> DataFrame:
         # A record that is loaded again replaces its stored self, whose text a narrower type may have respelled.
-        old = read_columns(stored, types).toDF(*rows.columns).withColumn(_IS_NEW, F.lit(False))
-        keys = [names[name] for name in key] or [SOURCE]
-        rows = update_matching(
-            old, rows.withColumn(_IS_NEW, F.lit(True)), keys, lambda both: latest_records(both, keys, [_IS_NEW])
-        )
-    return rows.drop(_IS_NEW).withMetadata(SOURCE, shape.metadata)
+        winner = _winner(rows, _IS_NEW).withField(FIRST_MONTH, F.min_by(FIRST_MONTH, _IS_NEW))
+        return rows.groupBy(*hash_first(keys)).agg(winner.alias(_WINNER)).select(f"{_WINNER}.*")
+
+    old, new = stored.withColumn(_IS_NEW, F.lit(False)), batch.withColumn(_IS_NEW, F.lit(True))
+    merged = update_matching(old, new, keys, merge).drop(_IS_NEW)
+    lake.stage(table, merged.withMetadata(SOURCE, shape.metadata), FIRST_MONTH)
+    return partial(lake.publish if widens else lake.publish_partitions, table)
 
 
-def read_columns(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Columns of a table by exact header name and as the given types, followed by ``_source`` if it is keyed.
+def read_columns(table: DataFrame, types: Mapping[str, str], then: Sequence[str] = ()) -> DataFrame:
+    """Columns of a table by exact header name and as the given types, and ``then`` some stored columns as they are.
 
     A column that the table lacks is null, and so is a value that the type cannot hold.
     """
@@ -102,18 +122,17 @@ def read_columns(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
         convert(column(stored[name]), stored_types[stored[name]], data_type) if name in stored else _null(data_type)
         for name, data_type in types.items()
     ]
-    source = [SOURCE] if shape else []
-    return table.select(*values, *source).toDF(*types, *source)
+    return table.select(*values, *then).toDF(*types, *then)
 
 
 def read_feed(lake: Lake, feed: Feed, types: Mapping[str, str], tables: Sequence[str] | None = None) -> DataFrame:
-    """``read_columns`` over all tables that were loaded from ``feed``, or the given ones, under ``table_name``."""
+    """``table_name``, ``read_columns`` and ``_source`` of all tables loaded from ``feed``, or of the given ones."""
+    names = lake.tables() if tables is None else tables
     found = {}
-    for name in lake.tables() if tables is None else tables:
-        table = lake.read(name)
+    for name, table in zip(names, for_each(lake.spark, lake.read, names)):
         shape = TableShape.of(table.schema)
         if shape is not None and shape.folder == feed.folder:
-            found[name] = read_columns(table, types)
+            found[name] = read_columns(table, types, [SOURCE])
     if found:
         return stack(found)
     schema = {"table_name": "string", **types, SOURCE: _SOURCE_TYPE}
@@ -127,7 +146,7 @@ def read_as_rows(table: DataFrame, headers: Mapping[str, tuple[str, str]]) -> Da
     in an uploaded table, which has none, a hash of the values.
     """
     if TableShape.of(table.schema):
-        rows = read_columns(table, dict(headers.values())).toDF(*headers, SOURCE)
+        rows = read_columns(table, dict(headers.values()), [SOURCE]).toDF(*headers, SOURCE)
         order = [F.col(f"{SOURCE}.{name}") for name in ("arrived_at", "file_id", "record_no")]
     else:
         delivery_types = dict(zip(DELIVERY_COLUMNS, ("bigint", "timestamp")))
@@ -137,5 +156,26 @@ def read_as_rows(table: DataFrame, headers: Mapping[str, tuple[str, str]]) -> Da
     return rows.select(row_ord.alias("row_ord"), order[0].alias("loaded_at"), *headers)
 
 
+def _typed(records: DataFrame, shape: TableShape, feed: Feed) -> DataFrame:
+    position = {name: index for index, name in enumerate(sorted(shape.kinds))}
+
+    def value(name: str, data_type: str) -> Column:
+        if feed.declared_types:
+            return parse(F.expr(f"fields[{position[name]}]"), data_type)
+        # An inferred type holds every value, so their spelling needs no second check.
+        return F.expr(f"CAST(fields[{position[name]}] AS {data_type})")
+
+    first_month = month_label(utc_day(F.col(f"{SOURCE}.first.arrived_at")))
+    values = [value(name, data_type) for name, data_type in shape.types.items()]
+    return records.select(*values, SOURCE, first_month).toDF(*shape.column_names.values(), *LINEAGE)
+
+
+def _winner(candidates: DataFrame, *tiebreak: str) -> Column:
+    source = F.col(SOURCE)
+    precedence = F.struct(source["arrived_at"], source["file_id"], -source["record_no"], *tiebreak)
+    winner = F.max_by(F.struct(*columns(candidates.columns)), precedence)
+    return winner.withField(f"{SOURCE}.first", F.min(source["first"]))
+
+
 def _null(data_type: str) -> Column:
     return F.lit(None).cast(data_type)

@@ -1,9 +1,10 @@
 """Loading deliveries of CSV files into keyed, deduplicated tables, one per file name.
 
-However many files there are, a load parses them once and merges each table once:
+However many files there are, a load takes two passes over them and merges each table once:
 
-1. check all files, deduplicate the records of the sound ones in one shuffle, and stage them;
-2. fix each table's columns from its stored version or its first sound file, and widen their types;
+1. check and profile all files, then fix each table's columns from its stored version or its first sound file,
+   and widen their types;
+2. deduplicate the records of all accepted files in one shuffle, and stage the winners by table;
 3. merge the tables side by side, and publish them when all are complete.
 
 Only headers and types, one row per table or column, ever leave the executors.
@@ -11,33 +12,61 @@ Only headers and types, one row per table or column, ever leave the executors.
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.concurrency import for_each
 from tarn.functions.text_values import KIND_OF_TYPE, Kind
-from tarn.ingest.feeds import DELIVERY_ORDER, EPIDEMIC_FEED, VIDEO_FEED, Feed, baselines
-from tarn.ingest.keyed_tables import SOURCE, TableShape, next_version, read_feed
-from tarn.ingest.staging import StagedFiles, has_header
+from tarn.ingest.feeds import (
+    DELIVERY_ORDER,
+    EPIDEMIC_FEED,
+    VIDEO_FEED,
+    Feed,
+    baselines,
+    has_header,
+    positions_in_header,
+    source_files,
+    with_status,
+)
+from tarn.ingest.keyed_tables import SOURCE, TableShape, latest_records, read_feed, stage_merge
 from tarn.operators.ordered import running_totals
-from tarn.scratch import checkpoint, working_folder
-from tarn.sources.csv_files import BadFile
+from tarn.scratch import checkpoint, spill, working_folder
+from tarn.sources.csv_files import BadFile, data_records
 from tarn.sources.lake import Lake
 from tarn.sources.landing import read_folder
 
 logger = logging.getLogger(__name__)
 
+_MIN_WRITER_BYTES = 16 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class _Incoming:
+    """The shape that a table has after a load, and the size of the files that it gets."""
+
+    shape: TableShape
+    byte_count: int
+
 
 def ingest_covid(spark: SparkSession, folder: str, lake: Lake, strict: bool = False) -> DataFrame:
     """Load a folder of epidemic CSV files into the lake and report on each file."""
-    return load_deliveries(read_folder(spark, folder, EPIDEMIC_FEED.folder), lake, EPIDEMIC_FEED, strict)
+    return load_folder(spark, folder, lake, EPIDEMIC_FEED, strict)
 
 
 def ingest_videos(spark: SparkSession, folder: str, lake: Lake, strict: bool = False) -> DataFrame:
     """Load a folder of trending-video CSV files into the lake and report on each file."""
-    return load_deliveries(read_folder(spark, folder, VIDEO_FEED.folder), lake, VIDEO_FEED, strict)
+    return load_folder(spark, folder, lake, VIDEO_FEED, strict)
+
+
+def load_folder(
+    spark: SparkSession, path: str, lake: Lake, feed: Feed, strict: bool = False, skip: DataFrame | None = None
+) -> DataFrame:
+    """``load_deliveries`` of the files in ``path``, without those whose ``file_id`` is in ``skip``."""
+    with working_folder(spark, "deliveries") as copies:
+        return load_deliveries(read_folder(spark, path, feed.folder, skip, copies), lake, feed, strict)
 
 
 def load_deliveries(deliveries: DataFrame, lake: Lake, feed: Feed, strict: bool = False) -> DataFrame:
@@ -51,22 +80,20 @@ def load_deliveries(deliveries: DataFrame, lake: Lake, feed: Feed, strict: bool
     ``record_count`` of a loaded file.
     """
     with working_folder(lake.spark, "load") as folder:
-        staged = StagedFiles.write(deliveries, feed, folder)
-        shapes = _table_shapes(staged, lake, feed)
+        files = source_files(deliveries, [feed], profile=not feed.declared_types, folder=folder)
+        checked = checkpoint(with_status(files.summaries(), [feed]))
+        shapes = _table_shapes(checked, lake, feed)
         fits = _per_table({table: has_header(shape.kinds) for table, shape in shapes.items()}, "boolean")
         loads = (F.col("status") == "ok") & fits
 
-        report = checkpoint(_report(staged.files, loads, shapes, feed))
+        report = _report(checked, loads, shapes, feed)
         if strict:
             _refuse_skipped_files(report)
         _log_outcomes(report)
 
-        def merged(table: str, shape: TableShape) -> DataFrame:
-            stored = lake.read(table) if lake.exists(table) else None
-            return next_version(stored, staged.records(table, shape.kinds), shape, feed.key_of(table))
-
-        seen = _kinds_seen(staged.parts.where(loads), feed)
-        lake.replace_all({table: partial(merged, table, shapes[table].widened(kinds)) for table, kinds in seen.items()})
+        incoming = _incoming(checked.where(loads), shapes, feed)
+        if incoming:
+            _merge(with_status(files.parts(), [feed]).where(loads), incoming, lake, feed, folder)
     return report
 
 
@@ -87,33 +114,65 @@ def with_table_sizes(report: DataFrame, lake: Lake, feed: Feed) -> DataFrame:
     return sized.select(*report.columns, F.when(was_loaded, F.col("table_rows")).alias("table_rows"))
 
 
-def _table_shapes(staged: StagedFiles, lake: Lake, feed: Feed) -> dict[str, TableShape]:
+def _merge(parts: DataFrame, incoming: Mapping[str, _Incoming], lake: Lake, feed: Feed, folder: str) -> None:
+    """Replace each table by its merge with the winning records among ``parts``, which are staged in ``folder``."""
+    # Sorting the fields by their names aligns files whose columns come in another order.
+    positions = {"key_positions": positions_in_header("key"), "positions": positions_in_header(F.sort_array("header"))}
+    records = data_records(parts.withColumns(positions), "table_name", *DELIVERY_ORDER, *positions)
+
+    def fields_at(name: str, count: int) -> Column:
+        return F.expr(f"array({', '.join(f'get(fields, get({name}, {index}))' for index in range(count))})")
+
+    key = F.when(F.size("key_positions") == 0, F.expr("array(string(file_id), string(record_no))")).otherwise(
+        fields_at("key_positions", max(len(feed.key_of(table)) for table in incoming))
+    )
+    candidates = records.select(
+        "table_name",
+        key.alias("key"),
+        fields_at("positions", max(len(table.shape.kinds) for table in incoming.values())).alias("fields"),
+        F.struct(*DELIVERY_ORDER, "record_no", F.struct(*DELIVERY_ORDER).alias("first")).alias(SOURCE),
+    )
+    winners = spill(latest_records(candidates, ["table_name", "key"]).drop("key"), folder, "table_name")
+
+    def stage(table: str) -> Callable[[], None]:
+        # Without this, every task of the shuffle would add small files to every table.
+        own = winners.where(F.col("table_name") == table).coalesce(1 + incoming[table].byte_count // _MIN_WRITER_BYTES)
+        return stage_merge(lake, table, own, incoming[table].shape, feed)
+
+    for_each(lake.spark, lambda publish: publish(), for_each(lake.spark, stage, incoming))
+
+
+def _table_shapes(files: DataFrame, lake: Lake, feed: Feed) -> dict[str, TableShape]:
     """The shape of each table that has a sound file. A table that the feed did not create is left alone."""
-    sound = staged.files.where(F.col("status") == "ok")
+    sound = files.where(F.col("status") == "ok")
     if feed.declared_types:
         sound = sound.where(has_header(feed.declared_types))
-    shapes = {}
-    for table, header, file_id in baselines(sound).collect():
+
+    def shape_of(table: str, header: list[str], file_id: int) -> TableShape | None:
         lake.recover(table)
         if lake.exists(table):
-            shape = TableShape.of(lake.read(table).schema)
-        else:
-            text = feed.text_columns.union(feed.key_of(table))
-            kinds = {name: Kind.TEXT if name in text else Kind.NOTHING for name in feed.declared_types or header}
-            shape = TableShape(kinds, feed.folder, file_id)
-        if shape is not None and shape.folder == feed.folder:
-            shapes[table] = shape
-    return shapes
-
-
-def _kinds_seen(parts: DataFrame, feed: Feed) -> dict[str, dict[str, int]]:
-    """For each table that gets files: the kinds of value under each header name, superseded records included."""
-    profiles = parts.select("table_name", F.inline("profiles"))
-    declared = {name: KIND_OF_TYPE[data_type] for name, data_type in (feed.declared_types or {}).items()}
-    seen = defaultdict(dict)
-    for table, name, kinds in profiles.groupBy("table_name", "column_name").agg(F.bit_or("kinds")).collect():
-        seen[table][name] = declared.get(name, kinds)
-    return seen
+            return TableShape.of(lake.read(table).schema)
+        text = feed.text_columns.union(feed.key_of(table))
+        kinds = {name: Kind.TEXT if name in text else Kind.NOTHING for name in feed.declared_types or header}
+        return TableShape(kinds, feed.folder, file_id)
+
+    firsts = baselines(sound).collect()
+    shapes = for_each(lake.spark, lambda first: shape_of(*first), firsts)
+    return {first.table_name: shape for first, shape in zip(firsts, shapes) if shape and shape.folder == feed.folder}
+
+
+def _incoming(files: DataFrame, shapes: Mapping[str, TableShape], feed: Feed) -> dict[str, _Incoming]:
+    """What the accepted files bring to each table. Superseded records widen its types too."""
+    if feed.declared_types:
+        declared = {name: KIND_OF_TYPE[data_type] for name, data_type in feed.declared_types.items()}
+        sizes = files.groupBy("table_name").sum("byte_count").collect()
+        return {table: _Incoming(shapes[table].widened(declared), size) for table, size in sizes}
+
+    profiles = files.select("table_name", "byte_count", F.inline("columns")).groupBy("table_name", "column_name")
+    seen, sizes = defaultdict(dict), {}
+    for table, name, kinds, size in profiles.agg(F.bit_or("kinds"), F.sum("byte_count")).collect():
+        seen[table][name], sizes[table] = kinds, size
+    return {table: _Incoming(shapes[table].widened(seen[table]), size) for table, size in sizes.items()}
 
 
 def _per_table(values: Mapping[str, Column | int], data_type: str) -> Column:

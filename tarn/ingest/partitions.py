@@ -1,0 +1,47 @@
+"""Merging a batch into a partitioned table with unique keys, at a cost that follows the batch and not the table.
+
+Only the partitions that the batch touches are read whole and rewritten. Either the key determines a row's
+partition, as a reported day does its month, or a key stays in the partition where it was first stored. The latter
+suits keys that are revised mostly while they are young, and is called *sticky* here.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tarn.functions.names import columns
+from tarn.operators.joins import broadcast_if_small, join_on_keys, update_matching
+from tarn.sources.lake import Lake, TableName
+
+
+def is_touched(table: DataFrame, batch: DataFrame, keys: Sequence[str], partition_by: str, sticky: bool) -> Column:
+    """A filter for the partitions that a batch names and, if they are ``sticky``, those that hold one of its keys.
+
+    Only the table's key columns are read to find out. Partition values must be non-empty text, and few.
+    """
+    partitions = batch.select(partition_by)
+    if sticky:
+        batch_keys = broadcast_if_small(batch.select(*columns(keys)).distinct())
+        partitions = partitions.union(join_on_keys(table, batch_keys, keys, "semi").select(partition_by))
+    return F.col(partition_by).isin([row[0] for row in partitions.distinct().collect()])
+
+
+def merge_into(
+    lake: Lake,
+    table: TableName,
+    batch: DataFrame,
+    keys: Sequence[str],
+    partition_by: str,
+    merge: Callable[[DataFrame], DataFrame],
+    sticky: bool = False,
+) -> DataFrame:
+    """Create or update a table with ``merge``, which reduces rows to one per key; return the touched partitions."""
+    lake.recover(table)
+    if not lake.exists(table):
+        return lake.replace(table, merge(batch), partition_by)
+    stored = lake.read(table)
+    touched = is_touched(stored, batch, keys, partition_by, sticky)
+    lake.stage(table, update_matching(stored.where(touched), batch, keys, merge), partition_by)
+    lake.publish_partitions(table)
+    return lake.read(table).where(touched)

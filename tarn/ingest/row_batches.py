@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.joins import join_on_keys, update_matching
+from tarn.ingest.partitions import merge_into
+from tarn.operators.joins import join_on_keys
 from tarn.operators.merge import Side, upsert
 from tarn.operators.ranking import current_rows
 from tarn.sources.lake import Lake, TableName
@@ -26,13 +27,7 @@ def keep_current(lake: Lake, table: TableName, batch: DataFrame, keys: Sequence[
     The rule does not depend on the order of batches, and repeating a batch changes nothing. Only touched
     partitions are read and rewritten, so ``partition_by`` must be a non-empty text that the key determines.
     """
-    lake.recover(table)
-    if not lake.exists(table):
-        return lake.replace(table, current_rows(batch, keys), partition_by)
-    touched = F.col(partition_by).isin([row[0] for row in batch.select(partition_by).distinct().collect()])
-    merged = update_matching(lake.read(table).where(touched), batch, keys, lambda rows: current_rows(rows, keys))
-    lake.replace_partitions(table, merged, partition_by)
-    return lake.read(table).where(touched)
+    return merge_into(lake, table, batch, keys, partition_by, lambda rows: current_rows(rows, keys))
 
 
 def refresh_groups(lake: Lake, table: str, results: DataFrame, groups: DataFrame) -> None:

@@ -4,37 +4,38 @@ An upload replaces its table whole and is never merged. A log of requests is che
 at its end is written, once per table.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.names import distinct_column_names, holds_table_name
 from tarn.functions.numbers import or_zero
-from tarn.functions.text_values import parse, type_name
+from tarn.functions.text_values import type_for, type_name
 from tarn.operators.joins import broadcast_if_small
 from tarn.operators.ordered import running_totals, with_previous
 from tarn.operators.profile import PREVIEW_ROWS
 from tarn.scratch import checkpoint, spill, working_folder
-from tarn.sources.csv_files import BadFile, column_profiles, data_records, parse_files
+from tarn.sources.csv_files import BadFile, CsvFiles, data_records
 from tarn.sources.lake import Lake
 from tarn.sources.landing import read_folder
 
+logger = logging.getLogger(__name__)
+
 REQUEST_ORDER = ("requested_at", "request_id")
 
 
 def read_csv(spark: SparkSession, path: str, latin1_fallback: bool = False, rows: int | None = None) -> DataFrame:
     """One CSV file, or its first ``rows``, with column types inferred from all of it. Raises ``BadFile``."""
-    parts = parse_files(read_folder(spark, path, "upload").withColumnRenamed("file_id", "request_id"), latin1_fallback)
-    damage = [row.damage for row in parts.where("is_first_part").select("damage").take(2)]
-    if damage != [None]:
-        raise BadFile(f"{path} cannot be read: {damage[0] if len(damage) == 1 else 'not a single file'}")
-    records = data_records(parts)
+    file = CsvFiles(read_folder(spark, path, "upload"), latin1_fallback, profile=True)
+    found = file.summaries().select("damage", "columns").take(2)
+    if len(found) != 1 or found[0].damage:
+        raise BadFile(f"{path} cannot be read: {found[0].damage if len(found) == 1 else 'not a single file'}")
+    records = data_records(file.parts())
     if rows is not None:
-        records = records.where(F.col("record_no") <= rows).orderBy("record_no")
-    (typed_columns,) = _typed_columns(parts).values()
-    return records.select(*typed_columns)
+        records = records.orderBy("record_no").limit(rows)
+    return _typed(records, found[0].columns)
 
 
 def preview_csv(spark: SparkSession, path: str, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -54,7 +55,19 @@ def import_csv(lake: Lake, path: str, table: str) -> DataFrame:
 def infer_schemas(requests: DataFrame) -> DataFrame:
     """The inferred type and the number of missing values of each column of each readable upload."""
     uploads = requests.where(F.col("request_kind") == "upload").select("request_id", "file_bytes")
-    return _schemas(parse_files(uploads).where(F.col("damage").isNull()))
+    return (
+        CsvFiles(uploads, profile=True)
+        .summaries()
+        .where(F.col("damage").isNull())
+        .select("request_id", "record_count", F.inline("columns"))
+        .select(
+            "request_id",
+            "column_no",
+            "column_name",
+            type_name(F.col("kinds")).alias("data_type"),
+            (F.col("record_count") - F.col("value_count")).alias("null_count"),
+        )
+    )
 
 
 def import_uploads(requests: DataFrame, lake: Lake) -> DataFrame:
@@ -64,7 +77,7 @@ def import_uploads(requests: DataFrame, lake: Lake) -> DataFrame:
     size and missing values, and ``is_current`` marks the one that each table holds at the end.
     """
     uploads = requests.where(F.col("request_kind") == "upload")
-    checked = checkpoint(_check(uploads))
+    checked = _check(uploads, count_nulls=True)
     order = F.struct(*REQUEST_ORDER)
     ends = broadcast_if_small(
         checked.dropna(subset="row_count")
@@ -119,6 +132,7 @@ def apply_requests(requests: DataFrame, lake: Lake) -> DataFrame:
     for table, request in final.items():
         if request is None:
             lake.drop(table, missing_ok=True)
+    logger.info("The lake now holds these tables: %s", ", ".join(lake.tables()) or "none")
 
     outcome = (
         F.when(F.col("target").isNull(), "refused")
@@ -128,7 +142,7 @@ def apply_requests(requests: DataFrame, lake: Lake) -> DataFrame:
     return history.select("request_id", "table_name", outcome.alias("outcome"), *changes)
 
 
-def _check(requests: DataFrame) -> DataFrame:
+def _check(requests: DataFrame, count_nulls: bool = False) -> DataFrame:
     """Each request's valid ``table_name`` and, if it is an acceptable upload, the size of its table."""
     table_name = F.when(holds_table_name(F.col("target_name")), F.lower("target_name"))
     is_upload = (F.col("request_kind") == "upload") & F.col("table_name").isNotNull()
@@ -136,47 +150,17 @@ def _check(requests: DataFrame) -> DataFrame:
     files = requests.withColumn("table_name", table_name).select(
         *request, F.when(is_upload, F.col("file_bytes")).alias("file_bytes")
     )
+    sizes = {"row_count": "record_count", "column_count": "size(header)"}
+    if count_nulls:
+        sizes["null_cells"] = "aggregate(columns, 0L, (nulls, column) -> nulls + record_count - column.value_count)"
+    if_accepted = [f"if(damage IS NULL, {size}, NULL) AS {name}" for name, size in sizes.items()]
+    return checkpoint(CsvFiles(files, profile=count_nulls).summaries().selectExpr(*request, *if_accepted))
 
-    def if_accepted(value: Column) -> Column:
-        return F.when(F.col("damage").isNull(), value)
-
-    values = F.size(F.array_compact(F.flatten("records")))
-    return (
-        parse_files(files)
-        .groupBy(*request)
-        .agg(
-            F.max(if_accepted(F.col("record_count"))).alias("row_count"),
-            F.max(if_accepted(F.size("header"))).alias("column_count"),
-            F.sum(values).alias("values"),
-        )
-        .withColumn("null_cells", F.col("row_count") * F.col("column_count") - F.col("values"))
-        .drop("values")
-    )
 
-
-def _schemas(parts: DataFrame) -> DataFrame:
-    return (
-        parts.select("request_id", "record_count", F.inline(column_profiles()))
-        .groupBy("request_id", "column_no", "column_name")
-        .agg(
-            type_name(F.bit_or("kinds")).alias("data_type"),
-            (F.max("record_count") - F.sum("value_count")).alias("null_count"),
-        )
-    )
-
-
-def _typed_columns(parts: DataFrame) -> dict[int, list[Column]]:
-    """For each upload, the expressions that turn the ``fields`` of its records into named, typed columns."""
-    schemas = defaultdict(list)
-    for row in sorted(_schemas(parts).collect()):
-        schemas[row.request_id].append(row)
-    return {
-        request: [
-            parse(F.get("fields", row.column_no - 1), row.data_type).alias(name)
-            for row, name in zip(rows, distinct_column_names([row.column_name for row in rows]))
-        ]
-        for request, rows in schemas.items()
-    }
+def _typed(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
+    """The ``fields`` of a file's records as named, typed columns, going by the ``columns`` of its summary."""
+    values = [f"CAST(get(fields, {column.column_no - 1}) AS {type_for(column.kinds)})" for column in columns]
+    return records.selectExpr(*values).toDF(*distinct_column_names([column.column_name for column in columns]))
 
 
 def _store(requests: DataFrame, upload_of: Mapping[str, int], lake: Lake) -> None:
@@ -185,11 +169,12 @@ def _store(requests: DataFrame, upload_of: Mapping[str, int], lake: Lake) -> Non
         return
     chosen = requests.where(F.col("request_id").isin(*upload_of.values())).select("request_id", "file_bytes")
     with working_folder(lake.spark, "uploads") as folder:
-        parts = spill(parse_files(chosen), folder, "request_id")
-        typed = _typed_columns(parts)
+        files = CsvFiles(chosen, profile=True, folder=folder)
+        columns_of = dict(files.summaries().select("request_id", "columns").collect())
+        records = spill(data_records(files.parts(), "request_id").drop("record_no"), folder)
         lake.replace_all(
             {
-                table: data_records(parts.where(F.col("request_id") == request)).select(*typed[request])
+                table: _typed(records.where(F.col("request_id") == request), columns_of[request])
                 for table, request in upload_of.items()
             }
         )

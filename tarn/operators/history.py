@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tarn.functions.names import columns
+from tarn.functions.names import column, columns
 from tarn.functions.numbers import or_zero
 from tarn.operators.ordered import running_totals
 
@@ -73,9 +73,11 @@ def totals_as_of(rows: DataFrame, keys: Sequence[str], measures: Sequence[str])
 
 def _revisions(rows: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """One row per key and load: the tracked values ``before`` and ``after`` it, and the load's ``copies``."""
+    # One aggregate per column can be hashed in place, where one over the whole struct would need a sort.
+    first = F.struct(*(F.min_by(column(name), "row_ord").alias(name) for name in tracked))
     return (
         rows.groupBy(*columns(keys), "loaded_at")
-        .agg(F.min_by(F.struct(*columns(tracked)), "row_ord").alias("after"), F.count("*").alias("copies"))
+        .agg(first.alias("after"), F.count("*").alias("copies"))
         .withColumn("before", F.lag("after").over(_by_load(keys)))
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.names import column, columns
 from tarn.functions.numbers import sum_or_zero
+from tarn.functions.rows import KEY_HASH, key_hash
 from tarn.scratch import checkpoint
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -38,11 +39,14 @@ def with_group_summary(
     within a group, and a group's summary is sent only to the salts that its rows use. ``rows`` is read twice.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(column(spread_by)), F.lit(salts)).cast("int"))
-    summary = salted.groupBy(*columns(keys)).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
+    salt = F.pmod(F.xxhash64(column(spread_by)), F.lit(salts)).cast("int")
+    salted, group = rows.select("*", key_hash(keys), salt.alias("_salt")), [KEY_HASH, *keys]
+    summary = salted.groupBy(*columns(group)).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
     if having is not None:
         summary = summary.where(having)
-    return join_on_keys(salted, summary.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+    # Both sides grow with the data, and Spark's guess at the size of derived rows is too rough to broadcast on.
+    spread = summary.withColumn("_salt", F.explode("_salt")).hint("merge")
+    return join_on_keys(salted, spread, [*group, "_salt"]).drop(KEY_HASH, "_salt")
 
 
 def update_matching(

@@ -3,14 +3,14 @@
 from collections.abc import Collection, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, NumericType, StringType
 
 from tarn.functions.names import column, columns
-from tarn.functions.rows import fingerprint
+from tarn.functions.rows import DIGEST, with_digest
 from tarn.operators.joins import with_group_summary
-from tarn.operators.ordered import running_totals
+from tarn.operators.ordered import row_numbers
 from tarn.operators.ranking import first_per_key
 
 Side = Literal["incoming", "existing"]
@@ -84,17 +84,11 @@ def distinct_union(
     Copies are equal in every column but ``ordinal`` and ``ignore``. Only the columns in ``keep``, by default
     all, are shuffled and returned.
     """
-    first = F.min_by(F.struct(*columns(keep or existing.columns)), column(ordinal))
-    return (
-        align(existing, incoming)
-        .groupBy(fingerprint(existing.schema, ignore=[ordinal, *ignore]).alias("_content"))
-        .agg(
-            first.alias("first"),
-            F.count_if(~F.col(INCOMING)).alias("stored_copies"),
-            F.count_if(INCOMING).alias("incoming_copies"),
-        )
-        .select("first.*", "stored_copies", "incoming_copies")
-    )
+    kept = keep or existing.columns
+    sides = {"stored_copies": ~F.col(INCOMING), "incoming_copies": F.col(INCOMING)}
+    rows = with_digest(align(existing, incoming), ignore=[INCOMING, ordinal, *ignore])
+    copies = _first_copies(rows, kept, ordinal, ignore, *(F.count_if(side).alias(name) for name, side in sides.items()))
+    return copies.select(*columns(kept), *sides)
 
 
 def positional_merge(
@@ -104,29 +98,36 @@ def positional_merge(
     ordinal: str,
     within: Sequence[str] = (),
     ignore: Collection[str] = (),
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Drop each row whose key has a lower position in the batch, then remove exact copies.
 
     A row's position is its rank by ``ordinal`` on its own side, counted separately for each value of
-    ``within``; ordinals must be unique on a side. Keys with a null match nothing. Copies are equal in every
-    column but ``ordinal`` and ``ignore``. Unlike ``upsert`` this can leave several rows for one key.
+    ``within``; ordinals must be unique on a side. Keys with a null match nothing. Copies and ``keep`` are as in
+    ``distinct_union``. Unlike ``upsert`` this can leave several rows for one key.
     """
-    rows = align(existing, incoming)
-    identity = [INCOMING, ordinal]
-    narrow = rows.select(*columns([*identity, *within, *keys]))
-    placed = running_totals(narrow, [*within, INCOMING], [column(ordinal)], {"_position": F.lit(1)})
+    kept = keep or existing.columns
+    needed = dict.fromkeys([*kept, *within, *keys, ordinal, INCOMING, *DIGEST])
+    rows = with_digest(align(existing, incoming), ignore=[INCOMING, ordinal, *ignore]).select(*columns(needed))
+    placed = row_numbers(rows, [*within, INCOMING], [column(ordinal)], "_position")
 
     can_match = F.col(INCOMING)
     for key in keys:
         can_match &= column(key).isNotNull()
     earliest = F.min(F.when(can_match, F.col("_position"))).alias("_earliest")
-    survivors = with_group_summary(placed, [*within, *keys], [earliest], spread_by=ordinal).where(
+    survivors = with_group_summary(placed, [*keys, *within], [earliest], spread_by=ordinal).where(
         F.col("_earliest").isNull() | (F.col("_position") <= F.col("_earliest"))
     )
+    return _first_copies(survivors, kept, ordinal, ignore).select(*columns(kept))
 
-    content = fingerprint(rows.schema, ignore=[*identity, *ignore])
-    kept = rows.withColumn("_content", content).join(survivors, identity, "left_semi")
-    return first_per_key(kept, ["_content"], [column(ordinal)]).select(*columns(existing.columns))
+
+def _first_copies(
+    rows: DataFrame, kept: Sequence[str], ordinal: str, ignore: Collection[str], *counts: Column
+) -> DataFrame:
+    """Group rows by digest. The kept columns that copies share are grouped by too, which needs no sort."""
+    shared = [name for name in kept if name != ordinal and name not in ignore]
+    own = [F.min_by(column(name), column(ordinal)).alias(name) for name in kept if name in ignore]
+    return rows.groupBy(*DIGEST, *columns(shared)).agg(F.min(column(ordinal)).alias(ordinal), *own, *counts)
 
 
 def _wider(first: DataType, second: DataType) -> DataType:

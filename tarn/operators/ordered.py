@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.names import columns
 from tarn.functions.numbers import or_zero
+from tarn.operators.joins import broadcast_if_small
 from tarn.operators.ranking import Order
 from tarn.scratch import checkpoint
 
@@ -37,6 +38,15 @@ def running_totals(
     return _finish(pieces, sums, carry, running)
 
 
+def row_numbers(rows: DataFrame, by: Sequence[str], order_by: Order, name: str) -> DataFrame:
+    """Add ``name``: the row's number in its group, from 1. This takes only arithmetic on its place in its slice."""
+    pieces = _sliced(rows, by, order_by)
+    sizes = pieces.groupBy(*_PIECE).agg(F.count("*").alias("size"), F.min("_place").alias("start"))
+    shift = or_zero(F.sum("size").over(_earlier_slices())) + 1 - F.col("start")
+    shifted = pieces.join(broadcast_if_small(sizes.select(*_PIECE, shift.alias("_shift"))), _PIECE)
+    return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop(*_PIECE, "_place", "_shift")
+
+
 def with_previous(rows: DataFrame, by: Sequence[str], order_by: Order, fields: Sequence[str]) -> DataFrame:
     """Add ``previous``: a struct of ``fields`` from the group's preceding row, null for its first row."""
     pieces, value = _sliced(rows, by, order_by), F.struct(*columns(fields))

@@ -6,13 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.literals import text_array
+from tarn.functions.literals import sql_text, text_array
 from tarn.functions.names import column
 from tarn.functions.numbers import or_zero
-from tarn.functions.rows import is_missing
 
 PREVIEW_ROWS = 5
 
+# In these types NaN counts as missing too.
+_FLOATING = ("float", "double")
+
 
 def per_table(tables: Mapping[str, DataFrame], describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``describe`` to each table and stack the results under ``table_name``, to be run as one query."""
@@ -21,24 +23,24 @@ def per_table(tables: Mapping[str, DataFrame], describe: Callable[[DataFrame], D
 
 def stack(results: Mapping[str, DataFrame]) -> DataFrame:
     """Union results of one shape, labelling each with its ``table_name``."""
-    labelled = (result.select(F.lit(name).alias("table_name"), "*") for name, result in results.items())
+    labelled = (result.selectExpr(f"{sql_text(name)} AS table_name", "*") for name, result in results.items())
     return reduce(DataFrame.unionByName, labelled)
 
 
 def profile_table(table: DataFrame, sample_rows: int | None = None) -> DataFrame:
     """Each column's position, type and ``null_count``, in one pass over all rows or the first ``sample_rows``."""
     rows = table if sample_rows is None else table.limit(sample_rows)
+    # Columns go by their position, because Spark would substitute ${...} in a name that is part of SQL text.
+    aliases = [f"column_{position}" for position in range(len(table.columns))]
     described = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(position).alias("column_no"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(is_missing(field)).alias("null_count"),
-        )
-        for position, field in enumerate(table.schema, start=1)
+        f"""named_struct(
+            'column_name', {sql_text(name)}, 'column_no', {position}, 'data_type', {sql_text(data_type)},
+            'row_count', count(*),
+            'null_count', count(*) - count({f"nanvl({alias}, NULL)" if data_type in _FLOATING else alias})
+        )"""
+        for position, (alias, (name, data_type)) in enumerate(zip(aliases, table.dtypes), start=1)
     ]
-    return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+    return rows.toDF(*aliases).selectExpr(f"inline(array({', '.join(described)}))")
 
 
 def value_profile(table: DataFrame) -> DataFrame:
@@ -90,7 +92,8 @@ def preview(table: DataFrame, n: int = PREVIEW_ROWS, order_by: str | None = None
 
 def as_json(rows: DataFrame, identity: str) -> DataFrame:
     """Rows of any schema in one shape: the column ``identity``, ``null_fields`` and ``row_json``."""
-    null_fields = sum(is_missing(field).cast("int") for field in rows.schema)
+    values = [F.nanvl(column(name), F.lit(None)) if kind in _FLOATING else column(name) for name, kind in rows.dtypes]
+    null_fields = F.size(F.array_remove(F.array(*map(F.isnull, values)), False))
     options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     return rows.select(
         column(identity), null_fields.alias("null_fields"), F.to_json(F.struct("*"), options).alias("row_json")

@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.functions.names import columns
+from tarn.functions.rows import hash_first
 
 Order = Sequence[Column | str]
 
 
-def top_per_group(rows: DataFrame, by: Sequence[str], order_by: Order, k: int, rank: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``."""
+def top_per_group(rows: DataFrame, by: Sequence[str], order_by: Order, k: int) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in ``rank``."""
     position = F.row_number().over(Window.partitionBy(*columns(by)).orderBy(*order_by))
-    return rows.withColumn(rank, position).where(F.col(rank) <= k)
+    return rows.withColumn("rank", position).where(F.col("rank") <= k)
 
 
 def top_rows(rows: DataFrame, order_by: Order, k: int) -> DataFrame:
@@ -28,7 +29,8 @@ def top_rows(rows: DataFrame, order_by: Order, k: int) -> DataFrame:
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame:
     """One whole row per key: the first in ``order_by``. Null keys are equal."""
-    return top_per_group(rows, keys, order_by, 1, rank="_place").drop("_place")
+    place = F.row_number().over(Window.partitionBy(*hash_first(keys)).orderBy(*order_by))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def current_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

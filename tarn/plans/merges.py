@@ -20,7 +20,7 @@ from tarn.sources.lake import Hidden, Lake
 BATCH_FROM = datetime(2021, 4, 1, tzinfo=timezone.utc)
 BATCH_BOUNDARIES = (BATCH_FROM, datetime(2021, 5, 1, tzinfo=timezone.utc))
 
-_VIDEO_DIGEST = ("row_ord", "country", "video_id", "trending_date", "views")
+_SHOWN = ("row_ord", "country", "video_id", "trending_date", "views")
 
 
 def upsert_videos(
@@ -51,14 +51,15 @@ def insert_only_counties(
 def positional_merge(spark: SparkSession, data_dir: str, batch_from: datetime = BATCH_FROM) -> DataFrame:
     """Merge video rows by their position in each country's table and batch, then remove exact copies."""
     stored, batch = _split(VIDEOS.read_as_stored(spark, data_dir), batch_from)
-    merged = merge.positional_merge(stored, batch, ["video_id"], "row_ord", within=["country"], ignore=["loaded_at"])
-    return merged.select(*_VIDEO_DIGEST)
+    return merge.positional_merge(
+        stored, batch, ["video_id"], "row_ord", within=["country"], ignore=["loaded_at"], keep=_SHOWN
+    )
 
 
 def distinct_union_videos(spark: SparkSession, data_dir: str, batch_from: datetime = BATCH_FROM) -> DataFrame:
     """Combine stored and incoming video rows, removing only exact copies, which keeps the trending history."""
     stored, batch = _split(VIDEOS.read_as_stored(spark, data_dir), batch_from)
-    return merge.distinct_union(stored, batch, "row_ord", ignore=["loaded_at"], keep=_VIDEO_DIGEST)
+    return merge.distinct_union(stored, batch, "row_ord", ignore=["loaded_at"], keep=_SHOWN)
 
 
 def resume_stopped_load(

@@ -28,8 +28,7 @@ def lake_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     all_videos = Hidden(VIDEOS.name)
     paths = {all_videos: VIDEOS.path(data_dir), **{table.name: table.path(data_dir) for table in EPIDEMIC_TABLES}}
     for_each(spark, lambda name: lake.attach(name, paths[name]), paths)
-    create_country_views(lake, all_videos)
-    return lake.overview()
+    return lake.overview(counted=create_country_views(lake, all_videos))
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:

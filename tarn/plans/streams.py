@@ -53,7 +53,8 @@ def stream_new_videos(spark: SparkSession, data_dir: str, lake: Lake | None = No
     """Keep the register of each video's first and latest sighting."""
     lake = lake or Lake.temporary(spark)
     videos.register_videos(VIDEOS.stream(spark, data_dir), lake).awaitTermination()
-    return lake.read(videos.VIDEO_REGISTER).drop("first_row_ord")
+    register = lake.read(videos.VIDEO_REGISTER)
+    return register.select("video_id", "first_seen", "first_country", "first_views", "last_seen", "sightings")
 
 
 def stream_category_windows(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

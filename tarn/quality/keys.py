@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.names import column, columns
 from tarn.functions.numbers import or_zero, sum_or_zero, varies
-from tarn.functions.rows import fingerprint
+from tarn.functions.rows import DIGEST, with_digest
 from tarn.operators.joins import with_group_summary
 from tarn.scratch import checkpoint
 from tarn.sources.dataset import DELIVERY_COLUMNS
@@ -18,9 +18,9 @@ from tarn.sources.dataset import DELIVERY_COLUMNS
 def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that counts null keys, repeated keys, and keys whose rows conflict in content."""
     per_key = (
-        rows.select(*columns(keys), fingerprint(rows.schema, ignore=[*DELIVERY_COLUMNS, *keys]).alias("_content"))
+        with_digest(rows, ignore=[*DELIVERY_COLUMNS, *keys])
         .groupBy(*columns(keys))
-        .agg(F.count("*").alias("_rows"), varies("_content").alias("_conflicts"))
+        .agg(F.count("*").alias("_rows"), reduce(or_, map(varies, DIGEST)).alias("_conflicts"))
     )
     has_null = reduce(or_, (column(key).isNull() for key in keys))
     return per_key.agg(
@@ -36,8 +36,8 @@ def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def duplicates_within_loads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that lose to an earlier row of the same load and key, and whether each is an exact copy of it."""
     group = ["loaded_at", *keys]
-    content = fingerprint(rows.schema, ignore=["row_ord", *group])
-    digests = checkpoint(rows.select("row_ord", *columns(group), content.alias("_content")))
+    content = F.struct(*DIGEST).alias("_content")
+    digests = checkpoint(with_digest(rows, ignore=["row_ord", *group]).select("row_ord", *columns(group), content))
     kept = [
         F.min("row_ord").alias("kept_row_ord"),
         F.min_by("_content", "row_ord").alias("_kept_content"),

@@ -2,16 +2,19 @@
 
 A file is first cut at line breaks into blocks. A line break may lie inside quotes, so each block is tried from
 both starting states, and a scan over these few flags tells which state each block really starts in. A block
-that starts inside quotes hands its beginning to the part before it. This is the two-pass scheme in Ge et al.,
-"Speculative Distributed CSV Data Parsing for Big Data Analytics" (2019).
+that starts inside quotes hands its beginning to the part before it; only those beginnings are shuffled. This is
+the two-pass scheme in Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics" (2019).
 
 A file's encoding is unknown until all its blocks are seen, so they are handled as Latin-1: one character per byte.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarn.functions import csv_text
 from tarn.operators.joins import broadcast_if_small
 from tarn.scratch import spill
 from tarn.sources.filesystem import literal_path
@@ -21,6 +24,14 @@ LATIN_1 = "ISO-8859-1"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _TYPICAL_LINE_BYTES = 256
 
+# All repetition is possessive, so matching takes linear time and constant stack on text of any length.
+# A quoted field such as "a""b" is matched as a chain of quoted runs, the last of which may lack its end.
+_RUN = r'(?:"[^"]*+"?+)'
+_AT_FIELD_START = r"(?<![^,\n])"
+_ENDS_INSIDE_QUOTES = rf'\A(?:[^"]++|{_AT_FIELD_START}(?:"[^"]*+")++(?!")|(?<=[^,\n])")*+"'
+_REST_OF_OPEN_RECORD = rf'\A[^"]*+"?+{_RUN}*+(?:[^"\r\n]++|{_AT_FIELD_START}{_RUN}++|"|\r(?!\n))*+'
+_ANY_RECORD = r"[^\r\n]|\r(?!\n)"
+
 
 def without_byte_order_mark(content: Column) -> Column:
     marked = F.substring(content, 1, len(_BYTE_ORDER_MARK)) == F.lit(_BYTE_ORDER_MARK)
@@ -28,63 +39,65 @@ def without_byte_order_mark(content: Column) -> Column:
 
 
 def cut_into_parts(files: DataFrame, block_bytes: int, folder: str | None) -> DataFrame:
-    """Turn ``file`` and ``file_bytes`` into ``file``, an ordered ``part``, its ``content`` and the file's ``is_utf8``.
+    """Cut the ``file_bytes`` of each ``file`` into ``content``, with an ordered ``part`` and ``is_first_part``.
 
-    If the struct ``file`` has a ``path``, the bytes are read from there instead, by many tasks at once.
+    ``is_utf8`` describes the whole file. If the struct ``file`` has a ``path``, the bytes are read from there
+    instead, by many tasks at once. The blocks are written to ``folder``, so the result is cheap to read again.
     """
     on_storage = "path" in files.schema["file"].dataType.names
     blocks = _read_blocks(files, block_bytes) if on_storage else _cut_blocks(files, block_bytes)
     text = F.decode("content", LATIN_1)
-    blocks = spill(
-        blocks.select(
-            "*",
-            F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8"),
-            csv_text.ends_inside_quotes(text).alias("opens"),
-            csv_text.ends_inside_quotes(text, starts_inside=True).alias("stays_open"),
-            F.length(csv_text.rest_of_record(text)).alias("lead"),
-            F.octet_length("content").alias("size"),
-        ),
-        folder,
+    flags = {
+        "is_utf8": F.is_valid_utf8(F.col("content").cast("string")),
+        "has_record": text.rlike(_ANY_RECORD),
+        "opens": text.rlike(_ENDS_INSIDE_QUOTES),
+        "stays_open": F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES),
+        "lead": F.length(F.regexp_extract(text, _REST_OF_OPEN_RECORD, 0)),
+        "size": F.octet_length("content"),
+    }
+    blocks = spill(blocks.withColumns(flags), folder)
+    placed = blocks.select("file", "block", "content").join(
+        broadcast_if_small(_block_starts(blocks.drop("content"))), ["file", "block"]
     )
 
-    def piece(part: str, content: Column) -> Column:
-        return F.struct(F.col(part).alias("part"), content.alias("piece"))
-
-    pieces = F.array(
-        piece("previous_part", F.substr("content", F.lit(1), "lead")),
-        piece("block", F.substr("content", F.col("lead") + 1)),
+    leads = F.sort_array(F.collect_list(F.expr("struct(block, string(substr(content, 1, lead)) AS bytes)")))
+    tails = (
+        placed.where(F.col("lead") > 0)
+        .groupBy("file", F.col("previous_part").alias("block"))
+        .agg(F.array_join(leads["bytes"], "").cast("binary").alias("tail"))
     )
+    content = F.concat(F.substr("content", F.col("lead") + 1), F.coalesce("tail", F.lit(b"")))
     return (
-        blocks.select("file", "block", "content")
-        .join(broadcast_if_small(_block_starts(blocks.drop("content"))), ["file", "block"])
-        .select("file", "is_utf8", "block", F.inline(pieces))
-        .where(F.octet_length("piece") > 0)
-        .groupBy("file", "is_utf8", "part")
-        .agg(_concatenated("piece", order_by="block").alias("content"))
+        placed.where("starts_part")
+        .join(broadcast_if_small(tails), ["file", "block"], "left")
+        .select("file", F.col("block").alias("part"), "is_first_part", "is_utf8", content.alias("content"))
     )
 
 
 def _block_starts(blocks: DataFrame) -> DataFrame:
-    """For each block: the ``lead`` bytes that finish a record of ``previous_part``, and the file's ``is_utf8``."""
+    """For each block: the ``lead`` bytes that finish a record of ``previous_part``, and whether it ``starts_part``."""
     whole_file = Window.partitionBy("file")
     in_order = whole_file.orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     # A block that ends the same from both states settles the state; after it, each block keeps or flips it.
     settled = F.count_if(F.col("opens") == F.col("stays_open")).over(in_order)
     ends_inside = F.count_if("opens").over(Window.partitionBy("file", "settled").orderBy("block")) % 2 == 1
-    lead = F.when(F.lag("ends_inside").over(in_order), F.col("lead")).otherwise(0)
-    starts_part = F.when(F.col("lead") < F.col("size"), F.col("block"))
+    # The first part is the one that holds the header; only a file without records has it in an empty part.
+    rank = F.struct((~F.col("has_record")).alias("is_empty"), "block")
     return (
         blocks.withColumn("settled", settled)
         .withColumn("ends_inside", ends_inside)
-        .withColumn("lead", lead)
+        .withColumn("lead", F.when(F.lag("ends_inside").over(in_order), F.col("lead")).otherwise(0))
+        .withColumn("starts_part", F.col("lead") < F.col("size"))
         .select(
             "file",
             "block",
             "lead",
-            F.lag(starts_part).over(in_order).alias("previous_part"),
+            "starts_part",
+            F.max(F.when(F.col("starts_part"), F.col("block"))).over(earlier).alias("previous_part"),
+            (rank == F.min(rank).over(whole_file)).alias("is_first_part"),
             F.bool_and("is_utf8").over(whole_file).alias("is_utf8"),
         )
-        .withColumn("previous_part", F.last("previous_part", ignorenulls=True).over(in_order))
     )
 
 
@@ -105,18 +118,21 @@ def _read_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.concat("value", F.lit("\n")).alias("line"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("line"),
     )
     lines_per_block = max(1, block_bytes // _TYPICAL_LINE_BYTES)
-    block = F.struct("split", F.expr(f"line_no div {lines_per_block}").alias("run")).alias("block")
+
+    def join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Lines are joined in the task that read them; grouping them in Spark would shuffle every byte."""
+        for batch in batches:
+            runs = pa.table(batch).append_column("run", pc.divide(batch["line_no"], lines_per_block))
+            groups = runs.group_by(["uri", "split", "run"], use_threads=False)
+            blocks = groups.aggregate([("line_no", "min"), ("line", "list")])
+            content = pc.binary_join(blocks["line_list"], pa.scalar(b"", batch["line"].type))
+            yield from blocks.select(["uri", "split", "line_no_min"]).append_column("content", content).to_batches()
+
     return (
-        lines.groupBy("uri", block)
-        .agg(_concatenated("line", order_by="line_no").alias("content"))
+        lines.mapInArrow(join_neighbours, "uri string, split bigint, line_no_min bigint, content binary")
         .join(broadcast_if_small(files.select("file.uri", "file")), "uri")
-        .drop("uri")
+        .select("file", F.struct("split", "line_no_min").alias("block"), "content")
     )
-
-
-def _concatenated(piece: str, order_by: str) -> Column:
-    pieces = F.sort_array(F.collect_list(F.struct(order_by, F.col(piece).cast("string").alias("bytes"))))
-    return F.array_join(pieces["bytes"], "").cast("binary")

@@ -1,192 +1,155 @@
-"""Parsing any number of CSV files, each with its own header and encoding, in one Spark job."""
+"""Reading any number of CSV files, each with its own header and encoding, in one Spark job."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarn.functions import csv_text
-from tarn.functions.numbers import sum_or_zero
-from tarn.functions.text_values import Kind, kind_of
+from tarn.functions.csv_text import split_csv
+from tarn.functions.numbers import or_zero, sum_or_zero
+from tarn.functions.text_values import Kind
 from tarn.operators.joins import broadcast_if_small
-from tarn.scratch import spill
+from tarn.scratch import checkpoint
 from tarn.sources.csv_blocks import LATIN_1, cut_into_parts, without_byte_order_mark
 
 LARGE_FILE_SETTING = "spark.tarn.csv.largeFileBytes"
 _LARGE_FILE_BYTES = 16 * 1024 * 1024
 _BLOCKS_PER_LARGE_FILE = 16
-_MIN_TASK_BYTES = 512 * 1024
+_MIN_TASK_BYTES = 1024 * 1024
 _FULL_TASK_BYTES = 64 * 1024 * 1024
 
+_DAMAGE = """CASE
+    WHEN NOT is_utf8 AND NOT file._fallback THEN 'bad_encoding'
+    WHEN open_quote THEN 'open_quote'
+    WHEN header IS NULL THEN 'no_header'
+    WHEN widest > size(header) THEN 'long_record'
+END AS damage"""
+_SHORT_RECORDS = "record_count - if(widest = size(header), widest_records, 0) AS short_records"
+# The fields that short records lack are missing values too.
+_COLUMNS = f"""transform(header, (name, i) -> named_struct(
+    'column_no', i + 1,
+    'column_name', name,
+    'kinds', nvl(get(kinds, i), 0) | if(nvl(get(value_counts, i), 0) < record_count, {Kind.MISSING.value}, 0),
+    'value_count', nvl(get(value_counts, i), 0)
+)) AS columns"""
+
 
 class BadFile(ValueError):
     """A file cannot be loaded and skipping it is not allowed."""
 
 
-def large_file_bytes(files: DataFrame) -> int:
-    """The size above which a file is parsed by several tasks."""
-    return int(files.sparkSession.conf.get(LARGE_FILE_SETTING, str(_LARGE_FILE_BYTES)))
-
-
-def byte_count(files: DataFrame) -> Column:
-    """A file's size, as its source states it or else measured."""
-    return F.expr("byte_count" if "byte_count" in files.columns else "coalesce(octet_length(file_bytes), 0L)")
-
+class CsvFiles:
+    """The CSV files in a table's ``file_bytes``. Its other columns must identify a file, and are passed on.
 
-def parse_files(files: DataFrame, latin1_fallback: Column | bool = False, folder: str | None = None) -> DataFrame:
-    """Decode and split each row's ``file_bytes``; all other columns, which must identify the file, are kept.
-
-    A file that is not valid UTF-8 is read whole as Latin-1 where ``latin1_fallback`` holds. The result has one
-    row per part of a file, and only large files have several parts:
+    A file that is not valid UTF-8 is read whole as Latin-1 where ``latin1_fallback`` holds. Large files are cut
+    into parts at once; these are written to ``folder``, by default one that lasts until the application ends.
+    """
 
-    - ``records``: the part's data records as arrays of values, missing ones being null;
-    - ``records_before``: the number of data records in earlier parts;
-    - ``is_first_part``: true on exactly one row per file;
-    - for the whole file: ``byte_count``, ``is_utf8``, ``header``, ``record_count``, ``short_records`` and
-      ``damage``, which is null or the first of ``bad_encoding``, ``no_header``, ``open_quote``, ``long_record``.
+    def __init__(
+        self, files: DataFrame, latin1_fallback: Column | bool = False, profile: bool = False, folder: str | None = None
+    ):
+        files = files.withColumns({"byte_count": byte_count(files), "_fallback": F.lit(latin1_fallback)})
+        packed = files.select(F.struct("*").dropFields("file_bytes").alias("file"), "file_bytes")
+        size, limit = F.col("file.byte_count"), large_file_bytes(files)
+        is_large = size > limit
+        large_files, small_bytes, tasks = (
+            packed.withColumn("task", F.spark_partition_id())
+            .agg(F.count_if(is_large), sum_or_zero(F.when(~is_large, size)), F.approx_count_distinct("task", 0.15))
+            .first()
+        )
 
-    The parts of large files are written to ``folder``, by default one that lasts until the application ends.
-    """
-    files = files.withColumns({"byte_count": byte_count(files), "_fallback": F.lit(latin1_fallback)})
-    packed = files.select(F.struct("*").dropFields("file_bytes").alias("file"), "file_bytes")
-
-    size, limit = F.col("file.byte_count"), large_file_bytes(files)
-    is_large = size > limit
-    large_files, small_bytes, tasks = (
-        packed.withColumn("task", F.spark_partition_id())
-        .agg(F.count_if(is_large), sum_or_zero(F.when(~is_large, size)), F.approx_count_distinct("task"))
-        .first()
-    )
-    parts = _parse_whole(_evened_out(packed.where(~is_large), small_bytes, tasks))
-    if large_files:
-        block_bytes = max(1, limit // _BLOCKS_PER_LARGE_FILE)
-        parts = parts.unionByName(_parse_in_parts(packed.where(is_large), block_bytes, folder))
-
-    damage = """CASE
-        WHEN NOT is_utf8 AND NOT file._fallback THEN 'bad_encoding'
-        WHEN header IS NULL THEN 'no_header'
-        WHEN open_quote THEN 'open_quote'
-        WHEN widest > size(header) THEN 'long_record'
-    END AS damage"""
-    return parts.selectExpr("file.*", "*", damage).drop("file", "_fallback", "open_quote", "widest")
+        self._profile = profile
+        self._small = _evened_out(packed.where(~is_large), small_bytes, tasks).select(
+            "file",
+            F.expr("coalesce(is_valid_utf8(string(file_bytes)), true) AS is_utf8"),
+            without_byte_order_mark(F.col("file_bytes")).alias("content"),
+            F.lit(True).alias("is_first_part"),
+        )
+        self._large = self._found_in_large = None
+        if large_files:
+            self._large = cut_into_parts(packed.where(is_large), max(1, limit // _BLOCKS_PER_LARGE_FILE), folder)
+            self._found_in_large = checkpoint(_split(self._large, profile=profile))
+
+    def summaries(self) -> DataFrame:
+        """One row per file. No record leaves the task that split it.
+
+        Adds ``byte_count``, ``is_utf8``, ``header``, ``record_count``, ``short_records`` and ``damage``, which is
+        null or one of ``bad_encoding``, ``no_header``, ``open_quote`` and ``long_record``. With ``profile``,
+        ``columns`` lists each header field's ``column_no``, ``column_name``, the ``kinds`` seen and ``value_count``.
+        """
+        found = _split(self._small, profile=self._profile)
+        if self._large is not None:
+            found = found.unionByName(self._large_summaries())
+        details = ["record_count", _SHORT_RECORDS, *([_COLUMNS] if self._profile else [])]
+        return _with_verdict(found, *details)
+
+    def parts(self) -> DataFrame:
+        """One row per part of a file, of which only large files have several.
+
+        Adds the file's ``byte_count``, ``is_utf8``, ``header`` and ``damage``; the part's data ``records``, as
+        arrays in which missing values are null; and the number of ``records_before`` it.
+        """
+        found = _split(self._small, records=True).withColumn("records_before", F.lit(0).cast("long"))
+        if self._large is not None:
+            earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+            before = or_zero(F.sum("record_count").over(earlier)).alias("records_before")
+            places = self._found_in_large.select("file", "part", before).join(self._large_summaries(), "file")
+            records = _split(self._large, records=True).select("file", "part", "records")
+            found = found.union(records.join(broadcast_if_small(places), ["file", "part"]).select(found.columns))
+        return _with_verdict(found, "records_before", "records")
+
+    def _large_summaries(self) -> DataFrame:
+        def by_position(name: str, empty: str, combine: Callable[[Column, Column], Column]) -> Column:
+            def merge(some: Column, more: Column) -> Column:
+                return F.zip_with(some, more, lambda one, other: combine(or_zero(one), or_zero(other)))
+
+            return F.aggregate(F.collect_list(name), F.array().cast(empty), merge).alias(name)
+
+        is_widest = F.col("widest") == F.max("widest").over(Window.partitionBy("file"))
+        totals = [
+            F.first("header", ignorenulls=True).alias("header"),
+            F.bool_or("open_quote").alias("open_quote"),
+            F.sum("record_count").alias("record_count"),
+            F.max("widest").alias("widest"),
+            F.sum(F.when(F.col("is_widest"), F.col("widest_records"))).alias("widest_records"),
+        ]
+        if self._profile:
+            totals.append(by_position("kinds", "array<int>", lambda one, other: one.bitwiseOR(other)))
+            totals.append(by_position("value_counts", "array<bigint>", lambda one, other: one + other))
+        # A file's group holds one narrow row per part, so about one per megabyte.
+        return self._found_in_large.withColumn("is_widest", is_widest).groupBy("file", "is_utf8").agg(*totals)
 
 
 def data_records(parts: DataFrame, *keep: str) -> DataFrame:
-    """One row per data record of parsed files: the columns ``keep``, ``record_no`` from 1, and ``fields``."""
+    """One row per data record of ``CsvFiles.parts``: the columns ``keep``, ``record_no`` from 1, and ``fields``."""
     numbered = parts.select(*keep, "records_before", F.posexplode("records").alias("index", "fields"))
     return numbered.selectExpr(*keep, "records_before + index + 1 AS record_no", "fields")
 
 
-def column_profiles() -> Column:
-    """For each header field of a part: its ``column_no``, ``column_name``, the ``kinds`` seen and ``value_count``.
-
-    A part is summed up where it was parsed, so cells are never exploded into rows or shuffled.
-    """
-
-    def profile(name: Column, position: Column) -> Column:
-        seen = F.transform("records", lambda record: kind_of(F.get(record, position)))
-        return _let(
-            seen,
-            lambda kinds: F.struct(
-                (position + 1).alias("column_no"),
-                name.alias("column_name"),
-                F.aggregate(kinds, F.lit(Kind.NOTHING.value), lambda some, more: some.bitwiseOR(more)).alias("kinds"),
-                F.size(F.array_remove(kinds, Kind.MISSING.value)).alias("value_count"),
-            ),
-        )
-
-    return F.transform("header", profile)
+def large_file_bytes(files: DataFrame) -> int:
+    """The size above which a file is parsed by several tasks."""
+    return int(files.sparkSession.conf.get(LARGE_FILE_SETTING, str(_LARGE_FILE_BYTES)))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing ``value`` once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+def byte_count(files: DataFrame) -> Column:
+    """A file's size, as its source states it or else measured."""
+    return F.expr("byte_count" if "byte_count" in files.columns else "coalesce(octet_length(file_bytes), 0L)")
 
 
 def _evened_out(files: DataFrame, total_bytes: int, tasks: int) -> DataFrame:
-    """Parsing costs far more than a shuffle, so files are moved if their scan has too few or too tiny tasks."""
+    """Parsing costs more than a shuffle, so files are moved if their scan has too few or too tiny tasks."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     wanted = max(1, min(cores, total_bytes // _MIN_TASK_BYTES), total_bytes // _FULL_TASK_BYTES)
     too_few = 2 * tasks <= min(cores, wanted)
-    too_tiny = tasks > max(cores, total_bytes // _MIN_TASK_BYTES)
+    too_tiny = tasks > 2 * max(cores, total_bytes // _MIN_TASK_BYTES)
     return files.repartition(wanted, "file") if too_few or too_tiny else files
 
 
-def _split(content: Column) -> Column:
-    """Generates one row: the values of all ``lines``, the ``first_line`` as written, and ``open_quote``.
-
-    A generator is used because Catalyst would copy a plain expression into every filter on its result.
-    """
-    text = F.when(F.col("is_utf8"), content.cast("string")).otherwise(F.decode(content, LATIN_1))
-
-    def split(records: Column) -> Column:
-        return F.struct(
-            F.transform(records, csv_text.values).alias("lines"),
-            csv_text.fields(F.get(records, 0)).alias("first_line"),
-            csv_text.ends_inside_quotes(F.try_element_at(records, F.lit(-1))).alias("open_quote"),
-        )
+def _split(parts: DataFrame, records: bool = False, profile: bool = False) -> DataFrame:
+    text = F.expr(f"coalesce(if(is_utf8, string(content), decode(content, '{LATIN_1}')), '')")
+    found = parts.withColumn("found", split_csv(text, F.col("is_first_part"), records, profile))
+    return found.selectExpr("* EXCEPT (content, is_first_part, found)", "found.*")
 
-    return F.inline(F.array(_let(csv_text.records(F.coalesce(text, F.lit(""))), split)))
 
-
-def _parse_whole(files: DataFrame) -> DataFrame:
-    return (
-        files.selectExpr("*", "coalesce(is_valid_utf8(string(file_bytes)), true) AS is_utf8")
-        .select("file", "is_utf8", _split(without_byte_order_mark(F.col("file_bytes"))))
-        .selectExpr(
-            "file",
-            "is_utf8",
-            "open_quote",
-            "first_line AS header",
-            "array_max(transform(lines, line -> size(line))) AS widest",
-            "size(lines) - 1L AS record_count",
-            "bigint(size(filter(lines, line -> size(line) < size(lines[0])))) AS short_records",
-            "true AS is_first_part",
-            "0L AS records_before",
-            "slice(lines, 2, size(lines)) AS records",
-        )
-    )
-
-
-def _parse_in_parts(files: DataFrame, block_bytes: int, folder: str | None) -> DataFrame:
-    parts = spill(
-        cut_into_parts(files, block_bytes, folder)
-        .select("file", "part", "is_utf8", _split(F.col("content")))
-        .selectExpr(
-            "*",
-            "size(lines) AS line_count",
-            "transform(array_distinct(transform(lines, line -> size(line))),"
-            " width -> struct(width, size(filter(lines, line -> size(line) = width)) AS lines)) AS widths",
-        ),
-        folder,
-    )
-
-    # These windows see one narrow row per part, so about one per megabyte of a file.
-    whole_file = Window.partitionBy("file")
-    # The first part is the one that holds the header; only a file without records has it in an empty part.
-    rank = F.expr("struct(line_count = 0 AS is_empty, part)")
-    short = F.expr("aggregate(widths, 0, (total, seen) -> total + if(seen.width < size(header), seen.lines, 0))")
-    summaries = (
-        parts.withColumn("header", F.min_by("first_line", rank).over(whole_file))
-        .select(
-            "file",
-            "part",
-            "header",
-            F.bool_or("open_quote").over(whole_file).alias("open_quote"),
-            F.max(F.array_max("widths.width")).over(whole_file).alias("widest"),
-            (F.sum("line_count").over(whole_file) - 1).alias("record_count"),
-            F.sum(short).over(whole_file).alias("short_records"),
-            (rank == F.min(rank).over(whole_file)).alias("is_first_part"),
-            (F.sum("line_count").over(whole_file.orderBy("part")) - F.col("line_count")).alias("lines_before"),
-        )
-    )
-    return (
-        parts.select("file", "part", "is_utf8", "lines")
-        .join(broadcast_if_small(summaries), ["file", "part"])
-        .selectExpr(
-            "*",
-            "greatest(lines_before - 1, 0) AS records_before",
-            "if(is_first_part, slice(lines, 2, size(lines)), lines) AS records",
-        )
-        .drop("part", "lines", "lines_before")
-    )
+def _with_verdict(found: DataFrame, *details: str) -> DataFrame:
+    return found.selectExpr("file.*", "is_utf8", "header", _DAMAGE, *details).drop("_fallback")

@@ -14,7 +14,6 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarn.concurrency import for_each
@@ -96,10 +95,16 @@ class Lake:
                 return self._scan(version)
         raise TableNotFound(f"The lake has no table {name}")
 
-    def overview(self) -> DataFrame:
-        """``table_name`` and ``row_count`` of every table, counted in one query."""
-        counts = {name: self._scan(name).agg(F.count("*").alias("row_count")) for name in self.tables()}
-        return stack(counts) if counts else self.spark.createDataFrame([], "table_name string, row_count bigint")
+    def overview(self, counted: Mapping[str, int] | None = None) -> DataFrame:
+        """``table_name`` and ``row_count`` of every table, in one query that skips those just ``counted``."""
+
+        def size(name: str) -> DataFrame:
+            if counted and name in counted:
+                return self.spark.sql(f"SELECT {counted[name]:d}L AS row_count")
+            return self._scan(name).selectExpr("count(*) AS row_count")
+
+        sizes = {name: size(name) for name in self.tables()}
+        return stack(sizes) if sizes else self.spark.createDataFrame([], "table_name string, row_count bigint")
 
     def stage(self, name: TableName, rows: DataFrame, partition_by: str | None = None) -> None:
         """Write the next version of a table without showing it to readers."""
@@ -107,7 +112,7 @@ class Lake:
         self.recover(name)
         self._create(staged, rows.schema, partition_by)
         if partition_by:
-            self._schema_file(staged).write(self._scan(staged).schema.json())
+            self._schema_file(staged).write(self.spark.table(self._qualified(staged)).schema.json())
         self._insert(staged, rows)
 
     def read_staged(self, name: TableName) -> DataFrame:
@@ -117,12 +122,20 @@ class Lake:
     def publish(self, name: TableName) -> None:
         """Swap the staged version in for the current one."""
         name = _checked(name)
-        if not self._has(_STAGED + name):
+        versions = self._versions(name)
+        if _STAGED + name not in versions:
             raise ValueError(f"No version of {name} is staged")
-        if self._has(name):
+        if name in versions:
             self._rename(name, _RETIRED + name)
         self._rename(_STAGED + name, name)
-        self._drop(_RETIRED + name)
+        if name in versions:
+            self._drop(_RETIRED + name)
+
+    def publish_partitions(self, name: TableName) -> None:
+        """Overwrite only those partitions of a table that were staged; the rest of it is not rewritten."""
+        name = _checked(name)
+        self._rename(_STAGED + name, _PATCH + name)
+        self._apply_patch(name)
 
     def replace(self, name: TableName, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or overwrite a table with ``rows``, which may derive from it, and return it as stored."""
@@ -143,15 +156,7 @@ class Lake:
             self.stage(name, rows if isinstance(rows, DataFrame) else rows())
 
         for_each(self.spark, write, tables)
-        for name in (*staged, *tables):
-            self.publish(name)
-
-    def replace_partitions(self, name: TableName, rows: DataFrame, partition_by: str) -> None:
-        """Overwrite only the partitions that occur in ``rows``; the rest of the table is not rewritten."""
-        self.stage(name, rows, partition_by)
-        name = _checked(name)
-        self._rename(_STAGED + name, _PATCH + name)
-        self._apply_patch(name)
+        for_each(self.spark, self.publish, [*staged, *tables])
 
     def append(self, name: TableName, rows: DataFrame) -> None:
         if self.exists(name):
@@ -174,31 +179,38 @@ class Lake:
     def drop(self, name: TableName, missing_ok: bool = False) -> None:
         """Drop a table; the catalog discards the data of a table that the lake stores."""
         self.recover(name)
-        if not missing_ok and not self.exists(name):
+        if self.exists(name):
+            self._drop(_checked(name))
+        elif not missing_ok:
             raise TableNotFound(f"The lake has no table {name}")
-        self._drop(_checked(name))
 
     def recover(self, *names: TableName) -> None:
         """After a writer stopped: make the named tables, or all, whole again and drop their working tables."""
         tables = map(_checked, names) if names else {_WORKING.sub("", name) for name in self._catalog_names()}
         for table in tables:
-            for version in (table, _RETIRED + table, _PATCH + table):
-                if self._has(version):
-                    self._sync_partitions(version)
-            if self._has(_RETIRED + table) and not self._has(table):
+            versions = self._versions(table)
+            for version in versions - {_STAGED + table}:
+                self._sync_partitions(version)
+            if _RETIRED + table in versions and table not in versions:
                 self._rename(_RETIRED + table, table)
-            if self._has(_PATCH + table):
+            elif _RETIRED + table in versions:
+                self._drop(_RETIRED + table)
+            if _PATCH + table in versions:
                 self._apply_patch(table)
-            self._drop(_RETIRED + table)
-            self._drop(_STAGED + table)
+            if _STAGED + table in versions:
+                self._drop(_STAGED + table)
 
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"
 
-    def _catalog_names(self, kind: str = "TABLES") -> list[str]:
-        listing = self.spark.sql(f"SHOW {kind} IN {quoted(self.database)}").collect()
+    def _catalog_names(self, kind: str = "TABLES", like: str = "*") -> list[str]:
+        listing = self.spark.sql(f"SHOW {kind} IN {quoted(self.database)} LIKE '{like}'").collect()
         return sorted(name for _, name, is_temporary in listing if not is_temporary)
 
+    def _versions(self, name: str) -> set[str]:
+        """Which of a table and its working tables exist."""
+        return set(self._catalog_names(like="|".join(prefix + name for prefix in ("", _STAGED, _RETIRED, _PATCH))))
+
     def _has(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(name))
 
@@ -214,10 +226,10 @@ class Lake:
         if partition_by is None:
             self.spark.catalog.createTable(self._qualified(name), source="parquet", schema=schema.toNullable())
         else:
-            self.spark.sql(
-                f"CREATE TABLE {self._qualified(name)} ({schema.toNullable().toDDL()}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(partition_by)})"
-            )
+            # Unlike CREATE TABLE, this keeps the metadata of the columns.
+            no_rows = self.spark.createDataFrame([], schema.toNullable()).limit(0)
+            writer = no_rows.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+            writer.saveAsTable(self._qualified(name), "parquet")
 
     def _insert(self, name: str, rows: DataFrame, overwrite: bool = False) -> None:
         # A micro-batch has a session of its own, which may remember an earlier table of this name.
@@ -242,8 +254,7 @@ class Lake:
         return Location(self.spark, f"{self.path}/{name}/{_PARTITIONED_SCHEMA}")
 
     def _drop(self, name: str) -> None:
-        if self._has(name):
-            self.spark.sql(f"DROP {self._kind(name)} {self._qualified(name)}")
+        self.spark.sql(f"DROP {self._kind(name)} {self._qualified(name)}")
 
     def _create_database(self, folders: list[str]) -> None:
         create = f"CREATE DATABASE {quoted(self.database)} LOCATION "

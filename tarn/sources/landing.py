@@ -11,7 +11,7 @@ with a ``path`` instead of their bytes, and the parser reads them in splits.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.scratch import checkpoint
+from tarn.scratch import checkpoint, spill
 from tarn.sources.csv_files import large_file_bytes
 from tarn.sources.dataset import MICRO_BATCH_BYTES
 from tarn.sources.filesystem import Location, listed_files, literal_path
@@ -21,26 +21,38 @@ _STAMPED_NAME = r"(?s)\A(\d{4}-\d\d-\d\dT\d{6}\.\d{6}Z)~(-?\d+)~(.*)\z"
 # Otherwise a subfolder named like year=2020 would make Spark read the subfolders instead of the folder.
 _NO_PARTITION_DISCOVERY = {"recursiveFileLookup": True}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_DETAILS = (
+    "path",
+    "_metadata.file_path AS uri",
+    "_metadata.file_modification_time AS modified_at",
+    "_metadata.file_size AS byte_count",
+)
 
 
-def read_folder(spark: SparkSession, path: str, folder: str, skip: DataFrame | None = None) -> DataFrame:
+def read_folder(
+    spark: SparkSession, path: str, folder: str, skip: DataFrame | None = None, scratch: str | None = None
+) -> DataFrame:
     """The files in ``path`` as deliveries to ``folder``, without those whose ``file_id`` is in ``skip``.
 
     Files older than the oldest wanted one are not even opened, so a run costs what is new. Small files are
-    opened once, now, and packed together; what happens to them afterwards does not disturb the load.
+    opened once, now, and packed together in ``scratch``; what happens to them afterwards does not disturb a load.
     """
+
+    def wanted(files: DataFrame) -> DataFrame:
+        deliveries = _deliveries(files, folder)
+        return deliveries if skip is None else deliveries.join(skip, "file_id", "left_anti")
+
     listing = spark.read.format("binaryFile").load(literal_path(path), **_NO_PARTITION_DISCOVERY)
     scan = listing.where(_directly_in(spark, path, F.col("_metadata.file_path")))
-    empty = _empty_files(listed_files(listing).where(_directly_in(spark, path, F.col("uri"))), scan)
+    filled = None
     if skip is not None:
-        wanted = _deliveries(_contents(scan), folder).join(skip, "file_id", "left_anti")
-        oldest = F.lit(wanted.agg(F.unix_micros(F.min("modified_at"))).first()[0]).cast("long")
+        filled = checkpoint(scan.selectExpr(*_DETAILS))
+        oldest = F.lit(wanted(filled).agg(F.unix_micros(F.min("modified_at"))).first()[0]).cast("long")
         scan = scan.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(oldest))
 
-    deliveries = _deliveries(_contents(scan).unionByName(empty), folder)
-    if skip is not None:
-        deliveries = deliveries.join(skip, "file_id", "left_anti")
-    return checkpoint(deliveries.hint("rebalance", "uri"))
+    opened = spill(wanted(_contents(scan)).hint("rebalance", "uri"), scratch)
+    listed = listed_files(listing).where(_directly_in(spark, path, F.col("uri")))
+    return opened.unionByName(checkpoint(wanted(_empty_files(listed, opened if filled is None else filled))))
 
 
 def stream_folder(spark: SparkSession, path: str, folder: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
@@ -51,27 +63,25 @@ def stream_folder(spark: SparkSession, path: str, folder: str, batch_bytes: int
 
 
 def _directly_in(spark: SparkSession, path: str, uri: Column) -> Column:
-    segments = F.regexp_count(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""), F.lit("/"))
-    return segments <= Location(spark, path).depth() + 1
+    """Whether a file below ``path`` has at most one more segment. Spark tests each listed file, so this is no regex."""
+    segments = str(Location(spark, path)).rstrip("/").count("/") + 2
+    plain = F.replace(uri, F.lit(":///"), F.lit(":/"))
+    return F.substring_index(plain, "/", segments) == plain
 
 
 def _contents(scan: DataFrame) -> DataFrame:
     """Two scans with filters on file metadata, so that the content of a large file is never requested."""
     is_large = F.col("_metadata.file_size") > large_file_bytes(scan)
-    details = [
-        "path",
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_size").alias("byte_count"),
-    ]
-    small = scan.where(~is_large).select(*details, F.col("content").alias("file_bytes"))
-    return small.unionByName(scan.where(is_large).select(*details), allowMissingColumns=True)
-
-
-def _empty_files(listed: DataFrame, scan: DataFrame) -> DataFrame:
-    filled = scan.select(_last_segment(F.col("_metadata.file_path")).alias("segment"))
+    small = scan.where(~is_large).selectExpr(*_DETAILS, "content AS file_bytes")
+    return small.unionByName(scan.where(is_large).selectExpr(*_DETAILS), allowMissingColumns=True)
+
+
+def _empty_files(listed: DataFrame, filled: DataFrame) -> DataFrame:
+    """Spark's scans leave empty files out, so they are the listed files that no scan has returned."""
+    names = filled.select(_last_segment(F.col("uri")).alias("segment"))
     return (
-        listed.join(filled, _last_segment(F.col("uri")) == F.col("segment"), "left_anti")
+        listed.join(names, _last_segment(F.col("uri")) == F.col("segment"), "left_anti")
+        .hint("rebalance")
         .select(
             _percent_decoded(F.col("uri")).alias("path"),
             "uri",

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarn.functions.dates import month_label, utc_day
 from tarn.functions.numbers import mean_of_parts, mean_parts
+from tarn.ingest.partitions import merge_into
 from tarn.ingest.row_batches import keep_current, refresh_groups
-from tarn.operators.joins import update_matching
 from tarn.sources.dataset import VIDEOS
 from tarn.sources.lake import Hidden, Lake
 from tarn.streaming.runner import publish_aggregate, start
@@ -20,6 +21,7 @@ CATEGORY_WINDOWS = "category_windows"
 WINDOW_DAYS = 7
 
 _CURRENT_VIEWS = Hidden("current_views")
+_REGISTERED_IN = "registered_in"
 
 
 def top_channels(
@@ -41,27 +43,30 @@ def top_channels(
 def register_videos(videos: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep ``VIDEO_REGISTER``: each video's first and latest sighting in any country, and their number.
 
-    Ids are never forgotten, so the register is a table rather than state in the executors' memory. Counting is
-    not repeatable; the table's schema therefore records the last batch it includes, and a replay is skipped.
+    Ids are never forgotten, so the register is a table rather than state in the executors' memory. It is partitioned
+    by the month in which a video was registered, and a batch rewrites only the months of its videos. Counting is
+    not repeatable; each entry therefore records the ``last_batch`` that it includes, and a replay is skipped.
     """
 
     def combine(entries: DataFrame) -> DataFrame:
-        first = F.min(F.struct("first_seen", "first_row_ord", "first_country", "first_views"))
         return (
             entries.groupBy("video_id")
-            .agg(first.alias("first"), F.max("last_seen").alias("last_seen"), F.sum("sightings").alias("sightings"))
-            .select("video_id", "first.*", "last_seen", "sightings")
+            .agg(
+                F.min(F.struct("first_seen", "first_row_ord", "first_country", "first_views")).alias("first"),
+                F.max("last_seen").alias("last_seen"),
+                F.sum("sightings").alias("sightings"),
+                F.max("last_batch").alias("last_batch"),
+                F.min_by(_REGISTERED_IN, F.struct("last_batch", "first_seen")).alias(_REGISTERED_IN),
+            )
+            .select("video_id", "first.*", "last_seen", "sightings", "last_batch", _REGISTERED_IN)
         )
 
     def update(batch: DataFrame, batch_id: int) -> None:
         lake.recover(VIDEO_REGISTER)
-        if not lake.exists(VIDEO_REGISTER):
-            merged = combine(batch)
-        elif lake.read(VIDEO_REGISTER).schema["sightings"].metadata["through_batch"] < batch_id:
-            merged = update_matching(lake.read(VIDEO_REGISTER), batch, ["video_id"], combine)
-        else:
+        if lake.exists(VIDEO_REGISTER) and lake.read(VIDEO_REGISTER).where(F.col("last_batch") >= batch_id).count():
             return
-        lake.replace(VIDEO_REGISTER, merged.withMetadata("sightings", {"through_batch": batch_id}))
+        entries = batch.withColumn("last_batch", F.lit(batch_id).cast("long"))
+        merge_into(lake, VIDEO_REGISTER, entries, ["video_id"], _REGISTERED_IN, combine, sticky=True)
 
     sightings = videos.where(has_real_id()).select(
         "video_id",
@@ -71,6 +76,7 @@ def register_videos(videos: DataFrame, lake: Lake, every: str | None = None) ->
         F.col("views").alias("first_views"),
         F.col("loaded_at").alias("last_seen"),
         F.lit(1).alias("sightings"),
+        month_label(utc_day(F.col("loaded_at"))).alias(_REGISTERED_IN),
     )
     return start(sightings, lake, VIDEO_REGISTER, update, every)
 

@@ -1,18 +1,20 @@
 """Video rows in the lake: stored so that each country can be read alone, and the stored dashboard."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarn.concurrency import for_each
 from tarn.functions.literals import sql_text
-from tarn.functions.names import holds_table_name
+from tarn.functions.names import is_table_name
 from tarn.ingest.feeds import VIDEO_FEED
 from tarn.ingest.keyed_tables import read_as_rows
 from tarn.operators.ranking import current_rows
 from tarn.sources.dataset import VIDEO_FILE_COLUMNS, VIDEOS
-from tarn.sources.lake import Lake, TableNotFound
+from tarn.sources.lake import Lake, TableName, TableNotFound
 from tarn.videos import dashboard
 
 # The countries for which trending files are delivered.
@@ -29,7 +31,8 @@ def country_table(country: str) -> str:
 
 
 def with_country_table(videos: DataFrame) -> DataFrame:
-    return videos.withColumn(COUNTRY_TABLE, _country_table_name())
+    name = F.concat(F.lit(VIDEO_FEED.table_prefix), F.lower("country"), F.lit("videos"))
+    return videos.withColumn(COUNTRY_TABLE, name)
 
 
 def read_country(lake: Lake, table: str, country: str) -> DataFrame:
@@ -50,20 +53,26 @@ def loaded_videos(lake: Lake, countries: Sequence[str] = COUNTRIES) -> DataFrame
     return reduce(DataFrame.unionByName, tables)
 
 
-def create_country_views(lake: Lake, table: str) -> None:
-    """Show each country of ``table`` under its own name, such as ``youtube_usvideos``, without copying rows."""
+def create_country_views(lake: Lake, table: TableName) -> dict[str, int]:
+    """Show each country of ``table`` under its own name, such as ``youtube_usvideos``, without copying rows.
+
+    Returns the number of rows in each view, which the one scan for the countries yields as well.
+    """
     rows = lake.read(table)
-    selector = COUNTRY_TABLE if COUNTRY_TABLE in rows.columns else "country"
-    views = (
-        rows.select("country", F.col(selector).alias("selected"))
-        .distinct()
-        .groupBy(_country_table_name().alias("view"))
-        .agg(F.collect_set("selected"))
-        .where(holds_table_name(F.col("view")))
-    )
-    for view, values in views.collect():
-        condition = f"{selector} IN ({', '.join(map(sql_text, values))})"
-        lake.create_view(view, table, condition, without=COUNTRY_TABLE if selector == COUNTRY_TABLE else None)
+    is_partitioned = COUNTRY_TABLE in rows.columns
+    selector = COUNTRY_TABLE if is_partitioned else "country"
+    sizes = defaultdict(dict)
+    for value, row_count in rows.groupBy(selector).count().collect():
+        view = value if is_partitioned else country_table(value)
+        if is_table_name(view):
+            sizes[view][value] = row_count
+
+    def create(view: str) -> None:
+        condition = f"{selector} IN ({', '.join(map(sql_text, sizes[view]))})"
+        lake.create_view(view, table, condition, without=COUNTRY_TABLE if is_partitioned else None)
+
+    for_each(lake.spark, create, sizes)
+    return {view: sum(counts.values()) for view, counts in sizes.items()}
 
 
 def first_load(videos: DataFrame, lake: Lake, table: str = "raw_videos") -> DataFrame:
@@ -88,7 +97,3 @@ def refresh_dashboard(delivered: DataFrame, categories: DataFrame, lake: Lake) -
     lake.stage(MERGED_VIDEOS, with_country_table(current_rows(delivered, VIDEOS.key)), COUNTRY_TABLE)
     lake.replace_all(dashboard.results(lake.read_staged(MERGED_VIDEOS), categories), staged=[MERGED_VIDEOS])
     return dashboard.panels(lake.read(MERGED_VIDEOS), categories)
-
-
-def _country_table_name() -> Column:
-    return F.concat(F.lit(VIDEO_FEED.table_prefix), F.lower("country"), F.lit("videos"))

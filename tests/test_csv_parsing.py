@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tarn.sources.csv_files import LARGE_FILE_SETTING, parse_files
+from tarn.functions.text_values import type_for
+from tarn.sources.csv_files import LARGE_FILE_SETTING, CsvFiles
 from tarn.sources.landing import read_folder
 from tests import csv_model
 from tests.support import SPREAD_OUT, settings
@@ -42,28 +43,45 @@ def as_files(spark, contents):
     return spark.createDataFrame(pa.table({"file_id": range(len(contents)), "file_bytes": list(contents)}))
 
 
-def reassembled(parts, identity="file_id"):
-    """Each file as the model describes it, checking on the way that its parts are consistent."""
-    by_file = {}
-    for part in parts.toArrow().to_pylist():
-        by_file.setdefault(part[identity], []).append(part)
+def parsed(files, latin1_fallback=False):
+    return CsvFiles(files, latin1_fallback, profile=True)
+
+
+def reassembled(csv_files, identity="file_id"):
+    """Each file as the model describes it, checking on the way that its summary and its parts agree."""
+    parts_of = {}
+    for part in csv_files.parts().toArrow().to_pylist():
+        parts_of.setdefault(part[identity], []).append(part)
     files = {}
-    for name, own in by_file.items():
-        (first,) = [part for part in own if part["is_first_part"]]
-        files[name] = csv_model.ParsedFile(first["is_utf8"], first["damage"])
-        if first["damage"] is None:
-            files[name].header = first["header"]
+    for summary in csv_files.summaries().toArrow().to_pylist():
+        own = parts_of.pop(summary[identity])
+        assert all((part["header"], part["damage"]) == (summary["header"], summary["damage"]) for part in own)
+        file = files[summary[identity]] = csv_model.ParsedFile(summary["is_utf8"], summary["damage"])
+        if summary["damage"] is None:
+            file.header = summary["header"]
             for part in sorted(own, key=lambda part: (part["records_before"], len(part["records"]))):
-                assert part["records_before"] == len(files[name].records)
-                files[name].records += part["records"]
-            assert first["record_count"] == len(files[name].records)
-            assert first["short_records"] == sum(len(record) < len(first["header"]) for record in files[name].records)
+                assert part["records_before"] == len(file.records)
+                file.records += part["records"]
+            assert_describes(summary, file)
+    assert not parts_of
     return files
 
 
+def assert_describes(summary, file):
+    assert summary["record_count"] == len(file.records)
+    assert summary["short_records"] == sum(len(record) < len(file.header) for record in file.records)
+    records = file.padded()
+    assert [column["column_name"] for column in summary["columns"]] == file.header
+    for column in summary["columns"]:
+        values = [record[column["column_no"] - 1] for record in records]
+        assert type_for(column["kinds"]) == csv_model.column_type(values)
+        assert column["value_count"] == len(values) - values.count(None)
+
+
 def random_files(count, seed):
     rng = random.Random(seed)
     pieces = [b",", b"\n", b'"'] * 2 + [b"\r\n", b"\r", b'""', b',"', b"ab", b"NA", b" ", b"\\", b"\xc3\xa9"]
+    pieces += [b"7,", b"-.5,", b"True,"]
     files = []
     for _ in range(count):
         start = rng.choice([b"", BOM]) + rng.choice([b"", b"a,b,c,d,e,f,g,h,i\n", b'"a\n\nb",c,d,e,f,g,h,i,j\n'])
@@ -72,26 +90,26 @@ def random_files(count, seed):
 
 
 def test_sound_files(spark):
-    files = reassembled(parse_files(as_files(spark, SOUND), latin1_fallback=True))
+    files = reassembled(parsed(as_files(spark, SOUND), latin1_fallback=True))
     assert [[files[n].header, *files[n].records] for n in range(len(SOUND))] == list(SOUND.values())
 
 
 def test_damaged_files(spark):
-    files = reassembled(parse_files(as_files(spark, DAMAGED)))
+    files = reassembled(parsed(as_files(spark, DAMAGED)))
     assert [files[n].damage for n in range(len(DAMAGED))] == list(DAMAGED.values())
 
 
 def test_huge_fields_and_records_need_no_deep_stack(spark):
     text = 'q""\n\r,' * 200_000
     contents = [f'a\n"{text}"\n'.encode(), b",".join([b'"x"'] * 50_000)]
-    assert reassembled(parse_files(as_files(spark, contents))) == dict(enumerate(map(csv_model.parse, contents)))
+    assert reassembled(parsed(as_files(spark, contents))) == dict(enumerate(map(csv_model.parse, contents)))
 
 
 @pytest.mark.parametrize("large_file_bytes", ["1000000", "16", "64"])
 def test_random_files_match_the_model_whole_or_cut(spark, large_file_bytes):
     contents = [*random_files(600, seed=1), *SOUND, *DAMAGED]
     with settings(spark, {LARGE_FILE_SETTING: large_file_bytes, **SPREAD_OUT}):
-        files = reassembled(parse_files(as_files(spark, contents), F.col("file_id") % 4 > 0))
+        files = reassembled(parsed(as_files(spark, contents), F.col("file_id") % 4 > 0))
     for file_id, content in enumerate(contents):
         assert files[file_id] == csv_model.parse(content, file_id % 4 > 0), content
 
@@ -104,5 +122,5 @@ def test_large_files_in_a_folder_are_read_in_splits(spark, tmp_path):
 
     small_splits = {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "100"}
     with settings(spark, {LARGE_FILE_SETTING: "32", **small_splits}):
-        files = reassembled(parse_files(read_folder(spark, str(tmp_path), "any"), True), "file_name")
+        files = reassembled(parsed(read_folder(spark, str(tmp_path), "any"), True), "file_name")
     assert files == {name: csv_model.parse(content, True) for name, content in contents.items()}

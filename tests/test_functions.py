@@ -1,5 +1,6 @@
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tarn.functions.dates import iso_day, iso_instant, month_label, utc_day, year_day_month
 from tarn.functions.literals import text_array
 from tarn.functions.names import distinct_column_names
-from tarn.functions.text_values import convert, kind_of, type_for, type_name
+from tarn.functions.text_values import convert, kinds_of, parse, type_for, type_name
 from tarn.sources.dataset import VIDEOS
 from tarn.videos.columns import enrich, standard_categories
 from tests.datasets import frame
@@ -32,15 +33,6 @@ CASES = {
         lambda text: month_label(utc_day(iso_instant(text))),
         {"2020-01-31T23:59:59.000Z": "2020-01", "2020-01-31T23:30:00-02:00": "2020-02", "junk": None},
     ),
-    "type": (
-        lambda text: type_name(kind_of(text)),
-        {
-            **dict.fromkeys(["+007", "-9223372036854775808", "0" * 30 + "1"], "bigint"),
-            **dict.fromkeys(["9223372036854775808", "1.0", ".5", "5.", "-1E+3"], "double"),
-            **dict.fromkeys(["tRUE", "false"], "boolean"),
-            **dict.fromkeys([" 1", "1\n", "1d", "0x1", "1,000", "inf", "yes", ".", "١"], "string"),
-        },
-    ),
     "whole number": (
         lambda text: convert(text, "string", "bigint"),
         {"9007199254740993": 9007199254740993, "12.0": 12, "1e3": 1000, "1.5": None, "1e30": None, "9k": None},
@@ -56,6 +48,20 @@ def test_expression_on_text(spark, case):
     assert dict(tuples(texts.select("text", expression(F.col("text"))))) == expected
 
 
+def test_each_value_gets_the_first_type_that_spark_reads_it_as(spark):
+    expected = {
+        **dict.fromkeys(["+007", "-9223372036854775808", "0" * 30 + "1"], "bigint"),
+        **dict.fromkeys(["9223372036854775808", "1.0", ".5", "5.", "-1E+3", "9" * 5000], "double"),
+        **dict.fromkeys(["tRUE", "false"], "boolean"),
+        **dict.fromkeys([" 1", "1\n", "1d", "0x1", "1,000", "inf", "yes", ".", "١", "falſe", "-", "1e"], "string"),
+    }
+    assert [type_for(int(kind)) for kind in kinds_of(pa.array(list(expected)))] == list(expected.values())
+
+    texts = spark.range(1).select(F.explode(text_array(expected)).alias("text"))
+    readable = [F.when(parse(F.col("text"), name).isNotNull(), name) for name in ("bigint", "double", "boolean")]
+    assert dict(texts.select("text", F.coalesce(*readable, F.lit("string"))).collect()) == expected
+
+
 def test_a_column_gets_the_same_type_in_python_and_in_spark(spark):
     assert dict(spark.range(32).select("id", type_name(F.col("id"))).collect()) == {n: type_for(n) for n in range(32)}
 

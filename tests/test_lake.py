@@ -107,7 +107,8 @@ def test_replacing_partitions_leaves_other_files_alone_and_survives_a_stop(spark
     before = lake.replace("numbers", numbers(spark, 4), "parity").inputFiles()
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_after_renames(patch, 1)
-        lake.replace_partitions("numbers", numbers(spark, 8).where("id = 7"), "parity")
+        lake.stage("numbers", numbers(spark, 8).where("id = 7"), "parity")
+        lake.publish_partitions("numbers")
 
     for restarted in (in_new_session(lake, tmp_path), lake):
         restarted.recover("numbers")

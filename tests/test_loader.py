@@ -10,8 +10,9 @@ from tarn.epidemic.tables import loaded_records
 from tarn.ingest import hourly
 from tarn.ingest.feeds import VIDEO_FEED, Feed
 from tarn.ingest.hourly import INGESTION_LOG, RunInProgress, exclusive_run, run_ingestion
-from tarn.ingest.keyed_tables import SOURCE, read_feed
+from tarn.ingest.keyed_tables import FIRST_MONTH, LINEAGE, read_feed
 from tarn.ingest.loader import ingest_covid, ingest_videos, load_deliveries
+from tarn.operators.profile import profile_table
 from tarn.sources.csv_files import LARGE_FILE_SETTING, BadFile
 from tarn.sources.landing import read_folder
 from tests.support import SPREAD_OUT, assert_same_rows, settings
@@ -31,8 +32,8 @@ def deliver(folder, name, content: bytes, day: int = 1):
     os.utime(folder / name, (1_600_000_000 + day * 86_400,) * 2)
 
 
-def stamped(name, day, file_id):
-    return f"2021-03-{day:02}T000000.000000Z~{file_id}~{name}"
+def stamped(name, day, file_id, month=3):
+    return f"2021-{month:02}-{day:02}T000000.000000Z~{file_id}~{name}"
 
 
 def test_a_video_folder(spark, landing, lake):
@@ -82,7 +83,7 @@ def test_the_latest_delivery_wins_and_columns_align_by_name(spark, landing, lake
             1: "updated",
             3: "other_columns",
         }
-        table = lake.read("day_wise").drop(SOURCE)
+        table = lake.read("day_wise").drop(*LINEAGE)
         assert table.dtypes == [("Date", "string"), ("Confirmed", "bigint"), ("No. of beds", "bigint")]
         assert_same_rows(table, expected)
     assert ("day_wise", "d1", None, None, None, None, 20.0, None) in loaded_records(lake).collect()
@@ -95,24 +96,48 @@ def test_types_widen_across_runs_and_a_late_file_overwrites_nothing(spark, landi
     restarted = in_new_session(lake, tmp_path)
     deliver(landing, stamped("day_wise.csv", 4, 2), b"Date,a,b,c,d\nd1,9,9,TRUE,9\nd2,1.5,about 2,false,2\n")
     ingest_covid(spark, str(landing), restarted)
-    table = restarted.read("day_wise").drop(SOURCE)
+    table = restarted.read("day_wise").drop(*LINEAGE)
     assert [data_type for _, data_type in table.dtypes] == ["string", "double", "string", "boolean", "string"]
     assert_same_rows(table, [("d1", 1.0, "1", None, "true"), ("d2", 1.5, "about 2", False, "2")])
 
 
+def test_a_load_rewrites_only_the_months_that_hold_its_keys(spark, landing, lake):
+    def load(*deliveries):
+        for file_id, month, records in deliveries:
+            deliver(landing / "youtube", stamped("USvideos.csv", 1, file_id, month), b"video_id,views\n" + records)
+        run_ingestion(spark, str(landing), lake, retries=0)
+        return lake.read("youtube_usvideos")
+
+    def files_of(table, month):
+        return {path for path in table.inputFiles() if f"{FIRST_MONTH}={month}" in path}
+
+    february = files_of(load((1, 2, b"old,1\n"), (2, 3, b"revised,2\nbeside,3\n")), "2021-02")
+    table = load((3, 4, b"revised,\nnew,5\n"), (4, 1, b"beside,0\nlate,6\n"))
+    assert files_of(table, "2021-02") == february != set()
+    months = {"late": "2021-01", "old": "2021-02", "revised": "2021-03", "beside": "2021-03", "new": "2021-04"}
+    assert_same_rows(table.select("video_id", FIRST_MONTH), months.items())
+    views = {"late": 6, "old": 1, "revised": None, "beside": 3, "new": 5}
+    assert_same_rows(table.select("video_id", "views"), views.items())
+
+    widened = load((5, 5, b"new,5.5\n"))
+    assert dict(widened.select("video_id", "views").collect()) == views | {"new": 5.5}
+    assert_same_rows(widened.select("video_id", FIRST_MONTH), months.items())
+
+
 def test_any_distinct_header_names_can_be_stored(spark, landing, lake):
     deliver(landing / "corona", "day_wise.csv", b"date,Date,,_source,it's `${x}`,fields,source\n1,d1,2,3,4,5,6\n")
     for _ in range(2):
         ingest_covid(spark, str(landing / "corona"), lake)
-        assert lake.read("day_wise").drop(SOURCE).collect() == [(1, "d1", 2, 3, 4, 5, 6)]
+        assert lake.read("day_wise").drop(*LINEAGE).collect() == [(1, "d1", 2, 3, 4, 5, 6)]
     assert loaded_records(lake).first().report_date == "d1"
+    assert ("it's `${x}`", 5, "bigint", 1, 0) in profile_table(lake.read("day_wise")).collect()
 
 
 def test_a_feed_without_a_key_keeps_every_record_once(spark, landing, lake):
     deliver(landing, "notes.csv", b"n\n1\n1\n2\n")
     for _ in range(2):
         load_deliveries(read_folder(spark, str(landing), "raw"), lake, Feed("raw", default_key=()))
-        assert_same_rows(lake.read("notes").drop(SOURCE), [(1,), (1,), (2,)])
+        assert_same_rows(lake.read("notes").drop(*LINEAGE), [(1,), (1,), (2,)])
 
 
 def test_a_table_that_someone_uploaded_is_not_overwritten(spark, landing, lake):
@@ -136,7 +161,7 @@ def test_scheduled_runs_read_only_what_is_new(spark, landing, lake):
     assert run() == [("day_wise", "updated", 2, 3), ("youtube_usvideos", "created", 0, 0)]
     assert run() == []
     assert lake.read(INGESTION_LOG).count() == 4
-    assert_same_rows(lake.read("day_wise").drop(SOURCE), [("d1", 1), ("d2", 4), ("d3", 5)])
+    assert_same_rows(lake.read("day_wise").drop(*LINEAGE), [("d1", 1), ("d2", 4), ("d3", 5)])
 
 
 def test_strict_mode_stops_before_any_table_changes(spark, landing, lake):
@@ -151,15 +176,15 @@ def test_strict_mode_stops_before_any_table_changes(spark, landing, lake):
 @pytest.mark.parametrize(("failures", "tables"), [(2, ["youtube_usvideos"]), (3, [])])
 def test_a_load_is_retried_twice_and_videos_wait_for_it(spark, landing, lake, monkeypatch, failures, tables):
     deliver(landing / "youtube", "USvideos.csv", b"video_id\na\n")
-    load, attempts = hourly.load_deliveries, []
+    load, attempts = hourly.load_folder, []
 
-    def flaky(deliveries, target, feed, strict):
+    def flaky(session, path, target, feed, *others, **options):
         attempts.append(feed.folder)
         if len(attempts) <= failures:
             raise OSError("storage is away")
-        return load(deliveries, target, feed, strict)
+        return load(session, path, target, feed, *others, **options)
 
-    monkeypatch.setattr(hourly, "load_deliveries", flaky)
+    monkeypatch.setattr(hourly, "load_folder", flaky)
     with nullcontext() if tables else pytest.raises(OSError, match="storage is away"):
         run_ingestion(spark, str(landing), lake, retry_delay=timedelta(0))
     assert attempts == ["corona"] * 3 + ["youtube"] * len(tables)

@@ -13,7 +13,7 @@ from tarn.operators import joins
 from tarn.operators.box import box_statistics, outliers
 from tarn.operators.components import smallest_connected
 from tarn.operators.joins import broadcast_if_small, update_matching, with_group_summary
-from tarn.operators.ordered import rank_descending, running_totals, with_previous
+from tarn.operators.ordered import rank_descending, row_numbers, running_totals, with_previous
 from tarn.operators.peeling import peel_outliers
 from tests.support import SPREAD_OUT, assert_same_rows, physical_plan, settings
 
@@ -58,6 +58,12 @@ def test_running_totals(skewed, by):
     assert_same_rows(result, skewed.withColumn("total", expected))
 
 
+@pytest.mark.parametrize("by", [["key"], []])
+def test_row_numbers(skewed, by):
+    expected = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("id")))
+    assert_same_rows(row_numbers(skewed, by, [F.desc("id")], "n"), skewed.withColumn("n", expected))
+
+
 def test_previous_row(skewed):
     expected = F.lag(F.struct("amount")).over(Window.partitionBy("key").orderBy("id"))
     assert_same_rows(with_previous(skewed, ["key"], ["id"], ["amount"]), skewed.withColumn("previous", expected))
