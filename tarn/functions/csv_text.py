@@ -9,6 +9,7 @@ quotes from a complete one, and reads a file with quoted line breaks in a single
 JVM can do the job, but take several times as long as the array operations here.
 """
 
+import re
 import sys
 from itertools import pairwise
 
@@ -63,6 +64,31 @@ def split_csv(text: Column, has_header: Column, records: bool, profile: bool) ->
     return split.asNondeterministic()(text, has_header)
 
 
+def block_ends(block: Column) -> Column:
+    """A struct that describes the bytes of some whole lines, cut from a file without knowing what came before.
+
+    ``opens`` and ``stays_open`` say whether the block ends inside quotes if it starts outside them, and if it
+    starts inside. In the latter case its first ``lead`` bytes finish a record. ``has_record`` is false if it holds
+    only empty lines.
+    """
+
+    @F.arrow_udf("opens boolean, stays_open boolean, lead int, has_record boolean")
+    def describe(blocks: pa.Array) -> pa.Array:
+        fields = {"opens": pa.bool_(), "stays_open": pa.bool_(), "lead": pa.int32(), "has_record": pa.bool_()}
+        return pa.array([_ends(content.as_py()) for content in blocks], pa.struct(fields))
+
+    return describe.asNondeterministic()(block)
+
+
+def _ends(block: bytes) -> tuple[bool, bool, int, bool]:
+    reopened = np.frombuffer(b'"' + block + _END_MARK.encode(), np.uint8)
+    from_outside, from_inside = _quotes(reopened[1:])[0], _quotes(reopened)[0] - 1
+    line_ends = np.flatnonzero(reopened[1:] == _LF)
+    record_end = line_ends[~_is_inside(from_inside, line_ends)][0]
+    opens, stays_open = (bool(_is_inside(turns, len(block))) for turns in (from_outside, from_inside))
+    return opens, stays_open, min(int(record_end) + 1, len(block)), bool(re.search(rb"[^\r\n]|\r(?!\n)", block))
+
+
 def _describe(texts: pa.Array, has_header: np.ndarray, with_records: bool, with_profile: bool) -> pa.StructArray:
     lines, text_no, is_record, open_quote = _lines(texts)
     line_no = np.flatnonzero(is_record)
@@ -117,7 +143,7 @@ def _lines(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray, np.nd
 
     text_no = np.searchsorted(text_end, line_end)
     is_record = (np.diff(line_end, prepend=-1) > 1 + has_cr) & (line_end != text_end[text_no])
-    open_quote = np.searchsorted(turns, text_end - 1) % 2 == 1
+    open_quote = _is_inside(turns, text_end - 1)
     return _nested(fields, np.diff(last_field, prepend=-1)), text_no, is_record, open_quote
 
 
@@ -139,6 +165,10 @@ def _quotes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start[open_before != open_after], quotes[quotes >= np.repeat(start + content, size)]
 
 
+def _is_inside(turns: np.ndarray, positions: np.ndarray | int) -> np.ndarray:
+    return np.searchsorted(turns, positions) % 2 == 1
+
+
 def _profile(kinds: np.ndarray, width: np.ndarray, text_no: np.ndarray, widest: np.ndarray) -> dict[str, pa.Array]:
     """Sum up the kinds of all values by text and position in the record."""
     slot = np.arange(len(kinds)) + np.repeat(_offsets(widest)[text_no] - _offsets(width)[:-1], width)

@@ -76,11 +76,10 @@ def import_uploads(requests: DataFrame, lake: Lake) -> DataFrame:
     ``status`` is ``bad_name``, ``bad_file``, ``created`` or ``replaced``. Accepted uploads come with their
     size and missing values, and ``is_current`` marks the one that each table holds at the end.
     """
-    uploads = requests.where(F.col("request_kind") == "upload")
-    checked = _check(uploads, count_nulls=True)
+    checked = _CheckedRequests(requests.where(F.col("request_kind") == "upload"))
     order = F.struct(*REQUEST_ORDER)
     ends = broadcast_if_small(
-        checked.dropna(subset="row_count")
+        checked.rows.dropna(subset="row_count")
         .groupBy("table_name")
         .agg(F.min_by("request_id", order).alias("first_id"), F.max_by("request_id", order).alias("last_id"))
     )
@@ -91,8 +90,8 @@ def import_uploads(requests: DataFrame, lake: Lake) -> DataFrame:
         .when(is_new, "created")
         .otherwise("replaced")
     )
-    _store(uploads, dict(ends.select("table_name", "last_id").collect()), lake)
-    return checked.join(ends, "table_name", "left").select(
+    checked.store(dict(ends.select("table_name", "last_id").collect()), lake)
+    return checked.rows.join(ends, "table_name", "left").select(
         "request_id",
         "table_name",
         status.alias("status"),
@@ -112,7 +111,8 @@ def apply_requests(requests: DataFrame, lake: Lake) -> DataFrame:
     """
     is_drop = (F.col("request_kind") == "drop") & F.col("table_name").isNotNull()
     target = F.when(is_drop | F.col("row_count").isNotNull(), F.col("table_name")).alias("target")
-    events = _check(requests).select(*REQUEST_ORDER, "table_name", target, "row_count")
+    checked = _CheckedRequests(requests)
+    events = checked.rows.select(*REQUEST_ORDER, "table_name", target, "row_count")
     if lake.tables():
         # Tables that are there already count as uploads without a time, which sort before all requests.
         held = lake.overview().withColumnRenamed("table_name", "target")
@@ -128,7 +128,7 @@ def apply_requests(requests: DataFrame, lake: Lake) -> DataFrame:
 
     last_upload = F.max_by(F.when(after.isNotNull(), F.col("request_id")), F.struct(*REQUEST_ORDER))
     final = dict(history.dropna(subset="target").groupBy("target").agg(last_upload).collect())
-    _store(requests, {table: request for table, request in final.items() if request is not None}, lake)
+    checked.store({table: request for table, request in final.items() if request is not None}, lake)
     for table, request in final.items():
         if request is None:
             lake.drop(table, missing_ok=True)
@@ -142,39 +142,46 @@ def apply_requests(requests: DataFrame, lake: Lake) -> DataFrame:
     return history.select("request_id", "table_name", outcome.alias("outcome"), *changes)
 
 
-def _check(requests: DataFrame, count_nulls: bool = False) -> DataFrame:
-    """Each request's valid ``table_name`` and, if it is an acceptable upload, the size of its table."""
-    table_name = F.when(holds_table_name(F.col("target_name")), F.lower("target_name"))
-    is_upload = (F.col("request_kind") == "upload") & F.col("table_name").isNotNull()
-    request = [*REQUEST_ORDER, "request_kind", "table_name"]
-    files = requests.withColumn("table_name", table_name).select(
-        *request, F.when(is_upload, F.col("file_bytes")).alias("file_bytes")
-    )
-    sizes = {"row_count": "record_count", "column_count": "size(header)"}
-    if count_nulls:
-        sizes["null_cells"] = "aggregate(columns, 0L, (nulls, column) -> nulls + record_count - column.value_count)"
-    if_accepted = [f"if(damage IS NULL, {size}, NULL) AS {name}" for name, size in sizes.items()]
-    return checkpoint(CsvFiles(files, profile=count_nulls).summaries().selectExpr(*request, *if_accepted))
+class _CheckedRequests:
+    """A log of requests whose names and files have been checked, all in one pass.
+
+    ``rows`` has each request's valid ``table_name`` and, if it is an acceptable upload, the ``row_count``,
+    ``column_count`` and ``null_cells`` of its table.
+    """
+
+    def __init__(self, requests: DataFrame):
+        table_name = F.when(holds_table_name(F.col("target_name")), F.lower("target_name"))
+        is_upload = (F.col("request_kind") == "upload") & F.col("table_name").isNotNull()
+        request = [*REQUEST_ORDER, "request_kind", "table_name"]
+        named = requests.withColumn("table_name", table_name)
+        uploads = named.select(*request, F.when(is_upload, F.col("file_bytes")).alias("file_bytes"))
+        sizes = {
+            "row_count": "record_count",
+            "column_count": "size(header)",
+            "null_cells": "aggregate(columns, 0L, (nulls, column) -> nulls + record_count - column.value_count)",
+        }
+        if_accepted = [f"if(damage IS NULL, {size}, NULL) AS {name}" for name, size in sizes.items()]
+        self._files = CsvFiles(uploads, profile=True)
+        self.rows = checkpoint(self._files.summaries().selectExpr(*request, *if_accepted, "columns"))
+
+    def store(self, upload_of: Mapping[str, int], lake: Lake) -> None:
+        """Replace each table with the file of the given request."""
+        if not upload_of:
+            return
+        chosen = list(upload_of.values())
+        columns_of = dict(self.rows.where(F.col("request_id").isin(chosen)).select("request_id", "columns").collect())
+        records = data_records(self._files.only("request_id", chosen).parts(), "request_id").drop("record_no")
+        with working_folder(lake.spark, "uploads") as folder:
+            records = spill(records, folder, "request_id")
+            lake.replace_all(
+                {
+                    table: _typed(records.where(F.col("request_id") == request), columns_of[request])
+                    for table, request in upload_of.items()
+                }
+            )
 
 
 def _typed(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
     """The ``fields`` of a file's records as named, typed columns, going by the ``columns`` of its summary."""
     values = [f"CAST(get(fields, {column.column_no - 1}) AS {type_for(column.kinds)})" for column in columns]
     return records.selectExpr(*values).toDF(*distinct_column_names([column.column_name for column in columns]))
-
-
-def _store(requests: DataFrame, upload_of: Mapping[str, int], lake: Lake) -> None:
-    """Replace each table with the file of the given request."""
-    if not upload_of:
-        return
-    chosen = requests.where(F.col("request_id").isin(*upload_of.values())).select("request_id", "file_bytes")
-    with working_folder(lake.spark, "uploads") as folder:
-        files = CsvFiles(chosen, profile=True, folder=folder)
-        columns_of = dict(files.summaries().select("request_id", "columns").collect())
-        records = spill(data_records(files.parts(), "request_id").drop("record_no"), folder)
-        lake.replace_all(
-            {
-                table: _typed(records.where(F.col("request_id") == request), columns_of[request])
-                for table, request in upload_of.items()
-            }
-        )

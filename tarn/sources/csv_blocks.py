@@ -4,34 +4,25 @@ A file is first cut at line breaks into blocks. A line break may lie inside quot
 both starting states, and a scan over these few flags tells which state each block really starts in. A block
 that starts inside quotes hands its beginning to the part before it; only those beginnings are shuffled. This is
 the two-pass scheme in Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics" (2019).
-
-A file's encoding is unknown until all its blocks are seen, so they are handled as Latin-1: one character per byte.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tarn.functions.csv_text import block_ends
 from tarn.operators.joins import broadcast_if_small
 from tarn.scratch import spill
 from tarn.sources.filesystem import literal_path
 
-LATIN_1 = "ISO-8859-1"
-
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _TYPICAL_LINE_BYTES = 256
 
-# All repetition is possessive, so matching takes linear time and constant stack on text of any length.
-# A quoted field such as "a""b" is matched as a chain of quoted runs, the last of which may lack its end.
-_RUN = r'(?:"[^"]*+"?+)'
-_AT_FIELD_START = r"(?<![^,\n])"
-_ENDS_INSIDE_QUOTES = rf'\A(?:[^"]++|{_AT_FIELD_START}(?:"[^"]*+")++(?!")|(?<=[^,\n])")*+"'
-_REST_OF_OPEN_RECORD = rf'\A[^"]*+"?+{_RUN}*+(?:[^"\r\n]++|{_AT_FIELD_START}{_RUN}++|"|\r(?!\n))*+'
-_ANY_RECORD = r"[^\r\n]|\r(?!\n)"
-
 
 def without_byte_order_mark(content: Column) -> Column:
     marked = F.substring(content, 1, len(_BYTE_ORDER_MARK)) == F.lit(_BYTE_ORDER_MARK)
@@ -46,16 +37,10 @@ def cut_into_parts(files: DataFrame, block_bytes: int, folder: str | None) -> Da
     """
     on_storage = "path" in files.schema["file"].dataType.names
     blocks = _read_blocks(files, block_bytes) if on_storage else _cut_blocks(files, block_bytes)
-    text = F.decode("content", LATIN_1)
-    flags = {
-        "is_utf8": F.is_valid_utf8(F.col("content").cast("string")),
-        "has_record": text.rlike(_ANY_RECORD),
-        "opens": text.rlike(_ENDS_INSIDE_QUOTES),
-        "stays_open": F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES),
-        "lead": F.length(F.regexp_extract(text, _REST_OF_OPEN_RECORD, 0)),
-        "size": F.octet_length("content"),
-    }
-    blocks = spill(blocks.withColumns(flags), folder)
+    described = blocks.withColumn("ends", block_ends(F.col("content"))).selectExpr(
+        "* EXCEPT (ends)", "ends.*", "is_valid_utf8(string(content)) AS is_utf8", "octet_length(content) AS size"
+    )
+    blocks = spill(described, folder)
     placed = blocks.select("file", "block", "content").join(
         broadcast_if_small(_block_starts(blocks.drop("content"))), ["file", "block"]
     )
@@ -102,13 +87,20 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
 
 
 def _cut_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
-    text = F.decode(without_byte_order_mark(F.col("file_bytes")), LATIN_1)
-    blocks = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{block_bytes}}}+[^\n]*+\n?"), 0)
-    return (
-        files.select("file", F.posexplode(blocks).alias("block", "text"))
-        .select("file", "block", F.encode("text", LATIN_1).alias("content"))
-        .repartition("file", "block")
-    )
+    """One task must read a file that is stored as one value, but it does no more than copy ranges of bytes."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            content = file["file_bytes"][0].as_py()
+            cuts = [len(_BYTE_ORDER_MARK) if content.startswith(_BYTE_ORDER_MARK) else 0]
+            while line_start := content.find(b"\n", cuts[-1] + block_bytes, -1) + 1:
+                cuts.append(line_start)
+            for start, end in pairwise([*cuts, len(content)]):
+                block = pa.array([content[start:end]], file["file_bytes"].type)
+                yield pa.record_batch({"file": file["file"], "block": [start], "content": block})
+
+    schema = StructType([files.schema["file"]]).add("block", "long").add("content", "binary")
+    return files.mapInArrow(cut, schema).repartition("file", "block")
 
 
 def _read_blocks(files: DataFrame, block_bytes: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading any number of CSV files, each with its own header and encoding, in one Spark job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tarn.functions.numbers import or_zero, sum_or_zero
 from tarn.functions.text_values import Kind
 from tarn.operators.joins import broadcast_if_small
 from tarn.scratch import checkpoint
-from tarn.sources.csv_blocks import LATIN_1, cut_into_parts, without_byte_order_mark
+from tarn.sources.csv_blocks import cut_into_parts, without_byte_order_mark
 
 LARGE_FILE_SETTING = "spark.tarn.csv.largeFileBytes"
 _LARGE_FILE_BYTES = 16 * 1024 * 1024
@@ -70,6 +71,14 @@ class CsvFiles:
             self._large = cut_into_parts(packed.where(is_large), max(1, limit // _BLOCKS_PER_LARGE_FILE), folder)
             self._found_in_large = checkpoint(_split(self._large, profile=profile))
 
+    def only(self, name: str, values: Iterable) -> "CsvFiles":
+        """The files that have one of ``values`` in the column ``name``. Large ones are not cut again."""
+        chosen, is_chosen = copy(self), F.col("file")[name].isin(*values)
+        chosen._small = self._small.where(is_chosen)
+        if self._large is not None:
+            chosen._large, chosen._found_in_large = self._large.where(is_chosen), self._found_in_large.where(is_chosen)
+        return chosen
+
     def summaries(self) -> DataFrame:
         """One row per file. No record leaves the task that split it.
 
@@ -146,7 +155,7 @@ def _evened_out(files: DataFrame, total_bytes: int, tasks: int) -> DataFrame:
 
 
 def _split(parts: DataFrame, records: bool = False, profile: bool = False) -> DataFrame:
-    text = F.expr(f"coalesce(if(is_utf8, string(content), decode(content, '{LATIN_1}')), '')")
+    text = F.expr("coalesce(if(is_utf8, string(content), decode(content, 'ISO-8859-1')), '')")
     found = parts.withColumn("found", split_csv(text, F.col("is_first_part"), records, profile))
     return found.selectExpr("* EXCEPT (content, is_first_part, found)", "found.*")
 
