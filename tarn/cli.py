@@ -5,24 +5,27 @@ import inspect
 import logging
 import sys
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.epidemic import dashboard as epidemic_dashboard
-from tarn.epidemic.tables import loaded_days, loaded_regions
+from tarn.epidemic.tables import loaded_rows
 from tarn.ingest import uploads
-from tarn.ingest.feeds import VIDEO_FEED
-from tarn.ingest.hourly import RunInProgress, run_ingestion
+from tarn.ingest.feeds import COUNTRIES, VIDEO_FEED
+from tarn.ingest.hourly import RunInProgress, feeds_in, run_ingestion
 from tarn.ingest.keyed_tables import LINEAGE
-from tarn.operators.profile import preview, profile_table
+from tarn.ingest.row_tables import write_row_tables
+from tarn.operators.profile import preview, profile_table, stack
 from tarn.plans.catalog import JOBS
 from tarn.sources.csv_files import BadFile
+from tarn.sources.dataset import CATEGORIES, REGION_TOTALS, ROW_TABLES, WORLD_DAYS
 from tarn.sources.lake import InvalidTableName, Lake, TableNotFound
-from tarn.sources.landing import stream_folder
+from tarn.sources.landing import read_folder, stream_folder
 from tarn.streaming.deliveries import ingest_files
 from tarn.videos import dashboard as video_dashboard
 from tarn.videos.columns import standard_categories
-from tarn.videos.tables import COUNTRIES, loaded_videos
+from tarn.videos.tables import loaded_videos
 
 Results = Iterator[tuple[str, DataFrame]]
 
@@ -97,7 +100,16 @@ def _videos(spark: SparkSession, options: argparse.Namespace) -> Results:
 def _epidemic(spark: SparkSession, options: argparse.Namespace) -> Results:
     """show the epidemic dashboard"""
     lake = Lake.open(spark, options.lake)
-    yield from epidemic_dashboard.results(loaded_regions(lake), loaded_days(lake)).items()
+    yield from epidemic_dashboard.results(loaded_rows(lake, REGION_TOTALS), loaded_rows(lake, WORLD_DAYS)).items()
+
+
+def _dataset(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """write all records in the corona and youtube folders, unmerged, as a new dataset for the named jobs"""
+    folders = [feed.folder for feed in feeds_in(spark, options.landing)]
+    deliveries = [read_folder(spark, f"{options.landing}/{folder}", folder) for folder in folders]
+    write_row_tables(reduce(DataFrame.unionByName, deliveries), options.data)
+    standard_categories(spark).coalesce(1).write.parquet(CATEGORIES.path(options.data))
+    yield "tables", stack({table.name: table.read(spark, options.data).groupBy().count() for table in ROW_TABLES})
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -130,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_drop, "lake", "table")
     add(_videos, "lake").add_argument("countries", nargs="*", default=COUNTRIES)
     add(_epidemic, "lake")
+    add(_dataset, "landing", "data")
     run = add(_run)
     run.add_argument("job", choices=sorted(JOBS), metavar="job", help="one of: %(choices)s")
     run.add_argument("data")

@@ -1,72 +1,40 @@
 """Epidemic rows in the lake: reading the tables loaded from CSV, and the stored dashboard."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.concurrency import for_each
 from tarn.epidemic import dashboard
-from tarn.functions.names import column
 from tarn.ingest.feeds import EPIDEMIC_FEED
-from tarn.ingest.keyed_tables import read_as_rows, read_feed
+from tarn.ingest.keyed_tables import SOURCE, read_as_rows, read_feed
 from tarn.operators.ranking import current_rows
-from tarn.sources.dataset import REGION_TOTALS, WORLD_DAYS
+from tarn.sources.dataset import HEADER_OF, REGION_TOTALS, WORLD_DAYS, Table
 from tarn.sources.lake import Lake
 
 MERGED_REGIONS = "region_totals"
 MERGED_DAYS = "world_days"
 
-# The header name and type behind each column that the analyses use.
-_REGION_HEADERS = {
-    "country_region": ("Country/Region", "string"),
-    "continent": ("Continent", "string"),
-    "population": ("Population", "bigint"),
-    "total_cases": ("TotalCases", "bigint"),
-    "total_deaths": ("TotalDeaths", "bigint"),
-    "total_recovered": ("TotalRecovered", "bigint"),
-    "active_cases": ("ActiveCases", "bigint"),
-}
-_DAY_HEADERS = {
-    "report_date": ("Date", "string"),
-    "new_cases": ("New cases", "bigint"),
-    "new_deaths": ("New deaths", "bigint"),
-    "new_recovered": ("New recovered", "bigint"),
-}
-_PLACE_AND_DAY_HEADERS = {
-    "report_date": "Date",
-    "country_region": "Country/Region",
-    "province_state": "Province/State",
-    "county": "County",
-    "state_name": "State",
-}
-# The region totals spell their counts differently from all other tables.
-_COUNT_HEADERS = {"cases": ("TotalCases", "Confirmed"), "deaths": ("TotalDeaths", "Deaths")}
+_PLACE_AND_DAY = ("report_date", "country_region", "province_state", "county", "state_name")
+# The region totals name their counts differently from all other tables.
+_COUNTS = {"cases": ("total_cases", "confirmed"), "deaths": ("total_deaths", "deaths")}
 
 
 def loaded_records(lake: Lake) -> DataFrame:
     """Place, day, ``cases`` and ``deaths`` of every record in every epidemic table that was loaded from CSV."""
-    types = dict.fromkeys(_PLACE_AND_DAY_HEADERS.values(), "string")
-    types |= {header: "double" for headers in _COUNT_HEADERS.values() for header in headers}
+    types = dict.fromkeys(_PLACE_AND_DAY, "string") | {name: "double" for names in _COUNTS.values() for name in names}
+    records = read_feed(lake, EPIDEMIC_FEED, {HEADER_OF[name]: data_type for name, data_type in types.items()})
     is_totals = F.col("table_name") == REGION_TOTALS.name
-    return read_feed(lake, EPIDEMIC_FEED, types).select(
-        "table_name",
-        *(column(header).alias(name) for name, header in _PLACE_AND_DAY_HEADERS.items()),
-        *(
-            F.when(is_totals, column(in_totals)).otherwise(column(elsewhere)).alias(name)
-            for name, (in_totals, elsewhere) in _COUNT_HEADERS.items()
-        ),
-    )
-
-
-def loaded_regions(lake: Lake) -> DataFrame:
-    """The region totals that have been loaded from CSV so far, as rows for any analysis."""
-    return _loaded(lake, REGION_TOTALS.name, _REGION_HEADERS)
+    counts = [
+        F.when(is_totals, F.col(in_totals)).otherwise(F.col(elsewhere)).alias(name)
+        for name, (in_totals, elsewhere) in _COUNTS.items()
+    ]
+    return records.toDF("table_name", *types, SOURCE).select("table_name", *_PLACE_AND_DAY, *counts)
 
 
-def loaded_days(lake: Lake) -> DataFrame:
-    """The worldwide daily figures that have been loaded from CSV so far, as rows for any analysis."""
-    return _loaded(lake, WORLD_DAYS.name, _DAY_HEADERS)
+def loaded_rows(lake: Lake, table: Table) -> DataFrame:
+    """What has been loaded of an epidemic table from CSV so far, as rows for any analysis."""
+    stored = lake.read(table.name) if lake.exists(table.name) else lake.spark.range(0)
+    return read_as_rows(stored, table.file_columns)
 
 
 def refresh_dashboard(delivered_regions: DataFrame, delivered_days: DataFrame, lake: Lake) -> DataFrame:
@@ -81,7 +49,3 @@ def refresh_dashboard(delivered_regions: DataFrame, delivered_days: DataFrame, l
     for_each(lake.spark, lambda name: lake.stage(name, merged[name]), merged)
     lake.replace_all(dashboard.results(*map(lake.read_staged, merged)), staged=list(merged))
     return dashboard.panels(lake.read(MERGED_REGIONS), lake.read(MERGED_DAYS))
-
-
-def _loaded(lake: Lake, table: str, headers: Mapping[str, tuple[str, str]]) -> DataFrame:
-    return read_as_rows(lake.read(table) if lake.exists(table) else lake.spark.range(0), headers)

@@ -58,6 +58,14 @@ VIDEO_FEED = Feed(
 )
 FEEDS = (EPIDEMIC_FEED, VIDEO_FEED)
 
+# The countries for which trending files are delivered.
+COUNTRIES = ("CA", "DE", "FR", "GB", "IN", "JP", "KR", "MX", "RU", "US")
+
+
+def country_table(country: str) -> str:
+    """The table that a country's video files feed."""
+    return f"{VIDEO_FEED.table_prefix}{country.lower()}videos"
+
 
 def is_source_file(feeds: Sequence[Feed] = FEEDS) -> Column:
     """Whether a delivery lies directly in a feed's folder and ends in ``.csv``, in lower case."""

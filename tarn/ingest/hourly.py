@@ -53,9 +53,7 @@ def run_ingestion(
         report = with_table_sizes(report, lake, feed)
         lake.append(INGESTION_LOG, report.withColumns({"folder": F.lit(feed.folder), **run}))
 
-    feeds = [feed for feed in FEEDS if Location(spark, f"{landing_root}/{feed.folder}").exists()]
-    if not feeds:
-        raise FileNotFoundError(f"{landing_root} has no folder {' or '.join(feed.folder for feed in FEEDS)}")
+    feeds = feeds_in(spark, landing_root)
     with exclusive_run(lake):
         only_new = not reload and lake.exists(INGESTION_LOG)
         for feed in feeds:
@@ -63,6 +61,14 @@ def run_ingestion(
     return lake.read(INGESTION_LOG).where(F.col("run_id") == run["run_id"])
 
 
+def feeds_in(spark: SparkSession, landing_root: str) -> list[Feed]:
+    """The feeds that have a folder in ``landing_root``, in the order in which they are loaded. There must be one."""
+    feeds = [feed for feed in FEEDS if Location(spark, f"{landing_root}/{feed.folder}").exists()]
+    if not feeds:
+        raise FileNotFoundError(f"{landing_root} has no folder {' or '.join(feed.folder for feed in FEEDS)}")
+    return feeds
+
+
 @contextmanager
 def exclusive_run(lake: Lake, lease: timedelta = LEASE) -> Iterator[None]:
     """Raise ``RunInProgress`` unless this is the only live run on the lake.

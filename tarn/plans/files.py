@@ -1,14 +1,29 @@
 """Jobs on the CSV files that a dataset archives: deliveries to the landing folders, and users' uploads."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarn.epidemic.dashboard import panels
-from tarn.epidemic.tables import loaded_days, loaded_regions
+from tarn.epidemic.tables import loaded_rows
 from tarn.ingest import file_reports, uploads
 from tarn.ingest.feeds import EPIDEMIC_FEED, VIDEO_FEED
-from tarn.ingest.keyed_tables import read_feed
+from tarn.ingest.keyed_tables import SOURCE, read_feed
 from tarn.ingest.loader import load_deliveries
-from tarn.sources.dataset import CATEGORIES, DELIVERIES, REQUESTS, VIDEO_FILE_COLUMNS
+from tarn.ingest.row_tables import write_row_tables
+from tarn.operators.profile import per_table
+from tarn.plans.merges import BATCH_FROM
+from tarn.scratch import new_folder
+from tarn.sources.dataset import (
+    CATEGORIES,
+    DELIVERIES,
+    REGION_TOTALS,
+    REQUESTS,
+    ROW_TABLES,
+    VIDEO_FILE_COLUMNS,
+    WORLD_DAYS,
+)
 from tarn.sources.lake import Lake
 from tarn.videos.dashboard import video_summary
 
@@ -53,7 +68,35 @@ def files_to_covid_dashboard(spark: SparkSession, data_dir: str, lake: Lake | No
     """Load all epidemic files into keyed tables and give the dashboard's panels from the stored tables."""
     lake = lake or Lake.temporary(spark)
     load_deliveries(DELIVERIES.read(spark, data_dir), lake, EPIDEMIC_FEED)
-    return panels(loaded_regions(lake), loaded_days(lake))
+    return panels(loaded_rows(lake, REGION_TOTALS), loaded_rows(lake, WORLD_DAYS))
+
+
+def files_to_row_tables(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write every delivered record, unmerged, to a new dataset's row tables, and say what each of them holds."""
+    target_dir = target_dir or str(new_folder(spark, "dataset"))
+    write_row_tables(DELIVERIES.read(spark, data_dir), target_dir)
+    return per_table(
+        {table.name: table.read(spark, target_dir) for table in ROW_TABLES},
+        lambda rows: rows.agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("loaded_at").alias("loads"),
+            F.min("loaded_at").alias("first_load"),
+            F.max("loaded_at").alias("last_load"),
+        ),
+    )
+
+
+def incremental_video_load(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, batch_from: datetime = BATCH_FROM
+) -> DataFrame:
+    """Load the earlier video files, merge the later ones in a second run, and count what that did to each table."""
+    lake, deliveries = lake or Lake.temporary(spark), DELIVERIES.read(spark, data_dir)
+    for in_run in (F.col("arrived_at") < batch_from, F.col("arrived_at") >= batch_from):
+        load_deliveries(deliveries.where(in_run), lake, VIDEO_FEED)
+    is_new, is_current = (F.col(f"{SOURCE}.{time}") >= batch_from for time in ("first.arrived_at", "arrived_at"))
+    outcomes = {"kept": ~is_current, "updated": is_current & ~is_new, "inserted": is_new}
+    counts = [F.count_if(applies).alias(outcome) for outcome, applies in outcomes.items()]
+    return read_feed(lake, VIDEO_FEED, {}).groupBy("table_name").agg(*counts)
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,32 @@ from tarn.sources.filesystem import literal_path
 DELIVERY_COLUMNS = ("row_ord", "loaded_at")
 MICRO_BATCH_BYTES = 256 * 1024**3
 
+# The header name under which each epidemic column is delivered. Video files use the column names themselves.
+HEADER_OF = {
+    "report_date": "Date",
+    "country_region": "Country/Region",
+    "province_state": "Province/State",
+    "county": "County",
+    "state_name": "State",
+    "continent": "Continent",
+    "who_region": "WHO Region",
+    "lat": "Lat",
+    "lon": "Long",
+    "confirmed": "Confirmed",
+    "deaths": "Deaths",
+    "recovered": "Recovered",
+    "active": "Active",
+    "new_cases": "New cases",
+    "new_deaths": "New deaths",
+    "new_recovered": "New recovered",
+    "population": "Population",
+    "total_cases": "TotalCases",
+    "total_deaths": "TotalDeaths",
+    "total_recovered": "TotalRecovered",
+    "active_cases": "ActiveCases",
+    "total_tests": "TotalTests",
+}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -20,6 +46,16 @@ class Table:
     key: tuple[str, ...]
     schema: str
 
+    @property
+    def types(self) -> dict[str, str]:
+        return dict(column.split() for column in self.schema.split(", "))
+
+    @property
+    def file_columns(self) -> dict[str, tuple[str, str]]:
+        """The header name and type of each column that comes from a file's records rather than its name or arrival."""
+        added = (*DELIVERY_COLUMNS, "country")
+        return {name: (HEADER_OF.get(name, name), kind) for name, kind in self.types.items() if name not in added}
+
     def path(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 

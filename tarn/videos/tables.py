@@ -10,26 +10,19 @@ from pyspark.sql import functions as F
 from tarn.concurrency import for_each
 from tarn.functions.literals import sql_text
 from tarn.functions.names import is_table_name
-from tarn.ingest.feeds import VIDEO_FEED
+from tarn.ingest.feeds import COUNTRIES, VIDEO_FEED, country_table
 from tarn.ingest.keyed_tables import read_as_rows
 from tarn.operators.ranking import current_rows
-from tarn.sources.dataset import VIDEO_FILE_COLUMNS, VIDEOS
+from tarn.sources.dataset import VIDEOS
 from tarn.sources.lake import Lake, TableName, TableNotFound
 from tarn.videos import dashboard
 
-# The countries for which trending files are delivered.
-COUNTRIES = ("CA", "DE", "FR", "GB", "IN", "JP", "KR", "MX", "RU", "US")
-
 COUNTRY_TABLE = "country_table"
 """The partition column of tables that hold all countries. Unlike a raw code, it is never empty or mixed-case."""
 
 MERGED_VIDEOS = "videos"
 
 
-def country_table(country: str) -> str:
-    return f"{VIDEO_FEED.table_prefix}{country.lower()}videos"
-
-
 def with_country_table(videos: DataFrame) -> DataFrame:
     name = F.concat(F.lit(VIDEO_FEED.table_prefix), F.lower("country"), F.lit("videos"))
     return videos.withColumn(COUNTRY_TABLE, name)
@@ -42,10 +35,9 @@ def read_country(lake: Lake, table: str, country: str) -> DataFrame:
 
 def loaded_videos(lake: Lake, countries: Sequence[str] = COUNTRIES) -> DataFrame:
     """The lake's per-country tables as video rows for any analysis. Countries without a table are left out."""
-    types = {name: (name, data_type) for name, data_type in VIDEO_FILE_COLUMNS.items()}
     tables = [
-        read_as_rows(lake.read(country_table(country)), types).withColumn("country", F.lit(country.upper()))
-        for country in countries
+        read_as_rows(lake.read(country_table(country)), VIDEOS.file_columns).withColumn("country", F.lit(country))
+        for country in map(str.upper, countries)
         if lake.exists(country_table(country))
     ]
     if not tables:

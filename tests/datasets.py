@@ -28,10 +28,9 @@ def hours(count: float) -> datetime:
 
 def arrow_table(table: Table, rows: list[dict]) -> pa.Table:
     """Rows of a dataset table; columns that a row leaves out are null, and ``row_ord`` follows the list."""
-    fields = [part.split() for part in table.schema.split(", ")]
     defaults = {"loaded_at": APRIL, "country": "US"}
     filled = [{"row_ord": position, **defaults, **row} for position, row in enumerate(rows)]
-    return pa.Table.from_pylist(filled, pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields]))
+    return pa.Table.from_pylist(filled, pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.types.items()]))
 
 
 def frame(spark, table: Table, rows: list[dict]):
@@ -87,10 +86,9 @@ def awkward_rows(row_count: int = 900, seed: int = 7) -> dict[Table, list[dict]]
         return pool[0] if rng.random() < 1 / 3 else rng.choice(pool)
 
     def rows_for(table: Table) -> list[dict]:
-        columns = [part.split() for part in table.schema.split(", ")]
         rows = []
         for row_ord in rng.sample(range(-50, 10 * row_count), row_count):
-            row = {name: draw(pools.get(name) or pools[kind]) for name, kind in columns}
+            row = {name: draw(pools.get(name) or pools[kind]) for name, kind in table.types.items()}
             if rows and rng.random() < 0.2:
                 row = {**rng.choice(rows), "loaded_at": row["loaded_at"]}
             rows.append({**row, "row_ord": row_ord})

@@ -50,3 +50,12 @@ def test_load_analyse_upload_and_drop(spark, tmp_path, capsys):
 def test_a_job_keeps_its_tables_in_the_given_lake(sample_dir, lake):
     assert main(["run", "region_version_history", sample_dir, "--lake", lake.path]) == 0
     assert lake.tables() == ["region_history"]
+
+
+def test_jobs_run_on_a_dataset_built_from_a_landing_folder(spark, tmp_path):
+    (tmp_path / "youtube").mkdir()
+    deliver(tmp_path / "youtube", "USvideos.csv", VIDEOS + b"a,First again,Oslin TV,23,junk,300,8,2\n")
+    data, output = str(tmp_path / "data"), str(tmp_path / "results")
+    assert main(["dataset", str(tmp_path), data]) == 0
+    assert main(["run", "video_summary", data, "--output", output]) == 0
+    assert spark.read.parquet(f"{output}/video_summary").first()[:4] == ("US", 4, 500, "Comedy")

@@ -1,10 +1,23 @@
 """The jobs on archived CSV files give what handling the files one by one would give."""
 
+from collections import Counter
+
 import pytest
 
+from tarn.ingest.feeds import COUNTRIES, country_table
 from tarn.plans import equivalent_sql, files, streams
+from tarn.plans.merges import BATCH_FROM
 from tarn.sources.csv_files import LARGE_FILE_SETTING
-from tarn.sources.dataset import CATEGORIES, DELIVERIES, REGION_TOTALS, REQUESTS, VIDEO_FILE_COLUMNS, WORLD_DAYS
+from tarn.sources.dataset import (
+    CATEGORIES,
+    DELIVERIES,
+    REGION_TOTALS,
+    REQUESTS,
+    ROW_TABLES,
+    VIDEO_FILE_COLUMNS,
+    VIDEOS,
+    WORLD_DAYS,
+)
 from tests import csv_model
 from tests.csv_model import boolean, integer, whole_number
 from tests.datasets import read_rows, write_dataset
@@ -135,6 +148,43 @@ def test_dashboard_of_loaded_epidemic_files(spark, sample_dir, checked, tmp_path
     assert_matches_sql(panels, equivalent_sql()["covid_dashboard_refresh"], write_dataset(tmp_path, rows))
 
 
+def test_row_tables_hold_every_sound_record_in_order_of_delivery(spark, sample_dir, checked, tmp_path, either_way):
+    arrival = {row["file_id"]: row["arrived_at"].replace(tzinfo=None) for row in read_rows(DELIVERIES, sample_dir)}
+    readers = {"bigint": whole_number, "double": csv_model.number, "boolean": boolean, "string": lambda text: text}
+    records = [(d, row) for d in checked if d.status == "ok" for row in d.file.rows()]
+    report = files.files_to_row_tables(spark, sample_dir, str(tmp_path))
+    sizes = dict(report.select("table_name", "row_count").collect())
+
+    for table in ROW_TABLES:
+        sources = {country_table(code): [code] for code in COUNTRIES} if table is VIDEOS else {table.name: []}
+        expected = [
+            (
+                row_ord,
+                arrival[d.file_id],
+                *sources[d.table],
+                *(readers[kind](row.get(header)) for header, kind in table.file_columns.values()),
+            )
+            for row_ord, (d, row) in enumerate(records, start=1)
+            if d.table in sources
+        ]
+        assert sizes[table.name] == len(expected) > 0
+        assert_same_rows(table.read_as_stored(spark, str(tmp_path)), expected)
+
+
+def test_two_runs_leave_the_same_records_as_one(spark, sample_dir, checked, lake):
+    early = {row["file_id"] for row in read_rows(DELIVERIES, sample_dir) if row["arrived_at"] < BATCH_FROM}
+    before = csv_model.load([d for d in checked if d.file_id in early], "youtube")[0]
+    report, expected = files.incremental_video_load(spark, sample_dir, lake), []
+    for table, stored in csv_model.load(checked, "youtube")[0].items():
+        outcomes = Counter((key in before.get(table, {}), file_id in early) for key, (file_id, *_) in stored.items())
+        expected.append((table, outcomes[True, True], outcomes[True, False], outcomes[False, False]))
+        assert_same_rows(
+            lake.read(table).select("video_id", "_source.file_id", "_source.record_no", "description"),
+            [(row["video_id"], file_id, record_no, row["description"]) for file_id, record_no, row in stored.values()],
+        )
+    assert_same_rows(report, expected)
+
+
 def test_streamed_video_files(spark, sample_dir, checked):
     def has_video_columns(delivery):
         return delivery.status == "ok" and set(delivery.file.header) == set(VIDEO_FILE_COLUMNS)
