@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarn.epidemic.series import daily_series
 from tarn.functions.numbers import correlation, varies
-from tarn.operators.joins import with_group_summary
+from tarn.operators.joins import broadcast_if_small
 from tarn.scratch import checkpoint
 from tarn.videos.columns import trending_day, with_category_name
 
@@ -26,19 +26,15 @@ def category_case_correlation(videos: DataFrame, categories: DataFrame, world_da
         .groupBy("country", "day", "new_cases", "category_name")
         .agg(F.sum("count").alias("rows"))
     )
-    countries = (
-        counts.select("country", "day", "new_cases")
-        .distinct()
-        .groupBy("country")
-        .agg(
-            F.count("*").alias("day_count"),
-            F.avg("new_cases").alias("mean_cases"),
-            F.when(varies("new_cases"), F.var_pop("new_cases")).alias("cases_variance"),
-        )
+    days = broadcast_if_small(counts.groupBy("country", "day", "new_cases").agg(F.sum("rows").alias("day_rows")))
+    countries = days.groupBy("country").agg(
+        F.count("*").alias("day_count"),
+        F.avg("new_cases").alias("mean_cases"),
+        F.when(varies("new_cases"), F.var_pop("new_cases")).alias("cases_variance"),
     )
-    shares = with_group_summary(counts, ["country", "day"], [F.sum("rows").alias("day_rows")], "category_name")
     when_present = (
-        shares.withColumn("share", F.col("rows") / F.col("day_rows"))
+        counts.join(days, ["country", "day", "new_cases"])
+        .withColumn("share", F.col("rows") / F.col("day_rows"))
         .groupBy("country", "category_name")
         .agg(
             F.count("*").alias("days"),

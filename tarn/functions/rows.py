@@ -23,14 +23,10 @@ def with_digest(rows: DataFrame, ignore: Collection[str] = ()) -> DataFrame:
     return rows.withColumns({name: F.xxhash64(F.lit(name), *nulls, *values) for name in DIGEST})
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*columns(keys)).alias(KEY_HASH)
-
-
 def hash_first(keys: Sequence[str]) -> list[Column | str]:
     """``keys`` led by their ``KEY_HASH``, for groupings that Spark carries out by sorting.
 
     The groups are the same. But the sorter looks at whole rows only where the first eight bytes tie, which they
     nearly always do for keys that start with a country or a date; with the hash in front it takes half the time.
     """
-    return [key_hash(keys), *columns(keys)]
+    return [F.xxhash64(*columns(keys)).alias(KEY_HASH), *columns(keys)]

@@ -76,11 +76,18 @@ def source_files(
     deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS, profile: bool = False, folder: str | None = None
 ) -> CsvFiles:
     """The deliveries that feed a table, each with its ``table_name``."""
+    return delivered_files(deliveries.where(is_source_file(feeds)), feeds, profile, folder)
+
+
+def delivered_files(
+    deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS, profile: bool = False, folder: str | None = None
+) -> CsvFiles:
+    """All deliveries. Those that feed no table have a null ``table_name``, and are measured but not parsed."""
     prefix = F.coalesce(*(F.when(F.col("folder") == feed.folder, feed.table_prefix) for feed in feeds))
     table_name = F.concat(prefix, F.lower(F.replace("file_name", F.lit(_SUFFIX), F.lit(""))))
-    sources = deliveries.where(is_source_file(feeds)).withColumn("table_name", table_name)
+    named = deliveries.withColumn("table_name", F.when(is_source_file(feeds), table_name))
     falls_back = F.col("folder").isin([feed.folder for feed in feeds if feed.latin1_fallback])
-    return CsvFiles(sources, falls_back, profile, folder)
+    return CsvFiles(named, falls_back, profile, folder, skip=F.isnull("table_name"))
 
 
 def with_status(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

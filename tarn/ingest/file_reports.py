@@ -12,6 +12,7 @@ from tarn.ingest.feeds import (
     DELIVERY_ORDER,
     Feed,
     baselines,
+    delivered_files,
     is_source_file,
     positions_in_header,
     sound,
@@ -21,27 +22,20 @@ from tarn.ingest.feeds import (
 from tarn.operators.joins import broadcast_if_small
 from tarn.operators.ordered import with_previous
 from tarn.scratch import checkpoint
-from tarn.sources.csv_files import byte_count, data_records
+from tarn.sources.csv_files import data_records
 
 
 def validate_files(deliveries: DataFrame) -> DataFrame:
     """Each delivery's ``status``: ``ignored``, why it would be refused, or ``ok`` with its record counts."""
     is_ok = F.col("status") == "ok"
-    checked = with_status(source_files(deliveries).summaries()).select(
+    return with_status(delivered_files(deliveries).summaries()).select(
         "file_id",
         "table_name",
         "byte_count",
         "is_utf8",
-        "status",
+        F.when(F.isnull("table_name"), "ignored").otherwise(F.col("status")).alias("status"),
         *(F.when(is_ok, F.col(count)).alias(count) for count in ("record_count", "short_records")),
     )
-    ignored = deliveries.where(~is_source_file()).select(
-        "file_id",
-        byte_count(deliveries).alias("byte_count"),
-        F.is_valid_utf8(F.col("file_bytes").cast("string")).alias("is_utf8"),
-        F.lit("ignored").alias("status"),
-    )
-    return checked.unionByName(ignored, allowMissingColumns=True)
 
 
 def read_records(deliveries: DataFrame, feed: Feed, types: Mapping[str, str]) -> DataFrame:
@@ -60,7 +54,7 @@ def read_records(deliveries: DataFrame, feed: Feed, types: Mapping[str, str]) ->
 
 def schema_drift(deliveries: DataFrame) -> DataFrame:
     """Columns that a sound file has ``added``, is ``missing`` or has ``moved``, against its table's first file."""
-    headers = checkpoint(sound(source_files(deliveries).summaries()).select("table_name", *DELIVERY_ORDER, "header"))
+    headers = sound(source_files(deliveries).summaries()).select("table_name", *DELIVERY_ORDER, "header")
     then, now = F.col("baseline_position"), F.col("file_position")
     positions = {
         name: F.nullif(F.array_position(header, F.col("column_name")).cast("int"), F.lit(0))

@@ -23,8 +23,7 @@ from tarn.functions.names import column, columns, distinct_column_names
 from tarn.functions.rows import KEY_HASH, hash_first
 from tarn.functions.text_values import convert, kinds_held, parse, type_for
 from tarn.ingest.feeds import Feed
-from tarn.ingest.partitions import is_touched
-from tarn.operators.joins import update_matching
+from tarn.ingest.partitions import PartitionedMerge
 from tarn.operators.profile import stack
 from tarn.sources.dataset import DELIVERY_COLUMNS
 from tarn.sources.lake import Lake
@@ -79,7 +78,7 @@ def latest_records(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The aggregation's map side already reduces a hot key to one row per task.
     """
-    return candidates.groupBy(*hash_first(keys)).agg(_winner(candidates).alias(_WINNER)).select(f"{_WINNER}.*")
+    return candidates.groupBy(*hash_first(keys)).agg(_winner().alias(_WINNER)).select(f"{_WINNER}.*")
 
 
 def stage_merge(lake: Lake, table: str, records: DataFrame, shape: TableShape, feed: Feed) -> Callable[[], None]:
@@ -87,28 +86,27 @@ def stage_merge(lake: Lake, table: str, records: DataFrame, shape: TableShape, f
 
     There must be one record per key, with ``_source`` and with ``fields`` in sorted header order.
     """
+
+    def stage(rows: DataFrame) -> None:
+        lake.stage(table, rows.drop(_IS_NEW).withMetadata(SOURCE, shape.metadata), FIRST_MONTH)
+
     batch = _typed(records, shape, feed)
     if not lake.exists(table):
-        lake.stage(table, batch.withMetadata(SOURCE, shape.metadata), FIRST_MONTH)
+        stage(batch)
         return partial(lake.publish, table)
 
-    stored = lake.read(table)
+    stored, new = lake.read(table), batch.withColumn(_IS_NEW, F.lit(True))
     keys = [shape.column_names[name] for name in feed.key_of(table)] or [SOURCE]
-    widens = TableShape.of(stored.schema) != shape
-    if widens:
-        stored = read_columns(stored, shape.types, LINEAGE).toDF(*batch.columns)
-    else:
-        stored = stored.where(is_touched(stored, batch, keys, FIRST_MONTH, sticky=True))
-
-    def merge(rows: DataFrame) -> DataFrame:
-        # A record that is loaded again replaces its stored self, whose text a narrower type may have respelled.
-        winner = _winner(rows, _IS_NEW).withField(FIRST_MONTH, F.min_by(FIRST_MONTH, _IS_NEW))
-        return rows.groupBy(*hash_first(keys)).agg(winner.alias(_WINNER)).select(f"{_WINNER}.*")
+    if TableShape.of(stored.schema) != shape:
+        # All of a table's files must have the same types, so widening a column rewrites every partition.
+        old = read_columns(stored, shape.types, LINEAGE).toDF(*batch.columns).withColumn(_IS_NEW, F.lit(False))
+        stage(_merged(old.union(new), keys))
+        return partial(lake.publish, table)
 
-    old, new = stored.withColumn(_IS_NEW, F.lit(False)), batch.withColumn(_IS_NEW, F.lit(True))
-    merged = update_matching(old, new, keys, merge).drop(_IS_NEW)
-    lake.stage(table, merged.withMetadata(SOURCE, shape.metadata), FIRST_MONTH)
-    return partial(lake.publish if widens else lake.publish_partitions, table)
+    merge = PartitionedMerge(keys, FIRST_MONTH, partial(_merged, keys=keys))
+    rows, months = merge.rewritten(stored.withColumn(_IS_NEW, F.lit(False)), new)
+    stage(rows)
+    return partial(lake.publish_partitions, table, months)
 
 
 def read_columns(table: DataFrame, types: Mapping[str, str], then: Sequence[str] = ()) -> DataFrame:
@@ -170,11 +168,17 @@ def _typed(records: DataFrame, shape: TableShape, feed: Feed) -> DataFrame:
     return records.select(*values, SOURCE, first_month).toDF(*shape.column_names.values(), *LINEAGE)
 
 
-def _winner(candidates: DataFrame, *tiebreak: str) -> Column:
-    source = F.col(SOURCE)
-    precedence = F.struct(source["arrived_at"], source["file_id"], -source["record_no"], *tiebreak)
-    winner = F.max_by(F.struct(*columns(candidates.columns)), precedence)
-    return winner.withField(f"{SOURCE}.first", F.min(source["first"]))
+def _merged(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The winners among stored and new rows. A key stays in the partition where it was first stored."""
+    # A record that is loaded again replaces its stored self, whose text a narrower type may have respelled.
+    winner = _winner(_IS_NEW).withField(FIRST_MONTH, F.min_by(FIRST_MONTH, _IS_NEW))
+    return rows.groupBy(*hash_first(keys)).agg(winner.alias(_WINNER)).select(f"{_WINNER}.*")
+
+
+def _winner(*tiebreak: str) -> Column:
+    precedence = ", ".join([f"{SOURCE}.arrived_at", f"{SOURCE}.file_id", f"-{SOURCE}.record_no", *tiebreak])
+    winner = F.max_by(F.struct("*"), F.expr(f"struct({precedence})"))
+    return winner.withField(f"{SOURCE}.first", F.min(f"{SOURCE}.first"))
 
 
 def _null(data_type: str) -> Column:

@@ -33,8 +33,8 @@ from tarn.ingest.feeds import (
 )
 from tarn.ingest.keyed_tables import SOURCE, TableShape, latest_records, read_feed, stage_merge
 from tarn.operators.ordered import running_totals
-from tarn.scratch import checkpoint, spill, working_folder
-from tarn.sources.csv_files import BadFile, data_records
+from tarn.scratch import spill, working_folder
+from tarn.sources.csv_files import BadFile, data_records, fields_at
 from tarn.sources.lake import Lake
 from tarn.sources.landing import read_folder
 
@@ -81,7 +81,7 @@ def load_deliveries(deliveries: DataFrame, lake: Lake, feed: Feed, strict: bool
     """
     with working_folder(lake.spark, "load") as folder:
         files = source_files(deliveries, [feed], profile=not feed.declared_types, folder=folder)
-        checked = checkpoint(with_status(files.summaries(), [feed]))
+        checked = with_status(files.summaries(), [feed])
         shapes = _table_shapes(checked, lake, feed)
         fits = _per_table({table: has_header(shape.kinds) for table, shape in shapes.items()}, "boolean")
         loads = (F.col("status") == "ok") & fits
@@ -119,10 +119,6 @@ def _merge(parts: DataFrame, incoming: Mapping[str, _Incoming], lake: Lake, feed
     # Sorting the fields by their names aligns files whose columns come in another order.
     positions = {"key_positions": positions_in_header("key"), "positions": positions_in_header(F.sort_array("header"))}
     records = data_records(parts.withColumns(positions), "table_name", *DELIVERY_ORDER, *positions)
-
-    def fields_at(name: str, count: int) -> Column:
-        return F.expr(f"array({', '.join(f'get(fields, get({name}, {index}))' for index in range(count))})")
-
     key = F.when(F.size("key_positions") == 0, F.expr("array(string(file_id), string(record_no))")).otherwise(
         fields_at("key_positions", max(len(feed.key_of(table)) for table in incoming))
     )

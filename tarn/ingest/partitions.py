@@ -1,47 +1,58 @@
 """Merging a batch into a partitioned table with unique keys, at a cost that follows the batch and not the table.
 
-Only the partitions that the batch touches are read whole and rewritten. Either the key determines a row's
-partition, as a reported day does its month, or a key stays in the partition where it was first stored. The latter
-suits keys that are revised mostly while they are young, and is called *sticky* here.
+Only the partitions that the batch touches are read whole and rewritten. Where the key determines a row's partition,
+as a reported day does its month, the batch names them all. Elsewhere the table's key columns are searched for the
+partitions that hold the batch's keys. Partition values must be non-empty text, and few.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.names import columns
-from tarn.operators.joins import broadcast_if_small, join_on_keys, update_matching
+from tarn.operators.joins import is_small, join_on_keys
+from tarn.scratch import checkpoint
 from tarn.sources.lake import Lake, TableName
 
 
-def is_touched(table: DataFrame, batch: DataFrame, keys: Sequence[str], partition_by: str, sticky: bool) -> Column:
-    """A filter for the partitions that a batch names and, if they are ``sticky``, those that hold one of its keys.
-
-    Only the table's key columns are read to find out. Partition values must be non-empty text, and few.
-    """
-    partitions = batch.select(partition_by)
-    if sticky:
-        batch_keys = broadcast_if_small(batch.select(*columns(keys)).distinct())
-        partitions = partitions.union(join_on_keys(table, batch_keys, keys, "semi").select(partition_by))
-    return F.col(partition_by).isin([row[0] for row in partitions.distinct().collect()])
-
-
-def merge_into(
-    lake: Lake,
-    table: TableName,
-    batch: DataFrame,
-    keys: Sequence[str],
-    partition_by: str,
-    merge: Callable[[DataFrame], DataFrame],
-    sticky: bool = False,
-) -> DataFrame:
-    """Create or update a table with ``merge``, which reduces rows to one per key; return the touched partitions."""
-    lake.recover(table)
-    if not lake.exists(table):
-        return lake.replace(table, merge(batch), partition_by)
-    stored = lake.read(table)
-    touched = is_touched(stored, batch, keys, partition_by, sticky)
-    lake.stage(table, update_matching(stored.where(touched), batch, keys, merge), partition_by)
-    lake.publish_partitions(table)
-    return lake.read(table).where(touched)
+@dataclass(frozen=True)
+class PartitionedMerge:
+    """How batches enter a table. ``reduce`` turns stored and new rows into one per key, working key by key."""
+
+    keys: Sequence[str]
+    partition_by: str
+    reduce: Callable[[DataFrame], DataFrame]
+    key_fixes_partition: bool = False
+
+    def into(self, lake: Lake, table: TableName, batch: DataFrame) -> DataFrame:
+        """Create or update a table with a batch, and return the rows now in the partitions that it touched."""
+        lake.recover(table)
+        if not lake.exists(table):
+            return lake.replace(table, self.reduce(batch), self.partition_by)
+        rows, touched = self.rewritten(lake.read(table), batch)
+        lake.stage(table, rows, self.partition_by)
+        lake.publish_partitions(table, touched)
+        return lake.read(table).where(F.col(self.partition_by).isin(touched))
+
+    def rewritten(self, table: DataFrame, batch: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The new rows of the partitions that a batch touches, and the values of those partitions.
+
+        If the batch's keys are few enough to broadcast, only the stored rows with those keys are shuffled. All
+        others pass straight through.
+        """
+        entries = checkpoint(batch.select(*columns(self.keys), self.partition_by).distinct())
+        are_few = is_small(entries)
+        batch_keys = entries.drop(self.partition_by).hint("broadcast" if are_few else "merge")
+
+        partitions = entries.select(self.partition_by)
+        if not self.key_fixes_partition:
+            partitions = partitions.union(join_on_keys(table, batch_keys, self.keys, "semi").select(self.partition_by))
+        touched = [value for (value,) in partitions.distinct().collect()]
+
+        stored = table.where(F.col(self.partition_by).isin(touched))
+        if not are_few:
+            return self.reduce(stored.unionByName(batch)), touched
+        matching, others = (join_on_keys(stored, batch_keys, self.keys, how) for how in ("semi", "anti"))
+        return self.reduce(matching.unionByName(batch)).unionByName(others), touched

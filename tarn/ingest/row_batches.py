@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.ingest.partitions import merge_into
+from tarn.ingest.partitions import PartitionedMerge
 from tarn.operators.joins import join_on_keys
 from tarn.operators.merge import Side, upsert
 from tarn.operators.ranking import current_rows
@@ -27,7 +28,8 @@ def keep_current(lake: Lake, table: TableName, batch: DataFrame, keys: Sequence[
     The rule does not depend on the order of batches, and repeating a batch changes nothing. Only touched
     partitions are read and rewritten, so ``partition_by`` must be a non-empty text that the key determines.
     """
-    return merge_into(lake, table, batch, keys, partition_by, lambda rows: current_rows(rows, keys))
+    merge = PartitionedMerge(keys, partition_by, partial(current_rows, keys=keys), key_fixes_partition=True)
+    return merge.into(lake, table, batch)
 
 
 def refresh_groups(lake: Lake, table: str, results: DataFrame, groups: DataFrame) -> None:

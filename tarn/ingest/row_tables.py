@@ -13,9 +13,9 @@ from tarn.functions.text_values import convert
 from tarn.ingest.feeds import COUNTRIES, DELIVERY_ORDER, country_table, positions_in_header, sound, source_files
 from tarn.operators.joins import broadcast_if_small
 from tarn.operators.ordered import running_totals
-from tarn.scratch import checkpoint, working_folder
-from tarn.sources.csv_files import data_records
-from tarn.sources.dataset import ROW_TABLES, VIDEOS, Table
+from tarn.scratch import spill, working_folder
+from tarn.sources.csv_files import CsvFiles, data_records, fields_at
+from tarn.sources.dataset import EPIDEMIC_TABLES, ROW_TABLES, VIDEOS, Table
 
 
 def write_row_tables(deliveries: DataFrame, data_dir: str) -> None:
@@ -24,25 +24,43 @@ def write_row_tables(deliveries: DataFrame, data_dir: str) -> None:
     Columns are found by header name, so files with other columns count too: what a file lacks is null, as is a value
     of the wrong type. ``loaded_at`` is the file's arrival, and ``row_ord`` follows the order of delivery.
     """
-    country_of = {country_table(country): country for country in COUNTRIES}
     with working_folder(deliveries.sparkSession, "rows") as folder:
-        files = source_files(deliveries, folder=folder)
-        sizes = checkpoint(sound(files.summaries()).select(*DELIVERY_ORDER, "record_count"))
-        ends = running_totals(sizes, [], DELIVERY_ORDER, {"last_row": "record_count"})
-        starts = broadcast_if_small(ends.selectExpr("file_id", "last_row - record_count AS rows_before"))
+        records = spill(_records(source_files(deliveries, folder=folder)), folder, "row_table")
 
         def write(table: Table) -> None:
-            headers = text_array(header for header, _ in table.file_columns.values())
-            parts = files.only("table_name", country_of if table is VIDEOS else [table.name]).parts()
-            placed = parts.join(starts, "file_id").withColumn("positions", positions_in_header(headers))
             values = {
-                "row_ord": F.col("rows_before") + F.col("record_no"),
-                "loaded_at": F.col("arrived_at"),
-                "country": F.map_from_arrays(text_array(country_of), text_array(COUNTRIES))[F.col("table_name")],
+                name: convert(F.col("fields")[index], "string", data_type)
+                for index, (name, (_, data_type)) in enumerate(table.file_columns.items())
             }
-            for index, (name, (_, data_type)) in enumerate(table.file_columns.items()):
-                values[name] = convert(F.expr(f"get(fields, positions[{index}])"), "string", data_type)
-            records = data_records(placed, "table_name", "arrived_at", "rows_before", "positions")
-            records.select(*(values[name].alias(name) for name in table.types)).write.parquet(table.path(data_dir))
+            own = records.where(F.col("row_table") == table.name)
+            own.withColumns(values).select(*table.types).write.parquet(table.path(data_dir))
 
         for_each(deliveries.sparkSession, write, ROW_TABLES)
+
+
+def _records(files: CsvFiles) -> DataFrame:
+    """The records for all row tables from one pass, each with its ``fields`` in the order of its ``row_table``."""
+    sizes = sound(files.summaries()).select(*DELIVERY_ORDER, "record_count")
+    ends = running_totals(sizes, [], DELIVERY_ORDER, {"last_row": "record_count"})
+    starts = broadcast_if_small(ends.selectExpr("file_id", "last_row - record_count AS rows_before"))
+
+    country_of = F.map_from_arrays(text_array(map(country_table, COUNTRIES)), text_array(COUNTRIES))
+    headers = {table.name: [header for header, _ in table.file_columns.values()] for table in ROW_TABLES}
+    headers_of = F.map_from_arrays(text_array(headers), F.array(*map(text_array, headers.values())))
+    is_epidemic = F.col("table_name").isin([table.name for table in EPIDEMIC_TABLES])
+    row_table = F.when(F.isnotnull("country"), VIDEOS.name).when(is_epidemic, F.col("table_name"))
+    parts = (
+        files.parts()
+        .join(starts, "file_id")
+        .withColumn("country", country_of[F.col("table_name")])
+        .withColumn("row_table", row_table)
+        .dropna(subset="row_table")
+        .withColumn("positions", positions_in_header(headers_of[F.col("row_table")]))
+    )
+    return data_records(parts, "row_table", "country", "arrived_at", "rows_before", "positions").select(
+        "row_table",
+        "country",
+        (F.col("rows_before") + F.col("record_no")).alias("row_ord"),
+        F.col("arrived_at").alias("loaded_at"),
+        fields_at("positions", max(map(len, headers.values()))).alias("fields"),
+    )

@@ -16,7 +16,7 @@ from tarn.functions.text_values import type_for, type_name
 from tarn.operators.joins import broadcast_if_small
 from tarn.operators.ordered import running_totals, with_previous
 from tarn.operators.profile import PREVIEW_ROWS
-from tarn.scratch import checkpoint, spill, working_folder
+from tarn.scratch import spill, working_folder
 from tarn.sources.csv_files import BadFile, CsvFiles, data_records
 from tarn.sources.lake import Lake
 from tarn.sources.landing import read_folder
@@ -153,16 +153,15 @@ class _CheckedRequests:
         table_name = F.when(holds_table_name(F.col("target_name")), F.lower("target_name"))
         is_upload = (F.col("request_kind") == "upload") & F.col("table_name").isNotNull()
         request = [*REQUEST_ORDER, "request_kind", "table_name"]
-        named = requests.withColumn("table_name", table_name)
-        uploads = named.select(*request, F.when(is_upload, F.col("file_bytes")).alias("file_bytes"))
+        named = requests.withColumn("table_name", table_name).select(*request, "file_bytes")
         sizes = {
             "row_count": "record_count",
             "column_count": "size(header)",
             "null_cells": "aggregate(columns, 0L, (nulls, column) -> nulls + record_count - column.value_count)",
         }
         if_accepted = [f"if(damage IS NULL, {size}, NULL) AS {name}" for name, size in sizes.items()]
-        self._files = CsvFiles(uploads, profile=True)
-        self.rows = checkpoint(self._files.summaries().selectExpr(*request, *if_accepted, "columns"))
+        self._files = CsvFiles(named, profile=True, skip=~is_upload)
+        self.rows = self._files.summaries().selectExpr(*request, *if_accepted, "columns")
 
     def store(self, upload_of: Mapping[str, int], lake: Lake) -> None:
         """Replace each table with the file of the given request."""
@@ -170,9 +169,9 @@ class _CheckedRequests:
             return
         chosen = list(upload_of.values())
         columns_of = dict(self.rows.where(F.col("request_id").isin(chosen)).select("request_id", "columns").collect())
-        records = data_records(self._files.only("request_id", chosen).parts(), "request_id").drop("record_no")
+        parts = self._files.parts(only=lambda file: file["request_id"].isin(chosen))
         with working_folder(lake.spark, "uploads") as folder:
-            records = spill(records, folder, "request_id")
+            records = spill(data_records(parts, "request_id").drop("record_no"), folder, "request_id")
             lake.replace_all(
                 {
                     table: _typed(records.where(F.col("request_id") == request), columns_of[request])

@@ -20,7 +20,7 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     edges = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
     edges = checkpoint(edges.distinct())
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
     return edges
 
 
@@ -32,7 +32,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node of its neighbourhood."""
     smallest = F.min("neighbour").alias("smallest")
     return (
-        with_group_summary(_neighbours(edges), ["node"], [smallest], spread_by="neighbour")
+        with_group_summary(_neighbours(edges), ["node"], [smallest])
         .where(F.col("neighbour") > F.col("node"))
         .select(F.col("neighbour").alias("node"), F.least("node", "smallest").alias("root"))
     )
@@ -42,7 +42,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return (
-        with_group_summary(edges, ["node"], [F.min("root").alias("smallest")], spread_by="root")
+        with_group_summary(edges, ["node"], [F.min("root").alias("smallest")])
         .select(moved.alias("node"), F.col("smallest").alias("root"))
         .distinct()
     )

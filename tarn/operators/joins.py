@@ -1,22 +1,35 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that broadcast only what they have measured, and stay balanced when one key holds much of the data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.names import column, columns
-from tarn.functions.numbers import sum_or_zero
-from tarn.functions.rows import KEY_HASH, key_hash
 from tarn.scratch import checkpoint
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+_WORD_BYTES = 8
+_ONE_WORD_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp"}
+_GROUP_ROWS = "_group_rows"
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table is safe to broadcast. This reads it, so it should be stored or checkpointed."""
+    names = [f"column_{position}" for position in range(len(rows.columns))]
+    sizes = [f"{_WORD_BYTES * (len(names) + 1)}L"]
+    for name, (_, data_type) in zip(names, rows.dtypes):
+        if data_type not in _ONE_WORD_TYPES:
+            sizes.append(f"nvl(octet_length(string({name})), 0)")
+    return rows.toDF(*names).selectExpr(f"nvl(sum({' + '.join(sizes)}), 0)").first()[0] <= BROADCAST_BYTES
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a table and measure it. A join then broadcasts it if it is small, and shuffles it if not."""
     pinned = checkpoint(rows)
-    return F.broadcast(pinned) if _is_small(pinned) else pinned
+    # Spark's own guess at the size of derived rows is too rough to leave either choice to it.
+    return pinned.hint("broadcast" if is_small(pinned) else "merge")
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,43 +40,23 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def with_group_summary(
-    rows: DataFrame,
-    keys: Sequence[str],
-    aggregates: Sequence[Column],
-    spread_by: str,
-    having: Column | None = None,
-) -> DataFrame:
-    """Add aggregates of each row's group to the row, keeping the groups that satisfy ``having``.
-
-    A window would gather each group in one task. Here rows are salted by ``spread_by``, which should differ
-    within a group, and a group's summary is sent only to the salts that its rows use. ``rows`` is read twice.
-    """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(column(spread_by)), F.lit(salts)).cast("int")
-    salted, group = rows.select("*", key_hash(keys), salt.alias("_salt")), [KEY_HASH, *keys]
-    summary = salted.groupBy(*columns(group)).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
-    if having is not None:
-        summary = summary.where(having)
-    # Both sides grow with the data, and Spark's guess at the size of derived rows is too rough to broadcast on.
-    spread = summary.withColumn("_salt", F.explode("_salt")).hint("merge")
-    return join_on_keys(salted, spread, [*group, "_salt"]).drop(KEY_HASH, "_salt")
-
-
-def update_matching(
-    table: DataFrame, batch: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], min_rows: int = 1
 ) -> DataFrame:
-    """``merge`` of a table with unique keys and a batch with the same columns; ``merge`` must work key by key.
+    """Add aggregates of each row's group to the row, keeping the groups that have at least ``min_rows``.
 
-    If the batch's keys are few enough to broadcast, only the table's rows with those keys enter the merge and
-    its shuffle. All others pass straight through.
+    A window would gather each group in one task. Here the summaries are computed first, and broadcast if they are
+    small. If not, only those of hot groups are, and the other rows meet theirs in a shuffle that has no hot key
+    left. ``rows`` is read several times, so it should be stored or checkpointed.
     """
-    batch_keys = checkpoint(batch.select(*columns(keys)).distinct())
-    if not _is_small(batch_keys):
-        return merge(table.unionByName(batch))
-    matching, others = (join_on_keys(table, F.broadcast(batch_keys), keys, how) for how in ("semi", "anti"))
-    return merge(matching.unionByName(batch)).unionByName(others)
-
-
-def _is_small(rows: DataFrame) -> bool:
-    as_text = F.to_json(F.struct("*"))
-    return rows.agg(sum_or_zero(F.octet_length(as_text))).first()[0] <= BROADCAST_BYTES
+    groups = rows.groupBy(*columns(keys)).agg(*aggregates, F.count("*").alias(_GROUP_ROWS))
+    groups = checkpoint(groups.where(F.col(_GROUP_ROWS) >= min_rows))
+    summaries = groups.drop(_GROUP_ROWS)
+    if is_small(summaries):
+        return join_on_keys(rows, F.broadcast(summaries), keys)
+
+    # A hot group holds more than a shuffle partition's share of the rows, so there are fewer of them than partitions.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = groups.agg(F.sum(_GROUP_ROWS)).first()[0] / partitions
+    hot = F.broadcast(groups.where(F.col(_GROUP_ROWS) > share).drop(_GROUP_ROWS))
+    others = join_on_keys(join_on_keys(rows, hot, keys, "anti"), summaries.hint("merge"), keys)
+    return join_on_keys(rows, hot, keys).union(others)

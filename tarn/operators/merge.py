@@ -115,7 +115,7 @@ def positional_merge(
     for key in keys:
         can_match &= column(key).isNotNull()
     earliest = F.min(F.when(can_match, F.col("_position"))).alias("_earliest")
-    survivors = with_group_summary(placed, [*keys, *within], [earliest], spread_by=ordinal).where(
+    survivors = with_group_summary(placed, [*keys, *within], [earliest]).where(
         F.col("_earliest").isNull() | (F.col("_position") <= F.col("_earliest"))
     )
     return _first_copies(survivors, kept, ordinal, ignore).select(*columns(kept))

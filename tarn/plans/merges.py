@@ -1,7 +1,7 @@
 """Jobs that merge a dataset's delivered rows.
 
-Where a job needs a stored table and a batch, the rows loaded before ``batch_from`` are the table and the
-later ones are the batch.
+Where a job needs a stored table and a batch, the rows loaded from ``batch_from`` on are the batch. The earlier
+ones are the table, unless the job is given a lake that has the table already.
 """
 
 from collections.abc import Sequence
@@ -110,11 +110,15 @@ def _split(rows: DataFrame, batch_from: datetime) -> tuple[DataFrame, DataFrame]
 def _merge(
     table: Table, spark: SparkSession, data_dir: str, lake: Lake | None, batch_from: datetime, prefer: merge.Side
 ) -> DataFrame:
+    """The merged table's rows, each with what the merge did to its key."""
     lake = lake or Lake.temporary(spark)
-    if not lake.exists(table.name):
+    was_stored = lake.exists(table.name)
+    if not was_stored:
         # The table starts out as a view of the earlier rows, so they are written only once, already merged.
         lake.attach(Hidden(table.name), table.path(data_dir))
         lake.create_view(table.name, Hidden(table.name), f"loaded_at < TIMESTAMP '{batch_from.isoformat()}'")
-    stored, batch = _split(table.read_as_stored(spark, data_dir), batch_from)
-    outcomes = merge.upsert_outcomes(stored, batch, table.key, "row_ord", prefer).drop(*table.key)
+    _, batch = _split(table.read_as_stored(spark, data_dir), batch_from)
+    outcomes = merge.upsert_outcomes(lake.read(table.name), batch, table.key, "row_ord", prefer).drop(*table.key)
+    if was_stored:
+        outcomes = checkpoint(outcomes)  # while the version that they describe still exists
     return upsert_table(lake, table.name, batch, table.key, prefer).join(outcomes, "row_ord")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,20 +36,11 @@ def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def duplicates_within_loads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that lose to an earlier row of the same load and key, and whether each is an exact copy of it."""
     group = ["loaded_at", *keys]
-    content = F.struct(*DIGEST).alias("_content")
-    digests = checkpoint(with_digest(rows, ignore=["row_ord", *group]).select("row_ord", *columns(group), content))
-    kept = [
-        F.min("row_ord").alias("kept_row_ord"),
-        F.min_by("_content", "row_ord").alias("_kept_content"),
-        F.count("*").alias("_rows"),
-    ]
+    digests = checkpoint(with_digest(rows, ignore=["row_ord", *group]).select("row_ord", *columns(group), *DIGEST))
+    kept_digest = [F.min_by(half, "row_ord").alias(f"_kept{half}") for half in DIGEST]
+    is_exact_copy = reduce(and_, (F.col(half) == F.col(f"_kept{half}") for half in DIGEST))
     return (
-        with_group_summary(digests, group, kept, spread_by="row_ord", having=F.col("_rows") > 1)
+        with_group_summary(digests, group, [F.min("row_ord").alias("kept_row_ord"), *kept_digest], min_rows=2)
         .where(F.col("row_ord") != F.col("kept_row_ord"))
-        .select(
-            "row_ord",
-            *columns(group),
-            "kept_row_ord",
-            (F.col("_content") == F.col("_kept_content")).alias("is_exact_copy"),
-        )
+        .select("row_ord", *columns(group), "kept_row_ord", is_exact_copy.alias("is_exact_copy"))
     )

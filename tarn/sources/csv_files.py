@@ -1,13 +1,12 @@
 """Reading any number of CSV files, each with its own header and encoding, in one Spark job."""
 
-from collections.abc import Callable, Iterable
-from copy import copy
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.functions.csv_text import split_csv
-from tarn.functions.numbers import or_zero, sum_or_zero
+from tarn.functions.numbers import or_zero
 from tarn.functions.text_values import Kind
 from tarn.operators.joins import broadcast_if_small
 from tarn.scratch import checkpoint
@@ -16,8 +15,6 @@ from tarn.sources.csv_blocks import cut_into_parts, without_byte_order_mark
 LARGE_FILE_SETTING = "spark.tarn.csv.largeFileBytes"
 _LARGE_FILE_BYTES = 16 * 1024 * 1024
 _BLOCKS_PER_LARGE_FILE = 16
-_MIN_TASK_BYTES = 1024 * 1024
-_FULL_TASK_BYTES = 64 * 1024 * 1024
 
 _DAMAGE = """CASE
     WHEN NOT is_utf8 AND NOT file._fallback THEN 'bad_encoding'
@@ -42,72 +39,88 @@ class BadFile(ValueError):
 class CsvFiles:
     """The CSV files in a table's ``file_bytes``. Its other columns must identify a file, and are passed on.
 
-    A file that is not valid UTF-8 is read whole as Latin-1 where ``latin1_fallback`` holds. Large files are cut
-    into parts at once; these are written to ``folder``, by default one that lasts until the application ends.
+    A file that is not valid UTF-8 is read whole as Latin-1 where ``latin1_fallback`` holds. Where ``skip`` holds,
+    a file is measured but not parsed, and counts as having no text. Large files are cut into parts on first use;
+    these are written to ``folder``, by default one that lasts until the application ends.
     """
 
     def __init__(
-        self, files: DataFrame, latin1_fallback: Column | bool = False, profile: bool = False, folder: str | None = None
+        self,
+        files: DataFrame,
+        latin1_fallback: Column | bool = False,
+        profile: bool = False,
+        folder: str | None = None,
+        skip: Column | bool = False,
     ):
-        files = files.withColumns({"byte_count": byte_count(files), "_fallback": F.lit(latin1_fallback)})
-        packed = files.select(F.struct("*").dropFields("file_bytes").alias("file"), "file_bytes")
-        size, limit = F.col("file.byte_count"), large_file_bytes(files)
-        is_large = size > limit
-        large_files, small_bytes, tasks = (
-            packed.withColumn("task", F.spark_partition_id())
-            .agg(F.count_if(is_large), sum_or_zero(F.when(~is_large, size)), F.approx_count_distinct("task", 0.15))
-            .first()
-        )
-
-        self._profile = profile
-        self._small = _evened_out(packed.where(~is_large), small_bytes, tasks).select(
-            "file",
-            F.expr("coalesce(is_valid_utf8(string(file_bytes)), true) AS is_utf8"),
-            without_byte_order_mark(F.col("file_bytes")).alias("content"),
-            F.lit(True).alias("is_first_part"),
-        )
-        self._large = self._found_in_large = None
-        if large_files:
-            self._large = cut_into_parts(packed.where(is_large), max(1, limit // _BLOCKS_PER_LARGE_FILE), folder)
-            self._found_in_large = checkpoint(_split(self._large, profile=profile))
-
-    def only(self, name: str, values: Iterable) -> "CsvFiles":
-        """The files that have one of ``values`` in the column ``name``. Large ones are not cut again."""
-        chosen, is_chosen = copy(self), F.col("file")[name].isin(*values)
-        chosen._small = self._small.where(is_chosen)
-        if self._large is not None:
-            chosen._large, chosen._found_in_large = self._large.where(is_chosen), self._found_in_large.where(is_chosen)
-        return chosen
+        size = byte_count(files)
+        is_large = ~F.lit(skip) & (size > large_file_bytes(files))
+        flags = {"_fallback": F.lit(latin1_fallback), "_skip": F.lit(skip), "_large": is_large}
+        described = files.withColumns({"byte_count": size, **flags})
+        self._files = described.select(F.struct("*").dropFields("file_bytes").alias("file"), "file_bytes")
+        self._whole = _evened_out(
+            self._files.selectExpr(
+                "file",
+                "is_valid_utf8(string(file_bytes)) AS is_utf8",
+                "if(file._skip OR file._large, NULL, file_bytes) AS content",
+                "true AS is_first_part",
+            )
+        ).withColumn("content", without_byte_order_mark(F.col("content")))
+        self._profile, self._folder = profile, folder
+        self._has_large: bool | None = None
+        self._large: _LargeFiles | None = None
 
     def summaries(self) -> DataFrame:
-        """One row per file. No record leaves the task that split it.
+        """One row per file, computed now in one pass and cheap to read again. No record leaves its task.
 
         Adds ``byte_count``, ``is_utf8``, ``header``, ``record_count``, ``short_records`` and ``damage``, which is
         null or one of ``bad_encoding``, ``no_header``, ``open_quote`` and ``long_record``. With ``profile``,
         ``columns`` lists each header field's ``column_no``, ``column_name``, the ``kinds`` seen and ``value_count``.
         """
-        found = _split(self._small, profile=self._profile)
-        if self._large is not None:
-            found = found.unionByName(self._large_summaries())
+        found = checkpoint(_split(self._whole, profile=self._profile))
+        if large := self._large_files(found):
+            found = found.where("NOT file._large").unionByName(large.summaries)
         details = ["record_count", _SHORT_RECORDS, *([_COLUMNS] if self._profile else [])]
         return _with_verdict(found, *details)
 
-    def parts(self) -> DataFrame:
+    def parts(self, only: Callable[[Column], Column] | None = None) -> DataFrame:
         """One row per part of a file, of which only large files have several.
 
         Adds the file's ``byte_count``, ``is_utf8``, ``header`` and ``damage``; the part's data ``records``, as
-        arrays in which missing values are null; and the number of ``records_before`` it.
+        arrays in which missing values are null; and the number of ``records_before`` it. ``only`` picks the files
+        to parse, given a struct of their columns.
         """
-        found = _split(self._small, records=True).withColumn("records_before", F.lit(0).cast("long"))
-        if self._large is not None:
-            earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-            before = or_zero(F.sum("record_count").over(earlier)).alias("records_before")
-            places = self._found_in_large.select("file", "part", before).join(self._large_summaries(), "file")
-            records = _split(self._large, records=True).select("file", "part", "records")
-            found = found.union(records.join(broadcast_if_small(places), ["file", "part"]).select(found.columns))
+        is_wanted = only(F.col("file")) if only else F.lit(True)
+        found = _split(self._whole.where(is_wanted).where("NOT file._large"), records=True)
+        found = found.selectExpr("*", "0L AS records_before")
+        if large := self._large_files(self._files):
+            found = found.union(large.parts(is_wanted).select(found.columns))
         return _with_verdict(found, "records_before", "records")
 
-    def _large_summaries(self) -> DataFrame:
+    def _large_files(self, listing: DataFrame) -> "_LargeFiles | None":
+        """Looked for once, in the cheapest ``listing`` at hand: a table may have to read a file to tell its size."""
+        if self._has_large is None:
+            self._has_large = listing.where("file._large").count() > 0
+            if self._has_large:
+                self._large = _LargeFiles(self._files.where("file._large"), self._profile, self._folder)
+        return self._large
+
+
+class _LargeFiles:
+    """Files that are cut into parts. A file's group below holds one narrow row per part, so about one per megabyte."""
+
+    def __init__(self, files: DataFrame, profile: bool, folder: str | None):
+        self._parts = cut_into_parts(files, max(1, large_file_bytes(files) // _BLOCKS_PER_LARGE_FILE), folder)
+        self._found = checkpoint(_split(self._parts, profile=profile))
+        self.summaries = checkpoint(self._summed_up(profile))
+
+    def parts(self, is_wanted: Column) -> DataFrame:
+        earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        before = or_zero(F.sum("record_count").over(earlier)).alias("records_before")
+        places = self._found.where(is_wanted).select("file", "part", before).join(self.summaries, "file")
+        records = _split(self._parts.where(is_wanted), records=True).select("file", "part", "records")
+        return records.join(broadcast_if_small(places), ["file", "part"])
+
+    def _summed_up(self, profile: bool) -> DataFrame:
         def by_position(name: str, empty: str, combine: Callable[[Column, Column], Column]) -> Column:
             def merge(some: Column, more: Column) -> Column:
                 return F.zip_with(some, more, lambda one, other: combine(or_zero(one), or_zero(other)))
@@ -122,11 +135,10 @@ class CsvFiles:
             F.max("widest").alias("widest"),
             F.sum(F.when(F.col("is_widest"), F.col("widest_records"))).alias("widest_records"),
         ]
-        if self._profile:
+        if profile:
             totals.append(by_position("kinds", "array<int>", lambda one, other: one.bitwiseOR(other)))
             totals.append(by_position("value_counts", "array<bigint>", lambda one, other: one + other))
-        # A file's group holds one narrow row per part, so about one per megabyte.
-        return self._found_in_large.withColumn("is_widest", is_widest).groupBy("file", "is_utf8").agg(*totals)
+        return self._found.withColumn("is_widest", is_widest).groupBy("file", "is_utf8").agg(*totals)
 
 
 def data_records(parts: DataFrame, *keep: str) -> DataFrame:
@@ -135,6 +147,11 @@ def data_records(parts: DataFrame, *keep: str) -> DataFrame:
     return numbered.selectExpr(*keep, "records_before + index + 1 AS record_no", "fields")
 
 
+def fields_at(positions: str, count: int) -> Column:
+    """The first ``count`` of a record's ``fields`` that the array column ``positions`` names; null where absent."""
+    return F.expr(f"array({', '.join(f'get(fields, get({positions}, {index}))' for index in range(count))})")
+
+
 def large_file_bytes(files: DataFrame) -> int:
     """The size above which a file is parsed by several tasks."""
     return int(files.sparkSession.conf.get(LARGE_FILE_SETTING, str(_LARGE_FILE_BYTES)))
@@ -145,13 +162,14 @@ def byte_count(files: DataFrame) -> Column:
     return F.expr("byte_count" if "byte_count" in files.columns else "coalesce(octet_length(file_bytes), 0L)")
 
 
-def _evened_out(files: DataFrame, total_bytes: int, tasks: int) -> DataFrame:
-    """Parsing costs more than a shuffle, so files are moved if their scan has too few or too tiny tasks."""
+def _evened_out(files: DataFrame) -> DataFrame:
+    """Parsing costs more than a shuffle, so files are moved if their scan would leave half of the cores idle."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    wanted = max(1, min(cores, total_bytes // _MIN_TASK_BYTES), total_bytes // _FULL_TASK_BYTES)
-    too_few = 2 * tasks <= min(cores, wanted)
-    too_tiny = tasks > 2 * max(cores, total_bytes // _MIN_TASK_BYTES)
-    return files.repartition(wanted, "file") if too_few or too_tiny else files
+    tasks = files.select(F.spark_partition_id())
+    # A scan with few splits may have even fewer that hold a row group. Counting those reads no file's bytes.
+    if tasks.rdd.getNumPartitions() > 2 * cores or 2 * len(tasks.distinct().collect()) > cores:
+        return files
+    return files.hint("rebalance", "file")
 
 
 def _split(parts: DataFrame, records: bool = False, profile: bool = False) -> DataFrame:
@@ -161,4 +179,4 @@ def _split(parts: DataFrame, records: bool = False, profile: bool = False) -> Da
 
 
 def _with_verdict(found: DataFrame, *details: str) -> DataFrame:
-    return found.selectExpr("file.*", "is_utf8", "header", _DAMAGE, *details).drop("_fallback")
+    return found.selectExpr("file.*", "is_utf8", "header", _DAMAGE, *details).drop("_fallback", "_skip", "_large")

@@ -17,6 +17,7 @@ class Location:
     """A file or folder, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(hadoop_path)
@@ -36,9 +37,11 @@ class Location:
             for status in self._system.listStatus(self._path)
         ]
 
-    def depth(self) -> int:
-        """The number of segments in the path."""
-        return self._path.depth()
+    def move_to(self, path: str) -> None:
+        """Rename to a path that must not exist."""
+        target = Location(self._spark, path)
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self} to {target}")
 
     def write(self, text: str = "") -> None:
         """Create or overwrite a small file."""

@@ -1,31 +1,28 @@
-"""The lake: one catalog database of managed Parquet tables in one folder.
+"""The lake: named Parquet tables in one folder, which readers only ever find in a complete version.
 
-Spark cannot overwrite a table that it is reading, and a reader must never see a half-written one. A new
-version is therefore written as a staging table and then swapped in by renames; ``recover`` clears up after a
-writer that stopped at any point in between. A lake expects one writer at a time.
+Spark cannot overwrite a table that it is reading, and a reader must never see a half-written one. A new version is
+therefore written as a *staged* table and then swapped in by renames. Either the whole table is *retired* for it, or
+the staged table becomes a *patch* whose partitions move into the table. ``recover`` clears up after a writer that
+stopped at any point in between. A lake expects one writer at a time.
 
 Names of working tables start with a digit, which no user's table may, so they never collide and are not listed.
 """
 
 import hashlib
-import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tarn.concurrency import for_each
-from tarn.functions.literals import sql_text
-from tarn.functions.names import columns, is_table_name, quoted
+from tarn.functions.names import column, is_table_name, quoted
 from tarn.operators.profile import stack
-from tarn.scratch import new_folder, working_folder
-from tarn.sources.filesystem import Location, literal_path
+from tarn.scratch import new_folder
+from tarn.sources.database import Database
+from tarn.sources.filesystem import Location
 
 _MARKER = "_tarn.lake"
-# A partitioned table keeps its schema in this file, partition column last: it may have no data file to tell it.
-_PARTITIONED_SCHEMA = "_partitioned.json"
 
 _HIDDEN = "0"
 _STAGED = "1staged_"
@@ -73,7 +70,8 @@ class Lake:
         elif all(entry.name != _MARKER for entry in entries):
             raise ValueError(f"{path} is not a lake and is not empty")
         if not spark.catalog.databaseExists(lake.database):
-            lake._create_database([entry.name for entry in entries if entry.is_folder])
+            stored = [entry.name for entry in entries if entry.is_folder and is_table_name(f"_{entry.name}")]
+            lake._catalog.create(stored, unreadable=[name for name in stored if name.startswith(_STAGED)])
         return lake
 
     @classmethod
@@ -82,17 +80,21 @@ class Lake:
         return cls.open(spark, str(new_folder(spark, "lake")))
 
     def tables(self) -> list[str]:
-        return [name for name in self._catalog_names() if is_table_name(name)]
+        return sorted(filter(is_table_name, {name.removeprefix(_RETIRED) for name in self._catalog.names()}))
 
     def exists(self, name: TableName) -> bool:
-        return self._has(_checked(name))
+        return any(self._catalog.has(prefix + _checked(name)) for prefix in ("", _RETIRED))
 
     def read(self, name: TableName) -> DataFrame:
-        """The published table, or its last complete version if a swap was cut short."""
+        """The published table. If a swap was cut short, this is still either the old or the new version, whole."""
         name = _checked(name)
+        if self._catalog.has(_PATCH + name):
+            table, patch = map(self._catalog.scan_partitions, (name, _PATCH + name))
+            is_replaced = column(table.columns[-1]).isin(list(self._catalog.partitions(_PATCH + name)))
+            return table.where(~is_replaced).union(patch)
         for version in (name, _RETIRED + name):
-            if self._has(version):
-                return self._scan(version)
+            if self._catalog.has(version):
+                return self._catalog.scan(version)
         raise TableNotFound(f"The lake has no table {name}")
 
     def overview(self, counted: Mapping[str, int] | None = None) -> DataFrame:
@@ -101,7 +103,7 @@ class Lake:
         def size(name: str) -> DataFrame:
             if counted and name in counted:
                 return self.spark.sql(f"SELECT {counted[name]:d}L AS row_count")
-            return self._scan(name).selectExpr("count(*) AS row_count")
+            return self.read(name).selectExpr("count(*) AS row_count")
 
         sizes = {name: size(name) for name in self.tables()}
         return stack(sizes) if sizes else self.spark.createDataFrame([], "table_name string, row_count bigint")
@@ -110,31 +112,31 @@ class Lake:
         """Write the next version of a table without showing it to readers."""
         staged = _STAGED + _checked(name)
         self.recover(name)
-        self._create(staged, rows.schema, partition_by)
-        if partition_by:
-            self._schema_file(staged).write(self.spark.table(self._qualified(staged)).schema.json())
-        self._insert(staged, rows)
+        self._catalog.create_table(staged, rows.schema, partition_by)
+        self._catalog.insert(staged, rows)
 
     def read_staged(self, name: TableName) -> DataFrame:
         """The version that ``stage`` wrote, readable until it is published."""
-        return self._scan(_STAGED + _checked(name))
+        return self._catalog.scan(_STAGED + _checked(name))
 
     def publish(self, name: TableName) -> None:
         """Swap the staged version in for the current one."""
         name = _checked(name)
-        versions = self._versions(name)
-        if _STAGED + name not in versions:
+        if not self._catalog.has(_STAGED + name):
             raise ValueError(f"No version of {name} is staged")
-        if name in versions:
-            self._rename(name, _RETIRED + name)
-        self._rename(_STAGED + name, name)
-        if name in versions:
-            self._drop(_RETIRED + name)
-
-    def publish_partitions(self, name: TableName) -> None:
-        """Overwrite only those partitions of a table that were staged; the rest of it is not rewritten."""
+        replaces = self._catalog.has(name)
+        if replaces:
+            self._catalog.rename(name, _RETIRED + name)
+        self._catalog.rename(_STAGED + name, name)
+        if replaces:
+            self._catalog.drop(_RETIRED + name)
+
+    def publish_partitions(self, name: TableName, including: Iterable[str] = ()) -> None:
+        """Swap in only the staged partitions of a table, ``including`` some that may have been left without rows."""
         name = _checked(name)
-        self._rename(_STAGED + name, _PATCH + name)
+        staged = _STAGED + name
+        self._catalog.add_partitions(staged, set(including) - self._catalog.partitions(staged).keys())
+        self._catalog.rename(staged, _PATCH + name)
         self._apply_patch(name)
 
     def replace(self, name: TableName, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -151,7 +153,7 @@ class Lake:
         A table may be given as a function, so that building its plan also runs alongside the others.
         """
 
-        def write(name: str) -> None:
+        def write(name: TableName) -> None:
             rows = tables[name]
             self.stage(name, rows if isinstance(rows, DataFrame) else rows())
 
@@ -159,129 +161,52 @@ class Lake:
         for_each(self.spark, self.publish, [*staged, *tables])
 
     def append(self, name: TableName, rows: DataFrame) -> None:
+        self.recover(name)
         if self.exists(name):
-            self._insert(_checked(name), rows)
+            self._catalog.insert(_checked(name), rows)
         else:
             self.replace(name, rows)
 
     def attach(self, name: TableName, path: str) -> None:
         """List Parquet data that lies elsewhere as a table. It is not copied, and a drop leaves it alone."""
-        self.spark.catalog.createTable(self._qualified(_checked(name)), path, "parquet")
+        self._catalog.create_external_table(_checked(name), path)
 
     def create_view(self, name: str, table: TableName, condition: str, without: str | None = None) -> None:
         """Show the rows of ``table`` that satisfy a SQL ``condition`` as a table, ``without`` one column."""
         selection = f"* EXCEPT ({quoted(without)})" if without else "*"
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._qualified(_checked(name))} "
-            f"AS SELECT {selection} FROM {self._qualified(_checked(table))} WHERE {condition}"
-        )
+        self._catalog.create_view(_checked(name), _checked(table), selection, condition)
 
     def drop(self, name: TableName, missing_ok: bool = False) -> None:
         """Drop a table; the catalog discards the data of a table that the lake stores."""
         self.recover(name)
         if self.exists(name):
-            self._drop(_checked(name))
+            self._catalog.drop(_checked(name))
         elif not missing_ok:
             raise TableNotFound(f"The lake has no table {name}")
 
     def recover(self, *names: TableName) -> None:
         """After a writer stopped: make the named tables, or all, whole again and drop their working tables."""
-        tables = map(_checked, names) if names else {_WORKING.sub("", name) for name in self._catalog_names()}
-        for table in tables:
-            versions = self._versions(table)
-            for version in versions - {_STAGED + table}:
-                self._sync_partitions(version)
-            if _RETIRED + table in versions and table not in versions:
-                self._rename(_RETIRED + table, table)
-            elif _RETIRED + table in versions:
-                self._drop(_RETIRED + table)
-            if _PATCH + table in versions:
+        catalog = self._catalog
+        for table in map(_checked, names) if names else {_WORKING.sub("", name) for name in catalog.names()}:
+            retired, patch, staged = (catalog.has(prefix + table) for prefix in (_RETIRED, _PATCH, _STAGED))
+            if catalog.has(table):
+                catalog.sync_partitions(table)
+                if retired:
+                    catalog.drop(_RETIRED + table)
+            elif retired:
+                catalog.rename(_RETIRED + table, table)
+            if patch:
                 self._apply_patch(table)
-            if _STAGED + table in versions:
-                self._drop(_STAGED + table)
-
-    def _qualified(self, name: str) -> str:
-        return f"{quoted(self.database)}.{quoted(name)}"
-
-    def _catalog_names(self, kind: str = "TABLES", like: str = "*") -> list[str]:
-        listing = self.spark.sql(f"SHOW {kind} IN {quoted(self.database)} LIKE '{like}'").collect()
-        return sorted(name for _, name, is_temporary in listing if not is_temporary)
-
-    def _versions(self, name: str) -> set[str]:
-        """Which of a table and its working tables exist."""
-        return set(self._catalog_names(like="|".join(prefix + name for prefix in ("", _STAGED, _RETIRED, _PATCH))))
-
-    def _has(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self._qualified(name))
+            if staged:
+                catalog.drop(_STAGED + table)
 
-    def _kind(self, name: str) -> str:
-        is_stored = Location(self.spark, f"{self.path}/{name}").exists()
-        return "TABLE" if is_stored or name not in self._catalog_names("VIEWS") else "VIEW"
-
-    def _scan(self, name: str) -> DataFrame:
-        self.spark.catalog.refreshTable(self._qualified(name))
-        return self.spark.table(self._qualified(name))
-
-    def _create(self, name: str, schema: StructType, partition_by: str | None) -> None:
-        if partition_by is None:
-            self.spark.catalog.createTable(self._qualified(name), source="parquet", schema=schema.toNullable())
-        else:
-            # Unlike CREATE TABLE, this keeps the metadata of the columns.
-            no_rows = self.spark.createDataFrame([], schema.toNullable()).limit(0)
-            writer = no_rows.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
-            writer.saveAsTable(self._qualified(name), "parquet")
-
-    def _insert(self, name: str, rows: DataFrame, overwrite: bool = False) -> None:
-        # A micro-batch has a session of its own, which may remember an earlier table of this name.
-        rows.sparkSession.catalog.refreshTable(self._qualified(name))
-        in_table_order = columns(self.spark.table(self._qualified(name)).columns)
-        rows.select(*in_table_order).write.insertInto(self._qualified(name), overwrite)
+    @property
+    def _catalog(self) -> Database:
+        return Database(self.spark, self.database, self.path)
 
     def _apply_patch(self, name: str) -> None:
-        self._insert(name, self._scan(_PATCH + name), overwrite=True)
-        self._drop(_PATCH + name)
-
-    def _rename(self, name: str, new_name: str) -> None:
-        self.spark.sql(f"ALTER {self._kind(name)} {self._qualified(name)} RENAME TO {self._qualified(new_name)}")
-        self._sync_partitions(new_name)
-
-    def _sync_partitions(self, name: str) -> None:
-        """Spark's own catalog moves a renamed table's folder but keeps the old locations of its partitions."""
-        if self._schema_file(name).exists():
-            self.spark.sql(f"REPAIR TABLE {self._qualified(name)} SYNC PARTITIONS")
-
-    def _schema_file(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}/{_PARTITIONED_SCHEMA}")
-
-    def _drop(self, name: str) -> None:
-        self.spark.sql(f"DROP {self._kind(name)} {self._qualified(name)}")
-
-    def _create_database(self, folders: list[str]) -> None:
-        create = f"CREATE DATABASE {quoted(self.database)} LOCATION "
-        stored = [name for name in folders if is_table_name(f"_{name}")]
-        if not stored:
-            self.spark.sql(create + sql_text(self.path))
-            return
-        # A managed table can only be created in an empty folder, so each starts elsewhere and is pointed home.
-        with working_folder(self.spark, "catalog") as elsewhere:
-            self.spark.sql(create + sql_text(elsewhere))
-            for_each(self.spark, self._register, stored)
-            self.spark.sql(f"ALTER DATABASE {quoted(self.database)} SET LOCATION {sql_text(self.path)}")
-
-    def _register(self, name: str) -> None:
-        folder, partition_by = f"{self.path}/{name}", None
-        if name.startswith(_STAGED):
-            # Possibly half-written and unreadable; it is registered only so that ``recover`` can drop it.
-            schema = StructType().add("unfinished", "boolean")
-        elif self._schema_file(name).exists():
-            schema = StructType.fromJson(json.loads(self._schema_file(name).read()))
-            partition_by = schema.names[-1]
-        else:
-            schema = self.spark.read.parquet(literal_path(folder)).schema
-        self._create(name, schema, partition_by)
-        self.spark.sql(f"ALTER TABLE {self._qualified(name)} SET LOCATION {sql_text(folder)}")
-        if partition_by:
-            self._sync_partitions(name)
+        self._catalog.take_partitions(name, _PATCH + name)
+        self._catalog.drop(_PATCH + name)
 
 
 def _checked(name: TableName) -> str:

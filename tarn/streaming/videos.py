@@ -1,19 +1,20 @@
 """Streams of video rows. No result depends on batch boundaries, arrival order or restarts."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.functions.dates import month_label, utc_day
 from tarn.functions.numbers import mean_of_parts, mean_parts
-from tarn.ingest.partitions import merge_into
-from tarn.ingest.row_batches import keep_current, refresh_groups
+from tarn.ingest.partitions import PartitionedMerge
+from tarn.operators.ranking import current_rows
 from tarn.sources.dataset import VIDEOS
 from tarn.sources.lake import Hidden, Lake
 from tarn.streaming.runner import publish_aggregate, start
 from tarn.videos import dashboard
 from tarn.videos.columns import has_real_id, trending_day, with_category_name
-from tarn.videos.tables import COUNTRY_TABLE, with_country_table
 
 LIVE_TOP_CHANNELS = "live_top_channels"
 VIDEO_REGISTER = "video_register"
@@ -21,6 +22,7 @@ CATEGORY_WINDOWS = "category_windows"
 WINDOW_DAYS = 7
 
 _CURRENT_VIEWS = Hidden("current_views")
+_LOADED_IN = "loaded_in"
 _REGISTERED_IN = "registered_in"
 
 
@@ -29,15 +31,17 @@ def top_channels(
 ) -> StreamingQuery:
     """Keep ``LIVE_TOP_CHANNELS`` over each video's current row; a renamed video takes its views along.
 
-    Only the countries in a batch are merged and ranked again.
+    Current rows are partitioned by the month of their load. A video that has stopped trending stays behind in its
+    month, so a batch rewrites the last month or two and only reads the rest.
     """
+    merge = PartitionedMerge(VIDEOS.key, _LOADED_IN, partial(current_rows, keys=VIDEOS.key))
 
     def update(batch: DataFrame, _: int) -> None:
-        current = keep_current(lake, _CURRENT_VIEWS, batch, VIDEOS.key, COUNTRY_TABLE)
-        refresh_groups(lake, LIVE_TOP_CHANNELS, dashboard.top_channels(current, k), current.select("country"))
+        merge.into(lake, _CURRENT_VIEWS, batch)
+        lake.replace(LIVE_TOP_CHANNELS, dashboard.top_channels(lake.read(_CURRENT_VIEWS), k))
 
     needed = videos.select("row_ord", "loaded_at", *VIDEOS.key, "channel_title", "views")
-    return start(with_country_table(needed), lake, LIVE_TOP_CHANNELS, update, every)
+    return start(needed.withColumn(_LOADED_IN, _load_month()), lake, LIVE_TOP_CHANNELS, update, every)
 
 
 def register_videos(videos: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -66,7 +70,7 @@ def register_videos(videos: DataFrame, lake: Lake, every: str | None = None) ->
         if lake.exists(VIDEO_REGISTER) and lake.read(VIDEO_REGISTER).where(F.col("last_batch") >= batch_id).count():
             return
         entries = batch.withColumn("last_batch", F.lit(batch_id).cast("long"))
-        merge_into(lake, VIDEO_REGISTER, entries, ["video_id"], _REGISTERED_IN, combine, sticky=True)
+        PartitionedMerge(["video_id"], _REGISTERED_IN, combine).into(lake, VIDEO_REGISTER, entries)
 
     sightings = videos.where(has_real_id()).select(
         "video_id",
@@ -76,7 +80,7 @@ def register_videos(videos: DataFrame, lake: Lake, every: str | None = None) ->
         F.col("views").alias("first_views"),
         F.col("loaded_at").alias("last_seen"),
         F.lit(1).alias("sightings"),
-        month_label(utc_day(F.col("loaded_at"))).alias(_REGISTERED_IN),
+        _load_month().alias(_REGISTERED_IN),
     )
     return start(sightings, lake, VIDEO_REGISTER, update, every)
 
@@ -105,3 +109,7 @@ def category_windows(
         )
 
     return publish_aggregate(daily, lake, CATEGORY_WINDOWS, windows, every)
+
+
+def _load_month() -> Column:
+    return month_label(utc_day(F.col("loaded_at")))

@@ -46,13 +46,8 @@ def alias_groups(videos: DataFrame) -> DataFrame:
         .groupBy("channel_title", real_id().alias("video_id"))
         .agg(F.sum("views").alias("views"))
     )
-    links = with_group_summary(
-        uses.dropna(subset="video_id"),
-        ["video_id"],
-        [F.min("channel_title").alias("smallest_title"), F.count("*").alias("titles")],
-        spread_by="channel_title",
-        having=F.col("titles") > 1,
-    )
+    smallest = F.min("channel_title").alias("smallest_title")
+    links = with_group_summary(uses.dropna(subset="video_id"), ["video_id"], [smallest], min_rows=2)
     roots = smallest_connected(links.select("channel_title", "smallest_title"))
 
     titles = uses.groupBy("channel_title").agg(F.sum("views").alias("views"))
@@ -62,4 +57,4 @@ def alias_groups(videos: DataFrame) -> DataFrame:
         )
     )
     totals = [F.count("*").alias("group_size"), sum_or_zero("views").alias("group_views")]
-    return with_group_summary(grouped, ["group_title"], totals, spread_by="channel_title").drop("views")
+    return with_group_summary(grouped, ["group_title"], totals).drop("views")

@@ -5,6 +5,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tarn.sources.database import Database
+from tarn.sources.filesystem import Location
 from tarn.sources.lake import Hidden, InvalidTableName, Lake, TableNotFound
 
 
@@ -25,16 +27,20 @@ def in_new_session(lake, tmp_path):
     return Lake.open(lake.spark, str(shutil.copytree(lake.path.removeprefix("file:"), tmp_path / "it's a copy")))
 
 
-def stop_after_renames(monkeypatch, count):
-    rename, done = Lake._rename, []
+def stop_after(monkeypatch, count, owner, method):
+    original, done = getattr(owner, method), []
 
-    def counted(lake, *names):
+    def counted(*arguments):
         if len(done) < count:
-            done.append(rename(lake, *names))
+            done.append(original(*arguments))
         if len(done) == count:
             raise Stopped
 
-    monkeypatch.setattr(Lake, "_rename", counted)
+    monkeypatch.setattr(owner, method, counted)
+
+
+def stop_after_renames(monkeypatch, count):
+    stop_after(monkeypatch, count, Database, "rename")
 
 
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, lake):
@@ -98,6 +104,7 @@ def test_a_swap_cut_short_leaves_a_whole_version(spark, lake, tmp_path, monkeypa
 
     for restarted in (in_new_session(lake, tmp_path), lake):
         assert restarted.read("numbers").count() == rows
+        assert restarted.overview().collect() == [("numbers", rows)]
         restarted.recover()
         assert sorted(restarted.read("numbers").collect()) == numbers(spark, rows).collect()
         assert restarted.tables() == folders(restarted) == ["numbers"]
@@ -117,6 +124,25 @@ def test_replacing_partitions_leaves_other_files_alone_and_survives_a_stop(spark
     assert {path for path in before if "parity=p0" in path} <= set(lake.read("numbers").inputFiles())
 
 
+@pytest.mark.parametrize("moves", [0, 1, 3])
+def test_readers_find_the_new_version_whole_once_partitions_start_to_move(spark, lake, tmp_path, monkeypatch, moves):
+    def rows(*values):
+        return spark.createDataFrame(values, "id long, part string")
+
+    lake.replace("parts", rows((1, "kept"), (2, "it's 50% a/b"), (3, "emptied")), "part")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_after(patch, moves, Location, "move_to")
+        lake.stage("parts", rows((4, "it's 50% a/b"), (5, "007")), "part")
+        lake.publish_partitions("parts", including=["emptied", "007"])
+
+    expected = [(1, "kept"), (4, "it's 50% a/b"), (5, "007")]
+    for restarted in (in_new_session(lake, tmp_path), lake):
+        assert sorted(restarted.read("parts").collect()) == expected
+        restarted.recover()
+        assert sorted(restarted.read("parts").collect()) == expected
+        assert folders(restarted) == ["parts"]
+
+
 def test_empty_tables_can_be_opened_again(spark, lake, tmp_path):
     lake.replace("plain", numbers(spark, 0))
     lake.replace("partitioned", numbers(spark, 0), "parity")

@@ -2,9 +2,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tarn.ingest.partitions import PartitionedMerge
 from tarn.ingest.row_batches import BatchedLoad, upsert_table
+from tarn.operators import joins
 from tarn.operators.merge import ColumnMismatch, distinct_union, positional_merge, upsert
+from tarn.operators.ranking import first_per_key
 from tarn.sources.dataset import WORLD_DAYS
 from tests.datasets import frame, hours
 from tests.support import assert_same_rows
@@ -66,6 +70,21 @@ def test_values_that_only_look_alike_are_not_copies(spark):
     ]
 
 
+@pytest.mark.parametrize("limit", [10_000, 10], ids=["broadcast", "shuffled"])
+def test_keys_can_move_between_partitions_and_leave_one_empty(spark, lake, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    merge = PartitionedMerge(["key"], "month", lambda rows: first_per_key(rows, ["key"], [F.desc("month")]))
+
+    def load(*rows):
+        return merge.into(lake, "latest", spark.createDataFrame(rows, "key string, month string"))
+
+    january = {path for path in load(("a", "01"), (None, "02"), ("b", "03"), ("c", "03")).inputFiles() if "=01" in path}
+    touched = [(None, "04"), ("b", "03"), ("c", "03")]
+    assert_same_rows(load((None, "04"), ("b", "00")), touched)
+    assert_same_rows(lake.read("latest"), [("a", "01"), *touched])
+    assert set() < january < set(lake.read("latest").inputFiles())
+
+
 def test_a_batched_load_resumes_from_its_files_alone(spark, lake, tmp_path, monkeypatch):
     rows = frame(spark, WORLD_DAYS, [{"report_date": f"d{n % 2}", "loaded_at": hours(n)} for n in range(3)])
     boundaries = [hours(1), hours(2)]

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tarn.ingest.partitions import PartitionedMerge
 from tarn.operators import joins
 from tarn.operators.box import box_statistics, outliers
 from tarn.operators.components import smallest_connected
-from tarn.operators.joins import broadcast_if_small, update_matching, with_group_summary
+from tarn.operators.joins import broadcast_if_small, with_group_summary
 from tarn.operators.ordered import rank_descending, row_numbers, running_totals, with_previous
 from tarn.operators.peeling import peel_outliers
 from tests.support import SPREAD_OUT, assert_same_rows, physical_plan, settings
@@ -76,8 +77,11 @@ def test_ties_that_span_slices_share_a_rank(skewed):
     assert largest_share(result.where("key IS NULL")) < 0.6
 
 
-def test_group_summary_spreads_a_hot_group(skewed):
-    result = with_group_summary(skewed, ["key"], [F.max("id").alias("last")], spread_by="id")
+@pytest.mark.parametrize("limit", [10_000, 10], ids=["broadcast", "shuffled"])
+def test_group_summary_spreads_a_hot_group(skewed, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    result = with_group_summary(skewed, ["key"], [F.max("id").alias("last")])
+    assert ("SortMergeJoin" in physical_plan(result)) == (limit == 10)
     assert_same_rows(result, skewed.withColumn("last", F.max("id").over(Window.partitionBy("key"))))
     assert largest_share(result.where("key IS NULL")) < 0.6
 
@@ -92,15 +96,16 @@ def test_only_small_tables_are_broadcast(spark, skewed, monkeypatch):
 @pytest.mark.parametrize(("limit", "merged_rows"), [(1000, 5), (10, 103)])
 def test_a_small_batch_is_merged_with_its_matching_rows_only(spark, monkeypatch, limit, merged_rows):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
-    table = spark.range(100).selectExpr("nullif(id, 0) AS key", "1L AS n")
-    batch = spark.sql("SELECT * FROM VALUES (NULL, 5L), (1L, 5L), (100L, 5L) AS batch(key, n)")
+    table = spark.range(100).selectExpr("nullif(id, 0) AS key", "1L AS n", "'all' AS part")
+    batch = spark.sql("SELECT *, 'all' AS part FROM VALUES (NULL, 5L), (1L, 5L), (100L, 5L) AS batch(key, n)")
 
     def add_up(rows):
         assert rows.count() == merged_rows
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+        return rows.groupBy("key", "part").agg(F.sum("n").alias("n"))
 
     expected = dict.fromkeys(range(2, 100), 1) | {None: 6, 1: 6, 100: 5}
-    assert_same_rows(update_matching(table, batch, ["key"], add_up), expected.items())
+    merged, _ = PartitionedMerge(["key"], "part", add_up).rewritten(table, batch)
+    assert_same_rows(merged.select("key", "n"), expected.items())
 
 
 def test_box_of_one_to_eight(spark):

@@ -31,6 +31,13 @@ def test_a_merge_stores_the_winning_rows_whole(spark, awkward_dir, lake):
     assert_same_rows(lake.read(VIDEOS.name), VIDEOS.read(spark, awkward_dir).join(winners, "row_ord", "left_semi"))
 
 
+def test_merging_the_batch_again_changes_no_row_and_inserts_nothing(spark, awkward_dir, lake):
+    first = merges.upsert_videos(spark, awkward_dir, lake).replace("inserted", "updated", "outcome").toArrow()
+    table = lake.read(VIDEOS.name).toArrow()
+    assert_same_rows(merges.upsert_videos(spark, awkward_dir, lake), first)
+    assert_same_rows(lake.read(VIDEOS.name), table)
+
+
 def test_refreshing_the_dashboards_replaces_all_earlier_results(spark, awkward_dir, empty_dir, lake):
     for data_dir in (empty_dir, awkward_dir):
         videos.video_dashboard_refresh(spark, data_dir, lake)
