@@ -14,10 +14,11 @@ from tarn.epidemic.tables import loaded_rows
 from tarn.ingest import uploads
 from tarn.ingest.feeds import COUNTRIES, VIDEO_FEED
 from tarn.ingest.hourly import RunInProgress, feeds_in, run_ingestion
-from tarn.ingest.keyed_tables import LINEAGE
+from tarn.ingest.keyed_tables import without_lineage
 from tarn.ingest.row_tables import write_row_tables
 from tarn.operators.profile import preview, profile_table, stack
 from tarn.plans.catalog import JOBS
+from tarn.quality.overview import profile_lake
 from tarn.sources.csv_files import BadFile
 from tarn.sources.dataset import CATEGORIES, REGION_TOTALS, ROW_TABLES, WORLD_DAYS
 from tarn.sources.lake import InvalidTableName, Lake, TableNotFound
@@ -69,10 +70,14 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 
 def _describe(spark: SparkSession, options: argparse.Namespace) -> Results:
-    """show a table's first rows, column types and missing values"""
-    table = Lake.open(spark, options.lake).read(options.table).drop(*LINEAGE)
-    yield "preview", preview(table)
-    yield "columns", profile_table(table)
+    """show a table's first rows, column types and missing values, or the columns of all tables"""
+    lake = Lake.open(spark, options.lake)
+    if options.table is None:
+        yield "columns", profile_lake(lake)
+    else:
+        table = without_lineage(lake.read(options.table))
+        yield "preview", preview(table)
+        yield "columns", profile_table(table)
 
 
 def _upload(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -137,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--reload", action="store_true", help="also read the files that earlier runs have seen")
     add(_watch, "lake", "landing").add_argument("--every", help="keep running at an interval such as '1 hour'")
     add(_tables, "lake")
-    add(_describe, "lake", "table")
+    add(_describe, "lake").add_argument("table", nargs="?")
     add(_upload, "lake", "file").add_argument("table", nargs="?")
     add(_drop, "lake", "table")
     add(_videos, "lake").add_argument("countries", nargs="*", default=COUNTRIES)

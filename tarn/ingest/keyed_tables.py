@@ -109,6 +109,11 @@ def stage_merge(lake: Lake, table: str, records: DataFrame, shape: TableShape, f
     return partial(lake.publish_partitions, table, months)
 
 
+def without_lineage(table: DataFrame) -> DataFrame:
+    """A table as its users delivered it. In one that no feed loaded, no column is lineage, whatever its name."""
+    return table.drop(*LINEAGE) if TableShape.of(table.schema) else table
+
+
 def read_columns(table: DataFrame, types: Mapping[str, str], then: Sequence[str] = ()) -> DataFrame:
     """Columns of a table by exact header name and as the given types, and ``then`` some stored columns as they are.
 

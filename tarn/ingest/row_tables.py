@@ -4,6 +4,8 @@ The keyed tables hold only the current record of each key. Histories, audits and
 need all of them, and take these row tables instead.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,43 +26,38 @@ def write_row_tables(deliveries: DataFrame, data_dir: str) -> None:
     Columns are found by header name, so files with other columns count too: what a file lacks is null, as is a value
     of the wrong type. ``loaded_at`` is the file's arrival, and ``row_ord`` follows the order of delivery.
     """
+    video_tables = {country_table(country): VIDEOS for country in COUNTRIES}
+    country = F.map_from_arrays(text_array(video_tables), text_array(COUNTRIES))[F.col("table_name")]
     with working_folder(deliveries.sparkSession, "rows") as folder:
-        records = spill(_records(source_files(deliveries, folder=folder)), folder, "row_table")
+        files = source_files(deliveries, folder=folder)
+        sizes = sound(files.summaries()).select(*DELIVERY_ORDER, "record_count")
+        ends = running_totals(sizes, [], DELIVERY_ORDER, {"last_row": "record_count"})
+        starts = broadcast_if_small(ends.selectExpr("file_id", "last_row - record_count AS rows_before"))
+
+        videos = _records(files, starts, video_tables).withColumn("country", country)
+        # The smaller tables share one pass over the files.
+        others = spill(_records(files, starts, {table.name: table for table in EPIDEMIC_TABLES}), folder, "table_name")
 
         def write(table: Table) -> None:
+            records = videos if table is VIDEOS else others.where(F.col("table_name") == table.name)
             values = {
                 name: convert(F.col("fields")[index], "string", data_type)
                 for index, (name, (_, data_type)) in enumerate(table.file_columns.items())
             }
-            own = records.where(F.col("row_table") == table.name)
-            own.withColumns(values).select(*table.types).write.parquet(table.path(data_dir))
+            records.withColumns(values).select(*table.types).write.parquet(table.path(data_dir))
 
         for_each(deliveries.sparkSession, write, ROW_TABLES)
 
 
-def _records(files: CsvFiles) -> DataFrame:
-    """The records for all row tables from one pass, each with its ``fields`` in the order of its ``row_table``."""
-    sizes = sound(files.summaries()).select(*DELIVERY_ORDER, "record_count")
-    ends = running_totals(sizes, [], DELIVERY_ORDER, {"last_row": "record_count"})
-    starts = broadcast_if_small(ends.selectExpr("file_id", "last_row - record_count AS rows_before"))
-
-    country_of = F.map_from_arrays(text_array(map(country_table, COUNTRIES)), text_array(COUNTRIES))
-    headers = {table.name: [header for header, _ in table.file_columns.values()] for table in ROW_TABLES}
-    headers_of = F.map_from_arrays(text_array(headers), F.array(*map(text_array, headers.values())))
-    is_epidemic = F.col("table_name").isin([table.name for table in EPIDEMIC_TABLES])
-    row_table = F.when(F.isnotnull("country"), VIDEOS.name).when(is_epidemic, F.col("table_name"))
-    parts = (
-        files.parts()
-        .join(starts, "file_id")
-        .withColumn("country", country_of[F.col("table_name")])
-        .withColumn("row_table", row_table)
-        .dropna(subset="row_table")
-        .withColumn("positions", positions_in_header(headers_of[F.col("row_table")]))
-    )
-    return data_records(parts, "row_table", "country", "arrived_at", "rows_before", "positions").select(
-        "row_table",
-        "country",
+def _records(files: CsvFiles, starts: DataFrame, targets: Mapping[str, Table]) -> DataFrame:
+    """The numbered records for each ``table_name`` in ``targets``, with ``fields`` in the order of its row table."""
+    headers = [[header for header, _ in table.file_columns.values()] for table in targets.values()]
+    wanted = F.map_from_arrays(text_array(targets), F.array(*map(text_array, headers)))[F.col("table_name")]
+    parts = files.parts(only=lambda file: file["table_name"].isin(*targets))
+    placed = parts.join(starts, "file_id").withColumn("positions", positions_in_header(wanted))
+    return data_records(placed, "table_name", "arrived_at", "rows_before", "positions").select(
+        "table_name",
         (F.col("rows_before") + F.col("record_no")).alias("row_ord"),
         F.col("arrived_at").alias("loaded_at"),
-        fields_at("positions", max(map(len, headers.values()))).alias("fields"),
+        fields_at("positions", max(map(len, headers))).alias("fields"),
     )

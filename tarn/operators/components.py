@@ -7,7 +7,7 @@ and a chain of any length collapses in a polylogarithmic number of passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.joins import with_group_summary
+from tarn.operators.joins import is_small, with_group_summary
 from tarn.scratch import checkpoint
 
 
@@ -20,7 +20,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     edges = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
     edges = checkpoint(edges.distinct())
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        are_few = is_small(edges)
+        edges = checkpoint(_small_star(_large_star(edges, are_few), are_few))
     return edges
 
 
@@ -28,26 +29,33 @@ def _neighbours(edges: DataFrame) -> DataFrame:
     return edges.toDF("node", "neighbour").union(edges.select("root", "node"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, are_few: bool) -> DataFrame:
     """Point each node's larger neighbours at the smallest node of its neighbourhood."""
-    smallest = F.min("neighbour").alias("smallest")
     return (
-        with_group_summary(_neighbours(edges), ["node"], [smallest])
+        _with_smallest(_neighbours(edges), are_few)
         .where(F.col("neighbour") > F.col("node"))
         .select(F.col("neighbour").alias("node"), F.least("node", "smallest").alias("root"))
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, are_few: bool) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    moved = F.when(F.col("neighbour") == F.col("smallest"), F.col("node")).otherwise(F.col("neighbour"))
     return (
-        with_group_summary(edges, ["node"], [F.min("root").alias("smallest")])
+        _with_smallest(edges.toDF("node", "neighbour"), are_few)
         .select(moved.alias("node"), F.col("smallest").alias("root"))
         .distinct()
     )
 
 
+def _with_smallest(pairs: DataFrame, are_few: bool) -> DataFrame:
+    """Add each node's ``smallest`` neighbour. Few edges have few nodes, which then need no measuring of their own."""
+    smallest = F.min("neighbour").alias("smallest")
+    if are_few:
+        return pairs.join(F.broadcast(pairs.groupBy("node").agg(smallest)), "node")
+    return with_group_summary(checkpoint(pairs), ["node"], [smallest])
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a root has no other edge."""
     points_down = F.bool_or(F.col("neighbour") < F.col("node"))

@@ -12,6 +12,7 @@ from tarn.functions.rows import DIGEST, with_digest
 from tarn.operators.joins import with_group_summary
 from tarn.operators.ordered import row_numbers
 from tarn.operators.ranking import first_per_key
+from tarn.scratch import checkpoint
 
 Side = Literal["incoming", "existing"]
 
@@ -109,7 +110,8 @@ def positional_merge(
     kept = keep or existing.columns
     needed = dict.fromkeys([*kept, *within, *keys, ordinal, INCOMING, *DIGEST])
     rows = with_digest(align(existing, incoming), ignore=[INCOMING, ordinal, *ignore]).select(*columns(needed))
-    placed = row_numbers(rows, [*within, INCOMING], [column(ordinal)], "_position")
+    # Numbering samples its input before it sorts it; pinned down, the long columns are read only once.
+    placed = row_numbers(checkpoint(rows), [*within, INCOMING], [column(ordinal)], "_position")
 
     can_match = F.col(INCOMING)
     for key in keys:

@@ -5,15 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.concurrency import for_each
 from tarn.epidemic.dashboard import panels
 from tarn.epidemic.tables import loaded_rows
 from tarn.ingest import file_reports, uploads
-from tarn.ingest.feeds import EPIDEMIC_FEED, VIDEO_FEED
+from tarn.ingest.feeds import EPIDEMIC_FEED, FEEDS, VIDEO_FEED
 from tarn.ingest.keyed_tables import SOURCE, read_feed
 from tarn.ingest.loader import load_deliveries
 from tarn.ingest.row_tables import write_row_tables
 from tarn.operators.profile import per_table
 from tarn.plans.merges import BATCH_FROM
+from tarn.quality.overview import profile_lake
 from tarn.scratch import new_folder
 from tarn.sources.dataset import (
     CATEGORIES,
@@ -25,6 +27,7 @@ from tarn.sources.dataset import (
     WORLD_DAYS,
 )
 from tarn.sources.lake import Lake
+from tarn.videos.category_files import compare_with_lookup
 from tarn.videos.dashboard import video_summary
 
 
@@ -56,6 +59,11 @@ def unchanged_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_reports.redeliveries(DELIVERIES.read(spark, data_dir))
 
 
+def category_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category names in each country's delivered JSON lists, and whether the lookup agrees with them."""
+    return compare_with_lookup(DELIVERIES.read(spark, data_dir), CATEGORIES.read(spark, data_dir))
+
+
 def files_to_video_summary(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load all video files into keyed tables and give each stored table's key metrics."""
     lake = lake or Lake.temporary(spark)
@@ -71,6 +79,13 @@ def files_to_covid_dashboard(spark: SparkSession, data_dir: str, lake: Lake | No
     return panels(loaded_rows(lake, REGION_TOTALS), loaded_rows(lake, WORLD_DAYS))
 
 
+def files_to_lake_profile(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Load the files of both folders, then give the rows, types and missing values of every table in the lake."""
+    lake = lake or Lake.temporary(spark)
+    for_each(spark, lambda feed: load_deliveries(DELIVERIES.read(spark, data_dir), lake, feed), FEEDS)
+    return profile_lake(lake)
+
+
 def files_to_row_tables(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write every delivered record, unmerged, to a new dataset's row tables, and say what each of them holds."""
     target_dir = target_dir or str(new_folder(spark, "dataset"))

@@ -41,6 +41,8 @@ def test_load_analyse_upload_and_drop(spark, tmp_path, capsys):
 
     assert main(["describe", lake, "worldometer_data"]) == 0
     assert "TotalRecovered" in capsys.readouterr().out
+    assert main(["describe", lake, "--output", output]) == 0
+    assert ("worldometer_data", "TotalDeaths", 4, "bigint", 3, 1) in result("columns")
     assert main(["drop", lake, "day_wise"]) == 0
     assert main(["drop", lake, "day_wise"]) == 1
     assert main(["tables", lake]) == 0

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tarn.ingest.feeds import COUNTRIES, country_table
+from tarn.ingest.feeds import COUNTRIES, FEEDS, country_table
 from tarn.plans import equivalent_sql, files, streams
 from tarn.plans.merges import BATCH_FROM
 from tarn.sources.csv_files import LARGE_FILE_SETTING
@@ -148,6 +148,19 @@ def test_dashboard_of_loaded_epidemic_files(spark, sample_dir, checked, tmp_path
     assert_matches_sql(panels, equivalent_sql()["covid_dashboard_refresh"], write_dataset(tmp_path, rows))
 
 
+def test_profile_of_the_loaded_lake(spark, sample_dir, checked):
+    expected = []
+    for feed in FEEDS:
+        for table, stored in csv_model.load(checked, feed.folder)[0].items():
+            loaded = [d.file for d in checked if d.fits and d.table == table]
+            for position, name in enumerate(loaded[0].header, start=1):
+                inferred = csv_model.column_type([row[name] for file in loaded for row in file.rows()])
+                data_type = "string" if name in feed.text_columns else inferred
+                nulls = sum(row[name] is None for _, _, row in stored.values())
+                expected.append((table, name, position, data_type, len(stored), nulls))
+    assert_same_rows(files.files_to_lake_profile(spark, sample_dir), expected)
+
+
 def test_row_tables_hold_every_sound_record_in_order_of_delivery(spark, sample_dir, checked, tmp_path, either_way):
     arrival = {row["file_id"]: row["arrived_at"].replace(tzinfo=None) for row in read_rows(DELIVERIES, sample_dir)}
     readers = {"bigint": whole_number, "double": csv_model.number, "boolean": boolean, "string": lambda text: text}

@@ -147,7 +147,9 @@ def test_peeling_runs_until_nothing_is_removed(spark):
     assert_same_rows(peel_outliers(grouped(spark, values_of), "group", "value"), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("limit", [100_000, 10], ids=["broadcast", "shuffled"])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     nodes = random.Random(1).sample(range(10_000), 900)
     chain, star, ring = nodes[:400], nodes[400:890], nodes[890:]
     links = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star), *zip(ring, ring[1:] + ring[:1])]
