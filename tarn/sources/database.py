@@ -1,7 +1,12 @@
-"""The catalog statements behind a lake: one database whose managed Parquet tables lie in one folder."""
+"""The catalog statements behind a lake: one database whose managed Parquet tables lie in one folder.
+
+Dropping a managed table or partition deletes its files. That is allowed only for what this process wrote; data from
+an earlier run leaves the catalog too, but is kept under ``SUPERSEDED``, where it can still be read.
+"""
 
 import json
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +14,19 @@ from pyspark.sql.types import StructType
 
 from tarn.concurrency import for_each
 from tarn.functions.literals import sql_text
-from tarn.functions.names import columns, quoted
+from tarn.functions.names import columns, is_table_name, quoted
 from tarn.scratch import working_folder
-from tarn.sources.filesystem import Location, literal_path
+from tarn.sources.filesystem import Location, OwnedLocation, literal_path
+
+SUPERSEDED = "_superseded.d"
 
 # A partitioned table keeps its schema in this file, partition column last: it may have no data file to tell it.
 _PARTITIONED_SCHEMA = "_partitioned.json"
+_PARTITION_FOLDERS = "*=*"
+_WHOLE_TABLE = ""
+
+# By table folder: what this process wrote there, either ``_WHOLE_TABLE`` or the folders of some partitions.
+_written_here: dict[str, set[str]] = {}
 
 
 @dataclass(frozen=True)
@@ -23,39 +35,55 @@ class Database:
     name: str
     path: str
 
-    def create(self, stored: list[str], unreadable: list[str]) -> None:
-        """Create the database, with the tables whose folders are ``stored`` in it already.
-
-        ``unreadable`` folders may be half-written. They become tables only so that they can be dropped.
-        """
+    def create(self, stored: list[str]) -> None:
+        """Create the database, with the tables whose folders are ``stored`` in it already."""
         create = f"CREATE DATABASE {quoted(self.name)} LOCATION "
         if not stored:
             self.spark.sql(create + sql_text(self.path))
             return
-        # A managed table can only be created in an empty folder, so each starts elsewhere and is pointed home.
+        # Only a managed table takes its folder along when it is renamed, and one can only be created in an empty
+        # folder. So each table starts elsewhere and is then pointed home.
         with working_folder(self.spark, "catalog") as elsewhere:
             self.spark.sql(create + sql_text(elsewhere))
-            for_each(self.spark, lambda table: self._register(table, table not in unreadable), stored)
+            for_each(self.spark, self._register, stored)
             self.spark.sql(f"ALTER DATABASE {quoted(self.name)} SET LOCATION {sql_text(self.path)}")
 
-    def names(self, kind: str = "TABLES", like: str = "*") -> list[str]:
-        listing = self.spark.sql(f"SHOW {kind} IN {quoted(self.name)} LIKE {sql_text(like)}").collect()
+    def names(self, kind: str = "TABLES") -> list[str]:
+        listing = self.spark.sql(f"SHOW {kind} IN {quoted(self.name)}").collect()
         return sorted(name for _, name, is_temporary in listing if not is_temporary)
 
+    def stored_names(self) -> list[str]:
+        """The tables that have a folder, whether or not the catalog knows them."""
+        entries = Location(self.spark, self.path).entries()
+        return [entry.name for entry in entries if entry.is_folder and is_table_name(f"_{entry.name}")]
+
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(table))
 
+    def has_folder(self, table: str) -> bool:
+        return Location(self.spark, self._folder(table)).exists()
+
     def scan(self, table: str) -> DataFrame:
         self.spark.catalog.refreshTable(self._qualified(table))
         return self.spark.table(self._qualified(table))
 
-    def create_table(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
-        self._declare(table, schema, partition_by)
+    def create_table(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Store ``rows`` as a table that has no folder yet. If the write fails, what it left is removed."""
+        folder = OwnedLocation(self.spark, self._folder(table))
+        try:
+            rows.write.saveAsTable(self._qualified(table), "parquet", partitionBy=partition_by)
+        except Exception:
+            folder.remove()
+            raise
+        _written_here[self._folder(table)] = {_WHOLE_TABLE}
         if partition_by:
-            self._schema_file(table).write(self.spark.table(self._qualified(table)).schema.json())
+            fields = sorted(rows.schema.toNullable(), key=lambda field: field.name == partition_by)
+            self._schema_file(table).write(StructType(fields).json())
 
     def create_external_table(self, table: str, path: str) -> None:
         self.spark.catalog.createTable(self._qualified(table), path, "parquet")
+        if any(entry.is_folder for entry in Location(self.spark, path).entries(_PARTITION_FOLDERS)):
+            self.spark.catalog.recoverPartitions(self._qualified(table))
 
     def create_view(self, view: str, table: str, selection: str, condition: str) -> None:
         query = f"SELECT {selection} FROM {self._qualified(table)} WHERE {condition}"
@@ -69,15 +97,20 @@ class Database:
 
     def rename(self, table: str, new_name: str) -> None:
         self.spark.sql(f"ALTER {self._kind(table)} {self._qualified(table)} RENAME TO {self._qualified(new_name)}")
+        _written_here[self._folder(new_name)] = _written_here.pop(self._folder(table), set())
         self.sync_partitions(new_name)
 
     def drop(self, table: str) -> None:
-        self.spark.sql(f"DROP {self._kind(table)} {self._qualified(table)}")
+        """Drop a table or view, or clear the folder of a table that never reached the catalog."""
+        kind = self._kind(table)
+        self._keep_earlier_data(table, {_WHOLE_TABLE})
+        self.spark.sql(f"DROP {kind} IF EXISTS {self._qualified(table)}")
+        _written_here.pop(self._folder(table), None)
 
     def partitions(self, table: str) -> dict[str, str]:
         """The name of each partition's folder, by the partition's value."""
-        entries = Location(self.spark, self._folder(table)).entries()
-        return {unquote(entry.name.partition("=")[2]): entry.name for entry in entries if "=" in entry.name}
+        entries = Location(self.spark, self._folder(table)).entries(_PARTITION_FOLDERS)
+        return {unquote(entry.name.partition("=")[2]): entry.name for entry in entries}
 
     def scan_partitions(self, table: str) -> DataFrame:
         """A partitioned table as its folders stand, even if the catalog has not caught up with them."""
@@ -91,10 +124,13 @@ class Database:
         """Replace partitions of ``table`` by moving in those of ``source``. If this is cut short, call it again."""
         folders = self.partitions(source)
         if folders:
+            self._keep_earlier_data(table, set(folders.values()))
             replaced = ", ".join(self._specs(table, set(folders)))
             self.spark.sql(f"ALTER TABLE {self._qualified(table)} DROP IF EXISTS {replaced}")
         for folder in folders.values():
             Location(self.spark, f"{self._folder(source)}/{folder}").move_to(f"{self._folder(table)}/{folder}")
+            if _WHOLE_TABLE in self._own(source):
+                self._own(table).add(folder)
         self.sync_partitions(table)
 
     def sync_partitions(self, table: str) -> None:
@@ -109,8 +145,21 @@ class Database:
         return f"{self.path}/{table}"
 
     def _kind(self, table: str) -> str:
-        is_stored = Location(self.spark, self._folder(table)).exists()
-        return "TABLE" if is_stored or table not in self.names("VIEWS") else "VIEW"
+        return "TABLE" if self.has_folder(table) or table not in self.names("VIEWS") else "VIEW"
+
+    def _own(self, table: str) -> set[str]:
+        return _written_here.setdefault(self._folder(table), set())
+
+    def _keep_earlier_data(self, table: str, parts: set[str]) -> None:
+        """Save those ``parts`` of a table that this process did not write from the drop that follows."""
+        own = self._own(table)
+        if _WHOLE_TABLE in own:
+            return
+        kept = f"{self.path}/{SUPERSEDED}/{datetime.now(timezone.utc):%Y-%m-%dT%H%M%S.%fZ}~{table}"
+        for part in parts - own:
+            folder = Location(self.spark, f"{self._folder(table)}/{part}")
+            if folder.exists():
+                folder.move_to(f"{kept}/{part}")
 
     def _schema_file(self, table: str) -> Location:
         return Location(self.spark, f"{self._folder(table)}/{_PARTITIONED_SCHEMA}")
@@ -122,22 +171,14 @@ class Database:
         partition_by = quoted(self._partitioned_schema(table).names[-1])
         return [f"PARTITION ({partition_by} = {sql_text(value)})" for value in values]
 
-    def _declare(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
-        if partition_by is None:
-            self.spark.catalog.createTable(self._qualified(table), source="parquet", schema=schema.toNullable())
-        else:
+    def _register(self, table: str) -> None:
+        if self._schema_file(table).exists():
             # Unlike CREATE TABLE, this keeps the metadata of the columns.
-            no_rows = self.spark.createDataFrame([], schema.toNullable()).limit(0)
-            no_rows.write.partitionBy(partition_by).saveAsTable(self._qualified(table), "parquet")
-
-    def _register(self, table: str, is_readable: bool) -> None:
-        if not is_readable:
-            self._declare(table, StructType().add("unfinished", "boolean"))
-        elif self._schema_file(table).exists():
             schema = self._partitioned_schema(table)
-            self._declare(table, schema, schema.names[-1])
+            no_rows = self.spark.createDataFrame([], schema).limit(0)
+            no_rows.write.saveAsTable(self._qualified(table), "parquet", partitionBy=schema.names[-1])
         else:
-            self._declare(table, self.spark.read.parquet(literal_path(self._folder(table))).schema)
+            schema = self.spark.read.parquet(literal_path(self._folder(table))).schema
+            self.spark.catalog.createTable(self._qualified(table), source="parquet", schema=schema)
         self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION {sql_text(self._folder(table))}")
-        if is_readable:
-            self.sync_partitions(table)
+        self.sync_partitions(table)

@@ -28,18 +28,20 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def entries(self) -> list[Entry]:
-        """What the folder holds; nothing if it does not exist. Meant for short listings."""
+    def entries(self, pattern: str = "*") -> list[Entry]:
+        """What the folder holds under names like ``pattern``; nothing if it does not exist. Meant for few matches."""
         if not self.exists():
             return []
+        matches = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
         return [
             Entry(status.getPath().getName(), status.isDirectory(), status.getModificationTime() / 1000)
-            for status in self._system.listStatus(self._path)
+            for status in self._system.listStatus(self._path, matches)
         ]
 
     def move_to(self, path: str) -> None:
         """Rename to a path that must not exist."""
         target = Location(self._spark, path)
+        self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"Cannot move {self} to {target}")
 

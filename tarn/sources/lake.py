@@ -5,6 +5,8 @@ therefore written as a *staged* table and then swapped in by renames. Either the
 the staged table becomes a *patch* whose partitions move into the table. ``recover`` clears up after a writer that
 stopped at any point in between. A lake expects one writer at a time.
 
+A run deletes only what it wrote itself. What it replaces or drops of earlier runs is kept; see ``superseded``.
+
 Names of working tables start with a digit, which no user's table may, so they never collide and are not listed.
 """
 
@@ -19,7 +21,7 @@ from tarn.concurrency import for_each
 from tarn.functions.names import column, is_table_name, quoted
 from tarn.operators.profile import stack
 from tarn.scratch import new_folder
-from tarn.sources.database import Database
+from tarn.sources.database import SUPERSEDED, Database
 from tarn.sources.filesystem import Location
 
 _MARKER = "_tarn.lake"
@@ -70,8 +72,8 @@ class Lake:
         elif all(entry.name != _MARKER for entry in entries):
             raise ValueError(f"{path} is not a lake and is not empty")
         if not spark.catalog.databaseExists(lake.database):
-            stored = [entry.name for entry in entries if entry.is_folder and is_table_name(f"_{entry.name}")]
-            lake._catalog.create(stored, unreadable=[name for name in stored if name.startswith(_STAGED)])
+            # A staged table may be half-written, and is never published by another run.
+            lake._catalog.create([name for name in lake._catalog.stored_names() if not name.startswith(_STAGED)])
         return lake
 
     @classmethod
@@ -110,10 +112,8 @@ class Lake:
 
     def stage(self, name: TableName, rows: DataFrame, partition_by: str | None = None) -> None:
         """Write the next version of a table without showing it to readers."""
-        staged = _STAGED + _checked(name)
         self.recover(name)
-        self._catalog.create_table(staged, rows.schema, partition_by)
-        self._catalog.insert(staged, rows)
+        self._catalog.create_table(_STAGED + _checked(name), rows, partition_by)
 
     def read_staged(self, name: TableName) -> DataFrame:
         """The version that ``stage`` wrote, readable until it is published."""
@@ -177,17 +177,27 @@ class Lake:
         self._catalog.create_view(_checked(name), _checked(table), selection, condition)
 
     def drop(self, name: TableName, missing_ok: bool = False) -> None:
-        """Drop a table; the catalog discards the data of a table that the lake stores."""
+        """Drop a table with its data, which is deleted if this run wrote it and else becomes ``superseded``."""
         self.recover(name)
         if self.exists(name):
             self._catalog.drop(_checked(name))
         elif not missing_ok:
             raise TableNotFound(f"The lake has no table {name}")
 
+    def superseded(self) -> list[str]:
+        """The folders with tables and partitions that a later run replaced or dropped, oldest first.
+
+        They can be read or attached, for example to undo a drop. The lake never needs them again, and leaves it to
+        its owner how long to keep them.
+        """
+        folder = f"{self.path}/{SUPERSEDED}"
+        return sorted(f"{folder}/{entry.name}" for entry in Location(self.spark, folder).entries())
+
     def recover(self, *names: TableName) -> None:
         """After a writer stopped: make the named tables, or all, whole again and drop their working tables."""
         catalog = self._catalog
-        for table in map(_checked, names) if names else {_WORKING.sub("", name) for name in catalog.names()}:
+        tables = set(map(_checked, names))
+        for table in tables or {_WORKING.sub("", name) for name in catalog.names() + catalog.stored_names()}:
             retired, patch, staged = (catalog.has(prefix + table) for prefix in (_RETIRED, _PATCH, _STAGED))
             if catalog.has(table):
                 catalog.sync_partitions(table)
@@ -197,7 +207,7 @@ class Lake:
                 catalog.rename(_RETIRED + table, table)
             if patch:
                 self._apply_patch(table)
-            if staged:
+            if staged or catalog.has_folder(_STAGED + table):
                 catalog.drop(_STAGED + table)
 
     @property

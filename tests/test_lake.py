@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tarn.sources.database import Database
+from tarn.sources.database import SUPERSEDED, Database
 from tarn.sources.filesystem import Location
 from tarn.sources.lake import Hidden, InvalidTableName, Lake, TableNotFound
 
@@ -19,7 +19,9 @@ def numbers(spark, count):
 
 
 def folders(lake):
-    return sorted(path.name for path in Path(lake.path.removeprefix("file:")).iterdir() if path.is_dir())
+    """The folders that are in use, which those of superseded data are not."""
+    found = {path.name for path in Path(lake.path.removeprefix("file:")).iterdir() if path.is_dir()}
+    return sorted(found - {SUPERSEDED})
 
 
 def in_new_session(lake, tmp_path):
@@ -79,6 +81,27 @@ def test_drop_removes_stored_data_but_not_attached_data(spark, lake, tmp_path):
         lake.drop("stored")
 
 
+def test_a_run_deletes_only_what_it_wrote_itself(spark, lake, tmp_path):
+    for name, partition_by in {"dropped": None, "replaced": "parity", "patched": "parity"}.items():
+        lake.replace(name, numbers(spark, 1), partition_by)
+        lake.replace(name, numbers(spark, 4), partition_by)
+    assert lake.superseded() == []
+
+    later = in_new_session(lake, tmp_path)
+    later.drop("dropped")
+    for count in (6, 8):
+        later.replace("replaced", numbers(spark, count))
+        later.stage("patched", numbers(spark, count).where("parity = 'p1'"), "parity")
+        later.publish_partitions("patched")
+    assert dict(later.overview().collect()) == {"patched": 6, "replaced": 8}
+
+    kept = []
+    for position, path in enumerate(later.superseded()):
+        later.attach(f"version_{position}", path)
+        kept.append(sorted(row.id for row in later.read(f"version_{position}").collect()))
+    assert kept == [[0, 1, 2, 3], [0, 1, 2, 3], [1, 3]]
+
+
 def test_a_foreign_folder_is_not_taken_over(spark, tmp_path):
     (tmp_path / "precious").mkdir()
     with pytest.raises(ValueError, match="not a lake"):
