@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tarn.epidemic import dashboard as epidemic_dashboard
 from tarn.epidemic.tables import loaded_rows
 from tarn.ingest import uploads
-from tarn.ingest.feeds import COUNTRIES, VIDEO_FEED
-from tarn.ingest.hourly import RunInProgress, feeds_in, run_ingestion
+from tarn.ingest.feeds import COUNTRIES
+from tarn.ingest.hourly import RunInProgress, exclusive_run, feeds_in, run_ingestion
 from tarn.ingest.keyed_tables import without_lineage
 from tarn.ingest.row_tables import write_row_tables
 from tarn.operators.profile import preview, profile_table, stack
@@ -22,14 +22,16 @@ from tarn.quality.overview import profile_lake
 from tarn.sources.csv_files import BadFile
 from tarn.sources.dataset import CATEGORIES, REGION_TOTALS, ROW_TABLES, WORLD_DAYS
 from tarn.sources.lake import InvalidTableName, Lake, TableNotFound
-from tarn.sources.landing import read_folder, stream_folder
-from tarn.streaming.deliveries import ingest_files
+from tarn.sources.landing import read_folder
+from tarn.streaming.deliveries import watch_landing
 from tarn.videos import dashboard as video_dashboard
 from tarn.videos.columns import standard_categories
 from tarn.videos.tables import loaded_videos
 
 Results = Iterator[tuple[str, DataFrame]]
 
+_CELL_WIDTH = 80
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
@@ -42,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 result.write.parquet(f"{options.output}/{name}")
             else:
                 print(name)
-                result.show(options.rows, truncate=60)
+                result.show(options.rows, truncate=_CELL_WIDTH)
     except (BadFile, FileNotFoundError, InvalidTableName, RunInProgress, TableNotFound) as refusal:
         print(refusal, file=sys.stderr)
         return 1
@@ -57,10 +59,9 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> Results:
-    """stream the files that arrive in the youtube folder"""
+    """stream the files that arrive in the corona and youtube folders"""
     lake = Lake.open(spark, options.lake)
-    arriving = stream_folder(spark, f"{options.landing}/{VIDEO_FEED.folder}", VIDEO_FEED.folder)
-    ingest_files(arriving, lake, every=options.every).awaitTermination()
+    watch_landing(options.landing, lake, options.every)
     yield "tables", lake.overview()
 
 
@@ -84,17 +85,28 @@ def _upload(spark: SparkSession, options: argparse.Namespace) -> Results:
     """store a CSV file as a table, or only preview it if no table is named"""
     if options.table is None:
         yield "preview", uploads.preview_csv(spark, options.file)
-    else:
-        yield "preview", preview(uploads.import_csv(Lake.open(spark, options.lake), options.file, options.table))
+        return
+    lake = Lake.open(spark, options.lake)
+    with exclusive_run(lake):
+        table = uploads.import_csv(lake, options.file, options.table)
+    yield "preview", preview(table)
 
 
 def _drop(spark: SparkSession, options: argparse.Namespace) -> Results:
-    """drop a table and its data"""
+    """drop a table; its files join the superseded data"""
     lake = Lake.open(spark, options.lake)
-    lake.drop(options.table)
+    with exclusive_run(lake):
+        lake.drop(options.table)
     yield "tables", lake.overview()
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """list the folders with replaced and dropped data, which the lake no longer needs"""
+    lake = Lake.open(spark, options.lake)
+    folders = [(path.removeprefix(f"{lake.path}/"),) for path in lake.superseded()]
+    yield "superseded", spark.createDataFrame(folders, "folder string")
+
+
 def _videos(spark: SparkSession, options: argparse.Namespace) -> Results:
     """show the video dashboard"""
     videos = loaded_videos(Lake.open(spark, options.lake), options.countries)
@@ -145,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_describe, "lake").add_argument("table", nargs="?")
     add(_upload, "lake", "file").add_argument("table", nargs="?")
     add(_drop, "lake", "table")
+    add(_superseded, "lake")
     add(_videos, "lake").add_argument("countries", nargs="*", default=COUNTRIES)
     add(_epidemic, "lake")
     add(_dataset, "landing", "data")

@@ -4,7 +4,7 @@ import logging
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from functools import partial
@@ -61,12 +61,12 @@ def run_ingestion(
     return lake.read(INGESTION_LOG).where(F.col("run_id") == run["run_id"])
 
 
-def feeds_in(spark: SparkSession, landing_root: str) -> list[Feed]:
+def feeds_in(spark: SparkSession, landing_root: str, feeds: Sequence[Feed] = FEEDS) -> list[Feed]:
     """The feeds that have a folder in ``landing_root``, in the order in which they are loaded. There must be one."""
-    feeds = [feed for feed in FEEDS if Location(spark, f"{landing_root}/{feed.folder}").exists()]
-    if not feeds:
-        raise FileNotFoundError(f"{landing_root} has no folder {' or '.join(feed.folder for feed in FEEDS)}")
-    return feeds
+    present = [feed for feed in feeds if Location(spark, f"{landing_root}/{feed.folder}").exists()]
+    if not present:
+        raise FileNotFoundError(f"{landing_root} has no folder {' or '.join(feed.folder for feed in feeds)}")
+    return present
 
 
 @contextmanager

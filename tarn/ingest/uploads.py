@@ -54,9 +54,8 @@ def import_csv(lake: Lake, path: str, table: str) -> DataFrame:
 
 def infer_schemas(requests: DataFrame) -> DataFrame:
     """The inferred type and the number of missing values of each column of each readable upload."""
-    uploads = requests.where(F.col("request_kind") == "upload").select("request_id", "file_bytes")
     return (
-        CsvFiles(uploads, profile=True)
+        CsvFiles(_uploads(requests).select("request_id", "file_bytes"), profile=True)
         .summaries()
         .where(F.col("damage").isNull())
         .select("request_id", "record_count", F.inline("columns"))
@@ -70,13 +69,29 @@ def infer_schemas(requests: DataFrame) -> DataFrame:
     )
 
 
+def preview_requests(requests: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first ``rows`` records of each readable upload, one cell per row, for a look before it is stored.
+
+    ``value`` is the field's text, and null if it is missing. The whole file is checked, so a file that is damaged
+    further down has no preview.
+    """
+    parts = CsvFiles(_uploads(requests).select("request_id", "file_bytes")).parts()
+    wanted = (rows - F.col("records_before")).cast("int")
+    leading = parts.where(F.col("damage").isNull() & (F.col("records_before") < rows))
+    return (
+        data_records(leading.withColumn("records", F.slice("records", 1, wanted)), "request_id", "header")
+        .select("*", F.posexplode("header").alias("index", "column_name"))
+        .selectExpr("request_id", "record_no", "index + 1 AS column_no", "column_name", "get(fields, index) AS value")
+    )
+
+
 def import_uploads(requests: DataFrame, lake: Lake) -> DataFrame:
     """Carry out the uploads in a request log, in order, and report on each.
 
     ``status`` is ``bad_name``, ``bad_file``, ``created`` or ``replaced``. Accepted uploads come with their
     size and missing values, and ``is_current`` marks the one that each table holds at the end.
     """
-    checked = _CheckedRequests(requests.where(F.col("request_kind") == "upload"))
+    checked = _CheckedRequests(_uploads(requests))
     order = F.struct(*REQUEST_ORDER)
     ends = broadcast_if_small(
         checked.rows.dropna(subset="row_count")
@@ -180,6 +195,10 @@ class _CheckedRequests:
             )
 
 
+def _uploads(requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("request_kind") == "upload")
+
+
 def _typed(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
     """The ``fields`` of a file's records as named, typed columns, going by the ``columns`` of its summary."""
     values = [f"CAST(get(fields, {column.column_no - 1}) AS {type_for(column.kinds)})" for column in columns]

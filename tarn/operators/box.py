@@ -2,17 +2,23 @@
 
 Quartile p of n sorted values lies at rank n * p + 0.5, interpolated between neighbours: definition 5 of
 Hyndman and Fan (1996), the usual one for box plots. Spark's exact ``percentile`` holds a whole group in one
-buffer, so it is not used. A sketch brackets each quartile instead, and only the values inside the brackets
-are shuffled and ranked.
+buffer, so it is not used. Two passes over the rows give the exact box instead:
+
+1. a sketch brackets each quartile, and with them both fences;
+2. the values are counted into cells. Inside a bracket each distinct value is a cell of its own, while all that lies
+   between two brackets is one cell. Only the cells, a few per thousand values, are shuffled and ranked.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.names import column, columns
+from tarn.functions.numbers import sum_or_zero
 from tarn.operators.joins import broadcast_if_small, join_on_keys
 from tarn.operators.ordered import running_totals
 from tarn.operators.sketching import with_few_tasks
@@ -22,9 +28,12 @@ Number = TypeVar("Number", float, Column)
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_WIDTH = 1.5
 
-# The sketch misses a rank by at most n / accuracy; the brackets leave twice that room.
+# The sketch misses a rank by at most n / accuracy. A group's brackets reach to either side by the first of these
+# shares that also leaves a few spare ranks for rounding; the last share takes in all values.
 _SKETCH_ACCURACY = 10_000
-_BRACKET_MARGIN = 2 / _SKETCH_ACCURACY
+_MARGINS = (0.0002, 0.01, 1.0)
+_SPARE_RANKS = 4
+_BRACKETS = (*QUARTILES, "low_fence", "high_fence")
 
 
 def fences(q1: Number, q3: Number) -> tuple[Number, Number]:
@@ -36,28 +45,33 @@ def fences(q1: Number, q3: Number) -> tuple[Number, Number]:
 def box_statistics(rows: DataFrame, by: Sequence[str], value: str, exact: bool = True) -> DataFrame:
     """Per group with a value: ``n``, the quartiles, both whiskers and ``outlier_count``.
 
-    With ``exact=False`` the quartiles come straight from the sketch, which saves a pass over the rows.
+    With ``exact=False`` the quartiles come straight from the sketch, and no values are shuffled at all.
     Whiskers and outliers are always exact for the quartiles returned.
     """
     values = _values(rows, by, value)
-    quartiles = _exact_quartiles(values, by) if exact else _sketched_quartiles(values, by)
-    inside = F.col("_value").between(*fences(F.col("q1"), F.col("q3")))
+    if exact:
+        cells = _ranked_cells(values, by)
+        quartiles = _exact_quartiles(cells, by)
+    else:
+        cells = values.withColumns({"_size": F.lit(1), "_lowest": F.col("_value"), "_highest": F.col("_value")})
+        quartiles = _sketched_quartiles(values, by)
+    inside = F.col("_lowest").between(*fences(F.col("q1"), F.col("q3")))
     return (
-        join_on_keys(values, broadcast_if_small(quartiles), by)
+        join_on_keys(cells, broadcast_if_small(quartiles), by)
         .groupBy(*columns(by))
         .agg(
-            F.count("*").alias("n"),
+            F.sum("_size").alias("n"),
             *(F.first(name).alias(name) for name in QUARTILES),
-            F.min(F.when(inside, F.col("_value"))).alias("lower_whisker"),
-            F.max(F.when(inside, F.col("_value"))).alias("upper_whisker"),
-            F.count_if(~inside).alias("outlier_count"),
+            F.min(F.when(inside, F.col("_lowest"))).alias("lower_whisker"),
+            F.max(F.when(inside, F.col("_highest"))).alias("upper_whisker"),
+            sum_or_zero(F.when(~inside, F.col("_size"))).alias("outlier_count"),
         )
     )
 
 
 def outliers(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The rows strictly outside their group's fences, with ``side`` saying ``low`` or ``high``."""
-    quartiles = broadcast_if_small(_exact_quartiles(_values(rows, by, value), by))
+    quartiles = broadcast_if_small(_exact_quartiles(_ranked_cells(_values(rows, by, value), by), by))
     low, high = fences(F.col("q1"), F.col("q3"))
     side = F.when(column(value) < low, "low").when(column(value) > high, "high")
     return join_on_keys(rows, quartiles, by).withColumn("side", side).dropna(subset="side").drop(*QUARTILES)
@@ -77,24 +91,40 @@ def _sketched_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return _sketch(values, by, list(QUARTILES.values())).select(*columns(by), *marks)
 
 
-def _exact_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    edges = [share + margin for share in QUARTILES.values() for margin in (-_BRACKET_MARGIN, _BRACKET_MARGIN)]
-    brackets = broadcast_if_small(_sketch(values, by, edges))
+def _brackets(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: its size ``_n``, and for each of ``_BRACKETS`` two values that the true one lies between."""
+    shares = [share + side * margin for margin in _MARGINS for side in (-1, 1) for share in QUARTILES.values()]
+    too_narrow = sum((F.col("_n") * (margin - 1 / _SKETCH_ACCURACY) < _SPARE_RANKS).cast("int") for margin in _MARGINS)
+    first_mark = F.least(too_narrow, F.lit(len(_MARGINS) - 1)) * 2 * len(QUARTILES)
+    least, most = (
+        {name: F.get("_marks", first_mark + start + position) for position, name in enumerate(QUARTILES)}
+        for start in (0, len(QUARTILES))
+    )
+    least["low_fence"], most["high_fence"] = fences(least["q1"], most["q3"])
+    most["low_fence"], least["high_fence"] = fences(most["q1"], least["q3"])
+    return _sketch(values, by, [min(max(share, 0.0), 1.0) for share in shares]).select(
+        *columns(by),
+        "_n",
+        *(least[name].alias(f"_least_{name}") for name in _BRACKETS),
+        *(most[name].alias(f"_most_{name}") for name in _BRACKETS),
+    )
+
 
-    # Odd zones are the brackets, where each value is a cell of its own. Each even zone collapses into one cell.
+def _ranked_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each cell's ``_size``, its ``_lowest`` and ``_highest`` value, and the ``_last_rank`` that it holds."""
     value = F.col("_value")
-    zone = sum(
-        (value >= F.col("_marks")[start]).cast("int") + (value > F.col("_marks")[start + 1]).cast("int")
-        for start in range(0, len(edges), 2)
-    )
+    is_close = reduce(or_, (value.between(F.col(f"_least_{name}"), F.col(f"_most_{name}")) for name in _BRACKETS))
+    brackets_below = sum((value > F.col(f"_most_{name}")).cast("int") for name in _BRACKETS)
     cells = (
-        join_on_keys(values, brackets, by)
-        .withColumn("_zone", zone)
-        .groupBy(*columns(by), "_n", "_zone", F.when(F.col("_zone") % 2 == 1, value).alias("_cell"))
+        join_on_keys(values, broadcast_if_small(_brackets(values, by)), by)
+        .groupBy(*columns(by), "_n", brackets_below.alias("_gap"), F.when(is_close, value).alias("_cell"))
         .agg(F.count("*").alias("_size"), F.min(value).alias("_lowest"), F.max(value).alias("_highest"))
     )
-    ranked = running_totals(cells, by, ["_lowest"], {"_last_rank": "_size"})
-    return ranked.groupBy(*columns(by)).agg(*(_quantile(share).alias(name) for name, share in QUARTILES.items()))
+    return running_totals(cells, by, ["_lowest"], {"_last_rank": "_size"})
+
+
+def _exact_quartiles(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    return cells.groupBy(*columns(by)).agg(*(_quantile(share).alias(name) for name, share in QUARTILES.items()))
 
 
 def _quantile(share: float) -> Column:
@@ -104,7 +134,5 @@ def _quantile(share: float) -> Column:
 
 
 def _value_at(rank: Column) -> Column:
-    """A wanted rank lies inside a bracket or right next to it, so it never falls within a collapsed cell."""
-    last_rank = F.col("_last_rank")
-    holds_rank = (rank > last_rank - F.col("_size")) & (rank <= last_rank)
-    return F.max(F.when(rank == last_rank, F.col("_highest")).when(holds_rank, F.col("_lowest")))
+    """A wanted rank lies inside a bracket, where a cell has only one value."""
+    return F.min(F.when(F.col("_last_rank") >= rank, F.col("_lowest")))

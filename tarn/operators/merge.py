@@ -53,20 +53,25 @@ def upsert(
 def upsert_outcomes(
     existing: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: str, prefer: Side = "incoming"
 ) -> DataFrame:
-    """What ``upsert`` does to each key, worked out without reading the other columns.
+    """The rows of ``upsert``, each with what the merge does to its key. ``order_by`` must be unique and not null.
 
-    Gives the winning row's ``order_by``; the ``outcome``, which is ``inserted``, ``updated`` or ``kept``; and
-    ``ignored_rows``, the batch's rows for the key that are not taken.
+    The ``outcome`` is ``inserted``, ``updated`` or ``kept``, and ``ignored_rows`` counts the batch's rows for the key
+    that are not taken. Columns are aggregated one by one, so only those that the caller selects are read.
     """
     is_incoming = F.col(INCOMING)
     stored_rows, incoming_rows = F.count_if(~is_incoming), F.count_if(is_incoming)
-    first_stored, first_incoming = (F.min(F.when(side, column(order_by))) for side in (~is_incoming, is_incoming))
     batch_wins = incoming_rows > 0 if prefer == "incoming" else stored_rows == 0
+    stored_order, incoming_order = (F.when(side, column(order_by)) for side in (~is_incoming, is_incoming))
+
+    def of_winner(name: str) -> Column:
+        value = column(name)
+        return F.when(batch_wins, F.min_by(value, incoming_order)).otherwise(F.min_by(value, stored_order)).alias(name)
+
     return (
         align(existing, incoming)
         .groupBy(*columns(keys))
         .agg(
-            F.when(batch_wins, first_incoming).otherwise(first_stored).alias(order_by),
+            *(of_winner(name) for name in existing.columns if name not in keys),
             F.when(stored_rows == 0, "inserted").when(batch_wins, "updated").otherwise("kept").alias("outcome"),
             (incoming_rows - batch_wins.cast("int")).alias("ignored_rows"),
         )

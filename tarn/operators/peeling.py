@@ -1,23 +1,23 @@
 """Removing box outliers again and again, until a group has none left.
 
-What remains of a group is always an unbroken span of its sorted values. The distinct values are therefore
-ranked once, across the cluster, and written in order; peeling only moves the two ends of each span. A step
-costs two lookups that skip all but a few Parquet pages and return at most six numbers per group. That
-suits a few very large groups, such as countries.
+What remains of a group is always an unbroken span of its sorted values. The values are therefore ranked once, in one
+shuffle across the cluster, and written in order; peeling only moves the two ends of each span. A step costs two
+lookups that skip all but a few Parquet pages and return at most six numbers per group, where starting over from the
+rows would cost three scans. That suits a few very large groups, such as countries.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.names import column
+from tarn.functions.names import column, columns
 from tarn.operators.box import QUARTILES, fences
 from tarn.operators.joins import join_on_keys
-from tarn.operators.ordered import running_totals
+from tarn.operators.ordered import row_numbers
 from tarn.scratch import spill
 
 _GROUPS_PER_LOOKUP = 50
@@ -41,18 +41,16 @@ class _Span:
         return [self.start - 1 + min(max(n * QUARTILES[name] + 0.5, 1), n) for name in ("q1", "q3")]
 
 
-def peel_outliers(rows: DataFrame, by: str, value: str) -> DataFrame:
-    """Per value of the text column ``by``: how often outliers were removed, how many, and what is left."""
-    counts = (
-        rows.select(column(by).alias("group"), column(value).cast("double").alias("value"))
-        .dropna(subset="value")
-        .groupBy("group", "value")
-        .agg(F.count("*").alias("copies"))
-    )
-    ranks = running_totals(counts, [], ["group", "value"], {"last_rank": "copies"})
-    ranked = spill(ranks.withColumn("first_rank", F.col("last_rank") - F.col("copies") + 1))
+def peel_outliers(rows: DataFrame, by: str, value: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Per value of the text column ``by``: how often outliers were removed, how many, and what is left.
+
+    The copies of a very frequent value are spread over tasks by the columns ``spread_by``.
+    """
+    spread = F.hash(F.lit(0), *columns(spread_by)).alias("spread")
+    values = rows.select(column(by).alias("group"), column(value).cast("double").alias("value"), spread)
+    ranked = spill(row_numbers(values.dropna(subset="value"), [], values.columns, "rank").drop("spread"))
 
-    extents = ranked.groupBy("group").agg(F.sum("copies"), F.min("first_rank"), F.max("last_rank"))
+    extents = ranked.groupBy("group").agg(F.count("*"), F.min("rank"), F.max("rank"))
     spans = [_Span(*extent) for extent in extents.collect()]
     unsettled = spans
     while unsettled:
@@ -61,15 +59,15 @@ def peel_outliers(rows: DataFrame, by: str, value: str) -> DataFrame:
     settled = rows.sparkSession.createDataFrame(pa.Table.from_pylist([*map(asdict, spans)], _SPAN_SCHEMA))
     return (
         join_on_keys(ranked, settled, ["group"])
-        .where(F.col("last_rank").between(F.col("start"), F.col("end")))
+        .where(F.col("rank").between(F.col("start"), F.col("end")))
         .groupBy(F.col("group").alias(by))
         .agg(
             F.first("steps").alias("rounds"),
-            F.sum("copies").alias("kept"),
-            (F.first("size") - F.sum("copies")).alias("removed"),
+            F.count("*").alias("kept"),
+            (F.first("size") - F.count("*")).alias("removed"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            (F.sum(F.col("value") * F.col("copies")) / F.sum("copies")).alias("mean_value"),
+            F.avg("value").alias("mean_value"),
         )
     )
 
@@ -80,14 +78,14 @@ def _peel_once(ranked: DataFrame, spans: list[_Span]) -> list[_Span]:
     too_low, too_high = [], []
     for span in spans:
         low, high = fences(*(value_at[rank] for rank in span.quartile_ranks()))
-        remains = f"last_rank >= {span.start} AND last_rank <= {span.end}"
+        remains = f"rank >= {span.start} AND rank <= {span.end}"
         too_low.append(f"{remains} AND value < DOUBLE('{low!r}')")
         too_high.append(f"{remains} AND value > DOUBLE('{high!r}')")
 
     removed = (
         ranked.where(_any_of(too_low + too_high))
         .groupBy("group")
-        .agg(F.sum(F.expr(f"IF({_any_of(too_low)}, copies, 0)")), F.sum("copies"))
+        .agg(F.count_if(F.expr(_any_of(too_low))), F.count("*"))
     )
     span_of = {span.group: span for span in spans}
     shrunk = []
@@ -102,14 +100,11 @@ def _peel_once(ranked: DataFrame, spans: list[_Span]) -> list[_Span]:
 
 def _values_at(ranked: DataFrame, ranks: list[float]) -> dict[float, float]:
     """The value at each rank, interpolated where the rank is fractional."""
-    wanted = _any_of(f"last_rank >= {math.floor(rank)} AND first_rank <= {math.ceil(rank)}" for rank in ranks)
-    found = ranked.where(wanted).collect()
+    wanted = _any_of(f"rank >= {math.floor(rank)} AND rank <= {math.ceil(rank)}" for rank in ranks)
+    found = dict(ranked.where(wanted).select("rank", "value").collect())
 
     def interpolate(rank: float) -> float:
-        below, above = (
-            next(row.value for row in found if row.first_rank <= whole <= row.last_rank)
-            for whole in (math.floor(rank), math.ceil(rank))
-        )
+        below, above = found[math.floor(rank)], found[math.ceil(rank)]
         return below + rank % 1 * (above - below)
 
     return {rank: interpolate(rank) for rank in ranks}

@@ -107,8 +107,29 @@ def uniform_sample(table: DataFrame, size: int, identity: str, seed: int = 0) ->
     no realistic chance are rejected where they are read, so the final selection sees barely more than ``size``
     rows, however many tasks there are. The margin makes a short sample less likely than 1e-20.
     """
-    steps = 2**53
-    draw = F.pmod(F.xxhash64(column(identity), F.lit(seed)), F.lit(steps)) / steps
+    draw = _draw(identity, seed)
     candidates = size + 10 * size**0.5 + 100
     row_count = table.agg(F.count("*")).scalar()
     return table.where(draw * row_count < candidates).orderBy(draw, column(identity)).limit(size)
+
+
+def sample_from_files(table: DataFrame, size: int, identity: str, seed: int = 0) -> DataFrame:
+    """The ``uniform_sample`` of a table that is read from files, of which it opens at most ``size`` in full.
+
+    The rows are drawn now, from the ``identity`` column alone. The other columns are then read only from the files
+    that hold a drawn row.
+    """
+    place = F.struct(_draw(identity, seed).alias("draw"), column(identity).alias("identity"))
+    path = F.col("_metadata.file_path")
+    drawn = uniform_sample(table.select(column(identity), path.alias("_path")), size, identity, seed)
+    paths, last = drawn.agg(F.collect_set("_path"), F.max(place)).first()
+    if last is None:
+        return table.limit(0)
+    cutoff = F.struct(*(F.lit(value).alias(name) for name, value in last.asDict().items()))
+    return table.where(path.isin(paths) & (place <= cutoff))
+
+
+def _draw(identity: str, seed: int) -> Column:
+    """A number between 0 and 1 that looks random but depends only on the row's identity."""
+    steps = 2**53
+    return F.pmod(F.xxhash64(column(identity), F.lit(seed)), F.lit(steps)) / steps

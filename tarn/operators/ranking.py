@@ -23,8 +23,9 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order_by: Order, k: int) -
 
 def top_rows(rows: DataFrame, order_by: Order, k: int) -> DataFrame:
     """The first ``k`` rows of the whole table, numbered from 1 in ``rank``, without sorting the table."""
-    # A sorted limit ends in one ordered partition, whose row ids are the ranks.
-    return rows.orderBy(*order_by).limit(k).withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
+    # In one ordered partition the row ids are the ranks. The limit alone leaves several if Catalyst finds it needless.
+    first = rows.orderBy(*order_by).limit(k).coalesce(1)
+    return first.withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame:

@@ -119,6 +119,11 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.infer_schemas(REQUESTS.read(spark, data_dir))
 
 
+def preview_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five records of every uploaded file, cell by cell."""
+    return uploads.preview_requests(REQUESTS.read(spark, data_dir))
+
+
 def import_csv(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the uploaded files under their chosen table names, and report on each upload."""
     return uploads.import_uploads(REQUESTS.read(spark, data_dir), lake or Lake.temporary(spark))

@@ -7,7 +7,7 @@ ones are the table, unless the job is given a lake that has the table already.
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.epidemic.dashboard import TOTALS
@@ -16,6 +16,7 @@ from tarn.operators import history, merge
 from tarn.scratch import checkpoint
 from tarn.sources.dataset import COUNTY_DAYS, PROVINCE_DAYS, REGION_DAYS, REGION_TOTALS, VIDEOS, Table
 from tarn.sources.lake import Hidden, Lake
+from tarn.videos.columns import has_real_id
 
 BATCH_FROM = datetime(2021, 4, 1, tzinfo=timezone.utc)
 BATCH_BOUNDARIES = (BATCH_FROM, datetime(2021, 5, 1, tzinfo=timezone.utc))
@@ -27,25 +28,24 @@ def upsert_videos(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, batch_from: datetime = BATCH_FROM
 ) -> DataFrame:
     """Merge a batch into the video table, the batch winning, and say what happened to each video."""
-    merged = _merge(VIDEOS, spark, data_dir, lake, batch_from, prefer="incoming")
-    return merged.select(*VIDEOS.key, "row_ord", "trending_date", "title", "views", "outcome")
+    reported = ("trending_date", "title", "views", "outcome")
+    return _merge(VIDEOS, spark, data_dir, lake, batch_from, "incoming", reported)
 
 
 def upsert_provinces(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, batch_from: datetime = BATCH_FROM
 ) -> DataFrame:
     """Merge a batch into the province series, whose key is often partly null, and say what happened to each key."""
-    merged = _merge(PROVINCE_DAYS, spark, data_dir, lake, batch_from, prefer="incoming")
-    return merged.select(*PROVINCE_DAYS.key, "row_ord", "confirmed", "deaths", "recovered", "outcome")
+    reported = ("confirmed", "deaths", "recovered", "outcome")
+    return _merge(PROVINCE_DAYS, spark, data_dir, lake, batch_from, "incoming", reported)
 
 
 def insert_only_counties(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, batch_from: datetime = BATCH_FROM
 ) -> DataFrame:
     """Add only a batch's unseen keys to the county series, and count the rows that were ignored."""
-    merged = _merge(COUNTY_DAYS, spark, data_dir, lake, batch_from, prefer="existing")
-    inserted = (F.col("outcome") == "inserted").alias("inserted")
-    return merged.select(*COUNTY_DAYS.key, "row_ord", "confirmed", "deaths", inserted, "ignored_rows")
+    reported = ("confirmed", "deaths", (F.col("outcome") == "inserted").alias("inserted"), "ignored_rows")
+    return _merge(COUNTY_DAYS, spark, data_dir, lake, batch_from, "existing", reported)
 
 
 def positional_merge(spark: SparkSession, data_dir: str, batch_from: datetime = BATCH_FROM) -> DataFrame:
@@ -97,6 +97,13 @@ def region_version_history(spark: SparkSession, data_dir: str, lake: Lake | None
     return (lake or Lake.temporary(spark)).replace("region_history", versions)
 
 
+def video_label_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store every title, channel and category that each video has had, which the merge by video overwrites."""
+    videos = VIDEOS.read(spark, data_dir).where(has_real_id())
+    versions = history.version_history(videos, VIDEOS.key, ["title", "channel_title", "category_id"])
+    return (lake or Lake.temporary(spark)).replace("video_history", versions)
+
+
 def global_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global totals that the merged region table gave after each load."""
     totals = history.totals_as_of(REGION_TOTALS.read(spark, data_dir), REGION_TOTALS.key, TOTALS)
@@ -108,9 +115,15 @@ def _split(rows: DataFrame, batch_from: datetime) -> tuple[DataFrame, DataFrame]
 
 
 def _merge(
-    table: Table, spark: SparkSession, data_dir: str, lake: Lake | None, batch_from: datetime, prefer: merge.Side
+    table: Table,
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None,
+    batch_from: datetime,
+    prefer: merge.Side,
+    reported: Sequence[Column | str],
 ) -> DataFrame:
-    """The merged table's rows, each with what the merge did to its key."""
+    """Merge the batch into the lake's table; return each key's winning ``row_ord`` and the ``reported`` columns."""
     lake = lake or Lake.temporary(spark)
     was_stored = lake.exists(table.name)
     if not was_stored:
@@ -118,7 +131,9 @@ def _merge(
         lake.attach(Hidden(table.name), table.path(data_dir))
         lake.create_view(table.name, Hidden(table.name), f"loaded_at < TIMESTAMP '{batch_from.isoformat()}'")
     _, batch = _split(table.read_as_stored(spark, data_dir), batch_from)
-    outcomes = merge.upsert_outcomes(lake.read(table.name), batch, table.key, "row_ord", prefer).drop(*table.key)
+    outcomes = merge.upsert_outcomes(lake.read(table.name), batch, table.key, "row_ord", prefer)
+    report = outcomes.select(*table.key, "row_ord", *reported)
     if was_stored:
-        outcomes = checkpoint(outcomes)  # while the version that they describe still exists
-    return upsert_table(lake, table.name, batch, table.key, prefer).join(outcomes, "row_ord")
+        report = checkpoint(report)  # while the version that it describes still exists
+    upsert_table(lake, table.name, batch, table.key, prefer)
+    return report

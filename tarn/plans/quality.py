@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarn.concurrency import for_each
 from tarn.operators import profile
 from tarn.quality import epidemic, keys, videos
+from tarn.quality.names import lookalikes
 from tarn.sources.dataset import (
     CATEGORIES,
     COUNTY_DAYS,
@@ -13,14 +14,25 @@ from tarn.sources.dataset import (
     EPIDEMIC_TABLES,
     PROVINCE_DAYS,
     REGION_DAYS,
+    REGION_TOTALS,
     ROW_TABLES,
     VIDEOS,
+    Table,
 )
 from tarn.sources.lake import Hidden, Lake
 from tarn.videos.tables import create_country_views
 
 SAMPLE_ROWS = 10_000
 
+# The names by which each table is merged or grouped.
+_NAME_COLUMNS = {
+    VIDEOS: ("channel_title",),
+    REGION_TOTALS: ("country_region",),
+    REGION_DAYS: ("country_region",),
+    PROVINCE_DAYS: ("country_region", "province_state"),
+    COUNTY_DAYS: ("county", "state_name"),
+}
+
 
 def lake_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dataset as a lake, with one video table per country, and count each table. No rows are copied."""
@@ -46,11 +58,11 @@ def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_profile_from_sample(spark: SparkSession, data_dir: str, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Every column's share of missing values, estimated from a repeatable random sample of each row table."""
-    profiles = profile.per_table(
-        _row_tables(spark, data_dir),
-        lambda table: profile.profile_table(profile.uniform_sample(table, sample_rows, "row_ord")),
-    )
-    return profiles.select(
+
+    def sample(table: Table) -> tuple[str, DataFrame]:
+        return table.name, profile.sample_from_files(table.read_as_stored(spark, data_dir), sample_rows, "row_ord")
+
+    return profile.per_table(dict(for_each(spark, sample, ROW_TABLES)), profile.profile_table).select(
         "table_name",
         "column_name",
         F.col("row_count").alias("sample_rows"),
@@ -69,6 +81,11 @@ def key_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.stack({table.name: keys.key_violations(rows[table.name], table.key) for table in ROW_TABLES})
 
 
+def lookalike_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channels and places that are spelled in several ways, so that merges and reports split them."""
+    return lookalikes({table.name: (table.read(spark, data_dir), names) for table, names in _NAME_COLUMNS.items()})
+
+
 def batch_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The video rows that deduplication discards within a load, each with the row that wins over it."""
     return keys.duplicates_within_loads(VIDEOS.read_as_stored(spark, data_dir), VIDEOS.key)

@@ -5,6 +5,8 @@ Run one again with the same ``lake`` and it resumes from its saved progress, rea
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarn.epidemic.tables import loaded_records
+from tarn.ingest.feeds import EPIDEMIC_FEED
 from tarn.ingest.keyed_tables import SOURCE, read_feed
 from tarn.sources.dataset import CATEGORIES, COUNTY_DAYS, DELIVERIES, REGION_DAYS, VIDEOS
 from tarn.sources.lake import Lake
@@ -20,6 +22,13 @@ def stream_ingest_videos(spark: SparkSession, data_dir: str, lake: Lake | None =
     return stored.select("table_name", "video_id", f"{SOURCE}.file_id", f"{SOURCE}.record_no", "title", "views")
 
 
+def stream_ingest_covid_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Merge arriving epidemic files into the keyed tables, widening types as needed; return the stored records."""
+    lake = lake or Lake.temporary(spark)
+    deliveries.ingest_files(DELIVERIES.stream(spark, data_dir), lake, EPIDEMIC_FEED).awaitTermination()
+    return loaded_records(lake)
+
+
 def stream_delivery_monitor(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Group each file name's deliveries into sessions, which shows when a feed went silent."""
     lake = lake or Lake.temporary(spark)

@@ -12,6 +12,8 @@ from tarn.sources.filesystem import literal_path
 
 DELIVERY_COLUMNS = ("row_ord", "loaded_at")
 MICRO_BATCH_BYTES = 256 * 1024**3
+# By default a file stream ignores a new file that was last modified a week before the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
 
 # The header name under which each epidemic column is delivered. Video files use the column names themselves.
 HEADER_OF = {
@@ -71,7 +73,8 @@ class Table:
         """The declared columns as a stream that takes up to ``batch_bytes`` of new files per micro-batch."""
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         pattern = literal_path(self.path(data_dir)).removesuffix("parquet") + "{parquet}"
-        return spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=batch_bytes, **FILES_OF_ANY_AGE)
+        return reader.parquet(pattern)
 
 
 def _row_table(name: str, key: tuple[str, ...], schema: str) -> Table:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarn.scratch import checkpoint, spill
 from tarn.sources.csv_files import large_file_bytes
-from tarn.sources.dataset import MICRO_BATCH_BYTES
+from tarn.sources.dataset import FILES_OF_ANY_AGE, MICRO_BATCH_BYTES
 from tarn.sources.filesystem import Location, listed_files, literal_path
 
 _STAMP_FORMAT = "yyyy-MM-dd'T'HHmmss.SSSSSSX"
@@ -57,7 +57,7 @@ def read_folder(
 
 def stream_folder(spark: SparkSession, path: str, folder: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """New files in ``path`` as a stream of deliveries. Spark skips empty files and paths that it has seen."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**FILES_OF_ANY_AGE)
     listing = reader.load(literal_path(path), maxBytesPerTrigger=batch_bytes, **_NO_PARTITION_DISCOVERY)
     return _deliveries(_contents(listing.where(_directly_in(spark, path, F.col("_metadata.file_path")))), folder)
 

@@ -1,5 +1,6 @@
 """Streams of delivered files, from a landing folder or from an archive table."""
 
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import timedelta
 
@@ -7,37 +8,62 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarn.ingest.feeds import VIDEO_FEED, Feed
+from tarn.ingest.feeds import EPIDEMIC_FEED, VIDEO_FEED, Feed
+from tarn.ingest.hourly import exclusive_run, feeds_in
 from tarn.ingest.loader import load_deliveries
 from tarn.sources.csv_files import byte_count
 from tarn.sources.dataset import VIDEO_FILE_COLUMNS
 from tarn.sources.lake import Hidden, Lake
+from tarn.sources.landing import stream_folder
 from tarn.streaming.runner import publish_aggregate, start
 
 DECLARED_VIDEO_FEED = replace(VIDEO_FEED, declared_types=VIDEO_FILE_COLUMNS)
-SKIPPED_FILES = Hidden("skipped_files")
+STREAMED_FEEDS = (EPIDEMIC_FEED, DECLARED_VIDEO_FEED)
 DELIVERY_SESSIONS = "delivery_sessions"
 SESSION_GAP = timedelta(hours=24)
 
 
+def skipped_files(feed: Feed) -> Hidden:
+    """The table in which a feed's stream lists the files that it did not load, each with the reason."""
+    return Hidden(f"skipped_{feed.folder}_files")
+
+
 def ingest_files(
     deliveries: DataFrame, lake: Lake, feed: Feed = DECLARED_VIDEO_FEED, every: str | None = None
 ) -> StreamingQuery:
-    """Merge arriving CSV files into their keyed tables, and list those that were skipped in ``SKIPPED_FILES``.
+    """Merge arriving CSV files into their keyed tables, and list those that were skipped in ``skipped_files``.
 
     Rows remember their delivery, so a file that is seen late never overwrites a newer one and a replayed batch
-    changes nothing. Declared columns keep a table's shape independent of which file is seen first.
+    changes nothing. Declared columns keep a table's shape independent of which file is seen first; in a feed without
+    them, the earliest sound file of the first batch fixes the names of a table's columns.
     """
+    log = skipped_files(feed)
 
     def load(batch: DataFrame, _: int) -> None:
         skipped = load_deliveries(batch, lake, feed).dropna(subset="reason")
-        if lake.exists(SKIPPED_FILES):
-            skipped = skipped.join(lake.read(SKIPPED_FILES), "file_id", "left_anti")
-        lake.append(SKIPPED_FILES, skipped.select("file_id", "arrived_at", "file_name", "table_name", "reason"))
+        if lake.exists(log):
+            skipped = skipped.join(lake.read(log), "file_id", "left_anti")
+        lake.append(log, skipped.select("file_id", "arrived_at", "file_name", "table_name", "reason"))
 
     return start(deliveries, lake, f"{feed.folder}_files", load, every)
 
 
+def watch_landing(landing_root: str, lake: Lake, every: str | None = None) -> None:
+    """Stream all landing folders into the lake until they have caught up, or for good at the interval ``every``.
+
+    This takes the place of the scheduled load, and excludes it meanwhile. If one stream fails, all are stopped.
+    """
+    feeds = feeds_in(lake.spark, landing_root, STREAMED_FEEDS)
+    with exclusive_run(lake), ExitStack() as running:
+        streams = []
+        for feed in feeds:
+            arriving = stream_folder(lake.spark, f"{landing_root}/{feed.folder}", feed.folder)
+            streams.append(ingest_files(arriving, lake, feed, every))
+            running.callback(streams[-1].stop)
+        while streams:
+            streams = [stream for stream in streams if not stream.awaitTermination(timeout=1)]
+
+
 def monitor_sessions(
     deliveries: DataFrame, lake: Lake, gap: timedelta = SESSION_GAP, every: str | None = None
 ) -> StreamingQuery:

@@ -101,7 +101,7 @@ def engagement_outliers(videos: DataFrame) -> DataFrame:
 
 def robust_engagement(videos: DataFrame) -> DataFrame:
     """Each country's range and mean of engagement rates once box outliers have been peeled off to the last."""
-    return peel_outliers(_rated(videos), "country", "engagement_rate").withColumnsRenamed(
+    return peel_outliers(_rated(videos), "country", "engagement_rate", ["row_ord"]).withColumnsRenamed(
         {"min_value": "min_rate", "max_value": "max_rate", "mean_value": "mean_rate"}
     )
 

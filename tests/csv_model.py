@@ -152,3 +152,14 @@ def load(checked: list[Delivery], folder: str, accept=lambda delivery: delivery.
         tables.setdefault(delivery.table, {}).update(batch)
         report.append((*facts, action, len(delivery.file.records), len(tables[delivery.table])))
     return tables, report
+
+
+def epidemic_records(checked: list[Delivery]) -> list[tuple]:
+    """Table, day, place, cases and deaths of every record that the epidemic tables hold after loading."""
+    records = []
+    for table, stored in load(checked, "corona")[0].items():
+        counts = ("TotalCases", "TotalDeaths") if table == "worldometer_data" else ("Confirmed", "Deaths")
+        for _, _, row in stored.values():
+            texts = map(row.get, ("Date", "Country/Region", "Province/State", "County", "State"))
+            records.append((table, *texts, *(number(row.get(name)) for name in counts)))
+    return records

@@ -9,7 +9,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from tarn.operators.profile import profile_table, uniform_sample
+from tarn.operators.profile import profile_table, sample_from_files, uniform_sample
 from tarn.plans import quality
 from tarn.sources.dataset import ROW_TABLES, VIDEOS
 from tarn.videos import estimates
@@ -86,6 +86,19 @@ def test_a_sample_has_its_size_is_even_and_does_not_depend_on_partitioning(spark
     assert late.null_count / late.row_count == pytest.approx(1 / 3, abs=0.025)
 
 
+def test_a_sample_from_files_needs_only_the_files_with_a_drawn_row(spark, tmp_path):
+    spark.range(4000, numPartitions=20).withColumn("text", F.lit("x")).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    drawn = uniform_sample(rows.select("*", "_metadata.file_name"), 5, "id").collect()
+    sample = sample_from_files(rows, 5, "id")
+
+    # The other files are corrupted on purpose, so that opening one would fail.
+    for path in (tmp_path / "rows").glob("part-*"):
+        if path.name not in {row.file_name for row in drawn}:
+            path.write_bytes(b"not Parquet")
+    assert_same_rows(sample, [row[:2] for row in drawn])
+
+
 def test_a_profile_can_be_limited_to_a_few_rows(spark):
     assert profile_table(spark.range(100), sample_rows=5).collect() == [("id", 1, "bigint", 5, 0)]
 

@@ -210,6 +210,21 @@ def test_streamed_video_files(spark, sample_dir, checked):
     assert_same_rows(streams.stream_ingest_videos(spark, sample_dir), expected)
 
 
+def test_streamed_epidemic_files(spark, sample_dir, checked):
+    assert_same_rows(streams.stream_ingest_covid_files(spark, sample_dir), csv_model.epidemic_records(checked))
+
+
+def test_previews_of_uploads(spark, sample_dir, requests, either_way):
+    expected = [
+        (request_id, record_no, column_no, *cell)
+        for request_id, kind, _, file in requests
+        if kind == "upload"
+        for record_no, record in enumerate(file.padded()[:5], start=1)
+        for column_no, cell in enumerate(zip(file.header, record), start=1)
+    ]
+    assert_same_rows(files.preview_uploads(spark, sample_dir), expected)
+
+
 def test_inferred_schemas(spark, sample_dir, requests, either_way):
     expected = []
     for request_id, kind, _, file in requests:

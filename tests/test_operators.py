@@ -16,6 +16,7 @@ from tarn.operators.components import smallest_connected
 from tarn.operators.joins import broadcast_if_small, with_group_summary
 from tarn.operators.ordered import rank_descending, row_numbers, running_totals, with_previous
 from tarn.operators.peeling import peel_outliers
+from tarn.operators.ranking import top_rows
 from tests.support import SPREAD_OUT, assert_same_rows, physical_plan, settings
 
 
@@ -65,6 +66,11 @@ def test_row_numbers(skewed, by):
     assert_same_rows(row_numbers(skewed, by, [F.desc("id")], "n"), skewed.withColumn("n", expected))
 
 
+def test_top_rows_of_a_table_that_has_fewer(spark):
+    ranked = top_rows(spark.range(6, numPartitions=3), [F.desc("id")], k=20)
+    assert ranked.collect() == [(5 - position, position + 1) for position in range(6)]
+
+
 def test_previous_row(skewed):
     expected = F.lag(F.struct("amount")).over(Window.partitionBy("key").orderBy("id"))
     assert_same_rows(with_previous(skewed, ["key"], ["id"], ["amount"]), skewed.withColumn("previous", expected))
@@ -119,7 +125,8 @@ def test_box_of_one_to_eight(spark):
 
 def test_boxes_are_exact_for_tiny_groups_and_for_groups_beyond_the_sketch(spark):
     rng = np.random.default_rng(3)
-    values_of = {f"size {n}": rng.normal(size=n).tolist() for n in (*range(1, 40), 2499, 5001, 10_002, 20_003)}
+    sizes = (*range(1, 40), 404, 405, 406, 2499, 5001, 10_002, 20_003, 39_999, 40_001, 40_002)
+    values_of = {f"size {n}": rng.normal(size=n).tolist() for n in sizes}
     values_of |= {None: rng.lognormal(size=300_001).tolist(), "ties": rng.integers(0, 4, 60_000).tolist()}
     expected = []
     for group, values in values_of.items():

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, the restarts and the replays. Files are made up."""
 
+import os
 import random
 import shutil
 from pathlib import Path
@@ -18,6 +19,7 @@ from tests.support import assert_matches_sql, assert_same_rows, settings
 from tests.test_lake import in_new_session
 from tests.test_loader import deliver, stamped
 
+LONG_AGO = 1_000_000_000
 STREAMED_TABLE = {
     "stream_ingest_covid": COUNTY_DAYS,
     "stream_daily_trend": REGION_DAYS,
@@ -57,6 +59,7 @@ def test_shuffled_batches_with_a_replay_and_restarts(spark, awkward_dir, lake, t
     assert_matches_sql(run(spark, data_dir, lake), equivalent_sql()[job], data_dir)
 
     pq.write_table(rows[half:-1], arriving / "second.parquet")
+    os.utime(arriving / "second.parquet", (LONG_AGO, LONG_AGO))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
         stop_before_saving_progress(patch)
         run(spark, data_dir, lake)
@@ -82,10 +85,24 @@ def test_video_files_from_a_folder(spark, lake, tmp_path, monkeypatch):
     catch_up()
 
     deliver(folder, stamped("USvideos.csv", 5, 2), header + b"z,,a finished file is not read again\n")
-    deliver(folder, stamped("USvideos.csv", 3, 3), header + b'a,,"seen\nlate"\n' * 40 + b"c,,late,,,,,3\n")
+    deliver(folder, stamped("USvideos.csv", 3, 3), header + b'a,,"seen\nlate"\n' * 40 + b"c,,late,,,,,3\n", day=-30)
     catch_up()
     assert_same_rows(
         lake.read("youtube_usvideos").select("video_id", "title", "views", f"{SOURCE}.file_id", f"{SOURCE}.record_no"),
         [("a", "new", None, 2, 1), ("b", "new", 2, 2, 2), ("c", "late", 3, 3, 41)],
     )
-    assert lake.read(deliveries.SKIPPED_FILES).select("file_id", "reason").collect() == [(1, "other_columns")]
+    skipped = lake.read(deliveries.skipped_files(deliveries.DECLARED_VIDEO_FEED))
+    assert skipped.select("file_id", "reason").collect() == [(1, "other_columns")]
+
+
+def test_both_landing_folders_are_watched(lake, tmp_path):
+    for folder in ("corona", "youtube"):
+        (tmp_path / folder).mkdir()
+    deliver(tmp_path / "youtube", "USvideos.csv", ",".join(VIDEO_FILE_COLUMNS).encode() + b"\na\n")
+    deliver(tmp_path / "corona", stamped("day_wise.csv", 1, 1), b"Date,Confirmed\nd1,1\nd2,2\n")
+    deliveries.watch_landing(str(tmp_path), lake)
+    assert dict(lake.overview().collect()) == {"day_wise": 2, "youtube_usvideos": 1}
+
+    deliver(tmp_path / "corona", stamped("day_wise.csv", 2, 2), b"Confirmed,Date\n2.5,d2\n")
+    deliveries.watch_landing(str(tmp_path), lake)
+    assert_same_rows(lake.read("day_wise").select("Date", "Confirmed"), [("d1", 1.0), ("d2", 2.5)])
