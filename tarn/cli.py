@@ -110,8 +110,7 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> Results:
 def _videos(spark: SparkSession, options: argparse.Namespace) -> Results:
     """show the video dashboard"""
     videos = loaded_videos(Lake.open(spark, options.lake), options.countries)
-    for name, result in video_dashboard.results(videos, standard_categories(spark)).items():
-        yield name, result()
+    yield from video_dashboard.results(videos, standard_categories(spark)).items()
 
 
 def _epidemic(spark: SparkSession, options: argparse.Namespace) -> Results:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarn.functions.dates import iso_day
+from tarn.functions.rows import with_required
 from tarn.operators.ranking import current_rows
 
 REGION = ("country_region",)
@@ -18,9 +19,10 @@ COUNTY = ("state_name", "county")
 
 def daily_series(rows: DataFrame, place: Sequence[str]) -> DataFrame:
     """The current row of each named place and valid ``report_day``, which is also given as ``day_no``."""
-    key = [*place, "report_day"]
-    dated = rows.withColumn("report_day", iso_day(F.col("report_date"))).dropna(subset=key)
-    return current_rows(dated, key).withColumn("day_no", F.unix_date("report_day"))
+    for name in place:
+        rows = rows.where(F.col(name).isNotNull())
+    dated = with_required(rows, "report_day", iso_day(F.col("report_date")))
+    return current_rows(dated, [*place, "report_day"]).withColumn("day_no", F.unix_date("report_day"))
 
 
 def observations(region_days: DataFrame) -> DataFrame:

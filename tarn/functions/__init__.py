@@ -1 +1 @@
-"""Column expressions shared by the loaders and the analyses. All of them stay inside the JVM."""
+"""Column expressions shared by the loaders and the analyses. Only splitting CSV text leaves the JVM."""

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.names import columns
+from tarn.functions.names import column, columns
 
 DIGEST = ("_digest_high", "_digest_low")
 KEY_HASH = "_key_hash"
@@ -30,3 +30,11 @@ def hash_first(keys: Sequence[str]) -> list[Column | str]:
     nearly always do for keys that start with a country or a date; with the hash in front it takes half the time.
     """
     return [F.xxhash64(*columns(keys)).alias(KEY_HASH), *columns(keys)]
+
+
+def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column, such as a parsed date, and keep the rows in which it is not null.
+
+    Catalyst would copy the expression into the filter and so compute it twice. It does not copy a generator's.
+    """
+    return rows.withColumn(name, F.explode(F.array(value))).where(column(name).isNotNull())

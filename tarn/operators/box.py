@@ -69,9 +69,14 @@ def box_statistics(rows: DataFrame, by: Sequence[str], value: str, exact: bool =
     )
 
 
-def outliers(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """The rows strictly outside their group's fences, with ``side`` saying ``low`` or ``high``."""
-    quartiles = broadcast_if_small(_exact_quartiles(_ranked_cells(_values(rows, by, value), by), by))
+def outliers(rows: DataFrame, by: Sequence[str], value: str, boxes: DataFrame | None = None) -> DataFrame:
+    """The rows strictly outside their group's fences, with ``side`` saying ``low`` or ``high``.
+
+    A caller who has the rows' ``box_statistics`` already can pass them as ``boxes``, which saves two passes.
+    """
+    if boxes is None:
+        boxes = _exact_quartiles(_ranked_cells(_values(rows, by, value), by), by)
+    quartiles = broadcast_if_small(boxes.select(*columns(by), *QUARTILES))
     low, high = fences(F.col("q1"), F.col("q3"))
     side = F.when(column(value) < low, "low").when(column(value) > high, "high")
     return join_on_keys(rows, quartiles, by).withColumn("side", side).dropna(subset="side").drop(*QUARTILES)

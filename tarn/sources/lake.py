@@ -12,7 +12,7 @@ Names of working tables start with a digit, which no user's table may, so they n
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,19 +145,9 @@ class Lake:
         self.publish(name)
         return self.read(name)
 
-    def replace_all(
-        self, tables: Mapping[TableName, DataFrame | Callable[[], DataFrame]], staged: Sequence[TableName] = ()
-    ) -> None:
-        """Write several tables side by side and, only when all are complete, publish them and those in ``staged``.
-
-        A table may be given as a function, so that building its plan also runs alongside the others.
-        """
-
-        def write(name: TableName) -> None:
-            rows = tables[name]
-            self.stage(name, rows if isinstance(rows, DataFrame) else rows())
-
-        for_each(self.spark, write, tables)
+    def replace_all(self, tables: Mapping[TableName, DataFrame], staged: Sequence[TableName] = ()) -> None:
+        """Write several tables side by side and, only when all are complete, publish them and those in ``staged``."""
+        for_each(self.spark, lambda name: self.stage(name, tables[name]), tables)
         for_each(self.spark, self.publish, [*staged, *tables])
 
     def append(self, name: TableName, rows: DataFrame) -> None:

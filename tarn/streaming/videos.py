@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarn.functions.dates import month_label, utc_day
 from tarn.functions.numbers import mean_of_parts, mean_parts
+from tarn.functions.rows import with_required
 from tarn.ingest.partitions import PartitionedMerge
 from tarn.operators.ranking import current_rows
 from tarn.sources.dataset import VIDEOS
@@ -94,8 +95,7 @@ def category_windows(
     the windows that cover their day.
     """
     daily = (
-        videos.withColumn("day", trending_day())
-        .dropna(subset="day")
+        with_required(videos, "day", trending_day())
         .groupBy("day", "country", "category_id")
         .agg(F.count("video_id").alias("video_count"), *mean_parts("views"))
     )

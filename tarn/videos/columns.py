@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.dates import iso_instant, month_label, utc_day, year_day_month
 from tarn.functions.numbers import percentage
+from tarn.functions.rows import with_required
 
 # What a spreadsheet made of ids that start with a minus sign. It stands for many different videos.
 MANGLED_ID = "#NAME?"
@@ -97,7 +98,7 @@ def real_id() -> Column:
 
 def sightings(videos: DataFrame) -> DataFrame:
     """The rows that place an identifiable video on a valid ``trending_day``."""
-    return videos.where(has_real_id()).withColumn("trending_day", trending_day()).dropna(subset="trending_day")
+    return with_required(videos.where(has_real_id()), "trending_day", trending_day())
 
 
 def enrich(videos: DataFrame, categories: DataFrame) -> DataFrame:

@@ -4,9 +4,6 @@ Rows are taken as they are: a video counts once per row. Categories are named af
 lookup meets a few rows per country rather than the whole table.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,10 +90,10 @@ def engagement_distribution(videos: DataFrame) -> DataFrame:
     return box_statistics(_rated(videos), ["country"], "engagement_rate")
 
 
-def engagement_outliers(videos: DataFrame) -> DataFrame:
-    """The rows whose engagement rate lies outside their country's box fences."""
+def engagement_outliers(videos: DataFrame, distribution: DataFrame | None = None) -> DataFrame:
+    """The rows whose engagement rate lies outside the fences of their country's ``engagement_distribution``."""
     rows = _rated(videos).select("row_ord", "country", "video_id", "title", "engagement_rate")
-    return outliers(rows, ["country"], "engagement_rate")
+    return outliers(rows, ["country"], "engagement_rate", distribution)
 
 
 def robust_engagement(videos: DataFrame) -> DataFrame:
@@ -106,17 +103,18 @@ def robust_engagement(videos: DataFrame) -> DataFrame:
     )
 
 
-def results(videos: DataFrame, categories: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """The whole dashboard by name. Results are given as functions, because exact quartiles start work at once."""
+def results(videos: DataFrame, categories: DataFrame) -> dict[str, DataFrame]:
+    """The whole dashboard by name. The quartiles, which two results share, are computed now."""
+    distribution = engagement_distribution(videos)
     return {
-        "video_summary": partial(video_summary, videos, categories),
-        "category_stats": partial(category_stats, videos, categories),
-        "top_channels": partial(top_channels, videos),
-        "monthly_trend": partial(monthly_trend, videos),
-        "top_videos_by_views": partial(top_videos_by_views, videos),
-        "top_videos_by_engagement": partial(top_videos_by_engagement, videos),
-        "engagement_distribution": partial(engagement_distribution, videos),
-        "engagement_outliers": partial(engagement_outliers, videos),
+        "video_summary": video_summary(videos, categories),
+        "category_stats": category_stats(videos, categories),
+        "top_channels": top_channels(videos),
+        "monthly_trend": monthly_trend(videos),
+        "top_videos_by_views": top_videos_by_views(videos),
+        "top_videos_by_engagement": top_videos_by_engagement(videos),
+        "engagement_distribution": distribution,
+        "engagement_outliers": engagement_outliers(videos, distribution),
     }
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.dates import month_label
+from tarn.functions.rows import with_required
 from tarn.operators.box import box_statistics
 from tarn.operators.sketching import with_few_tasks
 from tarn.videos.columns import engagement_rate, real_id, trending_day
@@ -38,9 +39,7 @@ def distinct_videos(videos: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
     return (
-        with_few_tasks(videos)
-        .withColumn("day", trending_day())
-        .dropna(subset="day")
+        with_required(with_few_tasks(videos), "day", trending_day())
         .groupBy("country", F.trunc("day", "month").alias("month"))
         .agg(
             F.count("*").alias("rows"),

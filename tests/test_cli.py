@@ -1,7 +1,7 @@
 """From CSV files to both dashboards on the command line. The files are made up."""
 
 from tarn.cli import main
-from tests.test_loader import deliver
+from tests.storage import deliver
 
 REGIONS = b"""Country/Region,Population,TotalCases,TotalDeaths,TotalRecovered,ActiveCases
 World,,9000,90,900,8010

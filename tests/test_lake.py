@@ -1,13 +1,11 @@
-import shutil
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tarn.sources.database import SUPERSEDED, Database
+from tarn.sources.database import Database
 from tarn.sources.filesystem import Location
 from tarn.sources.lake import Hidden, InvalidTableName, Lake, TableNotFound
+from tests.storage import folders, in_new_session
 
 
 class Stopped(Exception):
@@ -18,17 +16,6 @@ def numbers(spark, count):
     return spark.range(count).withColumn("parity", F.concat(F.lit("p"), F.col("id") % 2))
 
 
-def folders(lake):
-    """The folders that are in use, which those of superseded data are not."""
-    found = {path.name for path in Path(lake.path.removeprefix("file:")).iterdir() if path.is_dir()}
-    return sorted(found - {SUPERSEDED})
-
-
-def in_new_session(lake, tmp_path):
-    """The same files under a catalog that knows nothing of them."""
-    return Lake.open(lake.spark, str(shutil.copytree(lake.path.removeprefix("file:"), tmp_path / "it's a copy")))
-
-
 def stop_after(monkeypatch, count, owner, method):
     original, done = getattr(owner, method), []
 

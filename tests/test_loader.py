@@ -15,8 +15,8 @@ from tarn.ingest.loader import ingest_covid, ingest_videos, load_deliveries
 from tarn.operators.profile import profile_table
 from tarn.sources.csv_files import LARGE_FILE_SETTING, BadFile
 from tarn.sources.landing import read_folder
+from tests.storage import deliver, folders, in_new_session, stamped
 from tests.support import SPREAD_OUT, assert_same_rows, settings
-from tests.test_lake import folders, in_new_session
 
 
 @pytest.fixture
@@ -26,16 +26,6 @@ def landing(tmp_path):
     return tmp_path / "landing"
 
 
-def deliver(folder, name, content: bytes, day: int = 1):
-    """Write or overwrite a file under its plain name."""
-    (folder / name).write_bytes(content)
-    os.utime(folder / name, (1_600_000_000 + day * 86_400,) * 2)
-
-
-def stamped(name, day, file_id, month=3):
-    return f"2021-{month:02}-{day:02}T000000.000000Z~{file_id}~{name}"
-
-
 def test_a_video_folder(spark, landing, lake):
     folder = landing / "youtube"
     deliver(folder, "USvideos.csv", b'video_id,title,views\n007,"a\nb",1\n7,caf\xe9,2.0\n007,again,3\n,1,4\nNA,2,x\n')

@@ -11,8 +11,8 @@ from tarn.operators.merge import ColumnMismatch, distinct_union, positional_merg
 from tarn.operators.ranking import first_per_key
 from tarn.sources.dataset import WORLD_DAYS
 from tests.datasets import frame, hours
+from tests.storage import folders, in_new_session
 from tests.support import assert_same_rows
-from tests.test_lake import folders, in_new_session
 
 STORED = [("a", 1), ("b", 2), ("b", 3), (None, 4)]
 INCOMING = [("a", 10), ("a", 11), ("c", 12), (None, 13)]

@@ -7,8 +7,8 @@ from tarn.quality.videos import CLEAN_VIDEOS, QUARANTINED_VIDEOS
 from tarn.sources.dataset import VIDEOS
 from tarn.videos import dashboard
 from tarn.videos.tables import MERGED_VIDEOS, loaded_videos, read_country
+from tests.storage import folders
 from tests.support import assert_same_rows, physical_plan
-from tests.test_lake import folders
 
 
 def test_a_first_load_keeps_every_row_and_a_country_is_read_alone(spark, awkward_dir, lake):

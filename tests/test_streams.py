@@ -15,9 +15,8 @@ from tarn.sources.csv_files import LARGE_FILE_SETTING
 from tarn.sources.dataset import COUNTY_DAYS, DELIVERIES, REGION_DAYS, VIDEO_FILE_COLUMNS, VIDEOS
 from tarn.sources.landing import stream_folder
 from tarn.streaming import deliveries, epidemic, runner, videos
+from tests.storage import deliver, in_new_session, stamped
 from tests.support import assert_matches_sql, assert_same_rows, settings
-from tests.test_lake import in_new_session
-from tests.test_loader import deliver, stamped
 
 LONG_AGO = 1_000_000_000
 STREAMED_TABLE = {

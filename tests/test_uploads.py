@@ -7,8 +7,8 @@ from tarn.sources.csv_files import BadFile
 from tarn.sources.dataset import REQUESTS
 from tarn.sources.lake import InvalidTableName
 from tests.datasets import frame, hours
+from tests.storage import folders
 from tests.support import assert_same_rows
-from tests.test_lake import folders
 
 
 @pytest.fixture
