@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.epidemic.series import daily_series
+from tarn.functions.dates import iso_day
 from tarn.functions.numbers import correlation, varies
 from tarn.operators.joins import broadcast_if_small
+from tarn.operators.ranking import current_rows
 from tarn.scratch import checkpoint
 from tarn.videos.columns import trending_day, with_category_name
 
@@ -16,8 +17,9 @@ def category_case_correlation(videos: DataFrame, categories: DataFrame, world_da
     A country's days are those with trending rows and a case count. On days without the category its share is
     zero; those days enter the moments by formula, so no grid of days and categories is built.
     """
+    reports = current_rows(world_days.withColumn("day", iso_day(F.col("report_date"))), ["day"])
     # One row per day: the calendar bounds its size.
-    cases = F.broadcast(daily_series(world_days, []).select(F.col("report_day").alias("day"), "new_cases").dropna())
+    cases = F.broadcast(reports.select("day", "new_cases").dropna())
     per_id = videos.groupBy("country", "trending_date", "category_id").count()
     counts = checkpoint(
         with_category_name(per_id, categories)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.epidemic.series import COUNTY, by_day, daily_series
+from tarn.epidemic.series import COUNTY, daily_series
 from tarn.functions.numbers import or_zero
+from tarn.operators.series import by_day
 from tarn.scratch import checkpoint
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.concurrency import for_each
-from tarn.epidemic.series import REGION, by_day, observations
+from tarn.epidemic.series import REGION, observations
 from tarn.functions.numbers import median_of, sum_or_zero
+from tarn.operators.series import by_day
 from tarn.scratch import checkpoint
 
 # K-means can settle in a poor optimum, so it is started from several seeds and the best fit is kept.

@@ -4,15 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.epidemic.dashboard import TOP_REGIONS, WORLD
-from tarn.epidemic.series import REGION, by_day, daily_series
+from tarn.epidemic.series import REGION, daily_series
 from tarn.functions.numbers import correlation, median_of, percentage, varies
 from tarn.operators.ranking import current_rows, top_per_group
+from tarn.operators.series import by_day
 
 
 def week_change(region_days: DataFrame) -> DataFrame:
     """Each region's latest figures, and its change in cases since its last report at least a week before."""
     reports = daily_series(region_days, REGION).dropna(subset="confirmed")
-    is_base = F.col("day_no") <= F.max("day_no").over(Window.partitionBy(*REGION)) - 7
+    whole_series = by_day(REGION).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_base = F.col("day_no") <= F.max("day_no").over(whole_series) - 7
     change = F.col("confirmed") - F.col("base_confirmed")
     return (
         reports.withColumn("base_day", F.when(is_base, F.col("report_day")))

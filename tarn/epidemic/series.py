@@ -1,17 +1,12 @@
-"""Clean daily series from delivered rows.
-
-A series has one row per place and day. Any window over one place is therefore bounded by the calendar, even if
-that place sent a third of all rows.
-"""
+"""Clean daily series of regions and counties, from their delivered rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.dates import iso_day
-from tarn.functions.rows import with_required
-from tarn.operators.ranking import current_rows
+from tarn.operators.series import current_days
 
 REGION = ("country_region",)
 COUNTY = ("state_name", "county")
@@ -21,16 +16,10 @@ def daily_series(rows: DataFrame, place: Sequence[str]) -> DataFrame:
     """The current row of each named place and valid ``report_day``, which is also given as ``day_no``."""
     for name in place:
         rows = rows.where(F.col(name).isNotNull())
-    dated = with_required(rows, "report_day", iso_day(F.col("report_date")))
-    return current_rows(dated, [*place, "report_day"]).withColumn("day_no", F.unix_date("report_day"))
+    return current_days(rows, place, "report_day", iso_day(F.col("report_date")))
 
 
 def observations(region_days: DataFrame) -> DataFrame:
     """Each region's daily ``new_cases``, without missing values and downward corrections."""
     series = daily_series(region_days, REGION)
     return series.where(F.col("new_cases") >= 0).select(*REGION, "report_day", "day_no", "new_cases")
-
-
-def by_day(place: Sequence[str]) -> WindowSpec:
-    """A place's series in order. Range frames on it count calendar days, whether reported or not."""
-    return Window.partitionBy(*place).orderBy("day_no")

@@ -1,8 +1,8 @@
 """Replaying the loads of a delivered table: what each one changed, and what the table held after it.
 
-Rows are first reduced to one per key and load. A key's window therefore holds at most one row per load,
-however often the key was repeated. A load's effect is the difference to the key's previous row, so the table
-is never rebuilt once per load.
+Rows are shuffled once, by key, and reduced to one per key and load. A key's window therefore holds at most one row
+per load, however often the key was repeated. A load's effect is the difference to the key's previous row, so the
+table is never rebuilt once per load.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tarn.functions.names import column, columns
 from tarn.functions.numbers import or_zero
+from tarn.functions.rows import hash_first
+from tarn.operators.groups import gather
 from tarn.operators.ordered import running_totals
 
 
@@ -73,14 +75,22 @@ def totals_as_of(rows: DataFrame, keys: Sequence[str], measures: Sequence[str])
 
 def _revisions(rows: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """One row per key and load: the tracked values ``before`` and ``after`` it, and the load's ``copies``."""
-    # One aggregate per column can be hashed in place, where one over the whole struct would need a sort.
-    first = F.struct(*(F.min_by(column(name), "row_ord").alias(name) for name in tracked))
+
+    def first_of_each_load(some: DataFrame) -> DataFrame:
+        # One aggregate per column can be hashed in place, where one over a whole struct would need a sort.
+        return some.groupBy(*columns(keys), "loaded_at").agg(
+            F.min("row_ord").alias("row_ord"),
+            F.sum("copies").alias("copies"),
+            *(F.min_by(column(name), "row_ord").alias(name) for name in tracked),
+        )
+
+    needed = rows.select(*columns([*keys, *tracked]), "loaded_at", "row_ord", F.lit(1).alias("copies"))
     return (
-        rows.groupBy(*columns(keys), "loaded_at")
-        .agg(first.alias("after"), F.count("*").alias("copies"))
+        first_of_each_load(gather(needed, keys, first_of_each_load))
+        .select(*columns(keys), "loaded_at", "copies", F.struct(*columns(tracked)).alias("after"))
         .withColumn("before", F.lag("after").over(_by_load(keys)))
     )
 
 
 def _by_load(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*columns(keys)).orderBy("loaded_at")
+    return Window.partitionBy(*hash_first(keys)).orderBy("loaded_at")

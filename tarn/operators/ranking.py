@@ -36,4 +36,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Order) -> Data
 
 def current_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row that counts for each key of a delivered table: the first one of the latest load."""
-    return first_per_key(rows, keys, [F.desc("loaded_at"), "row_ord"])
+    return first_per_key(rows, keys, newest_first())
+
+
+def newest_first() -> Order:
+    """The order in which a key's current row comes first."""
+    return [F.desc("loaded_at"), "row_ord"]

@@ -1,7 +1,7 @@
 """How videos move through the trending lists: where they appear, how soon, for how long and how fast they grow.
 
-Rows are reduced to one per video, country and day before any window over a video, so such a window is bounded
-by the calendar however often a video was delivered.
+A video that was delivered very often is reduced to one row per country and day before any window over it, so such
+a window never outgrows its task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 
 from tarn.operators.joins import broadcast_if_small
 from tarn.operators.ordered import rank_descending
-from tarn.operators.ranking import current_rows, first_per_key
+from tarn.operators.ranking import first_per_key
+from tarn.operators.series import by_day, current_days
 from tarn.scratch import checkpoint
-from tarn.videos.columns import publish_day, sightings, with_category_name
+from tarn.videos.columns import has_real_id, publish_day, sightings, trending_day, with_category_name
 
 VIDEO = ["country", "video_id"]
 VIDEO_DAY = [*VIDEO, "trending_day"]
 
 
+def trending_series(videos: DataFrame) -> DataFrame:
+    """The current row of each identifiable video, country and valid ``trending_day``, also given as ``day_no``."""
+    return current_days(videos.where(has_real_id()), VIDEO, "trending_day", trending_day())
+
+
 def country_reach(videos: DataFrame) -> DataFrame:
     """Per video: the countries and days on which it trended, where it did so first, and its peak views."""
     countries = F.sort_array(F.collect_set("country"))
@@ -79,41 +85,37 @@ def country_overlap(videos: DataFrame) -> DataFrame:
 
 def trending_runs(videos: DataFrame) -> DataFrame:
     """Each video's unbroken runs of trending days per country, and the ``days_away`` before each comeback."""
-    day_no = F.row_number().over(Window.partitionBy(*VIDEO).orderBy("trending_day"))
-    by_run = Window.partitionBy(*VIDEO).orderBy("first_day")
+    in_order = by_day(VIDEO)
     return (
-        sightings(videos)
-        .select(*VIDEO_DAY)
-        .distinct()
-        .withColumn("run", F.date_sub("trending_day", day_no))
-        .groupBy(*VIDEO, "run")
-        .agg(F.min("trending_day").alias("first_day"), F.max("trending_day").alias("last_day"))
-        .select(
-            *VIDEO,
-            F.row_number().over(by_run).alias("run_no"),
-            "first_day",
-            "last_day",
-            (F.datediff("last_day", "first_day") + 1).alias("run_days"),
-            (F.datediff("first_day", F.lag("last_day").over(by_run)) - 1).alias("days_away"),
+        trending_series(videos)
+        .withColumn("away", F.nullif(F.col("day_no") - F.lag("day_no").over(in_order) - 1, F.lit(0)))
+        .withColumn("run_no", F.count("away").over(in_order).cast("int") + 1)
+        .groupBy(*VIDEO, "run_no")
+        .agg(
+            F.min("trending_day").alias("first_day"),
+            F.max("trending_day").alias("last_day"),
+            F.count("*").cast("int").alias("run_days"),
+            F.max("away").alias("days_away"),
         )
     )
 
 
 def daily_view_growth(videos: DataFrame) -> DataFrame:
     """Views gained since each video's previous trending day, ranked among the country's videos of that day."""
-    by_day = Window.partitionBy(*VIDEO).orderBy("trending_day")
+    in_order = by_day(VIDEO)
     gains = (
-        current_rows(sightings(videos), VIDEO_DAY)
+        trending_series(videos)
         .where(F.col("views") >= 0)
         .select(
             *VIDEO_DAY,
-            F.datediff("trending_day", F.lag("trending_day").over(by_day)).alias("gap_days"),
-            (F.col("views") - F.lag("views").over(by_day)).alias("views_gained"),
+            F.datediff("trending_day", F.lag("trending_day").over(in_order)).alias("gap_days"),
+            (F.col("views") - F.lag("views").over(in_order)).alias("views_gained"),
         )
         .dropna(subset="gap_days")
         .withColumn("views_per_day", F.col("views_gained") / F.col("gap_days"))
     )
-    return rank_descending(gains, ["country", "trending_day"], "views_per_day", spread_by="video_id")
+    # Ranking samples its input before it sorts it; pinned down, the series are sorted only once.
+    return rank_descending(checkpoint(gains), ["country", "trending_day"], "views_per_day", spread_by="video_id")
 
 
 def time_to_trend(videos: DataFrame, categories: DataFrame) -> DataFrame:

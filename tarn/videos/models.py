@@ -4,16 +4,17 @@ from datetime import date, datetime
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import clamp, or_zero
-from tarn.operators.ranking import current_rows, first_per_key
+from tarn.operators.ranking import first_per_key
 from tarn.operators.regression import fit_linear
+from tarn.operators.series import by_day
 from tarn.operators.sketching import with_few_tasks
 from tarn.scratch import checkpoint
-from tarn.videos.columns import has_real_id, publish_day, sightings, with_known_category
-from tarn.videos.lifecycle import VIDEO, VIDEO_DAY
+from tarn.videos.columns import has_real_id, publish_day, with_known_category
+from tarn.videos.lifecycle import VIDEO, VIDEO_DAY, trending_series
 
 # Terms are hashed, so the model has a fixed size whatever the vocabulary.
 _TERM_BUCKETS = 2**16
@@ -56,16 +57,16 @@ def predict_next_day_views(videos: DataFrame, train_before: date) -> DataFrame:
     Growth fades with a video's age and tends to continue at its recent pace. A linear model of log growth on
     these two is fitted on the earlier days; without any, no growth is predicted.
     """
-    in_order = Window.partitionBy(*VIDEO).orderBy("trending_day")
+    in_order = by_day(VIDEO)
     days_listed = F.datediff("trending_day", F.first("trending_day").over(in_order))
     pace = F.log(F.col("views") / F.lag("views").over(in_order)) / F.datediff(
         "trending_day", F.lag("trending_day").over(in_order)
     )
     has_next_day = F.lead("trending_day").over(in_order) == F.date_add("trending_day", 1)
     cases = checkpoint(
-        current_rows(sightings(videos), VIDEO_DAY)
+        trending_series(videos)
         .where(F.col("views") > 0)
-        .select(*VIDEO_DAY, "views", F.datediff("trending_day", publish_day()).alias("age"))
+        .withColumn("age", F.datediff("trending_day", publish_day()))
         .select(
             *VIDEO_DAY,
             "views",

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tarn.operators import groups
 from tarn.plans import equivalent_sql
 from tarn.plans.catalog import JOBS
-from tests.support import SPREAD_OUT, assert_matches_sql, physical_plan, settings
+from tarn.sources.dataset import ROW_TABLES
+from tests.support import SPREAD_OUT, assert_matches_sql, assert_same_rows, physical_plan, settings
 
 SQL = equivalent_sql()
 
@@ -19,7 +21,9 @@ def test_sample_data(spark, sample_dir, job):
 
 
 @pytest.mark.parametrize("job", SQL)
-def test_awkward_data_over_many_tasks(spark, awkward_dir, job):
+def test_awkward_data_over_many_tasks(spark, awkward_dir, monkeypatch, job):
+    # So few rows must all be sampled for their hot groups to be found.
+    monkeypatch.setattr(groups, "SAMPLED_SHARE", 1.0)
     with settings(spark, SPREAD_OUT):
         assert_matches_sql(JOBS[job](spark, awkward_dir), SQL[job], awkward_dir)
 
@@ -31,6 +35,8 @@ def test_empty_tables(spark, empty_dir, job):
         assert_matches_sql(result, SQL[job], empty_dir)
     elif job == "files_to_covid_dashboard":
         assert_matches_sql(result, SQL["covid_dashboard_refresh"], empty_dir)
+    elif job == "files_to_row_tables":
+        assert_same_rows(result, [(table.name, 0, 0, None, None) for table in ROW_TABLES])
     elif job == "approx_profile_from_sample":
         assert {(row.sample_rows, row.null_share) for row in result.collect()} == {(0, None)}
     else:

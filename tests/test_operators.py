@@ -13,6 +13,7 @@ from tarn.ingest.partitions import PartitionedMerge
 from tarn.operators import joins
 from tarn.operators.box import box_statistics, outliers
 from tarn.operators.components import smallest_connected
+from tarn.operators.groups import gather
 from tarn.operators.joins import broadcast_if_small, with_group_summary
 from tarn.operators.ordered import rank_descending, row_numbers, running_totals, with_previous
 from tarn.operators.peeling import peel_outliers
@@ -92,6 +93,13 @@ def test_group_summary_spreads_a_hot_group(skewed, monkeypatch, limit):
     assert largest_share(result.where("key IS NULL")) < 0.6
 
 
+def test_only_hot_groups_are_thinned_before_they_are_gathered(spark):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, NULL, id % 1000) AS key", "id % 7 AS day")
+    gathered = gather(rows, ["key"], lambda hot: hot.distinct()).withColumn("task", F.spark_partition_id())
+    sizes = gathered.groupBy("key").agg(F.count("*"), F.count_distinct("task"))
+    assert_same_rows(sizes, [(None, 7, 1), *((key, 60, 1) for key in range(1000))])
+
+
 def test_only_small_tables_are_broadcast(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     assert "Broadcast" in physical_plan(skewed.join(broadcast_if_small(spark.range(10)), "id"))

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tarn.operators import groups
 from tarn.plans.catalog import JOBS
+from tarn.scratch import checkpoint
+from tarn.sources import csv_files
 from tests.support import physical_plan
 
 
@@ -29,6 +32,7 @@ def scanned_columns(plan: str) -> set[str]:
         ("video_summary", "country category_id category_name views likes comment_count"),
         ("county_new_cases", "row_ord loaded_at county state_name report_date confirmed"),
         ("reconcile_provinces", "row_ord loaded_at report_date country_region province_state confirmed"),
+        ("upsert_videos", "row_ord loaded_at country video_id trending_date title views"),
         ("lake_overview", ""),
     ],
 )
@@ -57,16 +61,26 @@ def test_top_rows_need_no_sort_or_shuffle(plan_of, job):
 
 
 @pytest.mark.parametrize("job", ["top_videos_by_views", "county_new_cases", "time_to_trend", "case_death_lag"])
-def test_hot_groups_are_cut_down_before_the_first_shuffle(plan_of, job):
-    used = operators(plan_of(job))
+def test_hot_groups_are_cut_down_before_the_first_shuffle(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(groups, "SAMPLED_SHARE", 1.0)
+    used = operators(physical_plan(JOBS[job](spark, awkward_dir)))
     assert used.index("WindowGroupLimit") < used.index("Exchange")
 
 
 @pytest.mark.parametrize("job", ["county_new_cases", "trending_runs", "case_death_lag", "detect_epidemic_waves"])
-def test_steps_on_a_series_share_one_shuffle_after_deduplication(plan_of, job):
-    assert operators(plan_of(job)).count("Exchange") == 2
+def test_deduplication_and_all_steps_on_a_series_share_one_shuffle_and_sort(plan_of, job):
+    used = operators(plan_of(job))
+    assert used.count("Exchange") == used.count("Sort") == 1
 
 
 @pytest.mark.parametrize("job", ["validate_landing_files", "read_video_records", "widened_table_schemas"])
-def test_files_are_split_once_and_in_arrow_batches(plan_of, job):
-    assert [name for name in operators(plan_of(job)) if re.search("Python|Pandas|Arrow", name)] == ["ArrowEvalPython"]
+def test_files_are_split_once_and_in_arrow_batches(plan_of, monkeypatch, job):
+    used = []
+
+    def note_and_checkpoint(rows):
+        used.extend(operators(physical_plan(rows)))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(csv_files, "checkpoint", note_and_checkpoint)
+    used.extend(operators(plan_of(job)))
+    assert [name for name in used if re.search("Python|Pandas|Arrow", name)] == ["ArrowEvalPython"]
