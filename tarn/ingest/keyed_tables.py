@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tarn.concurrency import for_each
 from tarn.functions.dates import month_label, utc_day
-from tarn.functions.names import column, columns, distinct_column_names
+from tarn.functions.names import column, distinct_column_names
 from tarn.functions.rows import KEY_HASH, hash_first
 from tarn.functions.text_values import convert, kinds_held, parse, type_for
 from tarn.ingest.feeds import Feed

@@ -87,13 +87,14 @@ def test_a_sample_has_its_size_is_even_and_does_not_depend_on_partitioning(spark
 
 
 def test_a_sample_from_files_needs_only_the_files_with_a_drawn_row(spark, tmp_path):
-    spark.range(4000, numPartitions=20).withColumn("text", F.lit("x")).write.parquet(str(tmp_path / "rows"))
-    rows = spark.read.parquet(str(tmp_path / "rows"))
+    folder = tmp_path / "100% of the rows"
+    spark.range(4000, numPartitions=20).withColumn("text", F.lit("x")).write.parquet(str(folder))
+    rows = spark.read.parquet(str(folder))
     drawn = uniform_sample(rows.select("*", "_metadata.file_name"), 5, "id").collect()
     sample = sample_from_files(rows, 5, "id")
 
     # The other files are corrupted on purpose, so that opening one would fail.
-    for path in (tmp_path / "rows").glob("part-*"):
+    for path in folder.glob("part-*"):
         if path.name not in {row.file_name for row in drawn}:
             path.write_bytes(b"not Parquet")
     assert_same_rows(sample, [row[:2] for row in drawn])
