@@ -168,9 +168,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _new_session() -> SparkSession:
-    return (
+    spark = (
         SparkSession.builder.appName("tarn")
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
