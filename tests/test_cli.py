@@ -1,6 +1,9 @@
 """From CSV files to both dashboards on the command line. The files are made up."""
 
+from pathlib import Path
+
 from tarn.cli import main
+from tarn.plans.catalog import JOBS
 from tests.storage import deliver
 
 REGIONS = b"""Country/Region,Population,TotalCases,TotalDeaths,TotalRecovered,ActiveCases
@@ -49,6 +52,11 @@ def test_load_analyse_upload_and_drop(spark, tmp_path, capsys):
     assert "day_wise" not in capsys.readouterr().out
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name, job in JOBS.items() if f"`{name}` | {job.__doc__.splitlines()[0]}" not in readme] == []
+
+
 def test_a_job_keeps_its_tables_in_the_given_lake(sample_dir, lake):
     assert main(["run", "region_version_history", sample_dir, "--lake", lake.path]) == 0
     assert lake.tables() == ["region_history"]
