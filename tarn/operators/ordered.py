@@ -55,6 +55,18 @@ def with_previous(rows: DataFrame, by: Sequence[str], order_by: Order, fields: S
     return _finish(pieces, ends, F.last("last").over(_earlier_slices()), {"previous": previous})
 
 
+def with_latest(rows: DataFrame, by: Sequence[str], order_by: Order, value: Column) -> DataFrame:
+    """Add ``latest``: the last ``value`` that is not null among the group's rows up to this one."""
+    pieces = _sliced(rows, by, order_by)
+    # Only the first group of a slice can take a carry, and only the last can give one.
+    bounds = pieces.groupBy("_slice").agg(F.array(F.min("_group"), F.max("_group")).alias("_outer"))
+    outer = pieces.join(F.broadcast(bounds), "_slice").where(F.array_contains("_outer", F.col("_group")))
+    ends = outer.groupBy(*_PIECE).agg(F.max_by(value, F.when(value.isNotNull(), F.col("_place"))).alias("last"))
+    so_far = _within_piece().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.coalesce(F.last(value, ignorenulls=True).over(so_far), "_carry")
+    return _finish(pieces, ends, F.last("last", ignorenulls=True).over(_earlier_slices()), {"latest": latest})
+
+
 def rank_descending(rows: DataFrame, by: Sequence[str], value: str, spread_by: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of the group's rows with a greater ``value``, which must not be null.
 
