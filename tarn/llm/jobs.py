@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.llm.decontamination import find_leaks
+from tarn.llm.embedding_duplicates import near_duplicate_vectors
 from tarn.llm.language import identify_language, learn_profiles
+from tarn.llm.lm_scoring import score_texts
+from tarn.llm.main_text import extract_main_text
 from tarn.llm.mixing import plan_mix, share_targets, source_sizes
 from tarn.llm.near_duplicates import Similarity, near_duplicate_groups
-from tarn.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from tarn.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from tarn.llm.toxicity import learn_toxicity, score_toxicity
 from tarn.llm.words import word_count
 from tarn.operators.ordered import row_numbers
@@ -29,6 +32,13 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(DOCUMENTS.read_as_stored(spark, data_dir), Similarity(threshold=0.85))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article as plain text, without its site's template."""
+    extracted = extract_main_text(PAGES.read_as_stored(spark, data_dir))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "template_blocks", "furniture_blocks")
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document go into a mix as large as the corpus."""
     plan = weighted_mix(DOCUMENTS.read_as_stored(spark, data_dir))
@@ -43,11 +53,21 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group among the vectors of its label, at a cosine of 0.98."""
+    return near_duplicate_vectors(EMBEDDINGS.read_as_stored(spark, data_dir), threshold=0.98)
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, verbatim or edited, with the item and the aligned passage."""
     return find_leaks(DOCUMENTS.read_as_stored(spark, data_dir), BENCHMARK.read_as_stored(spark, data_dir))
 
 
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a trigram model of six sevenths of them. The rest are held out."""
+    return score_texts(DOCUMENTS.read_as_stored(spark, data_dir).withColumn("held_out", _in_fold(2, of=7)))
+
+
 def weighted_mix(docs: DataFrame) -> DataFrame:
     """Plan a mix of as many words as ``docs`` have, with ``SOURCE_WEIGHTS`` by name and the null source last."""
     sizes = spill(docs.select("doc_id", F.col("source").cast("string"), word_count().alias("size")))
