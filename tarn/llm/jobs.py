@@ -1,5 +1,7 @@
 """Ready-to-run corpus jobs. Each takes ``(spark, data_dir)`` and applies one operator to a whole table."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tarn.scratch import spill
 
 # The weights of the sources in the order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
+# The result of ``minhash_near_dedup`` by brute force, in DuckDB SQL.
+NEAR_DUPLICATE_GROUPS_SQL = (resources.files(__package__) / "sql/near_duplicate_groups.sql").read_text(encoding="utf-8")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ _PAGE_BYTES = 200
 @dataclass(frozen=True)
 class TemplateRule:
     """A template's substrings have ``min_tokens`` or fill a block, and are shared by ``min_pages`` witnesses and by
-    more than ``page_share`` of them. Within a declared article it takes one page more, and nearly all of them. Without
+    more than ``page_share`` of them. Within a declared article it takes twice as many, and nearly all of them. Without
     ``trust_markup``, repetition alone decides.
     """
 
@@ -130,7 +130,7 @@ def _template_blocks(
     is_witness = sums_between(words * ~on_two_pages, page_offsets) > _OWN_SHARE * sums_between(words, page_offsets)
 
     support, in_article = repeats.support(page_of_token, is_witness), roles == ARTICLE
-    min_pages = rule.min_pages + in_article
+    min_pages = rule.min_pages * (1 + in_article)
     most_pages = 1 + np.floor(is_witness.sum() * np.maximum(rule.page_share, in_article * _NEARLY_ALL))
     repeated = covered(support, min_pages)
 
