@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from tarn.sources.dataset import CATEGORIES, DELIVERIES, REQUESTS, ROW_TABLES
 
+ALL_TABLES = (*ROW_TABLES, CATEGORIES, DELIVERIES, REQUESTS)
+
 # Keeps small inputs spread over many tasks and joins them by shuffle, as large inputs would be.
 SPREAD_OUT = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -39,9 +41,9 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-def run_sql(statement: str, data_dir) -> pa.Table:
+def run_sql(statement: str, data_dir, tables=ALL_TABLES) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in (*ROW_TABLES, CATEGORIES, DELIVERIES, REQUESTS):
+        for table in tables:
             path = Path(table.path(data_dir))
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
         return pa.table(connection.sql(statement).arrow())
@@ -64,8 +66,8 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir):
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+def assert_matches_sql(result: DataFrame, statement: str, data_dir, tables=ALL_TABLES):
+    actual, expected = result.toArrow(), run_sql(statement, data_dir, tables)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, expected)
 
