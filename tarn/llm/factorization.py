@@ -17,7 +17,7 @@ _INITIAL_SPREAD = 0.05
 # Adam's decay rates for the mean and the mean square of the gradient.
 _DECAYS = 0.9, 0.999
 # The precisions of the Gaussian priors. Pairs are held back more, so that they explain only what weights cannot.
-_WEIGHT_PRECISION, _FACTOR_PRECISION = 0.02, 1.0
+_WEIGHT_PRECISION, _FACTOR_PRECISION = 0.5, 1.0
 
 
 @dataclass(frozen=True)
@@ -72,22 +72,25 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    rows: SparseRows, labels: np.ndarray, importance: np.ndarray, width: int, rank: int
+    rows: SparseRows, labels: np.ndarray, importance: np.ndarray, prior_weights: np.ndarray, rank: int
 ) -> FactorizationMachine:
-    """Minimise the logistic loss with Adam on seeded mini-batches, so that the same rows give the same model."""
+    """Minimise the logistic loss with Adam on seeded mini-batches, so that the same rows give the same model.
+
+    Weights start from ``prior_weights`` and are drawn back to them, factors to 0.
+    """
     random = np.random.default_rng(0)
-    parameters = [np.zeros(1), np.zeros(width), random.normal(0, _INITIAL_SPREAD, (rank, width))]
+    parameters = [np.zeros(1), prior_weights.copy(), random.normal(0, _INITIAL_SPREAD, (rank, len(prior_weights)))]
     machine = FactorizationMachine(*parameters)
-    shrinkages = np.array([0, _WEIGHT_PRECISION, _FACTOR_PRECISION]) / len(labels)
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     importance = importance / importance.mean()
 
     for step in range(1, _STEPS + 1):
         batch = random.integers(len(labels), size=_BATCH_ROWS)
         gradients = machine.gradients(rows.take(batch), labels[batch], importance[batch])
+        gradients[1] += _WEIGHT_PRECISION * (machine.weights - prior_weights) / len(labels)
+        gradients[2] += _FACTOR_PRECISION * machine.factors / len(labels)
         rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - _DECAYS[1] ** step) / (1 - _DECAYS[0] ** step)
-        for values, gradient, shrinkage, mean, square in zip(parameters, gradients, shrinkages, means, squares):
-            gradient = gradient + shrinkage * values
+        for values, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += (1 - _DECAYS[0]) * (gradient - mean)
             square += (1 - _DECAYS[1]) * (gradient**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)

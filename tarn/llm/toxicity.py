@@ -32,7 +32,7 @@ class TermFeatures:
         terms = np.union1d(cues, context)
         self.width = len(terms)
         self._index = HashIndex(terms)
-        self._is_context = ~np.isin(terms, cues)
+        self.is_context = ~np.isin(terms, cues)
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct features of all texts, and the offsets of the texts among them."""
@@ -42,7 +42,7 @@ class TermFeatures:
         return pairs.astype(np.int32), offsets_of(np.bincount(pairs >> 32, minlength=len(texts)))
 
     def rows(self, features: np.ndarray, offsets: np.ndarray) -> SparseRows:
-        is_context = self._is_context[features]
+        is_context = self.is_context[features]
         share = np.maximum(np.diff(offsets_of(is_context)[offsets]), 1).astype(np.float32) ** -0.5
         return SparseRows(features, np.where(is_context, np.repeat(share, np.diff(offsets)), 1), offsets)
 
@@ -91,7 +91,8 @@ def learn_toxicity(
 
     data, offsets = bytes_of(table["features"])
     rows, toxic = features.rows(data.view(np.int32), offsets // 4), table["toxic"].to_numpy()
-    return ToxicityModel(features, fit_machine(rows, toxic, (totals / sampled)[toxic], features.width, rank))
+    prior = _log_ratios(rows, toxic, features.width) * ~features.is_context
+    return ToxicityModel(features, fit_machine(rows, toxic, (totals / sampled)[toxic], prior, rank))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -113,6 +114,18 @@ def _constant_model(odds: float) -> ToxicityModel:
     return ToxicityModel(TermFeatures(none, none), FactorizationMachine(np.log([odds]), np.empty(0), np.empty((0, 0))))
 
 
+def _log_ratios(rows: SparseRows, toxic: np.ndarray, width: int) -> np.ndarray:
+    """What each term says on its own: how much more often it occurs in toxic texts than in clean ones.
+
+    Insults come in company, so the loss alone would be content with weights too small for any one of them to count.
+    """
+    label_of_entry, shares = np.repeat(toxic, np.diff(rows.offsets)), []
+    for label in (0, 1):
+        having = np.bincount(rows.features[label_of_entry == label], minlength=width)
+        shares.append(having / np.count_nonzero(toxic == label) + 1 / len(toxic))
+    return np.log(shares[1] / shares[0])
+
+
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """The sampled labels are bounded, so they go to the texts, and only the sampled texts are shuffled."""
     clean, toxic = (
