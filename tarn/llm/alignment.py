@@ -13,7 +13,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
 
 
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The highest score of the table with its row and column; of equal ones, the first."""
+    """The highest score of the table with its row and column; of equal ones, the first in the passage."""
     gaps = GAP * np.arange(1, len(passage) + 1)
     row, best = np.zeros(len(passage) + 1, np.int64), (0, 0, 0)
     for number, word in enumerate(item, 1):
@@ -21,6 +21,6 @@ def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
         # Gaps along the row chain from cell to cell. With their cost added back, that is a running maximum.
         row[1:] = np.maximum.accumulate(from_above + gaps) - gaps
         column = int(row.argmax())
-        if row[column] > best[0]:
+        if (row[column], -column) > (best[0], -best[2]):
             best = int(row[column]), number, column
     return best
