@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarn.concurrency import for_each
 from tarn.epidemic import dashboard as epidemic_dashboard
 from tarn.epidemic.tables import loaded_rows
 from tarn.ingest import uploads
@@ -18,9 +19,9 @@ from tarn.ingest.keyed_tables import without_lineage
 from tarn.ingest.row_tables import write_row_tables
 from tarn.operators.profile import preview, profile_table, stack
 from tarn.plans.catalog import JOBS
-from tarn.quality.overview import profile_lake
+from tarn.quality.overview import preview_lake, profile_lake
 from tarn.sources.csv_files import BadFile
-from tarn.sources.dataset import CATEGORIES, REGION_TOTALS, ROW_TABLES, WORLD_DAYS
+from tarn.sources.dataset import CATEGORIES, REGION_TOTALS, WORLD_DAYS
 from tarn.sources.lake import InvalidTableName, Lake, TableNotFound
 from tarn.sources.landing import read_folder
 from tarn.streaming.deliveries import watch_landing
@@ -71,9 +72,10 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 
 def _describe(spark: SparkSession, options: argparse.Namespace) -> Results:
-    """show a table's first rows, column types and missing values, or the columns of all tables"""
+    """show the first rows, column types and missing values of a table, or of all tables"""
     lake = Lake.open(spark, options.lake)
     if options.table is None:
+        yield "preview", preview_lake(lake)
         yield "columns", profile_lake(lake)
     else:
         table = without_lineage(lake.read(options.table))
@@ -100,6 +102,14 @@ def _drop(spark: SparkSession, options: argparse.Namespace) -> Results:
     yield "tables", lake.overview()
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """fold the segments of all keyed tables, which makes reading them cheaper"""
+    lake = Lake.open(spark, options.lake)
+    with exclusive_run(lake):
+        for_each(spark, lake.compact, lake.tables())
+    yield "tables", lake.overview()
+
+
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> Results:
     """list the folders with replaced and dropped data, which the lake no longer needs"""
     lake = Lake.open(spark, options.lake)
@@ -123,9 +133,9 @@ def _dataset(spark: SparkSession, options: argparse.Namespace) -> Results:
     """write all records in the corona and youtube folders, unmerged, as a new dataset for the named jobs"""
     folders = [feed.folder for feed in feeds_in(spark, options.landing)]
     deliveries = [read_folder(spark, f"{options.landing}/{folder}", folder) for folder in folders]
-    write_row_tables(reduce(DataFrame.unionByName, deliveries), options.data)
+    tables = write_row_tables(reduce(DataFrame.unionByName, deliveries), options.data)
     standard_categories(spark).coalesce(1).write.parquet(CATEGORIES.path(options.data))
-    yield "tables", stack({table.name: table.read(spark, options.data).groupBy().count() for table in ROW_TABLES})
+    yield "tables", stack({name: rows.groupBy().count() for name, rows in tables.items()})
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -156,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_describe, "lake").add_argument("table", nargs="?")
     add(_upload, "lake", "file").add_argument("table", nargs="?")
     add(_drop, "lake", "table")
+    add(_compact, "lake")
     add(_superseded, "lake")
     add(_videos, "lake").add_argument("countries", nargs="*", default=COUNTRIES)
     add(_epidemic, "lake")

@@ -72,22 +72,22 @@ def is_source_file(feeds: Sequence[Feed] = FEEDS) -> Column:
     return F.col("folder").isin([feed.folder for feed in feeds]) & F.col("file_name").endswith(_SUFFIX)
 
 
-def source_files(
-    deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS, profile: bool = False, folder: str | None = None
-) -> CsvFiles:
-    """The deliveries that feed a table, each with its ``table_name``."""
-    return delivered_files(deliveries.where(is_source_file(feeds)), feeds, profile, folder)
+def fed_table(feeds: Sequence[Feed] = FEEDS) -> Column:
+    """The name, valid or not, of the table that a delivery feeds; null if it is no source file."""
+    prefix = F.coalesce(*(F.when(F.col("folder") == feed.folder, feed.table_prefix) for feed in feeds))
+    return F.when(is_source_file(feeds), F.concat(prefix, F.lower(F.replace("file_name", F.lit(_SUFFIX), F.lit("")))))
+
 
+def source_files(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS, **options) -> CsvFiles:
+    """The deliveries that feed a table, each with its ``table_name``. The options are those of ``CsvFiles``."""
+    return delivered_files(deliveries.where(is_source_file(feeds)), feeds, **options)
 
-def delivered_files(
-    deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS, profile: bool = False, folder: str | None = None
-) -> CsvFiles:
+
+def delivered_files(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS, **options) -> CsvFiles:
     """All deliveries. Those that feed no table have a null ``table_name``, and are measured but not parsed."""
-    prefix = F.coalesce(*(F.when(F.col("folder") == feed.folder, feed.table_prefix) for feed in feeds))
-    table_name = F.concat(prefix, F.lower(F.replace("file_name", F.lit(_SUFFIX), F.lit(""))))
-    named = deliveries.withColumn("table_name", F.when(is_source_file(feeds), table_name))
+    named = deliveries.withColumn("table_name", fed_table(feeds))
     falls_back = F.col("folder").isin([feed.folder for feed in feeds if feed.latin1_fallback])
-    return CsvFiles(named, falls_back, profile, folder, skip=F.isnull("table_name"))
+    return CsvFiles(named, falls_back, skip=F.isnull("table_name"), **options)
 
 
 def with_status(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.ingest.feeds import FEEDS, Feed
-from tarn.ingest.loader import load_folder, with_table_sizes
+from tarn.ingest.loader import MISFITS, load_folder, with_table_sizes
+from tarn.scratch import scratch_scope
 from tarn.sources.csv_files import BadFile
 from tarn.sources.filesystem import Location, OwnedLocation
 from tarn.sources.lake import Hidden, Lake
@@ -42,13 +43,15 @@ def run_ingestion(
     """Load the epidemic folder and, once that has succeeded, the video folder; return what each file did.
 
     Each folder's report is added to the lake's ``INGESTION_LOG``, and deliveries found there are not read again
-    unless ``reload`` is set. A failed load is safe to repeat and is tried ``retries`` more times. A bad file is
-    skipped, or with ``strict`` stops the run at once.
+    unless ``reload`` is set or their table is gone. So a dropped table comes back whole, and so does one whose name an
+    upload had taken. A failed load is safe to repeat and is tried ``retries`` more times. A bad file is skipped, or
+    with ``strict`` stops the run at once.
     """
     run = {"run_id": F.lit(uuid.uuid4().hex), "run_started_at": F.lit(datetime.now(timezone.utc))}
 
+    @scratch_scope()
     def load(feed: Feed, only_new: bool) -> None:
-        known = lake.read(INGESTION_LOG).where(F.col("folder") == feed.folder).select("file_id") if only_new else None
+        known = _settled_files(lake, feed) if only_new else None
         report = load_folder(spark, f"{landing_root}/{feed.folder}", lake, feed, strict, skip=known)
         report = with_table_sizes(report, lake, feed)
         lake.append(INGESTION_LOG, report.withColumns({"folder": F.lit(feed.folder), **run}))
@@ -99,6 +102,12 @@ def exclusive_run(lake: Lake, lease: timedelta = LEASE) -> Iterator[None]:
         claim.remove()
 
 
+def _settled_files(lake: Lake, feed: Feed) -> DataFrame:
+    """The logged files that are unsound in themselves, or whose table is still there."""
+    is_settled = ~F.col("reason").isin(*MISFITS) | F.col("table_name").isin(lake.tables())
+    return lake.read(INGESTION_LOG).where((F.col("folder") == feed.folder) & is_settled).select("file_id")
+
+
 def _with_retries(action: Callable[[], None], retries: int, delay: timedelta) -> None:
     for tries_left in range(retries, 0, -1):
         try:

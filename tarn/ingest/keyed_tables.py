@@ -5,59 +5,56 @@ from, and the ``first`` delivery that had its key. Rows are ranked by it, so the
 deliveries were spread over runs. What later runs must know about the columns is kept in the schema's metadata,
 and is thus published together with the rows.
 
-A table is partitioned by ``_first_month``, in which a key arrived. Deliveries mostly revise recent videos and days,
-so a load rewrites the last month or two however long the table's history is.
+A load adds its winners as a segment and leaves the stored rows alone, unless it has to widen a column.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarn.concurrency import for_each
-from tarn.functions.dates import month_label, utc_day
 from tarn.functions.names import column, distinct_column_names
-from tarn.functions.rows import KEY_HASH, hash_first
+from tarn.functions.rows import KEY_HASH
 from tarn.functions.text_values import convert, kinds_held, parse, type_for
 from tarn.ingest.feeds import Feed
-from tarn.ingest.partitions import PartitionedMerge
 from tarn.operators.profile import stack
 from tarn.sources.dataset import DELIVERY_COLUMNS
 from tarn.sources.lake import Lake
+from tarn.sources.segments import SEGMENT, MergeRule
 
 SOURCE = "_source"
-FIRST_MONTH = "_first_month"
-LINEAGE = (SOURCE, FIRST_MONTH)
 
-_IS_NEW = "_is_new"
-_WINNER = "_winner"
 _DELIVERY_FIELDS = "arrived_at timestamp, file_id bigint"
 _SOURCE_TYPE = f"struct<{_DELIVERY_FIELDS}, record_no bigint, first struct<{_DELIVERY_FIELDS}>>"
 
 
 @dataclass(frozen=True)
 class TableShape:
-    """The kinds of value held under each header name, in column order, and the delivery that began the table."""
+    """The kinds of value held under each header name, in column order, and the delivery that began the table.
+
+    That delivery has the id ``created_by`` and arrived ``created_at``, in microseconds since 1970.
+    """
 
     kinds: Mapping[str, int]
     folder: str
     created_by: int
+    created_at: int
 
     @classmethod
     def of(cls, schema: StructType) -> "TableShape | None":
         """The shape of a stored table; none if it was not loaded from a feed."""
-        if SOURCE not in schema.names or "created_by" not in schema[SOURCE].metadata:
+        if SOURCE not in schema.names or "created_at" not in schema[SOURCE].metadata:
             return None
         noted = schema[SOURCE].metadata
-        return cls(dict(zip(noted["header"], noted["kinds"])), noted["folder"], noted["created_by"])
+        return cls(dict(zip(noted["header"], noted["kinds"])), noted["folder"], noted["created_by"], noted["created_at"])
 
     @property
     def metadata(self) -> dict:
         kinds = [int(kinds) for kinds in self.kinds.values()]
-        return {"header": list(self.kinds), "kinds": kinds, "folder": self.folder, "created_by": self.created_by}
+        return {**vars(self), "header": list(self.kinds), "kinds": kinds}
 
     @property
     def types(self) -> dict[str, str]:
@@ -66,52 +63,44 @@ class TableShape:
     @property
     def column_names(self) -> dict[str, str]:
         """The stored column for each header name. They differ only where Spark cannot use the header name."""
-        reserved = [*LINEAGE, KEY_HASH, _IS_NEW, _WINNER]
-        return dict(zip(self.kinds, distinct_column_names(list(self.kinds), reserved)))
+        return dict(zip(self.kinds, distinct_column_names(list(self.kinds), [SOURCE, SEGMENT, KEY_HASH])))
+
+    def begins_before(self, other: "TableShape") -> bool:
+        return (self.created_at, self.created_by) < (other.created_at, other.created_by)
 
     def widened(self, seen: Mapping[str, int]) -> "TableShape":
         return replace(self, kinds={name: kinds_held(kinds | seen[name]) for name, kinds in self.kinds.items()})
 
 
-def latest_records(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest_record(keys: Sequence[str]) -> MergeRule:
     """Per key, the first record of the latest delivery that has the key, according to ``_source``.
 
-    The aggregation's map side already reduces a hot key to one row per task.
+    A record that is loaded again replaces its stored self, whose text a narrower type may have respelled.
     """
-    return candidates.groupBy(*hash_first(keys)).agg(_winner().alias(_WINNER)).select(f"{_WINNER}.*")
+    precedence = [f"{SOURCE}.arrived_at", f"{SOURCE}.file_id", f"-{SOURCE}.record_no"]
+    return MergeRule(keys, precedence, {f"{SOURCE}.first": f"min({SOURCE}.first)"})
 
 
 def stage_merge(lake: Lake, table: str, records: DataFrame, shape: TableShape, feed: Feed) -> Callable[[], None]:
     """Stage a table's merge with ``records`` and return the step that publishes it.
 
-    There must be one record per key, with ``_source`` and with ``fields`` in sorted header order.
+    There must be one record per key, with ``_source`` and with ``fields`` in sorted header order. A stored table with
+    other header names is replaced.
     """
-
-    def stage(rows: DataFrame) -> None:
-        lake.stage(table, rows.drop(_IS_NEW).withMetadata(SOURCE, shape.metadata), FIRST_MONTH)
-
-    batch = _typed(records, shape, feed)
-    if not lake.exists(table):
-        stage(batch)
-        return partial(lake.publish, table)
-
-    stored, new = lake.read(table), batch.withColumn(_IS_NEW, F.lit(True))
-    keys = [shape.column_names[name] for name in feed.key_of(table)] or [SOURCE]
-    if TableShape.of(stored.schema) != shape:
-        # All of a table's files must have the same types, so widening a column rewrites every partition.
-        old = read_columns(stored, shape.types, LINEAGE).toDF(*batch.columns).withColumn(_IS_NEW, F.lit(False))
-        stage(_merged(old.union(new), keys))
-        return partial(lake.publish, table)
-
-    merge = PartitionedMerge(keys, FIRST_MONTH, partial(_merged, keys=keys))
-    rows, months = merge.rewritten(stored.withColumn(_IS_NEW, F.lit(False)), new)
-    stage(rows)
-    return partial(lake.publish_partitions, table, months)
+    rule = latest_record([shape.column_names[name] for name in feed.key_of(table)] or [SOURCE])
+    rows = _typed(records, shape, feed)
+    lake.recover(table)
+    before = TableShape.of(lake.read_stored(table).schema) if lake.exists(table) else None
+    if before and before != shape and before.kinds.keys() == shape.kinds.keys():
+        # All of a table's files must have the same types, so widening a column rewrites it.
+        old = read_columns(lake.read(table), shape.types, [SOURCE]).toDF(*rows.columns)
+        rows = rule.reduce(rule.as_segment(old, 0).union(rule.as_segment(rows, 1))).drop(SEGMENT)
+    return lake.stage_merge(table, rows.withMetadata(SOURCE, shape.metadata), rule, anew=before != shape)
 
 
 def without_lineage(table: DataFrame) -> DataFrame:
     """A table as its users delivered it. In one that no feed loaded, no column is lineage, whatever its name."""
-    return table.drop(*LINEAGE) if TableShape.of(table.schema) else table
+    return table.drop(SOURCE) if TableShape.of(table.schema) else table
 
 
 def read_columns(table: DataFrame, types: Mapping[str, str], then: Sequence[str] = ()) -> DataFrame:
@@ -168,22 +157,8 @@ def _typed(records: DataFrame, shape: TableShape, feed: Feed) -> DataFrame:
         # An inferred type holds every value, so their spelling needs no second check.
         return F.expr(f"CAST(fields[{position[name]}] AS {data_type})")
 
-    first_month = month_label(utc_day(F.col(f"{SOURCE}.first.arrived_at")))
     values = [value(name, data_type) for name, data_type in shape.types.items()]
-    return records.select(*values, SOURCE, first_month).toDF(*shape.column_names.values(), *LINEAGE)
-
-
-def _merged(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The winners among stored and new rows. A key stays in the partition where it was first stored."""
-    # A record that is loaded again replaces its stored self, whose text a narrower type may have respelled.
-    winner = _winner(_IS_NEW).withField(FIRST_MONTH, F.min_by(FIRST_MONTH, _IS_NEW))
-    return rows.groupBy(*hash_first(keys)).agg(winner.alias(_WINNER)).select(f"{_WINNER}.*")
-
-
-def _winner(*tiebreak: str) -> Column:
-    precedence = ", ".join([f"{SOURCE}.arrived_at", f"{SOURCE}.file_id", f"-{SOURCE}.record_no", *tiebreak])
-    winner = F.max_by(F.struct("*"), F.expr(f"struct({precedence})"))
-    return winner.withField(f"{SOURCE}.first", F.min(f"{SOURCE}.first"))
+    return records.select(*values, SOURCE).toDF(*shape.column_names.values(), SOURCE)
 
 
 def _null(data_type: str) -> Column:

@@ -1,19 +1,20 @@
 """Loading deliveries of CSV files into keyed, deduplicated tables, one per file name.
 
-However many files there are, a load takes two passes over them and merges each table once:
+However many files there are, a load parses each of them once and merges each table once:
 
-1. check and profile all files, then fix each table's columns from its stored version or its first sound file,
+1. parse and profile all files, then fix each table's columns from its stored version or its first sound file,
    and widen their types;
 2. deduplicate the records of all accepted files in one shuffle, and stage the winners by table;
-3. merge the tables side by side, and publish them when all are complete.
+3. write each table's winners as its next segment, and publish them when all are complete.
 
 Only headers and types, one row per table or column, ever leave the executors.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,21 +26,24 @@ from tarn.ingest.feeds import (
     EPIDEMIC_FEED,
     VIDEO_FEED,
     Feed,
-    baselines,
+    fed_table,
     has_header,
     positions_in_header,
     source_files,
     with_status,
 )
-from tarn.ingest.keyed_tables import SOURCE, TableShape, latest_records, read_feed, stage_merge
+from tarn.ingest.keyed_tables import SOURCE, TableShape, latest_record, read_feed, stage_merge
 from tarn.operators.ordered import running_totals
-from tarn.scratch import spill, working_folder
+from tarn.scratch import checkpoint, spill, working_folder
 from tarn.sources.csv_files import BadFile, data_records, fields_at
 from tarn.sources.lake import Lake
 from tarn.sources.landing import read_folder
 
 logger = logging.getLogger(__name__)
 
+# Why a file that is sound in itself may be skipped.
+MISFITS = NAME_TAKEN, OTHER_COLUMNS = "name_taken", "other_columns"
+
 _MIN_WRITER_BYTES = 16 * 1024 * 1024
 
 
@@ -65,36 +69,26 @@ def load_folder(
     spark: SparkSession, path: str, lake: Lake, feed: Feed, strict: bool = False, skip: DataFrame | None = None
 ) -> DataFrame:
     """``load_deliveries`` of the files in ``path``, without those whose ``file_id`` is in ``skip``."""
-    with working_folder(spark, "deliveries") as copies:
-        return load_deliveries(read_folder(spark, path, feed.folder, skip, copies), lake, feed, strict)
+    listing = partial(read_folder, spark, path, feed.folder)
+    return load_deliveries(listing(skip), lake, feed, strict, history=listing)
 
 
-def load_deliveries(deliveries: DataFrame, lake: Lake, feed: Feed, strict: bool = False) -> DataFrame:
+def load_deliveries(
+    deliveries: DataFrame, lake: Lake, feed: Feed, strict: bool = False, history: Callable[[], DataFrame] | None = None
+) -> DataFrame:
     """Merge a feed's source files into their tables. Loading a delivery again changes nothing.
 
-    A file is skipped whole if it is not sound or its columns do not fit its table. With ``strict``, the first
-    such file raises ``BadFile`` before any table changes.
+    A file is skipped whole if it is not sound, its columns do not fit its table, or that name belongs to a table from
+    elsewhere. With ``strict``, the first such file raises ``BadFile`` before any table changes.
+
+    A table has the columns of its earliest sound file. If that file is only seen now and has other columns, the table
+    is built again from ``history``, which gives all deliveries so far, provided that it reaches back far enough.
 
     The report has one row per source file: ``file_id``, ``arrived_at``, ``file_name``, ``table_name``,
     ``encoding``, ``action`` (``created``, ``updated`` or ``skipped``), the ``reason`` for skipping it, and the
     ``record_count`` of a loaded file.
     """
-    with working_folder(lake.spark, "load") as folder:
-        files = source_files(deliveries, [feed], profile=not feed.declared_types, folder=folder)
-        checked = with_status(files.summaries(), [feed])
-        shapes = _table_shapes(checked, lake, feed)
-        fits = _per_table({table: has_header(shape.kinds) for table, shape in shapes.items()}, "boolean")
-        loads = (F.col("status") == "ok") & fits
-
-        report = _report(checked, loads, shapes, feed)
-        if strict:
-            _refuse_skipped_files(report)
-        _log_outcomes(report)
-
-        incoming = _incoming(checked.where(loads), shapes, feed)
-        if incoming:
-            _merge(with_status(files.parts(), [feed]).where(loads), incoming, lake, feed, folder)
-    return report
+    return _load(deliveries, lake, feed, strict, history, anew=False)
 
 
 def with_table_sizes(report: DataFrame, lake: Lake, feed: Feed) -> DataFrame:
@@ -114,6 +108,34 @@ def with_table_sizes(report: DataFrame, lake: Lake, feed: Feed) -> DataFrame:
     return sized.select(*report.columns, F.when(was_loaded, F.col("table_rows")).alias("table_rows"))
 
 
+def _load(
+    deliveries: DataFrame, lake: Lake, feed: Feed, strict: bool, history: Callable[[], DataFrame] | None, anew: bool
+) -> DataFrame:
+    with working_folder(lake.spark, "load") as folder:
+        files = source_files(deliveries, [feed], profile=not feed.declared_types, folder=folder, parse_once=True)
+        checked = checkpoint(with_status(files.summaries(), [feed]))
+        offered = _offered_shapes(checked, feed)
+        stored = {} if anew else _stored_shapes(lake, offered, feed)
+        taken = [table for table, shape in stored.items() if shape is None]
+        shapes = {table: _agreed(shape, stored.get(table)) for table, shape in offered.items() if table not in taken}
+        fits = _per_table({table: has_header(shape.kinds) for table, shape in shapes.items()}, "boolean")
+        loads = (F.col("status") == "ok") & fits
+
+        misled = {table: shape for table, shape in shapes.items() if offered[table].begins_before(shape)}
+        rebuilt = _rebuildable(misled, history(), feed) if misled and history else []
+        is_own = ~F.col("table_name").isin(rebuilt)
+        report = _report(checked.where(is_own), loads, shapes, taken, feed)
+        if strict:
+            _refuse_skipped_files(report)
+        _log_outcomes(report)
+
+        if rebuilt:
+            report = report.union(_load(history().where(fed_table([feed]).isin(rebuilt)), lake, feed, strict, None, True))
+        if incoming := _incoming(checked.where(loads & is_own), shapes, feed):
+            _merge(with_status(files.parts(), [feed]).where(loads & is_own), incoming, lake, feed, folder)
+    return report
+
+
 def _merge(parts: DataFrame, incoming: Mapping[str, _Incoming], lake: Lake, feed: Feed, folder: str) -> None:
     """Replace each table by its merge with the winning records among ``parts``, which are staged in ``folder``."""
     # Sorting the fields by their names aligns files whose columns come in another order.
@@ -128,7 +150,7 @@ def _merge(parts: DataFrame, incoming: Mapping[str, _Incoming], lake: Lake, feed
         fields_at("positions", max(len(table.shape.kinds) for table in incoming.values())).alias("fields"),
         F.struct(*DELIVERY_ORDER, "record_no", F.struct(*DELIVERY_ORDER).alias("first")).alias(SOURCE),
     )
-    winners = spill(latest_records(candidates, ["table_name", "key"]).drop("key"), folder, "table_name")
+    winners = spill(latest_record(["table_name", "key"]).reduce(candidates).drop("key"), folder, "table_name")
 
     def stage(table: str) -> Callable[[], None]:
         # Without this, every task of the shuffle would add small files to every table.
@@ -138,23 +160,43 @@ def _merge(parts: DataFrame, incoming: Mapping[str, _Incoming], lake: Lake, feed
     for_each(lake.spark, lambda publish: publish(), for_each(lake.spark, stage, incoming))
 
 
-def _table_shapes(files: DataFrame, lake: Lake, feed: Feed) -> dict[str, TableShape]:
-    """The shape of each table that has a sound file. A table that the feed did not create is left alone."""
+def _offered_shapes(files: DataFrame, feed: Feed) -> dict[str, TableShape]:
+    """For each table that has a sound file: the shape that the earliest of them would give it."""
     sound = files.where(F.col("status") == "ok")
     if feed.declared_types:
         sound = sound.where(has_header(feed.declared_types))
-
-    def shape_of(table: str, header: list[str], file_id: int) -> TableShape | None:
-        lake.recover(table)
-        if lake.exists(table):
-            return TableShape.of(lake.read(table).schema)
+    first = F.min(F.struct(F.unix_micros("arrived_at"), "file_id", "header"))
+    shapes = {}
+    for table, (arrived_at, file_id, header) in sound.groupBy("table_name").agg(first).collect():
         text = feed.text_columns.union(feed.key_of(table))
         kinds = {name: Kind.TEXT if name in text else Kind.NOTHING for name in feed.declared_types or header}
-        return TableShape(kinds, feed.folder, file_id)
+        shapes[table] = TableShape(kinds, feed.folder, file_id, arrived_at)
+    return shapes
 
-    firsts = baselines(sound).collect()
-    shapes = for_each(lake.spark, lambda first: shape_of(*first), firsts)
-    return {first.table_name: shape for first, shape in zip(firsts, shapes) if shape and shape.folder == feed.folder}
+
+def _stored_shapes(lake: Lake, tables: Collection[str], feed: Feed) -> dict[str, TableShape | None]:
+    """The shapes of those tables that exist; none for one that the feed did not create, which is left alone."""
+
+    def shape_of(table: str) -> TableShape | None:
+        shape = TableShape.of(lake.read_stored(table).schema)
+        return shape if shape and shape.folder == feed.folder else None
+
+    existing = [table for table in lake.tables() if table in tables]
+    return dict(zip(existing, for_each(lake.spark, shape_of, existing)))
+
+
+def _agreed(offered: TableShape, stored: TableShape | None) -> TableShape:
+    """A stored table keeps its columns, but an earlier file that has the same ones becomes its beginning."""
+    if stored and offered.begins_before(stored) and offered.kinds.keys() == stored.kinds.keys():
+        return replace(offered, kinds={name: stored.kinds[name] for name in offered.kinds})
+    return stored or offered
+
+
+def _rebuildable(tables: Mapping[str, TableShape], history: DataFrame, feed: Feed) -> list[str]:
+    """The tables whose present first file is still in ``history``, so that building them again loses nothing."""
+    first_file = _per_table({table: shape.created_by for table, shape in tables.items()}, "bigint")
+    found = history.withColumn("table_name", fed_table([feed])).where(F.col("file_id") == first_file)
+    return [row.table_name for row in found.select("table_name").distinct().collect()]
 
 
 def _incoming(files: DataFrame, shapes: Mapping[str, TableShape], feed: Feed) -> dict[str, _Incoming]:
@@ -178,9 +220,12 @@ def _per_table(values: Mapping[str, Column | int], data_type: str) -> Column:
     return F.coalesce(*choices, F.lit(None).cast(data_type))
 
 
-def _report(files: DataFrame, loads: Column, shapes: Mapping[str, TableShape], feed: Feed) -> DataFrame:
+def _report(
+    files: DataFrame, loads: Column, shapes: Mapping[str, TableShape], taken: list[str], feed: Feed
+) -> DataFrame:
     creates = F.col("file_id") == _per_table({table: shape.created_by for table, shape in shapes.items()}, "bigint")
     skipped, status = F.col("skipped"), F.col("status")
+    misfit = F.when(F.col("table_name").isin(taken), NAME_TAKEN).otherwise(OTHER_COLUMNS)
     return files.withColumn("skipped", ~loads.eqNullSafe(True)).select(
         "file_id",
         "arrived_at",
@@ -188,7 +233,7 @@ def _report(files: DataFrame, loads: Column, shapes: Mapping[str, TableShape], f
         "table_name",
         F.when(F.col("is_utf8"), "utf-8").when(F.lit(feed.latin1_fallback), "latin1").alias("encoding"),
         F.when(skipped, "skipped").when(creates, "created").otherwise("updated").alias("action"),
-        F.when(status != "ok", status).when(skipped, "other_columns").alias("reason"),
+        F.when(status != "ok", status).when(skipped, misfit).alias("reason"),
         F.when(~skipped, F.col("record_count")).alias("record_count"),
     )
 

@@ -1,43 +1,94 @@
 """Merging batches of parsed rows into keyed lake tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.ingest.partitions import PartitionedMerge
-from tarn.operators.joins import join_on_keys
-from tarn.operators.merge import Side, upsert
+from tarn.functions.names import columns
+from tarn.operators.joins import broadcast_if_small, join_on_keys
+from tarn.operators.merge import Side, align, upsert_outcomes
 from tarn.operators.ranking import current_rows
-from tarn.sources.lake import Lake, TableName
+from tarn.scratch import checkpoint
+from tarn.sources.lake import Hidden, Lake, TableName
+from tarn.sources.segments import SEGMENT, MergeRule
 
+_UNTOUCHED = {"outcome": "'kept'", "ignored_rows": "0L"}
 
-def upsert_table(lake: Lake, table: str, batch: DataFrame, keys: Sequence[str], prefer: Side = "incoming") -> DataFrame:
-    """Replace a table, or create it, with its ``upsert`` of a batch ordered by ``row_ord``, and return it."""
-    lake.recover(table)
-    stored = lake.read(table) if lake.exists(table) else batch.limit(0)
-    return lake.replace(table, upsert(stored, batch, keys, "row_ord", prefer))
 
+def upsert_table(lake: Lake, table: str, batch: DataFrame, keys: Sequence[str], prefer: Side = "incoming") -> DataFrame:
+    """Merge a batch ordered by ``row_ord`` into a table, or create it; return its rows with their ``upsert_outcomes``.
 
-def keep_current(lake: Lake, table: TableName, batch: DataFrame, keys: Sequence[str], partition_by: str) -> DataFrame:
-    """Merge a batch so that each key keeps the first row of its latest load; return the partitions it touched.
-
-    The rule does not depend on the order of batches, and repeating a batch changes nothing. Only touched
-    partitions are read and rewritten, so ``partition_by`` must be a non-empty text that the key determines.
+    The outcomes are stored with the rows, so one shuffle by key yields both. The first merge rewrites the table, whose
+    rows may repeat keys. From then on only the keys of the batch move, unless it widens a column.
     """
-    merge = PartitionedMerge(keys, partition_by, partial(current_rows, keys=keys), key_fixes_partition=True)
-    return merge.into(lake, table, batch)
-
-
-def refresh_groups(lake: Lake, table: str, results: DataFrame, groups: DataFrame) -> None:
-    """Swap the rows of a result table that belong to ``groups``, a table of key columns, for ``results``."""
     lake.recover(table)
+    stored, is_keyed = batch.limit(0), False
     if lake.exists(table):
-        results = join_on_keys(lake.read(table), groups.distinct(), groups.columns, "left_anti").unionByName(results)
-    lake.replace(table, results)
+        stored, earlier_rule = lake.read(table), MergeRule.of(lake.read_stored(table).schema)
+        is_keyed = earlier_rule is not None and (earlier_rule.keys, earlier_rule.notes) == (list(keys), list(_UNTOUCHED))
+    anew = not is_keyed or align(stored, batch).dtypes[:-1] != stored.dtypes
+    if not anew:
+        batch_keys = _keys_of(batch, keys)
+        stored = join_on_keys(stored, batch_keys, keys, "semi")
+    merged = upsert_outcomes(stored, batch, keys, "row_ord", prefer).select(*columns(stored.columns), *_UNTOUCHED)
+    earlier = [] if anew else lake.segments(table)
+    lake.stage_merge(table, merged, MergeRule(keys, notes=list(_UNTOUCHED)), anew=anew)()
+
+    written = lake.read_stored(table).where(~F.col(SEGMENT).isin(earlier)).drop(SEGMENT)
+    if anew:
+        return written
+    return written.union(join_on_keys(lake.read(table), batch_keys, keys, "anti").selectExpr("*", *_UNTOUCHED.values()))
+
+
+def keep_current(lake: Lake, table: TableName, batch: DataFrame, keys: Sequence[str]) -> None:
+    """Merge a batch so that each key keeps the first row of its latest load. No stored row is read for that.
+
+    The rule does not depend on the order of batches, and repeating a batch changes nothing.
+    """
+    lake.merge(table, current_rows(batch, keys), MergeRule(keys, ["loaded_at", "~row_ord"]))
+
+
+def keep_totals(
+    lake: Lake,
+    name: str,
+    batch: DataFrame,
+    batch_no: int,
+    keys: Sequence[str],
+    by: Sequence[str],
+    summed: Mapping[str, Column],
+) -> DataFrame:
+    """Merge a batch as ``keep_current`` does, and return the sums of ``summed`` over the current rows of each group.
+
+    The sums are stored, and a batch adds what its winning rows bring less what the rows they replace had brought. That
+    takes one scan for the batch's keys, but no other row is shuffled or written. A sum without values is null, and a
+    replayed ``batch_no`` changes nothing.
+    """
+    current, totals = Hidden(f"{name}_rows"), Hidden(f"{name}_totals")
+    lake.recover(current)
+    replaced = batch.limit(0)
+    if lake.exists(current):
+        replaced = checkpoint(join_on_keys(lake.read(current), _keys_of(batch, keys), keys, "semi"))
+    winners = checkpoint(current_rows(replaced.unionByName(batch), keys))
+
+    # Differences can exceed 64 bits where the sums do not.
+    parts = {"_rows": F.lit(1)} | {total: value.cast("decimal(28)") for total, value in summed.items()}
+    parts |= {f"_{total}_values": value.isNotNull().cast("int") for total, value in summed.items()}
+    gains = winners.select(*by, *(part.alias(part_name) for part_name, part in parts.items()))
+    losses = replaced.select(*by, *(-part for part in parts.values()))
+    adding = MergeRule(by, combined={part: f"sum({part})" for part in parts})
+    # The totals go first: their differences can only be worked out while the old rows are still current.
+    lake.merge(totals, adding.reduce(gains.union(losses)), adding, batch_no)
+    lake.merge(current, winners, MergeRule(keys), batch_no)
+
+    sums = [F.when(F.col(f"_{total}_values") > 0, F.col(total).cast("long")).alias(total) for total in summed]
+    return lake.read(totals).where("_rows > 0").select(*by, *sums)
+
+
+def _keys_of(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return broadcast_if_small(batch.select(*columns(keys)).distinct())
 
 
 @dataclass(frozen=True)

@@ -4,58 +4,101 @@ The keyed tables hold only the current record of each key. Histories, audits and
 need all of them, and take these row tables instead.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.concurrency import for_each
 from tarn.functions.literals import text_array
-from tarn.functions.text_values import convert
-from tarn.ingest.feeds import COUNTRIES, DELIVERY_ORDER, country_table, positions_in_header, sound, source_files
+from tarn.functions.names import distinct_column_names
+from tarn.functions.text_values import convert, type_for
+from tarn.ingest.feeds import DELIVERY_ORDER, EPIDEMIC_FEED, VIDEO_FEED, positions_in_header, sound, source_files
 from tarn.operators.joins import broadcast_if_small
 from tarn.operators.ordered import running_totals
 from tarn.scratch import spill, working_folder
-from tarn.sources.csv_files import CsvFiles, data_records, fields_at
-from tarn.sources.dataset import EPIDEMIC_TABLES, ROW_TABLES, VIDEOS, Table
+from tarn.sources.csv_files import data_records, fields_at
+from tarn.sources.dataset import CATEGORIES, DELIVERIES, DELIVERY_COLUMNS, REQUESTS, ROW_TABLES, VIDEOS, table_path
+from tarn.sources.filesystem import literal_path
 
+# For each column of a row table: its header name and type.
+Layout = Mapping[str, tuple[str, str]]
 
-def write_row_tables(deliveries: DataFrame, data_dir: str) -> None:
-    """Write the records of all sound files to the row tables in ``data_dir``, which must not hold them yet.
+
+def write_row_tables(deliveries: DataFrame, data_dir: str) -> dict[str, DataFrame]:
+    """Write the records of all sound files to row tables in ``data_dir``, which must not hold them yet; return those.
+
+    All video files go to one table, with the ``country`` that their name gives. The declared tables are always written,
+    and an epidemic file of any other name gets a table with all the columns that were delivered under that name.
 
     Columns are found by header name, so files with other columns count too: what a file lacks is null, as is a value
     of the wrong type. ``loaded_at`` is the file's arrival, and ``row_ord`` follows the order of delivery.
     """
-    video_tables = {country_table(country): VIDEOS for country in COUNTRIES}
-    country = F.map_from_arrays(text_array(video_tables), text_array(COUNTRIES))[F.col("table_name")]
-    with working_folder(deliveries.sparkSession, "rows") as folder:
-        files = source_files(deliveries, folder=folder)
-        sizes = sound(files.summaries()).select(*DELIVERY_ORDER, "record_count")
-        ends = running_totals(sizes, [], DELIVERY_ORDER, {"last_row": "record_count"})
-        starts = broadcast_if_small(ends.selectExpr("file_id", "last_row - record_count AS rows_before"))
-
-        videos = _records(files, starts, video_tables).withColumn("country", country)
-        # The smaller tables share one pass over the files.
-        others = spill(_records(files, starts, {table.name: table for table in EPIDEMIC_TABLES}), folder, "table_name")
-
-        def write(table: Table) -> None:
-            records = videos if table is VIDEOS else others.where(F.col("table_name") == table.name)
-            values = {
-                name: convert(F.col("fields")[index], "string", data_type)
-                for index, (name, (_, data_type)) in enumerate(table.file_columns.items())
-            }
-            records.withColumns(values).select(*table.types).write.parquet(table.path(data_dir))
-
-        for_each(deliveries.sparkSession, write, ROW_TABLES)
-
-
-def _records(files: CsvFiles, starts: DataFrame, targets: Mapping[str, Table]) -> DataFrame:
-    """The numbered records for each ``table_name`` in ``targets``, with ``fields`` in the order of its row table."""
-    headers = [[header for header, _ in table.file_columns.values()] for table in targets.values()]
-    wanted = F.map_from_arrays(text_array(targets), F.array(*map(text_array, headers)))[F.col("table_name")]
-    parts = files.parts(only=lambda file: file["table_name"].isin(*targets))
-    placed = parts.join(starts, "file_id").withColumn("positions", positions_in_header(wanted))
-    return data_records(placed, "table_name", "arrived_at", "rows_before", "positions").select(
+    spark = deliveries.sparkSession
+    with working_folder(spark, "rows") as folder:
+        files = source_files(deliveries, profile=True, folder=folder, parse_once=True)
+        checked = sound(files.summaries()).withColumn("target", _target())
+        ends = running_totals(checked.select(*DELIVERY_ORDER, "record_count"), [], DELIVERY_ORDER, {"end": "record_count"})
+        starts = broadcast_if_small(ends.selectExpr("file_id", "end - record_count AS rows_before"))
+
+        layouts = {table.name: table.file_columns for table in ROW_TABLES}
+        layouts |= _delivered_layouts(checked.where(~F.col("target").isin(*layouts)))
+        parts = files.parts().withColumn("target", _target()).join(starts, "file_id")
+        videos = _records(parts, {VIDEOS.name: layouts[VIDEOS.name]})
+        # The smaller tables share one pass over the parsed files.
+        others = spill(_records(parts.where(F.col("target") != VIDEOS.name), layouts), folder, "target")
+
+        def write(name: str) -> DataFrame:
+            records, leading = others.where(F.col("target") == name), DELIVERY_COLUMNS
+            if name == VIDEOS.name:
+                records, leading = videos.withColumn("country", _country()), (*DELIVERY_COLUMNS, "country")
+            values = [
+                convert(F.col("fields")[index], "string", data_type).alias(column)
+                for index, (column, (_, data_type)) in enumerate(layouts[name].items())
+            ]
+            rows = records.select(*leading, *values)
+            rows.write.parquet(table_path(data_dir, name))
+            return spark.read.schema(rows.schema).parquet(literal_path(table_path(data_dir, name)))
+
+        return dict(zip(layouts, for_each(spark, write, layouts)))
+
+
+def _target() -> Column:
+    """A file's row table. A name that the dataset uses otherwise, or that readers would hide, gets a prefix."""
+    name = F.col("table_name")
+    is_unusable = name.isin(VIDEOS.name, CATEGORIES.name, DELIVERIES.name, REQUESTS.name) | name.startswith("_")
+    return (
+        F.when(F.col("folder") == VIDEO_FEED.folder, VIDEOS.name)
+        .when(is_unusable, F.concat_ws("-", "folder", name))
+        .otherwise(name)
+    )
+
+
+def _country() -> Column:
+    return F.upper(F.regexp_replace("table_name", f"^{VIDEO_FEED.table_prefix}|videos$", ""))
+
+
+def _delivered_layouts(files: DataFrame) -> dict[str, Layout]:
+    """Every header name of each target's files, in the order in which they first came, with a type that holds all."""
+    found = files.select("target", *DELIVERY_ORDER, F.inline("columns")).groupBy("target", "column_name")
+    first_seen = F.min(F.struct(F.unix_micros("arrived_at"), "file_id", "column_no"))
+    types = defaultdict(dict)
+    for target, header, kinds, _ in sorted(found.agg(F.bit_or("kinds"), first_seen).collect(), key=lambda row: row[3]):
+        types[target][header] = "string" if header in EPIDEMIC_FEED.text_columns else type_for(kinds)
+    return {
+        target: dict(zip(distinct_column_names(list(own), DELIVERY_COLUMNS), own.items()))
+        for target, own in types.items()
+    }
+
+
+def _records(parts: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """The numbered records for each ``target`` in ``layouts``, with ``fields`` in the order of its row table."""
+    headers = [[header for header, _ in layout.values()] for layout in layouts.values()]
+    wanted = F.map_from_arrays(text_array(layouts), F.array(*map(text_array, headers)))[F.col("target")]
+    placed = parts.where(F.col("target").isin(*layouts)).withColumn("positions", positions_in_header(wanted))
+    return data_records(placed, "target", "table_name", "arrived_at", "rows_before", "positions").select(
+        "target",
         "table_name",
         (F.col("rows_before") + F.col("record_no")).alias("row_ord"),
         F.col("arrived_at").alias("loaded_at"),

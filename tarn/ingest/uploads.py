@@ -28,7 +28,7 @@ REQUEST_ORDER = ("requested_at", "request_id")
 
 def read_csv(spark: SparkSession, path: str, latin1_fallback: bool = False, rows: int | None = None) -> DataFrame:
     """One CSV file, or its first ``rows``, with column types inferred from all of it. Raises ``BadFile``."""
-    file = CsvFiles(read_folder(spark, path, "upload"), latin1_fallback, profile=True)
+    file = CsvFiles(read_folder(spark, path, "upload"), latin1_fallback, profile=True, parse_once=True)
     found = file.summaries().select("damage", "columns").take(2)
     if len(found) != 1 or found[0].damage:
         raise BadFile(f"{path} cannot be read: {found[0].damage if len(found) == 1 else 'not a single file'}")

@@ -139,5 +139,6 @@ def _quantile(share: float) -> Column:
 
 
 def _value_at(rank: Column) -> Column:
-    """A wanted rank lies inside a bracket, where a cell has only one value."""
-    return F.min(F.when(F.col("_last_rank") >= rank, F.col("_lowest")))
+    """A wanted rank lies inside a bracket, where a cell has only one value. Should the sketch miss it, this raises."""
+    lowest, highest = (F.min(F.when(F.col("_last_rank") >= rank, F.col(end))) for end in ("_lowest", "_highest"))
+    return F.when(lowest != highest, F.raise_error("A quartile lies outside its sketched bracket")).otherwise(lowest)

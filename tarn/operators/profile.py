@@ -94,10 +94,13 @@ def as_json(rows: DataFrame, identity: str) -> DataFrame:
     """Rows of any schema in one shape: the column ``identity``, ``null_fields`` and ``row_json``."""
     values = [F.nanvl(column(name), F.lit(None)) if kind in _FLOATING else column(name) for name, kind in rows.dtypes]
     null_fields = F.size(F.array_remove(F.array(*map(F.isnull, values)), False))
+    return rows.select(column(identity), null_fields.alias("null_fields"), row_json().alias("row_json"))
+
+
+def row_json() -> Column:
+    """The whole row as a JSON object, nulls included and times in UTC."""
     options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    return rows.select(
-        column(identity), null_fields.alias("null_fields"), F.to_json(F.struct("*"), options).alias("row_json")
-    )
+    return F.to_json(F.struct("*"), options)
 
 
 def uniform_sample(table: DataFrame, size: int, identity: str, seed: int = 0) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-_MAX_SKETCHES = 4096
+MAX_TASKS_SETTING = "spark.tarn.sketch.maxTasks"
+_MAX_TASKS = 4096
 
 
 def with_few_tasks(rows: DataFrame) -> DataFrame:
@@ -11,4 +12,5 @@ def with_few_tasks(rows: DataFrame) -> DataFrame:
     Every task builds its own sketch of a group, and one task merges them all. With a task per file split, that
     merge would grow with the data.
     """
-    return rows.coalesce(max(_MAX_SKETCHES, rows.sparkSession.sparkContext.defaultParallelism))
+    most = int(rows.sparkSession.conf.get(MAX_TASKS_SETTING, str(_MAX_TASKS)))
+    return rows.coalesce(max(most, rows.sparkSession.sparkContext.defaultParallelism))

@@ -15,17 +15,9 @@ from tarn.ingest.loader import load_deliveries
 from tarn.ingest.row_tables import write_row_tables
 from tarn.operators.profile import per_table
 from tarn.plans.merges import BATCH_FROM
-from tarn.quality.overview import profile_lake
+from tarn.quality.overview import preview_lake, profile_lake
 from tarn.scratch import new_folder
-from tarn.sources.dataset import (
-    CATEGORIES,
-    DELIVERIES,
-    REGION_TOTALS,
-    REQUESTS,
-    ROW_TABLES,
-    VIDEO_FILE_COLUMNS,
-    WORLD_DAYS,
-)
+from tarn.sources.dataset import CATEGORIES, DELIVERIES, REGION_TOTALS, REQUESTS, VIDEO_FILE_COLUMNS, WORLD_DAYS
 from tarn.sources.lake import Lake
 from tarn.videos.category_files import compare_with_lookup
 from tarn.videos.dashboard import video_summary
@@ -86,12 +78,19 @@ def files_to_lake_profile(spark: SparkSession, data_dir: str, lake: Lake | None
     return profile_lake(lake)
 
 
+def preview_lake_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Load the files of both folders, carry out all uploads and drops, and show five rows of every table in the lake."""
+    lake = lake or Lake.temporary(spark)
+    for_each(spark, lambda feed: load_deliveries(DELIVERIES.read(spark, data_dir), lake, feed), FEEDS)
+    uploads.apply_requests(REQUESTS.read(spark, data_dir), lake)
+    return preview_lake(lake)
+
+
 def files_to_row_tables(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write every delivered record, unmerged, to a new dataset's row tables, and say what each of them holds."""
     target_dir = target_dir or str(new_folder(spark, "dataset"))
-    write_row_tables(DELIVERIES.read(spark, data_dir), target_dir)
     return per_table(
-        {table.name: table.read(spark, target_dir) for table in ROW_TABLES},
+        write_row_tables(DELIVERIES.read(spark, data_dir), target_dir),
         lambda rows: rows.agg(
             F.count("*").alias("row_count"),
             F.count_distinct("loaded_at").alias("loads"),

@@ -11,15 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.epidemic.dashboard import TOTALS
+from tarn.ingest import compaction
 from tarn.ingest.row_batches import BatchedLoad, upsert_table
 from tarn.operators import history, merge
 from tarn.scratch import checkpoint
 from tarn.sources.dataset import COUNTY_DAYS, PROVINCE_DAYS, REGION_DAYS, REGION_TOTALS, VIDEOS, Table
 from tarn.sources.lake import Hidden, Lake
 from tarn.videos.columns import has_real_id
+from tarn.videos.recovery import recover_ids
 
 BATCH_FROM = datetime(2021, 4, 1, tzinfo=timezone.utc)
 BATCH_BOUNDARIES = (BATCH_FROM, datetime(2021, 5, 1, tzinfo=timezone.utc))
+HORIZON = datetime(2021, 5, 1, tzinfo=timezone.utc)
 
 _SHOWN = ("row_ord", "country", "video_id", "trending_date", "views")
 
@@ -67,23 +70,39 @@ def resume_stopped_load(
 ) -> DataFrame:
     """A recovery drill: stop a load of the region series between staging and publishing, then run it again.
 
-    Returns the table as readers find it at the moments ``stopped`` and ``finished``.
+    The second run shares only the files with the first. Returns the table as readers find it at the moments
+    ``stopped`` and ``finished``.
     """
     lake = lake or Lake.temporary(spark)
     rows, table = REGION_DAYS.read_as_stored(spark, data_dir), "recovery_drill"
 
-    def as_read(moment: str) -> DataFrame:
-        found = lake.read(table)
+    def as_read(moment: str, found: DataFrame) -> DataFrame:
         return found.select(F.lit(moment).alias("moment"), *REGION_DAYS.key, "row_ord", "confirmed", "deaths")
 
     interrupted = BatchedLoad(lake, table, rows, REGION_DAYS.key, boundaries)
     interrupted.stage(0)
     lake.publish(table)
     interrupted.stage(1)
-    stopped = checkpoint(as_read("stopped"))
+    stopped = checkpoint(as_read("stopped", lake.read(table)))
 
-    BatchedLoad(Lake.open(spark, lake.path, lake.database), table, rows, REGION_DAYS.key, boundaries).run()
-    return stopped.union(as_read("finished"))
+    finished = BatchedLoad(lake.reopened(), table, rows, REGION_DAYS.key, boundaries).run()
+    return stopped.union(as_read("finished", finished))
+
+
+def compact_lake_table(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, horizon: datetime = HORIZON
+) -> DataFrame:
+    """Store all video loads unmerged, free the rows that no reading from a horizon on shows, and list the rest."""
+    lake, table = lake or Lake.temporary(spark), "video_loads"
+    if not lake.exists(table):
+        compaction.store_loads(lake, table, VIDEOS.read_as_stored(spark, data_dir))
+    kept = compaction.with_superseded_at(compaction.compact(lake, table, VIDEOS.key, horizon), VIDEOS.key)
+    return kept.select("row_ord", "loaded_at", *VIDEOS.key, "views", "superseded_at")
+
+
+def recover_video_ids(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Restore lost video ids from thumbnail links before the merge, and say what became of each such row."""
+    return recover_ids(VIDEOS.read_as_stored(spark, data_dir), lake or Lake.temporary(spark))
 
 
 def merge_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,15 +144,9 @@ def _merge(
 ) -> DataFrame:
     """Merge the batch into the lake's table; return each key's winning ``row_ord`` and the ``reported`` columns."""
     lake = lake or Lake.temporary(spark)
-    was_stored = lake.exists(table.name)
-    if not was_stored:
+    if not lake.exists(table.name):
         # The table starts out as a view of the earlier rows, so they are written only once, already merged.
         lake.attach(Hidden(table.name), table.path(data_dir))
         lake.create_view(table.name, Hidden(table.name), f"loaded_at < TIMESTAMP '{batch_from.isoformat()}'")
     _, batch = _split(table.read_as_stored(spark, data_dir), batch_from)
-    outcomes = merge.upsert_outcomes(lake.read(table.name), batch, table.key, "row_ord", prefer)
-    report = outcomes.select(*table.key, "row_ord", *reported)
-    if was_stored:
-        report = checkpoint(report)  # while the version that it describes still exists
-    upsert_table(lake, table.name, batch, table.key, prefer)
-    return report
+    return upsert_table(lake, table.name, batch, table.key, prefer).select(*table.key, "row_ord", *reported)

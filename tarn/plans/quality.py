@@ -20,7 +20,7 @@ from tarn.sources.dataset import (
     Table,
 )
 from tarn.sources.lake import Hidden, Lake
-from tarn.videos.tables import create_country_views
+from tarn.videos.tables import overview_by_country
 
 SAMPLE_ROWS = 10_000
 
@@ -40,7 +40,7 @@ def lake_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     all_videos = Hidden(VIDEOS.name)
     paths = {all_videos: VIDEOS.path(data_dir), **{table.name: table.path(data_dir) for table in EPIDEMIC_TABLES}}
     for_each(spark, lambda name: lake.attach(name, paths[name]), paths)
-    return lake.overview(counted=create_country_views(lake, all_videos))
+    return overview_by_country(lake, all_videos)
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:

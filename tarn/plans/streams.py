@@ -3,6 +3,8 @@
 Run one again with the same ``lake`` and it resumes from its saved progress, reading only the files that are new.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.epidemic.tables import loaded_records
@@ -25,7 +27,8 @@ def stream_ingest_videos(spark: SparkSession, data_dir: str, lake: Lake | None =
 def stream_ingest_covid_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge arriving epidemic files into the keyed tables, widening types as needed; return the stored records."""
     lake = lake or Lake.temporary(spark)
-    deliveries.ingest_files(DELIVERIES.stream(spark, data_dir), lake, EPIDEMIC_FEED).awaitTermination()
+    history = partial(DELIVERIES.read, spark, data_dir)
+    deliveries.ingest_files(DELIVERIES.stream(spark, data_dir), lake, EPIDEMIC_FEED, history=history).awaitTermination()
     return loaded_records(lake)
 
 

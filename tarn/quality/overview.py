@@ -1,19 +1,73 @@
-"""What a lake holds, column by column."""
+"""What a lake holds: its columns, sample rows and control totals."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tarn.concurrency import for_each
-from tarn.ingest.keyed_tables import without_lineage
-from tarn.operators.profile import profile_table, stack
+from tarn.functions.names import column
+from tarn.functions.text_values import convert
+from tarn.ingest.feeds import VIDEO_FEED
+from tarn.ingest.keyed_tables import TableShape, without_lineage
+from tarn.operators.profile import PREVIEW_ROWS, preview, profile_table, row_json, stack
+from tarn.sources.dataset import HEADER_OF, REGION_TOTALS
 from tarn.sources.lake import Lake
 
 _PROFILE = "table_name string, column_name string, column_no int, data_type string, row_count bigint, null_count bigint"
+_PREVIEW = "table_name string, sample_no int, origin string, row_count bigint, column_count int, row_json string"
+_TOTALS = "table_name string, row_count bigint, null_cells bigint, count_total double"
 
 
 def profile_lake(lake: Lake) -> DataFrame:
     """``profile_table`` of every table that the lake lists, in one query."""
+    return _per_table(lake, lambda _, table: profile_table(without_lineage(table)), _PROFILE)
+
+
+def preview_lake(lake: Lake, n: int = PREVIEW_ROWS) -> DataFrame:
+    """Any ``n`` rows of every table that the lake lists, as JSON, with the table's size and ``origin``.
+
+    That is ``feed`` or, for all other tables, ``upload``. An empty table gives one row with ``sample_no`` 0.
+    """
+
+    def sample(_: str, table: DataFrame) -> DataFrame:
+        rows = without_lineage(table)
+        samples = preview(rows, n).agg(F.collect_list(row_json()).alias("samples"))
+        return samples.select(F.posexplode_outer("samples").alias("index", "row_json")).select(
+            F.coalesce(F.col("index") + 1, F.lit(0)).alias("sample_no"),
+            F.lit("feed" if TableShape.of(table.schema) else "upload").alias("origin"),
+            rows.agg(F.count("*")).scalar().alias("row_count"),
+            F.lit(len(rows.columns)).alias("column_count"),
+            "row_json",
+        )
+
+    return _per_table(lake, sample, _PREVIEW)
+
+
+def control_totals(lake: Lake) -> DataFrame:
+    """Figures by which two states of a lake can be compared: each table's rows, null values and ``count_total``.
+
+    That is the sum of the numbers in its main count, which is views or cases, and null if there are none.
+    """
+
+    def totals(name: str, table: DataFrame) -> DataFrame:
+        rows, shape = without_lineage(table), TableShape.of(table.schema)
+        cases = HEADER_OF["total_cases" if name == REGION_TOTALS.name else "confirmed"]
+        header = "views" if shape and shape.folder == VIDEO_FEED.folder else cases
+        main, types = shape.column_names.get(header) if shape else header, dict(rows.dtypes)
+        counts = convert(column(main), types[main], "double") if main in types else F.lit(None).cast("double")
+        nulls = F.size(F.array_remove(F.array(*(column(own).isNull() for own in rows.columns)), False))
+        return rows.agg(
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(nulls)).alias("null_cells"),
+            F.sum(counts).alias("count_total"),
+        )
+
+    return _per_table(lake, totals, _TOTALS)
+
+
+def _per_table(lake: Lake, describe: Callable[[str, DataFrame], DataFrame], schema: str) -> DataFrame:
     names = lake.tables()
     if not names:
-        return lake.spark.createDataFrame([], _PROFILE)
-    profiles = for_each(lake.spark, lambda name: profile_table(without_lineage(lake.read(name))), names)
-    return stack(dict(zip(names, profiles)))
+        return lake.spark.createDataFrame([], schema)
+    return stack(dict(zip(names, for_each(lake.spark, lambda name: describe(name, lake.read(name)), names))))

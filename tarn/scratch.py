@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,13 @@ from tarn.sources.filesystem import OwnedLocation, literal_path
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Small row groups bound a reader's memory on wide rows; small pages let filters on sorted columns skip nearly all.
-_SPILL_OPTIONS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.row.count.limit": 2000}
+_SPILL_OPTIONS = {
+    "parquet.block.size": 16 * 1024 * 1024,
+    "parquet.page.row.count.limit": 2000,
+    "parquet.page.size.row.check.min": 1,
+}
+
+_made_in_scope: ContextVar[list[OwnedLocation] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,21 +51,41 @@ def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
         folder.remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what ``checkpoint`` and ``spill`` write within the block when it ends. No result may outlive it."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage."""
     context = rows.sparkSession.sparkContext
     folder = shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(OwnedLocation.of_checkpoint(pinned))
+    return pinned
 
 
 def spill(rows: DataFrame, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, for rows whose readers want only some columns or ranges.
 
-    The files go into ``folder``, or else into a new one that lasts until the application ends.
+    The files go into ``folder``, or else into a new one that lasts as long as the scope or the application.
     """
     spark = rows.sparkSession
-    path = f"{folder or new_folder(spark, 'spill')}/rows-{uuid.uuid4().hex}"
+    if folder is None:
+        folder = new_folder(spark, "spill")
+        if (made := _made_in_scope.get()) is not None:
+            made.append(folder)
+    path = f"{folder}/rows-{uuid.uuid4().hex}"
     rows.write.options(**_SPILL_OPTIONS).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(literal_path(path))

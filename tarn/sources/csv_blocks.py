@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,25 +17,22 @@ from pyspark.sql.types import StructType
 from tarn.functions.csv_text import block_ends
 from tarn.operators.joins import broadcast_if_small
 from tarn.scratch import spill
-from tarn.sources.filesystem import literal_path
-
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_TYPICAL_LINE_BYTES = 256
+from tarn.sources.raw_files import BYTE_ORDER_MARK, read_line_blocks
 
 
 def without_byte_order_mark(content: Column) -> Column:
-    marked = F.substring(content, 1, len(_BYTE_ORDER_MARK)) == F.lit(_BYTE_ORDER_MARK)
-    return F.when(marked, F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1))).otherwise(content)
+    marked = F.substring(content, 1, len(BYTE_ORDER_MARK)) == F.lit(BYTE_ORDER_MARK)
+    return F.when(marked, F.substr(content, F.lit(len(BYTE_ORDER_MARK) + 1))).otherwise(content)
 
 
 def cut_into_parts(files: DataFrame, block_bytes: int, folder: str | None) -> DataFrame:
     """Cut the ``file_bytes`` of each ``file`` into ``content``, with an ordered ``part`` and ``is_first_part``.
 
-    ``is_utf8`` describes the whole file. If the struct ``file`` has a ``path``, the bytes are read from there
+    ``is_utf8`` describes the whole file. If the struct ``file`` has a ``uri``, the bytes are read from there
     instead, by many tasks at once. The blocks are written to ``folder``, so the result is cheap to read again.
     """
-    on_storage = "path" in files.schema["file"].dataType.names
-    blocks = _read_blocks(files, block_bytes) if on_storage else _cut_blocks(files, block_bytes)
+    on_storage = "uri" in files.schema["file"].dataType.names
+    blocks = read_line_blocks(files, block_bytes) if on_storage else _cut_blocks(files, block_bytes)
     described = blocks.withColumn("ends", block_ends(F.col("content"))).selectExpr(
         "* EXCEPT (ends)", "ends.*", "is_valid_utf8(string(content)) AS is_utf8", "octet_length(content) AS size"
     )
@@ -92,7 +88,7 @@ def _cut_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             content = file["file_bytes"][0].as_py()
-            cuts = [len(_BYTE_ORDER_MARK) if content.startswith(_BYTE_ORDER_MARK) else 0]
+            cuts = [len(BYTE_ORDER_MARK) if content.startswith(BYTE_ORDER_MARK) else 0]
             while line_start := content.find(b"\n", cuts[-1] + block_bytes, -1) + 1:
                 cuts.append(line_start)
             for start, end in pairwise([*cuts, len(content)]):
@@ -101,30 +97,3 @@ def _cut_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
 
     schema = StructType([files.schema["file"]]).add("block", "long").add("content", "binary")
     return files.mapInArrow(cut, schema).repartition("file", "block")
-
-
-def _read_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
-    """The text source splits files at line breaks, drops a byte-order mark and leaves all other bytes alone."""
-    paths = [literal_path(row.path) for row in files.select("file.path").collect()]
-    lines = files.sparkSession.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.concat("value", F.lit("\n")).cast("binary").alias("line"),
-    )
-    lines_per_block = max(1, block_bytes // _TYPICAL_LINE_BYTES)
-
-    def join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Lines are joined in the task that read them; grouping them in Spark would shuffle every byte."""
-        for batch in batches:
-            runs = pa.table(batch).append_column("run", pc.divide(batch["line_no"], lines_per_block))
-            groups = runs.group_by(["uri", "split", "run"], use_threads=False)
-            blocks = groups.aggregate([("line_no", "min"), ("line", "list")])
-            content = pc.binary_join(blocks["line_list"], pa.scalar(b"", batch["line"].type))
-            yield from blocks.select(["uri", "split", "line_no_min"]).append_column("content", content).to_batches()
-
-    return (
-        lines.mapInArrow(join_neighbours, "uri string, split bigint, line_no_min bigint, content binary")
-        .join(broadcast_if_small(files.select("file.uri", "file")), "uri")
-        .select("file", F.struct("split", "line_no_min").alias("block"), "content")
-    )

@@ -1,6 +1,7 @@
 """Reading any number of CSV files, each with its own header and encoding, in one Spark job."""
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from tarn.functions.csv_text import split_csv
 from tarn.functions.numbers import or_zero
 from tarn.functions.text_values import Kind
 from tarn.operators.joins import broadcast_if_small
-from tarn.scratch import checkpoint
+from tarn.scratch import checkpoint, spill
 from tarn.sources.csv_blocks import cut_into_parts, without_byte_order_mark
+from tarn.sources.raw_files import read_whole
 
 LARGE_FILE_SETTING = "spark.tarn.csv.largeFileBytes"
 _LARGE_FILE_BYTES = 16 * 1024 * 1024
@@ -37,11 +39,14 @@ class BadFile(ValueError):
 
 
 class CsvFiles:
-    """The CSV files in a table's ``file_bytes``. Its other columns must identify a file, and are passed on.
+    """The CSV files in a table's ``file_bytes`` or at its ``uri``. Its other columns identify a file and are passed on.
 
     A file that is not valid UTF-8 is read whole as Latin-1 where ``latin1_fallback`` holds. Where ``skip`` holds,
     a file is measured but not parsed, and counts as having no text. Large files are cut into parts on first use;
     these are written to ``folder``, by default one that lasts until the application ends.
+
+    Summaries and parts each take a pass over the files. With ``parse_once`` there is only one, whose records wait in
+    ``folder``, which also keeps the two consistent if a file is overwritten meanwhile.
     """
 
     def __init__(
@@ -51,21 +56,15 @@ class CsvFiles:
         profile: bool = False,
         folder: str | None = None,
         skip: Column | bool = False,
+        parse_once: bool = False,
     ):
         size = byte_count(files)
         is_large = ~F.lit(skip) & (size > large_file_bytes(files))
         flags = {"_fallback": F.lit(latin1_fallback), "_skip": F.lit(skip), "_large": is_large}
         described = files.withColumns({"byte_count": size, **flags})
-        self._files = described.select(F.struct("*").dropFields("file_bytes").alias("file"), "file_bytes")
-        self._whole = _evened_out(
-            self._files.selectExpr(
-                "file",
-                "is_valid_utf8(string(file_bytes)) AS is_utf8",
-                "if(file._skip OR file._large, NULL, file_bytes) AS content",
-                "true AS is_first_part",
-            )
-        ).withColumn("content", without_byte_order_mark(F.col("content")))
-        self._profile, self._folder = profile, folder
+        content = [name for name in files.columns if name == "file_bytes"]
+        self._files = described.select(F.struct("*").dropFields("file_bytes").alias("file"), *content)
+        self._profile, self._folder, self._parse_once = profile, folder, parse_once
         self._has_large: bool | None = None
         self._large: _LargeFiles | None = None
 
@@ -76,7 +75,7 @@ class CsvFiles:
         null or one of ``bad_encoding``, ``no_header``, ``open_quote`` and ``long_record``. With ``profile``,
         ``columns`` lists each header field's ``column_no``, ``column_name``, the ``kinds`` seen and ``value_count``.
         """
-        found = checkpoint(_split(self._whole, profile=self._profile))
+        found = self._parsed.drop("records") if self._parse_once else checkpoint(_split(self._whole(), self._profile))
         if large := self._large_files(found):
             found = found.where("NOT file._large").unionByName(large.summaries)
         details = ["record_count", _SHORT_RECORDS, *([_COLUMNS] if self._profile else [])]
@@ -90,35 +89,66 @@ class CsvFiles:
         to parse, given a struct of their columns.
         """
         is_wanted = only(F.col("file")) if only else F.lit(True)
-        found = _split(self._whole.where(is_wanted).where("NOT file._large"), records=True)
-        found = found.selectExpr("*", "0L AS records_before")
+        if self._parse_once:
+            found = self._parsed.where(is_wanted).drop("kinds", "value_counts")
+        else:
+            found = _split(self._whole(is_wanted), records=True)
+        found = found.where("NOT file._large").selectExpr("*", "0L AS records_before")
         if large := self._large_files(self._files):
             found = found.union(large.parts(is_wanted).select(found.columns))
         return _with_verdict(found, "records_before", "records")
 
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        return spill(_split(self._whole(), self._profile, records=True), self._folder)
+
+    def _whole(self, is_wanted: Column | bool = True) -> DataFrame:
+        """The ``content`` of the files that one task parses; null for those that are skipped or large."""
+        files = self._files.where(F.lit(is_wanted))
+        if "file_bytes" in files.columns:
+            files = files.hint("rebalance", "file") if self._leaves_cores_idle else files
+        else:
+            files = read_whole(files.selectExpr("file", "NOT (file._skip OR file._large) AS wanted"))
+        return files.selectExpr(
+            "file",
+            "is_valid_utf8(string(file_bytes)) AS is_utf8",
+            "if(file._skip OR file._large, NULL, file_bytes) AS content",
+            "true AS is_first_part",
+        ).withColumn("content", without_byte_order_mark(F.col("content")))
+
+    @cached_property
+    def _leaves_cores_idle(self) -> bool:
+        """Parsing costs more than a shuffle, so files are moved if their scan would leave half of the cores idle."""
+        cores = self._files.sparkSession.sparkContext.defaultParallelism
+        tasks = self._files.select(F.spark_partition_id())
+        # A scan with few splits may have even fewer that hold a row group. Counting those reads no file's bytes.
+        return tasks.rdd.getNumPartitions() <= 2 * cores and 2 * len(tasks.distinct().collect()) <= cores
+
     def _large_files(self, listing: DataFrame) -> "_LargeFiles | None":
         """Looked for once, in the cheapest ``listing`` at hand: a table may have to read a file to tell its size."""
         if self._has_large is None:
             self._has_large = listing.where("file._large").count() > 0
             if self._has_large:
-                self._large = _LargeFiles(self._files.where("file._large"), self._profile, self._folder)
+                files = self._files.where("file._large")
+                self._large = _LargeFiles(files, self._profile, self._folder, self._parse_once)
         return self._large
 
 
 class _LargeFiles:
     """Files that are cut into parts. A file's group below holds one narrow row per part, so about one per megabyte."""
 
-    def __init__(self, files: DataFrame, profile: bool, folder: str | None):
+    def __init__(self, files: DataFrame, profile: bool, folder: str | None, parse_once: bool):
         self._parts = cut_into_parts(files, max(1, large_file_bytes(files) // _BLOCKS_PER_LARGE_FILE), folder)
-        self._found = checkpoint(_split(self._parts, profile=profile))
+        self._found = spill(_split(self._parts, profile, records=parse_once), folder)
         self.summaries = checkpoint(self._summed_up(profile))
 
     def parts(self, is_wanted: Column) -> DataFrame:
         earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
         before = or_zero(F.sum("record_count").over(earlier)).alias("records_before")
         places = self._found.where(is_wanted).select("file", "part", before).join(self.summaries, "file")
-        records = _split(self._parts.where(is_wanted), records=True).select("file", "part", "records")
-        return records.join(broadcast_if_small(places), ["file", "part"])
+        is_parsed = "records" in self._found.columns
+        records = self._found.where(is_wanted) if is_parsed else _split(self._parts.where(is_wanted), records=True)
+        return records.select("file", "part", "records").join(broadcast_if_small(places), ["file", "part"])
 
     def _summed_up(self, profile: bool) -> DataFrame:
         def by_position(name: str, empty: str, combine: Callable[[Column, Column], Column]) -> Column:
@@ -162,17 +192,7 @@ def byte_count(files: DataFrame) -> Column:
     return F.expr("byte_count" if "byte_count" in files.columns else "coalesce(octet_length(file_bytes), 0L)")
 
 
-def _evened_out(files: DataFrame) -> DataFrame:
-    """Parsing costs more than a shuffle, so files are moved if their scan would leave half of the cores idle."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = files.select(F.spark_partition_id())
-    # A scan with few splits may have even fewer that hold a row group. Counting those reads no file's bytes.
-    if tasks.rdd.getNumPartitions() > 2 * cores or 2 * len(tasks.distinct().collect()) > cores:
-        return files
-    return files.hint("rebalance", "file")
-
-
-def _split(parts: DataFrame, records: bool = False, profile: bool = False) -> DataFrame:
+def _split(parts: DataFrame, profile: bool = False, records: bool = False) -> DataFrame:
     text = F.expr("coalesce(if(is_utf8, string(content), decode(content, 'ISO-8859-1')), '')")
     found = parts.withColumn("found", split_csv(text, F.col("is_first_part"), records, profile))
     return found.selectExpr("* EXCEPT (content, is_first_part, found)", "found.*")

@@ -25,7 +25,7 @@ _PARTITIONED_SCHEMA = "_partitioned.json"
 _PARTITION_FOLDERS = "*=*"
 _WHOLE_TABLE = ""
 
-# By table folder: what this process wrote there, either ``_WHOLE_TABLE`` or the folders of some partitions.
+# By database and table: what this process wrote through it, either ``_WHOLE_TABLE`` or the folders of some partitions.
 _written_here: dict[str, set[str]] = {}
 
 
@@ -75,7 +75,7 @@ class Database:
         except Exception:
             folder.remove()
             raise
-        _written_here[self._folder(table)] = {_WHOLE_TABLE}
+        _written_here[self._qualified(table)] = {_WHOLE_TABLE}
         if partition_by:
             fields = sorted(rows.schema.toNullable(), key=lambda field: field.name == partition_by)
             self._schema_file(table).write(StructType(fields).json())
@@ -97,7 +97,7 @@ class Database:
 
     def rename(self, table: str, new_name: str) -> None:
         self.spark.sql(f"ALTER {self._kind(table)} {self._qualified(table)} RENAME TO {self._qualified(new_name)}")
-        _written_here[self._folder(new_name)] = _written_here.pop(self._folder(table), set())
+        _written_here[self._qualified(new_name)] = _written_here.pop(self._qualified(table), set())
         self.sync_partitions(new_name)
 
     def drop(self, table: str) -> None:
@@ -105,32 +105,43 @@ class Database:
         kind = self._kind(table)
         self._keep_earlier_data(table, {_WHOLE_TABLE})
         self.spark.sql(f"DROP {kind} IF EXISTS {self._qualified(table)}")
-        _written_here.pop(self._folder(table), None)
+        _written_here.pop(self._qualified(table), None)
 
     def partitions(self, table: str) -> dict[str, str]:
         """The name of each partition's folder, by the partition's value."""
         entries = Location(self.spark, self._folder(table)).entries(_PARTITION_FOLDERS)
         return {unquote(entry.name.partition("=")[2]): entry.name for entry in entries}
 
+    def partition_sizes(self, table: str) -> dict[str, int]:
+        folders = self.partitions(table).items()
+        return {value: Location(self.spark, f"{self._folder(table)}/{folder}").size() for value, folder in folders}
+
     def scan_partitions(self, table: str) -> DataFrame:
         """A partitioned table as its folders stand, even if the catalog has not caught up with them."""
-        return self.spark.read.schema(self._partitioned_schema(table)).parquet(literal_path(self._folder(table)))
+        schema = self._partitioned_schema(table)
+        rows = self.spark.read.schema(schema).parquet(literal_path(self._folder(table)))
+        return rows.withMetadata(schema[-1].name, schema[-1].metadata)
 
     def add_partitions(self, table: str, values: set[str]) -> None:
         if values:
             self.spark.sql(f"ALTER TABLE {self._qualified(table)} ADD {' '.join(self._specs(table, values))}")
 
     def take_partitions(self, table: str, source: str) -> None:
-        """Replace partitions of ``table`` by moving in those of ``source``. If this is cut short, call it again."""
+        """Replace partitions of ``table`` by those of ``source``; an empty one removes its namesake.
+
+        If this is cut short, call it again.
+        """
         folders = self.partitions(source)
         if folders:
             self._keep_earlier_data(table, set(folders.values()))
             replaced = ", ".join(self._specs(table, set(folders)))
             self.spark.sql(f"ALTER TABLE {self._qualified(table)} DROP IF EXISTS {replaced}")
         for folder in folders.values():
-            Location(self.spark, f"{self._folder(source)}/{folder}").move_to(f"{self._folder(table)}/{folder}")
-            if _WHOLE_TABLE in self._own(source):
-                self._own(table).add(folder)
+            partition = Location(self.spark, f"{self._folder(source)}/{folder}")
+            if partition.size():
+                partition.move_to(f"{self._folder(table)}/{folder}")
+                if _WHOLE_TABLE in self._own(source):
+                    self._own(table).add(folder)
         self.sync_partitions(table)
 
     def sync_partitions(self, table: str) -> None:
@@ -148,7 +159,7 @@ class Database:
         return "TABLE" if self.has_folder(table) or table not in self.names("VIEWS") else "VIEW"
 
     def _own(self, table: str) -> set[str]:
-        return _written_here.setdefault(self._folder(table), set())
+        return _written_here.setdefault(self._qualified(table), set())
 
     def _keep_earlier_data(self, table: str, parts: set[str]) -> None:
         """Save those ``parts`` of a table that this process did not write from the drop that follows."""

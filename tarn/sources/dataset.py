@@ -42,6 +42,10 @@ HEADER_OF = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
 @dataclass(frozen=True)
 class Table:
     name: str
@@ -59,7 +63,7 @@ class Table:
         return {name: (HEADER_OF.get(name, name), kind) for name, kind in self.types.items() if name not in added}
 
     def path(self, data_dir: str) -> str:
-        return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
+        return table_path(data_dir, self.name)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The declared columns. Planning needs no look at the files."""

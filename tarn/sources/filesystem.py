@@ -25,6 +25,11 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    @property
+    def uri(self) -> str:
+        """The path with its special characters percent-encoded."""
+        return self._path.toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -38,6 +43,10 @@ class Location:
             for status in self._system.listStatus(self._path, matches)
         ]
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def move_to(self, path: str) -> None:
         """Rename to a path that must not exist."""
         target = Location(self._spark, path)
@@ -69,6 +78,13 @@ class OwnedLocation(Location):
         if self.exists():
             raise FileExistsError(path)
 
+    @classmethod
+    def of_checkpoint(cls, rows: DataFrame) -> "OwnedLocation":
+        """The folder that Spark made for ``rows``, which must come straight from ``DataFrame.checkpoint``."""
+        folder = cls.__new__(cls)
+        Location.__init__(folder, rows.sparkSession, rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        return folder
+
     def make_temporary_folder(self) -> None:
         """Create the folder and have it removed, at the latest, when the application ends."""
         self._system.mkdirs(self._path)
@@ -82,11 +98,3 @@ class OwnedLocation(Location):
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets, braces and stars for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file behind a file scan, including the empty files that yield no rows."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listing.toDF(), spark).toDF("uri")

@@ -5,6 +5,8 @@ therefore written as a *staged* table and then swapped in by renames. Either the
 the staged table becomes a *patch* whose partitions move into the table. ``recover`` clears up after a writer that
 stopped at any point in between. A lake expects one writer at a time.
 
+A keyed table is not rewritten for a batch. ``merge`` adds the batch as a segment, and ``read`` combines the segments.
+
 A run deletes only what it wrote itself. What it replaces or drops of earlier runs is kept; see ``superseded``.
 
 Names of working tables start with a digit, which no user's table may, so they never collide and are not listed.
@@ -12,8 +14,10 @@ Names of working tables start with a digit, which no user's table may, so they n
 
 import hashlib
 import re
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +27,7 @@ from tarn.operators.profile import stack
 from tarn.scratch import new_folder
 from tarn.sources.database import SUPERSEDED, Database
 from tarn.sources.filesystem import Location
+from tarn.sources.segments import SEGMENT, MergeRule, due_for_folding
 
 _MARKER = "_tarn.lake"
 
@@ -81,6 +86,10 @@ class Lake:
         """An empty lake on shared storage that lasts until the application ends."""
         return cls.open(spark, str(new_folder(spark, "lake")))
 
+    def reopened(self) -> "Lake":
+        """The lake as another run would find it: by its files alone, none of which that run has written."""
+        return Lake.open(self.spark, self.path, f"lake_{uuid.uuid4().hex}")
+
     def tables(self) -> list[str]:
         return sorted(filter(is_table_name, {name.removeprefix(_RETIRED) for name in self._catalog.names()}))
 
@@ -89,6 +98,16 @@ class Lake:
 
     def read(self, name: TableName) -> DataFrame:
         """The published table. If a swap was cut short, this is still either the old or the new version, whole."""
+        rows = self.read_stored(name)
+        rule = MergeRule.of(rows.schema)
+        if rule is None:
+            return rows
+        segments = self.segments(name)
+        rows = rows.where(column(SEGMENT) == segments[0]) if len(segments) == 1 else rule.reduce(rows)
+        return rows.drop(SEGMENT, *rule.notes)
+
+    def read_stored(self, name: TableName) -> DataFrame:
+        """Like ``read``, but a keyed table gives the rows of all its segments, with their notes."""
         name = _checked(name)
         if self._catalog.has(_PATCH + name):
             table, patch = map(self._catalog.scan_partitions, (name, _PATCH + name))
@@ -99,15 +118,10 @@ class Lake:
                 return self._catalog.scan(version)
         raise TableNotFound(f"The lake has no table {name}")
 
-    def overview(self, counted: Mapping[str, int] | None = None) -> DataFrame:
-        """``table_name`` and ``row_count`` of every table, in one query that skips those just ``counted``."""
-
-        def size(name: str) -> DataFrame:
-            if counted and name in counted:
-                return self.spark.sql(f"SELECT {counted[name]:d}L AS row_count")
-            return self.read(name).selectExpr("count(*) AS row_count")
-
-        sizes = {name: size(name) for name in self.tables()}
+    def overview(self, without: Collection[str] = ()) -> DataFrame:
+        """``table_name`` and ``row_count`` of every table, ``without`` some, in one query."""
+        names = [name for name in self.tables() if name not in without]
+        sizes = {name: self.read(name).selectExpr("count(*) AS row_count") for name in names}
         return stack(sizes) if sizes else self.spark.createDataFrame([], "table_name string, row_count bigint")
 
     def stage(self, name: TableName, rows: DataFrame, partition_by: str | None = None) -> None:
@@ -150,12 +164,47 @@ class Lake:
         for_each(self.spark, lambda name: self.stage(name, tables[name]), tables)
         for_each(self.spark, self.publish, [*staged, *tables])
 
-    def append(self, name: TableName, rows: DataFrame) -> None:
+    def append(self, name: TableName, rows: DataFrame, partition_by: str | None = None) -> None:
         self.recover(name)
         if self.exists(name):
             self._catalog.insert(_checked(name), rows)
         else:
-            self.replace(name, rows)
+            self.replace(name, rows, partition_by)
+
+    def merge(self, name: TableName, rows: DataFrame, rule: MergeRule, batch_no: int | None = None) -> None:
+        """Add ``rows``, one per key, to a keyed table or create it. With a rising ``batch_no``, a replay is skipped."""
+        self.stage_merge(name, rows, rule, batch_no)()
+
+    def stage_merge(
+        self, name: TableName, rows: DataFrame, rule: MergeRule, batch_no: int | None = None, anew: bool = False
+    ) -> Callable[[], None]:
+        """Stage a ``merge``, or with ``anew`` a keyed table of only these rows; return the step that publishes it."""
+        self.recover(name)
+        if anew or not self.exists(name):
+            self._catalog.create_table(_STAGED + _checked(name), rule.as_segment(rows, batch_no or 0), SEGMENT)
+            return partial(self.publish, name)
+        unused = 1 + int(max(self.segments(name), default=-1))
+        if batch_no is not None and batch_no < unused:
+            return lambda: None
+        self._catalog.create_table(_STAGED + _checked(name), rule.as_segment(rows, batch_no or unused), SEGMENT)
+
+        def publish() -> None:
+            # The new segment is never among those folded, so that it can still be reported on.
+            earlier = self._catalog.partition_sizes(_checked(name))
+            self.publish_partitions(name)
+            self._fold(name, due_for_folding(earlier))
+
+        return publish
+
+    def segments(self, name: TableName) -> list[str]:
+        """The names of a keyed table's segments, oldest first."""
+        return sorted({value for prefix in ("", _PATCH) for value in self._catalog.partitions(prefix + _checked(name))})
+
+    def compact(self, name: TableName) -> None:
+        """Fold all segments of a keyed table into one, which is then read without a shuffle. Others stay as they are."""
+        self.recover(name)
+        if MergeRule.of(self.read_stored(name).schema):
+            self._fold(name, self.segments(name))
 
     def attach(self, name: TableName, path: str) -> None:
         """List Parquet data that lies elsewhere as a table. It is not copied, and a drop leaves it alone."""
@@ -204,6 +253,14 @@ class Lake:
     def _catalog(self) -> Database:
         return Database(self.spark, self.database, self.path)
 
+    def _fold(self, name: TableName, segments: Sequence[str]) -> None:
+        if len(segments) > 1:
+            stored = self.read_stored(name)
+            rule = MergeRule.of(stored.schema)
+            folded = rule.reduce(stored.where(column(SEGMENT).isin(segments))).drop(SEGMENT)
+            self.stage(name, rule.as_segment(folded, int(segments[-1])), SEGMENT)
+            self.publish_partitions(name, including=segments)
+
     def _apply_patch(self, name: str) -> None:
         self._catalog.take_partitions(name, _PATCH + name)
         self._catalog.drop(_PATCH + name)

@@ -4,17 +4,18 @@ A file may lie under its plain name and be overwritten by the next delivery; it
 modified. Or each delivery is kept under a stamped name, ``<UTC time>~<id>~<percent-encoded name>``, such as
 ``2021-02-15T060000.000000Z~17~USvideos.csv``.
 
-Subfolders are not read, and Spark does not list plain names that start with ``_`` or ``.``. Large files come
-with a ``path`` instead of their bytes, and the parser reads them in splits.
+Subfolders are not read. Every delivery has a ``uri``, from which the parser reads the bytes that do not come along:
+those of all files in a listing, and those of large files in a stream.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.scratch import checkpoint, spill
+from tarn.scratch import checkpoint
 from tarn.sources.csv_files import large_file_bytes
 from tarn.sources.dataset import FILES_OF_ANY_AGE, MICRO_BATCH_BYTES
-from tarn.sources.filesystem import Location, listed_files, literal_path
+from tarn.sources.filesystem import Location, literal_path
+from tarn.sources.raw_files import list_files
 
 _STAMP_FORMAT = "yyyy-MM-dd'T'HHmmss.SSSSSSX"
 _STAMPED_NAME = r"(?s)\A(\d{4}-\d\d-\d\dT\d{6}\.\d{6}Z)~(-?\d+)~(.*)\z"
@@ -22,41 +23,26 @@ _STAMPED_NAME = r"(?s)\A(\d{4}-\d\d-\d\dT\d{6}\.\d{6}Z)~(-?\d+)~(.*)\z"
 _NO_PARTITION_DISCOVERY = {"recursiveFileLookup": True}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _DETAILS = (
-    "path",
     "_metadata.file_path AS uri",
     "_metadata.file_modification_time AS modified_at",
     "_metadata.file_size AS byte_count",
 )
 
 
-def read_folder(
-    spark: SparkSession, path: str, folder: str, skip: DataFrame | None = None, scratch: str | None = None
-) -> DataFrame:
+def read_folder(spark: SparkSession, path: str, folder: str, skip: DataFrame | None = None) -> DataFrame:
     """The files in ``path`` as deliveries to ``folder``, without those whose ``file_id`` is in ``skip``.
 
-    Files older than the oldest wanted one are not even opened, so a run costs what is new. Small files are
-    opened once, now, and packed together in ``scratch``; what happens to them afterwards does not disturb a load.
+    The folder is listed now. A file is opened only when it is parsed, so a run costs what is new and wanted.
     """
-
-    def wanted(files: DataFrame) -> DataFrame:
-        deliveries = _deliveries(files, folder)
-        return deliveries if skip is None else deliveries.join(skip, "file_id", "left_anti")
-
-    listing = spark.read.format("binaryFile").load(literal_path(path), **_NO_PARTITION_DISCOVERY)
-    scan = listing.where(_directly_in(spark, path, F.col("_metadata.file_path")))
-    filled = None
-    if skip is not None:
-        filled = checkpoint(scan.selectExpr(*_DETAILS))
-        oldest = F.lit(wanted(filled).agg(F.unix_micros(F.min("modified_at"))).first()[0]).cast("long")
-        scan = scan.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(oldest))
-
-    opened = spill(wanted(_contents(scan)).hint("rebalance", "uri"), scratch)
-    listed = listed_files(listing).where(_directly_in(spark, path, F.col("uri")))
-    return opened.unionByName(checkpoint(wanted(_empty_files(listed, opened if filled is None else filled))))
+    deliveries = _deliveries(list_files(spark, path), folder)
+    return checkpoint(deliveries if skip is None else deliveries.join(skip, "file_id", "left_anti"))
 
 
 def stream_folder(spark: SparkSession, path: str, folder: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
-    """New files in ``path`` as a stream of deliveries. Spark skips empty files and paths that it has seen."""
+    """New files in ``path`` as a stream of deliveries.
+
+    Spark's file streams skip empty files, plain names that start with ``_`` or ``.``, and paths that they have seen.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**FILES_OF_ANY_AGE)
     listing = reader.load(literal_path(path), maxBytesPerTrigger=batch_bytes, **_NO_PARTITION_DISCOVERY)
     return _deliveries(_contents(listing.where(_directly_in(spark, path, F.col("_metadata.file_path")))), folder)
@@ -76,22 +62,6 @@ def _contents(scan: DataFrame) -> DataFrame:
     return small.unionByName(scan.where(is_large).selectExpr(*_DETAILS), allowMissingColumns=True)
 
 
-def _empty_files(listed: DataFrame, filled: DataFrame) -> DataFrame:
-    """Spark's scans leave empty files out, so they are the listed files that no scan has returned."""
-    names = filled.select(_last_segment(F.col("uri")).alias("segment"))
-    return (
-        listed.join(names, _last_segment(F.col("uri")) == F.col("segment"), "left_anti")
-        .hint("rebalance")
-        .select(
-            _percent_decoded(F.col("uri")).alias("path"),
-            "uri",
-            F.lit(None).cast("timestamp").alias("modified_at"),
-            F.lit(0).cast("long").alias("byte_count"),
-            F.lit(b"").alias("file_bytes"),
-        )
-    )
-
-
 def _deliveries(files: DataFrame, folder: str) -> DataFrame:
     name = _percent_decoded(_last_segment(F.col("uri")))
     stamp, file_id, encoded_name = (F.regexp_extract("name", _STAMPED_NAME, group) for group in (1, 2, 3))

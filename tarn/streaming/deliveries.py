@@ -1,8 +1,10 @@
 """Streams of delivered files, from a landing folder or from an archive table."""
 
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tarn.ingest.loader import load_deliveries
 from tarn.sources.csv_files import byte_count
 from tarn.sources.dataset import VIDEO_FILE_COLUMNS
 from tarn.sources.lake import Hidden, Lake
-from tarn.sources.landing import stream_folder
+from tarn.sources.landing import read_folder, stream_folder
 from tarn.streaming.runner import publish_aggregate, start
 
 DECLARED_VIDEO_FEED = replace(VIDEO_FEED, declared_types=VIDEO_FILE_COLUMNS)
@@ -29,19 +31,26 @@ def skipped_files(feed: Feed) -> Hidden:
 
 
 def ingest_files(
-    deliveries: DataFrame, lake: Lake, feed: Feed = DECLARED_VIDEO_FEED, every: str | None = None
+    deliveries: DataFrame,
+    lake: Lake,
+    feed: Feed = DECLARED_VIDEO_FEED,
+    every: str | None = None,
+    history: Callable[[], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Merge arriving CSV files into their keyed tables, and list those that were skipped in ``skipped_files``.
 
     Rows remember their delivery, so a file that is seen late never overwrites a newer one and a replayed batch
-    changes nothing. Declared columns keep a table's shape independent of which file is seen first; in a feed without
-    them, the earliest sound file of the first batch fixes the names of a table's columns.
+    changes nothing. Declared columns keep a table's shape independent of which file is seen first. A feed without
+    them needs the stream's source as a ``history`` for that; see ``load_deliveries``.
     """
     log = skipped_files(feed)
 
     def load(batch: DataFrame, _: int) -> None:
-        skipped = load_deliveries(batch, lake, feed).dropna(subset="reason")
+        report = load_deliveries(batch, lake, feed, history=history)
+        loaded, skipped = report.where("reason IS NULL"), report.where("reason IS NOT NULL")
         if lake.exists(log):
+            if not lake.read(log).join(loaded, "file_id", "left_semi").isEmpty():
+                lake.replace(log, lake.read(log).join(loaded, "file_id", "left_anti"))
             skipped = skipped.join(lake.read(log), "file_id", "left_anti")
         lake.append(log, skipped.select("file_id", "arrived_at", "file_name", "table_name", "reason"))
 
@@ -57,8 +66,8 @@ def watch_landing(landing_root: str, lake: Lake, every: str | None = None) -> No
     with exclusive_run(lake), ExitStack() as running:
         streams = []
         for feed in feeds:
-            arriving = stream_folder(lake.spark, f"{landing_root}/{feed.folder}", feed.folder)
-            streams.append(ingest_files(arriving, lake, feed, every))
+            source = lake.spark, f"{landing_root}/{feed.folder}", feed.folder
+            streams.append(ingest_files(stream_folder(*source), lake, feed, every, partial(read_folder, *source)))
             running.callback(streams[-1].stop)
         while streams:
             streams = [stream for stream in streams if not stream.awaitTermination(timeout=1)]

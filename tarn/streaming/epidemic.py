@@ -1,44 +1,35 @@
-"""Streams of epidemic rows. Tables are partitioned by reported month, and a batch rewrites only its months."""
+"""Streams of epidemic rows. What a batch writes follows its own size, not the table's."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.epidemic.dashboard import NEW_COUNTS
-from tarn.functions.dates import iso_day, month_label
-from tarn.ingest.row_batches import keep_current, refresh_groups
+from tarn.ingest.row_batches import keep_current, keep_totals
 from tarn.sources.dataset import COUNTY_DAYS, REGION_DAYS
 from tarn.sources.lake import Lake
 from tarn.streaming.runner import start
 
 CURRENT_COUNTY_DAYS = "county_days"
-CURRENT_REGION_DAYS = "region_days"
 LIVE_DAILY_TREND = "live_daily_trend"
-REPORT_MONTH = "report_month"
 
 
 def ingest_counties(county_days: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep ``CURRENT_COUNTY_DAYS`` at the latest load's row for each county and day, in whatever order loads come."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        keep_current(lake, CURRENT_COUNTY_DAYS, batch, COUNTY_DAYS.key, REPORT_MONTH)
+        keep_current(lake, CURRENT_COUNTY_DAYS, batch, COUNTY_DAYS.key)
 
-    return start(_with_report_month(county_days), lake, CURRENT_COUNTY_DAYS, merge, every)
+    return start(county_days, lake, CURRENT_COUNTY_DAYS, merge, every)
 
 
 def daily_trend(region_days: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep ``LIVE_DAILY_TREND``: each day's sums over the regions' current reports, revisions replacing old figures."""
+    summed = {"regions": F.lit(1)} | {name: F.col(name) for name in NEW_COUNTS}
 
-    def update(batch: DataFrame, _: int) -> None:
-        reports = keep_current(lake, CURRENT_REGION_DAYS, batch, REGION_DAYS.key, REPORT_MONTH)
-        days = reports.groupBy("report_date").agg(
-            F.count("*").alias("regions"), *(F.sum(name).alias(name) for name in NEW_COUNTS)
-        )
-        refresh_groups(lake, LIVE_DAILY_TREND, days, reports.select("report_date"))
+    def update(batch: DataFrame, batch_no: int) -> None:
+        days = keep_totals(lake, LIVE_DAILY_TREND, batch, batch_no, REGION_DAYS.key, ["report_date"], summed)
+        lake.replace(LIVE_DAILY_TREND, days)
 
     needed = region_days.select("row_ord", "loaded_at", *REGION_DAYS.key, *NEW_COUNTS)
-    return start(_with_report_month(needed), lake, LIVE_DAILY_TREND, update, every)
-
-
-def _with_report_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(REPORT_MONTH, F.coalesce(month_label(iso_day(F.col("report_date"))), F.lit("undated")))
+    return start(needed, lake, LIVE_DAILY_TREND, update, every)

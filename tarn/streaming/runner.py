@@ -1,14 +1,17 @@
 """Starting a stream whose micro-batches update lake tables."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tarn.scratch import scratch_scope
 from tarn.sources.lake import Lake
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PARTITIONS_SETTING = "spark.tarn.streaming.maxStatePartitions"
 _MAX_STATE_PARTITIONS = 16
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start(
@@ -23,11 +26,11 @@ def start(
 
     Progress is saved under ``name`` in the lake's folder, beside the tables it describes, and a new start
     resumes from it. The last batch before a stop may come again, so ``apply_batch`` must tolerate a replay.
-    No watermark is set anywhere: revisions of any age count.
+    No watermark is set anywhere: revisions of any age count. A batch's scratch data is removed when it ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(apply_batch)
+        rows.writeStream.foreachBatch(scratch_scope()(apply_batch))
         .outputMode(output_mode)
         .option("checkpointLocation", f"{lake.path}/_progress.d/{name}")
         .trigger(**trigger)
@@ -41,16 +44,22 @@ def publish_aggregate(
     """After each batch, replace ``table`` with ``finish`` of a streaming aggregate whose state stays small.
 
     Spark commits one state store per shuffle partition on every batch, which would be thousands in a session
-    sized for large tables. A stream copies the session's settings as it starts, so it is started with fewer.
+    sized for large tables. So the stream runs in a session of its own, with fewer.
     """
 
     def publish(state: DataFrame, _: int) -> None:
         lake.replace(table, finish(state))
 
-    settings = aggregate.sparkSession.conf
-    partitions = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, min(int(partitions), _MAX_STATE_PARTITIONS))
+    spark, view = aggregate.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    most = int(spark.conf.get(STATE_PARTITIONS_SETTING, str(_MAX_STATE_PARTITIONS)))
+    own.conf.set(_SHUFFLE_PARTITIONS, min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), most))
+
+    aggregate.createGlobalTempView(view)
     try:
-        return start(aggregate, lake, table, publish, every, "complete")
+        moved = own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return start(moved, lake, table, publish, every, "complete")
     finally:
-        settings.set(_SHUFFLE_PARTITIONS, partitions)
+        spark.catalog.dropGlobalTempView(view)

@@ -1,18 +1,15 @@
 """Streams of video rows. No result depends on batch boundaries, arrival order or restarts."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarn.functions.dates import month_label, utc_day
-from tarn.functions.numbers import mean_of_parts, mean_parts
+from tarn.functions.numbers import mean_of_parts, mean_parts, or_zero
 from tarn.functions.rows import with_required
-from tarn.ingest.partitions import PartitionedMerge
-from tarn.operators.ranking import current_rows
+from tarn.ingest.row_batches import keep_totals
 from tarn.sources.dataset import VIDEOS
-from tarn.sources.lake import Hidden, Lake
+from tarn.sources.lake import Lake
+from tarn.sources.segments import MergeRule
 from tarn.streaming.runner import publish_aggregate, start
 from tarn.videos import dashboard
 from tarn.videos.columns import has_real_id, trending_day, with_category_name
@@ -22,9 +19,11 @@ VIDEO_REGISTER = "video_register"
 CATEGORY_WINDOWS = "category_windows"
 WINDOW_DAYS = 7
 
-_CURRENT_VIEWS = Hidden("current_views")
-_LOADED_IN = "loaded_in"
-_REGISTERED_IN = "registered_in"
+_FIRST_SIGHTING = MergeRule(
+    ["video_id"],
+    precedence=["~unix_micros(first_seen)", "~first_row_ord"],
+    combined={"last_seen": "max(last_seen)", "sightings": "sum(sightings)"},
+)
 
 
 def top_channels(
@@ -32,46 +31,27 @@ def top_channels(
 ) -> StreamingQuery:
     """Keep ``LIVE_TOP_CHANNELS`` over each video's current row; a renamed video takes its views along.
 
-    Current rows are partitioned by the month of their load. A video that has stopped trending stays behind in its
-    month, so a batch rewrites the last month or two and only reads the rest.
+    The ranking is made from stored totals per channel, which each batch changes by its differences.
     """
-    merge = PartitionedMerge(VIDEOS.key, _LOADED_IN, partial(current_rows, keys=VIDEOS.key))
+    summed = {"total_views": or_zero("views"), "video_count": F.col("video_id").isNotNull().cast("int")}
 
-    def update(batch: DataFrame, _: int) -> None:
-        merge.into(lake, _CURRENT_VIEWS, batch)
-        lake.replace(LIVE_TOP_CHANNELS, dashboard.top_channels(lake.read(_CURRENT_VIEWS), k))
+    def update(batch: DataFrame, batch_no: int) -> None:
+        totals = keep_totals(lake, LIVE_TOP_CHANNELS, batch, batch_no, VIDEOS.key, ["country", "channel_title"], summed)
+        lake.replace(LIVE_TOP_CHANNELS, dashboard.rank_channels(totals, k))
 
     needed = videos.select("row_ord", "loaded_at", *VIDEOS.key, "channel_title", "views")
-    return start(needed.withColumn(_LOADED_IN, _load_month()), lake, LIVE_TOP_CHANNELS, update, every)
+    return start(needed, lake, LIVE_TOP_CHANNELS, update, every)
 
 
 def register_videos(videos: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep ``VIDEO_REGISTER``: each video's first and latest sighting in any country, and their number.
 
-    Ids are never forgotten, so the register is a table rather than state in the executors' memory. It is partitioned
-    by the month in which a video was registered, and a batch rewrites only the months of its videos. Counting is
-    not repeatable; each entry therefore records the ``last_batch`` that it includes, and a replay is skipped.
+    Ids are never forgotten, so the register is a table rather than state in the executors' memory. A batch adds its
+    own sightings without reading the others. Counting is not repeatable, so a replayed batch is skipped.
     """
 
-    def combine(entries: DataFrame) -> DataFrame:
-        return (
-            entries.groupBy("video_id")
-            .agg(
-                F.min(F.struct("first_seen", "first_row_ord", "first_country", "first_views")).alias("first"),
-                F.max("last_seen").alias("last_seen"),
-                F.sum("sightings").alias("sightings"),
-                F.max("last_batch").alias("last_batch"),
-                F.min_by(_REGISTERED_IN, F.struct("last_batch", "first_seen")).alias(_REGISTERED_IN),
-            )
-            .select("video_id", "first.*", "last_seen", "sightings", "last_batch", _REGISTERED_IN)
-        )
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        lake.recover(VIDEO_REGISTER)
-        if lake.exists(VIDEO_REGISTER) and lake.read(VIDEO_REGISTER).where(F.col("last_batch") >= batch_id).count():
-            return
-        entries = batch.withColumn("last_batch", F.lit(batch_id).cast("long"))
-        PartitionedMerge(["video_id"], _REGISTERED_IN, combine).into(lake, VIDEO_REGISTER, entries)
+    def update(batch: DataFrame, batch_no: int) -> None:
+        lake.merge(VIDEO_REGISTER, _FIRST_SIGHTING.reduce(batch), _FIRST_SIGHTING, batch_no)
 
     sightings = videos.where(has_real_id()).select(
         "video_id",
@@ -81,7 +61,6 @@ def register_videos(videos: DataFrame, lake: Lake, every: str | None = None) ->
         F.col("views").alias("first_views"),
         F.col("loaded_at").alias("last_seen"),
         F.lit(1).alias("sightings"),
-        _load_month().alias(_REGISTERED_IN),
     )
     return start(sightings, lake, VIDEO_REGISTER, update, every)
 
@@ -109,7 +88,3 @@ def category_windows(
         )
 
     return publish_aggregate(daily, lake, CATEGORY_WINDOWS, windows, every)
-
-
-def _load_month() -> Column:
-    return month_label(utc_day(F.col("loaded_at")))

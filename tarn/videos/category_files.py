@@ -22,8 +22,8 @@ _ENTRIES = "nvl(listing.categories, transform(listing.items, item -> struct(item
 def delivered_categories(deliveries: DataFrame) -> DataFrame:
     """Per country and category id: the name in the latest file that lists it, and when it was first and last listed.
 
-    Within a file the first entry of an id counts. Unreadable files, and entries without an integer id or without a
-    name, are left out.
+    Within a file the first entry of an id counts. Entries without an integer id or without a name are left out.
+    A file that holds no readable list has a row of its own, with its ``unreadable_file_id`` and no category.
     """
     files = deliveries.where((F.col("folder") == VIDEO_FEED.folder) & F.col("file_name").rlike(_FILE_NAME))
     text = without_byte_order_mark(F.col("file_bytes")).cast("string")
@@ -31,11 +31,13 @@ def delivered_categories(deliveries: DataFrame) -> DataFrame:
     is_readable = F.is_valid_utf8(text) & F.try_parse_json(text).isNotNull()
     entries = (
         files.withColumn("listing", F.from_json(F.when(is_readable, text), _LAYOUTS))
-        .select("file_name", *DELIVERY_ORDER, F.posexplode(F.expr(_ENTRIES)).alias("position", "entry"))
+        .selectExpr("file_name", *DELIVERY_ORDER, f"{_ENTRIES} AS entries")
+        .withColumn("unreadable_file_id", F.when(F.isnull("entries"), F.col("file_id")))
+        .select("*", F.posexplode_outer("entries").alias("position", "entry"))
         .withColumns({"category_id": parse(F.col("entry.id"), "bigint"), "name": F.col("entry.title")})
-        .dropna(subset=["category_id", "name"])
+        .where("category_id IS NOT NULL AND name IS NOT NULL OR unreadable_file_id IS NOT NULL")
     )
-    return entries.groupBy(F.substring("file_name", 1, 2).alias("country"), "category_id").agg(
+    return entries.groupBy(F.substring("file_name", 1, 2).alias("country"), "category_id", "unreadable_file_id").agg(
         F.max_by("name", F.struct(*DELIVERY_ORDER, -F.col("position"))).alias("category_name"),
         F.min("arrived_at").alias("first_listed"),
         F.max("arrived_at").alias("last_listed"),
@@ -43,9 +45,18 @@ def delivered_categories(deliveries: DataFrame) -> DataFrame:
 
 
 def compare_with_lookup(deliveries: DataFrame, categories: DataFrame) -> DataFrame:
-    """``delivered_categories`` with a ``finding``: the lookup ``agrees``, ``differs``, or ``lacks`` the id."""
+    """``delivered_categories`` with a ``finding``: the lookup ``agrees``, ``differs``, or ``lacks`` the id.
+
+    For a file without a readable list it is ``unreadable``.
+    """
     known = F.col("known_category")
-    finding = F.when(known.isNull(), "lacks").when(known == F.col("category_name"), "agrees").otherwise("differs")
+    finding = (
+        F.when(F.isnotnull("unreadable_file_id"), "unreadable")
+        .when(known.isNull(), "lacks")
+        .when(known == F.col("category_name"), "agrees")
+        .otherwise("differs")
+        .alias("finding")
+    )
     return with_known_category(delivered_categories(deliveries), categories).select(
-        "country", "category_id", "category_name", "first_listed", "last_listed", finding.alias("finding")
+        "country", "category_id", "category_name", "first_listed", "last_listed", finding, "unreadable_file_id"
     )

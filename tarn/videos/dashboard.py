@@ -60,6 +60,11 @@ def top_channels(videos: DataFrame, k: int = TOP_CHANNELS) -> DataFrame:
     channels = videos.groupBy("country", "channel_title").agg(
         sum_or_zero("views").alias("total_views"), F.count("video_id").alias("video_count")
     )
+    return rank_channels(channels, k)
+
+
+def rank_channels(channels: DataFrame, k: int = TOP_CHANNELS) -> DataFrame:
+    """``top_channels`` from each channel's ``total_views`` and ``video_count``."""
     top = _most_viewed(channels, "channel_title", k)
     return top.select("country", "rank", "channel_title", "total_views", "video_count")
 

@@ -45,26 +45,32 @@ def loaded_videos(lake: Lake, countries: Sequence[str] = COUNTRIES) -> DataFrame
     return reduce(DataFrame.unionByName, tables)
 
 
-def create_country_views(lake: Lake, table: TableName) -> dict[str, int]:
-    """Show each country of ``table`` under its own name, such as ``youtube_usvideos``, without copying rows.
+def create_country_views(lake: Lake, table: TableName) -> list[str]:
+    """Show each country of ``table`` under its own name, such as ``youtube_usvideos``, and return those names.
 
-    Returns the number of rows in each view, which the one scan for the countries yields as well.
+    No rows are copied. A code that makes no valid name, such as ``en-GB``, gets no view; ``read_country`` reads it.
     """
     rows = lake.read(table)
     is_partitioned = COUNTRY_TABLE in rows.columns
     selector = COUNTRY_TABLE if is_partitioned else "country"
-    sizes = defaultdict(dict)
-    for value, row_count in rows.groupBy(selector).count().collect():
+    values = defaultdict(list)
+    for (value,) in rows.select(selector).distinct().collect():
         view = value if is_partitioned else country_table(value)
         if is_table_name(view):
-            sizes[view][value] = row_count
+            values[view].append(value)
 
     def create(view: str) -> None:
-        condition = f"{selector} IN ({', '.join(map(sql_text, sizes[view]))})"
+        condition = f"{selector} IN ({', '.join(map(sql_text, values[view]))})"
         lake.create_view(view, table, condition, without=COUNTRY_TABLE if is_partitioned else None)
 
-    for_each(lake.spark, create, sizes)
-    return {view: sum(counts.values()) for view, counts in sizes.items()}
+    for_each(lake.spark, create, values)
+    return list(values)
+
+
+def overview_by_country(lake: Lake, table: TableName) -> DataFrame:
+    """The lake's overview with every country of ``table`` as a table, view or not. One scan counts them all."""
+    countries = with_country_table(lake.read(table)).groupBy(COUNTRY_TABLE).count()
+    return lake.overview(without=create_country_views(lake, table)).union(countries)
 
 
 def first_load(videos: DataFrame, lake: Lake, table: str = "raw_videos") -> DataFrame:

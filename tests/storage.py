@@ -24,6 +24,11 @@ def folders(lake):
     return sorted(found - {SUPERSEDED})
 
 
+def superseded(lake):
+    """The tables whose data is kept aside, oldest first."""
+    return [path.rpartition("~")[2] for path in lake.superseded()]
+
+
 def in_new_session(lake, tmp_path):
     """The same files under a catalog that knows nothing of them."""
     return Lake.open(lake.spark, str(shutil.copytree(lake.path.removeprefix("file:"), tmp_path / "it's a copy")))

@@ -20,7 +20,7 @@ def test_delivered_lists_match_reading_them_one_by_one(spark, sample_dir):
             for entry in reversed(json.loads(row["file_bytes"])["categories"]):
                 key, name = (row["file_name"][:2], int(entry["id"])), entry["title"]
                 finding = {None: "lacks", name: "agrees"}.get(lookup.get(key[1]), "differs")
-                expected[key] = (*key, name, first_listed.setdefault(key, arrived), arrived, finding)
+                expected[key] = (*key, name, first_listed.setdefault(key, arrived), arrived, finding, None)
     assert expected
     assert_same_rows(category_file_report(spark, sample_dir), expected.values())
 
@@ -45,8 +45,9 @@ def test_both_layouts_renames_and_unreadable_files(spark):
     assert_same_rows(
         report,
         [
-            ("US", 10, "Songs", at[0], at[1], "differs"),
-            ("US", 17, "Sports", at[0], at[0], "agrees"),
-            ("DE", 99, "Chess", at[6], at[6], "lacks"),
+            ("US", 10, "Songs", at[0], at[1], "differs", None),
+            ("US", 17, "Sports", at[0], at[0], "agrees", None),
+            ("DE", 99, "Chess", at[6], at[6], "lacks", None),
+            *(("US", None, None, at[n], at[n], "unreadable", -n) for n in (2, 3, 5)),
         ],
     )

@@ -46,8 +46,11 @@ def test_load_analyse_upload_and_drop(spark, tmp_path, capsys):
     assert "TotalRecovered" in capsys.readouterr().out
     assert main(["describe", lake, "--output", output]) == 0
     assert ("worldometer_data", "TotalDeaths", 4, "bigint", 3, 1) in result("columns")
+    assert set(result("preview", "table_name", "origin")) >= {("day_wise", "upload"), ("youtube_usvideos", "feed")}
+    assert main(["compact", lake]) == 0
     assert main(["drop", lake, "day_wise"]) == 0
     assert main(["drop", lake, "day_wise"]) == 1
+    capsys.readouterr()
     assert main(["tables", lake]) == 0
     assert "day_wise" not in capsys.readouterr().out
 

@@ -1,10 +1,12 @@
 """The jobs on archived CSV files give what handling the files one by one would give."""
 
+import json
 from collections import Counter
 
 import pytest
 
 from tarn.ingest.feeds import COUNTRIES, FEEDS, country_table
+from tarn.ingest.row_tables import write_row_tables
 from tarn.plans import equivalent_sql, files, streams
 from tarn.plans.merges import BATCH_FROM
 from tarn.sources.csv_files import LARGE_FILE_SETTING
@@ -20,7 +22,7 @@ from tarn.sources.dataset import (
 )
 from tests import csv_model
 from tests.csv_model import boolean, integer, whole_number
-from tests.datasets import read_rows, write_dataset
+from tests.datasets import frame, hours, read_rows, write_dataset
 from tests.support import SPREAD_OUT, assert_matches_sql, assert_same_rows, settings
 
 
@@ -167,6 +169,7 @@ def test_row_tables_hold_every_sound_record_in_order_of_delivery(spark, sample_d
     records = [(d, row) for d in checked if d.status == "ok" for row in d.file.rows()]
     report = files.files_to_row_tables(spark, sample_dir, str(tmp_path))
     sizes = dict(report.select("table_name", "row_count").collect())
+    assert sizes == Counter(VIDEOS.name if d.folder == "youtube" else d.table for d, _ in records)
 
     for table in ROW_TABLES:
         sources = {country_table(code): [code] for code in COUNTRIES} if table is VIDEOS else {table.name: []}
@@ -184,6 +187,52 @@ def test_row_tables_hold_every_sound_record_in_order_of_delivery(spark, sample_d
         assert_same_rows(table.read_as_stored(spark, str(tmp_path)), expected)
 
 
+def test_files_of_any_valid_name_get_a_row_table(spark, tmp_path):
+    made_up = [
+        ("corona", "_beds.csv", b"Date,Country/Region,No. of beds\n007,Oslin,1\n"),
+        ("corona", "_beds.csv", b"row_ord,Country/Region,Date,No. of beds\nx,Brevia,008,1.5\n"),
+        ("corona", "trending_videos.csv", b"Date,Country/Region\nd1,Oslin\n"),
+        ("youtube", "BRvideos.csv", b"video_id\na\n"),
+    ]
+    rows = [
+        dict(file_id=n, arrived_at=hours(n), folder=folder, file_name=name, file_bytes=content)
+        for n, (folder, name, content) in enumerate(made_up)
+    ]
+    tables = write_row_tables(frame(spark, DELIVERIES, rows), str(tmp_path))
+    beds = tables["corona-_beds"].drop("loaded_at")
+    assert beds.columns == ["row_ord", "Date", "Country/Region", "No. of beds", "row_ord3"]
+    assert_same_rows(beds, [(1, "007", "Oslin", 1.0, None), (2, "008", "Brevia", 1.5, "x")])
+    assert tables["corona-trending_videos"].count() == 1
+    assert tables[VIDEOS.name].select("row_ord", "country", "video_id").collect() == [(4, "BR", "a")]
+
+
+def test_every_table_of_a_shared_lake_is_previewed(spark, sample_dir, checked, requests):
+    held = {
+        table: ("feed", next(d.file.header for d in checked if d.fits and d.table == table), [r for *_, r in stored.values()])
+        for feed in FEEDS
+        for table, stored in csv_model.load(checked, feed.folder)[0].items()
+    }
+    for _, kind, table, file in requests:
+        if table and kind == "drop":
+            held.pop(table, None)
+        elif table and kind == "upload" and not file.damage:
+            held[table] = "upload", range(len(file.header)), file.padded()
+
+    def shows(value, text):
+        return value == text or (value is not None and value in (integer(text), csv_model.number(text), boolean(text)))
+
+    found = files.preview_lake_tables(spark, sample_dir).collect()
+    expected = [
+        (table, sample_no, origin, len(rows), len(header))
+        for table, (origin, header, rows) in held.items()
+        for sample_no in range(bool(rows), min(len(rows), 5) + 1)
+    ]
+    assert_same_rows([row[:5] for row in found], expected)
+    for row in (row for row in found if row.sample_no):
+        (_, header, rows), values = held[row.table_name], json.loads(row.row_json).values()
+        assert any(all(shows(value, own[name]) for value, name in zip(values, header, strict=True)) for own in rows)
+
+
 def test_two_runs_leave_the_same_records_as_one(spark, sample_dir, checked, lake):
     early = {row["file_id"] for row in read_rows(DELIVERIES, sample_dir) if row["arrived_at"] < BATCH_FROM}
     before = csv_model.load([d for d in checked if d.file_id in early], "youtube")[0]

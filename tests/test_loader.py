@@ -1,5 +1,6 @@
 """Loading landing folders. All files are made up, and some are corrupted on purpose."""
 
+import gzip
 import os
 from contextlib import nullcontext
 from datetime import timedelta
@@ -7,16 +8,18 @@ from datetime import timedelta
 import pytest
 
 from tarn.epidemic.tables import loaded_records
-from tarn.ingest import hourly
-from tarn.ingest.feeds import VIDEO_FEED, Feed
+from tarn.ingest import hourly, loader
+from tarn.ingest.feeds import EPIDEMIC_FEED, VIDEO_FEED, Feed
 from tarn.ingest.hourly import INGESTION_LOG, RunInProgress, exclusive_run, run_ingestion
-from tarn.ingest.keyed_tables import FIRST_MONTH, LINEAGE, read_feed
+from tarn.ingest.keyed_tables import SOURCE, read_feed
 from tarn.ingest.loader import ingest_covid, ingest_videos, load_deliveries
 from tarn.operators.profile import profile_table
+from tarn.scratch import spill
+from tarn.sources import csv_files
 from tarn.sources.csv_files import LARGE_FILE_SETTING, BadFile
 from tarn.sources.landing import read_folder
 from tests.storage import deliver, folders, in_new_session, stamped
-from tests.support import SPREAD_OUT, assert_same_rows, settings
+from tests.support import SPREAD_OUT, assert_same_rows, physical_plan, settings
 
 
 @pytest.fixture
@@ -73,7 +76,7 @@ def test_the_latest_delivery_wins_and_columns_align_by_name(spark, landing, lake
             1: "updated",
             3: "other_columns",
         }
-        table = lake.read("day_wise").drop(*LINEAGE)
+        table = lake.read("day_wise").drop(SOURCE)
         assert table.dtypes == [("Date", "string"), ("Confirmed", "bigint"), ("No. of beds", "bigint")]
         assert_same_rows(table, expected)
     assert ("day_wise", "d1", None, None, None, None, 20.0, None) in loaded_records(lake).collect()
@@ -86,39 +89,74 @@ def test_types_widen_across_runs_and_a_late_file_overwrites_nothing(spark, landi
     restarted = in_new_session(lake, tmp_path)
     deliver(landing, stamped("day_wise.csv", 4, 2), b"Date,a,b,c,d\nd1,9,9,TRUE,9\nd2,1.5,about 2,false,2\n")
     ingest_covid(spark, str(landing), restarted)
-    table = restarted.read("day_wise").drop(*LINEAGE)
+    table = restarted.read("day_wise").drop(SOURCE)
     assert [data_type for _, data_type in table.dtypes] == ["string", "double", "string", "boolean", "string"]
     assert_same_rows(table, [("d1", 1.0, "1", None, "true"), ("d2", 1.5, "about 2", False, "2")])
 
 
-def test_a_load_rewrites_only_the_months_that_hold_its_keys(spark, landing, lake):
+def test_a_load_rewrites_no_stored_row_unless_it_widens_a_column(spark, landing, lake):
     def load(*deliveries):
         for file_id, month, records in deliveries:
             deliver(landing / "youtube", stamped("USvideos.csv", 1, file_id, month), b"video_id,views\n" + records)
         run_ingestion(spark, str(landing), lake, retries=0)
         return lake.read("youtube_usvideos")
 
-    def files_of(table, month):
-        return {path for path in table.inputFiles() if f"{FIRST_MONTH}={month}" in path}
-
-    february = files_of(load((1, 2, b"old,1\n"), (2, 3, b"revised,2\nbeside,3\n")), "2021-02")
-    table = load((3, 4, b"revised,\nnew,5\n"), (4, 1, b"beside,0\nlate,6\n"))
-    assert files_of(table, "2021-02") == february != set()
-    months = {"late": "2021-01", "old": "2021-02", "revised": "2021-03", "beside": "2021-03", "new": "2021-04"}
-    assert_same_rows(table.select("video_id", FIRST_MONTH), months.items())
+    before = set(load((1, 1, b"old,1\n"), (2, 3, b"revised,2\nbeside,3\n")).inputFiles())
+    table = load((3, 4, b"revised,\nnew,5\n"), (4, 2, b"beside,0\nlate,6\n"))
+    assert set() < before < set(table.inputFiles())
+    assert lake.read_stored("youtube_usvideos").count() == 7
+    first_files = {"late": 4, "old": 1, "revised": 2, "beside": 4, "new": 3}
+    assert_same_rows(table.select("video_id", f"{SOURCE}.first.file_id"), first_files.items())
     views = {"late": 6, "old": 1, "revised": None, "beside": 3, "new": 5}
     assert_same_rows(table.select("video_id", "views"), views.items())
 
     widened = load((5, 5, b"new,5.5\n"))
     assert dict(widened.select("video_id", "views").collect()) == views | {"new": 5.5}
-    assert_same_rows(widened.select("video_id", FIRST_MONTH), months.items())
+    assert_same_rows(widened.select("video_id", f"{SOURCE}.first.file_id"), first_files.items())
+
+
+def test_names_that_spark_would_hide_are_loaded_or_reported(spark, landing, lake):
+    for name in ("_extra.csv", ".hidden.csv"):
+        deliver(landing, name, b"Date,Country/Region\nd1,Oslin\n")
+    report = ingest_covid(spark, str(landing), lake)
+    assert dict(report.select("file_name", "reason").collect()) == {"_extra.csv": None, ".hidden.csv": "bad_name"}
+    assert lake.reopened().read("_extra").drop(SOURCE).collect() == [("d1", "Oslin")]
+
+
+@pytest.mark.parametrize("large_file_bytes", ["1000", "4"], ids=["whole", "cut"])
+def test_size_does_not_decide_what_a_file_means(spark, landing, large_file_bytes):
+    contents = {"cr.csv": b"a,b\n3,4\r", "bare.csv": b"a,b\n3,4", "text.csv.gz": b"a,b\n3,4\n"}
+    for name, content in (contents | {"packed.csv.gz": gzip.compress(b"a,b\n3,4\n")}).items():
+        deliver(landing, name, content)
+    with settings(spark, {LARGE_FILE_SETTING: large_file_bytes}):
+        files = csv_files.CsvFiles(read_folder(spark, str(landing), "any"), parse_once=True)
+        damage = dict(files.summaries().select("file_name", "damage").collect())
+        records = dict(csv_files.data_records(files.parts().where("damage IS NULL"), "file_name").drop("record_no").collect())
+    assert damage == dict.fromkeys(contents) | {"packed.csv.gz": "bad_encoding"}
+    assert records == {"cr.csv": ["3", "4\r"], "bare.csv": ["3", "4"], "text.csv.gz": ["3", "4"]}
+
+
+def test_a_load_splits_its_files_once_and_never_opens_a_stray_one(spark, landing, lake, monkeypatch):
+    deliver(landing, "day_wise.csv", b"Date\nd1\n")
+    deliver(landing, "stray.json", b"{}")
+    deliveries = read_folder(spark, str(landing), "corona")
+    (landing / "stray.json").unlink()
+    split, splits, plans = csv_files.split_csv, [], []
+    monkeypatch.setattr(csv_files, "split_csv", lambda *arguments: splits.append(1) or split(*arguments))
+    for module in (csv_files, loader):
+        monkeypatch.setattr(module, "spill", lambda rows, *to: plans.append(physical_plan(rows)) or spill(rows, *to))
+
+    load_deliveries(deliveries, lake, EPIDEMIC_FEED)
+    assert len(splits) == 1
+    assert ["ArrowEvalPython" in plan for plan in plans] == [True, False]
+    assert lake.read("day_wise").count() == 1
 
 
 def test_any_distinct_header_names_can_be_stored(spark, landing, lake):
     deliver(landing / "corona", "day_wise.csv", b"date,Date,,_source,it's `${x}`,fields,source\n1,d1,2,3,4,5,6\n")
     for _ in range(2):
         ingest_covid(spark, str(landing / "corona"), lake)
-        assert lake.read("day_wise").drop(*LINEAGE).collect() == [(1, "d1", 2, 3, 4, 5, 6)]
+        assert lake.read("day_wise").drop(SOURCE).collect() == [(1, "d1", 2, 3, 4, 5, 6)]
     assert loaded_records(lake).first().report_date == "d1"
     assert ("it's `${x}`", 5, "bigint", 1, 0) in profile_table(lake.read("day_wise")).collect()
 
@@ -127,14 +165,37 @@ def test_a_feed_without_a_key_keeps_every_record_once(spark, landing, lake):
     deliver(landing, "notes.csv", b"n\n1\n1\n2\n")
     for _ in range(2):
         load_deliveries(read_folder(spark, str(landing), "raw"), lake, Feed("raw", default_key=()))
-        assert_same_rows(lake.read("notes").drop(*LINEAGE), [(1,), (1,), (2,)])
+        assert_same_rows(lake.read("notes").drop(SOURCE), [(1,), (1,), (2,)])
 
 
-def test_a_table_that_someone_uploaded_is_not_overwritten(spark, landing, lake):
-    lake.replace("day_wise", spark.range(3))
-    deliver(landing / "corona", "day_wise.csv", b"Date\nd1\n")
-    assert ingest_covid(spark, str(landing / "corona"), lake).first().action == "skipped"
-    assert lake.read("day_wise").count() == 3
+def test_a_dropped_table_comes_back_whole_and_an_upload_only_delays_its_files(spark, landing, lake):
+    def run():
+        return {row.file_id: row.reason or row.action for row in run_ingestion(spark, str(landing), lake, retries=0).collect()}
+
+    lake.replace("youtube_usvideos", spark.range(3))
+    deliver(landing / "corona", stamped("day_wise.csv", 1, 1), b"Date\nd1\nd2\n")
+    deliver(landing / "corona", stamped("day_wise.csv", 2, 2), b'Date\n"cut off')
+    deliver(landing / "youtube", stamped("USvideos.csv", 1, 3), b"video_id\na\n")
+    assert run() == {1: "created", 2: "open_quote", 3: "name_taken"}
+    assert dict(lake.overview().collect()) == {"day_wise": 2, "youtube_usvideos": 3}
+
+    for table in lake.tables():
+        lake.drop(table)
+    deliver(landing / "corona", stamped("day_wise.csv", 3, 4), b"Date\nd3\n")
+    assert run() == {1: "created", 3: "created", 4: "updated"}
+    assert dict(lake.overview().collect()) == {"day_wise": 3, "youtube_usvideos": 1}
+
+
+def test_an_earlier_file_with_other_columns_rebuilds_its_table_only_from_a_whole_history(spark, landing, lake):
+    def load(day, content):
+        deliver(landing, stamped("day_wise.csv", day, day), content)
+        ingest_covid(spark, str(landing), lake)
+        return sorted(lake.read("day_wise").drop(SOURCE).collect())
+
+    assert load(5, b"Date,Note\nd5,x\n") == [("d5", "x")]
+    assert load(4, b"Date\nd4\n") == [("d4",)]
+    (landing / stamped("day_wise.csv", 4, 4)).unlink()
+    assert load(3, b"Date,Beds\nd3,1\n") == [("d4",)]
 
 
 def test_scheduled_runs_read_only_what_is_new(spark, landing, lake):
@@ -151,7 +212,7 @@ def test_scheduled_runs_read_only_what_is_new(spark, landing, lake):
     assert run() == [("day_wise", "updated", 2, 3), ("youtube_usvideos", "created", 0, 0)]
     assert run() == []
     assert lake.read(INGESTION_LOG).count() == 4
-    assert_same_rows(lake.read("day_wise").drop(*LINEAGE), [("d1", 1), ("d2", 4), ("d3", 5)])
+    assert_same_rows(lake.read("day_wise").drop(SOURCE), [("d1", 1), ("d2", 4), ("d3", 5)])
 
 
 def test_strict_mode_stops_before_any_table_changes(spark, landing, lake):

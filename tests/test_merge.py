@@ -2,16 +2,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from tarn.ingest.partitions import PartitionedMerge
 from tarn.ingest.row_batches import BatchedLoad, upsert_table
 from tarn.operators import joins
 from tarn.operators.merge import ColumnMismatch, distinct_union, positional_merge, upsert
-from tarn.operators.ranking import first_per_key
 from tarn.sources.dataset import WORLD_DAYS
 from tests.datasets import frame, hours
-from tests.storage import folders, in_new_session
+from tests.storage import folders, in_new_session, superseded
 from tests.support import assert_same_rows
 
 STORED = [("a", 1), ("b", 2), ("b", 3), (None, 4)]
@@ -71,18 +68,18 @@ def test_values_that_only_look_alike_are_not_copies(spark):
 
 
 @pytest.mark.parametrize("limit", [10_000, 10], ids=["broadcast", "shuffled"])
-def test_keys_can_move_between_partitions_and_leave_one_empty(spark, lake, monkeypatch, limit):
+def test_a_later_batch_writes_only_its_own_keys_unless_it_widens_a_column(spark, lake, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
-    merge = PartitionedMerge(["key"], "month", lambda rows: first_per_key(rows, ["key"], [F.desc("month")]))
+    upsert_table(lake, "merged", side(spark, STORED), [KEY])
+    before = set(lake.read("merged").inputFiles())
 
-    def load(*rows):
-        return merge.into(lake, "latest", spark.createDataFrame(rows, "key string, month string"))
+    report = upsert_table(lake, "merged", side(spark, [(None, 7), (None, 8), ("c", 9)]), [KEY]).drop("row_ord")
+    assert_same_rows(report, [("a", 1, "kept", 0), ("b", 2, "kept", 0), (None, 7, "updated", 1), ("c", 9, "inserted", 0)])
+    assert before < set(lake.read("merged").inputFiles())
+    assert lake.read_stored("merged").count() == 3 + 2
 
-    january = {path for path in load(("a", "01"), (None, "02"), ("b", "03"), ("c", "03")).inputFiles() if "=01" in path}
-    touched = [(None, "04"), ("b", "03"), ("c", "03")]
-    assert_same_rows(load((None, "04"), ("b", "00")), touched)
-    assert_same_rows(lake.read("latest"), [("a", "01"), *touched])
-    assert set() < january < set(lake.read("latest").inputFiles())
+    upsert_table(lake, "merged", side(spark, [("a", 3)]).selectExpr("row_ord", f"`{KEY}`", "value / 2 AS value"), [KEY])
+    assert_same_rows(lake.read("merged").drop("row_ord"), [("a", 1.5), ("b", 2.0), (None, 7.0), ("c", 9.0)])
 
 
 def test_a_batched_load_resumes_from_its_files_alone(spark, lake, tmp_path, monkeypatch):
@@ -100,3 +97,5 @@ def test_a_batched_load_resumes_from_its_files_alone(spark, lake, tmp_path, monk
     assert staged == [1, 2]
     assert_same_rows(table.select("report_date", "row_ord"), [("d0", 2), ("d1", 1)])
     assert folders(restarted) == ["days"]
+    # What the stopped run wrote is kept aside: its unpublished version, and the published one that has been replaced.
+    assert superseded(restarted) == ["1staged_days", "1retired_days"]

@@ -32,8 +32,8 @@ def scanned_columns(plan: str) -> set[str]:
         ("video_summary", "country category_id category_name views likes comment_count"),
         ("county_new_cases", "row_ord loaded_at county state_name report_date confirmed"),
         ("reconcile_provinces", "row_ord loaded_at report_date country_region province_state confirmed"),
-        ("upsert_videos", "row_ord loaded_at country video_id trending_date title views"),
-        ("lake_overview", ""),
+        ("upsert_videos", "row_ord country video_id trending_date title views outcome"),
+        ("lake_overview", "country"),
     ],
 )
 def test_only_needed_columns_are_read(plan_of, job, columns):

@@ -1,14 +1,18 @@
 """What the jobs leave in the lake, beyond the result that they return."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tarn.plans import epidemic, merges, quality, videos
+from tarn.ingest import compaction
+from tarn.plans import epidemic, equivalent_sql, merges, quality, videos
 from tarn.quality.videos import CLEAN_VIDEOS, QUARANTINED_VIDEOS
-from tarn.sources.dataset import VIDEOS
+from tarn.sources.dataset import COUNTY_DAYS, PROVINCE_DAYS, VIDEOS
 from tarn.videos import dashboard
+from tarn.videos.recovery import RESTORED_VIDEOS, UNRECOVERED_VIDEOS
 from tarn.videos.tables import MERGED_VIDEOS, loaded_videos, read_country
-from tests.storage import folders
-from tests.support import assert_same_rows, physical_plan
+from tests.datasets import hours, write_dataset
+from tests.storage import folders, superseded
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 
 
 def test_a_first_load_keeps_every_row_and_a_country_is_read_alone(spark, awkward_dir, lake):
@@ -26,9 +30,68 @@ def test_clean_and_quarantined_rows_add_up_to_the_input(spark, awkward_dir, lake
     assert_same_rows(both, VIDEOS.read(spark, awkward_dir))
 
 
-def test_a_merge_stores_the_winning_rows_whole(spark, awkward_dir, lake):
-    winners = merges.upsert_videos(spark, awkward_dir, lake)
-    assert_same_rows(lake.read(VIDEOS.name), VIDEOS.read(spark, awkward_dir).join(winners, "row_ord", "left_semi"))
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(merges.upsert_videos, VIDEOS), (merges.upsert_provinces, PROVINCE_DAYS), (merges.insert_only_counties, COUNTY_DAYS)],
+)
+def test_a_merge_stores_the_winning_rows_whole(spark, awkward_dir, lake, job, table):
+    winners = job(spark, awkward_dir, lake)
+    assert "Exchange" not in physical_plan(winners)
+    expected = table.read(spark, awkward_dir).join(winners, "row_ord", "left_semi")
+    assert_same_rows(*(rows.select(F.to_json(F.struct("*"))) for rows in (lake.read(table.name), expected)))
+
+
+def test_enriched_rows_keep_their_own_columns(spark, awkward_dir, lake):
+    derived, delivered = videos.enrich_videos(spark, awkward_dir, lake), VIDEOS.read(spark, awkward_dir)
+    for part in (derived, delivered):
+        assert_same_rows(lake.read("enriched_videos").select(part.columns), part)
+
+
+def test_the_overview_counts_countries_whose_code_makes_no_table_name(spark, tmp_path):
+    data_dir = write_dataset(tmp_path, {VIDEOS: [{"country": code} for code in ("US", "us", "U S", "en-GB")]})
+    found = dict(quality.lake_overview(spark, data_dir).where("row_count > 0").collect())
+    assert found == {"youtube_usvideos": 2, "youtube_u svideos": 1, "youtube_en-gbvideos": 1}
+
+
+def test_the_drill_restarts_as_another_run_and_so_keeps_the_stopped_ones_files_aside(spark, awkward_dir, lake):
+    merges.resume_stopped_load(spark, awkward_dir, lake)
+    assert folders(lake) == ["recovery_drill"]
+    assert superseded(lake) == ["1staged_recovery_drill", "1retired_recovery_drill"]
+
+
+def test_compaction_frees_rows_and_changes_no_reading_from_the_horizon_on(spark, awkward_dir, lake):
+    delivered, horizon = VIDEOS.read(spark, awkward_dir), hours(12)
+    for half in ("row_ord % 2 = 0", "row_ord % 2 != 0"):
+        compaction.store_loads(lake, "loads", delivered.where(half))
+    times = (horizon, hours(24), hours(9999))
+    before = [compaction.read_as_of(lake, "loads", VIDEOS.key, time).toArrow() for time in times]
+
+    kept = compaction.compact(lake, "loads", VIDEOS.key, horizon).toArrow()
+    for time, reading in zip(times, before):
+        assert_same_rows(compaction.read_as_of(lake, "loads", VIDEOS.key, time), reading)
+    assert len(kept) < delivered.count()
+    assert_same_rows(compaction.compact(lake, "loads", VIDEOS.key, horizon), kept)
+    assert (folders(lake), superseded(lake)) == (["loads"], [])
+
+
+def test_restored_ids_are_merged_and_the_rest_is_set_aside(spark, lake, tmp_path):
+    cases = [
+        ("known_id-01", None, 0, None),
+        ("#NAME?", "https://img.example/vi/known_id-01/default.jpg", 1, "updated"),
+        ("", "new_video_1/", 1, "inserted"),
+        (None, "/new_video_1/a\n", 0, "superseded"),
+        ("#NAME?", "x/too_long_for_an_id/a.jpg", 0, "unrecovered"),
+        (None, "new_video_1", 0, "unrecovered"),
+        ("#name?", "x/new_video_1/a.jpg", 2, None),
+    ]
+    rows = [dict(video_id=own, thumbnail_link=link, loaded_at=hours(hour)) for own, link, hour, _ in cases]
+    data_dir = write_dataset(tmp_path, {VIDEOS: rows})
+    report = merges.recover_video_ids(spark, data_dir, lake)
+    assert_same_rows(report.select("row_ord", "outcome"), [(n, case[3]) for n, case in enumerate(cases) if case[3]])
+    assert_matches_sql(report, equivalent_sql()["recover_video_ids"], data_dir)
+    merged = dict(lake.read(RESTORED_VIDEOS).select("row_ord", "video_id").collect())
+    assert merged == {1: "known_id-01", 2: "new_video_1", 6: "#name?"}
+    assert_same_rows(lake.read(UNRECOVERED_VIDEOS), VIDEOS.read(spark, data_dir).where("row_ord IN (4, 5)"))
 
 
 def test_merging_the_batch_again_changes_no_row_and_inserts_nothing(spark, awkward_dir, lake):

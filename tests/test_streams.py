@@ -9,12 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tarn.ingest.feeds import EPIDEMIC_FEED
 from tarn.ingest.keyed_tables import SOURCE
 from tarn.plans import equivalent_sql, streams
 from tarn.sources.csv_files import LARGE_FILE_SETTING
 from tarn.sources.dataset import COUNTY_DAYS, DELIVERIES, REGION_DAYS, VIDEO_FILE_COLUMNS, VIDEOS
 from tarn.sources.landing import stream_folder
 from tarn.streaming import deliveries, epidemic, runner, videos
+from tests import csv_model
 from tests.storage import deliver, in_new_session, stamped
 from tests.support import assert_matches_sql, assert_same_rows, settings
 
@@ -67,6 +69,25 @@ def test_shuffled_batches_with_a_replay_and_restarts(spark, awkward_dir, lake, t
     assert_matches_sql(run(spark, data_dir, in_new_session(lake, tmp_path)), equivalent_sql()[job], data_dir)
 
 
+def test_epidemic_files_give_the_batch_load_even_if_drifted_ones_come_first(spark, sample_dir, lake, tmp_path):
+    files = pq.read_table(DELIVERIES.path(sample_dir))
+    checked = csv_model.check(files.to_pylist())
+    drifted = {d.file_id for d in checked if d.folder == "corona" and d.status == "ok" and not d.fits}
+    assert drifted
+    arriving = Path(DELIVERIES.path(tmp_path / "data"))
+    arriving.mkdir(parents=True)
+    draw = random.Random(1)
+    batch_of = [0 if file_id in drifted else draw.choice([1, 2]) for file_id in files["file_id"].to_pylist()]
+
+    for batch in range(3):
+        pq.write_table(files.filter([own == batch for own in batch_of]), arriving / f"{batch}.parquet")
+        lake = lake.reopened() if batch == 2 else lake
+        stored = streams.stream_ingest_covid_files(spark, str(tmp_path / "data"), lake)
+    assert_same_rows(stored, csv_model.epidemic_records(checked))
+    skipped = [(d.file_id,) for d in checked if d.folder == "corona" and d.status != "ignored" and not d.fits]
+    assert_same_rows(lake.read(deliveries.skipped_files(EPIDEMIC_FEED)).select("file_id"), skipped)
+
+
 def test_video_files_from_a_folder(spark, lake, tmp_path, monkeypatch):
     folder = tmp_path / "youtube"
     folder.mkdir()
