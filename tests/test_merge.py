@@ -32,7 +32,8 @@ def side(spark, pairs):
 def test_upserting_a_table_twice_is_like_once(spark, lake, prefer, expected):
     upsert_table(lake, "merged", side(spark, STORED), [KEY], prefer)
     for _ in range(2):
-        assert_same_rows(upsert_table(lake, "merged", side(spark, INCOMING), [KEY], prefer).drop("row_ord"), expected)
+        upsert_table(lake, "merged", side(spark, INCOMING), [KEY], prefer)
+        assert_same_rows(lake.read("merged").drop("row_ord"), expected)
 
 
 pairs = st.lists(st.tuples(st.sampled_from(["a", "A", "", None]), st.none() | st.integers(0, 3)), max_size=8)
