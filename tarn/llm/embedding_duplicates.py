@@ -67,7 +67,7 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, index: Grap
         summary = [F.min("vec_id").alias("original"), F.count("*").alias("copies")]
         equal = with_group_summary(usable.select("vec_id", *_FINGERPRINT), _FINGERPRINT, summary, min_rows=2)
         equal = broadcast_if_small(equal.drop(*_FINGERPRINT))
-        vectors = _with_original(usable, equal).where("vec_id = original").select("vec_id", "space", "embedding", "copies")
+        vectors = _with_original(usable, equal).where("vec_id = original").drop("original", *_FINGERPRINT)
 
         linked, recall = _audited_links(vectors, threshold, index, folder)
         roots = connected_components(linked.where("vec_id != root").select("vec_id", "root"))
@@ -102,9 +102,10 @@ def _with_original(rows: DataFrame, equal: DataFrame) -> DataFrame:
 def _audited_links(vectors: DataFrame, threshold: float, index: GraphIndex, folder: str) -> tuple[DataFrame, float]:
     probes, true_partners = _brute_force_sample(vectors, threshold, index.audit_rows)
     for _ in range(_ATTEMPTS):
-        placed = overlapping_shards(vectors, math.sqrt(2 - 2 * threshold), index.sharding, folder)
+        placed, cores = overlapping_shards(vectors, math.sqrt(2 - 2 * threshold), index.sharding, folder)
         nodes = _unite(spill(_build(placed, threshold, index), folder)).join(vectors.drop("space"), "vec_id")
-        linked = spill(_search(nodes, threshold, index.beam), folder)
+        searched = _search(nodes.join(cores, "vec_id", "left"), threshold, index.beam)
+        linked = spill(searched if cores.isEmpty() else searched.union(_within_cores(vectors, cores, folder)), folder)
 
         of_probes = linked.where(F.col("vec_id").isin(probes)).groupBy("vec_id").agg(F.sum("partners"))
         found_of = dict(of_probes.collect())
@@ -166,13 +167,22 @@ def _search(nodes: DataFrame, threshold: float, beam: int) -> DataFrame:
     return placed.groupBy("shard").applyInArrow(search, "vec_id long, partners long, links long, root long")
 
 
+def _within_cores(vectors: DataFrame, cores: DataFrame, folder: str) -> DataFrame:
+    """Like ``_search``, for the links that need none: every vector of a core links with all the others."""
+    members = spill(vectors.select("vec_id", "copies").join(cores, "vec_id"), folder)
+    totals = [F.count("*").alias("size"), F.sum("copies").alias("all_copies"), F.min("vec_id").alias("root")]
+    return with_group_summary(members, ["core"], totals).selectExpr("vec_id", "size - 1", "all_copies - copies", "root")
+
+
 def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The row and value of every element."""
     return spread(pc.list_value_length(lists).to_numpy())[0], pc.list_flatten(lists).to_numpy()
 
 
 def _first_met_here(shard: pa.Table, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose ends have no shard with a smaller number in common."""
+    """The pairs whose ends have neither a core nor a shard with a smaller number in common."""
+    in_one_core = pc.equal(shard["core"].take(one), shard["core"].take(other)).fill_null(False).to_numpy()
+    one, other = one[~in_one_core], other[~in_one_core]
     rows, shards = _entries(shard["shards"])
     is_earlier = shards < shard["shard"][0].as_py()
     earlier, columns = np.unique(shards[is_earlier], return_inverse=True)

@@ -15,11 +15,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.arrays import mix, sums_between
 from tarn.llm.minhash import band_hashes, intersection_sizes, rows_per_band, shingle_sets, superminhash
+from tarn.llm.tiles import block_of, blocks_needed, unsettled_tiles
 from tarn.llm.union_find import FOREST_SCHEMA, connected_components, forest
 from tarn.llm.words import text_chunks
 from tarn.operators.joins import broadcast_if_small, with_group_summary
@@ -119,10 +120,11 @@ def _cell_members(signed: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links that connect whatever the similar pairs within each cell connect."""
-    members = checkpoint(with_group_summary(members, ["cell"], [_blocks_for(F.lit(True), similarity).alias("blocks")]))
+    share = (1 + F.col("n_shingles") / _SHINGLES_PER_PLACE) / similarity.block_documents
+    members = checkpoint(with_group_summary(members, ["cell"], [blocks_needed(share).alias("blocks")]))
     # The cell's first document goes into every block, and so joins up those of its near copies.
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    tiles = F.when(F.col("doc_id") == F.col("cell"), every_block).otherwise(F.array(_block_among("blocks")))
+    tiles = F.when(F.col("doc_id") == F.col("cell"), every_block).otherwise(F.array(block_of("doc_id", "blocks")))
     links = checkpoint(_verify(members.select("cell", F.explode(tiles).alias("tile"), "doc_id"), texts, similarity))
 
     split = members.where("blocks > 1").drop("blocks")
@@ -131,16 +133,8 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     roots = broadcast_if_small(connected_components(links).toDF("doc_id", "root"))
     split = split.join(broadcast_if_small(_loners(split, texts, similarity)), "doc_id", "anti")
     split = checkpoint(split.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
-    return links.union(_verify(_tiles_across_blocks(split, similarity), texts, similarity))
-
-
-def _blocks_for(chosen: Column, similarity: Similarity) -> Column:
-    places = F.when(chosen, 1 + F.col("n_shingles") / _SHINGLES_PER_PLACE).otherwise(0)
-    return F.least(F.ceil(F.sum(places) / similarity.block_documents), F.count_if(chosen))
-
-
-def _block_among(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("cell", "doc_id"), F.col(blocks))
+    across_blocks = unsettled_tiles(split, "doc_id", share).select("cell", "tile", "doc_id")
+    return links.union(_verify(across_blocks, texts, similarity))
 
 
 def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -165,21 +159,6 @@ def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     )
 
 
-def _tiles_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal a cell into open blocks and blocks of its largest component; a tile pairs an open block with any block."""
-    largest = members.groupBy("cell", "root").count().groupBy("cell")
-    largest = largest.agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    is_open = F.col("root") != F.col("largest")
-    counts = [_blocks_for(is_open, similarity).alias("open"), _blocks_for(~is_open, similarity).alias("settled")]
-    members = with_group_summary(members.join(broadcast_if_small(largest), "cell"), ["cell"], counts).where("open > 0")
-
-    block = F.when(is_open, _block_among("open")).otherwise(F.col("open") + _block_among("settled"))
-    partners = F.sequence(F.lit(0), F.col("open") + F.when(is_open, F.col("settled")).otherwise(0) - 1)
-    paired = members.select("cell", "doc_id", block.alias("block"), F.explode(partners).alias("partner"))
-    tile = F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner")
-    return paired.select("cell", tile.alias("tile"), "doc_id")
-
-
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")

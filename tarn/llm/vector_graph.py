@@ -113,7 +113,8 @@ def greedy_search(
         is_new = ~seen[rows[:, None], offered]
         seen[rows[:, None], offered] = True
         new_distances = np.where(is_new, _distances(vectors[offered], vectors[queries[rows]]), np.inf)
-        unvisited, distances = np.hstack([unvisited, np.where(is_new, offered, -1)]), np.hstack([distances, new_distances])
+        unvisited = np.hstack([unvisited, np.where(is_new, offered, -1)])
+        distances = np.hstack([distances, new_distances])
         nearest = np.argsort(distances, axis=1)[:, :beam] + np.arange(len(rows))[:, None] * distances.shape[1]
         nearest_unvisited = unvisited.take(nearest)
         going_on = (nearest_unvisited >= 0).any(axis=1)

@@ -4,22 +4,25 @@ A shard that is too large is split by k-means on a sample, again and again, whic
 place. A vector goes to its nearest centre, and to the next nearest if a partner of it could lie beyond the border.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.arrays import chain
+from tarn.llm.tiles import unsettled_tiles
 from tarn.llm.vector_graph import cluster_centres, unit_length
 from tarn.operators.joins import broadcast_if_small
 from tarn.scratch import spill
 
 _SAMPLE_ROWS_PER_CENTRE = 32
 _ROWS_PER_TASK = 8192
+_CLUMP_SAMPLE_ROWS = 500
 # A part that keeps this share of the shard it came from shows that splitting does not help.
 _STALLED = 0.75
 
@@ -40,36 +43,59 @@ def unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unit_length(np.asarray(pc.list_flatten(rows["embedding"]), np.float64).reshape(rows.num_rows, -1))
 
 
-def overlapping_shards(vectors: DataFrame, radius: float, sharding: Sharding, folder: str) -> DataFrame:
+def overlapping_shards(
+    vectors: DataFrame, radius: float, sharding: Sharding, folder: str
+) -> tuple[DataFrame, DataFrame]:
     """The ``vec_id`` and ``embedding`` of the rows, once for each ``shard`` of their ``space`` that they belong to.
 
     Vectors are partners within ``radius``. A clump of partners that is too large for a shard cannot be split without
-    parting them. It is cut into blocks instead, and each two blocks form a shard that is marked as a ``tile``.
+    parting them. Its vectors within half that angle of its middle are all partners of one another and need not meet;
+    the second result gives them a common ``core``. All its other pairs meet in shards that are marked as a ``tile``.
     """
     rows = vectors.select("vec_id", "embedding", F.col("space").alias("shard"), F.lit(None).cast("long").alias("of"))
-    finished = []
+    fitting, clumps = [], []
     while True:
-        sizes = rows.groupBy("shard").agg(F.count("*").alias("size"))
+        is_clump = (F.count("*") > _STALLED * F.max("of")).eqNullSafe(True)
+        sizes = rows.groupBy("shard").agg(F.count("*").alias("size"), is_clump.alias("clump"))
         too_large = broadcast_if_small(sizes.where(F.col("size") > sharding.max_rows))
-        if too_large.isEmpty():
-            return reduce(DataFrame.union, [_placed(rows, False), *finished])
-        finished.append(_placed(rows.join(too_large, "shard", "anti"), False))
-        large = rows.join(too_large, "shard")
-        stalled = F.coalesce(F.col("size") > _STALLED * F.col("of"), F.lit(False))
-        finished.append(_tiles(large.where(stalled), sharding))
-        rows = spill(_split(large.where(~stalled), radius, sharding), folder)
-
-
-def _placed(rows: DataFrame, tile: bool) -> DataFrame:
-    return rows.select("vec_id", "embedding", "shard", F.lit(tile).alias("tile"))
-
-
-def _tiles(rows: DataFrame, sharding: Sharding) -> DataFrame:
-    blocks = F.ceil(2 * F.col("size") / sharding.max_rows)
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("shard", "vec_id"), blocks))
-    paired = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1))).where("partner != block")
-    tile = F.xxhash64("shard", F.least("block", "partner"), F.greatest("block", "partner"))
-    return _placed(paired.withColumn("shard", tile), True)
+        has_clumps, has_others = too_large.agg(F.bool_or("clump"), F.bool_or(~F.col("clump"))).first()
+        fitting.append(rows.join(too_large, "shard", "anti"))
+        if has_clumps:
+            clumps.append(rows.join(too_large, "shard").where("clump"))
+        if not has_others:
+            break
+        rows = spill(_split(rows.join(too_large, "shard").where("NOT clump"), radius, sharding), folder)
+
+    placed = reduce(DataFrame.union, fitting).selectExpr("vec_id", "embedding", "shard", "false AS tile")
+    if not clumps:
+        return placed, vectors.sparkSession.sql("SELECT 0L AS vec_id, 0L AS core LIMIT 0")
+    tiles, cores = _tiles_and_cores(reduce(DataFrame.union, clumps), radius, sharding, folder)
+    return placed.union(tiles), cores
+
+
+def _tiles_and_cores(clumps: DataFrame, radius: float, sharding: Sharding, folder: str) -> tuple[DataFrame, DataFrame]:
+    # The cosine of half the partners' angle, with a margin for rounding.
+    inner = math.sqrt(1 - radius**2 / 4) + 1e-12
+
+    def middle(sample: pa.Table) -> pa.Table:
+        vectors = unit_vectors(sample.sort_by("vec_id"))
+        is_near = vectors @ vectors.T >= 1 - radius**2 / 2
+        densest = vectors[is_near[is_near.sum(axis=1).argmax()]].mean(axis=0, keepdims=True)
+        return pa.table({"shard": sample["shard"][:1], "middle": unit_length(densest).tolist()})
+
+    def dot(one: Column | str, other: Column | str) -> Column:
+        return F.aggregate(F.zip_with(one, other, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)
+
+    sample = clumps.where(F.pmod(F.xxhash64("vec_id", "shard"), "size") < _CLUMP_SAMPLE_ROWS)
+    middles = broadcast_if_small(sample.groupBy("shard").applyInArrow(middle, "shard long, middle array<double>"))
+    cosine = F.try_divide(dot("embedding", "middle"), F.sqrt(dot("embedding", "embedding")))
+    inside = clumps.join(middles, "shard").where(cosine >= inner)
+    cores = spill(inside.groupBy("vec_id").agg(F.min("shard").alias("core")), folder)
+
+    members = clumps.join(cores, "vec_id", "left").withColumn("root", F.coalesce("core", F.xxhash64("vec_id")))
+    members = spill(members.select("vec_id", "embedding", F.col("shard").alias("cell"), "root", "core"), folder)
+    tiles = unsettled_tiles(members, "vec_id", F.lit(2 / sharding.max_rows))
+    return tiles.select("vec_id", "embedding", F.xxhash64("cell", "tile"), F.lit(True)), cores
 
 
 def _split(rows: DataFrame, radius: float, sharding: Sharding) -> DataFrame:
@@ -92,16 +118,15 @@ def _split(rows: DataFrame, radius: float, sharding: Sharding) -> DataFrame:
             row, part = _nearest_parts(vectors, centres, radius, sharding.overlap)
         piece = piece.take(row)
         shard = chain(piece["shard"].to_numpy().view(np.uint64), part.view(np.uint64)).view(np.int64)
-        return pa.table({"vec_id": piece["vec_id"], "embedding": piece["embedding"], "shard": shard, "of": piece["size"]})
+        return pa.table({name: piece[name] for name in ("vec_id", "embedding")} | {"shard": shard, "of": piece["size"]})
 
     draw, pieces = F.xxhash64("vec_id", "shard"), F.ceil(F.col("size") / _ROWS_PER_TASK)
     sample = rows.where(F.pmod(draw, "size") < sharding.sample_rows)
     fitted = sample.groupBy("shard").applyInArrow(fit, "shard long, size long, centres binary")
     fitted = fitted.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))).groupBy("shard", "piece")
     schema = f"vec_id long, embedding {dict(rows.dtypes)['embedding']}, shard long, of long"
-    return rows.withColumn("piece", F.pmod(draw, pieces)).groupBy("shard", "piece").cogroup(fitted).applyInArrow(
-        assign, schema
-    )
+    in_pieces = rows.withColumn("piece", F.pmod(draw, pieces)).groupBy("shard", "piece")
+    return in_pieces.cogroup(fitted).applyInArrow(assign, schema)
 
 
 def _distances_between(centres: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from tarn.llm import embedding_duplicates, jobs
 from tarn.llm.embedding_duplicates import GraphIndex, near_duplicate_vectors
 from tarn.llm.tables import EMBEDDINGS
 from tarn.llm.vector_graph import build_graph, greedy_search, medoids, robust_prune, unit_length
-from tarn.llm.vector_shards import Sharding
+from tarn.llm.vector_shards import Sharding, overlapping_shards
 from tests.datasets import read_rows
 from tests.llm.corpus import components, table
 from tests.support import assert_same_rows
@@ -26,7 +26,8 @@ def made_up_vectors(singles, pairs, clump):
     draw = np.random.default_rng(0)
     scattered = draw.normal(size=(singles + pairs, 32))
     partners = scattered[:pairs] + draw.normal(size=(pairs, 32)) * draw.uniform(0.02, 0.25, (pairs, 1))
-    vectors = np.vstack([scattered, partners, scattered[-1] + draw.normal(size=(clump, 32)) * 0.02, partners[:9]])
+    near_copies = scattered[-1] + draw.normal(size=(clump, 32)) * draw.choice([0.02] * 4 + [0.15], (clump, 1))
+    vectors = np.vstack([scattered, partners, near_copies, partners[:9]])
     return [(vec_id, vector, 0) for vec_id, vector in zip(draw.permutation(len(vectors)).tolist(), vectors.tolist())]
 
 
@@ -36,20 +37,29 @@ def test_sample_data(spark, sample_dir):
 
 
 def test_recall_over_many_shards_with_a_clump_larger_than_a_shard(spark):
-    rows = made_up_vectors(singles=300, pairs=250, clump=300)
-    index = GraphIndex(Sharding(max_rows=200))
-    found = {row.vec_id: row for row in near_duplicate_vectors(table(spark, rows, EMBEDDINGS.schema), index=index).collect()}
-    expected = brute_force(rows)
+    rows = made_up_vectors(singles=300, pairs=250, clump=400)
+    result = near_duplicate_vectors(table(spark, rows, EMBEDDINGS.schema), index=GraphIndex(Sharding(max_rows=200)))
+    found, expected = {row.vec_id: row for row in result.collect()}, brute_force(rows)
     true_root = {own: root for own, _, root, _ in expected}
 
-    assert all(found[own].n_links <= links and true_root[found[own].component_id] == root for own, links, root, _ in expected)
-    assert all(found[own].n_links == 300 for own, links, *_ in expected if links > 100)
+    for own, links, root, _ in expected:
+        assert found[own].n_links <= links and true_root[found[own].component_id] == root
+    in_clump = [found[own].n_links / links for own, links, *_ in expected if links > 100]
     in_pairs = [found[own].n_links / links for own, links, *_ in expected if 0 < links < 100]
-    assert len(in_pairs) > 300
-    assert np.mean(in_pairs) > 0.95
+    assert len(in_clump) > 300 and min(in_clump) > 0.99
+    assert len(in_pairs) > 300 and np.mean(in_pairs) > 0.95
     assert found[0].audited_recall > 0.95
 
 
+def test_a_huge_tight_clump_is_not_dealt_out_in_pairs_of_blocks(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    vectors = np.vstack([1 + draw.normal(size=(3000, 8)) * 0.01, 1 + draw.normal(size=(5, 8)) * 0.3])
+    rows = table(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
+    placed, cores = overlapping_shards(rows.selectExpr("*", "0L AS space"), 0.2, Sharding(max_rows=200), str(tmp_path))
+    assert 2990 < max(size for _, size in cores.groupBy("core").count().collect()) <= 3000
+    assert placed.count() < 3 * 3000
+
+
 def test_a_failed_audit_repeats_the_search_with_a_wider_beam(spark, monkeypatch):
     search, beams = embedding_duplicates._search, []
 

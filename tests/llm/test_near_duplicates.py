@@ -30,7 +30,8 @@ def brute_force(docs, percent):
 
 
 def test_sample_data_against_sql(spark, sample_dir):
-    assert_matches_sql(jobs.minhash_near_dedup(spark, sample_dir), jobs.NEAR_DUPLICATE_GROUPS_SQL, sample_dir, [DOCUMENTS])
+    groups = jobs.minhash_near_dedup(spark, sample_dir)
+    assert_matches_sql(groups, jobs.NEAR_DUPLICATE_GROUPS_SQL, sample_dir, [DOCUMENTS])
 
 
 def test_early_stopping_gives_the_signatures_of_whole_shuffles():
