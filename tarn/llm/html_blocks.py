@@ -9,7 +9,8 @@ from typing import NamedTuple
 # What the markup says about a block, from least to most likely to be the main text.
 FURNITURE, UNDECLARED, MAIN, ARTICLE = range(4)
 
-# Elements of the HTML standard: those that break the text, have no end tag, may omit it, or hold no article text.
+# Elements of the HTML standard: those that break the text, have no end tag, may omit it, can hold a whole
+# article, or hold no article text.
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody "
@@ -18,6 +19,7 @@ _BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
+_CONTAINERS = frozenset("article body center div form main section".split())
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav select svg template video".split())
 
 # The words by which sites commonly name the parts around an article, in a class, id or role.
@@ -39,12 +41,14 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 _DIGITS = re.compile(r"\d+")
+_OPEN_END = 2**31 - 1
 
 
 class Block(NamedTuple):
     text: str
     slot: int
     role: int
+    reach: list[int]
 
 
 class _Element(NamedTuple):
@@ -53,6 +57,7 @@ class _Element(NamedTuple):
     role: int
     in_link: bool
     block_depth: int
+    container: list[int]
 
 
 def text_blocks(page: str | None) -> list[Block]:
@@ -60,6 +65,8 @@ def text_blocks(page: str | None) -> list[Block]:
 
     ``slot`` is a hash of the tags and names of the block elements around a block. Its ``role`` is ``FURNITURE`` if
     these mark it as such, if it is little more than links, or if the page declares its main text to be elsewhere.
+    Its ``reach`` is the range of blocks that would be the article if it were a paragraph of it: from the headline
+    before it, or else the top of the page, to the end of its container.
     """
     reader = _Reader()
     first_text, *pieces = _MARKUP.split(page or "")
@@ -74,16 +81,20 @@ def text_blocks(page: str | None) -> list[Block]:
     reader.end_block()
 
     declared = max((block.role for block, _ in reader.blocks), default=FURNITURE)
-    return [
-        block if block.role == declared or tag == "h1" else block._replace(role=FURNITURE)
-        for block, tag in reader.blocks
-    ]
+    blocks, headline = [], 0
+    for (text, slot, role, (start, end)), tag in reader.blocks:
+        if tag == "h1" and role != FURNITURE:
+            headline = len(blocks)
+        elif role != declared:
+            role = FURNITURE
+        blocks.append(Block(text, slot, role, [0, _OPEN_END] if declared == ARTICLE else [min(start, headline), end]))
+    return blocks
 
 
 class _Reader:
     def __init__(self):
         self.blocks: list[tuple[Block, str]] = []
-        self._open = [_Element("", 0, UNDECLARED, False, 0)]
+        self._open = [_Element("", 0, UNDECLARED, False, 0, [0, _OPEN_END])]
         self._open_tags = Counter()
         self._texts, self._linked = [], 0
 
@@ -97,14 +108,16 @@ class _Reader:
             self.add_text(" ")
         if tag in _VOID or (not is_block and tag != "a" and attributes.endswith("/")):
             return
-        _, slot, role, in_link, block_depth = self._open[-1]
+        _, slot, role, in_link, block_depth, container = self._open[-1]
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
         names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
         if is_block:
             label = tag if tag in ("html", "body") else tag + _DIGITS.sub("", names)
             slot, block_depth = zlib.crc32(label.encode(), slot) >> 1, len(self._open)
-        role = _role(tag, names, values, role)
-        self._open.append(_Element(tag, slot, role, in_link or (tag == "a" and "href" in values), block_depth))
+        if tag in _CONTAINERS:
+            container = [len(self.blocks), _OPEN_END]
+        role, in_link = _role(tag, names, values, role), in_link or (tag == "a" and "href" in values)
+        self._open.append(_Element(tag, slot, role, in_link, block_depth, container))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -113,9 +126,11 @@ class _Reader:
         while self._open_tags[tag]:
             if self._open[-1].tag in _BLOCKS:
                 self.end_block()
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            if closed == tag:
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.tag in _CONTAINERS:
+                closed.container[1] = len(self.blocks)
+            if closed.tag == tag:
                 break
 
     def add_text(self, text: str) -> None:
@@ -130,9 +145,10 @@ class _Reader:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            tag, slot, role, _, _ = self._block()
+            tag, slot, role, _, depth, _ = self._block()
+            around = self._open[max(depth - 1, 0)].container
             is_menu = self._linked > 0.6 * len(text) and not (tag == "h1" or (tag == "p" and role == ARTICLE))
-            self.blocks.append((Block(text, slot, FURNITURE if is_menu else role), tag))
+            self.blocks.append((Block(text, slot, FURNITURE if is_menu else role, around), tag))
         self._texts, self._linked = [], 0
 
     def _block(self) -> _Element:

@@ -5,7 +5,8 @@ the template. Two things must not be mistaken for it. Copies of an article repea
 of their own count as *witnesses*. And articles quote common sentences, so a repeated block goes only if most witnesses
 have it, or if its place in the markup holds hardly anything but repeats, like a box of rotating adverts.
 
-Repetition cannot show reader comments, nor anything on a host with one page. For those, the markup is asked as well.
+Repetition cannot show reader comments, nor anything on a host with one page. For those, the markup is asked as well,
+and of the unique runs on a page that declares no article, the one in the host's usual place for it stays.
 """
 
 from collections.abc import Iterator
@@ -17,14 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.llm.arrays import mix, offsets_of, spread, sums_between
+from tarn.llm.arrays import mix, offsets_of, run_starts, spread, sums_between
 from tarn.llm.html_blocks import ARTICLE, FURNITURE, UNDECLARED, text_blocks
 from tarn.llm.suffix_array import Repeats
 from tarn.llm.urls import host
 from tarn.llm.words import Words, blank_separated_words, text_chunks, valid_text
 from tarn.operators.joins import broadcast_if_small
 
-_PARSED_SCHEMA = "page_id long, url string, shard long, text string, slots array<int>, roles array<tinyint>"
+_PARSED_SCHEMA = (
+    "page_id long, url string, shard long, text string, slots array<int>, roles array<tinyint>, reaches array<int>"
+)
 _RESULT_SCHEMA = "page_id long, url string, text string, template_blocks long, furniture_blocks long"
 
 # "Nearly all" of a block's words, of a slot's blocks, or of the witnesses.
@@ -76,14 +79,16 @@ def extract_main_text(
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Only visible text enters the shuffle, one block to a line."""
+    integers = pa.list_(pa.int32())
     for chunk in text_chunks(batches):
         pages = [text_blocks(page) for page in chunk["text"].to_pylist()]
         yield pa.record_batch(
             {
                 **{name: chunk[name] for name in ("page_id", "url", "shard")},
                 "text": pa.array(["\n".join(block.text for block in page) or None for page in pages], pa.string()),
-                "slots": pa.array([[block.slot for block in page] for page in pages], pa.list_(pa.int32())),
+                "slots": pa.array([[block.slot for block in page] for page in pages], integers),
                 "roles": pa.array([[block.role for block in page] for page in pages], pa.list_(pa.int8())),
+                "reaches": pa.array([[end for block in page for end in block.reach] for page in pages], integers),
             }
         )
 
@@ -95,12 +100,15 @@ def _remove_template(parsed: pa.Table, rule: TemplateRule) -> pa.Table:
     pages = parsed.take(first_rows)
 
     texts = pc.list_flatten(pc.split_pattern(pages["text"].combine_chunks(), "\n"))
-    slots, roles = (pc.list_flatten(pages[name].combine_chunks()).to_numpy() for name in ("slots", "roles"))
+    slots, roles, reaches = (pc.list_flatten(pages[name]).to_numpy() for name in ("slots", "roles", "reaches"))
     roles = roles if rule.trust_markup else np.full_like(roles, UNDECLARED)
     page_offsets = offsets_of(pc.list_value_length(pages["slots"]).to_numpy())
-    in_template = _template_blocks(blank_separated_words(texts), slots, roles, page_offsets, rule)
+    blocks = blank_separated_words(texts)
+    in_template = _template_blocks(blocks, slots, roles, page_offsets, rule)
 
     kept = ~in_template & (roles != FURNITURE)
+    if rule.trust_markup:
+        kept &= _in_main_run(blocks.lengths * kept, slots, reaches.reshape(-1, 2), page_offsets)
     kept_by_page = pa.ListArray.from_arrays(offsets_of(kept)[page_offsets].astype(np.int32), texts.filter(kept))
     return pa.table(
         {
@@ -141,6 +149,32 @@ def _template_blocks(
     return repeated & (slot_repeats[slot_of_block] | covered(support, most_pages))
 
 
+def _in_main_run(words: np.ndarray, slots: np.ndarray, reaches: np.ndarray, page_offsets: np.ndarray) -> np.ndarray:
+    """Whether each block is within reach of its page's paragraphs, given the ``words`` that are left of each.
+
+    A page votes for the slot that has the most words in a single container, as comments do not. Its paragraphs are
+    those of the slot with the most votes on the host, so a long comment under a short article does not take its place.
+    """
+    page, place = spread(np.diff(page_offsets))
+    slot = np.unique(slots, return_inverse=True)[1]
+    by_run = np.lexsort((slot, reaches[:, 1], page))
+    run = np.empty_like(by_run)
+    run[by_run] = np.cumsum(run_starts(page[by_run], reaches[by_run, 1], slot[by_run]))
+    run_words = np.bincount(run, words)[run]
+
+    def best_slots(*criteria: np.ndarray) -> np.ndarray:
+        """For each block, the slot of its page's best block. The last criterion counts most."""
+        return slot[np.lexsort((-place, *criteria, words > 0, page))[page_offsets[page + 1] - 1]]
+
+    casts_vote = (place == 0) & (sums_between(words, page_offsets)[page] > 0)
+    votes = np.bincount(best_slots(run_words)[casts_vote], minlength=len(slot))
+    is_paragraph = (slot == best_slots(run_words, votes[slot])) & (words > 0)
+    starts, ends = np.diff(page_offsets), np.zeros(len(page_offsets), np.int64)
+    np.minimum.at(starts, page[is_paragraph], reaches[is_paragraph, 0])
+    np.maximum.at(ends, page[is_paragraph], reaches[is_paragraph, 1])
+    return (starts[page] <= place) & (place < ends[page])
+
+
 def _token_stream(blocks: Words, slots: np.ndarray, min_tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens, the block of each, and which are words.
 

@@ -70,7 +70,8 @@ def test_repetition_alone_finds_the_template(spark, shard_bytes):
         story = number if number % 3 else "copied"
         article = [text(("title", story), 5), f"{text(story, 40)} v{number % 9}", text((story, 2), 30)]
         article += [text("quoted", 12)] * (number % 5 == 0)
-        around = f"<div>Home</div><div>{text('menu', 15)}</div><div class=x>{text(('advert', number // 3 % 3), 10)}</div>"
+        advert = text(("advert", number // 3 % 3), 10)
+        around = f"<div>Home</div><div>{text('menu', 15)}</div><div class=x>{advert}</div>"
         page = f"{around}<div><p>{'<p>'.join(article)}</div><div>{text('legal', 20)} page {number}</div>"
         pages.append((number, f"https://{'WWW.' * (number % 2)}site.example/{number}", page))
         expected.append((number, "\n\n".join(article), 4))
@@ -80,6 +81,19 @@ def test_repetition_alone_finds_the_template(spark, shard_bytes):
     assert_same_rows(found.select("page_id", "text", "template_blocks"), [*expected, (-1, text("menu", 15), 0)])
 
 
+def test_unmarked_comments_and_teasers_go_even_where_they_are_longer_than_the_article(spark):
+    pages, expected = [], []
+    for n in range(6):
+        title, lead, item = (text((n, part), 8) for part in range(3))
+        first, last = (text((n, part), 40 if n else 8) for part in ("first", "last"))
+        body = f"<div class=b><p>{first}<ul><li>{item}</ul></div><div>Advertisement</div><div class=b><p>{last}</div>"
+        comments = "".join(f"<div class=q><p>{text((n, 'comment', k), 30)}</div>" for k in range(9))
+        page = f"<div class=t>{text((n, 'teaser'), 20)}</div><h1>{title}</h1><div class=l>{lead}</div>{body}{comments}"
+        pages.append((n, "http://a.example", page))
+        expected.append((n, "\n\n".join([title, lead, first, item, last])))
+    assert_same_rows(extract_main_text(table(spark, pages, SCHEMA)).select("page_id", "text"), expected)
+
+
 def test_a_notice_within_every_article_goes(spark):
     pages = [(n, "http://a.example", f"<article><p>{text(n, 30)}<p>{text((n, 2), 9)}<p>Join us!") for n in range(4)]
     found = extract_main_text(table(spark, pages, SCHEMA)).select("page_id", "text")
