@@ -1,9 +1,9 @@
 """Smoothed n-grams as a weighted automaton with failure arcs (Allauzen, Mohri and Roark, 2003).
 
-Every history seen in training is a state, and every n-gram an arc from its history. Where a state has no arc for a word,
-its failure arc leads to the history without its oldest word, at the cost of the backoff weight. Smoothing is Jelinek and
-Mercer's: ``P(w | h) = trust * c(hw) / c(h) + (1 - trust) * P(w | shorter h)``, down to add-one unigrams. The trust in a
-history depends on its length and on the order of magnitude of its count.
+Every history seen in training is a state, and every n-gram an arc from its history. Where a state has no arc for a
+word, its failure arc leads to the history without its oldest word, at the cost of the backoff weight. Smoothing is
+Jelinek and Mercer's: ``P(w | h) = trust * c(hw) / c(h) + (1 - trust) * P(w | shorter h)``, down to add-one unigrams.
+The trust in a history depends on its length and on the order of magnitude of its count.
 """
 
 from collections.abc import Sequence
@@ -78,7 +78,7 @@ def unigram_probabilities(counts: np.ndarray, tokens: int, distinct: int) -> np.
 
 
 class BackoffAutomaton:
-    """The states and arcs that the texts of ``ngrams`` can reach, given those n-grams' ``counts`` in the whole corpus."""
+    """The states and arcs that the texts of ``ngrams`` can reach, given their corpus-wide ``counts``."""
 
     def __init__(self, ngrams: Ngrams, counts: Sequence[np.ndarray], unigrams: np.ndarray, trusts: np.ndarray):
         self._order, self._vocabulary = len(counts), len(unigrams)

@@ -3,7 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_URL = r"^\s*<?(?:([A-Za-z][A-Za-z0-9+.-]*)://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:>\s]*)(?::(\d*))?([^?#>]*)(?:\?([^#>]*))?"
+_URL = (
+    r"^\s*<?(?:([A-Za-z][A-Za-z0-9+.-]*)://)?"
+    r"(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:>\s]*)(?::(\d*))?"
+    r"([^?#>]*)(?:\?([^#>]*))?"
+)
 _SCHEME, _HOST, _PORT, _PATH, _QUERY = range(1, 6)
 _EMPTY_OR_TRACKING = r"(?i)^(?:$|(?:utm_[a-z]+|gclid|fbclid|msclkid)(?:=|$))"
 

@@ -54,7 +54,7 @@ def test_edited_copies_score_as_in_aligning_everything_with_everything(spark, bl
         lambda words: words[: len(words) * 2 // 5],
         lambda words: words[:4] + words[::-1],
     ]
-    docs = [prose((n, k), 30 * k) + edit(item) + prose(k, 20) for n, item in enumerate(items) for k, edit in enumerate(edits)]
+    docs = [prose((item, k), 30 * k) + edit(item) + prose(k, 20) for item in items for k, edit in enumerate(edits)]
     scores = [(n, k, plain_score(item, doc)) for n, doc in enumerate(docs) for k, item in enumerate(items)]
     expected = [(n, k, score) for n, k, score in scores if score >= LeakRule().needed_score(len(items[k]))]
     assert len(expected) == 3 * 5 + 1

@@ -81,8 +81,8 @@ def test_candidates_validators_and_odd_rows(spark):
 
 
 def test_only_permitted_headers_are_updated(spark):
-    long = "x" * 300_000
-    stored = [MONDAY, "Content-Length: 9", "Content-Type: text/html", "Link: a", "link: b", "X-Hop: old", f"X-Long: {long}"]
+    long = "X-Long: " + "x" * 300_000
+    stored = [MONDAY, "Content-Length: 9", "Content-Type: text/html", "Link: a", "link: b", "X-Hop: old", long]
     fresh = [MONDAY, "content-length: 0", "LINK: c,\r\n\td", "Link: e", "Connection: close, X-Hop", "X-Hop: new"]
     fresh += ["Proxy-Authenticate: Basic", "Content-Encoding: gzip"]
     rows = [response("r", "a.example", 0, *stored), revisit("v", "a.example", 1, *fresh)]

@@ -32,7 +32,8 @@ def test_round_trip_however_the_files_are_cut(spark, tmp_path, token_type, block
     write(folder / "empty.bin", [])
     write(folder / "notes.txt", [1])
 
-    found = count_tokens(list_token_files(spark, str(folder), "*.bin"), SEPARATOR, token_type, block_tokens, scan_width=3)
+    files = list_token_files(spark, str(folder), "*.bin")
+    found = count_tokens(files, SEPARATOR, token_type, block_tokens, scan_width=3)
     assert_same_rows(found.withColumn("uri", F.substring_index("uri", "/", -1)), expected)
 
 
