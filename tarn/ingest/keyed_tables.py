@@ -49,7 +49,8 @@ class TableShape:
         if SOURCE not in schema.names or "created_at" not in schema[SOURCE].metadata:
             return None
         noted = schema[SOURCE].metadata
-        return cls(dict(zip(noted["header"], noted["kinds"])), noted["folder"], noted["created_by"], noted["created_at"])
+        kinds = dict(zip(noted["header"], noted["kinds"]))
+        return cls(kinds, noted["folder"], noted["created_by"], noted["created_at"])
 
     @property
     def metadata(self) -> dict:

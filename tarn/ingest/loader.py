@@ -130,7 +130,8 @@ def _load(
         _log_outcomes(report)
 
         if rebuilt:
-            report = report.union(_load(history().where(fed_table([feed]).isin(rebuilt)), lake, feed, strict, None, True))
+            all_files = history().where(fed_table([feed]).isin(rebuilt))
+            report = report.union(_load(all_files, lake, feed, strict, history=None, anew=True))
         if incoming := _incoming(checked.where(loads & is_own), shapes, feed):
             _merge(with_status(files.parts(), [feed]).where(loads & is_own), incoming, lake, feed, folder)
     return report

@@ -25,17 +25,17 @@ def upsert_table(lake: Lake, table: str, batch: DataFrame, keys: Sequence[str],
     rows may repeat keys. From then on only the keys of the batch move, unless it widens a column.
     """
     lake.recover(table)
+    rule = MergeRule(list(keys), precedence=[], notes=list(_UNTOUCHED))
     stored, is_keyed = batch.limit(0), False
     if lake.exists(table):
-        stored, earlier_rule = lake.read(table), MergeRule.of(lake.read_stored(table).schema)
-        is_keyed = earlier_rule is not None and (earlier_rule.keys, earlier_rule.notes) == (list(keys), list(_UNTOUCHED))
+        stored, is_keyed = lake.read(table), MergeRule.of(lake.read_stored(table).schema) == rule
     anew = not is_keyed or align(stored, batch).dtypes[:-1] != stored.dtypes
     if not anew:
         batch_keys = _keys_of(batch, keys)
         stored = join_on_keys(stored, batch_keys, keys, "semi")
     merged = upsert_outcomes(stored, batch, keys, "row_ord", prefer).select(*columns(stored.columns), *_UNTOUCHED)
     earlier = [] if anew else lake.segments(table)
-    lake.stage_merge(table, merged, MergeRule(keys, notes=list(_UNTOUCHED)), anew=anew)()
+    lake.stage_merge(table, merged, rule, anew=anew)()
 
     written = lake.read_stored(table).where(~F.col(SEGMENT).isin(earlier)).drop(SEGMENT)
     if anew:

@@ -39,8 +39,9 @@ def write_row_tables(deliveries: DataFrame, data_dir: str) -> dict[str, DataFram
     with working_folder(spark, "rows") as folder:
         files = source_files(deliveries, profile=True, folder=folder, parse_once=True)
         checked = sound(files.summaries()).withColumn("target", _target())
-        ends = running_totals(checked.select(*DELIVERY_ORDER, "record_count"), [], DELIVERY_ORDER, {"end": "record_count"})
-        starts = broadcast_if_small(ends.selectExpr("file_id", "end - record_count AS rows_before"))
+        sizes = checked.select(*DELIVERY_ORDER, "record_count")
+        ends = running_totals(sizes, [], DELIVERY_ORDER, {"last_row": "record_count"})
+        starts = broadcast_if_small(ends.selectExpr("file_id", "last_row - record_count AS rows_before"))
 
         layouts = {table.name: table.file_columns for table in ROW_TABLES}
         layouts |= _delivered_layouts(checked.where(~F.col("target").isin(*layouts)))

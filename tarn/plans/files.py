@@ -79,7 +79,7 @@ def files_to_lake_profile(spark: SparkSession, data_dir: str, lake: Lake | None
 
 
 def preview_lake_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Load the files of both folders, carry out all uploads and drops, and show five rows of every table in the lake."""
+    """Load the files of both folders, carry out all uploads and drops, and show five rows of every table."""
     lake = lake or Lake.temporary(spark)
     for_each(spark, lambda feed: load_deliveries(DELIVERIES.read(spark, data_dir), lake, feed), FEEDS)
     uploads.apply_requests(REQUESTS.read(spark, data_dir), lake)

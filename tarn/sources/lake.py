@@ -201,7 +201,7 @@ class Lake:
         return sorted({value for prefix in ("", _PATCH) for value in self._catalog.partitions(prefix + _checked(name))})
 
     def compact(self, name: TableName) -> None:
-        """Fold all segments of a keyed table into one, which is then read without a shuffle. Others stay as they are."""
+        """Fold all segments of a keyed table into one, which is then read without a shuffle; leave others be."""
         self.recover(name)
         if MergeRule.of(self.read_stored(name).schema):
             self._fold(name, self.segments(name))

@@ -89,7 +89,8 @@ def read_line_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
                 if start == limit:
                     continue
                 content = file.read_at(_line_start(file, limit, size) - start, start)
-            yield block.append_column("content", pa.array([content if start else content.removeprefix(BYTE_ORDER_MARK)]))
+            content = content if start else content.removeprefix(BYTE_ORDER_MARK)
+            yield block.append_column("content", pa.array([content]))
 
     blocks = files.selectExpr("file", f"explode(sequence(0L, file.byte_count - 1, {block_bytes}L)) AS block")
     tasks = _tasks_for(files.selectExpr("file.byte_count AS size"))

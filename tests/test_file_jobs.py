@@ -207,8 +207,9 @@ def test_files_of_any_valid_name_get_a_row_table(spark, tmp_path):
 
 
 def test_every_table_of_a_shared_lake_is_previewed(spark, sample_dir, checked, requests):
+    headers = {d.table: d.file.header for d in reversed(checked) if d.fits}
     held = {
-        table: ("feed", next(d.file.header for d in checked if d.fits and d.table == table), [r for *_, r in stored.values()])
+        table: ("feed", headers[table], [row for _, _, row in stored.values()])
         for feed in FEEDS
         for table, stored in csv_model.load(checked, feed.folder)[0].items()
     }

@@ -131,7 +131,7 @@ def test_size_does_not_decide_what_a_file_means(spark, landing, large_file_bytes
     with settings(spark, {LARGE_FILE_SETTING: large_file_bytes}):
         files = csv_files.CsvFiles(read_folder(spark, str(landing), "any"), parse_once=True)
         damage = dict(files.summaries().select("file_name", "damage").collect())
-        records = dict(csv_files.data_records(files.parts().where("damage IS NULL"), "file_name").drop("record_no").collect())
+        records = dict(files.parts().where("damage IS NULL").selectExpr("file_name", "explode(records)").collect())
     assert damage == dict.fromkeys(contents) | {"packed.csv.gz": "bad_encoding"}
     assert records == {"cr.csv": ["3", "4\r"], "bare.csv": ["3", "4"], "text.csv.gz": ["3", "4"]}
 
@@ -170,7 +170,8 @@ def test_a_feed_without_a_key_keeps_every_record_once(spark, landing, lake):
 
 def test_a_dropped_table_comes_back_whole_and_an_upload_only_delays_its_files(spark, landing, lake):
     def run():
-        return {row.file_id: row.reason or row.action for row in run_ingestion(spark, str(landing), lake, retries=0).collect()}
+        report = run_ingestion(spark, str(landing), lake, retries=0)
+        return {row.file_id: row.reason or row.action for row in report.collect()}
 
     lake.replace("youtube_usvideos", spark.range(3))
     deliver(landing / "corona", stamped("day_wise.csv", 1, 1), b"Date\nd1\nd2\n")

@@ -75,7 +75,8 @@ def test_a_later_batch_writes_only_its_own_keys_unless_it_widens_a_column(spark,
     before = set(lake.read("merged").inputFiles())
 
     report = upsert_table(lake, "merged", side(spark, [(None, 7), (None, 8), ("c", 9)]), [KEY]).drop("row_ord")
-    assert_same_rows(report, [("a", 1, "kept", 0), ("b", 2, "kept", 0), (None, 7, "updated", 1), ("c", 9, "inserted", 0)])
+    kept = [("a", 1, "kept", 0), ("b", 2, "kept", 0)]
+    assert_same_rows(report, [*kept, (None, 7, "updated", 1), ("c", 9, "inserted", 0)])
     assert before < set(lake.read("merged").inputFiles())
     assert lake.read_stored("merged").count() == 3 + 2
 

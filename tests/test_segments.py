@@ -48,7 +48,8 @@ def test_rows_written_stay_a_small_multiple_of_rows_delivered(spark, sample_dir,
     assert sum(written) - lake.read_stored(epidemic.CURRENT_COUNTY_DAYS).count() <= 1.5 * delivered
     assert len(lake.segments(epidemic.CURRENT_COUNTY_DAYS)) <= 2 * FOLD_AT
 
-    stored = lake.read(epidemic.CURRENT_COUNTY_DAYS).select(*COUNTY_DAYS.key, "row_ord", "loaded_at", "confirmed", "deaths")
+    shown = [*COUNTY_DAYS.key, "row_ord", "loaded_at", "confirmed", "deaths"]
+    stored = lake.read(epidemic.CURRENT_COUNTY_DAYS).select(shown)
     assert_matches_sql(stored, equivalent_sql()["stream_ingest_covid"], data_dir, [COUNTY_DAYS])
 
 

@@ -32,7 +32,11 @@ def test_clean_and_quarantined_rows_add_up_to_the_input(spark, awkward_dir, lake
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(merges.upsert_videos, VIDEOS), (merges.upsert_provinces, PROVINCE_DAYS), (merges.insert_only_counties, COUNTY_DAYS)],
+    [
+        (merges.upsert_videos, VIDEOS),
+        (merges.upsert_provinces, PROVINCE_DAYS),
+        (merges.insert_only_counties, COUNTY_DAYS),
+    ],
 )
 def test_a_merge_stores_the_winning_rows_whole(spark, awkward_dir, lake, job, table):
     winners = job(spark, awkward_dir, lake)
