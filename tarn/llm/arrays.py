@@ -1,5 +1,7 @@
 """NumPy idioms for the work inside a task: hashing, lists of uneven length, and lookups."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -60,6 +62,15 @@ def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], np.diff(starts, append=len(values))
 
 
+def add_counts(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Combine several results of ``count_distinct``."""
+    if len(parts) == 1:
+        return parts[0]
+    values, counts = map(np.concatenate, zip(*parts))
+    values, slots = np.unique(values, return_inverse=True)
+    return values, np.bincount(slots, counts).astype(np.int64)
+
+
 def distinct_per_owner(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One of each pair of owner and hash, in the order given."""
     pairs = hashes + owners.astype(np.uint64) * GOLDEN

@@ -13,13 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarn.llm.arrays import GOLDEN, HashIndex, count_distinct, offsets_of, spread, sums_between
+from tarn.llm.arrays import GOLDEN, HashIndex, add_counts, count_distinct, offsets_of, spread, sums_between
 from tarn.llm.words import fold, text_chunks, text_function, valid_text
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
 _LONGEST_NGRAM = 3
+# A very long text is counted in windows, which bounds the working arrays.
+_WINDOW_CHARACTERS = 1 << 19
 _GRAM_BITS = np.uint64(32)
 _GRAM_MASK = np.uint64((1 << 32) - 1)
 
@@ -110,27 +112,35 @@ def _has_letter(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts, r"\pL").fill_null(False)
 
 
-def _ngrams(texts: pa.Array) -> np.ndarray:
-    """Every n-gram of every word with a blank on both sides: the text's number above a 32-bit hash."""
+def _ngram_counts(texts: pa.Array, by_text: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams of the words with a blank on both sides. A key is the text's number above a 32-bit hash."""
     padded = [f" {text or ''} " for text in fold(texts).to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    points = np.frombuffer(("".join(padded) + " " * _LONGEST_NGRAM).encode("utf-32-le"), np.uint32)
+    owners = np.repeat(np.arange(len(padded), dtype=np.uint16) * by_text, [len(text) for text in padded])
+    windows = range(0, len(owners), _WINDOW_CHARACTERS)
+    return add_counts([count_distinct(_ngrams(points[at:], owners[at : at + _WINDOW_CHARACTERS])) for at in windows])
+
+
+def _ngrams(points: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The keys of the n-grams that begin at the code points for which there are ``owners``."""
+    count = len(owners)
+    points = points[: count + _LONGEST_NGRAM]
     is_letter = ((points >= ord("a")) & (points <= ord("z"))) | (points > 127)
-    points = np.where(is_letter, points, ord(" ")).astype(np.uint64)
-    owners = np.repeat(np.arange(len(padded), dtype=np.uint64) << _GRAM_BITS, [len(text) for text in padded])
+    points, owners = np.where(is_letter, points, ord(" ")).astype(np.uint64), owners.astype(np.uint64) << _GRAM_BITS
 
-    hashes = points * GOLDEN
-    found = [(owners | hashes >> _GRAM_BITS)[is_letter]]
-    in_one_word = is_letter[:-1] | is_letter[1:]
+    hashes = points[:count] * GOLDEN
+    found = [(owners | hashes >> _GRAM_BITS)[is_letter[:count]]]
+    in_one_word = is_letter[:count] | is_letter[1 : count + 1]
     for last in range(1, _LONGEST_NGRAM):
-        hashes = (hashes[:-1] + points[last:]) * GOLDEN
-        found.append((owners[last:] | hashes >> _GRAM_BITS)[in_one_word])
-        in_one_word = in_one_word[:-1] & is_letter[last:-1]
+        hashes = (hashes + points[last : count + last]) * GOLDEN
+        found.append((owners | hashes >> _GRAM_BITS)[in_one_word])
+        in_one_word &= is_letter[last : count + last]
     return np.concatenate(found)
 
 
 def _text_profiles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``size`` most frequent n-grams of each text, their ranks, and the offsets of the texts among them."""
-    keys, counts = count_distinct(_ngrams(texts))
+    keys, counts = _ngram_counts(texts)
     owners, grams = keys >> _GRAM_BITS, keys & _GRAM_MASK
     # One sort orders by text, falling count and hash: a chunk's rows times its largest count fit into 32 bits.
     most = np.uint64(counts.max(initial=0))
@@ -145,8 +155,5 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         has_letter = _has_letter(batch["text"])
         for lang in batch["lang"].filter(has_letter).unique():
             own = batch.filter(pc.and_(has_letter, pc.equal(batch["lang"], lang)))
-            parts = [count_distinct(_ngrams(chunk["text"]) & _GRAM_MASK) for chunk in text_chunks([own])]
-            grams, counts = map(np.concatenate, zip(*parts))
-            grams, slots = np.unique(grams.view(np.int64), return_inverse=True)
-            counts = np.bincount(slots, counts).astype(np.int64)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
+            grams, counts = add_counts([_ngram_counts(chunk["text"], by_text=False) for chunk in text_chunks([own])])
+            yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams.view(np.int64), "count": counts})

@@ -43,19 +43,28 @@ def superminhash(sets: Words) -> np.ndarray:
     """
     signatures = np.full((len(sets.lengths), SIGNATURE_SIZE), _UNSET)
     elements, owners = sets.hashes, sets.owners
-    shuffles = np.tile(np.arange(SIGNATURE_SIZE, dtype=np.uint8), len(elements))
-    shuffle_starts = np.arange(len(elements)) * SIGNATURE_SIZE
     unfinished = sets.lengths > 0
-    for rank in range(SIGNATURE_SIZE):
+
+    def offer(rank: int, fractions: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Returns which elements have to go on."""
+        np.minimum.at(signatures.reshape(-1), owners * SIGNATURE_SIZE + places, fractions | np.uint64(rank << 32))
+        unfinished[unfinished] = (signatures[unfinished] == _UNSET).any(axis=1)
+        return unfinished[owners]
+
+    # Large sets are done after the first rank, which needs no record of the shuffles yet.
+    fractions, swaps = random_draws(elements, 0)
+    going_on = offer(0, fractions, swaps)
+    elements, owners = elements[going_on], owners[going_on]
+    shuffles = np.tile(np.arange(SIGNATURE_SIZE, dtype=np.uint8), len(elements))
+    starts = np.arange(len(elements)) * SIGNATURE_SIZE
+    shuffles[starts + swaps[going_on]] = 0
+    for rank in range(1, SIGNATURE_SIZE):
         if not len(elements):
             break
         fractions, swaps = random_draws(elements, rank)
-        places = shuffles[shuffle_starts + swaps]
-        shuffles[shuffle_starts + swaps] = shuffles[shuffle_starts + rank]
-        np.minimum.at(signatures.reshape(-1), owners * SIGNATURE_SIZE + places, fractions | np.uint64(rank << 32))
-        unfinished[unfinished] = (signatures[unfinished] == _UNSET).any(axis=1)
-        going_on = unfinished[owners]
-        elements, owners, shuffle_starts = elements[going_on], owners[going_on], shuffle_starts[going_on]
+        going_on = offer(rank, fractions, shuffles[starts + swaps])
+        shuffles[starts + swaps] = shuffles[starts + rank]
+        elements, owners, starts = elements[going_on], owners[going_on], starts[going_on]
     return signatures
 
 

@@ -29,16 +29,19 @@ def test_held_out_accuracy(spark, sample_dir):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
-def test_ngrams_are_those_of_the_padded_words():
+@pytest.mark.parametrize("window", [100, 4])
+def test_ngrams_are_those_of_the_padded_words(monkeypatch, window):
+    monkeypatch.setattr(language, "_WINDOW_CHARACTERS", window)
     padded = [f" {word} " for word in ("año", "a", "banana", "año")]
     grams = Counter(word[at : at + n] for word in padded for n in (1, 2, 3) for at in range(len(word) - n + 1))
     del grams[" "]
-    assert sorted(Counter(language._ngrams(pa.array(["AÑO, a 7 «banana»año"]))).values()) == sorted(grams.values())
+    _, counts = language._ngram_counts(pa.array(["AÑO, a 7 «banana»año"]))
+    assert sorted(counts) == sorted(grams.values())
 
 
 def test_the_score_is_the_out_of_place_distance(spark, profiles):
     content = text("mixed", 40, SOUTH + ["x"])
-    counts = Counter(language._ngrams(pa.array([content])).tolist())
+    counts = dict(zip(*(values.tolist() for values in language._ngram_counts(pa.array([content])))))
     ranked = sorted(counts, key=lambda gram: (-counts[gram], gram))[:50]
     places = {gram: place for place, gram in enumerate(profiles.ranked_grams["south"].tolist())}
     distance = sum(abs(places[gram] - rank) if gram in places else 300 for rank, gram in enumerate(ranked))
