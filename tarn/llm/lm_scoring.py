@@ -53,7 +53,7 @@ def score_texts(
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).repartition(tasks, "block")
     answers = []
     for length in range(1, order + 1):
-        questions = _questions(blocks, answers[1:], length, shards=count).repartition(tasks, "shard")
+        questions = _questions(blocks, answers, length, shards=count).repartition(tasks, "shard")
         answers.append(questions.groupBy("shard").applyInArrow(answer, ANSWER_SCHEMA).repartition(tasks, "block"))
 
     def score(block: pa.Table, block_answers: pa.Table) -> pa.Table:

@@ -2,8 +2,8 @@
 
 A block sends each shard one row with its distinct n-grams of that shard and their counts. The shard adds up what all
 blocks sent and answers each row in the same order, so counting and looking up are one round trip. An answer is 0 if no
-other block has the n-gram, and else 1 more than its count in the others. Beyond two words, a block asks only about the
-n-grams whose history and suffix both occur elsewhere; no other block can have the rest.
+other block has the n-gram, and else 1 more than its count in the others. Beyond single words, a block asks only about
+the n-grams whose history and suffix both occur elsewhere; no other block can have the rest.
 """
 
 import numpy as np
@@ -24,10 +24,10 @@ _LARGE = 255
 
 
 def ask(ngrams: Ngrams, earlier_answers: pa.Table | None, block: int, shards: int) -> pa.Table:
-    """A block's questions about its longest n-grams, given the answers for all shorter ones of two words or more."""
+    """A block's questions about its longest n-grams, given the answers for all shorter ones."""
     depth, level = len(ngrams.levels) - 1, ngrams.levels[-1]
     below = None
-    for shorter in range(1, depth):
+    for shorter in range(depth):
         below = _answers(ngrams, shorter, below, earlier_answers)
     asked = _worth_asking(ngrams, depth, below)
     hashes = level.hashes[asked]
@@ -72,7 +72,7 @@ def _key_bytes(depth: int) -> int:
 
 def _worth_asking(ngrams: Ngrams, depth: int, answers_below: np.ndarray | None) -> np.ndarray | slice:
     level = ngrams.levels[depth]
-    return slice(None) if depth < 2 else (answers_below[level.histories] > 0) & (answers_below[level.suffixes] > 0)
+    return (answers_below[level.histories] > 0) & (answers_below[level.suffixes] > 0) if depth else slice(None)
 
 
 def _answers(ngrams: Ngrams, depth: int, answers_below: np.ndarray | None, answers: pa.Table) -> np.ndarray:
