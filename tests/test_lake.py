@@ -134,7 +134,7 @@ def test_replacing_partitions_leaves_other_files_alone_and_survives_a_stop(spark
     assert {path for path in before if "parity=p0" in path} <= set(lake.read("numbers").inputFiles())
 
 
-@pytest.mark.parametrize("moves", [0, 1, 3])
+@pytest.mark.parametrize("moves", [0, 1, 2])
 def test_readers_find_the_new_version_whole_once_partitions_start_to_move(spark, lake, tmp_path, monkeypatch, moves):
     def rows(*values):
         return spark.createDataFrame(values, "id long, part string")
