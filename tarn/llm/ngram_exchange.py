@@ -41,7 +41,7 @@ def ask(ngrams: Ngrams, earlier_answers: pa.Table | None, block: int, shards: in
 
 
 def answer(questions: pa.Table) -> pa.Table:
-    """A shard's answers. The first also has the sum of the shard's counts and the number of those above 0."""
+    """A shard's answers. The first block's also has the sum of the shard's counts and the number of those above 0."""
     counts, offsets = _unpack(questions)
     width = _key_bytes(questions["depth"][0].as_py())
     keys = np.zeros((len(counts), 8), np.uint8)
@@ -49,7 +49,8 @@ def answer(questions: pa.Table) -> pa.Table:
     _, gram, askers = np.unique(keys.view("<u8").reshape(-1), return_inverse=True, return_counts=True)
     totals = np.bincount(gram, counts).astype(np.int64)
 
-    is_first = np.arange(len(questions)) == 0
+    blocks = questions["block"].to_numpy()
+    is_first = blocks == blocks.min()
     return pa.table(
         {name: questions[name] for name in ("block", "depth", "shard")}
         | _pack(np.where(askers[gram] > 1, totals[gram] - counts + 1, 0), offsets)
