@@ -30,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tarn-"))
+    local = OwnedLocation(spark, f"file:{tempfile.gettempdir()}/tarn-{uuid.uuid4().hex}")
+    local.make_temporary_folder()
+    context.setCheckpointDir(str(local))
     return context.getCheckpointDir()
 
 
@@ -71,8 +73,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     pinned = rows.checkpoint()
-    if (made := _made_in_scope.get()) is not None:
-        made.append(OwnedLocation.of_checkpoint(pinned))
+    _scoped(OwnedLocation.of_checkpoint(pinned))
     return pinned
 
 
@@ -82,10 +83,12 @@ def spill(rows: DataFrame, folder: str | None = None, partition_by: str | None =
     The files go into ``folder``, or else into a new one that lasts as long as the scope or the application.
     """
     spark = rows.sparkSession
-    if folder is None:
-        folder = new_folder(spark, "spill")
-        if (made := _made_in_scope.get()) is not None:
-            made.append(folder)
-    path = f"{folder}/rows-{uuid.uuid4().hex}"
+    path = f"{folder or _scoped(new_folder(spark, 'spill'))}/rows-{uuid.uuid4().hex}"
     rows.write.options(**_SPILL_OPTIONS).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
+def _scoped(folder: OwnedLocation) -> OwnedLocation:
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder

@@ -104,17 +104,16 @@ class CsvFiles:
 
     def _whole(self, is_wanted: Column | bool = True) -> DataFrame:
         """The ``content`` of the files that one task parses; null for those that are skipped or large."""
-        files = self._files.where(F.lit(is_wanted))
-        if "file_bytes" in files.columns:
-            files = files.hint("rebalance", "file") if self._leaves_cores_idle else files
-        else:
+        files, are_listed = self._files.where(F.lit(is_wanted)), "file_bytes" not in self._files.columns
+        if are_listed:
             files = read_whole(files.selectExpr("file", "NOT (file._skip OR file._large) AS wanted"))
-        return files.selectExpr(
+        contents = files.selectExpr(
             "file",
             "is_valid_utf8(string(file_bytes)) AS is_utf8",
             "if(file._skip OR file._large, NULL, file_bytes) AS content",
             "true AS is_first_part",
         ).withColumn("content", without_byte_order_mark(F.col("content")))
+        return contents.hint("rebalance", "file") if not are_listed and self._leaves_cores_idle else contents
 
     @cached_property
     def _leaves_cores_idle(self) -> bool:

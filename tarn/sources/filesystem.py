@@ -80,9 +80,10 @@ class OwnedLocation(Location):
 
     @classmethod
     def of_checkpoint(cls, rows: DataFrame) -> "OwnedLocation":
-        """The folder that Spark made for ``rows``, which must come straight from ``DataFrame.checkpoint``."""
+        """The folder that ``DataFrame.checkpoint`` has just made for ``rows``. It goes when the application ends."""
         folder = cls.__new__(cls)
         Location.__init__(folder, rows.sparkSession, rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        folder._system.deleteOnExit(folder._path)
         return folder
 
     def make_temporary_folder(self) -> None:

@@ -65,10 +65,12 @@ def _contents(scan: DataFrame) -> DataFrame:
 def _deliveries(files: DataFrame, folder: str) -> DataFrame:
     name = _percent_decoded(_last_segment(F.col("uri")))
     stamp, file_id, encoded_name = (F.regexp_extract("name", _STAMPED_NAME, group) for group in (1, 2, 3))
+    # Not of the whole URI, which listings and streams spell differently.
+    derived_id = F.xxhash64(F.lit(folder), "name", "modified_at", "byte_count")
     return (
         files.withColumn("name", name)
         .select(
-            F.coalesce(file_id.try_cast("long"), F.xxhash64("uri", "modified_at", "byte_count")).alias("file_id"),
+            F.coalesce(file_id.try_cast("long"), derived_id).alias("file_id"),
             F.coalesce(F.try_to_timestamp(stamp, F.lit(_STAMP_FORMAT)), "modified_at").alias("arrived_at"),
             F.lit(folder).alias("folder"),
             F.when(stamp != "", _percent_decoded(encoded_name)).otherwise(F.col("name")).alias("file_name"),

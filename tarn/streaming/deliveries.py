@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarn.ingest.feeds import EPIDEMIC_FEED, VIDEO_FEED, Feed
+from tarn.functions.names import holds_table_name
+from tarn.ingest.feeds import EPIDEMIC_FEED, VIDEO_FEED, Feed, fed_table
 from tarn.ingest.hourly import exclusive_run, feeds_in
 from tarn.ingest.loader import load_deliveries
 from tarn.sources.csv_files import byte_count
@@ -41,11 +42,14 @@ def ingest_files(
 
     Rows remember their delivery, so a file that is seen late never overwrites a newer one and a replayed batch
     changes nothing. Declared columns keep a table's shape independent of which file is seen first. A feed without
-    them needs the stream's source as a ``history`` for that; see ``load_deliveries``.
+    them needs the stream's source as a ``history`` for that; see ``load_deliveries``. With it, a dropped table also
+    comes back whole with its next file.
     """
     log = skipped_files(feed)
 
-    def load(batch: DataFrame, _: int) -> None:
+    def load(batch: DataFrame, batch_no: int) -> None:
+        if history and batch_no:
+            _restore_dropped_tables(batch, lake, feed, history)
         report = load_deliveries(batch, lake, feed, history=history)
         loaded, skipped = report.where("reason IS NULL"), report.where("reason IS NOT NULL")
         if lake.exists(log):
@@ -57,6 +61,13 @@ def ingest_files(
     return start(deliveries, lake, f"{feed.folder}_files", load, every)
 
 
+def _restore_dropped_tables(batch: DataFrame, lake: Lake, feed: Feed, history: Callable[[], DataFrame]) -> None:
+    table = fed_table([feed])
+    absent = batch.where(holds_table_name(table) & ~table.isin(lake.tables())).select(table).distinct().collect()
+    if absent:
+        load_deliveries(history().where(table.isin([name for (name,) in absent])), lake, feed)
+
+
 def watch_landing(landing_root: str, lake: Lake, every: str | None = None) -> None:
     """Stream all landing folders into the lake until they have caught up, or for good at the interval ``every``.
 

@@ -126,3 +126,8 @@ def test_both_landing_folders_are_watched(lake, tmp_path):
     deliver(tmp_path / "corona", stamped("day_wise.csv", 2, 2), b"Confirmed,Date\n2.5,d2\n")
     deliveries.watch_landing(str(tmp_path), lake)
     assert_same_rows(lake.read("day_wise").select("Date", "Confirmed"), [("d1", 1.0), ("d2", 2.5)])
+
+    lake.drop("day_wise")
+    deliver(tmp_path / "corona", stamped("day_wise.csv", 3, 3), b"Date,Confirmed\nd3,3\n")
+    deliveries.watch_landing(str(tmp_path), lake)
+    assert_same_rows(lake.read("day_wise").select("Date", "Confirmed"), [("d1", 1.0), ("d2", 2.5), ("d3", 3.0)])
