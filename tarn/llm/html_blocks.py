@@ -41,6 +41,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 _DIGITS = re.compile(r"\d+")
+# A character code too long for Python to read as a number.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _OPEN_END = 2**31 - 1
 
 
@@ -137,7 +139,7 @@ class _Reader:
         """Furniture within a line, such as a button, is left out at once."""
         element = self._open[-1]
         if element.role != FURNITURE or self._block().role == FURNITURE:
-            self._texts.append(html.unescape(text))
+            self._texts.append(html.unescape(_ENDLESS_NUMBER.sub("\ufffd", text)))
             if element.in_link:
                 self._linked += len(self._texts[-1].strip())
 

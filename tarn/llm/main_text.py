@@ -23,10 +23,12 @@ from tarn.llm.html_blocks import ARTICLE, FURNITURE, UNDECLARED, text_blocks
 from tarn.llm.suffix_array import Repeats
 from tarn.llm.urls import host
 from tarn.llm.words import Words, blank_separated_words, text_chunks, valid_text
-from tarn.operators.joins import broadcast_if_small
+from tarn.scratch import checkpoint
 
+_PASSED_ON = ("page_id", "url", "site", "shard", "draw", "size")
 _PARSED_SCHEMA = (
-    "page_id long, url string, shard long, text string, slots array<int>, roles array<tinyint>, reaches array<int>"
+    "page_id long, url string, site long, shard long, draw long, size long, "
+    "text string, slots array<int>, roles array<tinyint>, reaches array<int>"
 )
 _RESULT_SCHEMA = "page_id long, url string, text string, template_blocks long, furniture_blocks long"
 
@@ -36,6 +38,7 @@ _NEARLY_ALL = 0.8
 _OWN_SHARE = 0.1
 # What a page weighs besides its markup, so that empty pages fill shards too.
 _PAGE_BYTES = 200
+_MAX_LISTED_HOSTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -63,17 +66,21 @@ def extract_main_text(
     """
     page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
     site = F.when(host(url).isNull(), F.xxhash64(page_id, url)).otherwise(F.xxhash64(host(url)))
-    pages = pages.select(page_id, url, site.alias("site"), valid_text("html"))
-
-    shards = F.ceil(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _PAGE_BYTES) / shard_bytes)
-    large_sites = broadcast_if_small(pages.groupBy("site").agg(shards.alias("shards")).where("shards > 1"))
-    shard = F.xxhash64("site", F.pmod(F.xxhash64("page_id", "url"), F.col("shards")))
+    size = (F.zeroifnull(F.octet_length("html")) + _PAGE_BYTES).cast("long").alias("size")
+    pages = pages.select(page_id, url, site.alias("site"), size, valid_text("html"))
+
+    # Only the largest hosts are cut before the shuffle, which bounds this table. The others are cut in their task.
+    shards = F.ceil(F.sum("size") / shard_bytes).alias("shards")
+    sites = checkpoint(pages.groupBy("site").agg(shards).where("shards > 1"))
+    largest = sites.where(F.col("shards") * _MAX_LISTED_HOSTS >= sites.agg(F.sum("shards")).first()[0])
+    draw = F.shiftrightunsigned(F.xxhash64("page_id", "url"), 1)
     return (
-        pages.join(large_sites, "site", "left")
-        .select("page_id", "url", shard.alias("shard"), "text")
+        pages.join(F.broadcast(largest), "site", "left")
+        .withColumns({"draw": draw, "shard": draw % F.col("shards")})
+        .select(*_PASSED_ON, "text")
         .mapInArrow(_parse, _PARSED_SCHEMA)
-        .groupBy("shard")
-        .applyInArrow(lambda parsed: _remove_template(parsed, rule), _RESULT_SCHEMA)
+        .groupBy("site", "shard")
+        .applyInArrow(lambda parsed: _in_shards(parsed, rule, shard_bytes), _RESULT_SCHEMA)
     )
 
 
@@ -84,7 +91,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = [text_blocks(page) for page in chunk["text"].to_pylist()]
         yield pa.record_batch(
             {
-                **{name: chunk[name] for name in ("page_id", "url", "shard")},
+                **{name: chunk[name] for name in _PASSED_ON},
                 "text": pa.array(["\n".join(block.text for block in page) or None for page in pages], pa.string()),
                 "slots": pa.array([[block.slot for block in page] for page in pages], integers),
                 "roles": pa.array([[block.role for block in page] for page in pages], pa.list_(pa.int8())),
@@ -93,6 +100,13 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _in_shards(parsed: pa.Table, rule: TemplateRule, shard_bytes: int) -> pa.Table:
+    """Extract from one shard of a listed host, or from all shards of another."""
+    shards = 1 if parsed["shard"][0].is_valid else -(-pc.sum(parsed["size"]).as_py() // shard_bytes)
+    shard = parsed["draw"].to_numpy() % shards
+    return pa.concat_tables(_remove_template(parsed.filter(shard == own), rule) for own in np.unique(shard))
+
+
 def _remove_template(parsed: pa.Table, rule: TemplateRule) -> pa.Table:
     parsed = parsed.sort_by([("page_id", "ascending"), ("url", "ascending")])
     versions = parsed["text"].combine_chunks().dictionary_encode("encode").indices

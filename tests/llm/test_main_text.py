@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tarn.llm import jobs
+from tarn.llm import jobs, main_text
 from tarn.llm.html_blocks import FURNITURE, text_blocks
 from tarn.llm.main_text import TemplateRule, extract_main_text
 from tarn.llm.suffix_array import Repeats, suffix_array
@@ -46,8 +46,9 @@ def test_suffix_array_and_repeats_against_brute_force(tokens, length):
         ('<ul><li><a href="/">Home</a><li>item with <a href="/x">link</a></ul><p hidden>h', ["item with link"]),
         ('<div class="has-sidebar heading"><table><tr><td>1<td>2<tr><td>3</table></div></div>4', ["1", "2", "3", "4"]),
         ("<div>" * 5000 + "deep" + "</i>" * 5000 + "<a href='" + "<" * 5000, ["deep"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks(page, expected):
     assert [block.text for block in text_blocks(page) if block.role != FURNITURE] == expected
@@ -62,9 +63,10 @@ def test_sample_pages_give_their_articles(spark, sample_dir):
     assert_same_rows(jobs.html_extraction(spark, sample_dir).select("page_id", "url", "text", "n_chars"), expected)
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 22, 50_000], ids=["whole host", "three shards"])
-def test_repetition_alone_finds_the_template(spark, shard_bytes):
+@pytest.mark.parametrize(("shard_bytes", "listed_hosts"), [(1 << 22, 9), (50_000, 9), (50_000, 0)])
+def test_repetition_alone_finds_the_template(spark, monkeypatch, shard_bytes, listed_hosts):
     """A third of the pages are copies of one article, a fifth quote one sentence, and three adverts take turns."""
+    monkeypatch.setattr(main_text, "_MAX_LISTED_HOSTS", listed_hosts)
     pages, expected = [], []
     for number in range(120):
         story = number if number % 3 else "copied"
