@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.urls import canonical_url
-from tarn.operators.joins import broadcast_if_small
+from tarn.operators.joins import broadcast_if_small, with_group_summary
 from tarn.operators.ordered import with_latest
 from tarn.scratch import spill
 
@@ -97,9 +97,8 @@ def with_payloads(revisits: DataFrame, records: DataFrame, revisits_per_copy: in
         .groupBy("wanted", "copy")
         .agg(F.max("payload").alias("payload"))
     )
-    # Unresolved rows match nothing, and their whole hash keeps them from piling up under the null key.
-    scatter = F.xxhash64("record_id", "warc_date")
-    spread = revisits.join(wanted, "wanted", "left").withColumn("copy", F.coalesce(F.pmod(scatter, "copies"), scatter))
+    copy = F.pmod(F.xxhash64("record_id", "warc_date"), "copies")
+    spread = with_group_summary(revisits, ["wanted"], [copies]).withColumn("copy", copy)
     return spread.join(payloads, ["wanted", "copy"], "left").drop("wanted", "copy", "copies")
 
 
@@ -136,7 +135,6 @@ def _outcome() -> Column:
         for fields in ("stored", "fresh")
     )
     agree = F.coalesce(fresh_tag.isin(stored_tag, F.concat(F.lit("W/"), stored_tag)), fresh_date == stored_date)
-    verdict = F.create_map(F.lit(True), F.lit(RESOLVED), F.lit(False), F.lit("validator_mismatch"))[agree]
-    return F.when(F.col("response_id").isNull(), "no_earlier_response").otherwise(
-        F.coalesce(verdict, F.lit("no_common_validator"))
-    )
+    # A lookup, so that the validators are searched for only once.
+    compared = F.create_map(F.lit(True), F.lit(RESOLVED), F.lit(False), F.lit("validator_mismatch"))[agree]
+    return F.coalesce(F.when(F.isnull("response_id"), "no_earlier_response"), compared, F.lit("no_common_validator"))
