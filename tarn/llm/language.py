@@ -19,6 +19,7 @@ from tarn.llm.words import fold, text_chunks, text_function, valid_text
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
+_LETTER = r"\pL"
 _LONGEST_NGRAM = 3
 # A very long text is counted in windows, which bounds the working arrays.
 _WINDOW_CHARACTERS = 1 << 19
@@ -78,7 +79,12 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, text_profile_
 def keep_known_languages(
     docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.3, text_profile_size: int = 400
 ) -> DataFrame:
-    """The rows, unchanged, whose text resembles one of the learned languages by at least ``min_score``."""
+    """The rows, unchanged, whose text resembles one of the learned languages by at least ``min_score``.
+
+    If no language was learned there is nothing to compare with, and only the texts without a letter go.
+    """
+    if not profiles.ranked_grams:
+        return docs.where(F.col("text").rlike(_LETTER))
     nearest = _nearest_language(profiles, text_profile_size)
     return docs.where((nearest["lang_pred"] != UNDETERMINED) & (nearest["score"] >= min_score))
 
@@ -109,7 +115,7 @@ def _nearest_language(profiles: LanguageProfiles, text_profile_size: int) -> Col
 
 
 def _has_letter(texts: pa.Array) -> pa.Array:
-    return pc.match_substring_regex(texts, r"\pL").fill_null(False)
+    return pc.match_substring_regex(texts, _LETTER).fill_null(False)
 
 
 def _ngram_counts(texts: pa.Array, by_text: bool = True) -> tuple[np.ndarray, np.ndarray]:

@@ -72,14 +72,14 @@ def learn_toxicity(
     The model is fitted on a repeatable sample of at most ``examples_per_class`` whole texts of each label, weighted
     back to the labels' true shares. Other labels, null ones and those without a document are ignored, and a document
     with both labels is toxic. Without examples of both labels there is nothing to tell apart: all texts then get one
-    score, which is below one half unless all examples are toxic. A ``rank`` of 0 gives a purely additive model.
+    score below one half. A ``rank`` of 0 gives a purely additive model.
     """
     with working_folder(docs.sparkSession, "toxicity") as folder:
         usable = labels.where(F.col("toxic").cast("int").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
         usable = spill(usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")), folder)
         totals = np.array(usable.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first())
         if not totals.all():
-            return _constant_model(odds=(totals[1] + 0.5) / (totals[0] + 1))
+            return _constant_model(odds=0.5 / (totals[0] + 1))
 
         sampled = np.minimum(totals, examples_per_class)
         examples = spill(_examples(docs, usable, examples_per_class), folder)

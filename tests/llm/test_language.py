@@ -67,5 +67,6 @@ def test_odd_rows(spark, profiles):
 def test_empty_tables(spark, profiles):
     nothing = table(spark, [], SCHEMA)
     assert identify_language(nothing, profiles).collect() == []
-    unlearned = identify_language(table(spark, [(1, "word", None)], SCHEMA), learn_profiles(nothing))
-    assert unlearned.first()[-2:] == ("und", 0)
+    docs, unlearned = table(spark, [(1, "word", None), (2, "42", None)], SCHEMA), learn_profiles(nothing)
+    assert identify_language(docs, unlearned).first()[-2:] == ("und", 0)
+    assert keep_known_languages(docs, unlearned).collect() == [(1, "word", None)]

@@ -74,7 +74,7 @@ def test_odd_rows(spark):
     assert score_toxicity(table(spark, [], DOCS), model).collect() == []
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0)]])
-def test_nothing_is_toxic_without_toxic_examples(spark, labels):
+@pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
+def test_nothing_is_toxic_without_examples_of_both_labels(spark, labels):
     docs = table(spark, [(1, "grok"), (2, None)], DOCS)
     assert drop_toxic(docs, learn_toxicity(docs, table(spark, labels, LABELLED))).count() == 2
