@@ -105,6 +105,11 @@ def _size() -> Column:
     return F.greatest(F.col("size").cast("long"), F.lit(0))
 
 
+def _exact_sum(value: Column) -> Column:
+    """In fixed point, so that the order in which tasks finish cannot change a digit."""
+    return F.sum(value.cast("decimal(38, 12)")).cast("double")
+
+
 def _solve_dual(classes: DataFrame, sources: DataFrame, rate: Column, lever: Column, max_copies: int) -> DataFrame:
     """Add each source's ``tilt``. A step that leaves the bracket around the solution is replaced by bisection."""
     tilt, target, supplied = F.col("tilt"), F.col("target"), F.col("supplied")
@@ -114,9 +119,10 @@ def _solve_dual(classes: DataFrame, sources: DataFrame, rate: Column, lever: Col
     strategy = "broadcast" if is_small(state) else "merge"
 
     tokens = F.col("documents") * F.col("size") * rate
-    sums = [F.sum(tokens).alias("supplied"), F.sum(F.when(rate < max_copies, tokens * lever)).alias("hessian")]
+    slope = F.when(rate < max_copies, tokens * lever)
+    sums = [_exact_sum(tokens).alias("supplied"), _exact_sum(slope).alias("hessian")]
     reachable = F.least(F.greatest(target, F.lit(0)), F.col("source_size") * max_copies)
-    solved = F.abs(supplied - reachable) <= _TOLERANCE * reachable
+    solved = F.abs(supplied - reachable) <= _TOLERANCE * (reachable + 1)
     low = F.when(supplied < target, tilt).otherwise(F.col("low"))
     high = F.when(supplied > target, tilt).otherwise(F.col("high"))
     # The gradient is supplied - target. Taken between logarithms it has the same root, and is far closer to linear.
