@@ -182,6 +182,8 @@ def _new_session() -> SparkSession:
     spark = (
         SparkSession.builder.appName("tarn")
         .config("spark.ui.enabled", "false")
+        # Noting the Python line behind every column expression costs several calls to the JVM each.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )

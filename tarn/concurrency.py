@@ -19,3 +19,8 @@ def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Itera
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in pending]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of different actions, run as by ``for_each``."""
+    return for_each(spark, lambda action: action(), actions)

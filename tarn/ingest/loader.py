@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.concurrency import for_each
+from tarn.concurrency import for_each, side_by_side
 from tarn.functions.text_values import KIND_OF_TYPE, Kind
 from tarn.ingest.feeds import (
     DELIVERY_ORDER,
@@ -127,32 +127,40 @@ def _load(
         report = _report(checked.where(is_own), loads, shapes, taken, feed)
         if strict:
             _refuse_skipped_files(report)
-        _log_outcomes(report)
-
         if rebuilt:
             all_files = history().where(fed_table([feed]).isin(rebuilt))
             report = report.union(_load(all_files, lake, feed, strict, history=None, anew=True))
-        if incoming := _incoming(checked.where(loads & is_own), shapes, feed):
-            _merge(with_status(files.parts(), [feed]).where(loads & is_own), incoming, lake, feed, folder)
+
+        incoming, winners, _ = side_by_side(
+            lake.spark,
+            lambda: _incoming(checked.where(loads & is_own), shapes, feed),
+            lambda: _winners(with_status(files.parts(), [feed]).where(loads & is_own), shapes, feed, folder),
+            lambda: _log_outcomes(report),
+        )
+        _merge(winners, incoming, lake, feed)
     return report
 
 
-def _merge(parts: DataFrame, incoming: Mapping[str, _Incoming], lake: Lake, feed: Feed, folder: str) -> None:
-    """Replace each table by its merge with the winning records among ``parts``, which are staged in ``folder``."""
+def _winners(parts: DataFrame, shapes: Mapping[str, TableShape], feed: Feed, folder: str) -> DataFrame | None:
+    """The winning records among ``parts``, staged by table in ``folder``; none if there is no table."""
+    if not shapes:
+        return None
     # Sorting the fields by their names aligns files whose columns come in another order.
     positions = {"key_positions": positions_in_header("key"), "positions": positions_in_header(F.sort_array("header"))}
     records = data_records(parts.withColumns(positions), "table_name", *DELIVERY_ORDER, *positions)
     key = F.when(F.size("key_positions") == 0, F.expr("array(string(file_id), string(record_no))")).otherwise(
-        fields_at("key_positions", max(len(feed.key_of(table)) for table in incoming))
+        fields_at("key_positions", max(len(feed.key_of(table)) for table in shapes))
     )
     candidates = records.select(
         "table_name",
         key.alias("key"),
-        fields_at("positions", max(len(table.shape.kinds) for table in incoming.values())).alias("fields"),
+        fields_at("positions", max(len(shape.kinds) for shape in shapes.values())).alias("fields"),
         F.struct(*DELIVERY_ORDER, "record_no", F.struct(*DELIVERY_ORDER).alias("first")).alias(SOURCE),
     )
-    winners = spill(latest_record(["table_name", "key"]).reduce(candidates).drop("key"), folder, "table_name")
+    return spill(latest_record(["table_name", "key"]).reduce(candidates).drop("key"), folder, "table_name")
+
 
+def _merge(winners: DataFrame, incoming: Mapping[str, _Incoming], lake: Lake, feed: Feed) -> None:
     def stage(table: str) -> Callable[[], None]:
         # Without this, every task of the shuffle would add small files to every table.
         own = winners.where(F.col("table_name") == table).coalesce(1 + incoming[table].byte_count // _MIN_WRITER_BYTES)

@@ -3,9 +3,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tarn.ingest import row_batches
 from tarn.ingest.row_batches import BatchedLoad, upsert_table
 from tarn.operators import joins
-from tarn.operators.merge import ColumnMismatch, distinct_union, positional_merge, upsert
+from tarn.operators.merge import ColumnMismatch, distinct_union, positional_merge, upsert, upsert_outcomes
 from tarn.sources.dataset import WORLD_DAYS
 from tests.datasets import frame, hours
 from tests.storage import folders, in_new_session, superseded
@@ -74,7 +75,13 @@ def test_a_later_batch_writes_only_its_own_keys_unless_it_widens_a_column(spark,
     upsert_table(lake, "merged", side(spark, STORED), [KEY])
     before = set(lake.read("merged").inputFiles())
 
-    report = upsert_table(lake, "merged", side(spark, [(None, 7), (None, 8), ("c", 9)]), [KEY]).drop("row_ord")
+    def of_matching_rows_only(stored, *others):
+        assert stored.count() == 1
+        return upsert_outcomes(stored, *others)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(row_batches, "upsert_outcomes", of_matching_rows_only)
+        report = upsert_table(lake, "merged", side(spark, [(None, 7), (None, 8), ("c", 9)]), [KEY]).drop("row_ord")
     kept = [("a", 1, "kept", 0), ("b", 2, "kept", 0)]
     assert_same_rows(report, [*kept, (None, 7, "updated", 1), ("c", 9, "inserted", 0)])
     assert before < set(lake.read("merged").inputFiles())

@@ -9,13 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tarn.ingest.partitions import PartitionedMerge
 from tarn.operators import joins
 from tarn.operators.box import box_statistics, outliers
 from tarn.operators.components import smallest_connected
 from tarn.operators.groups import gather
 from tarn.operators.joins import broadcast_if_small, with_group_summary
-from tarn.operators.ordered import rank_descending, row_numbers, running_totals, with_previous
+from tarn.operators.ordered import rank_descending, row_numbers, running_totals, with_latest, with_previous
 from tarn.operators.peeling import peel_outliers
 from tarn.operators.ranking import top_rows
 from tests.support import SPREAD_OUT, assert_same_rows, physical_plan, settings
@@ -107,19 +106,12 @@ def test_only_small_tables_are_broadcast(spark, skewed, monkeypatch):
     assert "Broadcast" not in physical_plan(skewed.join(broadcast_if_small(few_but_wide), "id"))
 
 
-@pytest.mark.parametrize(("limit", "merged_rows"), [(1000, 5), (10, 103)])
-def test_a_small_batch_is_merged_with_its_matching_rows_only(spark, monkeypatch, limit, merged_rows):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
-    table = spark.range(100).selectExpr("nullif(id, 0) AS key", "1L AS n", "'all' AS part")
-    batch = spark.sql("SELECT *, 'all' AS part FROM VALUES (NULL, 5L), (1L, 5L), (100L, 5L) AS batch(key, n)")
-
-    def add_up(rows):
-        assert rows.count() == merged_rows
-        return rows.groupBy("key", "part").agg(F.sum("n").alias("n"))
-
-    expected = dict.fromkeys(range(2, 100), 1) | {None: 6, 1: 6, 100: 5}
-    merged, _ = PartitionedMerge(["key"], "part", add_up).rewritten(table, batch)
-    assert_same_rows(merged.select("key", "n"), expected.items())
+def test_the_latest_value_is_carried_over_slices_that_have_none(spark):
+    columns = "id", "if(id % 2 = 0, NULL, id % 14) AS team", "if(id % 701 = 9, id, NULL) AS mark"
+    rows = spark.range(2000).selectExpr(*columns)
+    so_far = Window.partitionBy("team").orderBy("id")
+    expected = rows.withColumn("latest", F.last("mark", ignorenulls=True).over(so_far))
+    assert_same_rows(with_latest(rows, ["team"], ["id"], F.col("mark")), expected)
 
 
 def test_box_of_one_to_eight(spark):
