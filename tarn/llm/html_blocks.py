@@ -24,9 +24,10 @@ _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu n
 
 # The words by which sites commonly name the parts around an article, in a class, id or role.
 _FURNITURE_NAME = re.compile(
-    r"(?<!has-)(?<!with-)(?<!no-)(?<![a-z])(?:ads?|advert[a-z]*|sponsor[a-z]*|promo|banner|nav|navbar|navigation|menu"
-    r"|breadcrumbs?|sidebar|complementary|footer|contentinfo|masthead|cookies?|consent|notice|newsletter|subscribe"
-    r"|share|social|related|pagination|popup|modal|comments?|replies)(?![a-z])"
+    r"(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)(?<![a-z])"
+    r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|complementary"
+    r"|footer|contentinfo|masthead|cookies?|consent|notice|newsletter|subscribe|share|social|related|pagination|popup"
+    r"|modal|comments?|replies)(?![a-z])"
 )
 _HEADER_NAME = re.compile(r"(?:^|\s)(?:(?:site|page|top|main)[-_]?)?header(?:\s|$)")
 _ARTICLE_NAME = re.compile(r"(?:^|\s)(?:article|(?:article|entry|post|story)[-_]*(?:body|content|text))(?:\s|$)")

@@ -46,9 +46,10 @@ def test_suffix_array_and_repeats_against_brute_force(tokens, length):
         ('<ul><li><a href="/">Home</a><li>item with <a href="/x">link</a></ul><p hidden>h', ["item with link"]),
         ('<div class="has-sidebar heading"><table><tr><td>1<td>2<tr><td>3</table></div></div>4', ["1", "2", "3", "4"]),
         ("<div>" * 5000 + "deep" + "</i>" * 5000 + "<a href='" + "<" * 5000, ["deep"]),
+        ('<article class="post category-social tag-ads">kept</article>', ["kept"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_blocks(page, expected):
     assert [block.text for block in text_blocks(page) if block.role != FURNITURE] == expected
