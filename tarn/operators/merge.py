@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, NumericType, StringType
 
 from tarn.functions.names import column, columns
-from tarn.functions.rows import DIGEST, with_digest
+from tarn.functions.rows import DIGEST, hash_first, with_digest
 from tarn.operators.joins import with_group_summary
 from tarn.operators.ordered import row_numbers
 from tarn.operators.ranking import first_per_key
@@ -56,25 +56,21 @@ def upsert_outcomes(
     """The rows of ``upsert``, each with what the merge does to its key. ``order_by`` must be unique and not null.
 
     The ``outcome`` is ``inserted``, ``updated`` or ``kept``, and ``ignored_rows`` counts the batch's rows for the key
-    that are not taken. Columns are aggregated one by one, so only those that the caller selects are read.
+    that are not taken.
     """
     is_incoming = F.col(INCOMING)
     stored_rows, incoming_rows = F.count_if(~is_incoming), F.count_if(is_incoming)
     batch_wins = incoming_rows > 0 if prefer == "incoming" else stored_rows == 0
-    stored_order, incoming_order = (F.when(side, column(order_by)) for side in (~is_incoming, is_incoming))
-
-    def of_winner(name: str) -> Column:
-        value = column(name)
-        return F.when(batch_wins, F.min_by(value, incoming_order)).otherwise(F.min_by(value, stored_order)).alias(name)
-
+    precedence = F.struct(is_incoming != (prefer == "incoming"), column(order_by))
     return (
         align(existing, incoming)
-        .groupBy(*columns(keys))
+        .groupBy(*hash_first(keys))
         .agg(
-            *(of_winner(name) for name in existing.columns if name not in keys),
+            F.min_by(F.struct(*columns(existing.columns)), precedence).alias("_winner"),
             F.when(stored_rows == 0, "inserted").when(batch_wins, "updated").otherwise("kept").alias("outcome"),
             (incoming_rows - batch_wins.cast("int")).alias("ignored_rows"),
         )
+        .select("_winner.*", "outcome", "ignored_rows")
     )
 
 
