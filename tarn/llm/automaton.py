@@ -42,14 +42,17 @@ class Level:
 
 
 class Ngrams:
-    """The n-grams of some texts, up to ``order`` words. Text ``i`` has the tokens between ``offsets`` i and i + 1."""
+    """The n-grams of some texts, up to ``order`` words. Text ``i`` has the tokens between ``offsets`` i and i + 1.
 
-    def __init__(self, texts: pa.Array, is_training: np.ndarray, order: int):
+    A text counts as often as it has ``training_copies``; one that is held out has none.
+    """
+
+    def __init__(self, texts: pa.Array, training_copies: np.ndarray, order: int):
         words = blank_separated_words(texts)
         stream = np.insert(words.hashes, words.offsets[1:], _END)
         text, place = spread(words.lengths + 1)
         self.offsets = words.offsets + np.arange(len(words.offsets))
-        self.in_training = is_training[text]
+        self.training_copies = training_copies[text]
         self.levels: list[Level] = []
         hashes = stream
         for length in range(1, order + 1):
@@ -67,7 +70,7 @@ class Ngrams:
         numbers, firsts = np.cumsum(starts) - 1, positions[starts]
         at = np.full(len(hashes), -1, np.int32)
         at[positions] = numbers
-        counts = np.bincount(numbers[self.in_training[positions]], minlength=len(firsts))
+        counts = np.bincount(numbers, self.training_copies[positions]).astype(np.int64)
         below, words = (self.levels[-1].at, self.tokens) if self.levels else (np.zeros_like(at), at)
         return Level(hashes[firsts], counts, at, below[firsts - 1], below[firsts], words[firsts])
 
@@ -139,7 +142,7 @@ class BackoffAutomaton:
 
 def tune_trusts(ngrams: Ngrams) -> np.ndarray:
     """Deleted interpolation: by history length and magnitude, the trusts that best predict the held-out texts."""
-    words, held_out = ngrams.levels[0].counts, ~ngrams.in_training
+    words, held_out = ngrams.levels[0].counts, ngrams.training_copies == 0
     probabilities = unigram_probabilities(words, words.sum(), np.count_nonzero(words))[ngrams.tokens[held_out]]
     trusts = np.full((len(ngrams.levels) - 1, _MAGNITUDES), 0.5)
     for trust, below, level in zip(trusts, ngrams.levels, ngrams.levels[1:]):

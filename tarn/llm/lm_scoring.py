@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from tarn.llm.arrays import sums_between
 from tarn.llm.automaton import BackoffAutomaton, Ngrams, tune_trusts, unigram_probabilities
+from tarn.llm.crowded_ids import CrowdedIds
 from tarn.llm.ngram_exchange import ANSWER_SCHEMA, QUESTION_SCHEMA, answer, ask, corpus_counts
 
 _RESULT_SCHEMA = (
-    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    "doc_id long, held_out boolean, repeats long, "
+    "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
 # What a row weighs besides its text, so that empty texts fill blocks too.
 _ROW_BYTES = 16
@@ -45,7 +47,8 @@ def score_texts(
         raise ValueError("order must be at least 1")
     held_out = F.coalesce("held_out", F.lit(True)).alias("held_out")
     texts = docs.select(F.col("doc_id").cast("long"), held_out, F.expr("binary(nvl(text, '')) AS text"))
-    size = F.octet_length("text") + _ROW_BYTES
+    crowded = CrowdedIds(texts, "doc_id")
+    texts, size = crowded.collapse(texts), F.octet_length("text") + _ROW_BYTES
     all_bytes, training_bytes = texts.agg(F.sum(size), F.sum(F.when(~F.col("held_out"), size))).fillna(1).first()
     trusts = _tune(texts.where("NOT held_out"), math.ceil(training_bytes / tuning_bytes), order)
 
@@ -53,7 +56,7 @@ def score_texts(
     tasks = max(math.ceil(count / _BLOCKS_PER_TASK), min(count, docs.sparkSession.sparkContext.defaultParallelism))
     number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block")
     packed = F.arrow_udf(_compress, "binary")("text").alias("packed")
-    blocks = texts.select("doc_id", "held_out", number, F.octet_length("text").alias("size"), packed)
+    blocks = texts.select("doc_id", "held_out", "repeats", number, F.octet_length("text").alias("size"), packed)
     blocks = blocks.repartition(tasks, "block")
     answers = []
     for length in range(1, order + 1):
@@ -70,6 +73,7 @@ def score_texts(
             {
                 "doc_id": block["doc_id"],
                 "held_out": block["held_out"],
+                "repeats": block["repeats"],
                 "n_tokens": np.diff(ngrams.offsets),
                 "n_known": sums_between((counts[0] > 0)[ngrams.tokens], ngrams.offsets),
                 "train_tokens": np.full(len(block), train_tokens),
@@ -80,7 +84,8 @@ def score_texts(
 
     totals = answers[0].agg(F.array(F.sum("shard_total"), F.sum("shard_distinct"))).scalar()
     all_answers = reduce(DataFrame.union, answers).withColumn("totals", totals)
-    return blocks.groupBy("block").cogroup(all_answers.groupBy("block")).applyInArrow(score, _RESULT_SCHEMA)
+    scored = blocks.groupBy("block").cogroup(all_answers.groupBy("block")).applyInArrow(score, _RESULT_SCHEMA)
+    return crowded.restore(scored)
 
 
 def _compress(texts: pa.Array) -> pa.Array:
@@ -92,7 +97,7 @@ def _compress(texts: pa.Array) -> pa.Array:
 def _ngrams(block: pa.Table, order: int) -> Ngrams:
     codec, rows = pa.Codec(_CODEC), zip(block["packed"].to_pylist(), block["size"].to_pylist())
     texts = pa.array([codec.decompress(packed, size, asbytes=True) for packed, size in rows], pa.binary())
-    return Ngrams(texts, ~block["held_out"].to_numpy(), order)
+    return Ngrams(texts, block["repeats"].to_numpy() * ~block["held_out"].to_numpy(), order)
 
 
 def _questions(blocks: DataFrame, earlier_answers: list[DataFrame], length: int, shards: int) -> DataFrame:

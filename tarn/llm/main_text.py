@@ -19,18 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.arrays import mix, offsets_of, run_starts, spread, sums_between
+from tarn.llm.crowded_ids import CrowdedIds
 from tarn.llm.html_blocks import ARTICLE, FURNITURE, UNDECLARED, text_blocks
 from tarn.llm.suffix_array import Repeats
 from tarn.llm.urls import host
 from tarn.llm.words import Words, blank_separated_words, text_chunks, valid_text
 from tarn.scratch import checkpoint
 
-_PASSED_ON = ("page_id", "url", "site", "shard", "draw", "size")
+_PASSED_ON = ("page_id", "url", "site", "shard", "draw", "size", "repeats")
 _PARSED_SCHEMA = (
-    "page_id long, url string, site long, shard long, draw long, size long, "
+    "page_id long, url string, site long, shard long, draw long, size long, repeats long, "
     "text string, slots array<int>, roles array<tinyint>, reaches array<int>"
 )
-_RESULT_SCHEMA = "page_id long, url string, text string, template_blocks long, furniture_blocks long"
+_RESULT_SCHEMA = "page_id long, url string, text string, template_blocks long, furniture_blocks long, repeats long"
 
 # "Nearly all" of a block's words, of a slot's blocks, or of the witnesses.
 _NEARLY_ALL = 0.8
@@ -64,19 +65,25 @@ def extract_main_text(
     which sees the same template. Null or empty HTML gives an empty text, a page without a host is compared with no
     other, and repeated rows all stay but count as one page. Other columns are ignored.
     """
-    page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
-    site = F.when(host(url).isNull(), F.xxhash64(page_id, url)).otherwise(F.xxhash64(host(url)))
-    size = (F.zeroifnull(F.octet_length("html")) + _PAGE_BYTES).cast("long").alias("size")
-    pages = pages.select(page_id, url, site.alias("site"), size, valid_text("html"))
+    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
+    crowded, row_hash, own_host = CrowdedIds(pages, "page_id"), F.xxhash64(*pages.columns), host(F.col("url"))
+    pages = crowded.collapse(pages).select(
+        "page_id",
+        "url",
+        "repeats",
+        F.when(own_host.isNull(), row_hash).otherwise(F.xxhash64(own_host)).alias("site"),
+        F.shiftrightunsigned(row_hash, 1).alias("draw"),
+        (F.zeroifnull(F.octet_length("html")) + _PAGE_BYTES).cast("long").alias("size"),
+        valid_text("html"),
+    )
 
     # Only the largest hosts are cut before the shuffle, which bounds this table. The others are cut in their task.
     shards = F.ceil(F.sum("size") / shard_bytes).alias("shards")
     sites = checkpoint(pages.groupBy("site").agg(shards).where("shards > 1"))
     largest = sites.where(F.col("shards") * _MAX_LISTED_HOSTS >= sites.agg(F.sum("shards")).first()[0])
-    draw = F.shiftrightunsigned(F.xxhash64("page_id", "url"), 1)
-    return (
+    return crowded.restore(
         pages.join(F.broadcast(largest), "site", "left")
-        .withColumns({"draw": draw, "shard": draw % F.col("shards")})
+        .withColumn("shard", F.col("draw") % F.col("shards"))
         .select(*_PASSED_ON, "text")
         .mapInArrow(_parse, _PARSED_SCHEMA)
         .groupBy("site", "shard")
@@ -131,6 +138,7 @@ def _remove_template(parsed: pa.Table, rule: TemplateRule) -> pa.Table:
             "text": pc.binary_join(kept_by_page, "\n\n").take(page_of_row),
             "template_blocks": sums_between(in_template, page_offsets)[page_of_row],
             "furniture_blocks": sums_between(~in_template & ~kept, page_offsets)[page_of_row],
+            "repeats": parsed["repeats"],
         }
     )
 

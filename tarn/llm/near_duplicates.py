@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.arrays import mix, sums_between
+from tarn.llm.crowded_ids import CrowdedIds
 from tarn.llm.minhash import band_hashes, intersection_sizes, rows_per_band, shingle_sets, superminhash
 from tarn.llm.tiles import block_of, blocks_needed, unsettled_tiles
 from tarn.llm.union_find import FOREST_SCHEMA, connected_components, forest
@@ -27,7 +28,7 @@ from tarn.operators.joins import broadcast_if_small, with_group_summary
 from tarn.scratch import checkpoint, spill, working_folder
 
 _FINGERPRINT = ["sum", "mixed_sum"]
-_SIGNED_SCHEMA = "doc_id long, n_shingles long, sum long, mixed_sum long, buckets array<long>"
+_SIGNED_SCHEMA = "given_id long, doc_id long, n_shingles long, sum long, mixed_sum long, buckets array<long>"
 # A long document takes the room of one more for every so many shingles.
 _SHINGLES_PER_PLACE = 1024
 
@@ -63,17 +64,24 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     ``doc_id`` names a document: rows that repeat one get the same component, and a row without one links with nothing,
     has a null component and is kept. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("given_id"), F.col("text").cast("string"))
+    crowded = CrowdedIds(texts, "given_id")
+    # While links are sought, each text of a crowded id goes by a hash, so that no task has to take them all.
+    working_id = F.when(F.col("crowded"), F.xxhash64("given_id", "text")).otherwise(F.col("given_id"))
+    texts = crowded.mark(texts).select("given_id", working_id.alias("doc_id"), "text")
     with working_folder(docs.sparkSession, "near-duplicates") as folder:
         signed = spill(_sign(texts, similarity), folder)
-        linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        linkable = signed.where("n_shingles > 0 AND given_id IS NOT NULL")
         copies = broadcast_if_small(_copies(linkable))
         members = checkpoint(_cell_members(linkable.join(copies, "doc_id", "anti")))
-        candidates = spill(texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id"), folder)
-        roots = connected_components(_links(members, candidates, similarity).union(copies))
+        candidates = texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id")
+        candidates = spill(crowded.collapse(candidates).select("doc_id", "text"), folder)
+        links = _links(members, candidates, similarity).union(copies)
+        roots = connected_components(_between_given_ids(links, linkable) if crowded.exist else links)
 
         component = F.coalesce("root", "doc_id")
-        groups = signed.join(broadcast_if_small(roots.toDF("doc_id", "root")), "doc_id", "left")
+        sizes = signed.select(F.col("given_id").alias("doc_id"), "n_shingles")
+        groups = sizes.join(broadcast_if_small(roots.toDF("doc_id", "root")), "doc_id", "left")
         kept = component.eqNullSafe(F.col("doc_id"))
         return spill(groups.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept")))
 
@@ -94,6 +102,7 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
             offsets = np.arange(len(buckets) + 1, dtype=np.int32) * buckets.shape[1]
             yield pa.record_batch(
                 {
+                    "given_id": chunk["given_id"],
                     "doc_id": chunk["doc_id"],
                     "n_shingles": sets.lengths,
                     "sum": sums_between(sets.hashes, sets.offsets).view(np.int64),
@@ -112,6 +121,14 @@ def _copies(signed: DataFrame) -> DataFrame:
     return equal.where("doc_id != original").select("doc_id", "original")
 
 
+def _between_given_ids(links: DataFrame, signed: DataFrame) -> DataFrame:
+    hashed = broadcast_if_small(signed.where("doc_id != given_id").select("doc_id", "given_id").distinct())
+    for end in links.columns:
+        named = links.join(hashed.toDF(end, "given_id"), end, "left")
+        links = named.withColumn(end, F.coalesce("given_id", end)).drop("given_id")
+    return links
+
+
 def _cell_members(signed: DataFrame) -> DataFrame:
     buckets = signed.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = with_group_summary(buckets, ["bucket"], [F.min("doc_id").alias("cell")], min_rows=2)

@@ -70,6 +70,15 @@ def test_scores_follow_the_formula_however_the_corpus_is_cut(spark, monkeypatch,
     assert_same_rows(score_texts(docs, order, block_bytes), list(plain_scores(rows, order, trusts)))
 
 
+def test_a_much_repeated_row_counts_every_time_but_is_sampled_once(spark, monkeypatch):
+    trusts, samples = np.full((2, 64), 0.5), []
+    monkeypatch.setattr(lm_scoring, "tune_trusts", lambda ngrams: samples.append(len(ngrams.offsets) - 1) or trusts)
+    rows = [(n, n % 5 == 0, chained_words(n, 30)) for n in range(20)] + [(None, True, "w1 w3 w9")] * 5
+    rows += [(None, False, "w1 w3 w9")] * 3000
+    assert_same_rows(score_texts(table(spark, rows, SCHEMA), block_bytes=1000), list(plain_scores(rows, 3, trusts)))
+    assert samples == [17]
+
+
 def test_the_probabilities_after_any_history_add_up_to_one():
     training = [chained_words(n, 30) for n in range(20)]
     following = [*sorted({word for content in training for word in content.split()}), "unknown", ""]

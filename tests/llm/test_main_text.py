@@ -103,6 +103,23 @@ def test_a_notice_within_every_article_goes(spark):
     assert_same_rows(found, [(n, f"{text(n, 30)}\n\n{text((n, 2), 9)}") for n in range(4)])
 
 
+def test_pages_without_id_and_host_stay_apart_and_a_much_repeated_one_is_parsed_once(spark, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counting(batches, parse=main_text._parse):
+        for batch in parse(batches):
+            parsed.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(main_text, "_parse", counting)
+    articles = [(None, None, [text("shared", 20), text(n, 30)]) for n in range(6)]
+    articles += [(1, "http://a.example", [text("repeated", 30)])] * 2000
+    pages = table(spark, [(page_id, url, "<p>".join(blocks)) for page_id, url, blocks in articles], SCHEMA)
+    found = extract_main_text(pages).select("page_id", "url", "text")
+    assert_same_rows(found, [(page_id, url, "\n\n".join(blocks)) for page_id, url, blocks in articles])
+    assert parsed.value == 7
+
+
 def test_odd_rows(spark):
     long, story = text("long", 150_000), text("story", 50)
     cases = [

@@ -4,9 +4,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tarn.llm import jobs
+from tarn.llm import jobs, near_duplicates
 from tarn.llm.arrays import mix, offsets_of
-from tarn.llm.minhash import SIGNATURE_SIZE, random_draws, superminhash
+from tarn.llm.minhash import SIGNATURE_SIZE, intersection_sizes, random_draws, superminhash
 from tarn.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tarn.llm.tables import DOCUMENTS
 from tarn.llm.words import Words
@@ -81,5 +81,21 @@ def test_dropping_keeps_rows_whole_whatever_their_ids_and_columns(spark):
     assert_same_rows(drop_near_duplicates(docs), rows[:2] + rows[3:])
 
 
+def test_the_rows_of_a_crowded_id_never_meet_in_one_task(spark, monkeypatch):
+    """Id 5 repeats one text, and id 7 has many, two of which join further documents to it."""
+
+    def bounded(sets):
+        if len(sets.lengths) > 50:
+            raise MemoryError(f"{len(sets.lengths)} texts in one task")
+        return intersection_sizes(sets)
+
+    monkeypatch.setattr(near_duplicates, "intersection_sizes", bounded)
+    docs = [(5, text("one", 60))] * 500 + [(7, text(n, 60)) for n in range(200)] + [(None, text("one", 60))] * 9
+    docs += [(6, text("one", 61)), (3, text(10, 61)), (8, text(20, 60)), (9, text("other", 60))]
+    roots = {5: 5, 6: 5, 3: 3, 7: 3, 8: 3, 9: 9, None: None}
+    expected = [(n, len(content.split()) - 4, roots[n], roots[n] == n) for n, content in docs]
+    assert_same_rows(near_duplicate_groups(table(spark, docs, SCHEMA)), expected)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(table(spark, [], SCHEMA)).collect() == []
