@@ -4,6 +4,8 @@ import html
 import re
 import zlib
 from collections import Counter
+from collections.abc import Container
+from itertools import accumulate
 from typing import NamedTuple
 
 # What the markup says about a block, from least to most likely to be the main text.
@@ -45,6 +47,8 @@ _DIGITS = re.compile(r"\d+")
 # A character code too long for Python to read as a number.
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _OPEN_END = 2**31 - 1
+# More characters in paragraphs than the hints of a form have.
+_MIN_PROSE = 200
 
 
 class Block(NamedTuple):
@@ -71,17 +75,9 @@ def text_blocks(page: str | None) -> list[Block]:
     Its ``reach`` is the range of blocks that would be the article if it were a paragraph of it: from the headline
     before it, or else the top of the page, to the end of its container.
     """
-    reader = _Reader()
-    first_text, *pieces = _MARKUP.split(page or "")
-    reader.add_text(first_text)
-    for closes, tag, attributes, text in zip(pieces[1::5], pieces[2::5], pieces[3::5], pieces[4::5]):
-        if closes:
-            reader.close(tag.lower())
-        elif tag:
-            reader.open(tag.lower(), attributes)
-        if text:
-            reader.add_text(text)
-    reader.end_block()
+    reader = _Reader(page or "")
+    if layout := reader.layout_wrappers():
+        reader = _Reader(page, layout)
 
     declared = max((block.role for block, _ in reader.blocks), default=FURNITURE)
     blocks, headline = [], 0
@@ -95,11 +91,40 @@ def text_blocks(page: str | None) -> list[Block]:
 
 
 class _Reader:
-    def __init__(self):
+    """One pass over a page. Forms and containers named after a sidebar are *wrappers*, numbered as they open. They are
+    furniture unless they are in ``layout``, for some sites put the whole page into one.
+    """
+
+    def __init__(self, page: str, layout: Container[int] = ()):
         self.blocks: list[tuple[Block, str]] = []
         self._open = [_Element("", 0, UNDECLARED, False, 0, [0, _OPEN_END])]
         self._open_tags = Counter()
         self._texts, self._linked = [], 0
+        self._wrappers, self._layout = [], layout
+
+        first_text, *pieces = _MARKUP.split(page)
+        self.add_text(first_text)
+        for closes, tag, attributes, text in zip(pieces[1::5], pieces[2::5], pieces[3::5], pieces[4::5]):
+            if closes:
+                self.close(tag.lower())
+            elif tag:
+                self.open(tag.lower(), attributes)
+            if text:
+                self.add_text(text)
+        self.end_block()
+
+    def layout_wrappers(self) -> set[int]:
+        """If no main text is declared outside them: the wrappers around a headline and most of the page's prose."""
+        if not self._wrappers or any(block.role >= MAIN for block, _ in self.blocks):
+            return set()
+        prose = [0, *accumulate(len(block.text) * (tag == "p") for block, tag in self.blocks)]
+        headlines = [0, *accumulate(tag == "h1" for _, tag in self.blocks)]
+        ranges = ((start, min(end, len(self.blocks))) for start, end in self._wrappers)
+        return {
+            number
+            for number, (start, end) in enumerate(ranges)
+            if headlines[end] > headlines[start] and prose[end] - prose[start] > max(prose[-1] / 2, _MIN_PROSE)
+        }
 
     def open(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCKS
@@ -117,9 +142,14 @@ class _Reader:
         if is_block:
             label = tag if tag in ("html", "body") else tag + _DIGITS.sub("", names)
             slot, block_depth = zlib.crc32(label.encode(), slot) >> 1, len(self._open)
+        is_layout = False
         if tag in _CONTAINERS:
             container = [len(self.blocks), _OPEN_END]
-        role, in_link = _role(tag, names, values, role), in_link or (tag == "a" and "href" in values)
+            if tag == "form" or "sidebar" in names:
+                is_layout = len(self._wrappers) in self._layout
+                self._wrappers.append(container)
+        role = role if is_layout else _role(tag, names, values, role)
+        in_link = in_link or (tag == "a" and "href" in values)
         self._open.append(_Element(tag, slot, role, in_link, block_depth, container))
         self._open_tags[tag] += 1
 

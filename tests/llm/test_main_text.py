@@ -55,6 +55,19 @@ def test_blocks(page, expected):
     assert [block.text for block in text_blocks(page) if block.role != FURNITURE] == expected
 
 
+@pytest.mark.parametrize("wrapper", ["form", 'div class="layout sidebar-left"'])
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_a_wrapper_around_the_whole_page_is_not_furniture(wrapper, container):
+    def kept(page):
+        return [block.text for block in text_blocks(page) if block.role != FURNITURE]
+
+    story = f"<{container}><h1>Title</h1><p>{text('story', 60)}</{container}>"
+    beside = f"<nav>Home</nav><div class=sidebar><p>{text('teaser', 30)}</div>"
+    assert kept(f"<{wrapper}>{beside}{story}") == ["Title", text("story", 60)]
+    assert kept(f"<article>Short</article><{wrapper}>{story}") == ["Short"]
+    assert kept(f"<{wrapper}><h1>Sign in</h1><p>Forgot your password?") == []
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir):
     expected = []
     for row in read_rows(PAGES, sample_dir):
