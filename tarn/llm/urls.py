@@ -10,6 +10,9 @@ _URL = (
 )
 _SCHEME, _HOST, _PORT, _PATH, _QUERY = range(1, 6)
 _EMPTY_OR_TRACKING = r"(?i)^(?:$|(?:utm_[a-z]+|gclid|fbclid|msclkid)(?:=|$))"
+_ESCAPE = "%[0-9A-F]{2}"
+# The escapes of letters, digits and - . _ ~, which mean the same as those characters.
+_NEEDLESS_ESCAPE = "%(?:[46][1-9A-F]|[57][0-9A]|3[0-9]|2D|2E|5F|7E)"
 
 
 def host(url: Column) -> Column:
@@ -21,14 +24,37 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of a resource, as web archives index them; null without a host.
 
     It leaves out the scheme, user, default port, fragment and tracking parameters, and sorts the other parameters. The
-    path keeps its case and any final slash.
+    path keeps its case and any final slash. Escapes and dot segments are normalised as in RFC 3986, section 6.2.2.
     """
     scheme, port, path, query = (F.regexp_extract(F.trim(url), _URL, part) for part in (_SCHEME, _PORT, _PATH, _QUERY))
+    path, query = _without_dot_segments(_with_normal_escapes(path)), _with_normal_escapes(query)
     default_port = F.when(F.lower(scheme) == "https", "443").otherwise("80")
     parameters = F.sort_array(F.filter(F.split(query, "&"), lambda parameter: ~parameter.rlike(_EMPTY_OR_TRACKING)))
     return F.concat(
         host(url),
         F.when(port.isin(F.lit(""), default_port), "").otherwise(F.concat(F.lit(":"), port)),
-        F.regexp_replace(path, "^$", "/"),
+        path,
         F.regexp_replace(F.array_join(parameters, "&"), "^(?=.)", "?"),
     )
+
+
+def _with_normal_escapes(text: Column) -> Column:
+    """Needless escapes are decoded and the others put in upper case. A stray percent sign stays."""
+
+    def respelled(piece: Column) -> Column:
+        head = F.upper(F.left(piece, F.lit(3)))
+        normal = F.when(head.rlike(_NEEDLESS_ESCAPE), F.try_url_decode(head)).when(head.rlike(_ESCAPE), head)
+        return F.coalesce(F.concat(normal, F.substr(piece, F.lit(4))), piece)
+
+    return F.array_join(F.transform(F.split(text, "(?=%)"), respelled), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """An empty path becomes a slash, and one that ends in dots names a folder."""
+
+    def follow(so_far: Column, segment: Column) -> Column:
+        parent, child = F.regexp_replace(so_far, r"/[^/]*\z", ""), F.concat(so_far, F.lit("/"), segment)
+        return F.when(segment == "..", parent).when(segment == ".", so_far).otherwise(child)
+
+    relative = F.regexp_replace(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "^/", "")
+    return F.aggregate(F.split(relative, "/"), F.lit(""), follow)

@@ -37,6 +37,9 @@ def test_canonical_urls(spark):
         "<https://site.example:443/Path/>": "site.example/Path/",
         "https://site.example:80/a?gclid=1": "site.example:80/a",
         "http://[::1]:8080/x": "[::1]:8080/x",
+        "http://site.example/%7eann/%41%2fb%c3%a9?%62=%3d&a=50%zz%": "site.example/~ann/A%2Fb%C3%A9?a=50%zz%&b=%3D",
+        "http://site.example/../a/./b/%2E%2e/..c//d/..": "site.example/a/..c//",
+        "http://site.example/%2541/.?next=/a/../b": "site.example/%2541/?next=/a/../b",
         "/no/host": None,
         "": None,
         None: None,
