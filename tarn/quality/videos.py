@@ -11,6 +11,8 @@ from tarn.videos.columns import MANGLED_ID, trending_day, with_known_category
 CLEAN_VIDEOS = "clean_videos"
 QUARANTINED_VIDEOS = "quarantined_videos"
 
+_NO_REASON = "none"
+
 
 def with_reasons(videos: DataFrame, categories: DataFrame) -> DataFrame:
     """Add ``reasons``: the names of all rules that a row breaks, joined by commas; empty for a clean row."""
@@ -31,7 +33,6 @@ def with_reasons(videos: DataFrame, categories: DataFrame) -> DataFrame:
 
 def quarantine(videos: DataFrame, categories: DataFrame, lake: Lake) -> DataFrame:
     """Write failing rows whole, with their reasons, to one table and all others to another; return the failing."""
-    checked = with_reasons(videos, categories)
-    clean, failing = checked.where(F.col("reasons") == ""), checked.where(F.col("reasons") != "")
-    lake.replace_all({CLEAN_VIDEOS: clean.drop("reasons"), QUARANTINED_VIDEOS: failing})
+    checked = with_reasons(videos, categories).replace("", _NO_REASON, "reasons")
+    lake.replace_split(checked, "reasons", _NO_REASON, matching=CLEAN_VIDEOS, others=QUARANTINED_VIDEOS)
     return lake.read(QUARANTINED_VIDEOS)
