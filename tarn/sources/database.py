@@ -144,20 +144,6 @@ class Database:
                     self._own(table).add(folder)
         self.sync_partitions(table)
 
-    def detach_partition(self, table: str, value: str, new_table: str) -> None:
-        """Turn one partition of a table that this process wrote into a table without the partition column."""
-        schema, folder = self._partitioned_schema(table)[:-1], self.partitions(table).get(value)
-        if folder is None:
-            self.create_table(new_table, self.spark.createDataFrame([], schema).limit(0))
-            return
-        # A managed table starts with an empty folder of its own, whose place the partition's folder then takes.
-        placeholder = OwnedLocation(self.spark, self._folder(new_table))
-        self.spark.catalog.createTable(self._qualified(new_table), source="parquet", schema=schema)
-        _written_here[self._qualified(new_table)] = set(self._own(table))
-        placeholder.remove()
-        Location(self.spark, f"{self._folder(table)}/{folder}").move_to(self._folder(new_table))
-        self.sync_partitions(table)
-
     def sync_partitions(self, table: str) -> None:
         """Have the catalog list the partitions that are on storage. It does not follow folders that move."""
         if self._schema_file(table).exists():

@@ -164,16 +164,6 @@ class Lake:
         for_each(self.spark, lambda name: self.stage(name, tables[name]), tables)
         for_each(self.spark, self.publish, [*staged, *tables])
 
-    def replace_split(self, rows: DataFrame, by: str, value: str, matching: TableName, others: TableName) -> None:
-        """Write two tables in one pass: the rows whose column ``by`` has ``value``, without that column, and the rest.
-
-        The rest are partitioned by the column, so it should have few values. ``value`` must not be empty.
-        """
-        self.recover(matching)
-        self.stage(others, rows, partition_by=by)
-        self._catalog.detach_partition(_STAGED + _checked(others), value, _STAGED + _checked(matching))
-        for_each(self.spark, self.publish, [matching, others])
-
     def append(self, name: TableName, rows: DataFrame, partition_by: str | None = None) -> None:
         self.recover(name)
         if self.exists(name):

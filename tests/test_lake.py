@@ -38,25 +38,6 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, lake):
     assert lake.tables() == folders(lake) == ["numbers"]
 
 
-@pytest.mark.parametrize(("value", "count"), [("p0", 5), ("p0", 1), ("p1", 1), ("p0", 0)])
-def test_a_split_replaces_two_tables_in_one_pass(spark, lake, value, count):
-    computed = spark.sparkContext.accumulator(0)
-
-    def counting(batches):
-        for batch in batches:
-            computed.add(len(batch))
-            yield batch
-
-    rows = numbers(spark, count)
-    lake.replace("chosen", numbers(spark, 9))
-    lake.replace_split(rows.mapInArrow(counting, rows.schema), "parity", value, matching="chosen", others="rest")
-    assert computed.value == count
-    assert lake.tables() == folders(lake) == ["chosen", "rest"]
-    for reader in (lake, lake.reopened()):
-        assert sorted(reader.read("chosen").collect()) == [(row.id,) for row in rows.collect() if row.parity == value]
-        assert sorted(reader.read("rest").collect()) == [row for row in rows.collect() if row.parity != value]
-
-
 def test_overview_counts_only_published_user_tables(spark, lake):
     assert lake.overview().collect() == []
     lake.replace_all({"_few": numbers(spark, 2), "select": numbers(spark, 0), Hidden("select"): numbers(spark, 1)})
