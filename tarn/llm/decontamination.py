@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.alignment import GAP, MATCH, align
-from tarn.llm.arrays import HashIndex, count_distinct, offsets_of, run_starts, spread
+from tarn.llm.arrays import HashIndex, count_distinct, distinct_per_owner, offsets_of, run_starts, spread
 from tarn.llm.words import Words, folded_words, text_chunks, valid_text
 from tarn.operators.joins import broadcast_if_small
 from tarn.scratch import checkpoint
 
 _FOUND_COLUMNS = ("score", "first_word", "end_word", "item_words")
+# Hits are paired with the items that have their seed in lots of about this many pairs.
+_LOT_PAIRS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -116,48 +118,64 @@ def _word_frequencies(texts: DataFrame, words: np.ndarray) -> np.ndarray:
     return counts[slots] / counts.sum()
 
 
-def _rare_seeds(items: Words, frequencies: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, item and place of every seed, in the order of the hashes."""
+def _rare_seeds(items: Words, frequencies: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and item of every seed, in the order of the hashes. An item that repeats a seed has it once."""
     grams = items.ngrams(rule.seed_words)
     item, place = spread(grams.lengths)
     chance = np.prod([frequencies[items.offsets[item] + place + step] for step in range(rule.seed_words)], axis=0)
     median = chance[np.lexsort((chance, item))][grams.offsets[item] + grams.lengths[item] // 2]
-    rare = np.flatnonzero(chance <= np.maximum(rule.seed_chance, median))
-    rare = rare[np.argsort(grams.hashes[rare])]
-    return grams.hashes[rare], item[rare].astype(np.int32), place[rare].astype(np.int32)
+    is_rare = chance <= np.maximum(rule.seed_chance, median)
+    item, hashes = distinct_per_owner(item[is_rare], grams.hashes[is_rare])
+    by_hash = np.argsort(hashes)
+    return hashes[by_hash], item[by_hash].astype(np.int32)
 
 
 class _SeedIndex:
-    def __init__(self, items: Words, hashes: np.ndarray, item: np.ndarray, place: np.ndarray, rule: LeakRule):
+    def __init__(self, items: Words, hashes: np.ndarray, item: np.ndarray, rule: LeakRule):
         distinct, self._uses = count_distinct(hashes)
         self._index, self._first_use = HashIndex(distinct), offsets_of(self._uses)
-        self._items, self._lengths, self._item, self._place, self._rule = items, items.lengths, item, place, rule
+        self._items, self._item, self._rule = items, item, rule
+        # An item's own words, and so many inserted ones that nothing would be left of the score of a verbatim copy.
+        self._reach = items.lengths + items.lengths * MATCH // GAP
 
     def leaks(self, texts: Words) -> Iterator[tuple[int, ...]]:
         """The text, the item and the ``_FOUND_COLUMNS`` of every passage that aligns well enough."""
-        for text, item, begin, end in zip(*self._passages(texts)):
-            wanted, passage = self._items.of(item), texts.of(text)[begin:end]
-            needed = self._rule.needed_score(len(wanted))
-            if MATCH * np.isin(wanted, passage).sum() >= needed:
-                score, first, last = align(wanted, passage)
-                if score >= needed:
-                    yield text, item, score, begin + first, begin + last, len(wanted)
-
-    def _passages(self, texts: Words) -> tuple[np.ndarray, ...]:
-        """The text, item, begin and end of the stretches that an alignment through a seed can cover, merged."""
-        grams = texts.ngrams(self._rule.seed_words)
+        for hits in self._hits(texts.ngrams(self._rule.seed_words)):
+            for text, item, begin, end in zip(*self._passages(*hits)):
+                wanted, passage = self._items.of(item), texts.of(text)[begin:end]
+                needed = self._rule.needed_score(len(wanted))
+                if MATCH * np.isin(wanted, passage).sum() >= needed:
+                    score, first, last = align(wanted, passage)
+                    if score >= needed:
+                        yield text, item, score, begin + first, begin + last, len(wanted)
+
+    def _hits(self, grams: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The text, item and place in the text wherever a seed stands, in lots of whole items.
+
+        A phrase can be frequent in the texts and also part of many items, such as their instructions. One item meets
+        each place at most once, so a lot stays small even then.
+        """
         slots = self._index.find(grams.hashes)
-        hits = np.flatnonzero(slots >= 0)
-        hit, use = spread(self._uses[slots[hits]])
-        hits = hits[hit]
-        seed = self._first_use[slots[hits]] + use
-        text, item = np.searchsorted(grams.offsets, hits, side="right") - 1, self._item[seed]
-        start = hits - grams.offsets[text] - self._place[seed]
-
-        order = np.lexsort((start, item, text))
-        text, item, start = text[order], item[order], start[order]
-        # With more inserted words than this, nothing would be left of the score of a verbatim copy.
-        slack = self._lengths[item] * MATCH // GAP
-        begin, end = np.maximum(start - slack, 0), start + self._lengths[item] + slack
+        places = np.flatnonzero(slots >= 0)
+        places = places[np.argsort(slots[places])]
+        found, counts = count_distinct(slots[places])
+        first_place = offsets_of(counts)
+
+        seeds, use = spread(self._uses[found])
+        items = self._item[self._first_use[found][seeds] + use]
+        by_item = np.argsort(items)
+        item_starts = np.flatnonzero(run_starts(items[by_item]))
+        lot_starts = item_starts[run_starts(offsets_of(counts[seeds[by_item]])[item_starts] // _LOT_PAIRS)]
+        for lot in np.split(by_item, lot_starts)[1:]:
+            pair, nth = spread(counts[seeds[lot]])
+            place = places[first_place[seeds[lot]][pair] + nth]
+            text = np.searchsorted(grams.offsets, place, side="right") - 1
+            yield text, items[lot][pair], place - grams.offsets[text]
+
+    def _passages(self, text: np.ndarray, item: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The text, item, begin and end of the stretches that an alignment through a hit can cover, merged."""
+        order = np.lexsort((place, item, text))
+        text, item, place = text[order], item[order], place[order]
+        begin, end = np.maximum(place - self._reach[item], 0), place + self._reach[item]
         opens = run_starts(text, item) | (begin >= np.roll(end, 1))
         return text[opens], item[opens], begin[opens], end[np.roll(opens, -1)]

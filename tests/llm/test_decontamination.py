@@ -1,12 +1,16 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tarn.llm import jobs
+from tarn.llm import decontamination, jobs
 from tarn.llm.alignment import GAP, MATCH, MISMATCH, align
 from tarn.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from tarn.llm.tables import BENCHMARK, DOCUMENTS
+from tarn.llm.words import folded_words
 from tests.datasets import read_rows
 from tests.llm.corpus import prose, table, text
 from tests.support import assert_same_rows
@@ -78,6 +82,20 @@ def test_odd_rows_and_an_item_that_is_everywhere(spark):
     assert_same_rows(drop_contaminated(docs, benchmark), [(*row, 0, "mine") for row in clean])
 
 
+def test_a_phrase_that_items_and_text_both_repeat_takes_little_memory():
+    contents = [f"{text(n, 40)}{' na' * 20}" for n in range(100)]
+    (items,), (texts,) = folded_words(pa.array(contents)), folded_words(pa.array(["na " * 30_000 + contents[77]]))
+    seeds = decontamination._rare_seeds(items, np.zeros(len(items.hashes)), LeakRule())
+    tracemalloc.start()
+    try:
+        leaks = list(decontamination._SeedIndex(items, *seeds, LeakRule()).leaks(texts))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert leaks == [(0, 77, 120, 30_000, 30_060, 60)]
+    assert peak_bytes < 50e6
+
+
 def test_empty_tables(spark):
     one = [(1, text("item", 20))]
     assert find_leaks(table(spark, [], DOCS), table(spark, one, BENCHMARK.schema)).collect() == []
