@@ -39,8 +39,8 @@ def learn_profiles(labelled: DataFrame, size: int = 3000, texts_per_language: in
     """Learn a profile of ``size`` n-grams for each ``lang`` from its ``text``.
 
     A language with more than ``texts_per_language`` rows is learned from a repeatable sample of about that many whole
-    texts, drawn by ``doc_id``. Rows without a language or without letters teach nothing. More than ``MAX_LANGUAGES``
-    labels are refused, which bounds the profiles that every task receives.
+    texts, drawn by ``doc_id`` and text, so ids may be null or repeat. Rows without a language or without letters teach
+    nothing. More than ``MAX_LANGUAGES`` labels are refused, which bounds the profiles that every task receives.
     """
     labelled = labelled.where(F.col("lang").isNotNull())
     rows_of = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
@@ -50,7 +50,7 @@ def learn_profiles(labelled: DataFrame, size: int = 3000, texts_per_language: in
         return LanguageProfiles({}, size)
 
     rows_of_language = F.create_map(*(F.lit(value) for entry in rows_of.items() for value in entry))[F.col("lang")]
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), rows_of_language) < texts_per_language)
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), rows_of_language) < texts_per_language)
     most_frequent_first = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
     ranked = (
         sample.select("lang", valid_text())

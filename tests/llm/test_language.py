@@ -64,6 +64,12 @@ def test_odd_rows(spark, profiles):
     assert identify_language(broken, profiles).select("lang_pred").first() == ("south",)
 
 
+@pytest.mark.parametrize("doc_id", [None, 0])
+def test_a_language_is_sampled_even_if_all_its_rows_have_one_id(spark, doc_id):
+    rows = [(doc_id, text(n, 5, NORTH), "north") for n in range(1000)]
+    assert list(learn_profiles(table(spark, rows, SCHEMA), texts_per_language=20).ranked_grams) == ["north"]
+
+
 def test_empty_tables(spark, profiles):
     nothing = table(spark, [], SCHEMA)
     assert identify_language(nothing, profiles).collect() == []
