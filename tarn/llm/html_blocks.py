@@ -11,8 +11,8 @@ from typing import NamedTuple
 # What the markup says about a block, from least to most likely to be the main text.
 FURNITURE, UNDECLARED, MAIN, ARTICLE = range(4)
 
-# Elements of the HTML standard: those that break the text, have no end tag, may omit it, can hold a whole
-# article, or hold no article text.
+# Elements of the HTML standard: those that break the text, have no end tag, may omit it, are headings, can hold a
+# whole article, or hold no article text.
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody "
@@ -21,15 +21,17 @@ _BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("article body center div form main section".split())
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav select svg template video".split())
 
-# The words by which sites commonly name the parts around an article, in a class, id or role.
+# The words by which sites commonly name the parts around an article, in a class, id or role. With the prefixes and
+# suffixes excluded here they only describe what a page has or allows.
 _FURNITURE_NAME = re.compile(
     r"(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)(?<![a-z])"
     r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|complementary"
     r"|footer|contentinfo|masthead|cookies?|consent|notice|newsletter|subscribe|share|social|related|pagination|popup"
-    r"|modal|comments?|replies)(?![a-z])"
+    r"|modal|comments?|replies)(?![a-z])(?!-(?:open|closed|enabled|disabled|free)\b)"
 )
 _HEADER_NAME = re.compile(r"(?:^|\s)(?:(?:site|page|top|main)[-_]?)?header(?:\s|$)")
 _ARTICLE_NAME = re.compile(r"(?:^|\s)(?:article|(?:article|entry|post|story)[-_]*(?:body|content|text))(?:\s|$)")
@@ -138,7 +140,7 @@ class _Reader:
             return
         _, slot, role, in_link, block_depth, container = self._open[-1]
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-        names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+        names = self._names(tag, values) if values else ""
         if is_block:
             label = tag if tag in ("html", "body") else tag + _DIGITS.sub("", names)
             slot, block_depth = zlib.crc32(label.encode(), slot) >> 1, len(self._open)
@@ -184,6 +186,13 @@ class _Reader:
             self.blocks.append((Block(text, slot, FURNITURE if is_menu else role, around), tag))
         self._texts, self._linked = [], 0
 
+    def _names(self, tag: str, attributes: dict[str, str]) -> str:
+        """What the site calls an element. A heading's id only spells its words, and spans in code only colour it."""
+        if tag == "span" and (self._open_tags["pre"] or self._open_tags["code"]):
+            return ""
+        naming = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "id", "role", "itemprop")
+        return " ".join(attributes[name] for name in naming if name in attributes)
+
     def _block(self) -> _Element:
         return self._open[self._open[-1].block_depth]
 

@@ -147,3 +147,13 @@ def test_odd_rows(spark):
     pages = table(spark, [(*case[:3], "mine", 7) for case in cases], f"{SCHEMA}, text string, shard int")
     assert_same_rows(extract_main_text(pages).select("page_id", "url", "text"), [case[:2] + case[3:] for case in cases])
     assert extract_main_text(table(spark, [], SCHEMA)).collect() == []
+
+
+def test_states_heading_anchors_and_coloured_code_are_not_taken_for_furniture():
+    page = """<div class="page menu-open"><ul class="menu menu-open"><li>Home</ul>
+        <article class="post comments-open ad-free">
+        <h2 id="market-share">Market share</h2><h3 class="share">Tell a friend</h3>
+        <pre>x = 1 <span class="token comment"># one</span><button>Copy</button></pre>
+        <p>The end.<span class="comments">3 replies</span></p></article></div>"""
+    kept = [block.text for block in text_blocks(page) if block.role != FURNITURE]
+    assert kept == ["Market share", "x = 1 # one", "The end."]
