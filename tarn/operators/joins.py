@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.names import column, columns
-from tarn.scratch import checkpoint
+from tarn.scratch import checkpoint, most_bytes
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -29,7 +29,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a table and measure it. A join then broadcasts it if it is small, and shuffles it if not."""
     pinned = checkpoint(rows)
     # Spark's own guess at the size of derived rows is too rough to leave either choice to it.
-    return pinned.hint("broadcast" if is_small(pinned) else "merge")
+    return pinned.hint("broadcast" if _is_small_checkpoint(pinned) else "merge")
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,7 +51,7 @@ def with_group_summary(
     groups = rows.groupBy(*columns(keys)).agg(*aggregates, F.count("*").alias(_GROUP_ROWS))
     groups = checkpoint(groups.where(F.col(_GROUP_ROWS) >= min_rows))
     summaries = groups.drop(_GROUP_ROWS)
-    if is_small(summaries):
+    if _is_small_checkpoint(groups):
         return join_on_keys(rows, F.broadcast(summaries), keys)
 
     # A hot group holds more than a shuffle partition's share of the rows, so there are fewer of them than partitions.
@@ -60,3 +60,8 @@ def with_group_summary(
     hot = F.broadcast(groups.where(F.col(_GROUP_ROWS) > share).drop(_GROUP_ROWS))
     others = join_on_keys(join_on_keys(rows, hot, keys, "anti"), summaries.hint("merge"), keys)
     return join_on_keys(rows, hot, keys).union(others)
+
+
+def _is_small_checkpoint(pinned: DataFrame) -> bool:
+    """``is_small``, without reading a table whose files are too small to leave any doubt."""
+    return most_bytes(pinned) <= BROADCAST_BYTES or is_small(pinned)

@@ -1,5 +1,6 @@
 """Intermediate results on shared storage, so that losing an executor never loses them."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarn.sources.filesystem import OwnedLocation, literal_path
+from tarn.sources.filesystem import Location, OwnedLocation, checkpoint_path, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,6 +19,8 @@ _SPILL_OPTIONS = {
     "parquet.page.row.count.limit": 2000,
     "parquet.page.size.row.check.min": 1,
 }
+# The LZ4 format spends at least one byte on every 255 that it stands for.
+_LZ4_MOST_GAIN = 255
 
 _made_in_scope: ContextVar[list[OwnedLocation] | None] = ContextVar("made_in_scope", default=None)
 
@@ -77,6 +80,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return pinned
 
 
+def most_bytes(pinned: DataFrame) -> float:
+    """A bound on the size of a ``checkpoint``'s rows that follows from the size of its files, and so takes no job."""
+    spark = pinned.sparkSession
+    if spark.conf.get("spark.io.compression.codec", "lz4") != "lz4":
+        return math.inf
+    return _LZ4_MOST_GAIN * Location(spark, checkpoint_path(pinned)).size()
+
+
 def spill(rows: DataFrame, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, for rows whose readers want only some columns or ranges.
 

@@ -82,7 +82,7 @@ class OwnedLocation(Location):
     def of_checkpoint(cls, rows: DataFrame) -> "OwnedLocation":
         """The folder that ``DataFrame.checkpoint`` has just made for ``rows``. It goes when the application ends."""
         folder = cls.__new__(cls)
-        Location.__init__(folder, rows.sparkSession, rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        Location.__init__(folder, rows.sparkSession, checkpoint_path(rows))
         folder._system.deleteOnExit(folder._path)
         return folder
 
@@ -96,6 +96,11 @@ class OwnedLocation(Location):
         self._system.cancelDeleteOnExit(self._path)
 
 
+def checkpoint_path(rows: DataFrame) -> str:
+    """The folder that holds the result of ``DataFrame.checkpoint``."""
+    return rows._jdf.logicalPlan().rdd().getCheckpointFile().get()
+
+
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets, braces and stars for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))

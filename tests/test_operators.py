@@ -106,6 +106,16 @@ def test_only_small_tables_are_broadcast(spark, skewed, monkeypatch):
     assert "Broadcast" not in physical_plan(skewed.join(broadcast_if_small(few_but_wide), "id"))
 
 
+def test_a_tiny_table_is_broadcast_without_being_read_again(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "is_small", lambda rows: pytest.fail("The table was read"))
+    assert "Broadcast" in physical_plan(skewed.join(broadcast_if_small(spark.range(10)), "id"))
+
+
+def test_a_large_table_that_compresses_to_almost_nothing_is_not_broadcast(spark, skewed):
+    blanks = spark.range(1, numPartitions=1).selectExpr("id", f"repeat(' ', {joins.BROADCAST_BYTES} + int(id)) AS text")
+    assert "Broadcast" not in physical_plan(skewed.join(broadcast_if_small(blanks), "id"))
+
+
 def test_the_latest_value_is_carried_over_slices_that_have_none(spark):
     columns = "id", "if(id % 2 = 0, NULL, id % 14) AS team", "if(id % 701 = 9, id, NULL) AS mark"
     rows = spark.range(2000).selectExpr(*columns)
