@@ -55,6 +55,25 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of 64-bit hashes in ascending order, equal ones as given, and the hashes in that order.
+
+    Sorting values is several times faster than sorting positions, so each position takes the place of its hash's lowest
+    bits. The rare hashes that differ only in those are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes & ~low_bits
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    keys &= low_bits
+    order = keys.view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    return order, ordered
+
+
 def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
     values = np.sort(values)
@@ -73,10 +92,9 @@ def add_counts(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarr
 
 def distinct_per_owner(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One of each pair of owner and hash, in the order given."""
-    pairs = hashes + owners.astype(np.uint64) * GOLDEN
-    order = np.argsort(pairs)
+    order, pairs = sort_hashes(hashes + owners.astype(np.uint64) * GOLDEN)
     kept = np.zeros(len(pairs), bool)
-    kept[order[run_starts(pairs[order])]] = True
+    kept[order[run_starts(pairs)]] = True
     return owners[kept], hashes[kept]
 
 

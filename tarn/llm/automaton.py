@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tarn.llm.arrays import HashIndex, chain, mix, run_starts, spread
+from tarn.llm.arrays import HashIndex, chain, mix, run_starts, sort_hashes, spread
 from tarn.llm.words import blank_separated_words
 
 # The token that ends a text. It is also the history of the next text's first word.
@@ -65,14 +65,14 @@ class Ngrams:
         return self.levels[0].at
 
     def _level(self, hashes: np.ndarray, positions: np.ndarray) -> Level:
-        positions = positions[np.argsort(hashes[positions])]
-        starts = run_starts(hashes[positions])
-        numbers, firsts = np.cumsum(starts) - 1, positions[starts]
-        at = np.full(len(hashes), -1, np.int32)
-        at[positions] = numbers
-        counts = np.bincount(numbers, self.training_copies[positions]).astype(np.int64)
+        order, ordered = sort_hashes(hashes[positions])
+        positions, is_first = positions[order], run_starts(ordered)
+        starts = np.flatnonzero(is_first)
+        at, firsts = np.full(len(hashes), -1, np.int32), positions[starts]
+        at[positions] = np.cumsum(is_first, dtype=np.int32) - 1
+        counts = np.add.reduceat(self.training_copies[positions], starts, dtype=np.int64)
         below, words = (self.levels[-1].at, self.tokens) if self.levels else (np.zeros_like(at), at)
-        return Level(hashes[firsts], counts, at, below[firsts - 1], below[firsts], words[firsts])
+        return Level(ordered[starts], counts, at, below[firsts - 1], below[firsts], words[firsts])
 
 
 def unigram_probabilities(counts: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
@@ -110,9 +110,8 @@ class BackoffAutomaton:
             weights.append(np.log10(probabilities[has_arc]))
             targets.append(destinations[has_arc])
 
-        keys = np.concatenate(keys)
-        by_key = np.argsort(keys)
-        self._arcs = HashIndex(keys[by_key])
+        by_key, keys = sort_hashes(np.concatenate(keys))
+        self._arcs = HashIndex(keys)
         self._weights, self._targets = np.concatenate(weights)[by_key], np.concatenate(targets)[by_key]
         self._failures, self._backoffs = np.concatenate(failures), np.concatenate(backoffs)
 

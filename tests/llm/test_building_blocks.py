@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tarn.llm.arrays import HashIndex
+from tarn.llm.arrays import HashIndex, sort_hashes
 from tarn.llm.union_find import connected_components, smallest_roots
 from tarn.llm.words import CHUNK_BYTES, blank_separated_words, folded_words, text_chunks
 from tests.llm.corpus import components, plain_words, table
@@ -63,3 +63,11 @@ def test_union_find_across_tasks_with_a_long_chain_and_a_hub(spark):
     expected = components({node for link in links for node in link}, links)
     found = connected_components(table(spark, links, "a long, b long"), links_per_task=60)
     assert sorted(found.collect()) == sorted((node, root) for node, root in expected.items() if node != root)
+
+
+@given(st.lists(st.integers(0, 40) | st.integers(0, 2**64 - 1) | st.integers(2**64 - 40, 2**64 - 1)))
+@quickly
+def test_hashes_are_sorted_stably_even_if_they_differ_only_in_their_lowest_bits(values):
+    order, ordered = sort_hashes(np.array(values, np.uint64))
+    assert order.tolist() == sorted(range(len(values)), key=values.__getitem__)
+    assert ordered.tolist() == sorted(values)
