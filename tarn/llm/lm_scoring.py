@@ -26,6 +26,8 @@ _RESULT_SCHEMA = (
 # What a row weighs besides its text, so that empty texts fill blocks too.
 _ROW_BYTES = 16
 _BLOCKS_PER_TASK = 6
+# Every block sends every shard a row, so the fewer shards there are, the more n-grams share a row's overhead.
+_BLOCKS_PER_SHARD = 4
 _CODEC = "zstd"
 
 
@@ -53,14 +55,15 @@ def score_texts(
     trusts = _tune(texts.where("NOT held_out"), math.ceil(training_bytes / tuning_bytes), order)
 
     count = math.ceil(all_bytes / block_bytes)
-    tasks = max(math.ceil(count / _BLOCKS_PER_TASK), min(count, docs.sparkSession.sparkContext.defaultParallelism))
+    cores = min(count, docs.sparkSession.sparkContext.defaultParallelism)
+    tasks, shards = (max(math.ceil(count / each), cores) for each in (_BLOCKS_PER_TASK, _BLOCKS_PER_SHARD))
     number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block")
     packed = F.arrow_udf(_compress, "binary")("text").alias("packed")
     blocks = texts.select("doc_id", "held_out", "repeats", number, F.octet_length("text").alias("size"), packed)
     blocks = blocks.repartition(tasks, "block")
     answers = []
     for length in range(1, order + 1):
-        questions = _questions(blocks, answers, length, shards=count).repartition(tasks, "shard")
+        questions = _questions(blocks, answers, length, shards).repartition(tasks, "shard")
         answers.append(questions.groupBy("shard").applyInArrow(answer, ANSWER_SCHEMA).repartition(tasks, "block"))
 
     def score(block: pa.Table, block_answers: pa.Table) -> pa.Table:
