@@ -17,10 +17,10 @@ _ROWS_PER_LOT = 10_000
 
 
 class CrowdedIds:
-    """The values of ``key``, null included, that more than a few of ``rows`` have."""
+    """The values of ``key``, null included, that more than a ``few`` of ``rows`` have."""
 
-    def __init__(self, rows: DataFrame, key: str):
-        crowded = rows.groupBy(key).agg((F.count("*") > _FEW_ROWS).alias("crowded")).where("crowded")
+    def __init__(self, rows: DataFrame, key: str, few: int = _FEW_ROWS):
+        crowded = rows.groupBy(key).agg((F.count("*") > few).alias("crowded")).where("crowded")
         self._key, self._ids = key, checkpoint(crowded)
         self.exist = not self._ids.isEmpty()
         self._are_listed = self.exist and is_small(self._ids)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.arrays import spread
+from tarn.llm.crowded_ids import CrowdedIds
 from tarn.llm.union_find import connected_components, smallest_roots
 from tarn.llm.vector_graph import adjacency, build_graph, range_search, slabs
 from tarn.llm.vector_shards import Sharding, overlapping_shards, unit_vectors
@@ -85,10 +86,12 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, index: Grap
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    """One row per id. Vectors can be compared if they have the same ``space``."""
+    """One row per id, for which only repeated ids are shuffled. Vectors of the same ``space`` can be compared."""
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = rows.dropna().where(finite & F.exists("embedding", lambda value: value != 0))
-    usable = usable.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*")
+    marked = CrowdedIds(rows, "vec_id", few=1).mark(usable)
+    least = marked.where("crowded").groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row"))
+    usable = marked.where("NOT crowded").drop("crowded").union(least.select("vec_id", "row.*"))
     space = F.xxhash64("label", F.size("embedding"))
     hashes = [F.xxhash64(space, "embedding").alias("hash"), F.xxhash64("embedding", space).alias("second_hash")]
     return usable.select("vec_id", space.alias("space"), "embedding", *hashes)
