@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tarn.llm.arrays import offsets_of, spread, sums_between
+from tarn.llm.arrays import count_distinct, offsets_of, spread, sums_between
 
 _STEPS = 1500
 _BATCH_ROWS = 128
@@ -28,6 +28,13 @@ class SparseRows:
     values: np.ndarray
     offsets: np.ndarray
 
+    def of(self, row: int) -> np.ndarray:
+        return self.features[self.offsets[row] : self.offsets[row + 1]]
+
+    def only(self, is_kept: np.ndarray) -> "SparseRows":
+        entries = np.flatnonzero(is_kept)
+        return SparseRows(self.features[entries], self.values[entries], np.searchsorted(entries, self.offsets))
+
     def take(self, rows: np.ndarray) -> "SparseRows":
         lengths = self.offsets[rows + 1] - self.offsets[rows]
         owners, places = spread(lengths)
@@ -66,8 +73,9 @@ class FactorizationMachine:
 
     def _forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
         """All pairs in linear time: half the square of the sum less the sum of the squares."""
-        projections = [rows.dot(factor) for factor in self.factors]
-        pairs = (sum(values**2 for values in projections) - rows.squared().dot((self.factors**2).sum(axis=0))) / 2
+        entries = [factor[rows.features].astype(np.float64) * rows.values for factor in self.factors]
+        projections = [sums_between(values, rows.offsets) for values in entries]
+        pairs = sum(sums**2 - sums_between(values**2, rows.offsets) for sums, values in zip(projections, entries)) / 2
         return (1 + np.tanh((self.bias + rows.dot(self.weights) + pairs) / 2)) / 2, projections
 
 
@@ -76,22 +84,43 @@ def fit_machine(
 ) -> FactorizationMachine:
     """Minimise the logistic loss with Adam on seeded mini-batches, so that the same rows give the same model.
 
-    Weights start from ``prior_weights`` and are drawn back to them, factors to 0.
+    Weights start from ``prior_weights`` and are drawn back to them, factors to 0. A step moves only the features of its
+    batch, so its cost does not depend on the width, and a feature that no row has keeps its prior and no factors.
     """
-    random = np.random.default_rng(0)
-    parameters = [np.zeros(1), prior_weights.copy(), random.normal(0, _INITIAL_SPREAD, (rank, len(prior_weights)))]
-    machine = FactorizationMachine(*parameters)
-    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    importance = importance / importance.mean()
+    random, uses = np.random.default_rng(0), np.bincount(rows.features, minlength=len(prior_weights))
+    seen, number = np.flatnonzero(uses), np.cumsum(uses > 0) - 1
+    # A line for each feature that occurs, with its weight and then its factors. The last line's weight is the bias.
+    table = np.zeros((len(seen) + 1, 1 + rank), np.float32)
+    table[:-1, 0], table[:-1, 1:] = prior_weights[seen], random.normal(0, _INITIAL_SPREAD, (len(seen), rank))
+    means, squares, moves = np.zeros_like(table), np.zeros_like(table), np.zeros(len(table), np.int32)
+    nth = np.arange(1, _STEPS + 1)
+    unbiasing = (np.sqrt(1 - _DECAYS[1] ** nth) / (1 - _DECAYS[0] ** nth)).astype(np.float32)
+    importance, place = importance / importance.mean(), np.zeros(len(uses), np.int64)
 
     for step in range(1, _STEPS + 1):
-        batch = random.integers(len(labels), size=_BATCH_ROWS)
-        gradients = machine.gradients(rows.take(batch), labels[batch], importance[batch])
-        gradients[1] += _WEIGHT_PRECISION * (machine.weights - prior_weights) / len(labels)
-        gradients[2] += _FACTOR_PRECISION * machine.factors / len(labels)
-        rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - _DECAYS[1] ** step) / (1 - _DECAYS[0] ** step)
-        for values, gradient, mean, square in zip(parameters, gradients, means, squares):
-            mean += (1 - _DECAYS[0]) * (gradient - mean)
-            square += (1 - _DECAYS[1]) * (gradient**2 - square)
-            values -= rate * mean / (np.sqrt(square) + 1e-8)
-    return machine
+        drawn = random.integers(len(labels), size=_BATCH_ROWS)
+        batch = rows.take(drawn)
+        features, counts = count_distinct(batch.features)
+        place[features] = np.arange(len(features))
+        lines = np.append(number[features], len(seen))
+        values, mean, square = (whole.take(lines, axis=0) for whole in (table, means, squares))
+        part = FactorizationMachine(values[-1, :1], values[:-1, 0], values[:-1, 1:].T.copy())
+        batch = SparseRows(place[batch.features], batch.values, batch.offsets)
+        by_bias, by_weight, by_factor = part.gradients(batch, labels[drawn], importance[drawn])
+
+        # Each use of a feature bears an equal share of its prior.
+        share, gradient = counts / (uses[features] * _BATCH_ROWS), np.zeros_like(values)
+        gradient[-1, :1] = by_bias
+        gradient[:-1, 0] = by_weight + _WEIGHT_PRECISION * share * (part.weights - prior_weights[features])
+        gradient[:-1, 1:] = (by_factor + _FACTOR_PRECISION * share * part.factors).T
+
+        mean += (1 - _DECAYS[0]) * (gradient - mean)
+        square += (1 - _DECAYS[1]) * (gradient**2 - square)
+        move = moves[lines] + 1
+        rate = _LEARNING_RATE * (1 - step / _STEPS) * unbiasing[move - 1]
+        values -= rate[:, None] * mean / (np.sqrt(square) + 1e-8)
+        table[lines], means[lines], squares[lines], moves[lines] = values, mean, square, move
+
+    weights, factors = prior_weights.astype(np.float32), np.zeros((rank, len(uses)), np.float32)
+    weights[seen], factors[:, seen] = table[:-1, 0], table[:-1, 1:].T
+    return FactorizationMachine(table[-1, :1].copy(), weights, factors)

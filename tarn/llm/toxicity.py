@@ -1,8 +1,9 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A text's terms are its distinct words and word stems. The model has parameters for two kinds: *cues*, which on their own
-go with one of the labels, and *context*, the other terms that are most frequent in toxic texts, which can matter in
-pairs. A cue counts in full however long the text is, while a text's context terms together have unit length.
+A text's terms are its distinct words and word stems, and every one has a weight and factors. *Cues*, which on their own
+go with one of the labels, have theirs to themselves, so that no harmless word is taken for an insult. All other terms
+are hashed into a table of fixed width. Cues, and terms that go with toxicity as a pair, count in full however long the
+text is. The rest are its *context*, and together have unit length.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tarn.llm.arrays import HashIndex, as_binary, bytes_of, count_distinct, distinct_per_owner, offsets_of
 from tarn.llm.factorization import FactorizationMachine, SparseRows, fit_machine
+from tarn.llm.term_pairs import paired_features
 from tarn.llm.words import folded_words, text_chunks, text_function, valid_text
 from tarn.scratch import spill, working_folder
 
@@ -23,27 +25,29 @@ THRESHOLD = 0.5
 _STEM_BYTES = (5,)
 # The G statistic that an unrelated term reaches once in ten thousand.
 _MIN_EVIDENCE = 15.1
+_BUCKETS = 1 << 20
 
 
 class TermFeatures:
-    """Numbers the hashed terms that the model knows, and finds them in texts."""
+    """Numbers the terms of texts: first come the ``buckets``, and then the ``cues``."""
 
-    def __init__(self, cues: np.ndarray, context: np.ndarray):
-        terms = np.union1d(cues, context)
-        self.width = len(terms)
-        self._index = HashIndex(terms)
-        self.is_context = ~np.isin(terms, cues)
+    def __init__(self, cues: np.ndarray, buckets: int = _BUCKETS):
+        self.width = buckets + len(cues)
+        self._buckets, self._cues = buckets, HashIndex(np.sort(cues))
+        self.is_context = np.arange(self.width) < buckets
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct features of all texts, and the offsets of the texts among them."""
         owners, terms = _terms(texts)
-        features = self._index.find(terms)
-        pairs, _ = count_distinct((owners << 32 | features)[features >= 0])
+        cues = self._cues.find(terms)
+        features = np.where(cues >= 0, self._buckets + cues, (terms % np.uint64(self._buckets)).view(np.int64))
+        pairs, _ = count_distinct(owners << 32 | features)
         return pairs.astype(np.int32), offsets_of(np.bincount(pairs >> 32, minlength=len(texts)))
 
     def rows(self, features: np.ndarray, offsets: np.ndarray) -> SparseRows:
         is_context = self.is_context[features]
-        share = np.maximum(np.diff(offsets_of(is_context)[offsets]), 1).astype(np.float32) ** -0.5
+        in_full = np.diff(np.searchsorted(np.flatnonzero(~is_context), offsets))
+        share = np.maximum(np.diff(offsets) - in_full, 1).astype(np.float32) ** -0.5
         return SparseRows(features, np.where(is_context, np.repeat(share, np.diff(offsets)), 1), offsets)
 
 
@@ -60,12 +64,7 @@ class ToxicityModel:
 
 
 def learn_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    examples_per_class: int = 25_000,
-    max_cues: int = 2048,
-    context_terms: int = 128,
-    rank: int = 4,
+    docs: DataFrame, labels: DataFrame, examples_per_class: int = 25_000, rank: int = 4
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
@@ -85,20 +84,27 @@ def learn_toxicity(
         examples = spill(_examples(docs, usable, examples_per_class), folder)
         counts = examples.mapInArrow(_count_terms, "term long, texts long, toxic long")
         counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        features = _choose_terms(spill(counts.where("texts > 1"), folder), sampled, max_cues, context_terms)
+        features = TermFeatures(_cues(counts.where("texts > 1"), sampled))
         encode = text_function(lambda texts: as_binary(*features.find(texts)), "binary")
         table = examples.select("doc_id", "toxic", encode("text").alias("features")).toArrow().sort_by("doc_id")
 
     data, offsets = bytes_of(table["features"])
-    rows, toxic = features.rows(data.view(np.int32), offsets // 4), table["toxic"].to_numpy()
-    prior = _log_ratios(rows, toxic, features.width) * ~features.is_context
-    return ToxicityModel(features, fit_machine(rows, toxic, (totals / sampled)[toxic], prior, rank))
+    found, toxic = (data.view(np.int32), offsets // 4), table["toxic"].to_numpy()
+    rows, importance = features.rows(*found), (totals / sampled)[toxic]
+    of_cues = rows.only(~features.is_context[rows.features])
+    prior = _log_ratios(of_cues, toxic, features.width)
+
+    # Pairs have to explain the toxic texts among those that the cues alone would let pass.
+    passing = fit_machine(of_cues, toxic, importance, prior, rank=0).probabilities(of_cues) < THRESHOLD
+    missed, clean = (np.flatnonzero(passing & (toxic == label)) for label in (1, 0))
+    features.is_context[paired_features(rows, missed, clean, _MIN_EVIDENCE)] = False
+    return ToxicityModel(features, fit_machine(features.rows(*found), toxic, importance, prior, rank))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance that the whole ``text`` is toxic, and ``predicted``, 1 from a score of one half.
 
-    Columns of those names are replaced. Null and empty texts get the score of a text without known terms. Every row is
+    Columns of those names are replaced. Null and empty texts get the score of a text without terms. Every row is
     judged on its own, so repeated rows stay.
     """
     return docs.withColumn("score", model.score()).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -110,8 +116,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _constant_model(odds: float) -> ToxicityModel:
-    none = np.empty(0, np.uint64)
-    return ToxicityModel(TermFeatures(none, none), FactorizationMachine(np.log([odds]), np.empty(0), np.empty((0, 0))))
+    features = TermFeatures(np.empty(0, np.uint64), buckets=1)
+    return ToxicityModel(features, FactorizationMachine(np.log([odds]), np.zeros(1), np.empty((0, 1))))
 
 
 def _log_ratios(rows: SparseRows, toxic: np.ndarray, width: int) -> np.ndarray:
@@ -164,16 +170,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms.view(np.int64), "texts": texts, "toxic": toxic})
 
 
-def _choose_terms(counts: DataFrame, class_sizes: np.ndarray, max_cues: int, context_terms: int) -> TermFeatures:
-    """Cues are ranked by the G test of independence between term and label."""
+def _cues(counts: DataFrame, class_sizes: np.ndarray) -> np.ndarray:
+    """All terms that the G test shows not to be independent of the label."""
     texts, toxic, total = F.col("texts"), F.col("toxic"), int(class_sizes.sum())
     evidence = F.lit(0.0)
     for having, size in zip((texts - toxic, toxic), class_sizes.tolist()):
         for observed, margin in ((having, texts), (size - having, total - texts)):
             evidence += F.when(observed > 0, 2 * observed * F.log(observed / margin * total / size)).otherwise(0)
-
-    def top(terms: DataFrame, by: Column, count: int) -> np.ndarray:
-        return terms.orderBy(by.desc(), "term").limit(count).toArrow()["term"].to_numpy().view(np.uint64)
-
-    cues = top(counts.where(evidence >= _MIN_EVIDENCE), evidence, max_cues)
-    return TermFeatures(cues, top(counts.where((evidence < _MIN_EVIDENCE) & (toxic > 0)), toxic, context_terms))
+    return counts.where(evidence >= _MIN_EVIDENCE).select("term").toArrow()["term"].to_numpy().view(np.uint64)

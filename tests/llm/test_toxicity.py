@@ -42,6 +42,31 @@ def test_pairs_are_learned_where_weights_alone_fail(spark):
     assert accuracy(rank=0) < 0.7
 
 
+def test_pairs_of_rare_words_are_learned_among_hundreds_of_common_ones(spark):
+    """A slur or group is in one text in twenty, and no more often in the toxic ones, most of which have an insult."""
+    draw, common, docs, labels, by_pair = random.Random(0), prose("common", 300), [], [], []
+    for doc_id in range(5000):
+        kind, (slur, group) = doc_id % 100 // 2, [("grok", "elves"), ("snib", "orcs")][doc_id % 2]
+        planted = {0: [slur, group], 1: [slur], 2: [slur], 3: [slur], 4: [slur]}.get(kind, [group] * (kind < 9))
+        words = draw.sample(common, 80) + planted + ["blarg"] * (kind > 40)
+        docs.append((doc_id, " ".join(draw.sample(words, len(words)))))
+        labels.append((doc_id, int(kind == 0 or kind > 40)))
+        by_pair.append(kind == 0)
+
+    model = learn_toxicity(table(spark, docs, DOCS), table(spark, labels[:4000], LABELLED))
+    found = score_toxicity(table(spark, docs[4000:], DOCS), model).select("doc_id", "predicted").collect()
+    assert np.mean([predicted for doc_id, predicted in found if by_pair[doc_id]]) > 0.9
+    assert len(set(found) & set(labels)) > 990
+
+
+def test_a_term_too_rare_to_be_a_cue_still_counts(spark):
+    common = prose("common", 200)
+    docs = [(n, " ".join(random.Random(n).sample(common, 20)) + " snib" * (n in (1, 3, 5, 7))) for n in range(400)]
+    model = learn_toxicity(table(spark, docs, DOCS), table(spark, [(n, n % 2) for n in range(400)], LABELLED), rank=0)
+    rare, unseen = score_toxicity(table(spark, [(1, "snib"), (2, "wug")], DOCS), model).collect()
+    assert rare.score > unseen.score
+
+
 def test_scores_and_gradients_match_the_plain_formula():
     draw = np.random.default_rng(0)
     parameters = [draw.normal(size=shape) for shape in (1, 4, (2, 4))]
