@@ -7,10 +7,15 @@ have it, or if its place in the markup holds hardly anything but repeats, like a
 
 Repetition cannot show reader comments, nor anything on a host with one page. For those, the markup is asked as well,
 and of the unique runs on a page that declares no article, the one in the host's usual place for it stays.
+
+A large host is cut into shards with a suffix array each. Whatever they count is summed over the host before it decides
+anything (``shard_totals``), so the cut does not change the result.
 """
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +23,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.llm.arrays import mix, offsets_of, run_starts, spread, sums_between
+from tarn.llm.arrays import chain, mix, offsets_of, run_starts, sort_hashes, spread, sums_between
 from tarn.llm.crowded_ids import CrowdedIds
 from tarn.llm.html_blocks import ARTICLE, FURNITURE, UNDECLARED, text_blocks
+from tarn.llm.shard_totals import SharedWork
 from tarn.llm.suffix_array import Repeats
 from tarn.llm.urls import host
 from tarn.llm.words import Words, blank_separated_words, text_chunks, valid_text
 from tarn.scratch import checkpoint
 
-_PASSED_ON = ("page_id", "url", "site", "shard", "draw", "size", "repeats")
+_PASSED_ON = ("page_id", "url", "site", "shard", "shards", "draw", "size", "repeats")
 _PARSED_SCHEMA = (
-    "page_id long, url string, site long, shard long, draw long, size long, repeats long, "
+    "page_id long, url string, site long, shard long, shards long, draw long, size long, repeats long, "
     "text string, slots array<int>, roles array<tinyint>, reaches array<int>"
 )
 _RESULT_SCHEMA = "page_id long, url string, text string, template_blocks long, furniture_blocks long, repeats long"
@@ -40,6 +46,9 @@ _OWN_SHARE = 0.1
 # What a page weighs besides its markup, so that empty pages fill shards too.
 _PAGE_BYTES = 200
 _MAX_LISTED_HOSTS = 1_000_000
+_SHARDS_PER_TASK = 4
+# The hash under which a host's witnesses are counted, ahead of those of its substrings.
+_WITNESSES = np.uint64(0)
 
 
 @dataclass(frozen=True)
@@ -61,9 +70,9 @@ def extract_main_text(
     """For each row: its ``page_id``, ``url`` and the main ``text`` of its ``html``, blocks joined by an empty line.
 
     ``template_blocks`` counts the blocks removed as repeats, and ``furniture_blocks`` the further ones removed for
-    their markup. A host with more than ``shard_bytes`` of HTML is dealt at random into shards of that size, each of
-    which sees the same template. Null or empty HTML gives an empty text, a page without a host is compared with no
-    other, and repeated rows all stay but count as one page. Other columns are ignored.
+    their markup. A host with more than ``shard_bytes`` of HTML is worked on in shards of that size, with the same
+    result. Null or empty HTML gives an empty text, a page without a host is compared with no other, and rows with the
+    same visible text all stay but count as one page. Other columns are ignored.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     crowded, row_hash, own_host = CrowdedIds(pages, "page_id"), F.xxhash64(*pages.columns), host(F.col("url"))
@@ -80,16 +89,21 @@ def extract_main_text(
     # Only the largest hosts are cut before the shuffle, which bounds this table. The others are cut in their task.
     shards = F.ceil(F.sum("size") / shard_bytes).alias("shards")
     sites = checkpoint(pages.groupBy("site").agg(shards).where("shards > 1"))
-    largest = sites.where(F.col("shards") * _MAX_LISTED_HOSTS >= sites.agg(F.sum("shards")).first()[0])
-    return crowded.restore(
-        pages.join(F.broadcast(largest), "site", "left")
-        .withColumn("shard", F.col("draw") % F.col("shards"))
-        .select(*_PASSED_ON, "text")
-        .mapInArrow(_parse, _PARSED_SCHEMA)
-        .groupBy("site", "shard")
-        .applyInArrow(lambda parsed: _in_shards(parsed, rule, shard_bytes), _RESULT_SCHEMA)
+    all_shards = sites.agg(F.sum("shards")).first()[0] or 0
+    largest = sites.where(F.col("shards") * _MAX_LISTED_HOSTS >= all_shards)
+    pages = pages.join(F.broadcast(largest), "site", "left").withColumn("shard", F.col("draw") % F.col("shards"))
+    whole, cut = (
+        pages.where(which).select(*_PASSED_ON, "text").mapInArrow(_parse, _PARSED_SCHEMA)
+        for which in ("shards IS NULL", "shards IS NOT NULL")
     )
 
+    work = _template_removal(rule)
+    found = whole.groupBy("site").applyInArrow(lambda parsed: _in_shards(parsed, work, shard_bytes), _RESULT_SCHEMA)
+    if all_shards:
+        cores = min(all_shards, pages.sparkSession.sparkContext.defaultParallelism)
+        found = found.union(work.across_tasks(cut, max(all_shards // _SHARDS_PER_TASK, cores), _RESULT_SCHEMA))
+    return crowded.restore(found)
+
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Only visible text enters the shuffle, one block to a line."""
@@ -107,90 +121,174 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _in_shards(parsed: pa.Table, rule: TemplateRule, shard_bytes: int) -> pa.Table:
-    """Extract from one shard of a listed host, or from all shards of another."""
-    shards = 1 if parsed["shard"][0].is_valid else -(-pc.sum(parsed["size"]).as_py() // shard_bytes)
-    shard = parsed["draw"].to_numpy() % shards
-    return pa.concat_tables(_remove_template(parsed.filter(shard == own), rule) for own in np.unique(shard))
-
-
-def _remove_template(parsed: pa.Table, rule: TemplateRule) -> pa.Table:
-    parsed = parsed.sort_by([("page_id", "ascending"), ("url", "ascending")])
-    versions = parsed["text"].combine_chunks().dictionary_encode("encode").indices
-    _, first_rows, page_of_row = np.unique(versions, return_index=True, return_inverse=True)
-    pages = parsed.take(first_rows)
-
-    texts = pc.list_flatten(pc.split_pattern(pages["text"].combine_chunks(), "\n"))
-    slots, roles, reaches = (pc.list_flatten(pages[name]).to_numpy() for name in ("slots", "roles", "reaches"))
-    roles = roles if rule.trust_markup else np.full_like(roles, UNDECLARED)
-    page_offsets = offsets_of(pc.list_value_length(pages["slots"]).to_numpy())
-    blocks = blank_separated_words(texts)
-    in_template = _template_blocks(blocks, slots, roles, page_offsets, rule)
-
-    kept = ~in_template & (roles != FURNITURE)
-    if rule.trust_markup:
-        kept &= _in_main_run(blocks.lengths * kept, slots, reaches.reshape(-1, 2), page_offsets)
-    kept_by_page = pa.ListArray.from_arrays(offsets_of(kept)[page_offsets].astype(np.int32), texts.filter(kept))
-    return pa.table(
-        {
-            "page_id": parsed["page_id"],
-            "url": parsed["url"],
-            "text": pc.binary_join(kept_by_page, "\n\n").take(page_of_row),
-            "template_blocks": sums_between(in_template, page_offsets)[page_of_row],
-            "furniture_blocks": sums_between(~in_template & ~kept, page_offsets)[page_of_row],
-            "repeats": parsed["repeats"],
-        }
-    )
+def _in_shards(parsed: pa.Table, work: SharedWork, shard_bytes: int) -> pa.Table:
+    """Extract from all pages of a host that is not listed."""
+    shards = np.full(len(parsed), -(-pc.sum(parsed["size"]).as_py() // shard_bytes))
+    parsed = parsed.drop_columns(["shard", "shards"]).append_column("shards", pa.array(shards))
+    return work.in_one_task(parsed.append_column("shard", pa.array(parsed["draw"].to_numpy() % shards)))
+
+
+def _template_removal(rule: TemplateRule) -> SharedWork:
+    counts = _Shard.count_pages, _Shard.count_witnesses, _Shard.count_slots, _Shard.count_votes
+    steps = [(_Shard.claim_texts, np.minimum), *((count, np.add) for count in counts)]
+    return SharedWork(lambda parsed, notes: _Shard(parsed, notes, rule), steps, _Shard.main_texts)
+
+
+class _Shard:
+    """The distinct pages among some rows of a host. Each step takes the host's totals of the step before it."""
+
+    def __init__(self, parsed: pa.Table, notes: dict, rule: TemplateRule):
+        self._parsed, self._notes, self._rule = parsed, notes, rule
+        texts = parsed["text"].cast(pa.binary()).fill_null(b"").to_pylist()
+        texts = np.frombuffer(b"".join(hashlib.blake2b(text, digest_size=8).digest() for text in texts), np.uint64)
+        versions = texts
+        for name in ("slots", "roles", "reaches"):
+            lengths = pc.list_value_length(parsed[name]).to_numpy()
+            values = pc.list_flatten(parsed[name]).to_numpy().astype(np.uint64)
+            placed = chain(mix(values), spread(lengths)[1].astype(np.uint64))
+            versions = chain(versions, sums_between(placed, offsets_of(lengths)))
+        self._versions, first_rows, self._page_of_row = np.unique(versions, return_index=True, return_inverse=True)
+        pages, self._text_hashes = parsed.take(first_rows), texts[first_rows]
+
+        self._texts = pc.list_flatten(pc.split_pattern(pages["text"].combine_chunks(), "\n"))
+        slots, roles, reaches = (pc.list_flatten(pages[name]).to_numpy() for name in ("slots", "roles", "reaches"))
+        self._slots, self._reaches = slots, reaches.reshape(-1, 2)
+        self._roles = roles if rule.trust_markup else np.full_like(roles, UNDECLARED)
+        self._page_offsets = offsets_of(pc.list_value_length(pages["slots"]).to_numpy())
+        self._page_of_block, _ = spread(np.diff(self._page_offsets))
+
+    def claim_texts(self, _: None) -> tuple[np.ndarray, np.ndarray]:
+        """Of a host's pages with the same text, only the one with the least claim is counted."""
+        order = np.lexsort((self._claims, self._text_hashes))
+        least = order[run_starts(self._text_hashes[order])]
+        return self._text_hashes[least], self._claims[least]
+
+    def count_pages(self, least_claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pages that have each substring."""
+        self._notes["counted"] = self._claims == least_claims[np.unique(self._text_hashes, return_inverse=True)[1]]
+        return self._substrings.hashes, self._substrings.sharing(self._notes["counted"])
+
+    def count_witnesses(self, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All witnesses, and those that have each of the substrings that are on several pages."""
+        words = self._blocks.lengths * (self._roles != FURNITURE)
+        own_words = sums_between(words * ~self._covered(self._substrings.support(pages), 2), self._page_offsets)
+        is_witness = self._notes["counted"] & (own_words > _OWN_SHARE * sums_between(words, self._page_offsets))
+        asked = pages >= min(self._rule.min_pages, 2)
+        self._notes.update(is_witness=is_witness, asked=asked)
+        sharing = self._substrings.sharing(is_witness)[asked]
+        return np.append(_WITNESSES, self._substrings.hashes[asked]), np.append(is_witness.sum(), sharing)
+
+    def count_slots(self, witnesses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The witnesses' blocks in each slot, and the repeated ones among them."""
+        sharing = np.zeros(len(self._notes["asked"]), np.int64)
+        sharing[self._notes.pop("asked")] = witnesses[1:]
+        support, in_article = self._substrings.support(sharing), self._roles == ARTICLE
+        most_pages = 1 + np.floor(int(witnesses[0]) * np.maximum(self._rule.page_share, in_article * _NEARLY_ALL))
+        repeated = self._covered(support, self._rule.min_pages * (1 + in_article))
+        self._notes.update(repeated=repeated, on_most=self._covered(support, most_pages), words=self._blocks.lengths)
+        witnessed = self._notes["is_witness"][self._page_of_block]
+        hashes, entry = self._slot_entries(kinds=2)
+        return hashes, np.bincount(entry.ravel(), np.append(witnessed, witnessed & repeated)).astype(np.int64)
+
+    def count_votes(self, in_slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A page votes for the slot that has the most words in a single container, as comments do not."""
+        blocks, repeats = in_slots[self._slot_entries(kinds=2)[1]]
+        usual = (repeats >= _NEARLY_ALL * blocks) | self._notes["on_most"]
+        self._notes["in_template"] = self._notes["repeated"] & usual
+        words = self._notes["words"] * self._left
+        voters = self._page_offsets[:-1][self._notes["counted"] & (sums_between(words, self._page_offsets) > 0)]
+        hashes, (entry,) = self._slot_entries(kinds=1)
+        best = _best_blocks(words, self._slots, self._reaches, self._page_offsets)
+        return hashes, np.bincount(entry[best[voters]], minlength=len(hashes))
+
+    def main_texts(self, votes: np.ndarray) -> pa.Table:
+        in_template, kept, offsets = self._notes["in_template"], self._left, self._page_offsets
+        if self._rule.trust_markup:
+            (votes,) = votes[self._slot_entries(kinds=1)[1]]
+            kept &= _in_main_run(self._notes["words"] * kept, self._slots, self._reaches, offsets, votes)
+        kept_by_page = pa.ListArray.from_arrays(offsets_of(kept)[offsets].astype(np.int32), self._texts.filter(kept))
+        return pa.table(
+            {
+                "page_id": self._parsed["page_id"],
+                "url": self._parsed["url"],
+                "text": pc.binary_join(kept_by_page, "\n\n").take(self._page_of_row),
+                "template_blocks": sums_between(in_template, offsets)[self._page_of_row],
+                "furniture_blocks": sums_between(~in_template & ~kept, offsets)[self._page_of_row],
+                "repeats": self._parsed["repeats"],
+            }
+        )
 
+    @cached_property
+    def _claims(self) -> np.ndarray:
+        """The markup decides, and between equal pages the shard."""
+        return (self._versions >> 29 << 28).view(np.int64) | self._parsed["shard"][0].as_py()
 
-def _template_blocks(
-    blocks: Words, slots: np.ndarray, roles: np.ndarray, page_offsets: np.ndarray, rule: TemplateRule
-) -> np.ndarray:
-    """Whether each block of a host's distinct pages belongs to its template."""
-    page_of_block, _ = spread(np.diff(page_offsets))
-    tokens, block_of_token, is_word = _token_stream(blocks, slots, rule.min_tokens)
-    repeats, page_of_token = Repeats(tokens, rule.min_tokens), page_of_block[block_of_token]
+    @cached_property
+    def _blocks(self) -> Words:
+        return blank_separated_words(self._texts)
 
-    def covered(support: np.ndarray, pages_needed) -> np.ndarray:
-        enough = support[is_word] >= np.repeat(np.broadcast_to(pages_needed, len(slots)), blocks.lengths)
-        return sums_between(enough, blocks.offsets) >= _NEARLY_ALL * blocks.lengths
+    @cached_property
+    def _substrings(self) -> "_Substrings":
+        return _Substrings(self._blocks, self._slots, self._page_of_block, self._rule.min_tokens)
 
-    on_two_pages = covered(repeats.support(page_of_token, np.ones(len(page_offsets) - 1, bool)), 2)
-    words = blocks.lengths * (roles != FURNITURE)
-    is_witness = sums_between(words * ~on_two_pages, page_offsets) > _OWN_SHARE * sums_between(words, page_offsets)
+    @property
+    def _left(self) -> np.ndarray:
+        return ~self._notes["in_template"] & (self._roles != FURNITURE)
 
-    support, in_article = repeats.support(page_of_token, is_witness), roles == ARTICLE
-    min_pages = rule.min_pages * (1 + in_article)
-    most_pages = 1 + np.floor(is_witness.sum() * np.maximum(rule.page_share, in_article * _NEARLY_ALL))
-    repeated = covered(support, min_pages)
+    def _covered(self, support: np.ndarray, pages_needed) -> np.ndarray:
+        enough = support >= np.repeat(np.broadcast_to(pages_needed, len(self._slots)), self._blocks.lengths)
+        return sums_between(enough, self._blocks.offsets) >= _NEARLY_ALL * self._blocks.lengths
 
-    _, slot_of_block = np.unique(slots, return_inverse=True)
-    witnessed = is_witness[page_of_block]
-    repeats_in_slot = np.bincount(slot_of_block, witnessed & repeated)
-    slot_repeats = repeats_in_slot >= _NEARLY_ALL * np.bincount(slot_of_block, witnessed)
-    return repeated & (slot_repeats[slot_of_block] | covered(support, most_pages))
+    def _slot_entries(self, kinds: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash for each slot and kind of count, and by kind, where each block's is among them."""
+        keys = np.concatenate([mix(self._slots.astype(np.uint64) * kinds + kind) for kind in range(kinds)])
+        hashes, entry = np.unique(keys, return_inverse=True)
+        return hashes, entry.reshape(kinds, len(self._slots))
 
 
-def _in_main_run(words: np.ndarray, slots: np.ndarray, reaches: np.ndarray, page_offsets: np.ndarray) -> np.ndarray:
-    """Whether each block is within reach of its page's paragraphs, given the ``words`` that are left of each.
+class _Substrings:
+    """The distinct runs of ``length`` tokens within the blocks, in the order of their ``hashes``."""
 
-    A page votes for the slot that has the most words in a single container, as comments do not. Its paragraphs are
-    those of the slot with the most votes on the host, so a long comment under a short article does not take its place.
-    """
+    def __init__(self, blocks: Words, slots: np.ndarray, page_of_block: np.ndarray, length: int):
+        tokens, block_of_token, self._is_word = _token_stream(blocks, slots, length)
+        self._repeats, self._page_of_token = Repeats(tokens, length, singles=True), page_of_block[block_of_token]
+        self._in_block = self._repeats.free_of(np.roll(run_starts(block_of_token), -1))
+        order, self.hashes = sort_hashes(self._repeats.hashes()[self._in_block])
+        self._intervals = np.flatnonzero(self._in_block)[order]
+
+    def sharing(self, counted: np.ndarray) -> np.ndarray:
+        """How many ``counted`` pages have each."""
+        return self._repeats.sharing(self._page_of_token, counted)[self._intervals]
+
+    def support(self, sharing: np.ndarray) -> np.ndarray:
+        """For each word: the most pages that share a substring which covers it."""
+        by_interval = np.zeros(len(self._in_block), np.int64)
+        by_interval[self._intervals] = sharing
+        return self._repeats.covering(by_interval)[self._is_word]
+
+
+def _best_blocks(
+    words: np.ndarray, slots: np.ndarray, reaches: np.ndarray, page_offsets: np.ndarray, *votes: np.ndarray
+) -> np.ndarray:
+    """For each block, its page's best one: by the ``votes`` for its slot, if given, then by the words of its run."""
     page, place = spread(np.diff(page_offsets))
-    slot = np.unique(slots, return_inverse=True)[1]
-    by_run = np.lexsort((slot, reaches[:, 1], page))
+    by_run = np.lexsort((slots, reaches[:, 1], page))
     run = np.empty_like(by_run)
-    run[by_run] = np.cumsum(run_starts(page[by_run], reaches[by_run, 1], slot[by_run]))
+    run[by_run] = np.cumsum(run_starts(page[by_run], reaches[by_run, 1], slots[by_run]))
     run_words = np.bincount(run, words)[run]
+    return np.lexsort((-place, run_words, *votes, words > 0, page))[page_offsets[page + 1] - 1]
 
-    def best_slots(*criteria: np.ndarray) -> np.ndarray:
-        """For each block, the slot of its page's best block. The last criterion counts most."""
-        return slot[np.lexsort((-place, *criteria, words > 0, page))[page_offsets[page + 1] - 1]]
 
-    casts_vote = (place == 0) & (sums_between(words, page_offsets)[page] > 0)
-    votes = np.bincount(best_slots(run_words)[casts_vote], minlength=len(slot))
-    is_paragraph = (slot == best_slots(run_words, votes[slot])) & (words > 0)
+def _in_main_run(
+    words: np.ndarray, slots: np.ndarray, reaches: np.ndarray, page_offsets: np.ndarray, votes: np.ndarray
+) -> np.ndarray:
+    """Whether each block is within reach of its page's paragraphs, given the ``words`` that are left of each.
+
+    A page's paragraphs are those of the slot with the most ``votes`` on the host, so a long comment under a short
+    article does not take its place.
+    """
+    page, place = spread(np.diff(page_offsets))
+    is_paragraph = (slots == slots[_best_blocks(words, slots, reaches, page_offsets, votes)]) & (words > 0)
     starts, ends = np.diff(page_offsets), np.zeros(len(page_offsets), np.int64)
     np.minimum.at(starts, page[is_paragraph], reaches[is_paragraph, 0])
     np.maximum.at(ends, page[is_paragraph], reaches[is_paragraph, 1])

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tarn.llm.arrays import count_distinct, run_starts
+from tarn.llm.arrays import chain, count_distinct, offsets_of, run_starts
 
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
@@ -29,10 +29,10 @@ class Repeats:
     """The substrings of at least ``length`` tokens that occur more than once.
 
     Their suffixes are neighbours in the suffix array: an *interval* in which each has a common prefix of that length
-    with the one before it.
+    with the one before it. With ``singles``, those that occur once are included, as they may repeat in other tokens.
     """
 
-    def __init__(self, tokens: np.ndarray, length: int):
+    def __init__(self, tokens: np.ndarray, length: int, singles: bool = False):
         order = suffix_array(tokens)
         long_enough = order <= len(tokens) - length
         agreeing = 1 + np.flatnonzero(long_enough[1:] & long_enough[:-1])
@@ -40,15 +40,37 @@ class Repeats:
             agreeing = agreeing[tokens[order[agreeing] + offset] == tokens[order[agreeing - 1] + offset]]
         continues = np.zeros(len(tokens) + 1, bool)
         continues[agreeing] = True
-        in_interval = continues[:-1] | continues[1:]
-        self._positions, self._intervals = order[in_interval], np.cumsum(~continues[:-1][in_interval])
-        self._size, self._length = len(tokens), length
+        in_interval = long_enough if singles else continues[:-1] | continues[1:]
+        self._positions, self._intervals = order[in_interval], np.cumsum(~continues[:-1][in_interval]) - 1
+        self._tokens, self._length = tokens, length
 
     def support(self, owners: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """For each token: the most ``counted`` owners that share a repeat which covers it."""
+        return self.covering(self.sharing(owners, counted))
+
+    def hashes(self) -> np.ndarray:
+        """For each interval: the hash of its common prefix."""
+        firsts = self._positions[run_starts(self._intervals)]
+        hashes = self._tokens
+        for offset in range(1, self._length):
+            hashes = chain(hashes[:-1], self._tokens[offset:])
+        return hashes[firsts]
+
+    def sharing(self, owners: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """For each interval: how many ``counted`` owners have it."""
         pairs, _ = count_distinct(self._intervals * len(counted) + owners[self._positions])
-        sharing = np.bincount(pairs // len(counted), counted[pairs % len(counted)]).astype(np.int32)[self._intervals]
-        support = np.zeros(self._size, np.int32)
-        for offset in range(self._length):
-            support[self._positions + offset] = np.maximum(support[self._positions + offset], sharing)
-        return support
+        return np.bincount(pairs // len(counted), counted[pairs % len(counted)]).astype(np.int64)
+
+    def covering(self, by_interval: np.ndarray) -> np.ndarray:
+        """For each token: the highest value of an interval whose common prefix covers it."""
+        starting = np.zeros(len(self._tokens), np.int64)
+        starting[self._positions] = by_interval[self._intervals]
+        highest = starting.copy()
+        for offset in range(1, self._length):
+            np.maximum(highest[offset:], starting[:-offset], out=highest[offset:])
+        return highest
+
+    def free_of(self, is_marked: np.ndarray) -> np.ndarray:
+        """For each interval: whether its common prefix has no marked token."""
+        firsts, before = self._positions[run_starts(self._intervals)], offsets_of(is_marked)
+        return before[firsts + self._length] == before[firsts]

@@ -116,6 +116,22 @@ def test_a_notice_within_every_article_goes(spark):
     assert_same_rows(found, [(n, f"{text(n, 30)}\n\n{text((n, 2), 9)}") for n in range(4)])
 
 
+@pytest.mark.parametrize("listed_hosts", [9, 0])
+def test_shards_of_a_page_or_two_give_the_result_of_the_whole_host(spark, monkeypatch, listed_hosts):
+    """One host has a notice in every article and copies of one of them; on the other, six adverts take turns."""
+    monkeypatch.setattr(main_text, "_MAX_LISTED_HOSTS", listed_hosts)
+    script, pages, expected = f"<script>{'x' * 3000}</script>", [(-1, "http://a.example", None)], [(-1, "", 0)]
+    for n in range(12):
+        story = [text((min(n, 6), part), 30) for part in range(2)]
+        pages.append((n, "http://a.example", f"{script}<article><p>{'<p>'.join(story)}<p>Join us!"))
+        own = [text((n, "own", part), 40 if n else 8) for part in range(2)]
+        around = f"<div class=x>{text(('advert', n % 6), 10)}</div><div class=q><p>{text((n, 'comment'), 30)}</div>"
+        pages.append((100 + n, "http://b.example", f"{script}<div class=b><p>{'<p>'.join(own)}</div>{around}"))
+        expected += [(n, "\n\n".join(story), 1), (100 + n, "\n\n".join(own), 1)]
+    found = extract_main_text(table(spark, pages, SCHEMA), shard_bytes=4000)
+    assert_same_rows(found.select("page_id", "text", "template_blocks"), expected)
+
+
 def test_pages_without_id_and_host_stay_apart_and_a_much_repeated_one_is_parsed_once(spark, monkeypatch):
     parsed = spark.sparkContext.accumulator(0)
 
