@@ -6,8 +6,8 @@
    so a group that a border runs through comes together again.
 4. Every vector searches the united graph within each of its shards (``vector_graph``). A pair is counted in the first
    shard that has both ends, and a shard returns counts and a spanning forest, never the pairs.
-5. A sample of the vectors is compared with all by brute force. If too few of its links were found, the search is
-   repeated with more overlap and a wider beam.
+5. Samples of the vectors are compared with all by brute force, until enough of them have links or none is left. If too
+   few of those links were found, the search is repeated with more overlap and a wider beam.
 """
 
 import math
@@ -30,13 +30,16 @@ from tarn.scratch import spill, working_folder
 
 _FINGERPRINT = ["hash", "second_hash"]
 _ATTEMPTS = 3
+# The audit's blocks double up to so many times the first.
+_LARGEST_BLOCK = 8
 
 
 @dataclass(frozen=True)
 class GraphIndex:
     """A node has up to ``degree`` neighbours per shard, pruned with ``alpha``, and a search keeps ``beam`` nodes.
 
-    The audit takes ``audit_rows`` vectors and demands ``min_recall`` of their links, in all and on average.
+    The audit takes ``audit_rows`` vectors, and further blocks until ``audit_linked`` of them have links or all were
+    taken. It demands ``min_recall`` of their links, in all and on average. The rarer links are, the more it costs.
     """
 
     sharding: Sharding = Sharding()
@@ -45,6 +48,7 @@ class GraphIndex:
     alpha: float = 1.2
     audit_rows: int = 2000
     min_recall: float = 0.9
+    audit_linked: int = 100
 
     def widened(self) -> "GraphIndex":
         sharding = replace(self.sharding, overlap=self.sharding.overlap + 1)
@@ -55,10 +59,10 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, index: Grap
     """Link the rows of one ``label`` whose ``embedding`` has a cosine of at least ``threshold``, in double precision.
 
     Each row gives its ``vec_id``, ``n_links`` to other rows, ``component_id`` (the least id that links reach), ``kept``
-    and the run's ``audited_recall``, which is 1 if the audit met no link. It raises if that stays too low. A row links
-    with nothing if its id, label or vector is null, or the vector is empty, zero or has a null or non-finite component.
-    Vectors of different lengths never link. The integer ``vec_id`` names a vector: rows that repeat one count once,
-    with one of their vectors, and share its result. Other columns are ignored.
+    and the run's ``audited_recall``, which is null if no two different vectors link. It raises if that stays too low.
+    A row links with nothing if its id, label or vector is null, or the vector is empty, zero or has a null or
+    non-finite component. Vectors of different lengths never link. The integer ``vec_id`` names a vector: rows that
+    repeat one count once, with one of their vectors, and share its result. Other columns are ignored.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
@@ -81,7 +85,7 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, index: Grap
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
             component.alias("component_id"),
             component.eqNullSafe(F.col("vec_id")).alias("kept"),
-            F.lit(recall).alias("audited_recall"),
+            F.lit(recall).cast("double").alias("audited_recall"),
         )
 
 
@@ -102,18 +106,22 @@ def _with_original(rows: DataFrame, equal: DataFrame) -> DataFrame:
     return rows.join(equal, "vec_id", "left").withColumns(alone)
 
 
-def _audited_links(vectors: DataFrame, threshold: float, index: GraphIndex, folder: str) -> tuple[DataFrame, float]:
-    probes, true_partners = _brute_force_sample(vectors, threshold, index.audit_rows)
+def _audited_links(
+    vectors: DataFrame, threshold: float, index: GraphIndex, folder: str
+) -> tuple[DataFrame, float | None]:
+    probes, true_partners = _linked_probes(vectors, threshold, index)
     for _ in range(_ATTEMPTS):
         placed, cores = overlapping_shards(vectors, math.sqrt(2 - 2 * threshold), index.sharding, folder)
         nodes = _unite(spill(_build(placed, threshold, index), folder)).join(vectors.drop("space"), "vec_id")
         searched = _search(nodes.join(cores, "vec_id", "left"), threshold, index.beam)
         linked = spill(searched if cores.isEmpty() else searched.union(_within_cores(vectors, cores, folder)), folder)
+        if not probes:
+            return linked, None
 
         of_probes = linked.where(F.col("vec_id").isin(probes)).groupBy("vec_id").agg(F.sum("partners"))
         found_of = dict(of_probes.collect())
         found = np.minimum([found_of.get(probe, 0) for probe in probes], true_partners)
-        recall = float(min(found.sum() / true_partners.sum(), (found / true_partners).mean())) if probes else 1.0
+        recall = float(min(found.sum() / true_partners.sum(), (found / true_partners).mean()))
         if recall >= index.min_recall:
             return linked, recall
         index = index.widened()
@@ -197,9 +205,24 @@ def _first_met_here(shard: pa.Table, one: np.ndarray, other: np.ndarray) -> tupl
     return one[~met_before], other[~met_before]
 
 
-def _brute_force_sample(vectors: DataFrame, threshold: float, rows: int) -> tuple[list[int], np.ndarray]:
-    """Of a repeatable sample, the ids that have partners among all vectors, and how many each has."""
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(rows).toArrow()
+def _linked_probes(vectors: DataFrame, threshold: float, index: GraphIndex) -> tuple[list[int], np.ndarray]:
+    """The results of ``_brute_force`` for as many blocks of a repeatable order as the audit needs."""
+    left, rows = vectors.withColumn("draw", F.xxhash64("vec_id")), index.audit_rows
+    probes, partners, is_later = [], [], F.lit(True)
+    while True:
+        sample = left.where(is_later).orderBy("draw").limit(rows).toArrow()
+        ids, counts = _brute_force(sample, vectors, threshold)
+        probes += ids
+        partners.append(counts)
+        if len(probes) >= index.audit_linked or len(sample) < max(rows, 1):
+            return probes, np.concatenate(partners)
+        # The hash of a single long is one to one, so no id is tied with the last.
+        is_later = F.col("draw") > pc.max(sample["draw"]).as_py()
+        rows = min(2 * rows, _LARGEST_BLOCK * index.audit_rows)
+
+
+def _brute_force(sample: pa.Table, vectors: DataFrame, threshold: float) -> tuple[list[int], np.ndarray]:
+    """The ids of the sample that have partners among all vectors, and how many each has."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, spaces = sample["vec_id"].to_numpy(), sample["space"].to_numpy()

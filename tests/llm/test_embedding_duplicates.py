@@ -74,6 +74,24 @@ def test_a_failed_audit_repeats_the_search_with_a_wider_beam(spark, monkeypatch)
     assert_same_rows(found, [(*row, 1.0) for row in brute_force(rows)])
 
 
+def test_lost_links_are_noticed_where_the_first_probes_have_none(spark, monkeypatch):
+    search = embedding_duplicates._search
+
+    def finding_nothing_at_first(nodes, threshold, beam):
+        return search(nodes, threshold, beam).limit(0 if beam == GraphIndex().beam else 1000)
+
+    monkeypatch.setattr(embedding_duplicates, "_search", finding_nothing_at_first)
+    vectors = np.random.default_rng(0).normal(size=(40, 32))
+    rows = [(n, vector, 0) for n, vector in enumerate([*vectors.tolist(), (vectors[0] + 0.01).tolist()])]
+    found = near_duplicate_vectors(table(spark, rows, EMBEDDINGS.schema), index=GraphIndex(audit_rows=3))
+    assert_same_rows(found, [(*row, 1.0) for row in brute_force(rows)])
+
+
+def test_no_recall_is_claimed_without_a_link_to_audit(spark):
+    found = near_duplicate_vectors(table(spark, [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)], EMBEDDINGS.schema))
+    assert_same_rows(found, [(1, 0, 1, True, None), (2, 0, 2, True, None)])
+
+
 def test_pruning_passes_over_a_candidate_behind_a_chosen_one():
     angles = np.radians([0, 10, 20, -40])
     vectors = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
