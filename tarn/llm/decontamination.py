@@ -6,7 +6,7 @@ seeds. The seeds are hash-joined to the texts where those lie, and only the pass
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,9 +30,12 @@ _LOT_PAIRS = 1 << 18
 class LeakRule:
     """A leak is an alignment with ``min_similarity`` of the score of a verbatim copy of the item.
 
-    It must be worth at least ``min_words`` matching words, so shorter items match nothing, and one worth
-    ``passage_words`` is a leak however long the item. Seeds have ``seed_words`` words and at most ``seed_chance`` of
-    standing at a given place by chance; the rarer half of an item's n-grams are seeds in any case.
+    It must be worth at least ``min_words`` matching words, and one worth ``passage_words`` is a leak however long the
+    item. Seeds have ``seed_words`` words and at most ``seed_chance`` of standing at a given place by chance; in an item
+    of ``min_words``, the rarer half of the n-grams are seeds in any case.
+
+    An unbroken match through a seed is a leak too, if it has ``excerpt_words``, not counting where it repeats itself,
+    or if it is a whole item that is longer than the seed. A seed alone cannot be told from an everyday phrase.
     """
 
     min_similarity: float = 0.45
@@ -40,6 +43,7 @@ class LeakRule:
     passage_words: int = 50
     seed_words: int = 3
     seed_chance: float = 1e-7
+    excerpt_words: int = 13
 
     def needed_score(self, item_words: int) -> float:
         return MATCH * max(self.min_words, min(self.min_similarity * item_words, self.passage_words))
@@ -124,7 +128,7 @@ def _rare_seeds(items: Words, frequencies: np.ndarray, rule: LeakRule) -> tuple[
     item, place = spread(grams.lengths)
     chance = np.prod([frequencies[items.offsets[item] + place + step] for step in range(rule.seed_words)], axis=0)
     median = chance[np.lexsort((chance, item))][grams.offsets[item] + grams.lengths[item] // 2]
-    is_rare = chance <= np.maximum(rule.seed_chance, median)
+    is_rare = chance <= np.maximum(rule.seed_chance, median * (items.lengths[item] >= rule.min_words))
     item, hashes = distinct_per_owner(item[is_rare], grams.hashes[is_rare])
     by_hash = np.argsort(hashes)
     return hashes[by_hash], item[by_hash].astype(np.int32)
@@ -141,13 +145,33 @@ class _SeedIndex:
     def leaks(self, texts: Words) -> Iterator[tuple[int, ...]]:
         """The text, the item and the ``_FOUND_COLUMNS`` of every passage that aligns well enough."""
         for hits in self._hits(texts.ngrams(self._rule.seed_words)):
-            for text, item, begin, end in zip(*self._passages(*hits)):
+            for text, item, begin, end, places in zip(*self._passages(*hits)):
                 wanted, passage = self._items.of(item), texts.of(text)[begin:end]
-                needed = self._rule.needed_score(len(wanted))
-                if MATCH * np.isin(wanted, passage).sum() >= needed:
-                    score, first, last = align(wanted, passage)
-                    if score >= needed:
-                        yield text, item, score, begin + first, begin + last, len(wanted)
+                needed, shared = self._rule.needed_score(len(wanted)), np.isin(wanted, passage).sum()
+                may_quote = shared >= min(self._rule.excerpt_words, len(wanted))
+                found = align(wanted, passage) if MATCH * shared >= needed else None
+                if (found and found[0] >= needed) or (may_quote and self._quotes(wanted, passage, places - begin)):
+                    score, first, last = found or align(wanted, passage)
+                    yield text, item, score, begin + first, begin + last, len(wanted)
+
+    def _quotes(self, item: np.ndarray, passage: np.ndarray, hits: np.ndarray) -> bool:
+        """Whether an excerpt of the item, or all of a short one, stands verbatim around one of the ``hits``."""
+        length, seed_words = min(self._rule.excerpt_words, len(item)), self._rule.seed_words
+        if length <= seed_words or len(passage) < length:
+            return False
+
+        def runs(words: np.ndarray, count: int) -> np.ndarray:
+            return Words(words, offsets_of([len(words)])).ngrams(count).hashes
+
+        hits_before = offsets_of(np.bincount(hits, minlength=len(passage)))
+        starts = np.arange(len(passage) - length + 1)
+        has_seed = hits_before[starts + length - seed_words + 1] > hits_before[starts]
+        quoted = np.flatnonzero(np.isin(runs(item, length), runs(passage, length)[has_seed]))
+        if length == len(item) or not len(quoted):
+            return len(quoted) > 0
+        excerpts = np.split(quoted, 1 + np.flatnonzero(np.diff(quoted) > 1))
+        grams = (runs(item[excerpt[0] : excerpt[-1] + length], seed_words) for excerpt in excerpts)
+        return any(len(np.unique(own)) > length - seed_words for own in grams)
 
     def _hits(self, grams: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The text, item and place in the text wherever a seed stands, in lots of whole items.
@@ -172,10 +196,11 @@ class _SeedIndex:
             text = np.searchsorted(grams.offsets, place, side="right") - 1
             yield text, items[lot][pair], place - grams.offsets[text]
 
-    def _passages(self, text: np.ndarray, item: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The text, item, begin and end of the stretches that an alignment through a hit can cover, merged."""
+    def _passages(self, text: np.ndarray, item: np.ndarray, place: np.ndarray) -> tuple[Iterable, ...]:
+        """The text, item, begin, end and hits of the stretches that an alignment through a hit can cover, merged."""
         order = np.lexsort((place, item, text))
         text, item, place = text[order], item[order], place[order]
         begin, end = np.maximum(place - self._reach[item], 0), place + self._reach[item]
         opens = run_starts(text, item) | (begin >= np.roll(end, 1))
-        return text[opens], item[opens], begin[opens], end[np.roll(opens, -1)]
+        hits = np.split(place, np.flatnonzero(opens)[1:])
+        return text[opens], item[opens], begin[opens], end[np.roll(opens, -1)], hits

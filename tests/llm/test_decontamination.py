@@ -62,12 +62,25 @@ def test_edited_copies_score_as_in_aligning_everything_with_everything(spark, bl
     scores = [(n, k, plain_score(item, doc)) for n, doc in enumerate(docs) for k, item in enumerate(items)]
     expected = [(n, k, score) for n, k, score in scores if score >= LeakRule().needed_score(len(items[k]))]
     assert len(expected) == 3 * 5 + 1
+    # Two fifths of the middle item score too little, but are 16 words in a row.
+    excerpt = len(edits) + 5
+    expected.append((excerpt, 1, plain_score(items[1], docs[excerpt])))
 
     texts, benchmark = enumerate(map(" ".join, docs)), enumerate(map(" ".join, items))
     found = find_leaks(table(spark, texts, DOCS), table(spark, benchmark, BENCHMARK.schema), block_bytes=block_bytes)
     assert_same_rows(found.select("doc_id", "item_id", "score"), expected)
 
 
+def test_verbatim_excerpts_and_whole_short_items_leak_if_they_are_rare(spark):
+    items = [prose("a", 59), prose("b", 120), prose("c", 5), "it is so it is".split()]
+    quoted = [items[0][:26], items[1][30:79], items[1][7:20], items[2]]
+    harmless = [items[1][7:19], items[0][:8] + ["so"] + items[0][9:17], items[2][:4], items[3] * 50]
+    docs = [" ".join(prose(n, 300) + words + prose(-n - 1, 9)) for n, words in enumerate(quoted + harmless)]
+    benchmark = table(spark, enumerate(map(" ".join, items)), BENCHMARK.schema)
+    found = find_leaks(table(spark, enumerate(docs), DOCS), benchmark).drop("similarity", "score")
+    assert_same_rows(found, [(0, 0, 300, 326), (1, 1, 300, 349), (2, 1, 300, 313), (3, 2, 300, 305)])
+
+
 def test_odd_rows_and_an_item_that_is_everywhere(spark):
     item = text("item", 20)
     items = [(1, item), (1, item), (2, None), (3, ""), (4, "yes it is"), (None, text("unnamed", 10))]
