@@ -23,6 +23,9 @@ _MAGNITUDES = 64
 _TUNING_STEPS = 25
 # The trust of the magnitude below counts for so many held-out tokens.
 _PRIOR_TOKENS = 10
+# Ratios of probabilities are tallied in so many steps per doubling, up to so many doublings either way.
+_RATIO_STEPS, _RATIO_DOUBLINGS = 16, 32
+_RATIOS = np.exp2(np.arange(-_RATIO_STEPS * _RATIO_DOUBLINGS, _RATIO_STEPS * _RATIO_DOUBLINGS + 1) / _RATIO_STEPS)
 
 
 @dataclass(frozen=True)
@@ -139,25 +142,52 @@ class BackoffAutomaton:
         return mix((states.astype(np.int64) * self._vocabulary + words).view(np.uint64))
 
 
-def tune_trusts(ngrams: Ngrams) -> np.ndarray:
-    """Deleted interpolation: by history length and magnitude, the trusts that best predict the held-out texts."""
-    words, held_out = ngrams.levels[0].counts, ngrams.training_copies == 0
-    probabilities = unigram_probabilities(words, words.sum(), np.count_nonzero(words))[ngrams.tokens[held_out]]
-    trusts = np.full((len(ngrams.levels) - 1, _MAGNITUDES), 0.5)
-    for trust, below, level in zip(trusts, ngrams.levels, ngrams.levels[1:]):
-        grams = level.at[held_out]
-        history_counts = np.append(below.counts[level.histories], 0)[grams]
-        known = history_counts > 0
-        magnitudes, relative = _magnitude(history_counts[known]), level.counts[grams[known]] / history_counts[known]
-        tokens, shorter = np.bincount(magnitudes, minlength=_MAGNITUDES), probabilities[known]
-        for _ in range(_TUNING_STEPS):
-            own = trust[magnitudes] * relative
-            credit = np.bincount(magnitudes, own / (own + (1 - trust[magnitudes]) * shorter), _MAGNITUDES)
-            for size in range(1, _MAGNITUDES):
-                trust[size] = (credit[size] + _PRIOR_TOKENS * trust[size - 1]) / (tokens[size] + _PRIOR_TOKENS)
-        np.clip(trust, 0.01, 0.99, out=trust)
-        probabilities[known] = trust[magnitudes] * relative + (1 - trust[magnitudes]) * shorter
-    return trusts
+def deleted_tallies(
+    ngrams: Ngrams, counts: Sequence[np.ndarray], tokens: int, distinct: int, trusts: np.ndarray
+) -> np.ndarray:
+    """Deleted interpolation: predict each training text from the corpus-wide ``counts`` less its own.
+
+    The tokens are tallied by the magnitude of their longest history, and by how much likelier it makes them than the
+    shorter ones do with their ``trusts``. The tallies of different texts add up, and are all that ``tune_trust`` needs.
+    """
+    lengths, copies = np.diff(ngrams.offsets), ngrams.training_copies.astype(np.int64)
+    text, place = spread(lengths)
+
+    def own_counts(level: Level) -> np.ndarray:
+        order, pairs = sort_hashes(mix((text << 32 | level.at + 1).view(np.uint64)))
+        sizes = np.diff(np.flatnonzero(run_starts(pairs)), append=len(pairs))
+        own = np.empty(len(pairs), np.int64)
+        own[order] = np.repeat(sizes, sizes)
+        return own * copies
+
+    own = own_counts(ngrams.levels[0])
+    probabilities = unigram_probabilities(counts[0][ngrams.tokens] - own, tokens - lengths[text] * copies, distinct)
+    for depth, level in enumerate(ngrams.levels[1:], 1):
+        history_counts = np.append(counts[depth - 1][level.histories], 0)[level.at]
+        history_counts -= np.where(place > 0, np.roll(own, 1), copies)
+        known, own = np.flatnonzero((history_counts > 0) & (copies > 0)), own_counts(level)
+        magnitudes = _magnitude(history_counts[known])
+        relative = (counts[depth][level.at[known]] - own[known]) / history_counts[known]
+        if depth < len(ngrams.levels) - 1:
+            trust = trusts[depth - 1][magnitudes]
+            probabilities[known] = trust * relative + (1 - trust) * probabilities[known]
+
+    ratios = np.clip(relative / probabilities[known], _RATIOS[0], _RATIOS[-1])
+    steps = np.rint(_RATIO_STEPS * (np.log2(ratios) + _RATIO_DOUBLINGS)).astype(np.int64)
+    return np.bincount(magnitudes * len(_RATIOS) + steps)
+
+
+def tune_trust(tallies: np.ndarray) -> np.ndarray:
+    """By magnitude, the trust in histories of one length that best predicts the tokens of ``deleted_tallies``."""
+    cells = np.flatnonzero(tallies)
+    magnitudes, ratios, tallies = cells // len(_RATIOS), _RATIOS[cells % len(_RATIOS)], tallies[cells]
+    trust, tokens = np.full(_MAGNITUDES, 0.5), np.bincount(magnitudes, tallies, _MAGNITUDES)
+    for _ in range(_TUNING_STEPS):
+        own = trust[magnitudes] * ratios
+        credit = np.bincount(magnitudes, tallies * own / (own + 1 - trust[magnitudes]), _MAGNITUDES)
+        for size in range(1, _MAGNITUDES):
+            trust[size] = (credit[size] + _PRIOR_TOKENS * trust[size - 1]) / (tokens[size] + _PRIOR_TOKENS)
+    return np.clip(trust, 0.01, 0.99)
 
 
 def _magnitude(counts: np.ndarray) -> np.ndarray:

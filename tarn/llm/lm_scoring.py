@@ -11,11 +11,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.arrays import sums_between
-from tarn.llm.automaton import BackoffAutomaton, Ngrams, tune_trusts, unigram_probabilities
+from tarn.llm.automaton import BackoffAutomaton, Ngrams, deleted_tallies, tune_trust, unigram_probabilities
 from tarn.llm.crowded_ids import CrowdedIds
 from tarn.llm.ngram_exchange import ANSWER_SCHEMA, QUESTION_SCHEMA, answer, ask, corpus_counts
 
@@ -31,18 +31,16 @@ _BLOCKS_PER_SHARD = 4
 _CODEC = "zstd"
 
 
-def score_texts(
-    docs: DataFrame, order: int = 3, block_bytes: int = 3 * 1024**2, tuning_bytes: int = 3 * 1024**2
-) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = 3, block_bytes: int = 3 * 1024**2) -> DataFrame:
     """Score the whole ``text`` of every row with a model of ``order`` words, learned from the rows not ``held_out``.
 
     Tokens are the blank-separated words, with A-Z in lower case, and then one end. Each row gives its ``doc_id`` and
     ``held_out``, its ``n_tokens``, the ``n_known`` of them that occur in training, the corpus's ``train_tokens``, and
     its log10 probability under add-one unigrams (``base_score``) and under the model (``score``).
 
-    All counts cover all training texts; only the interpolation weights are tuned on a repeatable sample of about
-    ``tuning_bytes`` of them. A null text is empty, a row whose ``held_out`` is null is held out, repeated rows count
-    and are scored as often as they occur, and other columns are ignored. Without training rows every token is the
+    All counts cover all training texts, and so do the interpolation weights, for which each of them is predicted
+    from all the others. A null text is empty, a row whose ``held_out`` is null is held out, repeated rows count and
+    are scored as often as they occur, and other columns are ignored. Without training rows every token is the
     unknown word, and all scores are 0. Words are told apart by 64-bit hashes.
     """
     if order < 1:
@@ -51,8 +49,7 @@ def score_texts(
     texts = docs.select(F.col("doc_id").cast("long"), held_out, F.expr("binary(nvl(text, '')) AS text"))
     crowded = CrowdedIds(texts, "doc_id")
     texts, size = crowded.collapse(texts), F.octet_length("text") + _ROW_BYTES
-    all_bytes, training_bytes = texts.agg(F.sum(size), F.sum(F.when(~F.col("held_out"), size))).fillna(1).first()
-    trusts = _tune(texts.where("NOT held_out"), math.ceil(training_bytes / tuning_bytes), order)
+    all_bytes = texts.agg(F.sum(size)).first()[0] or 1
 
     count = math.ceil(all_bytes / block_bytes)
     cores = min(count, docs.sparkSession.sparkContext.defaultParallelism)
@@ -71,7 +68,7 @@ def score_texts(
         counts = corpus_counts(ngrams, block_answers)
         train_tokens, distinct = block_answers["totals"][0].as_py()
         unigrams = unigram_probabilities(counts[0], train_tokens, distinct)
-        token_scores = BackoffAutomaton(ngrams, counts, unigrams, trusts).traverse(ngrams.tokens)
+        token_scores = BackoffAutomaton(ngrams, counts, unigrams, _trusts(block_answers)).traverse(ngrams.tokens)
         return pa.table(
             {
                 "doc_id": block["doc_id"],
@@ -86,7 +83,7 @@ def score_texts(
         )
 
     totals = answers[0].agg(F.array(F.sum("shard_total"), F.sum("shard_distinct"))).scalar()
-    all_answers = reduce(DataFrame.union, answers).withColumn("totals", totals)
+    all_answers = _with_model(answers, totals, _tune(blocks, answers, totals))
     scored = blocks.groupBy("block").cogroup(all_answers.groupBy("block")).applyInArrow(score, _RESULT_SCHEMA)
     return crowded.restore(scored)
 
@@ -113,8 +110,34 @@ def _questions(blocks: DataFrame, earlier_answers: list[DataFrame], length: int,
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(questions, QUESTION_SCHEMA)
 
 
-def _tune(training: DataFrame, one_in: int, order: int) -> np.ndarray:
-    """Three quarters of the sample give counts, and the rest shows how far to trust them."""
-    drawn = training.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
-    sample = drawn.where(F.pmod("draw", F.lit(one_in)) == 0).toArrow().sort_by("draw")
-    return tune_trusts(Ngrams(sample["text"], np.arange(len(sample)) % 4 < 3, order))
+def _with_model(answers: list[DataFrame], totals: Column, trusts: list[Column]) -> DataFrame:
+    model = {"totals": totals, "trusts": F.array(*trusts).cast("array<array<double>>")}
+    return reduce(DataFrame.union, answers).withColumns(model)
+
+
+def _trusts(block_answers: pa.Table) -> np.ndarray:
+    return np.array(block_answers["trusts"][0].as_py())
+
+
+def _tune(blocks: DataFrame, answers: list[DataFrame], totals: Column) -> list[Column]:
+    """The trusts for each length of history. They are subqueries, so that they share the shuffles of the scoring."""
+
+    def tally(block: pa.Table, block_answers: pa.Table) -> pa.Table:
+        shorter = _trusts(block_answers)
+        ngrams = _ngrams(block, len(shorter) + 2)
+        counts = corpus_counts(ngrams, block_answers)
+        tallies = deleted_tallies(ngrams, counts, *block_answers["totals"][0].as_py(), shorter)
+        return pa.table({"cell": np.flatnonzero(tallies), "tokens": tallies[tallies > 0]})
+
+    def fit(cells: pa.Array, tokens: pa.Array) -> pa.Array:
+        tallies = np.bincount(cells.flatten().to_numpy(), tokens.flatten().to_numpy())
+        return pa.array([tune_trust(tallies)], pa.list_(pa.float64()))
+
+    trusts = []
+    for length in range(2, len(answers) + 1):
+        known = _with_model(answers[:length], totals, trusts).groupBy("block")
+        tallies = blocks.groupBy("block").cogroup(known).applyInArrow(tally, "cell long, tokens long")
+        tallies = tallies.groupBy("cell").agg(F.sum("tokens").alias("tokens"))
+        listed = tallies.agg(F.collect_list(F.struct("cell", "tokens")).alias("tallies"))
+        trusts.append(listed.select(F.arrow_udf(fit, "array<double>")("tallies.cell", "tallies.tokens")).scalar())
+    return trusts

@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tarn.llm import jobs, lm_scoring
-from tarn.llm.automaton import BackoffAutomaton, Ngrams, tune_trusts, unigram_probabilities
+from tarn.llm.automaton import BackoffAutomaton, Ngrams, deleted_tallies, tune_trust, unigram_probabilities
 from tarn.llm.lm_scoring import score_texts
 from tarn.llm.tables import DOCUMENTS
 from tests.datasets import read_rows
@@ -44,6 +45,37 @@ def plain_scores(rows, order, trusts):
         yield doc_id, held_out is not False, len(tokens) - 1, known, total, base, score
 
 
+def plain_trusts(rows, order):
+    """Deleted interpolation, token by token: each training text is predicted from the counts of all the others."""
+    texts = [(END, *plain_words(content), END) for _, held_out, content in rows if held_out is False]
+    grams = [[tokens[max(end - order + 1, 0) : end + 1] for end in range(1, len(tokens))] for tokens in texts]
+    own_counts = [Counter(gram[start:] for gram in own for start in range(len(gram))) for own in grams]
+    own_histories = [Counter(gram[:-1] for gram in own.elements()) for own in own_counts]
+    counts, histories = sum(own_counts, Counter()), sum(own_histories, Counter())
+    distinct, trusts = sum(len(gram) == 1 for gram in counts), np.full((order - 1, 64), 0.5)
+
+    cases = [(gram, n) for n, own in enumerate(grams) for gram in own]
+    for length in range(1, order + 1):
+        having = np.array([counts[gram[-length:]] - own_counts[n][gram[-length:]] for gram, n in cases])
+        seen = np.array([histories[gram[-length:-1]] - own_histories[n][gram[-length:-1]] for gram, n in cases])
+        if length == 1:
+            chances = (having + 1) / (seen + distinct + 1)
+            continue
+        known, trust = (seen > 0) & [len(gram) >= length for gram, _ in cases], trusts[length - 2]
+        sizes, relative = np.frexp(seen[known])[1], having[known] / seen[known]
+        for _ in range(25):
+            credit = trust[sizes] * relative / (trust[sizes] * relative + (1 - trust[sizes]) * chances[known])
+            for size in range(1, 64):
+                trust[size] = (credit[sizes == size].sum() + 10 * trust[size - 1]) / ((sizes == size).sum() + 10)
+        np.clip(trust, 0.01, 0.99, out=trust)
+        chances[known] = trust[sizes] * relative + (1 - trust[sizes]) * chances[known]
+    return trusts
+
+
+def fix_trusts(monkeypatch, trusts):
+    monkeypatch.setattr(lm_scoring, "_tune", lambda *_: [F.lit(trust) for trust in trusts.tolist()])
+
+
 def chained_words(seed, count):
     """Made-up text in which a word mostly follows from the one before."""
     draw, words = random.Random(seed), [seed % 40]
@@ -63,20 +95,28 @@ def test_counts_and_base_scores_of_the_sample(spark, sample_dir):
 @pytest.mark.parametrize(("order", "block_bytes"), [(1, 20_000), (3, 1 << 20), (3, 4_000), (5, 8_000)])
 def test_scores_follow_the_formula_however_the_corpus_is_cut(spark, monkeypatch, order, block_bytes):
     trusts = np.random.default_rng(0).uniform(0.1, 0.9, (order - 1, 64))
-    monkeypatch.setattr(lm_scoring, "tune_trusts", lambda _: trusts)
+    fix_trusts(monkeypatch, trusts)
     rows = [(n, n % 5 == 0, chained_words(n, 1 + n)) for n in range(60)] + [(60, False, chained_words(60, 12_000))]
     rows += [(61, False, None), (62, True, ""), (63, None, "W1 w3\tÉ é"), (None, False, "É w1"), rows[7], rows[7]]
     docs = table(spark, [(*row, "mine") for row in rows], f"{SCHEMA}, block string")
     assert_same_rows(score_texts(docs, order, block_bytes), list(plain_scores(rows, order, trusts)))
 
 
-def test_a_much_repeated_row_counts_every_time_but_is_sampled_once(spark, monkeypatch):
-    trusts, samples = np.full((2, 64), 0.5), []
-    monkeypatch.setattr(lm_scoring, "tune_trusts", lambda ngrams: samples.append(len(ngrams.offsets) - 1) or trusts)
+def test_the_weights_are_tuned_on_all_training_texts_with_corpus_wide_counts(spark):
+    rows = [(n, n % 5 == 0, chained_words(n, 20 + n)) for n in range(60)] + [(60, False, None)]
+    found = sorted(score_texts(table(spark, rows, SCHEMA), block_bytes=3000).collect())
+    expected = [row[-1] for row in plain_scores(rows, 3, plain_trusts(rows, 3))]
+    assert [row.score for row in found] == pytest.approx(expected, rel=1e-3)
+
+
+def test_a_much_repeated_row_counts_every_time_but_is_tuned_on_once(spark, monkeypatch):
+    trusts = np.full((2, 64), 0.5)
+    fix_trusts(monkeypatch, trusts)
     rows = [(n, n % 5 == 0, chained_words(n, 30)) for n in range(20)] + [(None, True, "w1 w3 w9")] * 5
     rows += [(None, False, "w1 w3 w9")] * 3000
     assert_same_rows(score_texts(table(spark, rows, SCHEMA), block_bytes=1000), list(plain_scores(rows, 3, trusts)))
-    assert samples == [17]
+    ngrams = Ngrams(pa.array(["w1 w3 w9", "w9 w3 w1"]), np.array([3000, 1]), 2)
+    assert deleted_tallies(ngrams, [level.counts for level in ngrams.levels], 4 * 3001, 4, trusts).sum() == 2 * 4
 
 
 def test_the_probabilities_after_any_history_add_up_to_one():
@@ -87,7 +127,10 @@ def test_the_probabilities_after_any_history_add_up_to_one():
         ngrams = Ngrams(pa.array(texts), np.arange(len(texts)) < 20, 3)
         counts = [level.counts for level in ngrams.levels]
         unigrams = unigram_probabilities(counts[0], counts[0].sum(), np.count_nonzero(counts[0]))
-        scores = BackoffAutomaton(ngrams, counts, unigrams, tune_trusts(ngrams)).traverse(ngrams.tokens)
+        totals, trusts = (counts[0].sum(), np.count_nonzero(counts[0])), []
+        for part in (Ngrams(pa.array(texts), np.arange(len(texts)) < 20, 2), ngrams):
+            trusts.append(tune_trust(deleted_tallies(part, counts, *totals, trusts)))
+        scores = BackoffAutomaton(ngrams, counts, unigrams, np.array(trusts)).traverse(ngrams.tokens)
         assert (10 ** scores[ngrams.offsets[20:-1] + len(history.split())]).sum() == pytest.approx(1)
 
 
