@@ -11,6 +11,7 @@ JVM can do the job, but take several times as long as the array operations here.
 
 import re
 import sys
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -35,17 +36,23 @@ _END_MARK = '\r\n."\n'
 # The working arrays are several times the size of the text, so a batch is taken in pieces of about this size.
 _PIECE_BYTES = 2 * 1024 * 1024
 
+# From a URI to the text of its file, and whether that was UTF-8.
+Reader = Callable[[str], tuple[str, bool]]
+
 # This code travels with the tasks, so executors need not have the package installed.
 for _module in (sys.modules[__name__], text_values):
     cloudpickle.register_pickle_by_value(_module)
 
 
-def split_csv(text: Column, has_header: Column, records: bool, profile: bool) -> Column:
+def split_csv(text: Column, has_header: Column, records: bool, profile: bool, read: Reader | None = None) -> Column:
     """A struct that describes a CSV text, which must not be null.
 
     It has the ``header`` (null without one), ``open_quote`` if the text ends inside quotes, the ``record_count``,
     the number of fields in the ``widest`` data record, and the number of ``widest_records``. On request it adds
     the data ``records`` as arrays of values, and the ``kinds`` and ``value_counts`` found at each position.
+
+    With ``read``, ``text`` is a file's URI, or null for no text, and the struct begins with ``is_utf8``. The files are
+    then read where they are split, a few at a time, and their bytes never pass through Spark.
     """
     schema = "header array<string>, open_quote boolean, record_count bigint, widest int, widest_records bigint"
     if records:
@@ -53,15 +60,22 @@ def split_csv(text: Column, has_header: Column, records: bool, profile: bool) ->
     if profile:
         schema += ", kinds array<int>, value_counts array<bigint>"
 
-    @F.arrow_udf(schema)
     def split(texts: pa.Array, has_headers: pa.Array) -> pa.Array:
         piece_no = np.cumsum(pc.binary_length(texts).to_numpy()) // _PIECE_BYTES
         cuts = [*np.flatnonzero(np.diff(piece_no, prepend=-1)), len(texts)]
         flags = has_headers.to_numpy(zero_copy_only=False)
         return pa.concat_arrays([_describe(texts[a:b], flags[a:b], records, profile) for a, b in pairwise(cuts)])
 
+    def read_and_split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for uris, has_headers in batches:
+            flags = has_headers.to_numpy(zero_copy_only=False)
+            for rows, texts, is_utf8 in _read_pieces(uris, read):
+                found = _describe(texts, flags[rows], records, profile)
+                yield pa.StructArray.from_arrays([is_utf8, *found.flatten()], ["is_utf8", *found.type.names])
+
+    function = F.arrow_udf(read_and_split, f"is_utf8 boolean, {schema}") if read else F.arrow_udf(split, schema)
     # Otherwise Catalyst would split the text again for every filter on the result.
-    return split.asNondeterministic()(text, has_header)
+    return function.asNondeterministic()(text, has_header)
 
 
 def block_ends(block: Column) -> Column:
@@ -80,6 +94,18 @@ def block_ends(block: Column) -> Column:
     return describe.asNondeterministic()(block)
 
 
+def _read_pieces(uris: pa.Array, read: Reader) -> Iterator[tuple[slice, pa.Array, pa.Array]]:
+    """For each piece: its rows among ``uris``, their texts, and which of them were UTF-8."""
+    files, held = [], 0
+    for end, uri in enumerate(uris.to_pylist(), start=1):
+        files.append(("", None) if uri is None else read(uri))
+        held += len(files[-1][0])
+        if held >= _PIECE_BYTES or end == len(uris):
+            texts, is_utf8 = map(pa.array, zip(*files), (pa.string(), pa.bool_()))
+            files, held = [], 0
+            yield slice(end - len(texts), end), texts, is_utf8
+
+
 def _ends(block: bytes) -> tuple[bool, bool, int, bool]:
     reopened = np.frombuffer(b'"' + block + _END_MARK.encode(), np.uint8)
     from_outside, from_inside = _quotes(reopened[1:])[0], _quotes(reopened)[0] - 1

@@ -12,7 +12,7 @@ from tarn.functions.text_values import Kind
 from tarn.operators.joins import broadcast_if_small
 from tarn.scratch import checkpoint, spill
 from tarn.sources.csv_blocks import cut_into_parts, without_byte_order_mark
-from tarn.sources.raw_files import read_whole
+from tarn.sources.raw_files import read_text, spread_for_reading
 
 LARGE_FILE_SETTING = "spark.tarn.csv.largeFileBytes"
 _LARGE_FILE_BYTES = 16 * 1024 * 1024
@@ -103,17 +103,18 @@ class CsvFiles:
         return spill(_split(self._whole(), self._profile, records=True), self._folder)
 
     def _whole(self, is_wanted: Column | bool = True) -> DataFrame:
-        """The ``content`` of the files that one task parses; null for those that are skipped or large."""
-        files, are_listed = self._files.where(F.lit(is_wanted)), "file_bytes" not in self._files.columns
-        if are_listed:
-            files = read_whole(files.selectExpr("file", "NOT (file._skip OR file._large) AS wanted"))
+        """The ``content``, or else ``uri``, of the files that one task parses; null if they are skipped or large."""
+        files = self._files.where(F.lit(is_wanted))
+        if "file_bytes" not in files.columns:
+            uri = "if(NOT (file._skip OR file._large), file.uri, NULL) AS uri"
+            return spread_for_reading(files.selectExpr("file", uri, "true AS is_first_part"))
         contents = files.selectExpr(
             "file",
             "is_valid_utf8(string(file_bytes)) AS is_utf8",
             "if(file._skip OR file._large, NULL, file_bytes) AS content",
             "true AS is_first_part",
         ).withColumn("content", without_byte_order_mark(F.col("content")))
-        return contents.hint("rebalance", "file") if not are_listed and self._leaves_cores_idle else contents
+        return contents.hint("rebalance", "file") if self._leaves_cores_idle else contents
 
     @cached_property
     def _leaves_cores_idle(self) -> bool:
@@ -192,9 +193,10 @@ def byte_count(files: DataFrame) -> Column:
 
 
 def _split(parts: DataFrame, profile: bool = False, records: bool = False) -> DataFrame:
-    text = F.expr("coalesce(if(is_utf8, string(content), decode(content, 'ISO-8859-1')), '')")
-    found = parts.withColumn("found", split_csv(text, F.col("is_first_part"), records, profile))
-    return found.selectExpr("* EXCEPT (content, is_first_part, found)", "found.*")
+    decoded = F.expr("coalesce(if(is_utf8, string(content), decode(content, 'ISO-8859-1')), '')")
+    source, text, read = ("uri", F.col("uri"), read_text) if "uri" in parts.columns else ("content", decoded, None)
+    found = parts.withColumn("found", split_csv(text, F.col("is_first_part"), records, profile, read))
+    return found.selectExpr(f"* EXCEPT ({source}, is_first_part, found)", "found.*")
 
 
 def _with_verdict(found: DataFrame, *details: str) -> DataFrame:

@@ -23,7 +23,6 @@ _TASK_BYTES = 64 * 1024 * 1024
 _MIN_TASK_BYTES = 1024 * 1024
 # Opening a file takes about as long as reading and parsing this much.
 _OPEN_COST_BYTES = 1024
-_BATCH_BYTES = 8 * 1024 * 1024
 _PROBE_BYTES = 16 * 1024
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,23 +53,20 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return files.withColumn("modified_at", F.timestamp_millis("modified_at"))
 
 
-def read_whole(files: DataFrame) -> DataFrame:
-    """Each struct ``file`` with the ``file_bytes`` at its ``uri``; null, and never opened, unless it is ``wanted``."""
+def spread_for_reading(files: DataFrame) -> DataFrame:
+    """Deal out each struct ``file`` to as many tasks as it takes to read those whose ``uri`` column is not null."""
+    size = F.when(F.isnotnull("uri"), F.col("file.byte_count") + _OPEN_COST_BYTES)
+    return files.repartition(_tasks_for(files.select(size.alias("size"))))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents, held = [], 0
-            for end, (uri, wanted) in enumerate(zip(batch["file"].field("uri"), batch["wanted"]), start=1):
-                contents.append(_read_file(uri.as_py()) if wanted.as_py() else None)
-                held += len(contents[-1] or b"")
-                if held >= _BATCH_BYTES or end == len(batch):
-                    done = batch["file"][end - len(contents) : end]
-                    yield pa.record_batch({"file": done, "file_bytes": pa.array(contents, pa.binary())})
-                    contents, held = [], 0
 
-    size = F.when(F.col("wanted"), F.col("file.byte_count") + _OPEN_COST_BYTES)
-    schema = StructType([files.schema["file"]]).add("file_bytes", "binary")
-    return files.repartition(_tasks_for(files.select(size.alias("size")))).mapInArrow(read, schema)
+def read_text(uri: str) -> tuple[str, bool]:
+    """A file's text without a byte-order mark, and whether it is valid UTF-8. If not, it is read as Latin-1."""
+    with _open(uri) as file:
+        content = file.read().removeprefix(BYTE_ORDER_MARK)
+    try:
+        return content.decode(), True
+    except UnicodeDecodeError:
+        return content.decode("latin-1"), False
 
 
 def read_line_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
@@ -113,11 +109,6 @@ def _open(uri: str) -> pa.NativeFile:
     return storage.open_input_file(path)
 
 
-def _read_file(uri: str) -> bytes:
-    with _open(uri) as file:
-        return file.read()
-
-
 def _line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
     """Where the first line at or after ``offset`` begins; ``limit`` if none does before that."""
     if not offset:

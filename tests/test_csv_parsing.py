@@ -1,16 +1,18 @@
 """The CSV parser. All files here are made up, and many are corrupted on purpose."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tarn.functions import csv_text
 from tarn.functions.text_values import type_for
 from tarn.sources.csv_files import LARGE_FILE_SETTING, CsvFiles
 from tarn.sources.landing import read_folder
 from tests import csv_model
-from tests.support import SPREAD_OUT, settings
+from tests.support import SPREAD_OUT, physical_plan, settings
 
 BOM = b"\xef\xbb\xbf"
 
@@ -124,3 +126,15 @@ def test_large_files_in_a_folder_are_read_in_splits(spark, tmp_path):
     with settings(spark, {LARGE_FILE_SETTING: "32", **small_splits}):
         files = reassembled(parsed(read_folder(spark, str(tmp_path), "any"), True), "file_name")
     assert files == {name: csv_model.parse(content, True) for name, content in contents.items()}
+
+
+def test_files_in_a_folder_are_read_piece_by_piece_where_they_are_split(spark, tmp_path, monkeypatch):
+    contents = {f"{n}.csv": content for n, content in enumerate([*random_files(200, seed=3), *SOUND, *DAMAGED])}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    monkeypatch.setattr(csv_text, "_PIECE_BYTES", 500)
+
+    files = parsed(read_folder(spark, str(tmp_path), "any"), True)
+    assert re.findall(r"(?m)^\(\d+\) (\w*(?:Python|Arrow)\w*)", physical_plan(files.parts())) == ["ArrowEvalPython"]
+    expected = {name: csv_model.parse(content, True) for name, content in contents.items()}
+    assert reassembled(files, "file_name") == expected
