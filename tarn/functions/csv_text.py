@@ -34,6 +34,7 @@ _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 # Follows each text as a line of its own, or else closes its open field, so no text runs into the next.
 _END_MARK = '\r\n."\n'
 # The working arrays are several times the size of the text, so a batch is taken in pieces of about this size.
+# Each goes back to Spark before the next is split, so the records of a whole batch are never in memory at once.
 _PIECE_BYTES = 2 * 1024 * 1024
 
 # From a URI to the text of its file, and whether that was UTF-8.
@@ -60,11 +61,12 @@ def split_csv(text: Column, has_header: Column, records: bool, profile: bool, re
     if profile:
         schema += ", kinds array<int>, value_counts array<bigint>"
 
-    def split(texts: pa.Array, has_headers: pa.Array) -> pa.Array:
-        piece_no = np.cumsum(pc.binary_length(texts).to_numpy()) // _PIECE_BYTES
-        cuts = [*np.flatnonzero(np.diff(piece_no, prepend=-1)), len(texts)]
-        flags = has_headers.to_numpy(zero_copy_only=False)
-        return pa.concat_arrays([_describe(texts[a:b], flags[a:b], records, profile) for a, b in pairwise(cuts)])
+    def split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, has_headers in batches:
+            piece_no = np.cumsum(pc.binary_length(texts).to_numpy()) // _PIECE_BYTES
+            flags = has_headers.to_numpy(zero_copy_only=False)
+            for start, end in pairwise([*np.flatnonzero(np.diff(piece_no, prepend=-1)), len(texts)]):
+                yield _describe(texts[start:end], flags[start:end], records, profile)
 
     def read_and_split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for uris, has_headers in batches:
