@@ -9,7 +9,7 @@ import pytest
 from tarn.functions import csv_text
 from tarn.plans import files
 from tarn.sources.dataset import DELIVERIES
-from tests.support import settings
+from tests.support import assert_same_rows, settings
 
 FILES, RECORDS, PIECE_BYTES = 200, 20, 64 * 1024
 DESCRIPTION = "x" * 1000
@@ -45,3 +45,10 @@ def piled_up_bytes(tmp_path, monkeypatch):
 def test_records_do_not_pile_up_on_their_way_to_row_tables(spark, data_dir, piled_up_bytes):
     assert sum(row.row_count for row in files.files_to_row_tables(spark, data_dir).collect()) == FILES * RECORDS
     assert piled_up_bytes() < 8 * PIECE_BYTES
+
+
+def test_video_records_keep_their_file_and_place_without_piling_up(spark, data_dir, piled_up_bytes):
+    records = files.read_video_records(spark, data_dir).select("file_id", "record_no", "video_id", "description")
+    expected = [(file, n, f"v{n}", DESCRIPTION) for file in range(FILES) for n in range(1, RECORDS + 1)]
+    assert_same_rows(records, expected)
+    assert piled_up_bytes() < 8 * PIECE_BYTES
