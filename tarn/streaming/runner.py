@@ -3,7 +3,8 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.scratch import scratch_scope
@@ -51,9 +52,7 @@ def publish_aggregate(
         lake.replace(table, finish(state))
 
     spark, view = aggregate.sparkSession, f"stream_{uuid.uuid4().hex}"
-    own = spark.newSession()
-    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(key, value)
+    own = _session_like(spark)
     most = int(spark.conf.get(STATE_PARTITIONS_SETTING, str(_MAX_STATE_PARTITIONS)))
     own.conf.set(_SHUFFLE_PARTITIONS, min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), most))
 
@@ -63,3 +62,15 @@ def publish_aggregate(
         return start(moved, lake, table, publish, every, "complete")
     finally:
         spark.catalog.dropGlobalTempView(view)
+
+
+def _session_like(spark: SparkSession) -> SparkSession:
+    """A new session with the same settings, except those that Spark fixes when the application starts."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        try:
+            own.conf.set(key, value)
+        except AnalysisException as error:
+            if not (error.getCondition() or "").startswith("CANNOT_MODIFY"):
+                raise
+    return own

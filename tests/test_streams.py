@@ -8,10 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from tarn.ingest.feeds import EPIDEMIC_FEED
 from tarn.ingest.keyed_tables import SOURCE
 from tarn.plans import equivalent_sql, streams
+from tarn.scratch import SHARED_FOLDER_SETTING
 from tarn.sources.csv_files import LARGE_FILE_SETTING
 from tarn.sources.dataset import COUNTY_DAYS, DELIVERIES, REGION_DAYS, VIDEO_FILE_COLUMNS, VIDEOS
 from tarn.sources.landing import stream_folder
@@ -131,3 +133,13 @@ def test_both_landing_folders_are_watched(lake, tmp_path):
     deliver(tmp_path / "corona", stamped("day_wise.csv", 3, 3), b"Date,Confirmed\nd3,3\n")
     deliveries.watch_landing(str(tmp_path), lake)
     assert_same_rows(lake.read("day_wise").select("Date", "Confirmed"), [("d1", 1.0), ("d2", 2.5), ("d3", 3.0)])
+
+
+def test_an_aggregate_starts_after_a_second_builder_has_changed_the_shared_folder(spark, awkward_dir, tmp_path):
+    first = spark.conf.get(SHARED_FOLDER_SETTING)
+    SparkSession.builder.config(SHARED_FOLDER_SETTING, str(tmp_path)).getOrCreate()
+    try:
+        windows = streams.stream_category_windows(spark, awkward_dir)
+        assert_matches_sql(windows, equivalent_sql()["stream_category_windows"], awkward_dir)
+    finally:
+        SparkSession.builder.config(SHARED_FOLDER_SETTING, first).getOrCreate()
