@@ -9,13 +9,15 @@ Repetition cannot show reader comments, nor anything on a host with one page. Fo
 and of the unique runs on a page that declares no article, the one in the host's usual place for it stays.
 
 A large host is cut into shards with a suffix array each. Whatever they count is summed over the host before it decides
-anything (``shard_totals``), so the cut does not change the result.
+anything (``shard_totals``), so the cut does not change the result. Most substrings are in one shard only, whose own
+counts are then the host's. Shards therefore first compare short *fingerprints*, and send a whole hash only where
+another has the same one (Sanders et al., "Communication Efficient Algorithms for Fundamental Big Data Problems", 2013).
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.llm.arrays import chain, mix, offsets_of, run_starts, sort_hashes, spread, sums_between
+from tarn.llm.arrays import chain, count_distinct, mix, offsets_of, run_starts, sort_hashes, spread, sums_between
 from tarn.llm.crowded_ids import CrowdedIds
 from tarn.llm.html_blocks import ARTICLE, FURNITURE, UNDECLARED, text_blocks
+from tarn.llm.packing import compress, decompress
 from tarn.llm.shard_totals import SharedWork
-from tarn.llm.suffix_array import Repeats
+from tarn.llm.suffix_array import Occurrences, Repeats
 from tarn.llm.urls import host
 from tarn.llm.words import Words, blank_separated_words, text_chunks, valid_text
 from tarn.scratch import checkpoint
@@ -35,7 +38,7 @@ from tarn.scratch import checkpoint
 _PASSED_ON = ("page_id", "url", "site", "shard", "shards", "draw", "size", "repeats")
 _PARSED_SCHEMA = (
     "page_id long, url string, site long, shard long, shards long, draw long, size long, repeats long, "
-    "text string, slots array<int>, roles array<tinyint>, reaches array<int>"
+    "text binary, slots array<int>, roles array<tinyint>, reaches array<int>"
 )
 _RESULT_SCHEMA = "page_id long, url string, text string, template_blocks long, furniture_blocks long, repeats long"
 
@@ -97,7 +100,7 @@ def extract_main_text(
         for which in ("shards IS NULL", "shards IS NOT NULL")
     )
 
-    work = _template_removal(rule)
+    work = _template_removal(rule, shard_bytes)
     found = whole.groupBy("site").applyInArrow(lambda parsed: _in_shards(parsed, work, shard_bytes), _RESULT_SCHEMA)
     if all_shards:
         cores = min(all_shards, pages.sparkSession.sparkContext.defaultParallelism)
@@ -106,14 +109,15 @@ def extract_main_text(
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Only visible text enters the shuffle, one block to a line."""
+    """Only visible text enters the shuffle, one block to a line, and compressed."""
     integers = pa.list_(pa.int32())
     for chunk in text_chunks(batches):
         pages = [text_blocks(page) for page in chunk["text"].to_pylist()]
+        texts = ["\n".join(block.text for block in page).encode() for page in pages]
         yield pa.record_batch(
             {
                 **{name: chunk[name] for name in _PASSED_ON},
-                "text": pa.array(["\n".join(block.text for block in page) or None for page in pages], pa.string()),
+                "text": pa.array([compress(text) if text else None for text in texts], pa.binary()),
                 "slots": pa.array([[block.slot for block in page] for page in pages], integers),
                 "roles": pa.array([[block.role for block in page] for page in pages], pa.list_(pa.int8())),
                 "reaches": pa.array([[end for block in page for end in block.reach] for page in pages], integers),
@@ -128,19 +132,21 @@ def _in_shards(parsed: pa.Table, work: SharedWork, shard_bytes: int) -> pa.Table
     return work.in_one_task(parsed.append_column("shard", pa.array(parsed["draw"].to_numpy() % shards)))
 
 
-def _template_removal(rule: TemplateRule) -> SharedWork:
-    counts = _Shard.count_pages, _Shard.count_witnesses, _Shard.count_slots, _Shard.count_votes
+def _template_removal(rule: TemplateRule, shard_bytes: int) -> SharedWork:
+    counts = _Shard.count_shards, _Shard.count_pages, _Shard.count_witnesses, _Shard.count_slots, _Shard.count_votes
     steps = [(_Shard.claim_texts, np.minimum), *((count, np.add) for count in counts)]
-    return SharedWork(lambda parsed, notes: _Shard(parsed, notes, rule), steps, _Shard.main_texts)
+    return SharedWork(lambda parsed, notes: _Shard(parsed, notes, rule, shard_bytes), steps, _Shard.main_texts)
 
 
 class _Shard:
     """The distinct pages among some rows of a host. Each step takes the host's totals of the step before it."""
 
-    def __init__(self, parsed: pa.Table, notes: dict, rule: TemplateRule):
+    def __init__(self, parsed: pa.Table, notes: dict, rule: TemplateRule, shard_bytes: int):
         self._parsed, self._notes, self._rule = parsed, notes, rule
-        texts = parsed["text"].cast(pa.binary()).fill_null(b"").to_pylist()
-        texts = np.frombuffer(b"".join(hashlib.blake2b(text, digest_size=8).digest() for text in texts), np.uint64)
+        self._shards, self._shard_bytes = parsed["shards"][0].as_py(), shard_bytes
+        visible = [text and decompress(text) for text in parsed["text"].to_pylist()]
+        digests = (hashlib.blake2b(text or b"", digest_size=8).digest() for text in visible)
+        texts = np.frombuffer(b"".join(digests), np.uint64)
         versions = texts
         for name in ("slots", "roles", "reaches"):
             lengths = pc.list_value_length(parsed[name]).to_numpy()
@@ -150,7 +156,8 @@ class _Shard:
         self._versions, first_rows, self._page_of_row = np.unique(versions, return_index=True, return_inverse=True)
         pages, self._text_hashes = parsed.take(first_rows), texts[first_rows]
 
-        self._texts = pc.list_flatten(pc.split_pattern(pages["text"].combine_chunks(), "\n"))
+        lines = pc.split_pattern(pa.array([visible[row] for row in first_rows], pa.string()), "\n")
+        self._texts = pc.list_flatten(lines)
         slots, roles, reaches = (pc.list_flatten(pages[name]).to_numpy() for name in ("slots", "roles", "reaches"))
         self._slots, self._reaches = slots, reaches.reshape(-1, 2)
         self._roles = roles if rule.trust_markup else np.full_like(roles, UNDECLARED)
@@ -163,25 +170,35 @@ class _Shard:
         least = order[run_starts(self._text_hashes[order])]
         return self._text_hashes[least], self._claims[least]
 
-    def count_pages(self, least_claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pages that have each substring."""
+    def count_shards(self, least_claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shards that have each fingerprint of a substring."""
         self._notes["counted"] = self._claims == least_claims[np.unique(self._text_hashes, return_inverse=True)[1]]
-        return self._substrings.hashes, self._substrings.sharing(self._notes["counted"])
-
-    def count_witnesses(self, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All witnesses, and those that have each of the substrings that are on several pages."""
+        fingerprints, _ = count_distinct(self._fingerprints()[1])
+        return fingerprints, np.ones(len(fingerprints), np.int64)
+
+    def count_pages(self, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pages that have each of the substrings that may be in several shards."""
+        starts, fingerprints = self._fingerprints()
+        order, fingerprints = sort_hashes(fingerprints)
+        elsewhere = np.zeros(len(self._stream.tokens), bool)
+        elsewhere[starts[order]] = (shards > 1)[np.cumsum(run_starts(fingerprints)) - 1]
+        self._notes["may_repeat"] = np.packbits(elsewhere | self._stream.repeats(singles=self._rule.min_pages < 2))
+        return self._ask(elsewhere[self._substrings.firsts], self._notes["counted"])
+
+    def count_witnesses(self, asked_pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All witnesses, and those that have each of these substrings if it is on several pages."""
+        asked, pages = self._answered(asked_pages, self._notes["counted"])
         words = self._blocks.lengths * (self._roles != FURNITURE)
         own_words = sums_between(words * ~self._covered(self._substrings.support(pages), 2), self._page_offsets)
         is_witness = self._notes["counted"] & (own_words > _OWN_SHARE * sums_between(words, self._page_offsets))
-        asked = pages >= min(self._rule.min_pages, 2)
-        self._notes.update(is_witness=is_witness, asked=asked)
-        sharing = self._substrings.sharing(is_witness)[asked]
-        return np.append(_WITNESSES, self._substrings.hashes[asked]), np.append(is_witness.sum(), sharing)
+        self._notes["is_witness"] = is_witness
+        hashes, sharing = self._ask(asked & (pages >= min(self._rule.min_pages, 2)), is_witness)
+        return np.append(_WITNESSES, hashes), np.append(is_witness.sum(), sharing)
 
     def count_slots(self, witnesses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The witnesses' blocks in each slot, and the repeated ones among them."""
-        sharing = np.zeros(len(self._notes["asked"]), np.int64)
-        sharing[self._notes.pop("asked")] = witnesses[1:]
+        _, sharing = self._answered(witnesses[1:], self._notes["is_witness"])
+        del self._notes["may_repeat"]
         support, in_article = self._substrings.support(sharing), self._roles == ARTICLE
         most_pages = 1 + np.floor(int(witnesses[0]) * np.maximum(self._rule.page_share, in_article * _NEARLY_ALL))
         repeated = self._covered(support, self._rule.min_pages * (1 + in_article))
@@ -227,14 +244,41 @@ class _Shard:
     def _blocks(self) -> Words:
         return blank_separated_words(self._texts)
 
+    @cached_property
+    def _stream(self) -> "_TokenStream":
+        return _TokenStream(self._blocks, self._slots, self._rule.min_tokens)
+
     @cached_property
     def _substrings(self) -> "_Substrings":
-        return _Substrings(self._blocks, self._slots, self._page_of_block, self._rule.min_tokens)
+        """Only what the suffix array or the fingerprints have shown to repeat is looked at again."""
+        starts = np.flatnonzero(np.unpackbits(self._notes["may_repeat"]).view(bool))
+        return _Substrings(self._stream, starts, self._page_of_block)
 
     @property
     def _left(self) -> np.ndarray:
         return ~self._notes["in_template"] & (self._roles != FURNITURE)
 
+    def _fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the substrings start, and the first bits of their hashes. A host's only shard needs none.
+
+        There are more fingerprints than the host has bytes, so few of its substrings share one by chance.
+        """
+        starts = np.flatnonzero(self._stream.in_block & (self._shards > 1))
+        spare_bits = max(64 - int(self._shards * self._shard_bytes).bit_length(), 0)
+        return starts, self._stream.hashes(starts) >> spare_bits << spare_bits
+
+    def _ask(self, asked: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the ``asked`` substrings, and how many of the shard's ``counted`` pages have each."""
+        self._notes["asked"] = np.packbits(asked)
+        return self._substrings.hashes[asked], self._substrings.sharing(counted)[asked]
+
+    def _answered(self, totals: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each substring: whether it was asked about, and then the host's total, or else the shard's own count."""
+        sharing = self._substrings.sharing(counted)
+        asked = np.unpackbits(self._notes.pop("asked"), count=len(sharing)).view(bool)
+        sharing[asked] = totals
+        return asked, sharing
+
     def _covered(self, support: np.ndarray, pages_needed) -> np.ndarray:
         enough = support >= np.repeat(np.broadcast_to(pages_needed, len(self._slots)), self._blocks.lengths)
         return sums_between(enough, self._blocks.offsets) >= _NEARLY_ALL * self._blocks.lengths
@@ -246,25 +290,50 @@ class _Shard:
         return hashes, entry.reshape(kinds, len(self._slots))
 
 
+class _TokenStream:
+    """The ``tokens`` of some blocks, the ``block`` of each, and their substrings of ``length``.
+
+    Markup tokens surround a block's words, and pad a short block so that it can be a repeat as a whole. A token that
+    occurs nowhere else ends it, so that no repeat runs on into the next block or page.
+    """
+
+    def __init__(self, blocks: Words, slots: np.ndarray, length: int):
+        opening = np.maximum(length - blocks.lengths - 1, 1)
+        lengths = opening + blocks.lengths + 2
+        self.block, place = spread(lengths)
+        left = lengths[self.block] - place
+        self.length, self.in_block, self.is_word = length, left > length, (place >= opening[self.block]) & (left > 2)
+        self.tokens = mix(slots.astype(np.uint64))[self.block]
+        self.tokens[self.is_word] = blocks.hashes
+        self.tokens[np.cumsum(lengths) - 1] = np.arange(len(lengths))
+
+    def repeats(self, singles: bool) -> np.ndarray:
+        """Whether one of the suffix array's ``Repeats`` starts at each token."""
+        starts = np.zeros(len(self.tokens), bool)
+        starts[Repeats(self.tokens, self.length, singles).positions] = True
+        return starts & self.in_block
+
+    def hashes(self, starts: np.ndarray) -> np.ndarray:
+        return reduce(chain, (self.tokens[offset:][starts] for offset in range(self.length)))
+
+
 class _Substrings:
-    """The distinct runs of ``length`` tokens within the blocks, in the order of their ``hashes``."""
+    """The distinct substrings at ``starts``, in the order of their ``hashes``. ``firsts`` has one start of each."""
 
-    def __init__(self, blocks: Words, slots: np.ndarray, page_of_block: np.ndarray, length: int):
-        tokens, block_of_token, self._is_word = _token_stream(blocks, slots, length)
-        self._repeats, self._page_of_token = Repeats(tokens, length, singles=True), page_of_block[block_of_token]
-        self._in_block = self._repeats.free_of(np.roll(run_starts(block_of_token), -1))
-        order, self.hashes = sort_hashes(self._repeats.hashes()[self._in_block])
-        self._intervals = np.flatnonzero(self._in_block)[order]
+    def __init__(self, stream: _TokenStream, starts: np.ndarray, page_of_block: np.ndarray):
+        order, hashes = sort_hashes(stream.hashes(starts))
+        is_first = run_starts(hashes)
+        self.hashes, self.firsts = hashes[is_first], starts[order[is_first]]
+        self._occurrences = Occurrences(starts[order], is_first, len(stream.tokens), stream.length)
+        self._page_of_token, self._is_word = page_of_block[stream.block], stream.is_word
 
     def sharing(self, counted: np.ndarray) -> np.ndarray:
         """How many ``counted`` pages have each."""
-        return self._repeats.sharing(self._page_of_token, counted)[self._intervals]
+        return self._occurrences.sharing(self._page_of_token, counted)
 
     def support(self, sharing: np.ndarray) -> np.ndarray:
         """For each word: the most pages that share a substring which covers it."""
-        by_interval = np.zeros(len(self._in_block), np.int64)
-        by_interval[self._intervals] = sharing
-        return self._repeats.covering(by_interval)[self._is_word]
+        return self._occurrences.covering(sharing)[self._is_word]
 
 
 def _best_blocks(
@@ -293,19 +362,3 @@ def _in_main_run(
     np.minimum.at(starts, page[is_paragraph], reaches[is_paragraph, 0])
     np.maximum.at(ends, page[is_paragraph], reaches[is_paragraph, 1])
     return (starts[page] <= place) & (place < ends[page])
-
-
-def _token_stream(blocks: Words, slots: np.ndarray, min_tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens, the block of each, and which are words.
-
-    Markup tokens surround a block's words, and pad a short block so that it can be a repeat as a whole. A token that
-    occurs nowhere else ends it, so that no repeat runs on into the next block or page.
-    """
-    opening = np.maximum(min_tokens - blocks.lengths - 1, 1)
-    lengths = opening + blocks.lengths + 2
-    block, place = spread(lengths)
-    is_word = (place >= opening[block]) & (place < lengths[block] - 2)
-    tokens = mix(slots.astype(np.uint64))[block]
-    tokens[is_word] = blocks.hashes
-    tokens[np.cumsum(lengths) - 1] = np.arange(len(lengths))
-    return tokens, block, is_word

@@ -2,6 +2,7 @@
 
 The work is a series of steps. In each, a shard gives counts for some distinct 64-bit hashes in ascending order, and in
 the next it has their totals over its group. The hashes are parted by range, so no task's share grows with the group.
+They travel without the bits that their order implies, and without those at the end that are zero in all of them.
 """
 
 import pickle
@@ -14,11 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tarn.llm.arrays import as_binary, bytes_of, run_starts, sort_hashes
+from tarn.llm.arrays import offsets_of, run_starts, sort_hashes
+from tarn.llm.packing import compress, decompress, pack_counts, pack_sorted, unpack_counts, unpack_sorted
 
 _ANSWER_SCHEMA = "site long, shard long, part long, notes binary, values binary"
 _QUESTION_SCHEMA = f"{_ANSWER_SCHEMA}, keys binary"
-_CODEC = "zstd"
+# Every shard sends a row to every part, so larger parts make for fewer and fuller rows.
+_SHARDS_PER_PART = 4
 
 
 @dataclass(frozen=True)
@@ -70,51 +73,43 @@ class SharedWork:
         return pa.concat_tables(self._advance(len(self.steps), *each) for each in zip(shards, answers))
 
     def _advance(self, step: int, rows: pa.Table, answers: pa.Table | None) -> pa.Table:
-        """A shard's questions, a row for each part with the notes in one of them, or after the last step its result."""
-        notes, totals, parts, own = {}, None, rows["shards"][0].as_py(), rows["shard"][0].as_py()
+        """A shard's questions, a row for each part that it asks, or after the last step its result."""
+        notes, totals = {}, None
         if answers is not None:
             answers = answers.sort_by("part")
-            notes = _unpack(answers["notes"][own].as_py())
-            totals = np.concatenate([_unpack(values) for values in answers["values"].to_pylist()])
+            notes = pickle.loads(decompress(answers["notes"].drop_null()[0].as_py()))
+            totals = np.concatenate([unpack_counts(values) for values in answers["values"].to_pylist()])
         shard = self.open(rows, notes)
         if step == len(self.steps):
             return self.finish(shard, totals)
 
         keys, values = self.steps[step][0](shard, totals)
+        own, parts = rows["shard"][0].as_py(), -(-rows["shards"][0].as_py() // _SHARDS_PER_PART)
         offsets = np.searchsorted(((keys >> 32) * np.uint64(parts) >> 32).view(np.int64), np.arange(parts + 1))
+        keeper, kept = own % parts, compress(pickle.dumps(notes))
+        asked = np.union1d(np.flatnonzero(np.diff(offsets)), [keeper])
+        ranges = list(map(slice, offsets[asked], offsets[asked + 1]))
         return pa.table(
             {
-                "site": np.full(parts, rows["site"][0].as_py()),
-                "shard": np.full(parts, own),
-                "part": np.arange(parts),
-                "notes": pa.array([_pack(notes) if part == own else None for part in range(parts)], pa.binary()),
-                "values": _pack_between(values, offsets),
-                "keys": as_binary(keys, offsets),
+                "site": np.full(len(asked), rows["site"][0].as_py()),
+                "shard": np.full(len(asked), own),
+                "part": asked,
+                "notes": pa.array([kept if part == keeper else None for part in asked], pa.binary()),
+                "values": pa.array([pack_counts(values[each]) for each in ranges], pa.binary()),
+                "keys": pa.array([pack_sorted(keys[each]) for each in ranges], pa.binary()),
             }
         )
 
     def _answer(self, step: int, questions: pa.Table) -> pa.Table:
-        keys, offsets = bytes_of(questions["keys"])
-        values = np.concatenate([_unpack(values) for values in questions["values"].to_pylist()]).astype(np.int64)
-        order, keys = sort_hashes(keys.view(np.uint64))
+        keys = [unpack_sorted(keys) for keys in questions["keys"].to_pylist()]
+        offsets = offsets_of(list(map(len, keys)))
+        values = np.concatenate([unpack_counts(values) for values in questions["values"].to_pylist()])
+        order, keys = sort_hashes(np.concatenate(keys))
         is_first = run_starts(keys)
         values[order] = self.steps[step][1].reduceat(values[order], np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
-        return questions.drop_columns(["values", "keys"]).append_column("values", _pack_between(values, offsets // 8))
+        totals = pa.array([pack_counts(own) for own in np.split(values, offsets[1:-1])], pa.binary())
+        return questions.drop_columns(["values", "keys"]).append_column("values", totals)
 
 
 def _split(rows: pa.Table, name: str) -> list[pa.Table]:
     return [rows.filter(pc.equal(rows[name], value)) for value in np.unique(rows[name])]
-
-
-def _pack_between(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    values = values.astype(np.int8 if values.max(initial=0) < 128 else np.int64)
-    return pa.array([_pack(part) for part in np.split(values, offsets[1:-1])], pa.binary())
-
-
-def _pack(value: Any) -> bytes:
-    data = pickle.dumps(value)
-    return len(data).to_bytes(8, "little") + pa.compress(data, _CODEC, asbytes=True)
-
-
-def _unpack(packed: bytes) -> Any:
-    return pickle.loads(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), _CODEC))

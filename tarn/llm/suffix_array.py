@@ -2,75 +2,71 @@
 
 import numpy as np
 
-from tarn.llm.arrays import chain, count_distinct, offsets_of, run_starts
+from tarn.llm.arrays import count_distinct, run_starts, sort_hashes
 
 
-def suffix_array(tokens: np.ndarray) -> np.ndarray:
+def suffix_array(tokens: np.ndarray, max_depth: float = np.inf) -> np.ndarray:
     """The positions of all suffixes in sorted order, by prefix doubling (Larsson and Sadakane, 2007).
 
     Each pass sorts only the suffixes that are still tied, so after the first few only repeated text costs anything.
+    Suffixes that agree in their first ``max_depth`` tokens may stay in any order.
     """
     size = len(tokens)
-    order = np.argsort(tokens)
+    order, keys = sort_hashes(tokens)
     ranks = np.zeros(size + 1, np.int64)
-    tied, keys, depth = np.arange(size), tokens[order], 1
-    while len(tied):
+    tied, depth = np.arange(size), 1
+    while len(tied) and depth < max_depth:
         starts = run_starts(keys)
         ranks[order[tied]] = 1 + np.maximum.accumulate(np.where(starts, tied, 0))
         tied = tied[~(starts & np.append(starts[1:], True))]
         suffixes = order[tied]
         keys = ranks[suffixes] * (size + 1) + ranks[np.minimum(suffixes + depth, size)]
-        by_key = np.argsort(keys)
+        # This sort is fastest on keys that differ in their high bits.
+        by_key, _ = sort_hashes(keys.view(np.uint64) << (64 - 2 * size.bit_length()))
         order[tied], keys, depth = suffixes[by_key], keys[by_key], 2 * depth
     return order
 
 
-class Repeats:
-    """The substrings of at least ``length`` tokens that occur more than once.
+class Occurrences:
+    """The ``positions`` of some substrings of ``length`` among ``size`` tokens. Those of one form an *interval*."""
 
-    Their suffixes are neighbours in the suffix array: an *interval* in which each has a common prefix of that length
-    with the one before it. With ``singles``, those that occur once are included, as they may repeat in other tokens.
-    """
-
-    def __init__(self, tokens: np.ndarray, length: int, singles: bool = False):
-        order = suffix_array(tokens)
-        long_enough = order <= len(tokens) - length
-        agreeing = 1 + np.flatnonzero(long_enough[1:] & long_enough[:-1])
-        for offset in reversed(range(length)):
-            agreeing = agreeing[tokens[order[agreeing] + offset] == tokens[order[agreeing - 1] + offset]]
-        continues = np.zeros(len(tokens) + 1, bool)
-        continues[agreeing] = True
-        in_interval = long_enough if singles else continues[:-1] | continues[1:]
-        self._positions, self._intervals = order[in_interval], np.cumsum(~continues[:-1][in_interval]) - 1
-        self._tokens, self._length = tokens, length
+    def __init__(self, positions: np.ndarray, starts_interval: np.ndarray, size: int, length: int):
+        self.positions, self._intervals = positions, np.cumsum(starts_interval) - 1
+        self._size, self._length = size, length
 
     def support(self, owners: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """For each token: the most ``counted`` owners that share a repeat which covers it."""
         return self.covering(self.sharing(owners, counted))
 
-    def hashes(self) -> np.ndarray:
-        """For each interval: the hash of its common prefix."""
-        firsts = self._positions[run_starts(self._intervals)]
-        hashes = self._tokens
-        for offset in range(1, self._length):
-            hashes = chain(hashes[:-1], self._tokens[offset:])
-        return hashes[firsts]
-
     def sharing(self, owners: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """For each interval: how many ``counted`` owners have it."""
-        pairs, _ = count_distinct(self._intervals * len(counted) + owners[self._positions])
+        pairs, _ = count_distinct(self._intervals * len(counted) + owners[self.positions])
         return np.bincount(pairs // len(counted), counted[pairs % len(counted)]).astype(np.int64)
 
     def covering(self, by_interval: np.ndarray) -> np.ndarray:
         """For each token: the highest value of an interval whose common prefix covers it."""
-        starting = np.zeros(len(self._tokens), np.int64)
-        starting[self._positions] = by_interval[self._intervals]
+        starting = np.zeros(self._size, np.int64)
+        starting[self.positions] = by_interval[self._intervals]
         highest = starting.copy()
         for offset in range(1, self._length):
             np.maximum(highest[offset:], starting[:-offset], out=highest[offset:])
         return highest
 
-    def free_of(self, is_marked: np.ndarray) -> np.ndarray:
-        """For each interval: whether its common prefix has no marked token."""
-        firsts, before = self._positions[run_starts(self._intervals)], offsets_of(is_marked)
-        return before[firsts + self._length] == before[firsts]
+
+class Repeats(Occurrences):
+    """The substrings of at least ``length`` tokens that occur more than once, or with ``singles`` all of them.
+
+    Their suffixes are neighbours in the suffix array: an interval in which each has a common prefix of that length
+    with the one before it.
+    """
+
+    def __init__(self, tokens: np.ndarray, length: int, singles: bool = False):
+        order = suffix_array(tokens, length)
+        long_enough = order <= len(tokens) - length
+        agreeing = 1 + np.flatnonzero(long_enough[1:] & long_enough[:-1])
+        for offset in reversed(range(length)):
+            agreeing = agreeing[tokens[offset:][order[agreeing]] == tokens[offset:][order[agreeing - 1]]]
+        continues = np.zeros(len(tokens) + 1, bool)
+        continues[agreeing] = True
+        in_interval = long_enough if singles else continues[:-1] | continues[1:]
+        super().__init__(order[in_interval], ~continues[:-1][in_interval], len(tokens), length)

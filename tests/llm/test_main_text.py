@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tarn.llm import jobs, main_text
 from tarn.llm.html_blocks import FURNITURE, text_blocks
 from tarn.llm.main_text import TemplateRule, extract_main_text
+from tarn.llm.shard_totals import SharedWork
 from tarn.llm.suffix_array import Repeats, suffix_array
 from tarn.llm.tables import PAGES
 from tests.datasets import read_rows
@@ -132,6 +133,28 @@ def test_shards_of_a_page_or_two_give_the_result_of_the_whole_host(spark, monkey
     assert_same_rows(found.select("page_id", "text", "template_blocks"), expected)
 
 
+def test_a_cut_host_moves_fewer_bytes_than_its_text_has(spark, monkeypatch):
+    moved = spark.sparkContext.accumulator(0)
+
+    def parsing(batches, parse=main_text._parse):
+        for batch in parse(batches):
+            moved.add(batch["text"].nbytes)
+            yield batch
+
+    def answering(work, step, questions, answer=SharedWork._answer):
+        moved.add(questions["keys"].nbytes)
+        return answer(work, step, questions)
+
+    monkeypatch.setattr(main_text, "_parse", parsing)
+    monkeypatch.setattr(SharedWork, "_answer", answering)
+    articles = [(n, text(n, 1000)) for n in range(60)]
+    pages = [(n, "http://a.example", f"<article><p>{story}<p>{text('notice', 20)}") for n, story in articles]
+    size = sum(len(story) for _, story in articles)
+    found = extract_main_text(table(spark, pages, SCHEMA), shard_bytes=size // 6)
+    assert_same_rows(found.select("page_id", "text"), articles)
+    assert moved.value < size
+
+
 def test_pages_without_id_and_host_stay_apart_and_a_much_repeated_one_is_parsed_once(spark, monkeypatch):
     parsed = spark.sparkContext.accumulator(0)
 
