@@ -45,7 +45,14 @@ for _module in (sys.modules[__name__], text_values):
     cloudpickle.register_pickle_by_value(_module)
 
 
-def split_csv(text: Column, has_header: Column, records: bool, profile: bool, read: Reader | None = None) -> Column:
+def split_csv(
+    text: Column,
+    has_header: Column,
+    records: bool,
+    profile: bool,
+    read: Reader | None = None,
+    goes_on: Column | bool = False,
+) -> Column:
     """A struct that describes a CSV text, which must not be null.
 
     It has the ``header`` (null without one), ``open_quote`` if the text ends inside quotes, the ``record_count``,
@@ -54,6 +61,9 @@ def split_csv(text: Column, has_header: Column, records: bool, profile: bool, re
 
     With ``read``, ``text`` is a file's URI, or null for no text, and the struct begins with ``is_utf8``. The files are
     then read where they are split, a few at a time, and their bytes never pass through Spark.
+
+    Without it, a text may come as slices of its UTF-8 bytes, in consecutive rows of one task. The struct is null in
+    the rows after which it ``goes_on``, and describes the whole text in the last.
     """
     schema = "header array<string>, open_quote boolean, record_count bigint, widest int, widest_records bigint"
     if records:
@@ -61,12 +71,10 @@ def split_csv(text: Column, has_header: Column, records: bool, profile: bool, re
     if profile:
         schema += ", kinds array<int>, value_counts array<bigint>"
 
-    def split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, has_headers in batches:
-            piece_no = np.cumsum(pc.binary_length(texts).to_numpy()) // _PIECE_BYTES
-            flags = has_headers.to_numpy(zero_copy_only=False)
-            for start, end in pairwise([*np.flatnonzero(np.diff(piece_no, prepend=-1)), len(texts)]):
-                yield _describe(texts[start:end], flags[start:end], records, profile)
+    def split(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, has_headers, is_unfinished in _rejoined_pieces(batches):
+            found = _describe(texts, has_headers.to_numpy(zero_copy_only=False), records, profile)
+            yield pa.StructArray.from_arrays(found.flatten(), found.type.names, mask=is_unfinished)
 
     def read_and_split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for uris, has_headers in batches:
@@ -76,8 +84,9 @@ def split_csv(text: Column, has_header: Column, records: bool, profile: bool, re
                 yield pa.StructArray.from_arrays([is_utf8, *found.flatten()], ["is_utf8", *found.type.names])
 
     function = F.arrow_udf(read_and_split, f"is_utf8 boolean, {schema}") if read else F.arrow_udf(split, schema)
+    arguments = (text, has_header) if read else (text.cast("binary"), has_header, F.lit(goes_on))
     # Otherwise Catalyst would split the text again for every filter on the result.
-    return function.asNondeterministic()(text, has_header)
+    return function.asNondeterministic()(*arguments)
 
 
 def block_ends(block: Column) -> Column:
@@ -96,6 +105,22 @@ def block_ends(block: Column) -> Column:
     return describe.asNondeterministic()(block)
 
 
+def _rejoined_pieces(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[tuple[pa.Array, pa.Array, pa.Array]]:
+    """The rows of ``batches`` in pieces, with each text whole in the row of its last slice and its other rows empty."""
+    begun = []
+    for slices, has_headers, goes_on in batches:
+        piece_no = np.cumsum(pc.binary_length(slices).to_numpy()) // _PIECE_BYTES
+        for start, end in pairwise([*np.flatnonzero(np.diff(piece_no, prepend=-1)), len(slices)]):
+            contents, flags = (column[start:end].to_numpy(zero_copy_only=False) for column in (slices, goes_on))
+            texts = [b""] * len(contents)
+            for row, content in enumerate(contents):
+                begun.append(content)
+                if not flags[row]:
+                    texts[row], begun = b"".join(begun), []
+            texts = pa.array(texts, pa.binary()).view(pa.string())
+            yield texts, has_headers[start:end], goes_on[start:end]
+
+
 def _read_pieces(uris: pa.Array, read: Reader) -> Iterator[tuple[slice, pa.Array, pa.Array]]:
     """For each piece: its rows among ``uris``, their texts, and which of them were UTF-8."""
     files, held = [], 0

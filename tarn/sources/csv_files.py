@@ -17,6 +17,8 @@ from tarn.sources.raw_files import read_text, spread_for_reading
 LARGE_FILE_SETTING = "spark.tarn.csv.largeFileBytes"
 _LARGE_FILE_BYTES = 16 * 1024 * 1024
 _BLOCKS_PER_LARGE_FILE = 16
+# Spark sends a Python worker 10,000 rows or 64 MB at once. Rows of this size keep that near 5 MB, whatever the files.
+_SLICE_BYTES = 512
 
 _DAMAGE = """CASE
     WHEN NOT is_utf8 AND NOT file._fallback THEN 'bad_encoding'
@@ -193,10 +195,28 @@ def byte_count(files: DataFrame) -> Column:
 
 
 def _split(parts: DataFrame, profile: bool = False, records: bool = False) -> DataFrame:
-    decoded = F.expr("coalesce(if(is_utf8, string(content), decode(content, 'ISO-8859-1')), '')")
-    source, text, read = ("uri", F.col("uri"), read_text) if "uri" in parts.columns else ("content", decoded, None)
-    found = parts.withColumn("found", split_csv(text, F.col("is_first_part"), records, profile, read))
-    return found.selectExpr(f"* EXCEPT ({source}, is_first_part, found)", "found.*")
+    if "uri" in parts.columns:
+        source, text, read, goes_on = "uri", F.col("uri"), read_text, False
+    else:
+        decoded = F.expr("coalesce(if(is_utf8, string(content), decode(content, 'ISO-8859-1')), '')")
+        parts = parts.withColumn("content", F.explode(_slices(decoded)))
+        source, text, read, goes_on = "content", F.col("content.bytes"), None, F.col("content.goes_on")
+    found = parts.withColumn("found", split_csv(text, F.col("is_first_part"), records, profile, read, goes_on))
+    return found.where("found IS NOT NULL").selectExpr(f"* EXCEPT ({source}, is_first_part, found)", "found.*")
+
+
+def _slices(text: Column) -> Column:
+    """A text's ``bytes`` in at least one slice, each with whether the text ``goes_on`` after it."""
+
+    def cut(whole: Column) -> Column:
+        def slice_after(offset: Column) -> Column:
+            goes_on = F.octet_length(whole) - offset >= _SLICE_BYTES
+            return F.struct(F.substring(whole, offset + 1, _SLICE_BYTES).alias("bytes"), goes_on.alias("goes_on"))
+
+        return F.transform(F.sequence(F.lit(0), F.octet_length(whole), F.lit(_SLICE_BYTES)), slice_after)
+
+    # As a lambda's argument the text is computed once. As a column it would be copied for every slice.
+    return F.transform(F.array(text.cast("binary")), cut)[0]
 
 
 def _with_verdict(found: DataFrame, *details: str) -> DataFrame:

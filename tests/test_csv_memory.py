@@ -1,10 +1,12 @@
 """What a Python worker holds while it splits a large batch of files. All files here are made up."""
 
 from datetime import datetime, timezone
+from functools import wraps
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tarn.functions import csv_text
 from tarn.plans import files
@@ -42,6 +44,36 @@ def piled_up_bytes(tmp_path, monkeypatch):
     return lambda: max(map(int, (tmp_path / "growth").read_text().split()))
 
 
+@pytest.fixture
+def largest_batch_bytes(tmp_path, monkeypatch):
+    """Tells the size of the largest batch that Spark has sent to a worker."""
+    log, arrow_udf = str(tmp_path / "batches"), F.arrow_udf
+
+    def note(batch):
+        with open(log, "a") as file:
+            print(sum(column.nbytes for column in batch), file=file)
+        return batch
+
+    def noting(function, schema):
+        return arrow_udf(wraps(function)(lambda batches: function(map(note, batches))), schema)
+
+    monkeypatch.setattr(F, "arrow_udf", noting)
+    return lambda: max(map(int, (tmp_path / "batches").read_text().split()))
+
+
+def test_a_worker_gets_a_few_megabytes_of_its_files_at_a_time(spark, tmp_path, largest_batch_bytes):
+    file_count, record_count = 30, 1000
+    content = "video_id,description\n" + "".join(f"v{n},{DESCRIPTION}\n" for n in range(1, record_count + 1))
+    file = {"folder": "youtube", "file_name": "USvideos.csv", "file_bytes": content.encode()}
+    pq.write_table(pa.Table.from_pylist([{"file_id": n, **file} for n in range(file_count)]), DELIVERIES.path(tmp_path))
+
+    expected = [(file, n, f"v{n}", DESCRIPTION) for file in range(file_count) for n in range(1, record_count + 1)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        records = files.read_video_records(spark, str(tmp_path))
+        assert_same_rows(records.select("file_id", "record_no", "video_id", "description"), expected)
+    assert largest_batch_bytes() < 6 * 1024 * 1024
+
+
 def test_records_do_not_pile_up_on_their_way_to_row_tables(spark, data_dir, piled_up_bytes):
     assert sum(row.row_count for row in files.files_to_row_tables(spark, data_dir).collect()) == FILES * RECORDS
     assert piled_up_bytes() < 8 * PIECE_BYTES

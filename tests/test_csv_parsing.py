@@ -116,6 +116,16 @@ def test_random_files_match_the_model_whole_or_cut(spark, large_file_bytes):
         assert files[file_id] == csv_model.parse(content, file_id % 4 > 0), content
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 5])
+def test_slices_pieces_and_batches_may_end_anywhere_in_a_file(spark, monkeypatch, slice_bytes):
+    contents = [*random_files(60, seed=4), *SOUND, *DAMAGED]
+    monkeypatch.setattr("tarn.sources.csv_files._SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(csv_text, "_PIECE_BYTES", 16)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "23"}):
+        files = reassembled(parsed(as_files(spark, contents), True))
+    assert files == {file_id: csv_model.parse(content, True) for file_id, content in enumerate(contents)}
+
+
 def test_large_files_in_a_folder_are_read_in_splits(spark, tmp_path):
     long_file = b"id,text\r\n" + b"".join(b'%d,"line\n""%d"",\r\n\xe9"\r\n' % (n, n) for n in range(3000))
     contents = {f"file [{n}] 100%.csv": content for n, content in enumerate([long_file, *random_files(30, seed=2)])}
