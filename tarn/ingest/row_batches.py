insert_only_counties: shuffle plain rows county by county

Symptom: Merging 9 MB of county rows wrote and read 57.9 MB of shuffle.
Evidence: The map-side aggregate only cut 738,069 rows to 699,983, yet sent each with its key twice, a hash and aggregate state, in an order that hardly compresses.
Fix: When the table is rewritten, shuffle plain rows sorted by county and pick the winners afterwards; hot counties are still cut down by day first.
Effect: at 1 GB of input CPU 237 -> 283 s, shuffle 0.61 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 185 -> 117 MB; at 6 GB of input CPU 632 -> 667 s, shuffle 3.56 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.06 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 258 -> 303 s, shuffle 0.61 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 185 -> 117 MB.

@@ -18,11 +18,14 @@ from tarn.sources.segments import SEGMENT, MergeRule
 _UNTOUCHED = {"outcome": "'kept'", "ignored_rows": "0L"}
 
 
-def upsert_table(lake: Lake, table: str, batch: DataFrame, keys: Sequence[str], prefer: Side = "incoming") -> DataFrame:
+def upsert_table(
+    lake: Lake, table: str, batch: DataFrame, keys: Sequence[str], prefer: Side = "incoming", series: Sequence[str] = ()
+) -> DataFrame:
     """Merge a batch ordered by ``row_ord`` into a table, or create it; return its rows with their ``upsert_outcomes``.
 
     The outcomes are stored with the rows, so one shuffle by key yields both. The first merge rewrites the table, whose
-    rows may repeat keys. From then on only the keys of the batch move, unless it widens a column.
+    rows may repeat keys. From then on only the keys of the batch move, unless it widens a column. A rewrite shuffles
+    the rows by ``series``, if one is given.
     """
     lake.recover(table)
     rule = MergeRule(list(keys), precedence=[], notes=list(_UNTOUCHED))
@@ -33,7 +36,9 @@ def upsert_table(lake: Lake, table: str, batch: DataFrame, keys: Sequence[str],
     if not anew:
         batch_keys = _keys_of(batch, keys)
         stored = join_on_keys(stored, batch_keys, keys, "semi")
-    merged = upsert_outcomes(stored, batch, keys, "row_ord", prefer).select(*columns(stored.columns), *_UNTOUCHED)
+    # Looking for hot series among the matching rows would run their join a second time.
+    outcomes = upsert_outcomes(stored, batch, keys, "row_ord", prefer, series if anew else ())
+    merged = outcomes.select(*columns(stored.columns), *_UNTOUCHED)
     earlier = [] if anew else lake.segments(table)
     lake.stage_merge(table, merged, rule, anew=anew)()
 

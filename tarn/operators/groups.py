@@ -10,29 +10,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.names import columns
+from tarn.functions.rows import hash_first
 
 SAMPLED_SHARE = 0.01
 # With fewer sampled rows a group may only seem hot by chance, and is small in any case.
 _MIN_SAMPLED_ROWS = 10
 
 
-def gather(rows: DataFrame, by: Sequence[str], thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def gather(rows: DataFrame, by: Sequence[str], thin: Callable[[DataFrame], DataFrame], sort: bool = False) -> DataFrame:
     """Partition ``rows`` by group, so that the windows and aggregations that follow need no shuffle of their own.
 
     The rows of hot groups first pass through ``thin``, spread over the cluster. It must bound a group's size, keep
     the columns, and not change the caller's result. Hot groups are looked for now, in a scan of the columns ``by``.
+
+    With ``sort``, each task sends a group's rows one after another, so the shuffle compresses the values they share.
     """
     group = F.xxhash64(*columns(by))
     if hot := _hot_groups(rows, group):
         is_hot = group.isin(hot)
         rows = thin(rows.where(is_hot)).unionByName(rows.where(~is_hot))
+    if sort:
+        # Adaptive execution merges partitions by compressed size, and so would give a task several times the rows.
+        return rows.sortWithinPartitions(*hash_first(by)).repartition(_shuffle_partitions(rows), *columns(by))
     return rows.repartition(*columns(by))
 
 
 def _hot_groups(rows: DataFrame, group: Column) -> list[int]:
     """The groups that would fill half a shuffle partition, going by a sample. There are at most two per partition."""
-    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = 2 * _shuffle_partitions(rows)
     sample = rows.select(group.alias("group")).sample(SAMPLED_SHARE, seed=0)
     sizes = dict(sample.rollup("group").count().orderBy(F.desc("count")).limit(most + 1).collect())
     total = sizes.pop(None, 0)
     return [key for key, size in sizes.items() if size >= max(total / most, _MIN_SAMPLED_ROWS)]
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, Nume
 
 from tarn.functions.names import column, columns
 from tarn.functions.rows import DIGEST, hash_first, with_digest
+from tarn.operators.groups import gather
 from tarn.operators.joins import with_group_summary
 from tarn.operators.ordered import row_numbers
 from tarn.operators.ranking import first_per_key
@@ -17,6 +18,7 @@ from tarn.scratch import checkpoint
 Side = Literal["incoming", "existing"]
 
 INCOMING = "_incoming"
+_REPEATS = "_repeats"
 
 
 class ColumnMismatch(ValueError):
@@ -51,22 +53,42 @@ def upsert(
 
 
 def upsert_outcomes(
-    existing: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: str, prefer: Side = "incoming"
+    existing: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    order_by: str,
+    prefer: Side = "incoming",
+    series: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of ``upsert``, each with what the merge does to its key. ``order_by`` must be unique and not null.
 
     The ``outcome`` is ``inserted``, ``updated`` or ``kept``, and ``ignored_rows`` counts the batch's rows for the key
     that are not taken.
+
+    For a table of daily series, ``series`` may name the keys other than the day. Rows are then shuffled series by
+    series, which gives the same result in fewer bytes unless most keys come many times over.
     """
     is_incoming = F.col(INCOMING)
-    stored_rows, incoming_rows = F.count_if(~is_incoming), F.count_if(is_incoming)
+    sides = (~is_incoming, is_incoming)
+    stored_rows, incoming_rows = (F.sum(F.when(side, F.col(_REPEATS)).otherwise(0)) for side in sides)
     batch_wins = incoming_rows > 0 if prefer == "incoming" else stored_rows == 0
     precedence = F.struct(is_incoming != (prefer == "incoming"), column(order_by))
+    winner = F.min_by(F.struct(*columns(existing.columns)), precedence).alias("_winner")
+
+    def first_of_each_side(hot: DataFrame) -> DataFrame:
+        firsts = hot.groupBy(*hash_first(keys), INCOMING).agg(winner, F.count("*").alias(_REPEATS))
+        return firsts.select("_winner.*", INCOMING, _REPEATS)
+
+    rows = align(existing, incoming).withColumn(_REPEATS, F.lit(1))
+    grouping = hash_first(keys)
+    if series:
+        rows = gather(rows, series, first_of_each_side, sort=True)
+        # The same groups, but in series order, which is also cheaper to store.
+        grouping = [*hash_first(series), *columns(key for key in keys if key not in series)]
     return (
-        align(existing, incoming)
-        .groupBy(*hash_first(keys))
+        rows.groupBy(*grouping)
         .agg(
-            F.min_by(F.struct(*columns(existing.columns)), precedence).alias("_winner"),
+            winner,
             F.when(stored_rows == 0, "inserted").when(batch_wins, "updated").otherwise("kept").alias("outcome"),
             (incoming_rows - batch_wins.cast("int")).alias("ignored_rows"),
         )

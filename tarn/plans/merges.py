@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.epidemic.dashboard import TOTALS
+from tarn.epidemic.series import COUNTY
 from tarn.ingest import compaction
 from tarn.ingest.row_batches import BatchedLoad, upsert_table
 from tarn.operators import history, merge
@@ -48,7 +49,7 @@ def insert_only_counties(
 ) -> DataFrame:
     """Add only a batch's unseen keys to the county series, and count the rows that were ignored."""
     reported = ("confirmed", "deaths", (F.col("outcome") == "inserted").alias("inserted"), "ignored_rows")
-    return _merge(COUNTY_DAYS, spark, data_dir, lake, batch_from, "existing", reported)
+    return _merge(COUNTY_DAYS, spark, data_dir, lake, batch_from, "existing", reported, series=COUNTY)
 
 
 def positional_merge(spark: SparkSession, data_dir: str, batch_from: datetime = BATCH_FROM) -> DataFrame:
@@ -141,6 +142,7 @@ def _merge(
     batch_from: datetime,
     prefer: merge.Side,
     reported: Sequence[Column | str],
+    series: Sequence[str] = (),
 ) -> DataFrame:
     """Merge the batch into the lake's table; return each key's winning ``row_ord`` and the ``reported`` columns."""
     lake = lake or Lake.temporary(spark)
@@ -149,4 +151,4 @@ def _merge(
         lake.attach(Hidden(table.name), table.path(data_dir))
         lake.create_view(table.name, Hidden(table.name), f"loaded_at < TIMESTAMP '{batch_from.isoformat()}'")
     _, batch = _split(table.read_as_stored(spark, data_dir), batch_from)
-    return upsert_table(lake, table.name, batch, table.key, prefer).select(*table.key, "row_ord", *reported)
+    return upsert_table(lake, table.name, batch, table.key, prefer, series).select(*table.key, "row_ord", *reported)

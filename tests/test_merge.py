@@ -3,11 +3,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tarn.epidemic.series import COUNTY
 from tarn.ingest import row_batches
 from tarn.ingest.row_batches import BatchedLoad, upsert_table
-from tarn.operators import joins
+from tarn.operators import groups, joins
 from tarn.operators.merge import ColumnMismatch, distinct_union, positional_merge, upsert, upsert_outcomes
-from tarn.sources.dataset import WORLD_DAYS
+from tarn.sources.dataset import COUNTY_DAYS, WORLD_DAYS
 from tests.datasets import frame, hours
 from tests.storage import folders, in_new_session, superseded
 from tests.support import assert_same_rows
@@ -47,6 +48,18 @@ def test_upsert_keeps_each_keys_first_incoming_row_however_partitioned(spark, st
     assert_same_rows(merged.drop("row_ord"), dict(reversed(incoming + stored)).items())
 
 
+@pytest.mark.parametrize("prefer", ["incoming", "existing"])
+@pytest.mark.parametrize("sampled", [0.0, 1.0], ids=["no hot series", "hot series"])
+def test_merging_by_series_changes_no_row_or_outcome(spark, awkward_dir, monkeypatch, prefer, sampled):
+    monkeypatch.setattr(groups, "SAMPLED_SHARE", sampled)
+    rows = COUNTY_DAYS.read(spark, awkward_dir).selectExpr("*", f"map('n', row_ord) AS `{KEY}`")
+    rows = rows.union(rows.where("row_ord % 3 = 0"))
+    stored, batch, nothing = rows.where("row_ord % 2 = 0"), rows.where("row_ord % 2 != 0"), rows.limit(0)
+    for sides in ((stored, batch), (nothing, batch), (stored, nothing), (nothing, nothing)):
+        merged = (upsert_outcomes(*sides, COUNTY_DAYS.key, "row_ord", prefer, series) for series in (COUNTY, ()))
+        assert_same_rows(*(result.selectExpr("to_json(struct(*))") for result in merged))
+
+
 def test_positional_merge_can_leave_several_rows_per_key(spark):
     merged = positional_merge(side(spark, STORED), side(spark, INCOMING), [KEY], "row_ord")
     assert_same_rows(merged.drop("row_ord"), [*STORED, ("a", 10), ("c", 12), (None, 13)])

@@ -8,6 +8,7 @@ from tarn.operators import groups
 from tarn.plans.catalog import JOBS
 from tarn.scratch import checkpoint
 from tarn.sources import csv_files
+from tarn.sources.lake import Lake
 from tests.support import physical_plan
 
 
@@ -16,10 +17,27 @@ def plan_of(spark, sample_dir):
     return lambda job: physical_plan(JOBS[job](spark, sample_dir))
 
 
+@pytest.fixture
+def merge_plans(monkeypatch):
+    """The plans of the rows that are merged into a lake during the test."""
+    plans, stage_merge = [], Lake.stage_merge
+
+    def note_and_stage(lake, name, rows, *others, **options):
+        plans.append(physical_plan(rows))
+        return stage_merge(lake, name, rows, *others, **options)
+
+    monkeypatch.setattr(Lake, "stage_merge", note_and_stage)
+    return plans
+
+
 def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def shuffle_keys(plan: str) -> list[set[str]]:
+    return [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"hashpartitioning\((.*)\)", plan)]
+
+
 def scanned_columns(plan: str) -> set[str]:
     return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
 
@@ -73,6 +91,22 @@ def test_deduplication_and_all_steps_on_a_series_share_one_shuffle_and_sort(plan
     assert used.count("Exchange") == used.count("Sort") == 1
 
 
+def test_the_county_merge_shuffles_plain_rows_once_and_county_by_county(spark, sample_dir, merge_plans):
+    JOBS["insert_only_counties"](spark, sample_dir)
+    (plan,) = merge_plans
+    assert shuffle_keys(plan) == [{"state_name", "county"}]
+    steps = [name for name in operators(plan) if re.search("Union|Sort|Exchange", name)]
+    assert steps == ["Union", "Sort", "Exchange", "Sort", "SortAggregate", "SortAggregate"]
+
+
+def test_a_hot_county_is_cut_down_by_day_before_it_is_gathered(spark, awkward_dir, monkeypatch, merge_plans):
+    monkeypatch.setattr(groups, "SAMPLED_SHARE", 1.0)
+    JOBS["insert_only_counties"](spark, awkward_dir)
+    (plan,) = merge_plans
+    assert ["report_date" in keys for keys in shuffle_keys(plan)] == [True, False]
+    assert operators(plan).index("SortAggregate") < operators(plan).index("Exchange")
+
+
 @pytest.mark.parametrize("job", ["validate_landing_files", "read_video_records", "widened_table_schemas"])
 def test_files_are_split_once_and_in_arrow_batches(plan_of, monkeypatch, job):
     used = []
