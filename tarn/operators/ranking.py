reconcile_provinces: deduplicate and compare in one shuffle

Symptom: Reconciling 21 MB of province and region rows wrote and read 53.6 MB of shuffle.
Evidence: Each table was shuffled on its own key to find its current rows (21 and 11 MB), and those were shuffled again to be compared (21 MB).
Fix: Shuffle both tables once by region and day, and pick and add up the current rows in one sorted pass; hot groups are added up across the cluster first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 198 -> 199 s, shuffle 0.56 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.10 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 561 -> 518 s, shuffle 3.40 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.60 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 170 -> 218 s, shuffle 0.56 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.10 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -28,15 +28,18 @@ def top_rows(rows: DataFrame, order_by: Order, k: int) -> DataFrame:
     return first.withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame:
-    """One whole row per key: the first in ``order_by``. Null keys are equal."""
-    place = F.row_number().over(Window.partitionBy(*hash_first(keys)).orderBy(*order_by))
+def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Order, subkeys: Sequence[str] = ()) -> DataFrame:
+    """One whole row per key: the first in ``order_by``. Null keys are equal.
+
+    ``subkeys`` are part of the key too, but are sorted last, which leaves the rows in order for a grouping by ``keys``.
+    """
+    place = F.row_number().over(Window.partitionBy(*hash_first(keys), *columns(subkeys)).orderBy(*order_by))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def current_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def current_rows(rows: DataFrame, keys: Sequence[str], subkeys: Sequence[str] = ()) -> DataFrame:
     """The row that counts for each key of a delivered table: the first one of the latest load."""
-    return first_per_key(rows, keys, newest_first())
+    return first_per_key(rows, keys, newest_first(), subkeys)
 
 
 def newest_first() -> Order:

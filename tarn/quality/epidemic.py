@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tarn.functions.dates import iso_day, utc_day
 from tarn.functions.numbers import percentage
+from tarn.functions.rows import hash_first
+from tarn.operators.groups import gather
 from tarn.operators.profile import stack
 from tarn.operators.ranking import current_rows
-from tarn.sources.dataset import PROVINCE_DAYS, REGION_DAYS
+from tarn.sources.dataset import DELIVERY_COLUMNS, PROVINCE_DAYS, REGION_DAYS
 
 
 def late_arrivals(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -28,30 +30,44 @@ def late_arrivals(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Data
 def reconcile_provinces(province_days: DataFrame, region_days: DataFrame) -> DataFrame:
     """The regions and days on which the current province figures do not add up to the current region figure."""
     key = REGION_DAYS.key
-    provinces = current_rows(province_days, PROVINCE_DAYS.key).withColumn("is_province", F.lit(True))
-    regions = current_rows(region_days, key).withColumn("is_province", F.lit(False))
+    # ``provinces`` counts the provinces behind a row's figure, and is 0 for the figure that a region states itself.
+    provinces = province_days.select(*PROVINCE_DAYS.key, *DELIVERY_COLUMNS, "confirmed", F.lit(1).alias("provinces"))
+    regions = region_days.select(*key, *DELIVERY_COLUMNS, "confirmed", F.lit(0).alias("provinces"))
+    figures = gather(provinces.unionByName(regions, allowMissingColumns=True), key, _one_figure_per_table)
 
-    is_province, confirmed = F.col("is_province"), F.col("confirmed")
+    is_province, confirmed = F.col("provinces") > 0, F.col("confirmed")
     summed, stated = F.col("province_confirmed"), F.col("region_confirmed")
     finding = (
         F.when(F.col("provinces") == 0, "no_provinces")
-        .when(F.col("only_provinces"), "no_region")
+        .when(F.col("region").isNull(), "no_region")
         .when(~summed.eqNullSafe(stated), "mismatch")
     )
     return (
-        provinces.unionByName(regions, allowMissingColumns=True)
-        .groupBy(*key)
+        current_rows(figures, key, subkeys=["provinces", "province_state"])
+        .groupBy(*hash_first(key))
         .agg(
-            F.count_if(is_province).alias("provinces"),
-            F.bool_and(is_province).alias("only_provinces"),
+            F.sum("provinces").alias("provinces"),
             F.sum(F.when(is_province, confirmed)).alias("province_confirmed"),
-            F.sum(F.when(~is_province, confirmed)).alias("region_confirmed"),
+            # The struct tells a null figure from no row. It also has Spark use the rows' order instead of hash tables.
+            F.max(F.when(~is_province, F.struct(confirmed))).alias("region"),
         )
+        .withColumn("region_confirmed", F.col("region.confirmed"))
         .select(*key, finding.alias("finding"), "provinces", summed, stated, (summed - stated).alias("difference"))
         .dropna(subset="finding")
     )
 
 
+def _one_figure_per_table(figures: DataFrame) -> DataFrame:
+    """At most two rows for each region and day: the sum of its current provinces, and its own current figure."""
+    key, added = REGION_DAYS.key, ("confirmed", "provinces")
+    return (
+        current_rows(figures, [*PROVINCE_DAYS.key, "provinces"])
+        .groupBy(*key, F.col("provinces") > 0)
+        .agg(*(F.sum(name).alias(name) for name in added))
+        .select(*key, *added, *(F.lit(None).alias(name) for name in ("province_state", *DELIVERY_COLUMNS)))
+    )
+
+
 def _delays(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     # A key fixes its reported day, so its first report is the one with the smallest delay.
     delay = F.datediff(utc_day(F.col("loaded_at")), iso_day(F.col("report_date")))

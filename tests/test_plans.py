@@ -107,6 +107,20 @@ def test_a_hot_county_is_cut_down_by_day_before_it_is_gathered(spark, awkward_di
     assert operators(plan).index("SortAggregate") < operators(plan).index("Exchange")
 
 
+def test_reconciling_takes_one_shuffle_and_sort_and_no_hash_table(plan_of):
+    plan = plan_of("reconcile_provinces")
+    assert shuffle_keys(plan) == [{"report_date", "country_region"}]
+    assert operators(plan).count("Exchange") == operators(plan).count("Sort") == 1
+    assert not re.search("HashAggregate|Broadcast", plan)
+
+
+def test_a_hot_region_and_day_is_added_up_before_it_is_gathered(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(groups, "SAMPLED_SHARE", 1.0)
+    plan = physical_plan(JOBS["reconcile_provinces"](spark, awkward_dir))
+    assert ["province_state" in keys for keys in shuffle_keys(plan)] == [True, False, False]
+    assert operators(plan).index("WindowGroupLimit") < operators(plan).index("Exchange")
+
+
 @pytest.mark.parametrize("job", ["validate_landing_files", "read_video_records", "widened_table_schemas"])
 def test_files_are_split_once_and_in_arrow_batches(plan_of, monkeypatch, job):
     used = []
